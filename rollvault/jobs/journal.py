@@ -5,6 +5,9 @@ journal already holds. So a command takes effect once, however often it is deliv
 reads it.
 """
 
+from collections.abc import Mapping
+from typing import Any
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -67,13 +70,14 @@ def waiting(store: Store, *operations: str) -> DataFrame:
     return with_actor(parse(log, *operations), store["users"])
 
 
-def commit(store: Store, effects: Effects) -> None:
+def commit(store: Store, effects: Effects, progress: Mapping[str, Any] | None = None) -> None:
     """Publish the changed tables and the outcomes of their commands together."""
     entries = {
         APPLIED_COMMANDS: _APPLIED.conform(effects.outcomes.where(is_applied())),
         REFUSED_COMMANDS: _REFUSED.conform(effects.outcomes.where(~is_applied())),
     }
-    store.publish(effects.replaced, {**effects.appended, **entries}, last_ids=effects.last_ids)
+    appended = {**effects.appended, **entries}
+    store.publish(effects.replaced, appended, last_ids=effects.last_ids, progress=progress)
 
 
 def receipts(store: Store, operation: str, **columns: Column | str) -> DataFrame:

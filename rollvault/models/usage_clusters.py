@@ -29,7 +29,8 @@ def assign_clusters(profiles: DataFrame, clusters: int) -> DataFrame:
     points = VectorAssembler(inputCols=list(READ_OPERATIONS), outputCol="features").transform(profiles)
     partitions = accounts // _PROFILES_PER_PARTITION + 1
     arranged = points.repartition(partitions, "user_id").sortWithinPartitions("user_id")
-    starts = [KMeans(k=clusters, seed=seed, maxIter=_MAX_ITERATIONS) for seed in _SEEDS]
+    # Spark's block solver fails when there are fewer distinct profiles than clusters.
+    starts = [KMeans(k=clusters, seed=seed, maxIter=_MAX_ITERATIONS, solver="row") for seed in _SEEDS]
     fitted = concurrently(profiles.sparkSession, [partial(start.fit, arranged) for start in starts])
     model = min(fitted, key=lambda candidate: candidate.summary.trainingCost)
 

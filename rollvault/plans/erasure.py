@@ -91,6 +91,7 @@ def _judge_targets(tables: Tables, table: str, named: DataFrame) -> DataFrame:
             *(mentions(key.child, key.column, "blocks") for key in blocking_keys(table)),
         ]
     )
-    blocking_rows = F.count_if("blocks")
-    outcome = first_failure({"not_found": F.bool_or("stored"), "blocked": blocking_rows == 0}, DELETED)
+    stored = F.bool_or("stored")
+    blocking_rows = F.when(stored, F.count_if("blocks")).otherwise(0)
+    outcome = first_failure({"not_found": stored, "blocked": blocking_rows == 0}, DELETED)
     return evidence.groupBy("row_id").agg(outcome.alias("outcome"), blocking_rows.alias("blocking_rows"))

@@ -69,7 +69,8 @@ def stream_attendance_marks(
     def record(batch: Batch) -> None:
         new = journal.unsettled(store, batch.rows, operation)
         tables, commands = _lookups(store, new, "student", "course", "enrollment", "ta_course")
-        journal.commit(store, rosters.record_marks(tables, commands, store.last_id("attendance")))
+        effects = rosters.record_marks(tables, commands, store.last_id("attendance"))
+        journal.commit(store, effects, batch.progress)
 
     log = feed.read(spark, data_dir, "commands").where(F.col("operation") == operation)
     feed.run(store, "attendance_marks", log, record, prepare=lambda rows: parse(rows, operation))
@@ -96,7 +97,8 @@ def stream_grade_entries(
     def enter(batch: Batch) -> None:
         new = journal.unsettled(store, batch.rows, operation)
         tables, commands = _lookups(store, new, "student", "course")
-        journal.commit(store, grading.enter_grades(tables, commands, key, store.last_id("grades")))
+        effects = grading.enter_grades(tables, commands, key, store.last_id("grades"))
+        journal.commit(store, effects, batch.progress)
 
     log = feed.read(spark, data_dir, "commands").where(F.col("operation") == operation)
     feed.run(store, "grade_entries", log, enter, prepare=seal)
