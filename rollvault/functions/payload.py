@@ -6,7 +6,7 @@ if it has the wanted type, and null otherwise.
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollvault.functions.text import cast_matching
@@ -15,22 +15,19 @@ _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false
 _END = "_end_of_body"
 
 
-def json_object(body: Column, fields: Iterable[str]) -> Column:
-    """A struct of the named top-level fields as variants, or null unless the body is exactly one object.
+def with_json_object(rows: DataFrame, name: str, body: Column, fields: Iterable[str]) -> DataFrame:
+    """Add a struct of the body's top-level ``fields`` as variants; null unless it is exactly one object.
 
     Spark ignores whatever follows the first JSON value. To notice such text, the body is parsed as the first
     of two array elements. The second holds the body's hash, which a body cannot imitate.
     """
     checksum = F.xxhash64(body)
     framed = F.concat(F.lit("["), body, F.lit(f',{{"{_END}":'), checksum.cast("string"), F.lit("}]"))
-    members = ", ".join([*(f"`{name}` variant" for name in fields), f"{_END} bigint"])
-    elements = F.from_json(framed, f"array<struct<{members}>>", _STANDARD_JSON)
-
-    def only_object(parsed: Column) -> Column:
-        return F.when((F.size(parsed) == 2) & (F.get(parsed, 1)[_END] == checksum), F.get(parsed, 0))
-
-    # Passing the array to a lambda parses it once, however often the lambda mentions it.
-    return F.get(F.transform(F.array(elements), only_object), 0)
+    members = ", ".join([*(f"`{field}` variant" for field in fields), f"{_END} bigint"])
+    elements = F.col(name)
+    is_whole = (F.size(elements) == 2) & (F.get(elements, 1)[_END] == checksum)
+    parsed = rows.withColumn(name, F.from_json(framed, f"array<struct<{members}>>", _STANDARD_JSON))
+    return parsed.withColumn(name, F.when(is_whole, F.get(elements, 0)))
 
 
 def is_absent(value: Column) -> Column:
@@ -43,23 +40,28 @@ def is_number(value: Column) -> Column:
     return F.schema_of_variant(value).rlike("^(BIGINT|DECIMAL|DOUBLE)")
 
 
-def _as_type(value: Column, data_type: str) -> Column:
-    return F.when(F.schema_of_variant(value) == data_type, value.try_cast(data_type))
+def _is(value: Column, data_type: str) -> Column:
+    return F.schema_of_variant(value) == data_type
+
+
+def _cast_literal(value: Column, data_type: str) -> Column:
+    """Cast a number or boolean by way of its JSON text, which is several times faster than a variant cast."""
+    return F.to_json(value).try_cast(data_type)
 
 
 def as_integer(value: Column) -> Column:
     """A number without fraction or exponent that fits 64 bits."""
-    return _as_type(value, "BIGINT")
+    return F.when(_is(value, "BIGINT"), _cast_literal(value, "bigint"))
 
 
 def as_boolean(value: Column) -> Column:
     """``true`` or ``false``."""
-    return _as_type(value, "BOOLEAN")
+    return F.when(_is(value, "BOOLEAN"), _cast_literal(value, "boolean"))
 
 
 def as_text(value: Column) -> Column:
     """A string, as written."""
-    return _as_type(value, "STRING")
+    return F.when(_is(value, "STRING"), value.cast("string"))
 
 
 def as_date(value: Column) -> Column:
@@ -73,6 +75,6 @@ def as_decimal(value: Column, body: Column, field: str, data_type: str) -> Colum
     A variant holds a number with an exponent or over 38 digits as a double, which may lie on the other side
     of a rounding boundary than the written digits. Those rare numbers are read again from the body.
     """
-    inexact = F.abs(_as_type(value, "DOUBLE")).between(1e-38, 1e38)
+    inexact = _is(value, "DOUBLE") & F.abs(value.try_cast("double")).between(1e-38, 1e38)
     as_written = F.from_json(body, f"`{field}` {data_type}", _STANDARD_JSON)[field]
-    return F.when(inexact, as_written).when(is_number(value), value.try_cast(data_type))
+    return F.when(inexact, as_written).when(is_number(value), _cast_literal(value, data_type))

@@ -13,6 +13,11 @@ def account_access_review(spark: SparkSession, data_dir: str, store_dir: str | N
     return visibility.access_review(open_store(spark, data_dir, store_dir))
 
 
+def promotion_impact(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Count the profiles, marks and grades that approving each pending role request would open up."""
+    return visibility.promotion_impact(open_store(spark, data_dir, store_dir))
+
+
 def student_exposure_report(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Count, for every student, the staff accounts that may read their profile and those that did."""
     return visibility.student_exposure(open_store(spark, data_dir, store_dir))
@@ -40,6 +45,19 @@ def calls_without_sign_in(
     return credentials.calls_without_sign_in(open_store(spark, data_dir, store_dir), key, max_age_hours)
 
 
+def guessed_sign_ins(
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    *,
+    key: Key = ENVIRONMENT_KEY,
+    min_failures: int = 3,
+    within_minutes: int = 60,
+) -> DataFrame:
+    """Find successful sign-ins that follow a run of failures on the same name, as a guessed password would."""
+    return credentials.guessed_sign_ins(open_store(spark, data_dir, store_dir), key, min_failures, within_minutes)
+
+
 def audit_credentials(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, *, key: Key = ENVIRONMENT_KEY
 ) -> DataFrame:

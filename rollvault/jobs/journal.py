@@ -64,10 +64,10 @@ def unsettled(store: Store, commands: DataFrame, *operations: str) -> DataFrame:
     return commands.join(recent, "cmd_id", "left_anti")
 
 
-def waiting(store: Store, *operations: str) -> DataFrame:
+def waiting(store: Store, *operations: str, key: Key | None = None) -> DataFrame:
     """The logged commands of ``operations`` that are still to be settled, parsed and with their actors."""
     log = unsettled(store, store["commands"], *operations)
-    return with_actor(parse(log, *operations), store["users"])
+    return with_actor(parse(log, *operations, key=key), store["users"])
 
 
 def commit(store: Store, effects: Effects, progress: Mapping[str, Any] | None = None) -> None:

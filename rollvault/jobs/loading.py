@@ -1,6 +1,7 @@
 """Jobs that load, check, migrate and tidy tables."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -107,3 +108,23 @@ def upgrade_account_files(
     users = union_all(map(upgraded, generations))
     store.save("users", users)
     return users.drop(*accounts.encrypted_columns)
+
+
+def compact_store(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, *, max_folders: int = 32
+) -> DataFrame:
+    """Merge the small folders that appends leave behind, in tables that have more than ``max_folders``.
+
+    A table's first folder holds its bulk and is not rewritten. Returns the merged tables and how many folders
+    each had.
+    """
+    store = open_store(spark, data_dir, store_dir)
+    scattered = {name: store.files(name) for name in store if len(store.files(name).paths) > max_folders}
+    merged = {}
+    for name, files in scattered.items():
+        if files.base_path is None:
+            appended = store.read(replace(files, paths=files.paths[1:])).hint("rebalance")
+            merged[name] = replace(files, paths=files.paths[:1] + store.stage(name, appended).paths)
+    store.publish(merged)
+    sizes = [(name, len(scattered[name].paths)) for name in merged]
+    return spark.createDataFrame(sizes, "table_name string, folders int")

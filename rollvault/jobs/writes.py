@@ -37,7 +37,7 @@ def ingest_grade_entries(
     Checks role, payload, size, student, course and clearance. Returns each command's outcome and new row.
     """
     store = open_store(spark, data_dir, store_dir)
-    commands = grading.seal_grades(journal.waiting(store, "insert_grade"), key)
+    commands = journal.waiting(store, "insert_grade", key=key)
     journal.commit(store, grading.enter_grades(store, commands, key, store.last_id("grades")))
     return journal.grade_receipts(store, key)
 
@@ -61,7 +61,7 @@ def grade_entry_to_transcript(
     A publish command may name a grade that an earlier command of the run enters. Returns the transcripts.
     """
     store = open_store(spark, data_dir, store_dir)
-    entries = grading.seal_grades(journal.waiting(store, "insert_grade"), key)
+    entries = journal.waiting(store, "insert_grade", key=key)
     entered = grading.enter_grades(store, entries, key, store.last_id("grades"))
     published = grading.publish_grades(entered.applied_to(store), journal.waiting(store, "publish_grade"))
     journal.commit(store, entered.then(published))
@@ -198,7 +198,7 @@ def replay_command_log(
     log = journal.unsettled(store, store["commands"].where(F.col("operation").isin(*OPERATIONS)), *OPERATIONS)
     for in_batch in _id_ranges(log, batch_size):
         with scratch_scope(spark):
-            commands = grading.seal_grades(parse(log.where(in_batch), *OPERATIONS), key)
+            commands = parse(log.where(in_batch), *OPERATIONS, key=key)
             commands = materialize(with_actor(commands, store["users"]))
             last_ids = {name: store.last_id(name) for name in GROWING_TABLES}
             journal.commit(store, replay(store, commands, key, last_ids, block_size))

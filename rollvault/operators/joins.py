@@ -26,11 +26,19 @@ def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str
     """An equi-join in which adaptive execution can always split a key that is hot in ``rows``.
 
     Spark splits a skewed join only if both sides come straight from a shuffle. A ``table`` that was just
-    aggregated by the join key needs none, and the hot key would land in one task. Wrapping the key in an
-    expression hides that partitioning, at the price of shuffling the aggregated rows once more.
+    aggregated or joined by the same key needs none, and the hot key would land in one task. Passing the key
+    through ``least`` hides that partitioning, at the price of shuffling the reduced rows once more.
     """
     keys = _names(on)
-    return rows.join(table.withColumns({k: F.when(F.col(k).isNotNull(), F.col(k)) for k in keys}), keys, how)
+    return rows.join(table.withColumns({key: F.least(key, key) for key in keys}), keys, how)
+
+
+def matching(rows: DataFrame, others: DataFrame, on: str | Sequence[str]) -> DataFrame:
+    """The rows whose key occurs in ``others``.
+
+    Spark can split only the left side of a semi-join, so a key that is hot on the right is merged first.
+    """
+    return lookup(rows, others.select(_names(on)).distinct(), on, "left_semi")
 
 
 def flag_matches(rows: DataFrame, table: DataFrame, on: str | Sequence[str], flag: str) -> DataFrame:

@@ -8,6 +8,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from rollvault.operators.joins import union_all
 from rollvault.sources.scratch import materialize
 
 # A group with more rows than this is cut into slices. Override it with the session setting.
@@ -119,6 +120,23 @@ def running(
     return ordinary.select(rows.columns).unionByName(sliced.select(rows.columns))
 
 
+def count_between(spans: DataFrame, events: DataFrame, start: Column, end: Column, name: str) -> DataFrame:
+    """Add to each distinct span the number of its key's events at or after ``start`` and before ``end``.
+
+    ``events`` has two columns: the key, which ``spans`` shares, and a time. A null ``start`` sets no lower
+    bound. A range join would multiply a hot key's spans by its events. Here both ends of each span are placed
+    among the events, and the running counts at the two ends are subtracted.
+    """
+    key = events.columns[0]
+    ends = spans.select("*", F.stack(F.lit(2), start, F.lit(-1), end, F.lit(1)).alias("_at", "_sign"))
+    instants = events.toDF(key, "_at").groupBy(key, "_at").agg(F.count("*").alias("_events"))
+    # Nulls sort first, so an end comes before the events of its instant. The hash tells equal ends apart.
+    timeline = union_all([ends.withColumn("_tie", F.xxhash64(*spans.columns)), instants])
+    counted = running(materialize(timeline), [key], ["_at", "_events", "_tie"], totals={name: F.col("_events")})
+    inside = F.greatest(F.sum(F.col("_sign") * F.col(name)), F.lit(0))
+    return counted.where(F.col("_sign").isNotNull()).groupBy(spans.columns).agg(inside.alias(name))
+
+
 def _hot_groups(grouped: DataFrame) -> DataFrame | None:
     """The groups worth slicing. The sample only picks the method; both give the same result."""
     spark = grouped.sparkSession

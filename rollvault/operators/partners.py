@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollvault.functions.checks import translate
-from rollvault.operators.joins import lookup, union_all
+from rollvault.operators.joins import lookup, matching, union_all
 
 # A group is crowded if it holds this many times more pairs than rows.
 CROWDED_FAN_OUT = 16
@@ -38,7 +38,7 @@ def shared_groups(pairs: DataFrame, left: DataFrame, right: DataFrame, group: st
         return rows.withColumns({"is_left": is_left, "id": side_id})
 
     walked = turn_to(sized, F.col("left_size") <= F.col("right_size")).join(memberships, ["is_left", "id"])
-    found = turn_to(walked, ~F.col("is_left")).join(memberships, ["is_left", "id", group], "left_semi")
+    found = matching(turn_to(walked, ~F.col("is_left")), memberships, ["is_left", "id", group])
     return found.select(left_id, right_id, group).distinct()
 
 

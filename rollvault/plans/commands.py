@@ -68,7 +68,7 @@ def with_actor(commands: DataFrame, users: DataFrame) -> DataFrame:
         F.col("student_id").alias("actor_student_id"),
         F.col("instructor_id").alias("actor_instructor_id"),
     )
-    return commands.join(actors, "actor_user_id", "left")
+    return lookup(commands, actors, "actor_user_id")
 
 
 def logged_commands(tables: Tables, *operations: str) -> DataFrame:
@@ -93,7 +93,7 @@ def admission(operation: str) -> dict[str, Column]:
 def find(commands: DataFrame, table: DataFrame, key: str, flag: str, *columns: Column | str) -> DataFrame:
     """Attach ``columns`` of the row with a command's ``key``; ``flag`` tells if it exists for the command."""
     rows = table.select(key, *columns, *_lifetime(table), F.lit(True).alias(flag))
-    return _resolve_flag(commands.join(rows, key, "left"), flag)
+    return _resolve_flag(lookup(commands, rows, key), flag)
 
 
 def find_pair(commands: DataFrame, table: DataFrame, keys: Sequence[str], flag: str) -> DataFrame:

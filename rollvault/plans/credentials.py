@@ -12,7 +12,7 @@ from rollvault.functions.crypto import Key
 from rollvault.functions.text import blank_as_null, normalized, trimmed
 from rollvault.functions.times import day_of
 from rollvault.operators.joins import lookup, union_all
-from rollvault.operators.ordering import running
+from rollvault.operators.ordering import count_between, running
 from rollvault.policy import GUEST, MEMBERS
 from rollvault.sources.schemas import Tables
 from rollvault.sources.scratch import materialize
@@ -121,6 +121,17 @@ def shared_credentials(users: DataFrame, key: Key) -> DataFrame:
     return lookup(held, shared, ["finding", "digest"], "inner").select("user_id", "finding", "group_size")
 
 
+def guessed_sign_ins(tables: Tables, key: Key, min_failures: int, within_minutes: int) -> DataFrame:
+    """Successful sign-ins that follow at least ``min_failures`` recent failed attempts on the same name."""
+    attempts = materialize(resolve_sign_ins(tables, key, _digest(key, "name").alias("name"), "attempted_at"))
+    succeeded, at = F.col("outcome") == SIGNED_IN, F.col("attempted_at")
+    sign_ins = attempts.where(succeeded).select("attempt_id", "user_id", "attempted_at", "name")
+    failures = attempts.where(~succeeded).select("name", "attempted_at")
+    since = at - F.make_dt_interval(mins=F.lit(within_minutes))
+    counted = count_between(sign_ins, failures, since, at, "failures")
+    return counted.where(F.col("failures") >= min_failures).drop("name")
+
+
 def account_names(users: DataFrame, key: Key) -> DataFrame:
     """Each account's ``user_id`` and ``name_digest``."""
     return _stored(users, key).select("user_id", _digest(key, "name").alias("name_digest"))

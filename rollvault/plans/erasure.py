@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollvault.functions.checks import all_of, first_failure
-from rollvault.operators.joins import union_all
+from rollvault.operators.joins import matching, union_all
 from rollvault.plans.commands import DELETED, Effects, admission, commands_of
 from rollvault.sources.schemas import FOREIGN_KEYS, RECORD_TABLES, ForeignKey, Tables
 from rollvault.sources.scratch import materialize
@@ -82,7 +82,7 @@ def _judge_targets(tables: Tables, table: str, named: DataFrame) -> DataFrame:
 
     def mentions(name: str, column: str, kind: str) -> DataFrame:
         ids = tables[name].select(F.col(column).alias("row_id"), F.lit(True).alias(kind))
-        return ids.join(named, "row_id", "left_semi")
+        return matching(ids, named, "row_id")
 
     evidence = union_all(
         [

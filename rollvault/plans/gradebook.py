@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from rollvault.functions.checks import any_of, first_failure
 from rollvault.functions.crypto import Key
-from rollvault.operators.joins import flag_matches, last_row, union_all
-from rollvault.operators.ordering import running
+from rollvault.operators.joins import flag_matches, last_row
+from rollvault.operators.ordering import count_between, running
 from rollvault.plans.calls import calls_of
 from rollvault.plans.commands import commands_of, is_applied
 from rollvault.plans.extracts import accounts_with_role
@@ -94,21 +94,8 @@ def _withdrawals(tables: Tables, commands: DataFrame) -> DataFrame:
 
 
 def retracted_grade_views(tables: Tables, commands: DataFrame) -> DataFrame:
-    """For each withdrawal, how often the student looked at their grades while that one was visible.
-
-    Joining withdrawals to views would multiply them. Instead both ends of each visible span are placed on the
-    student's timeline of views, and the counts of earlier views at the two ends are subtracted.
-    """
-    withdrawals = _withdrawals(tables, commands)
-    views = calls_of(tables, "view_grades", F.col("called_at").alias("at"))
-    views = views.join(accounts_with_role(tables, STUDENT, "student_id").dropna(), "user_id")
-    both_ends = F.stack(F.lit(2), "visible_from", F.lit(-1), "withdrawn_at", F.lit(1)).alias("at", "sign")
-    timeline = running(
-        materialize(union_all([withdrawals.select("*", both_ends), views.drop("user_id")])),
-        ["student_id"],
-        ["at", "call_id", "cmd_id"],
-        totals={"earlier_views": F.col("call_id").isNotNull().cast("bigint")},
-    )
-    in_span = F.sum(F.col("sign") * F.col("earlier_views"))
-    ends = timeline.where(F.col("cmd_id").isNotNull())
-    return ends.groupBy(withdrawals.columns).agg(F.greatest(in_span, F.lit(0)).alias("view_count"))
+    """For each withdrawal, how often the student looked at their grades while that one was visible."""
+    owners = accounts_with_role(tables, STUDENT, "student_id")
+    views = calls_of(tables, "view_grades", "called_at").join(owners, "user_id").select("student_id", "called_at")
+    visible = F.col("visible_from"), F.col("withdrawn_at")
+    return count_between(_withdrawals(tables, commands), views, *visible, "view_count")

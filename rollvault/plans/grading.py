@@ -11,13 +11,8 @@ from rollvault.sources.schemas import Tables
 from rollvault.sources.scratch import materialize
 
 
-def seal_grades(commands: DataFrame, key: Key) -> DataFrame:
-    """Swap the parsed ``grade`` for its ciphertext, so that no later step can write it in the clear."""
-    return commands.withColumn("grade_value_encrypted", key.encrypt(F.col("grade"))).drop("grade")
-
-
 def judge_entries(tables: Tables, commands: DataFrame) -> DataFrame:
-    """Check sealed ``insert_grade`` commands.
+    """Check ``insert_grade`` commands that were parsed with a key.
 
     The actor needs at least the student's clearance. Enrollment and course ownership are not checked.
     """

@@ -1,5 +1,7 @@
 """Audits of who is who: accounts and their records, repeated registrations, and chains of administrators."""
 
+from itertools import count
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,6 +14,8 @@ from rollvault.policy import ADMIN, INSTRUCTOR, PENDING, STAFF, STUDENT, TA, USU
 from rollvault.sources.schemas import Tables
 from rollvault.sources.scratch import materialize
 
+_PASSES_PER_SHORTCUT = 4
+
 
 def account_link_findings(tables: Tables) -> DataFrame:
     """One row per account and way in which its role, clearance and linked records do not fit together."""
@@ -63,11 +67,14 @@ def admin_grant_chains(tables: Tables, commands: DataFrame) -> DataFrame:
     rest support each other. Depth and root then follow by pointer jumping.
     """
     approvals = materialize(_admin_approvals(tables, commands))
-    while True:
+    for passes in count(1):
         claims = materialize(_earliest_claims(approvals))
         if claims.where(~F.col("supported")).isEmpty():
             break
-        approvals = materialize(_still_possible(approvals, claims))
+        timely = _with_approver_start(approvals, claims).where(_in_time("cmd_id"))
+        if passes % _PASSES_PER_SHORTCUT == 0:
+            timely = timely.join(_doomed_accounts(claims), "user_id", "left_anti")
+        approvals = materialize(timely.select(approvals.columns))
 
     forest = _as_forest(claims).select("node", "parent", "cmd_id", "approved_by", F.lit(1).alias("chain_depth"))
     chains = find_roots(forest, ["chain_depth"]).withColumnsRenamed({"node": "user_id", "parent": "root_admin_id"})
@@ -114,11 +121,9 @@ def _as_forest(claims: DataFrame) -> DataFrame:
     return claims.withColumns({"node": F.col("user_id"), "parent": F.col("approved_by")})
 
 
-def _still_possible(approvals: DataFrame, claims: DataFrame) -> DataFrame:
-    """Strike approvals that came too early, and whole chains that hang on an account without a chance."""
+def _doomed_accounts(claims: DataFrame) -> DataFrame:
+    """Whole chains that hang on an account without a chance, which would otherwise fall one link per pass."""
     dependent = claims.where("one_approver")
     hopeless = dependent.where(~_in_time("last_cmd_id")).select(F.col("user_id").alias("parent"))
     chains = find_roots(_as_forest(dependent.where("supported")).select("node", "parent"))
-    doomed = chains.join(hopeless, "parent", "left_semi").select(F.col("node").alias("user_id"))
-    timely = _with_approver_start(approvals, claims).where(_in_time("cmd_id"))
-    return timely.join(doomed, "user_id", "left_anti").select(approvals.columns)
+    return chains.join(hopeless, "parent", "left_semi").select(F.col("node").alias("user_id"))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from rollvault.functions import payload
 from rollvault.functions.checks import all_of, first_failure
-from rollvault.functions.crypto import GRADE_TYPE
+from rollvault.functions.crypto import GRADE_TYPE, Key
 from rollvault.functions.text import trimmed
 
 ID_FIELDS = ("student_id", "course_id", "grade_id", "request_id", "user_id", "instructor_id")
@@ -73,7 +73,7 @@ def _read_fields(log: DataFrame, fields: Sequence[str]) -> DataFrame:
     """Add the typed fields, each null where the operation does not have it, and ``well_typed``."""
     owned = {name: _has(name, REQUIRED_FIELDS) | _has(name, OPTIONAL_FIELDS) for name in fields}
     commands = (
-        log.withColumn("_object", payload.json_object(F.col("body"), fields))
+        payload.with_json_object(log, "_object", F.col("body"), fields)
         .withColumns({name: F.when(owned[name], _typed(name)) for name in fields})
         .withColumn("well_typed", all_of(map(_has_right_type, fields)).eqNullSafe(True))
     )
@@ -83,14 +83,18 @@ def _read_fields(log: DataFrame, fields: Sequence[str]) -> DataFrame:
     return commands.withColumn("department", F.when(~left_blank, F.col("department")))
 
 
-def parse(log: DataFrame, *operations: str) -> DataFrame:
+def parse(log: DataFrame, *operations: str, key: Key | None = None) -> DataFrame:
     """One row per distinct command of ``operations``, with its fields in place of its body.
 
     ``well_typed`` tells whether the body is one JSON object whose fields all have their types. Texts are
-    trimmed and may be blank; a grade too large for its column is null. Works on streams too. Bodies are parsed
-    before repeats are dropped, so only the narrow typed rows are shuffled.
+    trimmed and may be blank; a grade too large for its column is null. With a ``key``, the grade becomes
+    ``grade_value_encrypted`` at once, so that not even a shuffle file holds it in the clear.
+
+    Bodies are parsed before repeats are dropped, so only narrow typed rows are shuffled. Works on streams too.
     """
     commands = _read_fields(log.where(F.col("operation").isin(*operations)), fields_of(operations))
+    if key is not None:
+        commands = commands.withColumn("grade_value_encrypted", key.encrypt(F.col("grade"))).drop("grade")
     return commands.drop("body", "_object").dropDuplicates(["cmd_id", "operation"])
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from rollvault.functions.crypto import Key
 from rollvault.functions.times import http_date
+from rollvault.operators.joins import matching
 from rollvault.operators.ordering import number_rows
 from rollvault.operators.search import search_rows
 from rollvault.policy import PENDING, READ_PERMISSIONS, STUDENT, TA, AccessDenied, Principal
@@ -39,7 +40,7 @@ def _own_student_id(caller: Principal) -> int:
 
 def _in_own_courses(tables: Tables, caller: Principal, rows: DataFrame) -> DataFrame:
     assignments = tables["ta_course"].where(F.col("ta_user_id") == F.lit(caller.user_id))
-    return rows.join(assignments, "course_id", "left_semi")
+    return matching(rows, assignments, "course_id")
 
 
 def accounts(tables: Tables, caller: Principal) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from rollvault.functions.checks import first_failure
 from rollvault.functions.crypto import Key
-from rollvault.operators.joins import lookup, same_rows, union_all
+from rollvault.operators.joins import lookup, matching, same_rows, union_all
 from rollvault.operators.ordering import running
 from rollvault.plans import grading, profiles, rosters
 from rollvault.plans.commands import (
@@ -38,17 +38,20 @@ from rollvault.sources.scratch import materialize
 # The tables to which commands add rows.
 GROWING_TABLES = ("enrollment", "attendance", "grades", "role_requests")
 
+# For each table, the ``row_id`` of every deleted row and the command that deletes it, ``deleted_by``.
+Removals = Mapping[str, DataFrame]
+
 
 def replay(
     tables: Tables, commands: DataFrame, key: Key, last_ids: Mapping[str, int], block_size: int = BLOCK_SIZE
 ) -> Effects:
-    """Rebuild all nine tables from sealed, materialized commands. New ids continue after ``last_ids``."""
+    """Rebuild all nine tables from materialized commands. New ids continue after ``last_ids``."""
     roles = RoleHistory(commands, last_ids["role_requests"], block_size)
-    steps, removals = _settle_history(tables, commands, roles)
+    steps, removals, deletions = _settle_history(tables, commands, roles)
 
+    live = _dated(tables, removals, "student", "course", "instructor", "users")
     bulk = commands.where(~F.col("operation").isin(*ROLE_OPERATIONS, *DELETIONS))
-    bulk = materialize(with_current_roles(bulk, steps, removals.dated(tables, "users")["users"]))
-    live = removals.dated(tables, "student", "course", "instructor")
+    bulk = materialize(with_current_roles(bulk, steps, live["users"]))
 
     def roster_commands() -> Effects:
         enrolled = rosters.enroll_students(live, bulk, last_ids["enrollment"])
@@ -56,112 +59,110 @@ def replay(
 
     def grade_commands() -> Effects:
         entered = grading.enter_grades(live, bulk, key, last_ids["grades"])
-        return entered.then(grading.publish_grades(removals.dated(entered.applied_to(live), "grades"), bulk))
+        with_entries = _dated(entered.applied_to(live), removals, "grades")
+        return entered.then(grading.publish_grades(with_entries, bulk))
 
     def account_commands() -> Effects:
         edited = profiles.edit_profiles(live, bulk, "edit_student", "edit_own_profile")
         return edited.then(roles.effects(edited.applied_to(live), steps))
 
     strands = concurrently(commands.sparkSession, [roster_commands, grade_commands, account_commands])
-    effects = reduce(Effects.then, strands, Effects(removals.outcomes()))
-    final = removals.dated(effects.applied_to(tables), *RECORD_TABLES)
+    effects = reduce(Effects.then, strands, Effects(deletions))
+    final = _dated(effects.applied_to(tables), removals, *RECORD_TABLES)
     surviving = {name: final[name].where(F.col(REMOVED_AT).isNull()) for name in RECORD_TABLES}
     return Effects(effects.outcomes, replaced=surviving, last_ids=effects.last_ids)
 
 
-class _Removals:
-    """For each table, its delete commands, each judged as if it were the first to name its row."""
-
-    def __init__(self, attempts: Tables):
-        self.attempts = attempts
-
-    def times(self, table: str) -> DataFrame:
-        """The ``row_id`` of each removed row, and the first command that succeeds in removing it."""
-        succeeding = self.attempts[table].where(F.col("outcome") == DELETED)
-        return succeeding.groupBy("row_id").agg(F.min("cmd_id").alias("first_cmd_id"))
-
-    def all_times(self) -> DataFrame:
-        """The removals from all tables."""
-        return union_all(map(self.times, self.attempts))
-
-    def dated(self, tables: Tables, *names: str) -> Tables:
-        """The tables, of which ``names`` say when each row is removed, by itself or along with a parent."""
-        dated = {}
-        for name in names:
-            causes = {key.column: key.parent for key in FOREIGN_KEYS if key.child == name and key.cascades}
-            rows = tables[name].withColumn(REMOVED_AT, F.lit(None).cast("bigint"))
-            for column, table in (causes | {RECORD_TABLES[name].id_column: name}).items():
-                if table in self.attempts:
-                    rows = lookup(rows, self.times(table).toDF(column, "_at"), column)
-                    rows = rows.withColumn(REMOVED_AT, F.least(REMOVED_AT, "_at")).drop("_at")
-            dated[name] = rows
-        return ChainMap(dated, tables)
-
-    def outcomes(self) -> DataFrame:
-        """The outcome of every delete command. One that comes after its row's removal finds nothing."""
-        too_late = F.col("outcome").isin(DELETED, "blocked") & (F.col("cmd_id") > F.col("first_cmd_id"))
-        judged = union_all(lookup(rows, self.times(table), "row_id") for table, rows in self.attempts.items())
-        return judged.withColumn("outcome", F.when(too_late, "not_found").otherwise(F.col("outcome")))
-
-
-def _settle_history(tables: Tables, commands: DataFrame, roles: RoleHistory) -> tuple[DataFrame, _Removals]:
-    """Alternate between role changes and removals until the removals that a pass assumed come out again."""
-    relevant = _affecting_removals(commands)
-    removals = _Removals({})
+def _dated(tables: Tables, removals: Removals, *names: str) -> Tables:
+    """The tables, of which ``names`` say when each row is removed, by itself or along with a parent."""
+    dated = {}
+    for name in names:
+        rows = tables[name]
+        if REMOVED_AT in rows.columns:
+            continue
+        causes = {key.column: key.parent for key in FOREIGN_KEYS if key.child == name and key.cascades}
+        rows = rows.withColumn(REMOVED_AT, F.lit(None).cast("bigint"))
+        for column, table in (causes | {RECORD_TABLES[name].id_column: name}).items():
+            if table in removals:
+                rows = rows.join(removals[table].withColumnRenamed("row_id", column), column, "left")
+                rows = rows.withColumn(REMOVED_AT, F.least(REMOVED_AT, "deleted_by")).drop("deleted_by")
+        dated[name] = rows
+    return ChainMap(dated, tables)
+
+
+def _settle_history(
+    tables: Tables, commands: DataFrame, roles: RoleHistory
+) -> tuple[DataFrame, Removals, DataFrame]:
+    """The steps of the role commands, the removals, and the outcomes of the delete commands.
+
+    Role changes and removals are computed in turn until the removals that a pass assumed come out again.
+    """
+    relevant, removals = materialize(_affecting_removals(commands)), {}
     while True:
-        assumed, live = removals, removals.dated(tables, "users", "role_requests")
+        assumed, live = dict(removals), _dated(tables, removals, "users", "role_requests")
         steps = roles.settle(live)
         sent = materialize(with_current_roles(relevant, steps, live["users"]))
+        attempts = {}
         for operation, table in DELETIONS.items():
-            attempts = materialize(_judge_deletions(tables, sent, operation, removals))
-            removals = _Removals({**removals.attempts, table: attempts})
-        if assumed.attempts and same_rows(assumed.all_times(), removals.all_times()):
-            return steps, removals
+            attempts[table] = _judge_deletions(tables, sent, operation, removals)
+            succeeding = attempts[table].where(F.col("outcome") == DELETED)
+            removals[table] = materialize(succeeding.groupBy("row_id").agg(F.min("cmd_id").alias("deleted_by")))
+        if assumed and same_rows(union_all(assumed.values()), union_all(removals.values())):
+            break
+
+    judged = union_all(rows.join(removals[table], "row_id", "left") for table, rows in attempts.items())
+    too_late = F.col("outcome").isin(DELETED, "blocked") & (F.col("cmd_id") > F.col("deleted_by"))
+    outcome = F.when(too_late, "not_found").otherwise(F.col("outcome"))
+    return steps, removals, judged.withColumn("outcome", outcome)
 
 
 def _affecting_removals(commands: DataFrame) -> DataFrame:
     """Deletions, marks that could block the deletion of their recorder, and the enrollments behind marks."""
     operation = F.col("operation")
     targets = commands_of(commands, "delete_user").select(F.col("user_id").alias("actor_user_id"))
-    marks = commands.where(operation == "record_attendance").join(targets, "actor_user_id", "left_semi")
+    marks = matching(commands.where(operation == "record_attendance"), targets, "actor_user_id")
     return commands.where(operation.isin("enroll_student", *DELETIONS)).unionByName(marks)
 
 
-def _with_new_marks(tables: Tables, commands: DataFrame) -> Tables:
+def _with_new_marks(tables: Tables, commands: DataFrame, removals: Removals) -> Tables:
+    """The tables with the marks that ``commands`` record, which need no ids to block their recorders."""
+
     def accepted(judged: DataFrame, *columns: str) -> DataFrame:
         return judged.where(is_applied()).select(*rosters.PAIR, *columns, F.col("cmd_id").alias(ADDED_AT))
 
-    enrollment = union_all([tables["enrollment"], accepted(rosters.judge_enrollments(tables, commands))])
-    marks = rosters.judge_marks(ChainMap({"enrollment": enrollment}, tables), commands)
+    live = _dated(tables, removals, "student", "course")
+    enrollment = union_all([tables["enrollment"], accepted(rosters.judge_enrollments(live, commands))])
+    marks = rosters.judge_marks(ChainMap({"enrollment": enrollment}, live), commands)
     marks = accepted(marks.withColumnRenamed("actor_user_id", "recorded_by_user_id"), "recorded_by_user_id")
     return ChainMap({"attendance": union_all([tables["attendance"], marks])}, tables)
 
 
-def _judge_deletions(tables: Tables, commands: DataFrame, operation: str, removals: _Removals) -> DataFrame:
-    """A deletion is blocked while the running count of the rows that hold on to its target is above zero."""
+def _judge_deletions(tables: Tables, commands: DataFrame, operation: str, removals: Removals) -> DataFrame:
+    """Judge each command of one delete operation as if no earlier one had deleted its row."""
     table = DELETIONS[operation]
     id_column = RECORD_TABLES[table].id_column
-    attempts = find(commands_of(commands, operation), tables[table], id_column, "found")
-    attempts = attempts.withColumns({"row_id": F.col(id_column), "change": F.lit(0).cast("bigint")})
-    if table == "users":
-        tables = _with_new_marks(removals.dated(tables, "student", "course"), commands)
-
-    events = [attempts]
-    for key in blocking_keys(table):
-        holders = removals.dated(tables, key.child)[key.child].withColumn("row_id", F.col(key.column))
-        events.append(_holder_changes(holders.join(attempts, "row_id", "left_semi")))
-    timeline = materialize(union_all(events))
+    attempts = commands_of(commands, operation).withColumn("row_id", F.col(id_column))
+    requirements = admission(operation) | {"not_found": F.col("found")}
+    if keys := blocking_keys(table):
+        grown = _with_new_marks(tables, commands, removals) if table == "users" else tables
+        grown = _dated(grown, removals, *(key.child for key in keys))
+        holders = union_all(grown[key.child].withColumn("row_id", F.col(key.column)) for key in keys)
+        attempts = _with_blocked(attempts, matching(holders, attempts, "row_id"))
+        requirements["blocked"] = ~F.col("blocked").eqNullSafe(True)
+    attempts = find(attempts, tables[table], id_column, "found")
+    return attempts.withColumn("outcome", first_failure(requirements, DELETED))
+
+
+def _with_blocked(attempts: DataFrame, holders: DataFrame) -> DataFrame:
+    """Add whether, at the time of each attempt, any of ``holders`` names its row."""
+    leaves = F.col(REMOVED_AT).isNotNull()
+    if ADDED_AT not in holders.columns:
+        held = holders.groupBy("row_id").agg(F.bool_and(leaves).alias("freed"), F.max(REMOVED_AT).alias("at"))
+        return lookup(attempts, held, "row_id").withColumn("blocked", F.expr("NOT freed OR cmd_id < at"))
+
+    # Holders come and go, so they are counted along the commands. Stored ones come first, under no id.
+    changes = F.stack(F.lit(2), ADDED_AT, F.lit(1), REMOVED_AT, -leaves.cast("int")).alias("cmd_id", "change")
+    changes = holders.select("row_id", changes).groupBy("row_id", "cmd_id").agg(F.sum("change").alias("change"))
+    timeline = materialize(union_all([attempts, changes]))
     counted = running(timeline, ["row_id"], ["cmd_id"], totals={"holders": F.col("change")})
-    requirements = admission(operation) | {"not_found": F.col("found"), "blocked": F.col("holders") == 0}
-    outcome = first_failure(requirements, DELETED).alias("outcome")
-    return counted.where(F.col("operation") == operation).select(
-        "cmd_id", "received_at", "actor_user_id", "operation", "row_id", id_column, outcome
-    )
-
-
-def _holder_changes(holders: DataFrame) -> DataFrame:
-    """By how much each command changes the number of a row's holders. Stored ones come first, under no id."""
-    added_at = F.col(ADDED_AT) if ADDED_AT in holders.columns else F.lit(None).cast("bigint")
-    leaving = -F.col(REMOVED_AT).isNotNull().cast("int")
-    changes = F.stack(F.lit(2), added_at, F.lit(1), REMOVED_AT, leaving).alias("cmd_id", "change")
-    return holders.select("row_id", changes).groupBy("row_id", "cmd_id").agg(F.sum("change").alias("change"))
+    return counted.where(F.col("operation").isNotNull()).withColumn("blocked", F.col("holders") > 0)

@@ -1,6 +1,8 @@
 """Who can see how much. Counts come from pre-aggregated totals; readers are never joined to single rows."""
 
-from pyspark.sql import Column, DataFrame
+from collections import ChainMap
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rollvault.functions.text import trimmed, typed_id
@@ -8,10 +10,11 @@ from rollvault.operators.joins import flag_matches, lookup, union_all
 from rollvault.operators.partners import count_partners, shared_groups
 from rollvault.plans.extracts import CLEARED, accounts_with_role, student_levels, ta_courses
 from rollvault.plans.rosters import PAIR
-from rollvault.policy import STAFF, STUDENT, TA
+from rollvault.policy import PENDING, ROLES, STAFF, STUDENT, TA
 from rollvault.sources.schemas import Tables
 from rollvault.sources.scratch import materialize
 
+ACCESS_COUNTS = ("profiles_visible", "marks_visible", "grades_visible")
 MARK_TOTALS = {"row_count": F.sum, "present_count": F.sum, "top_attendance_id": F.max}
 
 
@@ -73,49 +76,91 @@ def _rosters(tables: Tables) -> DataFrame:
     return tables["enrollment"].select(PAIR)
 
 
-def access_review(tables: Tables) -> DataFrame:
-    """For every account, how many student profiles, attendance marks and grades it may read."""
-    users = tables["users"].select("user_id", "role", "clearance_level", "student_id")
-    counts = ["profiles_visible", "marks_visible", "grades_visible"]
-    sums = [F.sum(name).alias(name) for name in counts]
-    marks = tables["attendance"].groupBy(PAIR).agg(F.count("*").alias("marks_visible"))
-    marks = materialize(marks.join(student_levels(tables), "student_id"))
+def _accumulated(amounts: DataFrame, levels: Column, *columns: str) -> DataFrame:
+    """For each staff role and level in ``amounts``, the sum of ``columns`` up to it in the order ``levels``.
+
+    A row without a role counts under both. The window sees one row per clearance level.
+    """
+    sums = [F.sum(name).alias(name) for name in columns]
+    roles = F.when(F.col("role").isNull(), F.lit(list(STAFF))).otherwise(F.array("role"))
+    by_level = amounts.groupBy("role", "clearance_level").agg(*sums).withColumn("role", F.explode(roles))
+    up_to_level = Window.partitionBy("role").orderBy(levels)
+    totals = {name: F.sum(name).over(up_to_level) for name in columns}
+    return by_level.dropna(subset="clearance_level").withColumns(totals).distinct()
+
+
+def _staff_access(tables: Tables, marks: DataFrame) -> DataFrame:
+    staff = tables["users"].where(F.col("role").isin(*STAFF)).select("user_id", "role", "clearance_level")
     labelled = union_all([student_levels(tables).withColumn("profiles_visible", F.lit(1)), marks])
-    # Grades carry no label, so they pass whatever the reader's clearance is.
-    grades = tables["grades"].select("student_id", "is_published", F.lit(1).alias("grades_visible"))
-    grades = grades.withColumn("unlabelled", F.lit(True))
+    amounts = union_all([staff, labelled.withColumnRenamed("student_level", "clearance_level")])
+    cleared = _accumulated(amounts, F.asc("clearance_level"), "profiles_visible", "marks_visible")
+    all_grades = tables["grades"].agg(F.count("*")).scalar()
+    return lookup(staff, cleared, ["role", "clearance_level"]).withColumn("grades_visible", all_grades)
 
-    def totals(rows: DataFrame, *keys: str) -> DataFrame:
-        return rows.groupBy(*keys, "student_level", "unlabelled").agg(*sums)
 
-    everything = totals(union_all([labelled, grades])).withColumn("role", F.explode(F.lit(list(STAFF))))
-    own = totals(union_all([labelled, grades.where("is_published")]), "student_id")
+def _ta_access(tables: Tables, marks: DataFrame) -> DataFrame:
     assigned = ta_courses(tables)
     by_course = marks.groupBy("course_id", "student_level").agg(F.sum("marks_visible").alias("marks_visible"))
     taught = count_partners(assigned, _rosters(tables).join(student_levels(tables), "student_id"), "course_id")
-    within_reach = union_all(
-        [
-            users.join(everything, "role"),
-            users.where(F.col("role") == STUDENT).join(own, "student_id"),
-            assigned.join(by_course, "course_id"),
-            taught.withColumnRenamed("partners", "profiles_visible").join(users, "user_id"),
-        ]
+    taught = taught.join(accounts_with_role(tables, TA, "clearance_level"), "user_id")
+    in_scope = [assigned.join(by_course, "course_id"), taught.withColumnRenamed("partners", "profiles_visible")]
+    return union_all(in_scope).where(CLEARED)
+
+
+def _student_access(tables: Tables, marks: DataFrame) -> DataFrame:
+    profiles = student_levels(tables).withColumn("profiles_visible", F.lit(1))
+    grades = tables["grades"].where("is_published").select("student_id", F.lit(1).alias("grades_visible"))
+    own = union_all([profiles, marks, grades]).groupBy("student_id").agg(
+        F.max("student_level").alias("student_level"), *[F.sum(name).alias(name) for name in ACCESS_COUNTS]
     )
-    visible = within_reach.where(F.col("unlabelled") | F.expr(CLEARED)).groupBy("user_id").agg(*sums)
-    return users.select("user_id", "role").join(visible, "user_id", "left").fillna(0, counts)
+    owners = lookup(accounts_with_role(tables, STUDENT, "student_id", "clearance_level"), own, "student_id")
+    labelled = ("profiles_visible", "marks_visible")
+    return owners.withColumns({name: F.when(F.expr(CLEARED), F.col(name)) for name in labelled})
+
+
+def access_review(tables: Tables) -> DataFrame:
+    """For every account, how many student profiles, marks and grades it may read. Grades ignore clearance."""
+    marks = tables["attendance"].groupBy(PAIR).agg(F.count("*").alias("marks_visible"))
+    marks = materialize(marks.join(student_levels(tables), "student_id"))
+    parts = [access(tables, marks).drop("role") for access in (_staff_access, _ta_access, _student_access)]
+    sums = [F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in ACCESS_COUNTS]
+    accounts = union_all([tables["users"].select("user_id", "role"), *parts]).groupBy("user_id")
+    return accounts.agg(F.max("role").alias("role"), *sums)
+
+
+def promotion_impact(tables: Tables) -> DataFrame:
+    """For each pending request for a valid role, how many more rows its approval would let the account read.
+
+    Approval keeps the account's clearance, links and TA assignments, so a gain can be smaller than the role
+    suggests, or negative. Each request is reviewed as two imagined accounts, one before and one after.
+    """
+    pending = tables["role_requests"].where((F.col("status") == PENDING) & F.col("requested_role").isin(*ROLES))
+    requests = pending.select("request_id", "user_id", "requested_role").join(tables["users"], "user_id")
+    either_role = F.explode(F.array("role", "requested_role")).alias("role")
+    imagined = requests.select("user_id", either_role, "clearance_level", "student_id").distinct()
+    imagined = materialize(imagined.withColumn("identity", F.struct("user_id", "role")))
+    assignments = tables["ta_course"].withColumnRenamed("ta_user_id", "user_id").join(imagined, "user_id")
+    accounts = {
+        "users": imagined.withColumn("user_id", F.col("identity")),
+        "ta_course": assignments.withColumnRenamed("identity", "ta_user_id"),
+    }
+    access = access_review(ChainMap(accounts, tables)).select("user_id.*", *ACCESS_COUNTS)
+
+    signed_roles = F.stack(F.lit(2), "role", F.lit(-1), "requested_role", F.lit(1)).alias("role", "sign")
+    compared = requests.select("request_id", "user_id", "requested_role", signed_roles)
+    gains = [F.sum(F.col("sign") * F.col(name)).alias(name.replace("visible", "gained")) for name in ACCESS_COUNTS]
+    return compared.join(access, ["user_id", "role"]).groupBy("request_id", "user_id", "requested_role").agg(*gains)
 
 
 def _possible_readers(tables: Tables) -> DataFrame:
-    students = student_levels(tables)
-    staff = tables["users"].where(F.col("role").isin(*STAFF))
-    staff = staff.groupBy("role", "clearance_level").agg(F.count("*").alias("partners"))
-    within_reach = union_all(
-        [
-            students.withColumn("role", F.explode(F.lit(list(STAFF)))).join(staff, "role"),
-            count_partners(_rosters(tables), ta_courses(tables), "course_id").join(students, "student_id"),
-        ]
-    )
-    return within_reach.where(CLEARED).groupBy("student_id").agg(F.sum("partners").alias("possible_readers"))
+    students = tables["student"].select("student_id", "clearance_level")
+    staff = tables["users"].where(F.col("role").isin(*STAFF)).withColumn("partners", F.lit(1))
+    cleared = _accumulated(union_all([staff, students]), F.desc("clearance_level"), "partners")
+    cleared = cleared.groupBy("clearance_level").agg(F.sum("partners").alias("partners"))
+    assistants = count_partners(_rosters(tables), ta_courses(tables), "course_id")
+    assistants = assistants.join(student_levels(tables), "student_id").where(CLEARED)
+    readers = union_all([lookup(students, cleared, "clearance_level"), assistants])
+    return readers.groupBy("student_id").agg(F.sum("partners").alias("possible_readers"))
 
 
 def _actual_readers(tables: Tables) -> DataFrame:

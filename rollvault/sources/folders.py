@@ -6,6 +6,7 @@ import uuid
 from pyspark.sql import SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+_TEXT_FILE = "content"
 
 
 class Folder:
@@ -31,23 +32,28 @@ class Folder:
         return matches[-1].getPath().getName() if matches else None
 
     def read_text(self, name: str) -> str:
-        """The content of a small UTF-8 file."""
-        stream = self._files.open(self._child(name))
+        """The text that :meth:`create_text` stored under ``name``."""
+        stream = self._files.open(self._child(f"{name}/{_TEXT_FILE}"))
         try:
             return bytes(stream.readAllBytes()).decode()
         finally:
             stream.close()
 
-    def create_text(self, name: str, text: str) -> None:
-        """Make a small UTF-8 file appear whole or not at all. Raises ``FileExistsError`` if it is there."""
-        draft = self._child(f"_draft-{unique_name()}")
-        stream = self._files.create(draft, False)
+    def create_text(self, name: str, text: str) -> bool:
+        """Store a short text under a new ``name``, whole or not at all. False if the name was taken.
+
+        The text travels in a folder of its own. Renaming a file may overwrite its target, but renaming a
+        folder onto an existing one only moves it inside, so exactly one of two racing writers wins.
+        """
+        draft = f"_draft-{unique_name()}"
+        stream = self._files.create(self._child(f"{draft}/{_TEXT_FILE}"), False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self.holds(name) or not self._files.rename(draft, self._child(name)):
-            raise FileExistsError(f"{self.path}/{name} was written by another job")
+        if not self._files.rename(self._child(draft), self._child(name)):
+            raise OSError(f"could not create {self.path}/{name}")
+        return not self.holds(f"{name}/{draft}")
 
     def make_temporary(self, prefix: str) -> "TemporaryFolder":
         """Make a new, uniquely named subfolder that lasts no longer than the application."""

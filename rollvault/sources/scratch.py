@@ -12,8 +12,8 @@ from rollvault.sources.folders import Folder, TemporaryFolder, shared_folder, un
 _scoped_folder: ContextVar[TemporaryFolder | None] = ContextVar("scratch_folder", default=None)
 
 
-def _new_folder(spark: SparkSession) -> TemporaryFolder:
-    return Folder(spark, shared_folder(spark)).make_temporary("rollvault-scratch")
+def _new_folder(spark: SparkSession, parent: str) -> TemporaryFolder:
+    return Folder(spark, parent).make_temporary("rollvault-scratch")
 
 
 _session_folder = lru_cache(maxsize=1)(_new_folder)
@@ -27,7 +27,8 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     ``spark``, by default the session of ``rows``.
     """
     spark = spark or rows.sparkSession
-    path = f"{(_scoped_folder.get() or _session_folder(spark)).path}/{unique_name()}"
+    folder = _scoped_folder.get() or _session_folder(spark, shared_folder(spark))
+    path = f"{folder.path}/{unique_name()}"
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
@@ -35,7 +36,7 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Remove the tables materialized inside the block when it ends, not when the application does."""
-    folder = _new_folder(spark)
+    folder = _new_folder(spark, shared_folder(spark))
     token = _scoped_folder.set(folder)
     try:
         yield

@@ -1,14 +1,14 @@
 """Where jobs read tables and publish their results.
 
-Parquet has no transactions, yet several tables often have to change together. So a job never touches existing
-files. It writes new folders, ``<store>/<table>/<unique name>``, and then adds one small file to
-``<store>/_versions`` that lists the current folders of every table. Readers follow the last such file, so a job
-that stops early has changed nothing, and an append costs only the new rows.
+Parquet has no transactions, yet several tables often have to change together. So a job never touches
+existing files. It writes new folders, ``<store>/<table>/<unique name>``, and then adds one small entry to
+``<store>/_versions`` that lists the current folders of every table. Readers follow the last such entry, so a
+job that stops early has changed nothing, and an append costs only the new rows.
 """
 
 import json
 from collections.abc import Iterator, Mapping, Sequence
-from dataclasses import asdict, dataclass, replace
+from dataclasses import asdict, dataclass, field, replace
 from functools import partial
 from typing import Any
 
@@ -19,7 +19,12 @@ from rollvault.session import JOB_SETTINGS, apply_defaults, concurrently
 from rollvault.sources.folders import Folder, shared_folder, unique_name
 from rollvault.sources.schemas import RECORD_TABLES, TABLES
 
-_VERSIONS = "_versions"
+# By default Spark leaves null fields out of JSON and cuts times to milliseconds.
+_JSON_OPTIONS = {"ignoreNullFields": "false", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
+
+
+class PublishConflict(RuntimeError):
+    """Another job changed a table while this one was changing it. Nothing was published; run it again."""
 
 
 @dataclass(frozen=True)
@@ -33,7 +38,7 @@ class JsonRecords:
 class TableFiles:
     """The folders that make up a table. ``base_path`` is set if their names hold a partition column."""
 
-    paths: Sequence[str]
+    paths: list[str]
     schema: str
     file_format: str = "parquet"
     base_path: str | None = None
@@ -43,12 +48,45 @@ class TableFiles:
 Content = DataFrame | JsonRecords | TableFiles
 
 
-def _latest_version(folder: Folder) -> dict[str, Any]:
-    name = folder.last(f"{_VERSIONS}/*.json")
-    if name is None:
-        return {"number": 0, "tables": {}, "progress": {}}
-    version = json.loads(folder.read_text(f"{_VERSIONS}/{name}"))
-    return {**version, "tables": {table: TableFiles(**files) for table, files in version["tables"].items()}}
+@dataclass(frozen=True)
+class SplitFiles:
+    """Staged rows with one folder for each value of a text column."""
+
+    folder: Folder
+    column: str
+    schema: str
+
+    def _paths(self, values: Sequence[str]) -> list[str]:
+        names = [f"{self.column}={value}" for value in values]
+        return [f"{self.folder.path}/{name}" for name in names if self.folder.holds(name)]
+
+    def part(self, value: str) -> TableFiles:
+        """The rows with one value, without the column."""
+        return TableFiles(self._paths([value]), self.schema)
+
+    def parts(self, values: Sequence[str]) -> TableFiles:
+        """The rows with any of several values, with the column last."""
+        schema = f"{self.schema}, `{self.column}` string"
+        return TableFiles(self._paths(values), schema, base_path=self.folder.path)
+
+
+@dataclass(frozen=True)
+class _Version:
+    number: int = 0
+    tables: dict[str, TableFiles] = field(default_factory=dict)
+    progress: dict[str, Any] = field(default_factory=dict)
+
+    @classmethod
+    def latest_in(cls, folder: Folder) -> "_Version":
+        name = folder.last("[0-9]*")
+        if name is None:
+            return cls()
+        stored = json.loads(folder.read_text(name))
+        tables = {table: TableFiles(**files) for table, files in stored["tables"].items()}
+        return cls(stored["number"], tables, stored["progress"])
+
+    def add_to(self, folder: Folder) -> bool:
+        return folder.create_text(f"{self.number:012}", json.dumps(asdict(self), indent=1))
 
 
 def _ddl(rows: DataFrame) -> str:
@@ -56,7 +94,7 @@ def _ddl(rows: DataFrame) -> str:
 
 
 class Store(Mapping[str, DataFrame]):
-    """A mapping from table names to DataFrames, to which one job at a time can publish.
+    """One version of a set of tables, as a mapping from their names to DataFrames.
 
     A table that the store has not published is read from ``data_dir``, which is another store or holds
     ``<table>.parquet`` files or folders.
@@ -64,11 +102,11 @@ class Store(Mapping[str, DataFrame]):
 
     def __init__(self, spark: SparkSession, data_dir: str, store_dir: str):
         self.spark = spark
+        self.path = Folder(spark, store_dir).path
         self._input = Folder(spark, data_dir)
-        self._inherited: dict[str, TableFiles] = _latest_version(self._input)["tables"]
-        folder = Folder(spark, store_dir)
-        self.path = folder.path
-        self._version = _latest_version(folder)
+        self._inherited = _Version.latest_in(Folder(spark, f"{data_dir}/_versions")).tables
+        self._versions = Folder(spark, f"{store_dir}/_versions")
+        self._version = _Version.latest_in(self._versions)
 
     def __getitem__(self, name: str) -> DataFrame:
         return self.read(self.files(name))
@@ -83,34 +121,39 @@ class Store(Mapping[str, DataFrame]):
         return sum(1 for _ in self)
 
     def _listed(self) -> dict[str, TableFiles]:
-        return self._inherited | self._version["tables"]
+        return self._inherited | self._version.tables
 
     @property
     def version(self) -> int:
         """How many times the store has been published to."""
-        return self._version["number"]
+        return self._version.number
 
     @property
     def progress(self) -> Mapping[str, Any]:
         """Small notes that jobs publish with their tables, such as a stream's last finished batch."""
-        return self._version["progress"]
+        return self._version.progress
+
+    def refresh(self) -> None:
+        """Move on to the latest version, which other jobs may have published."""
+        self._version = _Version.latest_in(self._versions)
 
     def files(self, name: str) -> TableFiles:
         """Where the current rows of a table lie."""
-        return self._listed().get(name) or TableFiles([f"{self._input.path}/{name}.parquet"], TABLES[name].ddl)
+        listed = self._listed().get(name)
+        return listed or TableFiles([f"{self._input.path}/{name}.parquet"], TABLES[name].ddl)
 
     def read(self, files: TableFiles) -> DataFrame:
         """Read files with their recorded schema. Columns that a file lacks are null."""
         reader = self.spark.read.format(files.file_format).schema(files.schema)
         if files.base_path:
             reader = reader.option("basePath", files.base_path)
-        return reader.load(list(files.paths))
+        return reader.load(files.paths)
 
     def last_id(self, name: str) -> int:
-        """The id after which new rows continue: the largest given out so far, or 0."""
-        known = self.files(name).last_id
-        if known is not None:
-            return known
+        """The id after which new rows continue: the last one noted, else the table's largest, else 0."""
+        noted = self.files(name).last_id
+        if noted is not None:
+            return noted
         return self[name].agg(F.max(TABLES[name].id_column)).first()[0] or 0
 
     def new_path(self, name: str) -> str:
@@ -123,13 +166,13 @@ class Store(Mapping[str, DataFrame]):
             return content
         path = self.new_path(name)
         if isinstance(content, JsonRecords):
-            content.rows.write.json(path, ignoreNullFields=False)
+            content.rows.write.options(**_JSON_OPTIONS).json(path)
             return TableFiles([path], _ddl(content.rows), "json")
         rows = TABLES[name].conform(content) if name in TABLES else content
         rows.write.parquet(path)
         return TableFiles([path], _ddl(rows))
 
-    def stage_split(self, name: str, rows: DataFrame, column: str) -> "SplitFiles":
+    def stage_split(self, name: str, rows: DataFrame, column: str) -> SplitFiles:
         """Like :meth:`stage`, but in one pass sort the rows into a folder for each value of ``column``."""
         path = self.new_path(name)
         rows.write.partitionBy(column).parquet(path)
@@ -143,22 +186,38 @@ class Store(Mapping[str, DataFrame]):
         last_ids: Mapping[str, int] | None = None,
         progress: Mapping[str, Any] | None = None,
     ) -> None:
-        """Write all given tables, then make them visible in one step."""
-        appended = appended or {}
-        contents = {**(replaced or {}), **appended}
-        staged = concurrently(self.spark, [partial(self.stage, *table) for table in contents.items()])
-        changed = dict(zip(contents, staged, strict=True))
-        for name in appended:
-            if name in self:
-                changed[name] = replace(changed[name], paths=[*self.files(name).paths, *changed[name].paths])
-        tables = {name: self.files(name) for name in RECORD_TABLES if name in self} | self._listed() | changed
-        for name, last_id in (last_ids or {}).items():
-            tables[name] = replace(tables[name], last_id=last_id)
-
-        version = {"number": self.version + 1, "tables": tables, "progress": self.progress | (progress or {})}
-        text = json.dumps(version, default=asdict, indent=1)
-        Folder(self.spark, f"{self.path}/{_VERSIONS}").create_text(f"{version['number']:012}.json", text)
+        """Write all given tables, then make them visible in one step.
+
+        Other jobs may publish meanwhile, unless they change a table that this one replaces or gives out ids
+        in. That raises :class:`PublishConflict`.
+        """
+        replaced, appended, last_ids = replaced or {}, appended or {}, last_ids or {}
+        contents = {**replaced, **appended}
+        written = concurrently(self.spark, [partial(self.stage, *table) for table in contents.items()])
+        staged = {
+            name: replace(files, last_id=last_ids.get(name, files.last_id))
+            for name, files in zip(contents, written, strict=True)
+        }
+        relied_on = {name: self._paths(name) for name in (*replaced, *last_ids)}
+        while not self._add_version(staged, appended, progress or {}):
+            self.refresh()
+            if changed := [name for name, paths in relied_on.items() if self._paths(name) != paths]:
+                raise PublishConflict(f"another job changed {', '.join(changed)} in {self.path}")
+
+    def _paths(self, name: str) -> list[str]:
+        return self.files(name).paths if name in self else []
+
+    def _add_version(
+        self, staged: Mapping[str, TableFiles], appended: Mapping[str, DataFrame], progress: Mapping[str, Any]
+    ) -> bool:
+        tables = {name: self.files(name) for name in RECORD_TABLES if name in self} | self._listed()
+        for name, files in staged.items():
+            tables[name] = replace(files, paths=self._paths(name) + files.paths) if name in appended else files
+        version = _Version(self.version + 1, tables, {**self.progress, **progress})
+        if not version.add_to(self._versions):
+            return False
         self._version = version
+        return True
 
     def save(self, name: str, content: Content) -> DataFrame:
         """Publish one table and read it back."""
@@ -166,28 +225,6 @@ class Store(Mapping[str, DataFrame]):
         return self[name]
 
 
-@dataclass(frozen=True)
-class SplitFiles:
-    """Staged rows with one folder for each value of a text column."""
-
-    folder: Folder
-    column: str
-    schema: str
-
-    def _paths(self, values: Sequence[str]) -> list[str]:
-        names = [f"{self.column}={value}" for value in values]
-        return [f"{self.folder.path}/{name}" for name in names if self.folder.holds(name)]
-
-    def part(self, value: str) -> TableFiles:
-        """The rows with one value, without the column."""
-        return TableFiles(self._paths([value]), self.schema)
-
-    def parts(self, values: Sequence[str]) -> TableFiles:
-        """The rows with any of several values, with the column last."""
-        schema = f"{self.schema}, `{self.column}` string"
-        return TableFiles(self._paths(values), schema, base_path=self.folder.path)
-
-
 def open_store(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> Store:
     """Prepare the session and open a job's tables. Without ``store_dir``, results go to a new store."""
     apply_defaults(spark, JOB_SETTINGS)

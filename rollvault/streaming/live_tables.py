@@ -7,7 +7,7 @@ from typing import Any
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rollvault.operators.joins import last_per_key, union_all
+from rollvault.operators.joins import last_per_key, matching, union_all
 from rollvault.sources.store import Store, TableFiles
 
 # In an upsert, a row with this column set to true removes its key.
@@ -40,7 +40,7 @@ class LiveTable:
         files = self.files(store)
         versions = store.read(files)
         if touched is not None:
-            versions = versions.join(touched, touched.columns, "left_semi")
+            versions = matching(versions, touched, touched.columns)
         return self.newest(versions, len(files.paths)).drop(_VERSION, WITHDRAWN)
 
     def with_stored(self, store: Store, partial: DataFrame) -> DataFrame:

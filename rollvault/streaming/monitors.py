@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from rollvault.functions.crypto import ENVIRONMENT_KEY, Key
 from rollvault.functions.text import normalized
-from rollvault.operators.joins import union_all
+from rollvault.operators.joins import matching, union_all
 from rollvault.plans.calls import with_caller
 from rollvault.plans.releases import exact_average, grade_totals, summed_grade_totals
 from rollvault.policy import MIN_GROUP_SIZE, READ_PERMISSIONS, ROLES, SECRET_READS
@@ -140,7 +140,7 @@ def stream_denied_calls(
     )
 
     def alert(batch: Batch) -> None:
-        callers = with_caller(batch.rows, store["users"].join(batch.rows, "user_id", "left_semi"))
+        callers = with_caller(batch.rows, matching(store["users"], batch.rows, "user_id"))
         place = F.coalesce(F.array_position(F.lit(list(ROLES)), F.col("role")), F.lit(0)).cast("int")
         denied = callers.withColumn("own", F.get("by_role", place)).select("*", "own.*")
         upsert(store, {DENIED_CALLS: denied.where("denied_calls > 0")}, batch.progress)

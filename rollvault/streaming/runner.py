@@ -61,6 +61,7 @@ class Feed:
 
         def on_batch(rows: DataFrame, batch_id: int) -> None:
             query_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+            store.refresh()
             finished = store.progress.get(name)
             if finished and finished["query"] != query_id:
                 raise ValueError(f"{name} has fed this store from another checkpoint; rows would count twice")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from rollvault.functions.checks import translate
 from rollvault.functions.crypto import ENVIRONMENT_KEY, Key
 from rollvault.jobs import journal
-from rollvault.operators.joins import last_row
+from rollvault.operators.joins import last_row, matching
 from rollvault.plans import grading, roles, rosters
 from rollvault.plans.commands import is_applied, with_actor
 from rollvault.plans.parsing import parse
@@ -52,8 +52,8 @@ def _lookups(tables: Tables, commands: DataFrame, *names: str) -> tuple[Tables,
 
     A left join would shuffle each whole table for every batch. A small batch can instead filter it in place.
     """
-    touched = {name: tables[name].join(commands, _LOOKUP_KEYS[name], "left_semi") for name in names}
-    actors = tables["users"].join(commands.select("actor_user_id").toDF("user_id"), "user_id", "left_semi")
+    touched = {name: matching(tables[name], commands, _LOOKUP_KEYS[name]) for name in names}
+    actors = matching(tables["users"], commands.select(F.col("actor_user_id").alias("user_id")), "user_id")
     return ChainMap(touched, tables), with_actor(commands, actors)
 
 
@@ -91,9 +91,6 @@ def stream_grade_entries(
     """
     store, operation = open_store(spark, data_dir, store_dir), "insert_grade"
 
-    def seal(rows: DataFrame) -> DataFrame:
-        return grading.seal_grades(parse(rows, operation), key)
-
     def enter(batch: Batch) -> None:
         new = journal.unsettled(store, batch.rows, operation)
         tables, commands = _lookups(store, new, "student", "course")
@@ -101,7 +98,7 @@ def stream_grade_entries(
         journal.commit(store, effects, batch.progress)
 
     log = feed.read(spark, data_dir, "commands").where(F.col("operation") == operation)
-    feed.run(store, "grade_entries", log, enter, prepare=seal)
+    feed.run(store, "grade_entries", log, enter, prepare=lambda rows: parse(rows, operation, key=key))
     return journal.grade_receipts(store, key).drop("is_published")
 
 

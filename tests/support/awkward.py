@@ -7,7 +7,7 @@ import json
 import random
 from datetime import date, datetime, timedelta
 
-from tests.support.cipher import WRONG_KEY, encrypt
+from tests.support.cipher import LOST_KEY, encrypt
 from tests.support.portal import PAYLOADS
 
 NO_BREAK, WIDE = "\N{NO-BREAK SPACE}", "\N{IDEOGRAPHIC SPACE}"
@@ -68,7 +68,7 @@ class _Generator:
         return self.sometimes(0.25, self.pick([*odd, "🙂" * 100, "x" * 101, None]), text)
 
     def sealed(self, value):
-        damaged = self.pick([encrypt(value, WRONG_KEY), encrypt(value)[:-1], encrypt(value)[:9], b""])
+        damaged = self.pick([encrypt(value, LOST_KEY), encrypt(value)[:-1], encrypt(value)[:9], b""])
         return self.sometimes(0.05, damaged, encrypt(value))
 
     def contact(self):

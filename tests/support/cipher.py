@@ -8,6 +8,7 @@ from functools import cache
 # Made up for the tests. The first is the key of the sample tables.
 TABLE_KEY = b"made-up-key-for-test-tables-0001"
 NEW_KEY = b"made-up-key-for-test-tables-0002"
+LOST_KEY = b"made-up-key-that-nobody-has-kept"
 WRONG_KEY = b"made-up-key-that-opens-no-tables"
 SECRET = b"made-up-secret-for-test-releases"
 

@@ -39,6 +39,17 @@ def test_sign_ins(spark, data):
     assert_rows(calls.resolve_sign_ins(spark, data.path), expected)
 
 
+def test_guessed_sign_ins(spark, data):
+    accounts, expected = grouped(sorted(data.users), lambda user: stored_login(user)[0]), []
+    for attempts in grouped(data.sign_ins, lambda attempt: typed_login(attempt)[0]).values():
+        resolved = [(a.attempt_id, resolve(a, accounts)[1], a.attempted_at) for a in attempts]
+        failed_at = [at for _, user_id, at in resolved if user_id is None]
+        for attempt_id, user_id, at in resolved:
+            failures = sum(at - timedelta(hours=1) <= earlier < at for earlier in failed_at)
+            expected += [(attempt_id, user_id, at, failures)] if user_id is not None and failures >= 3 else []
+    assert_rows(audits.guessed_sign_ins(spark, data.path), expected)
+
+
 def test_calls_without_sign_in(spark, data):
     members, attempts = by_id(u for u in data.users if u.role in MEMBERS), grouped(data.sign_ins, typed_login)
     expected = []

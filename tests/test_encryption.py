@@ -9,17 +9,7 @@ from rollvault import Key, Secret, open_store
 from rollvault.jobs import protection, writes
 from tests.support.cipher import NEW_KEY, TABLE_KEY, WRONG_KEY, decrypt
 from tests.support.stores import opened, stopped_before_publishing
-from tests.support.tables import assert_rows
-
-PROTECTED = ("student", "users", "grades")
-
-
-def encrypted_values(data):
-    for table in PROTECTED:
-        for row in getattr(data, table):
-            for column, value in row._asdict().items():
-                if column.endswith("_encrypted"):
-                    yield table, column, row, value
+from tests.support.tables import PROTECTED, assert_rows, encrypted_values
 
 
 def test_phones_and_id_copies(spark, data):

@@ -70,8 +70,8 @@ def test_a_hot_key_is_split_even_against_an_aggregate(spark, configure, capsys):
     configure("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "1k")
     configure("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1k")
     rows = spark.range(0, 50_000, 1, 8).withColumn("key", F.least("id", F.lit(1000)))
-    joined = lookup(rows, rows.groupBy("key").count(), "key").where("id % 25000 = coalesce(count, 0) % 7")
-    assert len(joined.collect()) > 0
+    joined = lookup(rows, rows.groupBy("key").count(), "key")
+    assert Counter(row["count"] for row in joined.collect()) == {1: 1000, 49_000: 49_000}
     joined.explain()
     assert "skew=true" in capsys.readouterr().out
 

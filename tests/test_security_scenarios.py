@@ -1,5 +1,7 @@
 """The five security controls, each shown to allow and to refuse on the small campus."""
 
+import re
+from collections import Counter
 from decimal import Decimal
 
 import pytest
@@ -8,9 +10,10 @@ from rollvault import AccessDenied, Key, open_store
 from rollvault.jobs import calls, protection, releases, writes
 from rollvault.plans import calls as call_plans
 from rollvault.plans import reads
+from rollvault.policy import ROLES
 from tests.support.campus import ADMIN_ID, INSTRUCTOR_ID, TA_ID, call, campus_tables, command, student
-from tests.support.cipher import WRONG_KEY
-from tests.support.tables import assert_rows
+from tests.support.cipher import WRONG_KEY, decrypt
+from tests.support.tables import assert_rows, encrypted_values
 
 ONE_PROTECTED_STUDENT = [student(number, level=4 if number == 3 else 2) for number in range(1, 6)]
 
@@ -107,6 +110,12 @@ def test_the_control_suite_notices_a_read_plan_that_ignores_clearance(spark, cam
 
 
 def test_dirty_rows_fail_only_the_checks_on_stored_values(spark, data):
-    failed = failed_checks(protection.security_control_suite(spark, data.path))
-    on_stored_values = {"accounts_hold_a_known_role", "the_key_reads_every_value", "no_nonce_is_used_twice"}
-    assert set(failed) <= on_stored_values
+    values = [value for *_, value in encrypted_values(data) if value is not None]
+    nonces = Counter(value[:12] for value in values if len(value) >= 28)
+    expected = Counter(
+        accounts_hold_a_known_role=sum(user.role not in ROLES for user in data.users),
+        no_value_is_clear_text=sum(bool(re.fullmatch(b"[ -~]+", value)) for value in values),
+        the_key_reads_every_value=sum(decrypt(value) is None for value in values),
+        no_nonce_is_used_twice=sum(count > 1 for count in nonces.values()),
+    )
+    assert failed_checks(protection.security_control_suite(spark, data.path)) == dict(+expected)

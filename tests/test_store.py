@@ -5,11 +5,13 @@ from types import SimpleNamespace
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from rollvault import open_store
 from rollvault.jobs import loading
 from rollvault.sources.folders import shared_folder
 from rollvault.sources.scratch import materialize, scratch_scope
+from rollvault.sources.store import PublishConflict
 from tests.support.campus import student
 from tests.support.portal import RECORDS
 from tests.support.stores import stopped_before_publishing
@@ -71,13 +73,28 @@ def test_an_append_writes_only_the_new_rows_and_open_readers_keep_their_version(
     assert writer.files("course").paths[:1] == reader.files("course").paths
 
 
-def test_the_second_of_two_writers_fails_instead_of_overwriting(spark, campus, store_dir):
+def test_two_writers_may_share_a_store_but_not_a_replaced_table(spark, campus, store_dir):
     data = campus()
-    first, second = open_store(spark, data.path, store_dir), open_store(spark, data.path, store_dir)
-    first.save("notes", spark.range(1))
-    with pytest.raises(FileExistsError):
-        second.save("notes", spark.range(2))
-    assert_rows(open_store(spark, store_dir)["notes"], [(0,)])
+    first, second, third = (open_store(spark, data.path, store_dir) for _ in range(3))
+    first.publish({"notes": spark.range(1)}, {"log": spark.range(1)})
+    second.publish({"other": spark.range(1)}, {"log": spark.range(1, 2)})
+    with pytest.raises(PublishConflict, match="notes"):
+        third.publish({"notes": spark.range(5)}, {"log": spark.range(2, 3)})
+
+    store = open_store(spark, store_dir)
+    assert [store[name].count() for name in ("notes", "other", "log")] == [1, 1, 2]
+
+
+def test_compaction_keeps_the_rows_and_the_last_id(spark, campus, store_dir):
+    data = campus()
+    store = open_store(spark, data.path, store_dir)
+    store.publish(appended={"grades": store["grades"].withColumn("grade_id", -F.col("grade_id"))})
+    store.publish(appended={"grades": store["grades"].limit(0)}, last_ids={"grades": 70})
+
+    assert_rows(loading.compact_store(spark, data.path, store_dir, max_folders=1), [("grades", 3)])
+    compacted = open_store(spark, store_dir)
+    assert_rows(compacted["grades"], store["grades"])
+    assert (len(compacted.files("grades").paths), compacted.last_id("grades")) == (2, 70)
 
 
 def test_a_scratch_scope_removes_only_its_own_tables(spark):
