@@ -10,7 +10,6 @@ import os
 from collections.abc import Callable
 from functools import partial
 
-import pyarrow as pa
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,7 +34,7 @@ def _fetch(material: Material) -> bytes:
 
 
 def _hidden(value: bytes) -> Column:
-    return SparkSession.active().createDataFrame(pa.table({"hidden": [value]})).scalar()
+    return SparkSession.active().sql("VALUES (?)", [value]).scalar()
 
 
 class Secret:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from rollvault.functions.crypto import ENVIRONMENT_KEY, Key
-from rollvault.plans import calls, credentials, identities, roles, usage, visibility
+from rollvault.plans import calls, credentials, grant_chains, identities, roles, usage, visibility
 from rollvault.plans.commands import logged_commands
 from rollvault.sources.store import open_store
 
@@ -54,8 +54,9 @@ def guessed_sign_ins(
     min_failures: int = 3,
     within_minutes: int = 60,
 ) -> DataFrame:
-    """Find successful sign-ins that follow a run of failures on the same name, as a guessed password would."""
-    return credentials.guessed_sign_ins(open_store(spark, data_dir, store_dir), key, min_failures, within_minutes)
+    """Find successful sign-ins that follow a run of failures on the same name, as after guessing."""
+    store = open_store(spark, data_dir, store_dir)
+    return credentials.guessed_sign_ins(store, key, min_failures, within_minutes)
 
 
 def audit_credentials(
@@ -69,7 +70,7 @@ def frequent_sign_in_names(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, *, min_share: float = 0.002
 ) -> DataFrame:
     """Find the usernames that draw an outsized share of all sign-in attempts."""
-    return credentials.frequent_names(open_store(spark, data_dir, store_dir)["sign_ins"], min_share)
+    return usage.frequent_names(open_store(spark, data_dir, store_dir)["sign_ins"], min_share)
 
 
 def approx_active_accounts(
@@ -99,4 +100,4 @@ def role_queue_triage(spark: SparkSession, data_dir: str, store_dir: str | None
 def admin_grant_chains(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Trace how the Admin role spreads when newly approved administrators approve others in turn."""
     store = open_store(spark, data_dir, store_dir)
-    return identities.admin_grant_chains(store, logged_commands(store, "approve_request"))
+    return grant_chains.admin_grant_chains(store, logged_commands(store, "approve_request"))

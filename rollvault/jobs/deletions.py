@@ -60,7 +60,7 @@ def delete_instructors(spark: SparkSession, data_dir: str, store_dir: str | None
 def offboard_records(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Delete courses, then accounts, students and instructors, so that each phase frees what it was blocking.
 
-    Blocked and unknown targets go to ``kept_targets``. Returns each removed record and the phase that took it.
+    Blocked and unknown targets go to ``kept_targets``. Returns each removed record with its phase.
     """
     store = open_store(spark, data_dir, store_dir)
     commands = materialize(journal.waiting(store, *DELETIONS))

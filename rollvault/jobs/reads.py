@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from rollvault.functions.crypto import ENVIRONMENT_KEY, Key
 from rollvault.operators.joins import union_all
 from rollvault.plans import extracts, reads
+from rollvault.plans.scopes import cleared_students
 from rollvault.policy import ADMIN, ANONYMOUS, ANY_ADMIN, ANY_INSTRUCTOR, STAFF, Principal
 from rollvault.sources.store import JsonRecords, open_store
 
@@ -121,7 +122,7 @@ def export_profiles_json(
     """Export the student profiles within a staff member's clearance as JSON records, and read them back."""
     caller.require(STAFF)
     store = open_store(spark, data_dir, store_dir)
-    profiles = reads.cleared_students(store, caller.clearance).select(*reads.PROFILE_COLUMNS)
+    profiles = cleared_students(store, caller.clearance).select(*reads.PROFILE_COLUMNS)
     return store.save("profile_export", JsonRecords(profiles))
 
 

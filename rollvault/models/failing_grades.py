@@ -11,7 +11,7 @@ from rollvault.functions.crypto import Key
 from rollvault.functions.times import day_of
 from rollvault.models import classifier
 from rollvault.operators.joins import lookup, union_all
-from rollvault.plans.rosters import PAIR
+from rollvault.plans.scopes import PAIR
 from rollvault.sources.schemas import Tables
 from rollvault.sources.scratch import materialize
 

@@ -131,8 +131,8 @@ def count_between(spans: DataFrame, events: DataFrame, start: Column, end: Colum
     ends = spans.select("*", F.stack(F.lit(2), start, F.lit(-1), end, F.lit(1)).alias("_at", "_sign"))
     instants = events.toDF(key, "_at").groupBy(key, "_at").agg(F.count("*").alias("_events"))
     # Nulls sort first, so an end comes before the events of its instant. The hash tells equal ends apart.
-    timeline = union_all([ends.withColumn("_tie", F.xxhash64(*spans.columns)), instants])
-    counted = running(materialize(timeline), [key], ["_at", "_events", "_tie"], totals={name: F.col("_events")})
+    timeline = materialize(union_all([ends.withColumn("_tie", F.xxhash64(*spans.columns)), instants]))
+    counted = running(timeline, [key], ["_at", "_events", "_tie"], totals={name: F.col("_events")})
     inside = F.greatest(F.sum(F.col("_sign") * F.col(name)), F.lit(0))
     return counted.where(F.col("_sign").isNotNull()).groupBy(spans.columns).agg(inside.alias(name))
 
@@ -150,9 +150,11 @@ def _hot_groups(grouped: DataFrame) -> DataFrame | None:
 
 def _compute_in_slices(grouped: DataFrame, order: Sequence[str], columns: _RunningColumns) -> DataFrame:
     slice_key = ["_group", "_slice"]
-    rows = materialize(grouped.repartitionByRange("_group", *order).withColumn("_slice", F.spark_partition_id()))
+    ranged = grouped.repartitionByRange("_group", *order)
+    rows = materialize(ranged.withColumn("_slice", F.spark_partition_id()))
     summaries = rows.groupBy(slice_key).agg(*columns.summaries(order))
-    carried = columns.compute(summaries, ["_group"], ["_slice"]).select(*slice_key, F.struct("*").alias("_in"))
+    across_slices = columns.compute(summaries, ["_group"], ["_slice"])
+    carried = across_slices.select(*slice_key, F.struct("*").alias("_carried"))
     # Ranges are contiguous, so there is at most one summary per hot group plus one per partition.
     joined = columns.compute(rows, slice_key, order).join(F.broadcast(carried), slice_key)
-    return joined.withColumns(columns.completed(F.col("_in")))
+    return joined.withColumns(columns.completed(F.col("_carried")))

@@ -67,9 +67,10 @@ def count_partners(members: DataFrame, partners: DataFrame, group: str) -> DataF
 def _crowded_groups(members: DataFrame, partners: DataFrame, group: str) -> list:
     """The groups with the most pairs, at most ``_MASK_BITS`` of them."""
     size = F.count("*").cast("double")
-    sizes = members.groupBy(group).agg(size.alias("m")).join(partners.groupBy(group).agg(size.alias("p")), group)
-    pairs = F.col("m") * F.col("p")
-    crowded = sizes.where(pairs > CROWDED_FAN_OUT * (F.col("m") + F.col("p")))
+    sizes = members.groupBy(group).agg(size.alias("members"))
+    sizes = sizes.join(partners.groupBy(group).agg(size.alias("partners")), group)
+    pairs, rows = F.col("members") * F.col("partners"), F.col("members") + F.col("partners")
+    crowded = sizes.where(pairs > CROWDED_FAN_OUT * rows)
     return [row[group] for row in crowded.orderBy(pairs.desc(), group).take(_MASK_BITS)]
 
 
@@ -91,18 +92,19 @@ class _CrowdedGroups:
             partners.where(inside).groupBy(self.partner, *self.traits).agg(mask.alias("partner_mask"))
         )
         self.overlap = F.col("member_mask").bitwiseAND(F.col("partner_mask"))
-        self.only_group = translate(self.overlap, {bit: name for name, bit in self.bits.items()})
+        groups_by_bit = {bit: name for name, bit in self.bits.items()}
+        self.only_group = translate(self.overlap, groups_by_bit).cast(members.schema[group].dataType)
 
     def _by_bit(self, rows: DataFrame, mask: str) -> DataFrame:
         held = F.filter(F.lit(list(self.bits.values())), lambda bit: F.col(mask).bitwiseAND(bit) != 0)
         return rows.withColumn("bit", F.explode(held))
 
     def _cohort_counts(self) -> DataFrame:
-        cohorts = self._by_bit(self.partner_masks.groupBy("partner_mask", *self.traits).count(), "partner_mask")
+        cohorts = self.partner_masks.groupBy("partner_mask", *self.traits).count()
         masks = self._by_bit(self.member_masks.select("member_mask").distinct(), "member_mask")
         at_lowest_shared_bit = F.col("bit") == self.overlap.bitwiseAND(-self.overlap)
         counts = (
-            masks.join(cohorts, "bit")
+            masks.join(self._by_bit(cohorts, "partner_mask"), "bit")
             .where(at_lowest_shared_bit)
             .groupBy("member_mask", *self.traits, self.only_group.alias("only_group"))
             .agg(F.sum("count").alias("partners"))
@@ -117,7 +119,8 @@ class _CrowdedGroups:
         pairs = lookup(met_elsewhere, self.member_masks, self.member)
         pairs = lookup(pairs, self.partner_masks.drop(*self.traits), self.partner)
         twice = (self.overlap != 0).eqNullSafe(True)
-        counted = F.struct(F.when(~twice, F.col("only_group")).alias("only_group"), F.lit(1).alias("partners"))
-        taken_out = F.struct(self.only_group.alias("only_group"), (-twice.cast("int")).alias("partners"))
-        weighted = pairs.select(self.member, *self.traits, F.inline(F.array(counted, taken_out)))
+        counted = F.when(~twice, F.col("only_group")), F.lit(1)
+        taken_out = self.only_group, -twice.cast("int")
+        weights = F.stack(F.lit(2), *counted, *taken_out).alias("only_group", "partners")
+        weighted = pairs.select(self.member, *self.traits, weights)
         return union_all([weighted, self._cohort_counts()])

@@ -2,8 +2,8 @@
 
 It uses prefix filtering (Xiao et al., "Efficient Similarity Joins for Near Duplicate Detection", 2008): with
 items ordered from rare to common, similar sets must share one of their first few items. An item that is in
-very many sets sorts last and so pairs none of them. Parity bitmaps (Sandes et al., "Bitmap Filter", 2020) then
-rule out most chance meetings inside the join. Neither filter can lose a similar pair.
+very many sets sorts last and so pairs none of them. Parity bitmaps (Sandes et al., "Bitmap Filter", 2020)
+then rule out most chance meetings inside the join. Neither filter can lose a similar pair.
 """
 
 from fractions import Fraction
@@ -52,7 +52,7 @@ def _at_least(part: Column, share: Fraction, whole: Column) -> Column:
 
 
 def _with_leaders(memberships: DataFrame, min_size: int) -> DataFrame:
-    """Each set's size, bitmap and ``leader``: the lowest set with the same items, by a 128-bit fingerprint."""
+    """Each set's size, bitmap and ``leader``: the lowest set with the same 128-bit fingerprint."""
     hashed = F.xxhash64("item")
     word = F.pmod(F.shiftright(hashed, 6), F.lit(len(_BITMAP_WORDS)))
     bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(hashed, F.lit(64)).cast("int"))
@@ -72,15 +72,17 @@ def _candidates(items: DataFrame, sets: DataFrame, least: Fraction) -> DataFrame
     ranked = ranked.where("frequency > 1").join(sets, "set_id")
     size, remaining = F.col("size"), F.col("size") - F.col("rarer")
     described = F.struct("size", "set_id", *_BITMAP_WORDS)
-    small = ranked.where(_at_least(remaining, 2 * least / (1 + least), size)).select("item", described.alias("a"))
-    large = ranked.where(_at_least(remaining, least, size)).select("item", described.alias("b"))
+    # The first shared item must leave room for the whole overlap, which is more of the smaller set.
+    small = ranked.where(_at_least(remaining, 2 * least / (1 + least), size))
+    large = ranked.where(_at_least(remaining, least, size))
 
     a, b = F.col("a"), F.col("b")
     both_sizes = a["size"] + b["size"]
     differing_bits = sum(F.bit_count(a[word].bitwiseXOR(b[word])) for word in _BITMAP_WORDS)
     fewest_differing = F.greatest(differing_bits, b["size"] - a["size"])
     return (
-        small.join(large, "item")
+        small.select("item", described.alias("a"))
+        .join(large.select("item", described.alias("b")), "item")
         .where((a < b) & _at_least(both_sizes - fewest_differing, least, both_sizes + fewest_differing))
         .select(a["set_id"].alias("small"), b["set_id"].alias("large"), both_sizes.alias("both_sizes"))
         .distinct()

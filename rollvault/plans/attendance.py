@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from rollvault.functions.times import day_of
 from rollvault.operators.joins import last_row
-from rollvault.plans.commands import admission, with_actor
-from rollvault.plans.rosters import PAIR, check_recording
+from rollvault.plans.commands import admission, is_applied, with_actor
+from rollvault.plans.rosters import check_recording
+from rollvault.plans.scopes import PAIR
 from rollvault.sources.schemas import Tables
 from rollvault.sources.scratch import materialize
 
@@ -32,7 +33,8 @@ def absence_streaks(attendance: DataFrame, min_days: int) -> DataFrame:
             "is_last_day": F.lead("class_date").over(days).isNull(),
         }
     )
-    streaks = register.where(~F.col("status")).groupBy(*PAIR, "present_so_far").agg(
+    runs = register.where(~F.col("status")).groupBy(*PAIR, "present_so_far")
+    streaks = runs.agg(
         F.min("class_date").alias("first_date"),
         F.max("class_date").alias("last_date"),
         F.count("*").alias("days_absent"),
@@ -44,19 +46,20 @@ def absence_streaks(attendance: DataFrame, min_days: int) -> DataFrame:
 def refusable_marks(tables: Tables) -> DataFrame:
     """The stored marks that the rules for recording would refuse today, with the first ``finding``.
 
-    The rules depend only on student, course and recorder. So the five lookups run on the distinct combinations,
-    and the marks themselves are joined once, to the few combinations that fail.
+    The rules depend only on student, course and recorder. So the five lookups run on the distinct cases, and
+    the marks themselves are joined once, to the few cases that fail.
     """
-    marks = tables["attendance"].select("attendance_id", F.struct(*PAIR, RECORDER).alias("case"))
-    cases = tables["attendance"].select(*PAIR, RECORDER).distinct().withColumn("actor_user_id", F.col(RECORDER))
+    case = F.struct(*PAIR, RECORDER).alias("case")
+    marks = tables["attendance"]
+    cases = marks.select(*PAIR, RECORDER).distinct().withColumn("actor_user_id", F.col(RECORDER))
     recorder_checks = {
         "no_recorder": F.col(RECORDER).isNotNull(),
         "role_denied": admission("record_attendance")["role_denied"],
     }
-    judged = check_recording(tables, with_actor(cases, tables["users"]), recorder_checks, otherwise=None)
-    findings = judged.select(F.struct(*PAIR, RECORDER).alias("case"), F.col("outcome").alias("finding"))
-    failing = materialize(findings.where(F.col("finding").isNotNull()))
-    return marks.join(failing, "case").select("attendance_id", "case.*", "finding")
+    judged = check_recording(tables, with_actor(cases, tables["users"]), recorder_checks)
+    failing = materialize(judged.where(~is_applied()).select(case, F.col("outcome").alias("finding")))
+    found = marks.select("attendance_id", case).join(failing, "case")
+    return found.select("attendance_id", "case.*", "finding")
 
 
 def audit_sample(attendance: DataFrame, size: int, seed: int) -> DataFrame:

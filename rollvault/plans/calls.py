@@ -1,15 +1,14 @@
-"""Answers to logged read requests. Role and clearance always come from the account, never from the session."""
+"""Answers to logged read requests. Role and clearance come from the account, never from the session."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollvault.functions.checks import first_failure, first_match
 from rollvault.functions.text import trimmed, typed_id
-from rollvault.operators.joins import flag_matches, lookup, union_all
-from rollvault.operators.partners import shared_groups
-from rollvault.plans.extracts import CLEARED, student_levels, ta_courses
-from rollvault.plans.reads import ACCOUNT_COLUMNS
-from rollvault.plans.visibility import MARK_TOTALS, count_visible_marks, mark_filter
+from rollvault.operators.joins import lookup, union_all
+from rollvault.plans.reads import ACCOUNT_COLUMNS, PROFILE_COLUMNS, PROFILE_DETAILS
+from rollvault.plans.scopes import CLEARED, student_levels, with_ta_scope
+from rollvault.plans.visible_marks import MARK_TOTALS, count_visible_marks, mark_filter
 from rollvault.policy import ANONYMOUS, READ_PERMISSIONS, STUDENT, TA, permits
 from rollvault.sources.schemas import Tables
 from rollvault.sources.scratch import materialize
@@ -39,16 +38,29 @@ def with_caller(calls: DataFrame, users: DataFrame, *columns: str) -> DataFrame:
     )
 
 
-def _admission(operation: str) -> dict[str, Column]:
-    return {
-        "role_denied": F.col("role").isin(*READ_PERMISSIONS[operation]),
-        "not_linked": (F.col("role") != STUDENT) | F.col("student_id").isNotNull(),
-    }
+def named_student() -> Column:
+    """The student that a profile call names. Unlike an attendance filter, it may be padded."""
+    return typed_id(trimmed("student_arg"))
+
+
+def _own_student_or(named: str) -> Column:
+    """A student account always means its linked student, whatever it has typed."""
+    return F.when(F.col("role") == STUDENT, F.col("student_id")).otherwise(F.col(named))
+
+
+def _permission(operation: str) -> dict[str, Column]:
+    return {"role_denied": F.col("role").isin(*READ_PERMISSIONS[operation])}
+
+
+def _permission_and_link(operation: str) -> dict[str, Column]:
+    linked = (F.col("role") != STUDENT) | F.col("student_id").isNotNull()
+    return _permission(operation) | {"not_linked": linked}
 
 
-def _answer(calls: DataFrame, granted: str, **values: Column) -> DataFrame:
-    """Each call's outcome, with ``values`` only where it is ``granted``."""
-    disclosed = [F.when(F.col("outcome") == granted, value).alias(name) for name, value in values.items()]
+def _answers(calls: DataFrame, *columns: str) -> DataFrame:
+    """Each call's outcome, with ``columns`` only if the call succeeds."""
+    succeeds = F.col("outcome").isin(SHOWN, ANSWERED)
+    disclosed = [F.when(succeeds, F.col(name)).alias(name) for name in columns]
     return calls.select("call_id", "outcome", *disclosed)
 
 
@@ -66,68 +78,58 @@ def authorize(tables: Tables) -> DataFrame:
 
 def user_contexts(tables: Tables) -> DataFrame:
     """The stored role, clearance and links behind each ``user_context`` call by an existing account."""
-    return calls_of(tables, "user_context").join(tables["users"], "user_id").select("call_id", *ACCOUNT_COLUMNS)
+    calls = calls_of(tables, "user_context")
+    return calls.join(tables["users"], "user_id").select("call_id", *ACCOUNT_COLUMNS)
 
 
 def account_profiles(tables: Tables) -> DataFrame:
     """The answer to each ``account_profile`` call: the caller's own account, for administrators and TAs."""
     calls = with_caller(calls_of(tables, "account_profile"), tables["users"], "full_name", "email")
-    outcome = first_failure({"role_denied": F.col("role").isin(*READ_PERMISSIONS["account_profile"])}, SHOWN)
-    profile = {name: F.col(name) for name in ("user_id", "role", "clearance_level", "full_name", "email")}
-    return _answer(calls.withColumn("outcome", outcome), SHOWN, **profile)
+    judged = calls.withColumn("outcome", first_failure(_permission("account_profile"), SHOWN))
+    return _answers(judged, "user_id", "role", "clearance_level", "full_name", "email")
 
 
 def student_profiles(tables: Tables) -> DataFrame:
     """The answer to each ``student_profile`` call. A student above the caller's clearance looks missing."""
-    role = F.col("role")
-    calls = calls_of(tables, "student_profile", typed_id(trimmed("student_arg")).alias("named"))
+    calls = calls_of(tables, "student_profile", named_student().alias("named"))
     calls = with_caller(calls, tables["users"], "student_id")
-    calls = calls.withColumn("student_id", F.when(role == STUDENT, F.col("student_id")).otherwise(F.col("named")))
-
-    rosters = tables["enrollment"].select("student_id", "course_id")
-    taught = shared_groups(calls.where(role == TA), ta_courses(tables), rosters, "course_id")
-    details = ("full_name", "email", "dob", "department")
-    calls = flag_matches(calls, taught, ["user_id", "student_id"], "teaches")
-    calls = calls.join(student_levels(tables, *details), "student_id", "left")
-    requirements = _admission("student_profile") | {
+    calls = with_ta_scope(tables, calls.withColumn("student_id", _own_student_or("named")))
+    requirements = _permission_and_link("student_profile") | {
         "bad_argument": F.col("student_id").isNotNull(),
-        "not_in_ta_courses": (role != TA) | F.col("teaches"),
+        "not_in_ta_courses": F.col("in_scope"),
         "no_row": F.expr(CLEARED),
     }
-    return _answer(
-        calls.withColumn("outcome", first_failure(requirements, SHOWN)),
-        SHOWN,
-        **{name: F.col(name) for name in ("student_id", *details)},
-        clearance_level=F.col("student_level"),
+    judged = (
+        calls.join(student_levels(tables, *PROFILE_DETAILS), "student_id", "left")
+        .withColumn("outcome", first_failure(requirements, SHOWN))
+        .withColumn("clearance_level", F.col("student_level"))
     )
+    return _answers(judged, *PROFILE_COLUMNS)
 
 
 def attendance_summaries(tables: Tables) -> DataFrame:
     """How many marks each ``view_attendance`` call returns, how many are present, and their highest id."""
-    role = F.col("role")
-    named = [typed_id(f"{name}_arg").alias(f"named_{name}") for name in ("student", "course")]
+    named = typed_id("student_arg").alias("named_student"), typed_id("course_arg").alias("named_course")
     calls = with_caller(calls_of(tables, "view_attendance", *named), tables["users"], "student_id")
-    outcome = first_failure(_admission("view_attendance"), ANSWERED)
+    outcome = first_failure(_permission_and_link("view_attendance"), ANSWERED)
     wanted = mark_filter(
         clearance=F.col("clearance_level"),
-        student_id=F.when(role == STUDENT, F.col("student_id")).otherwise(F.col("named_student")),
+        student_id=_own_student_or("named_student"),
         course_id=F.col("named_course"),
-        ta_user_id=F.when(role == TA, F.col("user_id")),
+        ta_user_id=F.when(F.col("role") == TA, F.col("user_id")),
     )
-    calls = calls.select("call_id", outcome.alias("outcome"), F.when(outcome == ANSWERED, wanted).alias("filter"))
-    counted = count_visible_marks(tables, materialize(calls))
-    return _answer(counted, ANSWERED, **{name: F.col(name) for name in MARK_TOTALS})
+    granted = F.when(outcome == ANSWERED, wanted)
+    judged = materialize(calls.select("call_id", outcome.alias("outcome"), granted.alias("filter")))
+    return _answers(count_visible_marks(tables, judged), *MARK_TOTALS)
 
 
 def grade_summaries(tables: Tables) -> DataFrame:
     """How many grades each ``view_grades`` call returns, how many are unpublished, and their highest id."""
-    calls = with_caller(calls_of(tables, "view_grades"), tables["users"], "student_id")
-    everything = F.struct(F.lit(None).cast("bigint").alias("student_id"))
-    own = F.struct("student_id")
-    scopes = F.when(F.col("is_published"), F.array(everything, own)).otherwise(F.array(everything))
+    everyone, own = F.struct(F.lit(None).cast("bigint").alias("student_id")), F.struct("student_id")
+    audiences = F.when(F.col("is_published"), F.array(everyone, own)).otherwise(F.array(everyone))
     totals = (
         tables["grades"]
-        .withColumn("scope", F.explode(scopes))
+        .withColumn("scope", F.explode(audiences))
         .groupBy("scope")
         .agg(
             F.count("*").alias("row_count"),
@@ -135,14 +137,14 @@ def grade_summaries(tables: Tables) -> DataFrame:
             F.max("grade_id").alias("top_grade_id"),
         )
     )
-    calls = calls.withColumns(
+    calls = with_caller(calls_of(tables, "view_grades"), tables["users"], "student_id").withColumns(
         {
-            "outcome": first_failure(_admission("view_grades"), ANSWERED),
-            "scope": F.when(F.col("role") == STUDENT, own).otherwise(everything),
+            "outcome": first_failure(_permission_and_link("view_grades"), ANSWERED),
+            "scope": F.when(F.col("role") == STUDENT, own).otherwise(everyone),
         }
     )
     counted = lookup(calls, totals, "scope").fillna(0, ["row_count", "unpublished_count"])
-    return _answer(counted, ANSWERED, **{name: F.col(name) for name in totals.columns[1:]})
+    return _answers(counted, "row_count", "unpublished_count", "top_grade_id")
 
 
 def stale_sessions(tables: Tables) -> DataFrame:

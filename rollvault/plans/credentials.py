@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from rollvault.functions.checks import first_match, translate
 from rollvault.functions.crypto import Key
-from rollvault.functions.text import blank_as_null, normalized, trimmed
+from rollvault.functions.text import blank_as_null, trimmed
 from rollvault.functions.times import day_of
 from rollvault.operators.joins import lookup, union_all
 from rollvault.operators.ordering import count_between, running
@@ -30,60 +30,84 @@ def _digest(key: Key, *parts: Column | str) -> Column:
 
 
 def _stored(users: DataFrame, key: Key) -> DataFrame:
-    """Names compare ignoring case and trailing spaces. What the key cannot read is null and equals nothing."""
+    """Add ``name``, without case and trailing spaces, and ``password``. Unreadable ones equal nothing."""
     name = F.lower(F.rtrim(key.decrypt("username_encrypted")))
     return users.withColumns({"name": name, "password": key.decrypt("password_encrypted")})
 
 
 def _typed(sign_ins: DataFrame) -> DataFrame:
+    """Add ``name``, trimmed and without case."""
     return sign_ins.withColumn("name", F.lower(trimmed("username")))
 
 
-def _way_in(kind: str, role: Column | None = None, password: Column | None = None) -> Column:
-    """One way of presenting credentials. An attempt takes exactly one, and an account answers to several."""
-    parts = {"kind": F.lit(kind), "role": role, "password": password}
-    return F.struct(*[(F.lit("") if part is None else part).alias(name) for name, part in parts.items()])
+class _WaysIn:
+    """The four ways of presenting a name. An attempt takes exactly one; an account answers to one or two."""
 
+    def __init__(self):
+        self.role, self.password, nothing = F.col("role"), F.col("password"), F.lit("")
+        self.as_any_member = self._way("any member", nothing, self.password)
+        self.as_named_role = self._way("named role", self.role, self.password)
+        self.as_guest_without_password = self._way("guest without password", nothing, nothing)
+        self.as_guest_with_any_password = self._way("guest with any password", nothing, nothing)
 
-def resolve_sign_ins(tables: Tables, key: Key, *attempt_columns: Column | str) -> DataFrame:
-    """The ``outcome`` of each distinct attempt and, if it is ``signed_in``, the account.
+    @staticmethod
+    def _way(kind: str, role: Column, password: Column) -> Column:
+        return F.struct(F.lit(kind).alias("kind"), role.alias("role"), password.alias("password"))
 
-    An attempt without a role tries the member roles in order. A guest gets in if either the stored or the
-    typed password is empty. The lowest id wins among equal accounts. Accounts are first reduced to one winner
-    per way in, so an attempt joins at most one row, however many accounts share its name.
+    def of_account(self) -> Column:
+        """An array. A guest needs no password, and accepts any if their own is empty."""
+        any_password = F.when(self.password == "", self.as_guest_with_any_password)
+        return (
+            F.when(self.role == GUEST, F.array(self.as_guest_without_password, any_password))
+            .when(self.role.isin(*MEMBERS), F.array(self.as_named_role, self.as_any_member))
+            .otherwise(F.array(self.as_named_role))
+        )
+
+    def of_attempt(self) -> Column:
+        """One way."""
+        return (
+            F.when(self.role.isNull(), self.as_any_member)
+            .when(self.role != GUEST, self.as_named_role)
+            .when(self.password != "", self.as_guest_with_any_password)
+            .otherwise(self.as_guest_without_password)
+        )
+
+
+def resolve_sign_ins(tables: Tables, key: Key, **carried: Column) -> DataFrame:
+    """The ``outcome`` of each distinct attempt, the account if it is ``signed_in``, and ``carried`` columns.
+
+    An attempt without a role tries the member roles in order, and the lowest id wins among equal accounts.
+    Accounts are first reduced to one winner per name and way in, so an attempt joins at most one row, however
+    many accounts share its name.
     """
-    role, password = F.col("role"), F.col("password")
-    any_member, named_role = _way_in("member", password=password), _way_in("role", role, password)
-    guest_without_password, guest_with_password = _way_in("guest"), _way_in("open guest")
-    credential = _digest(key, "way.kind", "way.role", "name", "way.password").alias("credential")
-
-    answers_to = F.array(
-        F.when(role == GUEST, guest_without_password).otherwise(named_role),
-        F.when(role.isin(*MEMBERS), any_member).when((role == GUEST) & (password == ""), guest_with_password),
-    )
-    turn = F.array_position(F.lit(list(MEMBERS)), role)
+    ways = _WaysIn()
+    credential = _digest(key, "name", "way.kind", "way.role", "way.password")
+    turn = F.array_position(F.lit(list(MEMBERS)), F.col("role"))
     winners = (
         _stored(tables["users"], key)
-        .withColumn("way", F.explode(answers_to))
-        .select(credential, F.struct(turn, "user_id", "role", "clearance_level").alias("account"))
+        .withColumn("way", F.explode(ways.of_account()))
+        .withColumn("credential", credential)
         .groupBy("credential")
-        .agg(F.min("account").alias("account"))
+        .agg(F.min(F.struct(turn, "user_id", "role", "clearance_level")).alias("account"))
     )
-
-    no_password = blank_as_null(password).isNull()
-    blank = role.isNull() & (no_password | blank_as_null("name").isNull())
-    takes = (
-        F.when(blank, None)
-        .when(role.isNull(), any_member)
-        .when(role != GUEST, named_role)
-        .when(no_password, guest_without_password)
-        .otherwise(guest_with_password)
+    incomplete = blank_as_null("name").isNull() | blank_as_null("password").isNull()
+    attempts = (
+        _typed(tables["sign_ins"])
+        .withColumn("blank", F.col("role").isNull() & incomplete)
+        .withColumn("way", F.when(~F.col("blank"), ways.of_attempt()))
+        .withColumns({"credential": credential, **carried})
+        .select("attempt_id", "blank", "credential", *carried)
+        .distinct()
     )
-    attempts = _typed(tables["sign_ins"]).withColumn("way", takes)
-    attempts = attempts.select(credential, blank.alias("blank"), "attempt_id", *attempt_columns).distinct()
     outcome = first_match({"blank": F.col("blank"), SIGNED_IN: F.col("account").isNotNull()}, "no_match")
-    account = ["account.user_id", "account.role", "account.clearance_level"]
-    return lookup(attempts, winners, "credential").select(*attempts.columns[2:], outcome.alias("outcome"), *account)
+    return lookup(attempts, winners, "credential").select(
+        "attempt_id",
+        outcome.alias("outcome"),
+        "account.user_id",
+        "account.role",
+        "account.clearance_level",
+        *carried,
+    )
 
 
 def calls_without_sign_in(tables: Tables, key: Key, max_age_hours: int) -> DataFrame:
@@ -107,31 +131,34 @@ def calls_without_sign_in(tables: Tables, key: Key, max_age_hours: int) -> DataF
     return unvouched.select("call_id", "user_id", F.col("at").alias("called_at"), "last_sign_in_at")
 
 
+def guessed_sign_ins(tables: Tables, key: Key, min_failures: int, within_minutes: int) -> DataFrame:
+    """Successful sign-ins that follow at least ``min_failures`` recent failed attempts on the same name."""
+    succeeded, at = F.col("outcome") == SIGNED_IN, F.col("attempted_at")
+    attempts = materialize(resolve_sign_ins(tables, key, name_digest=_digest(key, "name"), attempted_at=at))
+    counted = count_between(
+        spans=attempts.where(succeeded).select("attempt_id", "user_id", "attempted_at", "name_digest"),
+        events=attempts.where(~succeeded).select("name_digest", "attempted_at"),
+        start=at - F.make_dt_interval(mins=F.lit(within_minutes)),
+        end=at,
+        name="failures",
+    )
+    return counted.where(F.col("failures") >= min_failures).drop("name_digest")
+
+
 def shared_credentials(users: DataFrame, key: Key) -> DataFrame:
     """One row per account and ``finding`` of ``SHARING_LIMITS``, with the ``group_size`` that shares it."""
-    compared = {
-        "shared_username": _digest(key, "name"),
-        "shared_login": _digest(key, "name", "password"),
-        "common_password": _digest(key, blank_as_null("password")),
-    }
-    digests = F.create_map(*[part for name, digest in compared.items() for part in (F.lit(name), digest)])
-    held = materialize(_stored(users, key).select("user_id", F.explode(digests).alias("finding", "digest")))
+    digests = _stored(users, key).select(
+        "user_id",
+        _digest(key, "name").alias("shared_username"),
+        _digest(key, "name", "password").alias("shared_login"),
+        _digest(key, blank_as_null("password")).alias("common_password"),
+    )
+    held = materialize(digests).unpivot("user_id", list(SHARING_LIMITS), "finding", "digest")
     groups = held.groupBy("finding", "digest").agg(F.count("*").alias("group_size"))
     shared = groups.where(F.col("group_size") >= translate("finding", SHARING_LIMITS))
     return lookup(held, shared, ["finding", "digest"], "inner").select("user_id", "finding", "group_size")
 
 
-def guessed_sign_ins(tables: Tables, key: Key, min_failures: int, within_minutes: int) -> DataFrame:
-    """Successful sign-ins that follow at least ``min_failures`` recent failed attempts on the same name."""
-    attempts = materialize(resolve_sign_ins(tables, key, _digest(key, "name").alias("name"), "attempted_at"))
-    succeeded, at = F.col("outcome") == SIGNED_IN, F.col("attempted_at")
-    sign_ins = attempts.where(succeeded).select("attempt_id", "user_id", "attempted_at", "name")
-    failures = attempts.where(~succeeded).select("name", "attempted_at")
-    since = at - F.make_dt_interval(mins=F.lit(within_minutes))
-    counted = count_between(sign_ins, failures, since, at, "failures")
-    return counted.where(F.col("failures") >= min_failures).drop("name")
-
-
 def account_names(users: DataFrame, key: Key) -> DataFrame:
     """Each account's ``user_id`` and ``name_digest``."""
     return _stored(users, key).select("user_id", _digest(key, "name").alias("name_digest"))
@@ -139,20 +166,11 @@ def account_names(users: DataFrame, key: Key) -> DataFrame:
 
 def daily_attempts(tables: Tables, key: Key) -> DataFrame:
     """For each ``name_digest`` and ``day``, the attempts that failed and the addresses that got in."""
-    name, day = _digest(key, "name").alias("name_digest"), day_of("attempted_at").alias("day")
     signed_in = F.col("outcome") == SIGNED_IN
-    return (
-        resolve_sign_ins(tables, key, name, day, "client_addr")
-        .groupBy("name_digest", "day")
-        .agg(
-            F.count_if(~signed_in).alias("failed_sign_ins"),
-            F.count_distinct(F.when(signed_in, F.col("client_addr"))).alias("addresses"),
-        )
+    attempts = resolve_sign_ins(
+        tables, key, name_digest=_digest(key, "name"), day=day_of("attempted_at"), sender=F.col("client_addr")
+    )
+    return attempts.groupBy("name_digest", "day").agg(
+        F.count_if(~signed_in).alias("failed_sign_ins"),
+        F.count_distinct(F.when(signed_in, F.col("sender"))).alias("addresses"),
     )
-
-
-def frequent_names(sign_ins: DataFrame, min_share: float) -> DataFrame:
-    """The typed usernames that draw at least ``min_share`` of all attempts with a name, counted exactly."""
-    attempts = sign_ins.select("attempt_id", normalized("username").alias("username")).distinct().dropna()
-    counts = attempts.groupBy("username").agg(F.count("*").alias("attempts"))
-    return counts.where(F.col("attempts") / counts.agg(F.sum("attempts")).scalar() >= min_share)

@@ -63,8 +63,9 @@ def delete_records(tables: Tables, commands: DataFrame, operation: str) -> Delet
     requirements = admission(operation)
     named = requests.where(all_of(requirements.values())).select(F.col(id_column).alias("row_id"))
     targets = materialize(_judge_targets(tables, table, named))
-    outcomes = requests.join(targets.select("row_id", "outcome").toDF(id_column, "verdict"), id_column, "left")
-    outcomes = outcomes.withColumn("outcome", first_failure(requirements, otherwise=F.col("verdict")))
+    verdicts = targets.select("row_id", "outcome").toDF(id_column, "verdict")
+    outcome = first_failure(requirements, otherwise=F.col("verdict"))
+    outcomes = requests.join(verdicts, id_column, "left").withColumn("outcome", outcome)
 
     deleted = targets.where(F.col("outcome") == DELETED).select("row_id")
     cascades = {key.child: key.column for key in FOREIGN_KEYS if key.parent == table and key.cascades}

@@ -6,30 +6,11 @@ from pyspark.sql import functions as F
 from rollvault.functions.checks import first_match
 from rollvault.functions.crypto import Key
 from rollvault.operators.joins import last_row, lookup
-from rollvault.plans.reads import MARK_COLUMNS
-from rollvault.plans.rosters import PAIR
-from rollvault.policy import GUEST, INSTRUCTOR, READ_PERMISSIONS, ROLES, STUDENT, TA, USUAL_CLEARANCE
+from rollvault.plans.reads import GRADE_COLUMNS, MARK_COLUMNS, PROFILE_DETAILS
+from rollvault.plans.scopes import CLEARED, PAIR, accounts_with_role, student_levels, ta_courses
+from rollvault.policy import GUEST, INSTRUCTOR, READ_PERMISSIONS, ROLES, STUDENT, USUAL_CLEARANCE
 from rollvault.sources.schemas import Tables
 
-# Whether an account's clearance reaches a student's. It is null, and so hides the student, if either is.
-CLEARED = "student_level <= clearance_level"
-
-
-def accounts_with_role(tables: Tables, role: str, *columns: str) -> DataFrame:
-    """``user_id`` and ``columns`` of the accounts that hold exactly ``role``."""
-    return tables["users"].where(F.col("role") == role).select("user_id", *columns)
-
-
-def student_levels(tables: Tables, *columns: str) -> DataFrame:
-    """``student_id`` and ``columns`` of all students, with their clearance named ``student_level``."""
-    return tables["student"].select("student_id", F.col("clearance_level").alias("student_level"), *columns)
-
-
-def ta_courses(tables: Tables) -> DataFrame:
-    """Distinct ``user_id``, ``course_id`` and ``clearance_level`` of assignments whose holder is still a TA."""
-    assignments = tables["ta_course"].select(F.col("ta_user_id").alias("user_id"), "course_id").distinct()
-    return assignments.join(accounts_with_role(tables, TA, "clearance_level"), "user_id")
-
 
 def unlinked_students(tables: Tables) -> DataFrame:
     """The student accounts that get no extract because they are linked to no student."""
@@ -39,58 +20,71 @@ def unlinked_students(tables: Tables) -> DataFrame:
 
 def transcripts(tables: Tables, key: Key) -> DataFrame:
     """Each student account's own published grades, latest id first, decrypted after the last shuffle."""
-    published = tables["grades"].where("is_published")
-    rows = published.join(accounts_with_role(tables, STUDENT, "student_id"), "student_id")
-    rows = rows.orderBy("user_id", F.desc("grade_id")).withColumn("grade", key.decrypt_grade())
-    return rows.select(
-        "user_id", "grade_id", "student_id", "course_id", "grade", "date_entered", "published_date"
+    return (
+        tables["grades"]
+        .where("is_published")
+        .join(accounts_with_role(tables, STUDENT, "student_id"), "student_id")
+        .orderBy("user_id", F.desc("grade_id"))
+        .withColumn("grade", key.decrypt_grade())
+        .select("user_id", *GRADE_COLUMNS)
+        .drop("is_published")
     )
 
 
 def attendance_extracts(tables: Tables) -> DataFrame:
     """The marks that each TA and each student account may see, latest id first."""
-    marks = tables["attendance"].join(student_levels(tables), "student_id")
-    of_own_courses = marks.join(ta_courses(tables), "course_id").where(CLEARED)
+    marks, students = tables["attendance"], student_levels(tables)
+    for_assistants = marks.join(students, "student_id").join(ta_courses(tables), "course_id").where(CLEARED)
     owners = accounts_with_role(tables, STUDENT, "student_id", "clearance_level")
-    cleared_owners = owners.join(student_levels(tables), "student_id").where(CLEARED)
-    own = lookup(tables["attendance"], cleared_owners, "student_id", "inner")
+    for_students = lookup(marks, owners.join(students, "student_id").where(CLEARED), "student_id", "inner")
+
     columns = ["user_id", *MARK_COLUMNS]
-    return of_own_courses.select(columns).union(own.select(columns)).orderBy("user_id", F.desc("attendance_id"))
+    extracts = for_assistants.select(columns).union(for_students.select(columns))
+    return extracts.orderBy("user_id", F.desc("attendance_id"))
 
 
 def own_profiles(tables: Tables) -> DataFrame:
     """The profile that each account sees of itself, and the ``profile_source`` that it comes from."""
-    role, source = F.col("role"), F.col("profile_source")
-    details = ["full_name", "email", "dob", "department"]
-    students = student_levels(tables, *details).withColumn("student", F.struct(*details)).drop(*details)
-    sources = {
-        "account": role.isin(*READ_PERMISSIONS["account_profile"]),
-        "context": role == INSTRUCTOR,
-        "guest": role == GUEST,
-        "not_linked": F.col("student_id").isNull(),
-        "student": F.expr(CLEARED),
-    }
-    accounts = tables["users"].where(role.isin(*ROLES)).join(students, "student_id", "left")
-    shown = {name: F.when(source == "student", F.col("student")[name]) for name in details}
+    role = F.col("role")
+    source = first_match(
+        {
+            "account": role.isin(*READ_PERMISSIONS["account_profile"]),
+            "context": role == INSTRUCTOR,
+            "guest": role == GUEST,
+            "not_linked": F.col("student_id").isNull(),
+            "student": F.expr(CLEARED),
+        },
+        otherwise="none",
+    )
+    details = {name: F.when(source == "student", F.col(f"student.{name}")) for name in PROFILE_DETAILS}
     for name in ("full_name", "email"):
-        shown[name] = shown[name].when(source == "account", F.col(name))
-    shown["clearance_level"] = F.when(role == GUEST, USUAL_CLEARANCE[GUEST]).otherwise(F.col("clearance_level"))
-    profiles = accounts.withColumn("profile_source", first_match(sources, otherwise="none")).withColumns(shown)
-    return profiles.select("user_id", "role", "clearance_level", "profile_source", *details)
+        details[name] = details[name].when(source == "account", F.col(f"account.{name}"))
+    clearance = F.when(role == GUEST, USUAL_CLEARANCE[GUEST]).otherwise(F.col("clearance_level"))
+
+    accounts = tables["users"].where(role.isin(*ROLES)).alias("account")
+    students = student_levels(tables, *PROFILE_DETAILS).alias("student")
+    return accounts.join(students, "student_id", "left").select(
+        "user_id",
+        "role",
+        clearance.alias("clearance_level"),
+        source.alias("profile_source"),
+        *[value.alias(name) for name, value in details.items()],
+    )
 
 
 def instructor_rosters(tables: Tables, key: Key) -> DataFrame:
     """The cleared students of each instructor account's courses, with attendance and latest grade."""
-    marks = tables["attendance"].groupBy(PAIR).agg(
-        F.count("*").alias("marks"), F.count_if("status").alias("present_marks")
-    )
+    counts = F.count("*").alias("marks"), F.count_if("status").alias("present_marks")
     latest = last_row(["date_entered", "grade_id"], "grade_value_encrypted", "is_published").alias("latest")
     teachers = accounts_with_role(tables, INSTRUCTOR, "instructor_id", "clearance_level")
-    # All three sides are grouped by the pair, so these two joins need no further shuffle.
-    enrolled = tables["enrollment"].select(PAIR).distinct()
-    enrolled = enrolled.join(marks, PAIR, "left").join(tables["grades"].groupBy(PAIR).agg(latest), PAIR, "left")
     return (
-        enrolled.join(student_levels(tables, "full_name"), "student_id")
+        tables["enrollment"]
+        .select(PAIR)
+        .distinct()
+        # All three sides are grouped by the pair, so these two joins need no further shuffle.
+        .join(tables["attendance"].groupBy(PAIR).agg(*counts), PAIR, "left")
+        .join(tables["grades"].groupBy(PAIR).agg(latest), PAIR, "left")
+        .join(student_levels(tables, "full_name"), "student_id")
         .join(tables["course"].join(teachers, "instructor_id"), "course_id")
         .where(CLEARED)
         .fillna(0, ["marks", "present_marks"])

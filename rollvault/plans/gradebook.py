@@ -9,9 +9,8 @@ from rollvault.operators.joins import flag_matches, last_row
 from rollvault.operators.ordering import count_between, running
 from rollvault.plans.calls import calls_of
 from rollvault.plans.commands import commands_of, is_applied
-from rollvault.plans.extracts import accounts_with_role
 from rollvault.plans.grading import judge_publishing
-from rollvault.plans.rosters import PAIR
+from rollvault.plans.scopes import PAIR, accounts_with_role
 from rollvault.policy import INSTRUCTOR, STUDENT
 from rollvault.sources.schemas import Tables
 from rollvault.sources.scratch import materialize
@@ -22,9 +21,8 @@ ENTRY_ORDER = ["date_entered", "grade_id"]
 def reconciliation(tables: Tables) -> DataFrame:
     """The ``pair_state`` of every student and course that is enrolled or graded."""
     enrolled = tables["enrollment"].select(PAIR).distinct().withColumn("enrolled", F.lit(True))
-    graded = tables["grades"].groupBy(PAIR).agg(
-        F.count("*").alias("grade_count"), last_row(ENTRY_ORDER, "is_published").alias("latest")
-    )
+    latest = last_row(ENTRY_ORDER, "is_published").alias("latest")
+    graded = tables["grades"].groupBy(PAIR).agg(F.count("*").alias("grade_count"), latest)
     state = first_failure(
         {
             "not_enrolled": F.col("enrolled"),
@@ -96,6 +94,11 @@ def _withdrawals(tables: Tables, commands: DataFrame) -> DataFrame:
 def retracted_grade_views(tables: Tables, commands: DataFrame) -> DataFrame:
     """For each withdrawal, how often the student looked at their grades while that one was visible."""
     owners = accounts_with_role(tables, STUDENT, "student_id")
-    views = calls_of(tables, "view_grades", "called_at").join(owners, "user_id").select("student_id", "called_at")
-    visible = F.col("visible_from"), F.col("withdrawn_at")
-    return count_between(_withdrawals(tables, commands), views, *visible, "view_count")
+    views = calls_of(tables, "view_grades", "called_at").join(owners, "user_id")
+    return count_between(
+        spans=_withdrawals(tables, commands),
+        events=views.select("student_id", "called_at"),
+        start=F.col("visible_from"),
+        end=F.col("withdrawn_at"),
+        name="view_count",
+    )

@@ -1,20 +1,15 @@
-"""Audits of who is who: accounts and their records, repeated registrations, and chains of administrators."""
+"""Audits of who is who: accounts and their linked records, and repeated registrations of one person."""
 
-from itertools import count
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollvault.functions.checks import every_match, translate
 from rollvault.functions.text import normalized
-from rollvault.operators.graphs import connected_components, find_roots
+from rollvault.operators.graphs import connected_components
 from rollvault.operators.joins import lookup
-from rollvault.plans.commands import commands_of, find
-from rollvault.policy import ADMIN, INSTRUCTOR, PENDING, STAFF, STUDENT, TA, USUAL_CLEARANCE
+from rollvault.plans.commands import find
+from rollvault.policy import INSTRUCTOR, STAFF, STUDENT, TA, USUAL_CLEARANCE
 from rollvault.sources.schemas import Tables
-from rollvault.sources.scratch import materialize
-
-_PASSES_PER_SHORTCUT = 4
 
 
 def account_link_findings(tables: Tables) -> DataFrame:
@@ -36,20 +31,29 @@ def account_link_findings(tables: Tables) -> DataFrame:
     return accounts.select("user_id", "role", every_match(findings).alias("finding"))
 
 
+def _same_person_links(student: DataFrame, max_holders: int) -> DataFrame:
+    """Link each holder of an identifying value to its lowest holder, which is enough to connect them all."""
+    email = F.concat(F.lit("email "), normalized("email"))
+    birth_and_name = F.concat(F.col("dob").cast("string"), F.lit(" "), normalized("full_name"))
+    held = student.select("student_id", F.explode(F.array(email, birth_and_name)).alias("value"))
+    identifying = (
+        held.groupBy("value")
+        .agg(F.min("student_id").alias("first_holder"), F.count("*").alias("holders"))
+        .where(F.col("holders").between(2, max_holders))
+    )
+    return lookup(held, identifying, "value", "inner").select("student_id", "first_holder")
+
+
 def duplicate_students(student: DataFrame, max_holders: int) -> DataFrame:
     """Clusters of registrations that are connected by an equal email, or an equal name and birth date.
 
-    A value that more than ``max_holders`` students have is a placeholder, and says nothing about who they are.
-    Each other holder is linked to the value's lowest holder only, which connects them all.
+    A value that more than ``max_holders`` students have is a placeholder, and identifies nobody.
     """
-    name_and_birth = F.concat(F.lit("born "), F.col("dob").cast("string"), F.lit(" "), normalized("full_name"))
-    email = F.concat(F.lit("email "), normalized("email"))
-    held = student.select("student_id", F.explode(F.array(email, name_and_birth)).alias("value"))
-    values = held.groupBy("value").agg(F.min("student_id").alias("first_holder"), F.count("*").alias("holders"))
-    links = lookup(held, values.where(F.col("holders").between(2, max_holders)), "value", "inner")
-
-    members = connected_components(links.select("student_id", "first_holder")).toDF("student_id", "cluster_id")
-    members = members.join(student.select("student_id", "clearance_level"), "student_id")
+    members = (
+        connected_components(_same_person_links(student, max_holders))
+        .toDF("student_id", "cluster_id")
+        .join(student.select("student_id", "clearance_level"), "student_id")
+    )
     clusters = members.groupBy("cluster_id").agg(
         F.count("*").alias("cluster_size"), F.max("clearance_level").alias("highest_level")
     )
@@ -57,73 +61,3 @@ def duplicate_students(student: DataFrame, max_holders: int) -> DataFrame:
     return lookup(members, clusters, "cluster_id").select(
         "student_id", "cluster_id", "cluster_size", underprotected.alias("underprotected")
     )
-
-
-def admin_grant_chains(tables: Tables, commands: DataFrame) -> DataFrame:
-    """Who becomes an administrator through whom, if each approval takes effect at once.
-
-    Walking forward from the first administrators would take one pass per link. Instead every account is
-    assumed to be promoted by its earliest approval, and approvals that cannot hold are struck out until the
-    rest support each other. Depth and root then follow by pointer jumping.
-    """
-    approvals = materialize(_admin_approvals(tables, commands))
-    for passes in count(1):
-        claims = materialize(_earliest_claims(approvals))
-        if claims.where(~F.col("supported")).isEmpty():
-            break
-        timely = _with_approver_start(approvals, claims).where(_in_time("cmd_id"))
-        if passes % _PASSES_PER_SHORTCUT == 0:
-            timely = timely.join(_doomed_accounts(claims), "user_id", "left_anti")
-        approvals = materialize(timely.select(approvals.columns))
-
-    forest = _as_forest(claims).select("node", "parent", "cmd_id", "approved_by", F.lit(1).alias("chain_depth"))
-    chains = find_roots(forest, ["chain_depth"]).withColumnsRenamed({"node": "user_id", "parent": "root_admin_id"})
-    return chains.select("user_id", "cmd_id", "approved_by", "chain_depth", "root_admin_id")
-
-
-def _admin_approvals(tables: Tables, commands: DataFrame) -> DataFrame:
-    """Approvals, by anyone, of pending requests for the Admin role by accounts that do not hold it."""
-    requests = tables["role_requests"].where((F.col("status") == PENDING) & (F.col("requested_role") == ADMIN))
-    candidates = tables["users"].where(~F.col("role").eqNullSafe(ADMIN))
-    approvals = commands_of(commands, "approve_request").where(F.col("actor_user_id").isNotNull())
-    return approvals.join(requests.join(candidates, "user_id", "left_semi"), "request_id").select(
-        "cmd_id",
-        "user_id",
-        F.col("actor_user_id").alias("approved_by"),
-        F.col("actor_role").eqNullSafe(ADMIN).alias("by_first_admin"),
-    )
-
-
-def _with_approver_start(rows: DataFrame, claims: DataFrame) -> DataFrame:
-    """Add ``approver_since``: the earliest command that could have made the approver an administrator."""
-    return lookup(rows, claims.select("user_id", "cmd_id").toDF("approved_by", "approver_since"), "approved_by")
-
-
-def _in_time(cmd_id: str) -> Column:
-    return F.col("by_first_admin") | (F.col("approver_since") < F.col(cmd_id)).eqNullSafe(True)
-
-
-def _earliest_claims(approvals: DataFrame) -> DataFrame:
-    """Each account's earliest approval, and whether its approver's own earliest one came before it."""
-    claims = (
-        approvals.groupBy("user_id")
-        .agg(
-            F.min(F.struct("cmd_id", "approved_by", "by_first_admin")).alias("first"),
-            F.max("cmd_id").alias("last_cmd_id"),
-            (F.min("approved_by") == F.max("approved_by")).alias("one_approver"),
-        )
-        .select("user_id", "first.*", "last_cmd_id", "one_approver")
-    )
-    return _with_approver_start(claims, claims).withColumn("supported", _in_time("cmd_id"))
-
-
-def _as_forest(claims: DataFrame) -> DataFrame:
-    return claims.withColumns({"node": F.col("user_id"), "parent": F.col("approved_by")})
-
-
-def _doomed_accounts(claims: DataFrame) -> DataFrame:
-    """Whole chains that hang on an account without a chance, which would otherwise fall one link per pass."""
-    dependent = claims.where("one_approver")
-    hopeless = dependent.where(~_in_time("last_cmd_id")).select(F.col("user_id").alias("parent"))
-    chains = find_roots(_as_forest(dependent.where("supported")).select("node", "parent"))
-    return chains.join(hopeless, "parent", "left_semi").select(F.col("node").alias("user_id"))

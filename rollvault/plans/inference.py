@@ -32,7 +32,8 @@ def thin_averages(grades: DataFrame, min_rows: int) -> DataFrame:
         _graded_students().alias("student_count"),
         F.count_if(_is_secret()).alias("unpublished_count"),
     )
-    return courses.where((F.col("records_count") >= min_rows) & F.col("student_count").between(1, min_rows - 1))
+    released = courses.where(F.col("records_count") >= min_rows)
+    return released.where(F.col("student_count").between(1, min_rows - 1))
 
 
 def revealing_days(grades: DataFrame, min_rows: int) -> DataFrame:
@@ -40,7 +41,9 @@ def revealing_days(grades: DataFrame, min_rows: int) -> DataFrame:
     days = grades.groupBy("course_id", day_of("date_entered").alias("release_date")).agg(
         F.count("*").alias("rows_added"), _graded_students().alias("students_exposed")
     )
-    earlier_days = Window.partitionBy("course_id").orderBy("release_date").rowsBetween(Window.unboundedPreceding, -1)
+    # The window sees one row per calendar day at most, however large the course is.
+    in_order = Window.partitionBy("course_id").orderBy("release_date")
+    earlier_days = in_order.rowsBetween(Window.unboundedPreceding, -1)
     return (
         days.withColumn("rows_before", F.sum("rows_added").over(earlier_days))
         .where((F.col("rows_before") >= min_rows) & F.col("students_exposed").between(1, min_rows - 1))
@@ -93,10 +96,12 @@ def recoverable_grades(grades: DataFrame, min_rows: int) -> DataFrame:
 
 
 def _released_groups(grades: DataFrame, min_rows: int) -> DataFrame:
-    both_groups = F.stack(F.lit(2), F.lit(True), "course_id", "student_id", F.lit(False), "student_id", "course_id")
+    as_course = F.lit(True), "course_id", "student_id"
+    as_student = F.lit(False), "student_id", "course_id"
+    both_groups = F.stack(F.lit(2), *as_course, *as_student).alias("is_course", "id", "other_id")
     secret = F.col("secret")
     return (
-        grades.select(both_groups.alias("is_course", "id", "other_id"), "grade_id", _is_secret().alias("secret"))
+        grades.select(both_groups, "grade_id", _is_secret().alias("secret"))
         .groupBy("is_course", "id", F.lit(None).cast("int").alias("step"))
         .agg(
             F.count("*").alias("rows"),
@@ -109,7 +114,7 @@ def _released_groups(grades: DataFrame, min_rows: int) -> DataFrame:
 
 
 def _subtract(groups: DataFrame, step: int) -> DataFrame:
-    """Stamp each group that has one unknown grade with ``step``, and take that grade out of its other group."""
+    """Stamp each group with one unknown grade with ``step``, and take the grade out of its other group."""
 
     def group(**changed: Column) -> Column:
         names = ("is_course", "id", "step", "unknown", "grade_ids", "other_ids")

@@ -82,7 +82,7 @@ def load_order() -> list[list[str]]:
 
 
 def admit_rows(name: str, rows: DataFrame, loaded: Tables) -> DataFrame:
-    """Add each row's load ``outcome``. Only ``loaded`` parents count, so a refusal reaches all descendants."""
+    """Add each row's load ``outcome``. Only ``loaded`` parents count, so refusals are passed down."""
     table, columns = TABLES[name], rows.columns
     repeats_pair = F.lit(False)
     if table.unique_pair:
@@ -96,5 +96,6 @@ def admit_rows(name: str, rows: DataFrame, loaded: Tables) -> DataFrame:
         found = f"{key.column}_found"
         rows = rows.join(_parent_ids(loaded, key).withColumn(found, F.lit(True)), key.column, "left")
         orphaned.append(F.col(key.column).isNotNull() & F.col(found).isNull())
-    cases = {BAD_VALUE: any_of(_breaches(table).values()), DUPLICATE_KEY: repeats_pair, ORPHAN: any_of(orphaned)}
+    bad_value = any_of(_breaches(table).values())
+    cases = {BAD_VALUE: bad_value, DUPLICATE_KEY: repeats_pair, ORPHAN: any_of(orphaned)}
     return rows.select(*columns, first_match(cases, otherwise=LOADED).alias("outcome"))

@@ -90,7 +90,8 @@ def parse(log: DataFrame, *operations: str, key: Key | None = None) -> DataFrame
     trimmed and may be blank; a grade too large for its column is null. With a ``key``, the grade becomes
     ``grade_value_encrypted`` at once, so that not even a shuffle file holds it in the clear.
 
-    Bodies are parsed before repeats are dropped, so only narrow typed rows are shuffled. Works on streams too.
+    Bodies are parsed before repeats are dropped, so only narrow typed rows are shuffled. The log may also
+    be a stream.
     """
     commands = _read_fields(log.where(F.col("operation").isin(*operations)), fields_of(operations))
     if key is not None:

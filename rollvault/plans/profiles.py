@@ -56,9 +56,8 @@ def judge_student_edits(tables: Tables, commands: DataFrame, *student_columns: C
         "student_not_found": F.col("student_found"),
     }
     requirements["bad_payload"] &= _filled_and_fitting(STUDENT_TEXTS)
-    return edits.withColumns(
-        {"outcome": first_failure(requirements), "table_name": F.lit("student"), "record_id": F.col("student_id")}
-    )
+    target = {"table_name": F.lit("student"), "record_id": F.col("student_id")}
+    return edits.withColumns({"outcome": first_failure(requirements), **target})
 
 
 def judge_own_edits(tables: Tables, commands: DataFrame) -> DataFrame:
@@ -92,8 +91,9 @@ def edit_profiles(tables: Tables, commands: DataFrame, *operations: str) -> Effe
             continue
         key = RECORD_TABLES[table].id_column
         among = (F.col("table_name") == table) & F.col("operation").isin(*set_by)
-        updates = last_writes(tables, outcomes, among, "record_id", *columns).withColumnRenamed("record_id", key)
-        edited[table] = overwrite(edited[table] if table in edited else tables[table], updates, key, columns)
+        updates = last_writes(tables, outcomes, among, "record_id", *columns)
+        rows = edited[table] if table in edited else tables[table]
+        edited[table] = overwrite(rows, updates.withColumnRenamed("record_id", key), key, columns)
     return Effects(outcomes, replaced=edited)
 
 

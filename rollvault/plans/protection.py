@@ -1,8 +1,6 @@
-"""Looking after encrypted columns: auditing them and moving them to a new key."""
+"""Looking after encrypted columns: making them, auditing them and moving them to a new key."""
 
-from collections.abc import Mapping
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollvault.functions.checks import first_match
@@ -12,29 +10,23 @@ from rollvault.plans.integrity import row_label
 from rollvault.sources.schemas import ENCRYPTED_SUFFIX, RECORD_TABLES, Tables
 
 ID_COPY = "student_id_encrypted"
-PROTECTED_TABLES = [name for name, table in RECORD_TABLES.items() if table.encrypted_columns]
 VALUE_KEY = ["table_name", "column_name", "row_id"]
 
 
 def encrypt_columns(rows: DataFrame, key: Key, *columns: str) -> DataFrame:
     """Replace each of ``columns`` by ``<column>_encrypted``."""
-    return rows.withColumns({name + ENCRYPTED_SUFFIX: key.encrypt(F.col(name)) for name in columns}).drop(*columns)
-
-
-def _by_column(values: Mapping[str, Column], name: str) -> Column:
-    entries = [part for column, value in values.items() for part in (F.lit(column), value)]
-    return F.stack(F.lit(len(values)), *entries).alias("column_name", name)
+    encrypted = {name + ENCRYPTED_SUFFIX: key.encrypt(F.col(name)) for name in columns}
+    return rows.withColumns(encrypted).drop(*columns)
 
 
 def stored_ciphertexts(tables: Tables) -> DataFrame:
     """One row per encrypted ``value`` of the record tables, nulls included, with its row's ``student_id``."""
     return union_all(
-        tables[name].select(
-            *row_label(name),
-            "student_id",
-            _by_column({column: F.col(column) for column in RECORD_TABLES[name].encrypted_columns}, "value"),
-        )
-        for name in PROTECTED_TABLES
+        tables[name]
+        .select(*row_label(name), "student_id", *table.encrypted_columns)
+        .unpivot(["table_name", "row_id", "student_id"], table.encrypted_columns, "column_name", "value")
+        for name, table in RECORD_TABLES.items()
+        if table.encrypted_columns
     )
 
 
@@ -56,10 +48,14 @@ def audit_ciphertexts(tables: Tables, key: Key) -> DataFrame:
 def reencrypt(rows: DataFrame, old_key: Key, new_key: Key) -> DataFrame:
     """Move every encrypted column to ``new_key``.
 
-    What the old key cannot read keeps its bytes. So a second run finds nothing to do and encrypts nothing twice.
+    What the old key cannot read keeps its bytes, so a second run encrypts nothing twice.
     """
-    protected = [name for name in rows.columns if name.endswith(ENCRYPTED_SUFFIX)]
-    return rows.withColumns({name: F.coalesce(new_key.encrypt(old_key.decrypt(name)), name) for name in protected})
+    moved = {
+        name: F.coalesce(new_key.encrypt(old_key.decrypt(name)), name)
+        for name in rows.columns
+        if name.endswith(ENCRYPTED_SUFFIX)
+    }
+    return rows.withColumns(moved)
 
 
 def rotation_report(before: Tables, after: Tables) -> DataFrame:

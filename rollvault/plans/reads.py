@@ -10,13 +10,16 @@ from rollvault.functions.times import http_date
 from rollvault.operators.joins import matching
 from rollvault.operators.ordering import number_rows
 from rollvault.operators.search import search_rows
+from rollvault.plans.scopes import PAIR, cleared_students
 from rollvault.policy import PENDING, READ_PERMISSIONS, STUDENT, TA, AccessDenied, Principal
 from rollvault.sources.schemas import Tables
 
 ACCOUNT_COLUMNS = ("user_id", "role", "clearance_level", "student_id", "instructor_id")
-PROFILE_COLUMNS = ("student_id", "full_name", "email", "dob", "department", "clearance_level")
+PROFILE_DETAILS = ("full_name", "email", "dob", "department")
+PROFILE_COLUMNS = ("student_id", *PROFILE_DETAILS, "clearance_level")
+GRADE_COLUMNS = ("grade_id", *PAIR, "grade", "is_published", "date_entered", "published_date")
 PUBLIC_COURSE_COLUMNS = ("course_id", "course_name", "public_info")
-MARK_COLUMNS = ("attendance_id", "student_id", "course_id", "status", "date_recorded", "recorded_by_user_id")
+MARK_COLUMNS = ("attendance_id", *PAIR, "status", "date_recorded", "recorded_by_user_id")
 
 
 def principal_of(tables: Tables, user_id: int) -> Principal:
@@ -27,11 +30,6 @@ def principal_of(tables: Tables, user_id: int) -> Principal:
     return Principal(account.role, account.clearance_level, account.user_id, account.student_id)
 
 
-def cleared_students(tables: Tables, clearance: int | None) -> DataFrame:
-    """The students whom a reader with ``clearance`` may see. A null on either side hides the student."""
-    return tables["student"].where(F.col("clearance_level") <= F.lit(clearance))
-
-
 def _own_student_id(caller: Principal) -> int:
     if caller.student_id is None:
         raise AccessDenied("this account is not linked to a student")
@@ -86,7 +84,9 @@ def search_courses(tables: Tables, caller: Principal, texts: Iterable[str]) -> D
 def student_profile(tables: Tables, caller: Principal, student_id: int | None = None) -> DataFrame:
     """One student's profile. A student always gets their own; a TA must name a student of their courses."""
     caller.require(READ_PERMISSIONS["student_profile"])
-    is_target = F.col("student_id") == F.lit(_own_student_id(caller) if caller.role == STUDENT else student_id)
+    if caller.role == STUDENT:
+        student_id = _own_student_id(caller)
+    is_target = F.col("student_id") == F.lit(student_id)
     if caller.role == TA and _in_own_courses(tables, caller, tables["enrollment"].where(is_target)).isEmpty():
         raise AccessDenied("a TA may read only students who are enrolled in their courses")
     return cleared_students(tables, caller.clearance).where(is_target).select(*PROFILE_COLUMNS)
@@ -99,10 +99,7 @@ def grades(tables: Tables, caller: Principal, key: Key) -> DataFrame:
     if caller.role == STUDENT:
         rows = rows.where(F.col("is_published") & (F.col("student_id") == _own_student_id(caller)))
     # Sorting first keeps clear grades out of shuffle files, and spares the sort's sampling a decryption.
-    rows = rows.orderBy(F.desc("grade_id")).withColumn("grade", key.decrypt_grade())
-    return rows.select(
-        "grade_id", "student_id", "course_id", "grade", "is_published", "date_entered", "published_date"
-    )
+    return rows.orderBy(F.desc("grade_id")).withColumn("grade", key.decrypt_grade()).select(*GRADE_COLUMNS)
 
 
 def _visible_marks(

@@ -10,7 +10,7 @@ from rollvault.functions.crypto import Key, Secret
 from rollvault.functions.text import normalized
 from rollvault.functions.times import week_of
 from rollvault.operators.joins import lookup
-from rollvault.plans.reads import cleared_students
+from rollvault.plans.scopes import cleared_students
 from rollvault.sources.schemas import Tables
 from rollvault.sources.scratch import materialize
 
@@ -42,7 +42,7 @@ def exact_average() -> Column:
 
 
 def safe_averages(grades: DataFrame, key: Key, min_rows: int, by: str = "course_id") -> DataFrame:
-    """The average grade of each group with at least ``min_rows`` rows, unpublished and unreadable included."""
+    """The average grade of each group with at least ``min_rows`` rows, readable or not, published or not."""
     totals = grades.select(by, key.decrypt_grade().alias("grade")).groupBy(by).agg(*grade_totals())
     released = totals.where(F.col("records_count") >= min_rows)
     return released.select(by, exact_average().alias("avg_grade"), "records_count")
@@ -118,8 +118,8 @@ def _geometric(hex_digits: Column, epsilon: float) -> Column:
 def noisy_course_sizes(tables: Tables, secret: Secret, epsilon: float) -> DataFrame:
     """Each course's number of students plus two-sided geometric noise, at a privacy cost of ``epsilon``.
 
-    The noise is derived from the secret, the course and the count. Repeating a release therefore cannot average
-    it away, and two releases of a changed count do not give away the size of the change.
+    The noise is derived from the secret, the course and the count. So repeating a release cannot average it
+    away, and two releases of a changed count do not give away the size of the change.
     """
     if epsilon <= 0:
         raise ValueError("the privacy budget must be positive")
@@ -131,22 +131,20 @@ def noisy_course_sizes(tables: Tables, secret: Secret, epsilon: float) -> DataFr
 
 
 def pseudonymous_attendance(tables: Tables, secret: Secret, clearance: int, min_students: int) -> DataFrame:
-    """Attendance totals per cleared student under a pseudonym, masking rare department and birth year pairs."""
-    totals = tables["attendance"].groupBy("student_id").agg(
-        F.count("*").alias("marks"), F.count_if("status").alias("present_marks")
-    )
+    """Attendance totals per cleared student under a pseudonym. Rare departments and years are masked."""
+    counts = F.count("*").alias("marks"), F.count_if("status").alias("present_marks")
+    pseudonym = secret.digest(F.concat_ws(":", F.lit("student"), "student_id"))
+    cohort = F.struct(normalized("department").alias("department"), F.year("dob").alias("birth_year"))
     students = materialize(
         cleared_students(tables, clearance)
-        .join(totals, "student_id")
-        .select(
-            secret.digest(F.concat_ws(":", F.lit("student"), "student_id")).alias("pseudonym"),
-            F.struct(normalized("department").alias("department"), F.year("dob").alias("birth_year")).alias("cohort"),
-            "marks",
-            "present_marks",
-        )
+        .join(tables["attendance"].groupBy("student_id").agg(*counts), "student_id")
+        .select(pseudonym.alias("pseudonym"), cohort.alias("cohort"), "marks", "present_marks")
     )
     cohorts = students.groupBy("cohort").agg((F.count("*") < min_students).alias("masked"))
-    traits = [F.when(~F.col("masked"), F.col("cohort")[name]).alias(name) for name in ("department", "birth_year")]
-    released = lookup(students, cohorts, "cohort").select("pseudonym", *traits, "masked", "marks", "present_marks")
-    # Rows left in the order of their student ids would give those ids away.
-    return released.orderBy("pseudonym")
+    return (
+        lookup(students, cohorts, "cohort")
+        .withColumn("cohort", F.when(~F.col("masked"), F.col("cohort")))
+        .select("pseudonym", "cohort.*", "masked", "marks", "present_marks")
+        # Rows left in the order of their student ids would give those ids away.
+        .orderBy("pseudonym")
+    )

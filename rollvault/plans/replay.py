@@ -31,6 +31,7 @@ from rollvault.plans.commands import (
 )
 from rollvault.plans.erasure import DELETIONS, blocking_keys
 from rollvault.plans.role_history import BLOCK_SIZE, ROLE_OPERATIONS, RoleHistory, with_current_roles
+from rollvault.plans.scopes import PAIR
 from rollvault.session import concurrently
 from rollvault.sources.schemas import FOREIGN_KEYS, RECORD_TABLES, Tables
 from rollvault.sources.scratch import materialize
@@ -105,8 +106,8 @@ def _settle_history(
         attempts = {}
         for operation, table in DELETIONS.items():
             attempts[table] = _judge_deletions(tables, sent, operation, removals)
-            succeeding = attempts[table].where(F.col("outcome") == DELETED)
-            removals[table] = materialize(succeeding.groupBy("row_id").agg(F.min("cmd_id").alias("deleted_by")))
+            succeeding = attempts[table].where(F.col("outcome") == DELETED).groupBy("row_id")
+            removals[table] = materialize(succeeding.agg(F.min("cmd_id").alias("deleted_by")))
         if assumed and same_rows(union_all(assumed.values()), union_all(removals.values())):
             break
 
@@ -128,7 +129,7 @@ def _with_new_marks(tables: Tables, commands: DataFrame, removals: Removals) ->
     """The tables with the marks that ``commands`` record, which need no ids to block their recorders."""
 
     def accepted(judged: DataFrame, *columns: str) -> DataFrame:
-        return judged.where(is_applied()).select(*rosters.PAIR, *columns, F.col("cmd_id").alias(ADDED_AT))
+        return judged.where(is_applied()).select(*PAIR, *columns, F.col("cmd_id").alias(ADDED_AT))
 
     live = _dated(tables, removals, "student", "course")
     enrollment = union_all([tables["enrollment"], accepted(rosters.judge_enrollments(live, commands))])
@@ -161,8 +162,8 @@ def _with_blocked(attempts: DataFrame, holders: DataFrame) -> DataFrame:
         return lookup(attempts, held, "row_id").withColumn("blocked", F.expr("NOT freed OR cmd_id < at"))
 
     # Holders come and go, so they are counted along the commands. Stored ones come first, under no id.
-    changes = F.stack(F.lit(2), ADDED_AT, F.lit(1), REMOVED_AT, -leaves.cast("int")).alias("cmd_id", "change")
-    changes = holders.select("row_id", changes).groupBy("row_id", "cmd_id").agg(F.sum("change").alias("change"))
+    events = F.stack(F.lit(2), ADDED_AT, F.lit(1), REMOVED_AT, -leaves.cast("int")).alias("cmd_id", "step")
+    changes = holders.select("row_id", events).groupBy("row_id", "cmd_id").agg(F.sum("step").alias("change"))
     timeline = materialize(union_all([attempts, changes]))
     counted = running(timeline, ["row_id"], ["cmd_id"], totals={"holders": F.col("change")})
     return counted.where(F.col("operation").isNotNull()).withColumn("blocked", F.col("holders") > 0)

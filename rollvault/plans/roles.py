@@ -34,9 +34,8 @@ def reason_requirements() -> dict[str, Column]:
 
 def submit_requests(commands: DataFrame, last_id: int) -> Effects:
     """Check ``request_role`` commands and queue the accepted ones. An account may ask repeatedly."""
-    is_upgrade = any_of(
-        (F.col("actor_role") == held) & F.col("requested_role").isin(*higher) for held, higher in UPGRADES.items()
-    )
+    held, wanted = F.col("actor_role"), F.col("requested_role")
+    is_upgrade = any_of((held == role) & wanted.isin(*higher) for role, higher in UPGRADES.items())
     outcome = first_failure(admission("request_role") | {"invalid_role": is_upgrade} | reason_requirements())
     judged = commands_of(commands, "request_role").withColumn("outcome", outcome)
     return queue_requests(assign_ids(judged, last_id))
@@ -118,5 +117,5 @@ def triage_queue(tables: Tables) -> DataFrame:
             "repeated": any_of((wanted == role) & (F.col(f"earlier_{role}") > 0) for role in requestable),
         },
         otherwise="ready",
-    )
-    return queue.select("request_id", "user_id", "requested_role", verdict.alias("verdict"), "earlier_denials")
+    ).alias("verdict")
+    return queue.select("request_id", "user_id", "requested_role", verdict, "earlier_denials")

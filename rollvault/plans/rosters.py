@@ -5,14 +5,13 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rollvault.functions.checks import ACCEPTED, all_of, first_failure
+from rollvault.functions.checks import all_of, first_failure
 from rollvault.operators.joins import lookup
 from rollvault.plans.commands import Effects, admission, assign_ids, commands_of, find, find_pair, insertion
+from rollvault.plans.scopes import PAIR
 from rollvault.policy import TA
 from rollvault.sources.schemas import Tables
 
-PAIR = ["student_id", "course_id"]
-
 
 def _find_student_and_course(tables: Tables, commands: DataFrame) -> DataFrame:
     """Add ``student_found``, ``course_found`` and ``enrolled`` for the pair that each command names."""
@@ -46,9 +45,7 @@ def enroll_students(tables: Tables, commands: DataFrame, last_id: int) -> Effect
     )
 
 
-def check_recording(
-    tables: Tables, marks: DataFrame, first_checks: Mapping[str, Column], otherwise: str | None = ACCEPTED
-) -> DataFrame:
+def check_recording(tables: Tables, marks: DataFrame, first_checks: Mapping[str, Column]) -> DataFrame:
     """Give marks, with their actors attached, an ``outcome`` under the rules for recording attendance.
 
     The student must be enrolled, and a TA must be assigned to the course. Clearance is not checked.
@@ -63,7 +60,7 @@ def check_recording(
         "ta_not_assigned": (F.col("actor_role") != TA) | F.col("assigned"),
         "not_enrolled": F.col("enrolled"),
     }
-    return marks.withColumn("outcome", first_failure(requirements, otherwise))
+    return marks.withColumn("outcome", first_failure(requirements))
 
 
 def judge_marks(tables: Tables, commands: DataFrame) -> DataFrame:

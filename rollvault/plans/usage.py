@@ -1,11 +1,11 @@
-"""How the portal is used: active accounts, the mix of operations per account, and daily activity."""
+"""How the portal is used: active accounts, frequent names, mixes of operations, and daily activity."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollvault.functions.checks import any_of
 from rollvault.functions.crypto import Key
-from rollvault.functions.text import blank_as_null, trimmed, typed_id
+from rollvault.functions.text import blank_as_null, normalized, trimmed, typed_id
 from rollvault.functions.times import day_of, week_of
 from rollvault.operators.joins import lookup
 from rollvault.plans.credentials import account_names, daily_attempts
@@ -31,6 +31,13 @@ def active_accounts(access_log: DataFrame, relative_error: float) -> DataFrame:
     )
 
 
+def frequent_names(sign_ins: DataFrame, min_share: float) -> DataFrame:
+    """The typed usernames that draw at least ``min_share`` of all attempts with a name, counted exactly."""
+    attempts = sign_ins.select("attempt_id", normalized("username").alias("username")).distinct().dropna()
+    counts = attempts.groupBy("username").agg(F.count("*").alias("attempts"))
+    return counts.where(F.col("attempts") / counts.agg(F.sum("attempts")).scalar() >= min_share)
+
+
 def operation_shares(tables: Tables, min_calls: int) -> DataFrame:
     """For each account with at least ``min_calls`` known calls, the share of each read operation in them."""
     operation = F.col("operation")

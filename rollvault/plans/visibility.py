@@ -5,182 +5,165 @@ from collections import ChainMap
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rollvault.functions.text import trimmed, typed_id
-from rollvault.operators.joins import flag_matches, lookup, union_all
-from rollvault.operators.partners import count_partners, shared_groups
-from rollvault.plans.extracts import CLEARED, accounts_with_role, student_levels, ta_courses
-from rollvault.plans.rosters import PAIR
+from rollvault.operators.joins import lookup, union_all
+from rollvault.operators.partners import count_partners
+from rollvault.plans.calls import calls_of, named_student
+from rollvault.plans.scopes import (
+    CLEARED,
+    PAIR,
+    accounts_with_role,
+    enrolled_pairs,
+    student_levels,
+    ta_courses,
+    with_ta_scope,
+)
+from rollvault.plans.visible_marks import pair_totals
 from rollvault.policy import PENDING, ROLES, STAFF, STUDENT, TA
 from rollvault.sources.schemas import Tables
 from rollvault.sources.scratch import materialize
 
-ACCESS_COUNTS = ("profiles_visible", "marks_visible", "grades_visible")
-MARK_TOTALS = {"row_count": F.sum, "present_count": F.sum, "top_attendance_id": F.max}
+PROFILES, MARKS, GRADES = ACCESS_COUNTS = ("profiles_visible", "marks_visible", "grades_visible")
 
 
-def _combined_totals() -> list[Column]:
-    return [combine(name).alias(name) for name, combine in MARK_TOTALS.items()]
-
-
-def mark_filter(clearance: Column, student_id: Column, course_id: Column, ta_user_id: Column) -> Column:
-    """Which marks a reader asks for. A null id sets no limit; a TA's id limits them to the TA's courses."""
-    return F.struct(
-        clearance.alias("clearance_level"),
-        student_id.alias("student_id"),
-        course_id.alias("course_id"),
-        ta_user_id.alias("user_id"),
-    )
-
-
-def count_visible_marks(tables: Tables, readers: DataFrame) -> DataFrame:
-    """Add the ``MARK_TOTALS`` of the marks that pass each reader's ``filter``, made by :func:`mark_filter`.
-
-    Attendance is scanned once, into totals per student and course. These are rolled up by clearance level for
-    every way of leaving the two ids open, and each distinct filter then reads a few of those totals.
-    """
-    pairs = tables["attendance"].groupBy(PAIR).agg(
-        F.count("*").alias("row_count"),
-        F.count_if("status").alias("present_count"),
-        F.max("attendance_id").alias("top_attendance_id"),
-    )
-    pairs = materialize(pairs.join(student_levels(tables), "student_id"))
-    open_ids = [PAIR, ["student_id"], ["course_id"], []]
-    totals = (
-        pairs.groupingSets([[*ids, "student_level"] for ids in open_ids], *PAIR, "student_level")
-        .agg(*_combined_totals())
-        .select(F.struct(*PAIR).alias("scope"), "student_level", *MARK_TOTALS)
-    )
-    filters = readers.select("filter").where(F.col("filter").isNotNull()).distinct().select("*", "filter.*")
-    scopes = _spell_out_ta_courses(tables, filters, pairs).withColumn("scope", F.struct(*PAIR))
-    answers = lookup(scopes, totals, "scope", "inner").where(CLEARED).groupBy("filter").agg(*_combined_totals())
-    return lookup(readers, answers, "filter").fillna(0, ["row_count", "present_count"])
-
-
-def _spell_out_ta_courses(tables: Tables, filters: DataFrame, pairs: DataFrame) -> DataFrame:
-    """Replace each TA's filter by one row for each of their courses that it can reach."""
-    assigned = ta_courses(tables).select("user_id", "course_id")
-    any_course = filters.where("user_id IS NOT NULL AND course_id IS NULL").drop("course_id")
-    one_student = any_course.where("student_id IS NOT NULL")
-    common = shared_groups(one_student, assigned, pairs.select(PAIR), "course_id")
-    return union_all(
-        [
-            filters.where("user_id IS NULL"),
-            filters.join(assigned, ["user_id", "course_id"], "left_semi"),
-            any_course.where("student_id IS NULL").join(assigned, "user_id"),
-            one_student.join(common, ["user_id", "student_id"]),
-        ]
-    )
-
-
-def _rosters(tables: Tables) -> DataFrame:
-    return tables["enrollment"].select(PAIR)
+def _sums(*columns: str) -> list[Column]:
+    return [F.sum(name).alias(name) for name in columns]
 
 
 def _accumulated(amounts: DataFrame, levels: Column, *columns: str) -> DataFrame:
     """For each staff role and level in ``amounts``, the sum of ``columns`` up to it in the order ``levels``.
 
-    A row without a role counts under both. The window sees one row per clearance level.
+    A row without a role counts under both. The window sees at most two rows per clearance level.
     """
-    sums = [F.sum(name).alias(name) for name in columns]
     roles = F.when(F.col("role").isNull(), F.lit(list(STAFF))).otherwise(F.array("role"))
-    by_level = amounts.groupBy("role", "clearance_level").agg(*sums).withColumn("role", F.explode(roles))
     up_to_level = Window.partitionBy("role").orderBy(levels)
-    totals = {name: F.sum(name).over(up_to_level) for name in columns}
-    return by_level.dropna(subset="clearance_level").withColumns(totals).distinct()
+    return (
+        amounts.dropna(subset="clearance_level")
+        .groupBy("role", "clearance_level")
+        .agg(*_sums(*columns))
+        .withColumn("role", F.explode(roles))
+        .withColumns({name: F.sum(name).over(up_to_level) for name in columns})
+        .distinct()
+    )
+
+
+def _profiles(tables: Tables) -> DataFrame:
+    return student_levels(tables).withColumn(PROFILES, F.lit(1))
 
 
 def _staff_access(tables: Tables, marks: DataFrame) -> DataFrame:
+    """All profiles and marks within the account's clearance, and all grades."""
     staff = tables["users"].where(F.col("role").isin(*STAFF)).select("user_id", "role", "clearance_level")
-    labelled = union_all([student_levels(tables).withColumn("profiles_visible", F.lit(1)), marks])
-    amounts = union_all([staff, labelled.withColumnRenamed("student_level", "clearance_level")])
-    cleared = _accumulated(amounts, F.asc("clearance_level"), "profiles_visible", "marks_visible")
+    labelled = union_all([_profiles(tables), marks]).withColumnRenamed("student_level", "clearance_level")
+    by_clearance = _accumulated(union_all([staff, labelled]), F.asc("clearance_level"), PROFILES, MARKS)
     all_grades = tables["grades"].agg(F.count("*")).scalar()
-    return lookup(staff, cleared, ["role", "clearance_level"]).withColumn("grades_visible", all_grades)
+    return lookup(staff, by_clearance, ["role", "clearance_level"]).withColumn(GRADES, all_grades)
 
 
 def _ta_access(tables: Tables, marks: DataFrame) -> DataFrame:
+    """The profiles and marks of the account's courses, within its clearance."""
     assigned = ta_courses(tables)
-    by_course = marks.groupBy("course_id", "student_level").agg(F.sum("marks_visible").alias("marks_visible"))
-    taught = count_partners(assigned, _rosters(tables).join(student_levels(tables), "student_id"), "course_id")
-    taught = taught.join(accounts_with_role(tables, TA, "clearance_level"), "user_id")
-    in_scope = [assigned.join(by_course, "course_id"), taught.withColumnRenamed("partners", "profiles_visible")]
-    return union_all(in_scope).where(CLEARED)
+    marks_by_course = marks.groupBy("course_id", "student_level").agg(*_sums(MARKS))
+    students = enrolled_pairs(tables).join(student_levels(tables), "student_id")
+    profiles = (
+        count_partners(assigned, students, "course_id")
+        .withColumnRenamed("partners", PROFILES)
+        .join(accounts_with_role(tables, TA, "clearance_level"), "user_id")
+    )
+    return union_all([assigned.join(marks_by_course, "course_id"), profiles]).where(CLEARED)
 
 
 def _student_access(tables: Tables, marks: DataFrame) -> DataFrame:
-    profiles = student_levels(tables).withColumn("profiles_visible", F.lit(1))
-    grades = tables["grades"].where("is_published").select("student_id", F.lit(1).alias("grades_visible"))
-    own = union_all([profiles, marks, grades]).groupBy("student_id").agg(
-        F.max("student_level").alias("student_level"), *[F.sum(name).alias(name) for name in ACCESS_COUNTS]
+    """The linked student's profile and marks, if within clearance, and their published grades."""
+    grades = tables["grades"].where("is_published").select("student_id", F.lit(1).alias(GRADES))
+    by_student = (
+        union_all([_profiles(tables), marks, grades])
+        .groupBy("student_id")
+        .agg(F.max("student_level").alias("student_level"), *_sums(*ACCESS_COUNTS))
     )
-    owners = lookup(accounts_with_role(tables, STUDENT, "student_id", "clearance_level"), own, "student_id")
-    labelled = ("profiles_visible", "marks_visible")
-    return owners.withColumns({name: F.when(F.expr(CLEARED), F.col(name)) for name in labelled})
+    owners = accounts_with_role(tables, STUDENT, "student_id", "clearance_level")
+    if_cleared = {name: F.when(F.expr(CLEARED), F.col(name)) for name in (PROFILES, MARKS)}
+    return lookup(owners, by_student, "student_id").withColumns(if_cleared)
 
 
 def access_review(tables: Tables) -> DataFrame:
     """For every account, how many student profiles, marks and grades it may read. Grades ignore clearance."""
-    marks = tables["attendance"].groupBy(PAIR).agg(F.count("*").alias("marks_visible"))
-    marks = materialize(marks.join(student_levels(tables), "student_id"))
-    parts = [access(tables, marks).drop("role") for access in (_staff_access, _ta_access, _student_access)]
-    sums = [F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in ACCESS_COUNTS]
-    accounts = union_all([tables["users"].select("user_id", "role"), *parts]).groupBy("user_id")
-    return accounts.agg(F.max("role").alias("role"), *sums)
+    marks = pair_totals(tables).select(*PAIR, "student_level", F.col("row_count").alias(MARKS))
+    parts = [access(tables, marks) for access in (_staff_access, _ta_access, _student_access)]
+    return (
+        union_all([tables["users"].select("user_id", "role"), *parts])
+        .groupBy("user_id")
+        .agg(F.max("role").alias("role"), *_sums(*ACCESS_COUNTS))
+        .fillna(0, list(ACCESS_COUNTS))
+    )
+
+
+def _access_under_roles(tables: Tables, accounts: DataFrame) -> DataFrame:
+    """Review accounts that appear under several roles, by treating each account and role as one account."""
+    accounts = materialize(accounts.withColumn("identity", F.struct("user_id", "role")))
+    assignments = tables["ta_course"].withColumnRenamed("ta_user_id", "user_id").join(accounts, "user_id")
+    imagined = {
+        "users": accounts.withColumn("user_id", F.col("identity")),
+        "ta_course": assignments.withColumnRenamed("identity", "ta_user_id"),
+    }
+    return access_review(ChainMap(imagined, tables)).select("user_id.*", *ACCESS_COUNTS)
 
 
 def promotion_impact(tables: Tables) -> DataFrame:
     """For each pending request for a valid role, how many more rows its approval would let the account read.
 
-    Approval keeps the account's clearance, links and TA assignments, so a gain can be smaller than the role
-    suggests, or negative. Each request is reviewed as two imagined accounts, one before and one after.
+    Approval keeps the account's clearance, links and TA assignments. So a gain can be smaller than the role
+    suggests, or negative.
     """
-    pending = tables["role_requests"].where((F.col("status") == PENDING) & F.col("requested_role").isin(*ROLES))
-    requests = pending.select("request_id", "user_id", "requested_role").join(tables["users"], "user_id")
-    either_role = F.explode(F.array("role", "requested_role")).alias("role")
-    imagined = requests.select("user_id", either_role, "clearance_level", "student_id").distinct()
-    imagined = materialize(imagined.withColumn("identity", F.struct("user_id", "role")))
-    assignments = tables["ta_course"].withColumnRenamed("ta_user_id", "user_id").join(imagined, "user_id")
-    accounts = {
-        "users": imagined.withColumn("user_id", F.col("identity")),
-        "ta_course": assignments.withColumnRenamed("identity", "ta_user_id"),
-    }
-    access = access_review(ChainMap(accounts, tables)).select("user_id.*", *ACCESS_COUNTS)
-
-    signed_roles = F.stack(F.lit(2), "role", F.lit(-1), "requested_role", F.lit(1)).alias("role", "sign")
-    compared = requests.select("request_id", "user_id", "requested_role", signed_roles)
-    gains = [F.sum(F.col("sign") * F.col(name)).alias(name.replace("visible", "gained")) for name in ACCESS_COUNTS]
-    return compared.join(access, ["user_id", "role"]).groupBy("request_id", "user_id", "requested_role").agg(*gains)
+    request = ["request_id", "user_id", "requested_role"]
+    before_and_after = F.stack(F.lit(2), "role", F.lit(-1), "requested_role", F.lit(1)).alias("role", "sign")
+    cases = (
+        tables["role_requests"]
+        .where((F.col("status") == PENDING) & F.col("requested_role").isin(*ROLES))
+        .join(tables["users"], "user_id")
+        .select(*request, "clearance_level", "student_id", before_and_after)
+    )
+    accounts = cases.select("user_id", "role", "clearance_level", "student_id").distinct()
+    counted = lookup(cases, _access_under_roles(tables, accounts), ["user_id", "role"])
+    gains = {name.replace("visible", "gained"): F.col("sign") * F.col(name) for name in ACCESS_COUNTS}
+    return counted.withColumns(gains).groupBy(request).agg(*_sums(*gains))
 
 
 def _possible_readers(tables: Tables) -> DataFrame:
     students = tables["student"].select("student_id", "clearance_level")
     staff = tables["users"].where(F.col("role").isin(*STAFF)).withColumn("partners", F.lit(1))
-    cleared = _accumulated(union_all([staff, students]), F.desc("clearance_level"), "partners")
-    cleared = cleared.groupBy("clearance_level").agg(F.sum("partners").alias("partners"))
-    assistants = count_partners(_rosters(tables), ta_courses(tables), "course_id")
-    assistants = assistants.join(student_levels(tables), "student_id").where(CLEARED)
-    readers = union_all([lookup(students, cleared, "clearance_level"), assistants])
+    staff_by_level = (
+        _accumulated(union_all([staff, students]), F.desc("clearance_level"), "partners")
+        .groupBy("clearance_level")
+        .agg(*_sums("partners"))
+    )
+    assistants = (
+        count_partners(enrolled_pairs(tables), ta_courses(tables), "course_id")
+        .join(student_levels(tables), "student_id")
+        .where(CLEARED)
+    )
+    readers = union_all([lookup(students, staff_by_level, "clearance_level"), assistants])
     return readers.groupBy("student_id").agg(F.sum("partners").alias("possible_readers"))
 
 
 def _actual_readers(tables: Tables) -> DataFrame:
-    role = F.col("role")
-    calls = tables["access_log"].where(F.col("operation") == "student_profile")
-    looks = (
-        calls.select("call_id", "user_id", "called_at", typed_id(trimmed("student_arg")).alias("student_id"))
-        .distinct()
+    staff = tables["users"].where(F.col("role").isin(*STAFF, TA)).select("user_id", "role", "clearance_level")
+    readers = (
+        calls_of(tables, "student_profile", "called_at", named_student().alias("student_id"))
         .groupBy("user_id", "student_id")
         .agg(F.count("*").alias("views"), F.max("called_at").alias("called_at"))
-        .join(tables["users"].where(role.isin(*STAFF, TA)).drop("student_id"), "user_id")
+        .join(staff, "user_id")
         .join(student_levels(tables), "student_id")
         .where(CLEARED)
     )
-    taught = shared_groups(looks.where(role == TA), ta_courses(tables), _rosters(tables), "course_id")
-    views = flag_matches(looks, taught, ["user_id", "student_id"], "teaches").where((role != TA) | F.col("teaches"))
-    return views.groupBy("student_id").agg(
-        F.count("*").alias("actual_readers"),
-        F.sum("views").alias("view_count"),
-        F.max("called_at").alias("last_viewed_at"),
+    return (
+        with_ta_scope(tables, readers)
+        .where("in_scope")
+        .groupBy("student_id")
+        .agg(
+            F.count("*").alias("actual_readers"),
+            F.sum("views").alias("view_count"),
+            F.max("called_at").alias("last_viewed_at"),
+        )
     )
 
 
@@ -197,18 +180,27 @@ def student_exposure(tables: Tables) -> DataFrame:
 
 def unused_assignments(tables: Tables) -> DataFrame:
     """TA assignments under which no mark was recorded, and the students that only they give access to."""
-    assignment = ["ta_user_id", "course_id"]
+    assignment, counts = ["ta_user_id", "course_id"], ["enrolled_students", "students_only_here"]
     assigned = (
         tables["ta_course"]
         .join(accounts_with_role(tables, TA).toDF("ta_user_id"), "ta_user_id", "left_semi")
         .groupBy(assignment)
         .agg(F.min("assign_date").alias("assigned_at"))
     )
-    marks = tables["attendance"].withColumnRenamed("recorded_by_user_id", "ta_user_id")
-    last_used = marks.groupBy(assignment).agg(F.max("date_recorded").alias("last_used_at"))
-    sizes = _rosters(tables).distinct().groupBy("course_id").agg(F.count("*").alias("enrolled_students"))
-    only_here = count_partners(assigned, _rosters(tables), "course_id").toDF(*assignment, "students_only_here")
-    unused = assigned.join(last_used, assignment, "left").where("last_used_at IS NULL OR last_used_at < assigned_at")
-    counts = ["enrolled_students", "students_only_here"]
-    counted = lookup(unused.join(only_here, assignment, "left"), sizes, "course_id").fillna(0, counts)
-    return counted.select(*assignment, "assigned_at", *counts)
+    last_used = (
+        tables["attendance"]
+        .withColumnRenamed("recorded_by_user_id", "ta_user_id")
+        .groupBy(assignment)
+        .agg(F.max("date_recorded").alias("last_used_at"))
+    )
+    students = enrolled_pairs(tables)
+    sizes = students.distinct().groupBy("course_id").agg(F.count("*").alias("enrolled_students"))
+    only_here = count_partners(assigned, students, "course_id").withColumnsRenamed(
+        {"only_group": "course_id", "partners": "students_only_here"}
+    )
+    unused = (
+        assigned.join(last_used, assignment, "left")
+        .where("last_used_at IS NULL OR last_used_at < assigned_at")
+        .join(only_here, assignment, "left")
+    )
+    return lookup(unused, sizes, "course_id").fillna(0, counts).select(*assignment, "assigned_at", *counts)

@@ -212,7 +212,8 @@ class Store(Mapping[str, DataFrame]):
     ) -> bool:
         tables = {name: self.files(name) for name in RECORD_TABLES if name in self} | self._listed()
         for name, files in staged.items():
-            tables[name] = replace(files, paths=self._paths(name) + files.paths) if name in appended else files
+            kept = self._paths(name) if name in appended else []
+            tables[name] = replace(files, paths=kept + files.paths)
         version = _Version(self.version + 1, tables, {**self.progress, **progress})
         if not version.add_to(self._versions):
             return False

@@ -15,23 +15,25 @@ AWKWARD = "awkward"
 
 
 def pytest_addoption(parser):
-    parser.addoption(
-        "--datasets",
-        default=f"{AWKWARD},sf0.01",
-        help=f"comma-separated folders of TEST_DATA_DIR, or {AWKWARD}[seed] for generated tables",
-    )
+    meaning = f"comma-separated folders of TEST_DATA_DIR, or {AWKWARD}[seed] for generated tables"
+    parser.addoption("--datasets", help=meaning)
 
 
 def pytest_generate_tests(metafunc):
     if "data" in metafunc.fixturenames:
-        metafunc.parametrize("data", metafunc.config.getoption("datasets").split(","), indirect=True)
+        usual = AWKWARD if metafunc.definition.get_closest_marker("slow") else f"{AWKWARD},sf0.01"
+        names = metafunc.config.getoption("datasets", None) or usual
+        metafunc.parametrize("data", names.split(","), indirect=True)
 
 
 @pytest.fixture(scope="session")
 def spark():
     settings = {
         "spark.sql.shuffle.partitions": "4",
-        "spark.driver.memory": "6g",
+        "spark.driver.memory": "3g",
+        # Thousands of tiny queries gain more from quick compilation than from good code.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.sql.codegen.cache.maxEntries": "5000",
         "spark.ui.showConsoleProgress": "false",
         # No result may depend on the session's time zone, so the tests use one with daylight saving.
         "spark.sql.session.timeZone": "America/New_York",

@@ -8,7 +8,7 @@ import random
 from datetime import date, datetime, timedelta
 
 from tests.support.cipher import LOST_KEY, encrypt
-from tests.support.portal import PAYLOADS
+from tests.support.portal import PAYLOADS, SENDERS
 
 NO_BREAK, WIDE = "\N{NO-BREAK SPACE}", "\N{IDEOGRAPHIC SPACE}"
 ROLES = ["Admin"] * 2 + ["Instructor"] * 3 + ["TA"] * 4 + ["Student"] * 8 + ["Guest", "ADMIN", "TA ", None]
@@ -36,7 +36,7 @@ COMMAND_WEIGHTS = {
 }
 WRONG_VALUES = ["null", "true", "1", '"7"', "7.0", "7e0", "[7]", '{"a": 7}', "9223372036854775808", '" "']
 ODD_GRADES = ["72.125", "-0.125", "999.994", "999.995", "-1000", "1e30", "1e400", "8.0125e1", "1e-400"]
-ODD_DATES = ["2003-02-30", "2004-3-7", "", " 2004-03-07", "0000-01-01", "2004-03-07T10:00", "1500-03-01", None]
+ODD_DATES = ["2003-02-30", "2004-3-7", "", " 2004-03-07", "0000-01-01", "2004-03-07T10", "1500-03-01", None]
 
 
 class _Generator:
@@ -109,16 +109,19 @@ class _Generator:
         return pairs
 
     def grade(self, number):
-        student_id, course_id = self.sometimes(0.3, (self.pick(range(3)), self.pick(range(30, 45))), self.pair())
-        value = self.sometimes(0.1, self.pick(["-1.00", "100.00", "999.99", "abc", "1000.00", ""]), None)
-        value = self.sometimes(0.08, None, self.sealed(value or f"{self.random.uniform(35, 99):.2f}"))
+        seminar = self.pick(range(3)), self.pick(range(30, 45))
+        student_id, course_id = self.sometimes(0.3, seminar, self.pair())
+        odd = self.pick(["-1.00", "100.00", "999.99", "abc", "1000.00", ""])
+        value = self.sealed(self.sometimes(0.1, odd, f"{self.random.uniform(35, 99):.2f}"))
         dates = self.moment(range(-400, 0, 45)), self.sometimes(0.3, None, self.moment([-1, 0, 1]))
-        return number, self.sealed(student_id), student_id, course_id, value, self.random.random() < 0.7, *dates
+        ids = number, self.sealed(student_id), student_id, course_id
+        return *ids, self.sometimes(0.08, None, value), self.sometimes(0.3, False, True), *dates
 
     def mark(self, number, pairs):
+        pair = self.sometimes(0.1, self.pair(), self.pick(pairs[:60]))
         recorder = self.sometimes(0.05, self.pick([None, 61, 9, 17]), self.pick(range(1, 8)))
-        when = self.moment(range(-12, 1)) + timedelta(hours=self.pick([0, 8]))
-        return number, *self.sometimes(0.1, self.pair(), self.pick(pairs[:60])), self.pick([True, False]), when, recorder
+        when = self.moment([-300, -100, *range(-10, 1)]) + timedelta(hours=self.pick([0, 8]))
+        return number, *pair, self.pick([True, False]), when, recorder
 
     def request(self, number):
         user_id = self.id_in(range(60))
@@ -139,7 +142,7 @@ class _Generator:
         full_name, email = self.contact()
         values = {
             "requested_role": self.pick(["TA", "Instructor", "Admin", " Admin\t", "admin", "Student", ""]),
-            "reason": self.sometimes(0.3, self.pick([" four ", "🙂" * 5, "z" * 255, "z" * 256]), "good reason"),
+            "reason": self.sometimes(0.3, self.pick([" four ", "🙂" * 5, "z" * 255, "z" * 256]), "I can help"),
             "full_name": full_name,
             "email": email,
             "department": self.pick(DEPARTMENTS[:7] + ["d" * 101]),
@@ -153,8 +156,8 @@ class _Generator:
         if operation == "edit_student" and actor in range(60) and self.pick([True, False]):
             fields[0] = ("student_id", json.dumps(self.users[actor][5]))
         name, wrong = self.pick(fields)[0], self.pick(WRONG_VALUES)
-        odd_fields = [fields[1:], [*fields, (name, wrong)], [(name, wrong), *fields]]
-        odd_fields += [[*fields, ("extra", f'{{"{name}": 0, "{name}": 1}}')], [*fields, (name.upper(), wrong)]]
+        extras = [(name, wrong), (name.upper(), wrong), ("extra", f'{{"{name}": 0, "{name}": 1}}')]
+        odd_fields = [fields[1:], [(name, wrong), *fields], *([*fields, extra] for extra in extras)]
         fields = self.sometimes(0.2, self.pick(odd_fields), fields)
         text = "{" + ",\n ".join(f'"{name}": {value}' for name, value in fields) + "}"
         broken = [None, "", "null", text[:-1], f"[{text}]", text + " x", f"{text},{text}", text + "]"]
@@ -162,10 +165,7 @@ class _Generator:
 
     def command(self, number):
         operation = self.random.choices(list(COMMAND_WEIGHTS), list(COMMAND_WEIGHTS.values()))[0]
-        senders = {"request_role": ("Student", "TA"), "edit_student": ("Admin", "Student"), "edit_own_profile": ()}
-        senders |= dict.fromkeys(["insert_grade", "publish_grade"], ("Admin", "Instructor"))
-        senders["record_attendance"] = ("Instructor", "TA")
-        actor = self.user_id(*senders.get(operation, ("Admin",)))
+        actor = self.user_id(*SENDERS.get(operation, ["Admin"]))
         if operation == "approve_request":
             actor = self.sometimes(0.4, self.user_id(), actor)
         logged_as = self.sometimes(0.02, self.pick([None, operation + " "]), operation)

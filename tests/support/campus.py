@@ -33,7 +33,8 @@ def account(number, role, level, student_id=None, instructor_id=None):
 
 def grade(number, student_id, course_id, value, published=True):
     dates = TERM_START, TERM_START if published else None
-    return ROW["grades"](number, encrypt(student_id), student_id, course_id, encrypt(value), published, *dates)
+    ids = number, encrypt(student_id), student_id, course_id
+    return ROW["grades"](*ids, encrypt(value), published, *dates)
 
 
 def command(number, actor, operation, **fields):

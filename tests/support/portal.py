@@ -174,7 +174,8 @@ class Portal:
             return "invalid_role"
         if not 5 <= len(reason) <= 255:
             return "reason_too_short" if len(reason) < 5 else "reason_too_long"
-        return self._insert("role_requests", actor.user_id, actor.role, requested_role, reason, "Pending", now)
+        roles = actor.role, requested_role
+        return self._insert("role_requests", actor.user_id, *roles, reason, "Pending", now)
 
     def _pending(self, request_id):
         request = self.tables["role_requests"].get(request_id)

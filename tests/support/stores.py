@@ -65,7 +65,8 @@ def stopped_before_publishing(after=0):
     def dying(folder, name, text):
         if len(published) == after:
             raise OSError("stopped by the test")
-        published.append(create_text(folder, name, text))
+        published.append(name)
+        return create_text(folder, name, text)
 
     return _stopped(dying)
 

@@ -39,11 +39,12 @@ def test_one_kind_of_deletion(spark, data, store_dir, job, operation, counts):
     assert_tables(open_store(spark, store_dir), portal, *RECORDS)
 
 
+@pytest.mark.slow
 def test_offboarding_runs_in_phases_and_only_once(spark, data, store_dir):
     portal, removed, kept = Portal(data), [], []
     for operation, table in PHASES.items():
         targets = first_attempts(portal.run(operation))
-        kept += [(table, row_id, step.outcome) for row_id, step in targets.items() if step.outcome != "deleted"]
+        kept += [(table, row_id, s.outcome) for row_id, s in targets.items() if s.outcome != "deleted"]
         removed += [(*row, operation) for row in portal.removed[len(removed) :]]
 
     deletions.offboard_records(spark, data.path, store_dir)

@@ -47,7 +47,7 @@ def test_numbers_are_consecutive_across_partitions_and_skip_unwanted_rows(spark,
 
 def test_sliced_running_values_equal_a_plain_window(spark, configure, rng):
     keys = ["hot"] * 10 + [None] * 6 + list("abcdefgh")
-    values = [(rng.choice(keys), rng.randrange(3), n, n if rng.random() < 0.01 else None) for n in range(3000)]
+    values = [(rng.choice(keys), rng.randrange(3), n, None if n % 100 else n) for n in range(3000)]
     rows = spark.createDataFrame(values, "key string, time int, id int, rare int")
     ordered = Window.partitionBy("key").orderBy("time", "id")
     earlier = ordered.rowsBetween(Window.unboundedPreceding, -1)
@@ -59,8 +59,14 @@ def test_sliced_running_values_equal_a_plain_window(spark, configure, rng):
     )
 
     configure(HOT_GROUP_SETTING, "400")
-    wanted = {"totals": {"a": F.col("rare")}, "previous": {"b": F.col("rare")}, "following": {"c": F.col("id")}}
-    result = running(rows, ["key"], ["time", "id"], **wanted)
+    result = running(
+        rows,
+        ["key"],
+        ["time", "id"],
+        totals={"total": F.col("rare")},
+        previous={"last_rare": F.col("rare")},
+        following={"next_id": F.col("id")},
+    )
     assert len(result.inputFiles()) == 7
     assert_rows(result, expected)
 

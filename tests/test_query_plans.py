@@ -60,7 +60,10 @@ def test_a_body_is_parsed_once_and_only_for_the_wanted_operation(spark, awkward,
 )
 def test_no_plan_pairs_everything_or_gathers_rows_in_one_task(spark, awkward, configure, plan_of, job):
     configure("spark.sql.autoBroadcastJoinThreshold", "-1")
-    assert not re.search("Cartesian|NestedLoop|SinglePartition|Broadcast|Python", plan_of(job(spark, awkward.path)))
+    plan = plan_of(job(spark, awkward.path))
+    assert not re.search("Cartesian|NestedLoop|Broadcast|Python", plan)
+    # Only a grand total may gather anything in one task, and then just one partial result per task.
+    assert plan.count("SinglePartition") == len(re.findall(r"Keys: \[\]\nFunctions.*partial_", plan))
 
 
 @pytest.mark.parametrize("job", [reads.staff_grade_book, releases.noisy_enrollment_counts])
@@ -89,10 +92,11 @@ def test_no_plan_shows_key_material(spark, awkward, plan_of, job):
 )
 def test_no_file_holds_a_grade_a_credential_or_a_key(spark, campus, tmp_path, configure, monkeypatch, job):
     # The grades and credentials are made up for the test, and easy to spot.
+    login = "made-up-name-4", "made-up-password-4"
     data = campus(
         grades=[grade(1, 1, 1, "617.43")],
         commands=[command(1, ADMIN_ID, "insert_grade", student_id=1, course_id=2, grade=617.43)],
-        sign_ins=[(n, minutes(0), None, "made-up-name-4", "made-up-password-4", "192.0.2.1") for n in range(10)],
+        sign_ins=[(number, minutes(0), None, *login, "192.0.2.1") for number in range(10)],
         access_log=[call(1, 4, "my_profile")],
     )
     configure("spark.sql.legacy.setCommandRejectsSparkCoreConfs", "false")

@@ -70,7 +70,7 @@ def test_a_student_reads_only_their_own_published_grades(spark, campus):
 )
 def test_attendance_scopes_and_filters(spark, campus, caller, filters, visible):
     pairs = [(1, 1), (2, 1), (3, 1), (2, 3)]
-    data = campus(attendance=[(number, *pair, True, TERM_START, None) for number, pair in enumerate(pairs, 1)])
+    data = campus(attendance=[(n, *pair, True, TERM_START, None) for n, pair in enumerate(pairs, 1)])
     marks = reads.staff_attendance_view(spark, data.path, caller=caller, **filters)
     assert [row.attendance_id for row in marks.collect()] == visible
 

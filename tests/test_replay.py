@@ -1,5 +1,7 @@
 """A replay equals applying every command one by one, however it is cut into ranges and blocks."""
 
+import pytest
+
 from rollvault import open_store
 from rollvault.jobs.writes import replay_command_log
 from tests.support.campus import ADMIN_ID, INSTRUCTOR_ID, command
@@ -7,6 +9,8 @@ from tests.support.portal import PAYLOADS, RECORDS, Portal
 from tests.support.stores import assert_tables, stopped_before_publishing
 from tests.support.tables import assert_rows
 
+pytestmark = pytest.mark.slow
+
 
 def assert_replays(spark, data, store_dir, **options):
     result, portal = replay_command_log(spark, data.path, store_dir, **options), Portal(data, live_roles=True)

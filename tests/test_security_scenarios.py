@@ -55,7 +55,8 @@ def test_grading_a_student_needs_their_clearance(spark, campus):
         command(actor, actor, "insert_grade", student_id=3, course_id=1, grade=95)
         for actor in (ADMIN_ID, INSTRUCTOR_ID)
     ]
-    outcomes = writes.ingest_grade_entries(spark, campus(student=ONE_PROTECTED_STUDENT, commands=entries).path)
+    data = campus(student=ONE_PROTECTED_STUDENT, commands=entries)
+    outcomes = writes.ingest_grade_entries(spark, data.path)
     expected = [(ADMIN_ID, "accepted"), (INSTRUCTOR_ID, "insufficient_clearance")]
     assert_rows(outcomes.select("cmd_id", "outcome"), expected)
 

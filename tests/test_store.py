@@ -31,7 +31,8 @@ def test_a_loaded_store_loses_no_row_breaks_no_rule_and_loads_again_whole(spark,
     assert_rows(loading.check_foreign_keys(spark, store_dir), [])
     repeats = loading.check_unique_keys(spark, awkward.path, store_dir).collect()
     assert not {row.table_name for row in repeats} & set(RECORDS)
-    assert_rows(loading.load_record_store(spark, store_dir), [row for row in counts if row.outcome == "loaded"])
+    loaded = [row for row in counts if row.outcome == "loaded"]
+    assert_rows(loading.load_record_store(spark, store_dir), loaded)
 
 
 def test_refusing_a_student_refuses_their_account_and_its_rows(spark, campus):
@@ -66,7 +67,7 @@ def test_account_files_of_two_layouts_become_one_table(spark, awkward, tmp_path,
 def test_an_append_writes_only_the_new_rows_and_open_readers_keep_their_version(spark, campus, store_dir):
     data = campus()
     reader, writer = open_store(spark, data.path, store_dir), open_store(spark, data.path, store_dir)
-    writer.publish(appended={"course": spark.createDataFrame([(5, "New")], "course_id int, course_name string")})
+    writer.publish(appended={"course": spark.sql("SELECT 5 AS course_id, 'New' AS course_name")})
 
     assert_rows(reader["course"], data.course)
     assert_rows(open_store(spark, store_dir)["course"], [*data.course, (5, "New", None, None, None)])

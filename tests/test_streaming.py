@@ -16,6 +16,8 @@ from tests.support.portal import RECORDS, Portal
 from tests.support.stores import assert_refusals, stopped_after_publishing, stopped_before_publishing
 from tests.support.tables import Dataset, assert_rows, average, grouped, pair_of, write_table
 
+pytestmark = pytest.mark.slow
+
 ONE_FILE_AT_A_TIME = Feed(files_per_batch=1)
 
 
@@ -67,7 +69,8 @@ def test_grade_entries(data, troubled_run):
 
     result, store = troubled_run(writes.stream_grade_entries, "commands")
     steps = Portal(data).run("insert_grade")
-    assert_rows([r[:2] + r[3:] for r in result], [(s.command.cmd_id, s.outcome, *shown(s.row)) for s in steps])
+    expected = [(step.command.cmd_id, step.outcome, *shown(step.row)) for step in steps]
+    assert_rows([row[:2] + row[3:] for row in result], expected)
     assert_fresh_ids([row.grade_id for row in result], data.grades)
     added = set(store["grades"].collect()) - set(data.grades)
     accepted = [(*row[2:], False) for row in result if row.outcome == "accepted"]

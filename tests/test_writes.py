@@ -67,7 +67,7 @@ def test_publishing(run):
     result, portal, steps = run(writes.apply_grade_publishing, ["publish_grade"], ["grades"])
     last = last_commands(steps)
     grades = portal.rows("grades")
-    assert_rows(result, [(g.grade_id, g.is_published, g.published_date, last.get(g.grade_id)) for g in grades])
+    assert_rows(result, [(g[0], g.is_published, g.published_date, last.get(g[0])) for g in grades])
 
 
 def test_grade_entry_to_transcript(spark, data, store_dir, run):
@@ -159,7 +159,8 @@ def test_a_stop_changes_nothing_and_reruns_apply_once(spark, awkward, store_dir,
 
 def test_ids_start_at_one_and_continue_over_runs_with_overlapping_logs(spark, campus, store_dir):
     def marks(*numbers):
-        sent = [command(n, TA_ID, "record_attendance", student_id=1, course_id=1, status=True) for n in numbers]
+        mark = {"student_id": 1, "course_id": 1, "status": True}
+        sent = [command(number, TA_ID, "record_attendance", **mark) for number in numbers]
         return campus(attendance=[], commands=sent).path
 
     writes.ingest_attendance_marks(spark, marks(20, 10), store_dir)
