@@ -119,12 +119,12 @@ def compact_store(
     each had.
     """
     store = open_store(spark, data_dir, store_dir)
-    scattered = {name: store.files(name) for name in store if len(store.files(name).paths) > max_folders}
-    merged = {}
-    for name, files in scattered.items():
-        if files.base_path is None:
+    merged, folders = {}, []
+    for name in store:
+        files = store.files(name)
+        if files.base_path is None and len(files.paths) > max(max_folders, 2):
             appended = store.read(replace(files, paths=files.paths[1:])).hint("rebalance")
             merged[name] = replace(files, paths=files.paths[:1] + store.stage(name, appended).paths)
+            folders.append((name, len(files.paths)))
     store.publish(merged)
-    sizes = [(name, len(scattered[name].paths)) for name in merged]
-    return spark.createDataFrame(sizes, "table_name string, folders int")
+    return spark.createDataFrame(folders, "table_name string, folders int")

@@ -30,18 +30,17 @@ class LiveTable:
         paths = store.files(self.name).paths if self.name in store else []
         return TableFiles(paths, f"{self.schema}, {_VERSION} bigint, {WITHDRAWN} boolean")
 
-    def newest(self, versions: DataFrame, parts: int) -> DataFrame:
-        """The current rows among those of ``parts`` upserts."""
-        newest = last_per_key(versions, self.keys, _VERSION) if parts > 1 else versions
+    def newest(self, versions: DataFrame) -> DataFrame:
+        """The current rows among all their versions."""
+        newest = last_per_key(versions, self.keys, _VERSION)
         return newest.where(~F.col(WITHDRAWN).eqNullSafe(True)).select(versions.columns)
 
     def read(self, store: Store, touched: DataFrame | None = None) -> DataFrame:
         """The current rows; with ``touched``, only those that match it in its columns, which are keys."""
-        files = self.files(store)
-        versions = store.read(files)
+        versions = store.read(self.files(store))
         if touched is not None:
             versions = matching(versions, touched, touched.columns)
-        return self.newest(versions, len(files.paths)).drop(_VERSION, WITHDRAWN)
+        return self.newest(versions).drop(_VERSION, WITHDRAWN)
 
     def with_stored(self, store: Store, partial: DataFrame) -> DataFrame:
         """``partial`` together with the current rows that have its keys, ready to be aggregated."""
@@ -61,5 +60,5 @@ def upsert(store: Store, changes: Mapping[LiveTable, DataFrame], progress: Mappi
         if len(files.paths) < MAX_PARTS:
             appended[table.name] = changed
         else:
-            replaced[table.name] = table.newest(stored.union(changed), len(files.paths) + 1)
+            replaced[table.name] = table.newest(stored.union(changed))
     store.publish(replaced, appended, progress=progress)

@@ -31,8 +31,6 @@ def spark():
     settings = {
         "spark.sql.shuffle.partitions": "4",
         "spark.driver.memory": "3g",
-        # Thousands of tiny queries gain more from quick compilation than from good code.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.sql.codegen.cache.maxEntries": "5000",
         "spark.ui.showConsoleProgress": "false",
         # No result may depend on the session's time zone, so the tests use one with daylight saving.

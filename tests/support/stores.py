@@ -24,7 +24,9 @@ def opened(rows, key=TABLE_KEY):
 def assert_tables(store, portal, *names):
     """The store's tables are those that applying the commands one by one has produced."""
     for name in names:
-        assert_rows(opened(store[name].collect()), opened(portal.rows(name)))
+        parts = [pq.read_table(path.removeprefix("file:")) for path in store.files(name).paths]
+        stored = [row.values() for part in parts for row in part.to_pylist()]
+        assert_rows(opened(stored), opened(portal.rows(name)))
 
 
 def assert_refusals(store, steps):

@@ -5,13 +5,14 @@ from pathlib import Path
 
 import pytest
 
-from rollvault import open_store
+from rollvault import Key, open_store
 from rollvault.catalog import equivalent_sql
+from rollvault.jobs import protection
 from rollvault.jobs import writes as batch_writes
 from rollvault.streaming import live_tables, monitors, writes
 from rollvault.streaming.runner import Feed
-from tests.support.campus import call, minutes
-from tests.support.cipher import grade_of
+from tests.support.campus import call, grade, minutes
+from tests.support.cipher import NEW_KEY, TABLE_KEY, encrypt, grade_of
 from tests.support.portal import RECORDS, Portal
 from tests.support.stores import assert_refusals, stopped_after_publishing, stopped_before_publishing
 from tests.support.tables import Dataset, assert_rows, average, grouped, pair_of, write_table
@@ -134,6 +135,20 @@ def test_a_late_call_merges_two_visits_also_across_a_compaction(spark, tmp_path,
     assert len(open_store(spark, store_dir).files("access_sessions").paths) == 1
 
 
+def test_running_averages_carry_on_after_a_key_rotation(spark, campus, store_dir):
+    def averages_after(number, value, key):
+        arriving = grade(number, 1, 1, None)._replace(grade_value_encrypted=encrypt(value, key))
+        deliver(data.path, "grades", [arriving])
+        averages = monitors.stream_safe_averages(spark, data.path, store_dir, key=Key(key))
+        return averages.select("avg_grade", "records_count")
+
+    data = campus(grades=None)
+    assert_rows(averages_after(1, "10.00", TABLE_KEY), [])
+    assert_rows(averages_after(2, "20.00", TABLE_KEY), [])
+    protection.rotate_encryption_key(spark, data.path, store_dir)
+    assert_rows(averages_after(3, "60.00", NEW_KEY), [(30, 3)])
+
+
 def test_a_stream_skips_the_commands_that_a_batch_job_has_settled(spark, awkward, store_dir):
     receipts = batch_writes.ingest_attendance_marks(spark, awkward.path, store_dir).collect()
     assert_rows(writes.stream_attendance_marks(spark, awkward.path, store_dir), receipts)
