@@ -7,16 +7,16 @@ import argparse
 import inspect
 import sys
 from collections.abc import Sequence
-from datetime import date
+from datetime import date, datetime
 from typing import Any
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from rollvault.catalog import JOBS, Job, summary
 from rollvault.plans.reads import principal_of
 from rollvault.policy import ANONYMOUS, AccessDenied, Principal
 from rollvault.session import build_session
-from rollvault.sources.store import open_store
+from rollvault.sources.store import Store, open_store
 from rollvault.streaming.runner import Feed
 
 # How a job's keyword argument of each type is read from the command line.
@@ -26,6 +26,8 @@ _OPTION_TYPES: dict[Any, dict[str, Any]] = {
     float: {"type": float},
     str: {},
     date: {"type": date.fromisoformat},
+    datetime | None: {"type": datetime.fromisoformat},
+    DataFrame: {"metavar": "PARQUET_PATH"},
     Sequence[str]: {"nargs": "+"},
 }
 
@@ -62,14 +64,18 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _option_value(option: inspect.Parameter, args: argparse.Namespace, store: Store) -> Any:
+    if option.annotation is Principal and args.as_user is not None:
+        return principal_of(store, args.as_user)
+    if option.annotation is Feed:
+        return Feed(args.checkpoint_dir, args.files_per_batch, args.interval)
+    value = getattr(args, option.name, option.default)
+    return store.spark.read.parquet(value) if option.annotation is DataFrame else value
+
+
 def _run(spark: SparkSession, args: argparse.Namespace) -> None:
     job, store = JOBS[args.job], open_store(spark, args.data_dir, args.store)
-    options = {option.name: getattr(args, option.name) for option in _options(job) if option.name in args}
-    if getattr(args, "as_user", None) is not None:
-        options["caller"] = principal_of(store, args.as_user)
-    if "interval" in args:
-        options["feed"] = Feed(args.checkpoint_dir, args.files_per_batch, args.interval)
-
+    options = {option.name: _option_value(option, args, store) for option in _options(job)}
     result = job(spark, args.data_dir, store.path, **options)
     if args.output:
         result.write.parquet(args.output)

@@ -1,18 +1,20 @@
-"""Jobs that load, check, migrate and tidy tables."""
+"""Jobs that load, import, check, migrate and tidy tables."""
 
 from collections.abc import Sequence
 from dataclasses import replace
+from datetime import UTC, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rollvault.functions.crypto import ENVIRONMENT_KEY, Key
 from rollvault.operators.joins import union_all
-from rollvault.plans import integrity, parsing, profiles
+from rollvault.plans import imports, integrity, parsing, profiles
 from rollvault.plans.integrity import LOADED, REFUSALS
 from rollvault.session import concurrently
 from rollvault.sources.schemas import FOREIGN_KEYS, RECORD_TABLES, TABLES
-from rollvault.sources.store import SplitFiles, open_store
+from rollvault.sources.store import SplitFiles, TableFiles, open_store
 
 _REJECTED = "rejected"
 
@@ -45,6 +47,38 @@ def load_record_store(spark: SparkSession, data_dir: str, store_dir: str | None
     return outcomes.groupBy("table_name", "outcome").agg(F.count("*").alias("row_count"))
 
 
+def import_records(
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    *,
+    table: str,
+    rows: DataFrame,
+    label: str,
+    key: Key = ENVIRONMENT_KEY,
+    now: datetime | None = None,
+) -> DataFrame:
+    """Add new students, courses, accounts or other records, giving them ids, defaults and encryption.
+
+    ``rows`` has a unique ``line``, which orders the ids, and protected columns in the clear, as in ``phone``.
+    Dates that are left out become ``now``, in UTC. A store takes each ``label`` once, so reruns add nothing.
+    Returns each line's outcome and its record without ciphertext, which are kept as ``import_<label>``.
+    """
+    store, report = open_store(spark, data_dir, store_dir), f"import_{label}"
+    if report not in store:
+        now = now or datetime.now(UTC).replace(tzinfo=None)
+        # A new store starts with all its record tables, empty.
+        if missing := {name: TableFiles([], t.ddl) for name, t in RECORD_TABLES.items() if name not in store}:
+            store.publish(missing)
+        records, last_id = imports.new_records(store, table, rows, key, store.last_id(table), now)
+        store.publish(
+            replaced={report: records.drop(*RECORD_TABLES[table].encrypted_columns)},
+            appended={table: records.where(F.col("outcome") == LOADED)},
+            last_ids={table: last_id},
+        )
+    return store[report]
+
+
 def check_row_rules(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """List every null in a required column, over-long text and value outside its list."""
     store = open_store(spark, data_dir, store_dir)

@@ -37,37 +37,41 @@ def examples(tables: Tables, key: Key, cutoff: date) -> DataFrame:
         (key.decrypt_grade() < PASS_MARK).alias("label"),
     )
     pairs = materialize(pairs).where(F.col("label").isNotNull())
-    rows = _with_absences(pairs, tables["attendance"])
+    rows = _with_course_absence(pairs, tables["attendance"])
+    rows = _with_overall_absence(rows, pairs, tables["attendance"])
     rows = _with_failure_rate(rows, pairs.where("training"), "student_id", "student_failures")
     rows = _with_failure_rate(rows, pairs.where("training"), "course_id", "course_failures")
     return rows.select(*PAIR, "training", "label", *FEATURES).fillna(0.0, list(FEATURES))
 
 
-def _with_absences(pairs: DataFrame, attendance: DataFrame) -> DataFrame:
-    absent = ~F.col("status")
-    in_course = (
+def _with_course_absence(pairs: DataFrame, attendance: DataFrame) -> DataFrame:
+    """The share of absences among the pair's marks from before its grade."""
+    shares = (
         attendance.join(pairs, PAIR)
         .where(F.col("date_recorded") < F.col("date_entered"))
         .groupBy(PAIR)
-        .agg(F.avg(absent.cast("double")).alias("course_absence"))
+        .agg(F.avg((~F.col("status")).cast("double")).alias("course_absence"))
     )
-    # A student's marks are summed per day first, so the window sees one row per calendar day at most.
-    pairs = pairs.withColumn("day", day_of("date_entered"))
-    marks = attendance.withColumn("day", day_of("date_recorded"))
-    days = (
-        union_all([marks, pairs.select("student_id", "day", "label")])
-        .groupBy("student_id", "day")
-        .agg(
-            F.count("status").alias("marks"),
-            F.count_if(absent).alias("absences"),
-            F.count("label").alias("examples"),
-        )
+    never_marked = F.col("course_absence").isNull().cast("double")
+    return pairs.join(shares, PAIR, "left").withColumn("never_marked", never_marked)
+
+
+def _with_overall_absence(rows: DataFrame, pairs: DataFrame, attendance: DataFrame) -> DataFrame:
+    """The student's share of absences in all courses, in the months before that of the grade.
+
+    Marks are summed per month first, so the window sees few rows however many marks a student has.
+    """
+    entered_in = F.trunc(day_of("date_entered"), "month").alias("month")
+    marks = attendance.withColumn("month", F.trunc(day_of("date_recorded"), "month"))
+    months = (
+        union_all([marks, pairs.select("student_id", entered_in)])
+        .groupBy("student_id", "month")
+        .agg(F.count("status").alias("marks"), F.count_if(~F.col("status")).alias("absences"))
     )
-    earlier = Window.partitionBy("student_id").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = Window.partitionBy("student_id").orderBy("month").rowsBetween(Window.unboundedPreceding, -1)
     share = F.try_divide(F.sum("absences").over(earlier), F.sum("marks").over(earlier))
-    overall = days.withColumn("overall_absence", share).where("examples > 0")
-    rows = lookup(pairs.join(in_course, PAIR, "left"), overall, ["student_id", "day"])
-    return rows.withColumn("never_marked", F.col("course_absence").isNull().cast("double"))
+    shares = months.select("student_id", "month", share.alias("overall_absence"))
+    return lookup(rows.select("*", entered_in), shares, ["student_id", "month"])
 
 
 def _with_failure_rate(rows: DataFrame, training: DataFrame, key: str, name: str) -> DataFrame:

@@ -1,10 +1,14 @@
 """The command line."""
 
+import re
+from pathlib import Path
+
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
 from rollvault import cli
-from rollvault.catalog import JOBS
+from rollvault.catalog import JOBS, summary
 from tests.support.campus import TA_ID
 
 
@@ -20,6 +24,19 @@ def test_every_job_has_help(capsys):
     assert "--min-rows" in capsys.readouterr().out
 
 
+def test_the_job_list_in_the_docs_is_current():
+    text = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text(encoding="utf-8")
+    listed = re.findall(r"^\| `(\w+)` \| (.*) \|$", text, re.MULTILINE)
+    assert listed == [(name, summary(job).replace("``", "`")) for name, job in JOBS.items()]
+
+
+def test_rows_to_import_are_read_from_parquet(campus, tmp_path, capsys):
+    pq.write_table(pa.table({"line": [1], "course_name": ["Seminar"]}), tmp_path / "new.parquet")
+    options = ["--table", "course", "--rows", str(tmp_path / "new.parquet"), "--label", "spring"]
+    assert cli.main(["import_records", campus().path, *options]) == 0
+    assert re.search(r"loaded\| +5\| +Seminar", capsys.readouterr().out)
+
+
 def test_options_reach_the_job_and_the_result_is_written(campus, tmp_path, store_dir, capsys):
     output = str(tmp_path / "averages")
     options = ["--store", store_dir, "--min-rows", "1", "--output", output]

@@ -12,9 +12,9 @@ from rollvault.jobs import loading
 from rollvault.sources.folders import shared_folder
 from rollvault.sources.scratch import materialize, scratch_scope
 from rollvault.sources.store import PublishConflict
-from tests.support.campus import student
+from tests.support.campus import LOG_START, TA_ID, student
 from tests.support.portal import RECORDS
-from tests.support.stores import stopped_before_publishing
+from tests.support.stores import opened, stopped_before_publishing
 from tests.support.tables import assert_rows
 
 
@@ -42,6 +42,40 @@ def test_refusing_a_student_refuses_their_account_and_its_rows(spark, campus):
     assert_rows(refused, [("student", "bad_value", 1), *((name, "orphan", n) for name, n in orphans.items())])
 
 
+def test_imported_students_get_ids_in_order_and_are_encrypted_once(spark, campus, store_dir):
+    # The names and phone numbers are made up for the test.
+    offered = [(30, "Late", "l", "0300", 2), (20, None, "n", "0200", 2), (10, "Early", "e", None, 3)]
+    rows = spark.createDataFrame(offered, ["line", "full_name", "email", "phone", "clearance_level"])
+    data = campus()
+    for _ in range(2):
+        result = loading.import_records(spark, data.path, store_dir, table="student", rows=rows, label="a")
+
+    outcomes = result.select("line", "outcome", "student_id")
+    assert_rows(outcomes, [(10, "loaded", 6), (20, "bad_value", None), (30, "loaded", 7)])
+    added = opened(open_store(spark, store_dir)["student"].where("student_id > 5").collect())
+    assert_rows([row[:5] for row in added], [(6, "6", "Early", "e", None), (7, "7", "Late", "l", "0300")])
+
+
+def test_imported_assignments_get_a_date_and_keep_the_key_rules(spark, campus):
+    offered = [(1, TA_ID, 1), (2, TA_ID, 3), (3, TA_ID, 3), (4, TA_ID, 99), (5, None, 4)]
+    rows = spark.createDataFrame(offered, ["line", "ta_user_id", "course_id"])
+    data = campus()
+    result = loading.import_records(spark, data.path, table="ta_course", rows=rows, label="a", now=LOG_START)
+    outcomes = ["duplicate_key", "loaded", "duplicate_key", "orphan", "bad_value"]
+    assert_rows(result.select("line", "outcome"), enumerate(outcomes, 1))
+    assert_rows(result.where("line = 2").select("assignment_id", "assign_date"), [(3, LOG_START)])
+
+
+def test_a_store_can_be_built_from_nothing_by_imports(spark, store_dir):
+    # The credentials are made up for the test.
+    account = "SELECT 1 line, 'made-up-name' username, 'made-up' password, 'Admin' role, 5 clearance_level"
+    request = "SELECT 1 line, 1 user_id, 'TA' `current_role`, 'Admin' requested_role, 'to help' reason"
+    for table, rows in (("users", spark.sql(account)), ("role_requests", spark.sql(request))):
+        result = loading.import_records(spark, store_dir, store_dir, table=table, rows=rows, label=table)
+    assert_rows(result.select("outcome", "request_id", "status"), [("loaded", 1, "Pending")])
+    assert opened(open_store(spark, store_dir)["users"].collect())[0][:3] == (1, "made-up-name", "made-up")
+
+
 def test_migration_adds_the_profile_columns_and_then_has_nothing_to_do(spark, campus, store_dir):
     data = campus()
     accounts, file = data.users, f"{data.path}/users.parquet"

@@ -1,6 +1,8 @@
 """Streams give one result, whatever the batch boundaries, the order of arrival and the restarts."""
 
 import random
+import time
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -11,7 +13,7 @@ from rollvault.jobs import protection
 from rollvault.jobs import writes as batch_writes
 from rollvault.streaming import live_tables, monitors, writes
 from rollvault.streaming.runner import Feed
-from tests.support.campus import call, grade, minutes
+from tests.support.campus import ADMIN_ID, call, command, grade, minutes
 from tests.support.cipher import NEW_KEY, TABLE_KEY, encrypt, grade_of
 from tests.support.portal import RECORDS, Portal
 from tests.support.stores import assert_refusals, stopped_after_publishing, stopped_before_publishing
@@ -25,7 +27,8 @@ ONE_FILE_AT_A_TIME = Feed(files_per_batch=1)
 def deliver(folder, table, rows):
     source = Path(folder) / f"{table}.parquet"
     source.mkdir(exist_ok=True)
-    write_table(source / f"delivery-{len(list(source.iterdir()))}.parquet", table, rows)
+    write_table(source / "_arriving", table, rows)
+    (source / "_arriving").rename(source / f"delivery-{len(list(source.iterdir()))}.parquet")
 
 
 @pytest.fixture
@@ -149,6 +152,31 @@ def test_running_averages_carry_on_after_a_key_rotation(spark, campus, store_dir
     assert_rows(averages_after(3, "60.00", NEW_KEY), [(30, 3)])
 
 
+def test_two_streams_keep_running_side_by_side_on_one_store(spark, campus, store_dir):
+    def wait_for_version(number):
+        deadline = time.monotonic() + 300
+        while open_store(spark, store_dir, store_dir).version < number:
+            assert time.monotonic() < deadline and not any(run.done() for run in runs)
+            time.sleep(0.2)
+
+    data, pair = campus(commands=None), {"student_id": 1, "course_id": 1}
+    deliver(data.path, "commands", [])
+    jobs, feed = (writes.stream_attendance_marks, writes.stream_grade_entries), Feed(interval="1 second")
+    with ThreadPoolExecutor() as pool:
+        runs = [pool.submit(job, spark, data.path, store_dir, feed=feed) for job in jobs]
+        try:
+            wait_for_version(2)
+            mark = command(1, ADMIN_ID, "record_attendance", **pair, status=True)
+            deliver(data.path, "commands", [mark, command(2, ADMIN_ID, "insert_grade", **pair, grade=50)])
+            wait_for_version(4)
+        finally:
+            for query in spark.streams.active:
+                query.processAllAvailable()
+                query.stop()
+    assert [run.result().first()[:3] for run in runs] == [(1, "accepted", 4), (2, "accepted", 5)]
+    assert open_store(spark, store_dir)["applied_commands"].count() == 2
+
+
 def test_a_stream_skips_the_commands_that_a_batch_job_has_settled(spark, awkward, store_dir):
     receipts = batch_writes.ingest_attendance_marks(spark, awkward.path, store_dir).collect()
     assert_rows(writes.stream_attendance_marks(spark, awkward.path, store_dir), receipts)
