@@ -8,11 +8,13 @@ from rollvault.policy import ROLES
 
 # The daily counts that speak for each kind of misuse.
 PATTERNS = {
-    "scraping": ("calls", "students_named", "night_calls"),
+    "scraping": ("students_named",),
     "probing": ("denied_calls", "junk_arguments"),
     "stolen_session": ("stale_calls", "failed_sign_ins", "addresses"),
 }
-SIGNALS = [name for signals in PATTERNS.values() for name in signals]
+# These rise with every kind, so they add to the score without naming the pattern.
+VOLUME = ("calls", "night_calls")
+SIGNALS = [*VOLUME, *(name for signals in PATTERNS.values() for name in signals)]
 
 _OTHER_ROLES = "other"
 # In a normal distribution this quantile lies one standard deviation above the median.
@@ -40,7 +42,7 @@ def role_baselines(activity: DataFrame) -> DataFrame:
 
 
 def rank_days(activity: DataFrame, baselines: DataFrame) -> DataFrame:
-    """Add a ``score``, the ``pattern`` that contributes most to it, and a ``rank``, oddest day first."""
+    """Add a ``score``, the ``pattern`` that fits best, if any does, and a ``rank``, oddest day first."""
 
     def squared_excess(name: str) -> Column:
         deviations = (F.log1p(name) - F.col(f"{name}_usual")) / F.col(f"{name}_spread")
@@ -56,7 +58,7 @@ def rank_days(activity: DataFrame, baselines: DataFrame) -> DataFrame:
         "role",
         "day",
         *SIGNALS,
-        F.round(F.sqrt(sum(map(F.col, PATTERNS))), 6).alias("score"),
+        F.round(F.sqrt(sum(map(squared_excess, SIGNALS))), 6).alias("score"),
         F.when(strongest["excess"] > 0, strongest["name"]).alias("pattern"),
     )
     return number_rows(scored, [F.desc("score"), "user_id", "day"], "rank").rows

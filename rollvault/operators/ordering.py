@@ -96,7 +96,7 @@ def running(
     previous: Mapping[str, Column] | None = None,
     following: Mapping[str, Column] | None = None,
 ) -> DataFrame:
-    """Add running values within each group of ``keys``, in ascending ``order``.
+    """Add running values within each group of ``keys``, in ascending ``order``, which has no large ties.
 
     Args:
         totals: Sums over the earlier rows, 0 for the first row.

@@ -133,9 +133,9 @@ def _encryption_at_rest(tables: Tables, key: Key) -> DataFrame:
     values = stored_ciphertexts(tables).where(F.col("value").isNotNull())
     whole = values.where(F.length("value") >= NONCE_BYTES + TAG_BYTES)
     nonces = whole.groupBy(F.substring("value", 1, NONCE_BYTES)).count()
-    everything = F.lit(True)
+    everything, printable = F.lit(True), F.col("value").cast("string").rlike(r"\A\p{Print}+\z")
     return _tally(
         values,
-        no_value_is_clear_text=(everything, ~F.col("value").cast("string").rlike(r"\A\p{Print}+\z")),
+        nothing_looks_like_clear_text=(everything, ~printable),
         the_key_reads_every_value=(everything, key.decrypt("value").isNotNull()),
     ).union(_tally(nonces, no_nonce_is_used_twice=(everything, F.col("count") == 1)))

@@ -121,7 +121,7 @@ def calls_without_sign_in(tables: Tables, key: Key, max_age_hours: int) -> DataF
     attempts = _typed(tables["sign_ins"]).select(login, F.col("attempted_at").alias("at"))
     is_attempt = F.col("call_id").isNull()
     timeline = running(
-        materialize(union_all([calls.distinct().join(members, "user_id"), attempts])),
+        materialize(union_all([calls.distinct().join(members, "user_id"), attempts.distinct()])),
         ["login"],
         ["at", "call_id"],
         previous={"last_sign_in_at": F.when(is_attempt & F.col("login").isNotNull(), F.col("at"))},

@@ -113,5 +113,5 @@ def classify(log: DataFrame) -> DataFrame:
     )
     parsed = F.col("outcome") == PARSED
     kept = {name: F.when(parsed, F.col(name)) for name in FIELDS} | {"body": F.when(~parsed, F.col("body"))}
-    commands = _read_fields(log, FIELDS).withColumn("outcome", outcome).withColumns(kept)
-    return commands.drop("_object", "well_typed").distinct()
+    commands = _read_fields(log.distinct(), FIELDS).withColumn("outcome", outcome)
+    return commands.withColumns(kept).drop("_object", "well_typed")

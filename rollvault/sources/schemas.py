@@ -48,12 +48,8 @@ class Table:
     def conform(self, rows: DataFrame) -> DataFrame:
         """Give ``rows`` exactly the declared columns; those it lacks are added as null."""
         present = set(rows.columns)
-        return rows.select(
-            [
-                (F.col(f.name) if f.name in present else F.lit(None)).cast(f.data_type).alias(f.name)
-                for f in self.fields
-            ]
-        )
+        values = {f: f"`{f.name}`" if f.name in present else "NULL" for f in self.fields}
+        return rows.selectExpr([f"CAST({value} AS {f.data_type}) `{f.name}`" for f, value in values.items()])
 
 
 @dataclass(frozen=True)

@@ -11,7 +11,7 @@ from rollvault.plans.releases import exact_average, grade_totals, summed_grade_t
 from rollvault.policy import MIN_GROUP_SIZE, READ_PERMISSIONS, ROLES, SECRET_READS
 from rollvault.sources.store import open_store
 from rollvault.streaming.live_tables import WITHDRAWN, LiveTable, upsert
-from rollvault.streaming.runner import CATCH_UP, Batch, Feed
+from rollvault.streaming.runner import CATCH_UP, Batch, Feed, thin_out_copies
 
 GRADE_TOTALS = LiveTable(
     "course_grade_totals",
@@ -103,6 +103,7 @@ def stream_sign_in_bursts(
         .withColumn("window_start", F.window("attempted_at", window, slide)["start"])
         .select(*SIGN_IN_BURSTS.keys, F.inline(F.array(attempt, name)))
         .where("client_addr IS NOT NULL AND fact IS NOT NULL")
+        .transform(thin_out_copies)
         .dropDuplicates()
         .groupBy(*SIGN_IN_BURSTS.keys)
         .agg(F.count_if(~F.col("is_name")).alias("attempts"), F.count_if("is_name").alias("distinct_names"))
@@ -115,6 +116,11 @@ def stream_sign_in_bursts(
     return SIGN_IN_BURSTS.read(store)
 
 
+def _distinct_calls(log: DataFrame) -> DataFrame:
+    calls = log.select("call_id", "called_at", "user_id", "operation")
+    return thin_out_copies(calls).dropDuplicates(["call_id"])
+
+
 def _denials_under(role: str | None) -> Column:
     """An aggregate: how many of a group's calls ``role`` may not make, and the first of them."""
     allowed = [operation for operation, roles in READ_PERMISSIONS.items() if role in roles]
@@ -132,9 +138,7 @@ def stream_denied_calls(
     """
     store = open_store(spark, data_dir, store_dir)
     hours = (
-        feed.read(spark, data_dir, "access_log")
-        .select("call_id", "called_at", "user_id", "operation")
-        .dropDuplicates(["call_id"])
+        _distinct_calls(feed.read(spark, data_dir, "access_log"))
         .groupBy("user_id", F.window("called_at", "1 hour")["start"].alias("hour_start"))
         .agg(F.count("*").alias("calls"), F.array(*map(_denials_under, (None, *ROLES))).alias("by_role"))
     )
@@ -177,8 +181,7 @@ def stream_access_sessions(
         upsert(store, {ACCESS_SESSIONS: _session_changes(stored, batch.rows, gap_minutes)}, batch.progress)
 
     calls = feed.read(spark, data_dir, "access_log").where(F.col("user_id").isNotNull())
-    calls = calls.select("call_id", "called_at", "user_id", "operation").dropDuplicates(["call_id"])
-    feed.run(store, "access_sessions", calls, merge, prepare=to_spans)
+    feed.run(store, "access_sessions", _distinct_calls(calls), merge, prepare=to_spans)
     return ACCESS_SESSIONS.read(store)
 
 

@@ -1,9 +1,10 @@
 """Reading a table as a stream and handing its micro-batches to a job."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from typing import Any, NamedTuple
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from rollvault.session import STREAM_SETTINGS, apply_defaults
@@ -12,6 +13,21 @@ from rollvault.sources.scratch import materialize, scratch_scope
 from rollvault.sources.store import Store
 
 
+def thin_out_copies(stream: DataFrame) -> DataFrame:
+    """Merge equal rows within each Arrow batch, ahead of a ``dropDuplicates``.
+
+    On a stream that operator does not combine before its shuffle, so all deliveries of a row that is repeated
+    very often would otherwise go to one task.
+    """
+
+    def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = pa.Table.from_batches([batch]).group_by(batch.schema.names, use_threads=False)
+            yield from rows.aggregate([]).to_batches()
+
+    return stream.mapInArrow(distinct, stream.schema)
+
+
 class Batch(NamedTuple):
     """A micro-batch, and the note that marks it as finished if it is published along with its results."""
 

@@ -16,7 +16,7 @@ from rollvault.sources.schemas import Tables
 from rollvault.sources.scratch import materialize
 from rollvault.sources.store import open_store
 from rollvault.streaming.live_tables import LiveTable, upsert
-from rollvault.streaming.runner import CATCH_UP, Batch, Feed
+from rollvault.streaming.runner import CATCH_UP, Batch, Feed, thin_out_copies
 
 PUBLICATION_STATE = LiveTable(
     "publication_state",
@@ -133,7 +133,8 @@ def stream_publish_state(
         refused = judged.where(~is_applied())
         upsert(store, {PUBLICATION_STATE: states, REFUSED_PUBLISHING: refused}, batch.progress)
 
-    feed.run(store, "publish_state", parse(feed.read(spark, data_dir, "commands"), "publish_grade"), update)
+    log = feed.read(spark, data_dir, "commands").where(F.col("operation") == "publish_grade")
+    feed.run(store, "publish_state", parse(thin_out_copies(log), "publish_grade"), update)
     return PUBLICATION_STATE.read(store)
 
 

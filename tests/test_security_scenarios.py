@@ -98,7 +98,7 @@ def test_the_control_suite_finds_clear_text_and_a_repeated_nonce(spark, campus):
     first = student(1)
     students = [first, student(2, phone_encrypted=first.phone_encrypted), student(3, phone_encrypted=b"0123")]
     assert failed_checks(protection.security_control_suite(spark, campus(student=students).path)) == {
-        "no_value_is_clear_text": 1,
+        "nothing_looks_like_clear_text": 1,
         "the_key_reads_every_value": 1,
         "no_nonce_is_used_twice": 1,
     }
@@ -115,7 +115,7 @@ def test_dirty_rows_fail_only_the_checks_on_stored_values(spark, data):
     nonces = Counter(value[:12] for value in values if len(value) >= 28)
     expected = Counter(
         accounts_hold_a_known_role=sum(user.role not in ROLES for user in data.users),
-        no_value_is_clear_text=sum(bool(re.fullmatch(b"[ -~]+", value)) for value in values),
+        nothing_looks_like_clear_text=sum(bool(re.fullmatch(b"[ -~]+", value)) for value in values),
         the_key_reads_every_value=sum(decrypt(value) is None for value in values),
         no_nonce_is_used_twice=sum(count > 1 for count in nonces.values()),
     )
