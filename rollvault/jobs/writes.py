@@ -211,6 +211,6 @@ def _id_ranges(log: DataFrame, size: int) -> list[Column]:
     if ranges <= 1:
         return [F.lit(True)] * ranges
     quantiles = F.percentile_approx("cmd_id", [index / ranges for index in range(1, ranges)])
-    reached = [F.col("cmd_id") >= cut for cut in sorted(set(log.agg(quantiles).first()[0]))]
-    starts, ends = [F.lit(True), *reached], [*reached, F.lit(False)]
+    beyond = [F.col("cmd_id") > cut for cut in sorted(set(log.agg(quantiles).first()[0]))]
+    starts, ends = [F.lit(True), *beyond], [*beyond, F.lit(False)]
     return [start & ~end for start, end in zip(starts, ends, strict=True)]

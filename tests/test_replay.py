@@ -3,10 +3,12 @@
 import pytest
 
 from rollvault import open_store
+from rollvault.jobs import journal
 from rollvault.jobs.writes import replay_command_log
+from rollvault.plans.role_history import ROLE_OPERATIONS
 from tests.support.campus import ADMIN_ID, INSTRUCTOR_ID, command
 from tests.support.portal import PAYLOADS, RECORDS, Portal
-from tests.support.stores import assert_tables, stopped_before_publishing
+from tests.support.stores import assert_tables, stopped_after_publishing
 from tests.support.tables import assert_rows
 
 pytestmark = pytest.mark.slow
@@ -20,19 +22,13 @@ def assert_replays(spark, data, store_dir, **options):
     return [step.outcome for step in steps]
 
 
-def test_replay_matches_one_by_one(spark, data, store_dir):
-    assert_replays(spark, data, store_dir)
+def test_a_replay_in_several_blocks_matches_one_by_one(spark, data, store_dir):
+    role_commands = sum(sent.operation in ROLE_OPERATIONS for sent in data.commands)
+    assert_replays(spark, data, store_dir, block_size=role_commands // 3 + 1)
 
 
-def test_a_stopped_replay_in_small_blocks_resumes_to_the_same_tables(spark, awkward, store_dir):
-    options = {"batch_size": 700, "block_size": 60}
-    with stopped_before_publishing(after=1):
-        replay_command_log(spark, awkward.path, store_dir, **options)
-    assert open_store(spark, awkward.path, store_dir).version == 1
-    assert_replays(spark, awkward, store_dir, **options)
-
-
-def test_role_changes_and_deletions_count_from_the_next_command(spark, campus, store_dir):
+def test_changes_count_from_the_next_command_and_a_stopped_replay_resumes(spark, campus, store_dir):
+    request = {"requested_role": "TA", "reason": "to help out"}
     mark = {"student_id": 2, "course_id": 4, "status": True}
     story = [
         (4, "delete_user", {"user_id": 5}, "role_denied"),
@@ -52,5 +48,15 @@ def test_role_changes_and_deletions_count_from_the_next_command(spark, campus, s
         (4, "delete_course", {"course_id": 1}, "role_denied"),
         (ADMIN_ID, "delete_user", {"user_id": 4}, "not_found"),
     ]
+    # A second range as long as the first. Its requests must not reuse the id that went with account 4.
+    story += [(7, "request_role", request, "accepted")] * (len(story) - 2) + [
+        (ADMIN_ID, "approve_request", {"request_id": 1}, "not_pending"),
+        (ADMIN_ID, "approve_request", {"request_id": 2}, "approved"),
+    ]
     sent = [command(number, actor, name, **fields) for number, (actor, name, fields, _) in enumerate(story)]
-    assert assert_replays(spark, campus(commands=sent), store_dir) == [outcome for *_, outcome in story]
+    data, half = campus(commands=sent), len(sent) // 2
+
+    with stopped_after_publishing():
+        replay_command_log(spark, data.path, store_dir, batch_size=half)
+    assert journal.settled(open_store(spark, store_dir), *PAYLOADS).count() == half
+    assert assert_replays(spark, data, store_dir, batch_size=half) == [outcome for *_, outcome in story]

@@ -12,7 +12,7 @@ from rollvault.catalog import equivalent_sql
 from rollvault.jobs import protection
 from rollvault.jobs import writes as batch_writes
 from rollvault.streaming import live_tables, monitors, writes
-from rollvault.streaming.runner import Feed
+from rollvault.streaming.runner import Feed, thin_out_copies
 from tests.support.campus import ADMIN_ID, call, command, grade, minutes
 from tests.support.cipher import NEW_KEY, TABLE_KEY, encrypt, grade_of
 from tests.support.portal import RECORDS, Portal
@@ -125,6 +125,11 @@ def test_monitors(data, troubled_run, job, table):
     assert_rows(troubled_run(job, table)[0], data.query(equivalent_sql(job))[1])
 
 
+def test_copies_are_thinned_out_before_the_shuffle_and_nulls_stay(spark):
+    rows = spark.range(0, 9000, 1, 2).selectExpr("nullif(id % 3, 0) AS id", "'same' AS text")
+    assert_rows(thin_out_copies(rows), [(None, "same"), (1, "same"), (2, "same")] * 2)
+
+
 def test_a_late_call_merges_two_visits_also_across_a_compaction(spark, tmp_path, store_dir, monkeypatch):
     def visits_after(*times):
         deliver(tmp_path, "access_log", [call(at, 4, "view_grades", at) for at in times])
