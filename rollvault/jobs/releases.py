@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from rollvault.functions.crypto import ENVIRONMENT_KEY, ENVIRONMENT_SECRET, Key, Secret
-from rollvault.plans import inference, releases
+from rollvault.plans import inference, releases, subtraction
 from rollvault.policy import INSTRUCTOR, MIN_GROUP_SIZE, STUDENT, USUAL_CLEARANCE
 from rollvault.sources.store import open_store
 
@@ -114,7 +114,7 @@ def recoverable_unpublished_grades(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, *, min_rows: int = MIN_GROUP_SIZE
 ) -> DataFrame:
     """Find the unpublished grades that subtraction would reveal from averages per course and per student."""
-    return inference.recoverable_grades(open_store(spark, data_dir, store_dir)["grades"], min_rows)
+    return subtraction.recoverable_grades(open_store(spark, data_dir, store_dir)["grades"], min_rows)
 
 
 def overlapping_course_rosters(

@@ -1,6 +1,8 @@
 """Walks through chains and clusters in a number of passes that grows with the logarithm of their size."""
 
 from collections.abc import Sequence
+from itertools import count
+from math import inf
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,15 +13,16 @@ from rollvault.sources.scratch import materialize
 _JUMPS_PER_PASS = 3
 
 
-def find_roots(forest: DataFrame, summed: Sequence[str] = ()) -> DataFrame:
+def find_roots(forest: DataFrame, summed: Sequence[str] = (), reach: float = inf) -> DataFrame:
     """Replace each ``node``'s ``parent`` by its root: the first ancestor that has no row of its own.
 
     Columns in ``summed`` are added up along the way. Every pass multiplies the distance that a pointer spans
-    by four. The pointers must not form a cycle.
+    by four. If the pointers may form cycles, set ``reach``: nodes further than that from a root may then be
+    left pointing at some other ancestor.
     """
     columns = forest.columns
     above = F.col("_above")
-    while True:
+    for passes in count(1):
         steps = forest.select(F.col("node").alias("parent"), F.struct("parent", *summed).alias("_above"))
         for _ in range(_JUMPS_PER_PASS):
             forest = lookup(forest.select(columns), steps, "parent").withColumns(
@@ -27,7 +30,7 @@ def find_roots(forest: DataFrame, summed: Sequence[str] = ()) -> DataFrame:
                 | {name: F.col(name) + F.coalesce(above[name], F.lit(0)) for name in summed}
             )
         forest = materialize(forest.select(*columns, above.isNotNull().alias("_climbing")))
-        if forest.where("_climbing").isEmpty():
+        if (_JUMPS_PER_PASS + 1) ** passes >= reach or forest.where("_climbing").isEmpty():
             return forest.select(columns)
 
 

@@ -1,23 +1,18 @@
 """What a reader could infer about single grades from statistics that pass the size threshold."""
 
-from itertools import count
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rollvault.functions.times import day_of
-from rollvault.operators.joins import union_all
 from rollvault.operators.similarity import similar_sets
-from rollvault.sources.scratch import materialize
-
-_SUBTRACTIONS_PER_WRITE = 4
 
 
 def _has_value() -> Column:
     return F.col("grade_value_encrypted").isNotNull()
 
 
-def _is_secret() -> Column:
+def is_secret() -> Column:
+    """Whether a grades row has a value that has not been published."""
     return _has_value() & ~F.col("is_published")
 
 
@@ -30,7 +25,7 @@ def thin_averages(grades: DataFrame, min_rows: int) -> DataFrame:
     courses = grades.groupBy("course_id").agg(
         F.count("*").alias("records_count"),
         _graded_students().alias("student_count"),
-        F.count_if(_is_secret()).alias("unpublished_count"),
+        F.count_if(is_secret()).alias("unpublished_count"),
     )
     released = courses.where(F.col("records_count") >= min_rows)
     return released.where(F.col("student_count").between(1, min_rows - 1))
@@ -61,77 +56,3 @@ def similar_rosters(enrollment: DataFrame, min_similarity: float, min_students:
         (either - shared).alias("differing_students"),
         (shared / either).alias("similarity"),
     )
-
-
-def recoverable_grades(grades: DataFrame, min_rows: int) -> DataFrame:
-    """The unpublished grades that follow by repeated subtraction from averages per course and per student.
-
-    A released group with one unknown grade reveals it, which may leave the grade's other group with just one.
-    Grades are read once. After that each group is one row: its number of unknown grades, and the XOR of their
-    ids and of their other groups' ids. When one is left, the XORs name it, so no step needs a join.
-    """
-    groups = _released_groups(grades, min_rows)
-    revealed = []
-    for step in count(1):
-        groups = _subtract(groups, step)
-        if step % _SUBTRACTIONS_PER_WRITE == 0:
-            groups = materialize(groups)
-            revealed.append(groups.where(F.col("step").isNotNull()))
-            groups = groups.where(F.col("step").isNull())
-            if groups.where("unknown = 1").isEmpty():
-                break
-
-    by_course = F.col("is_course")
-    revealed_by = F.when(F.count("*") == 2, "both").when(F.bool_or(by_course), "course").otherwise("student")
-    return (
-        union_all(revealed)
-        .groupBy(
-            F.col("grade_ids").alias("grade_id"),
-            F.when(by_course, F.col("other_ids")).otherwise(F.col("id")).alias("student_id"),
-            F.when(by_course, F.col("id")).otherwise(F.col("other_ids")).alias("course_id"),
-            F.col("step").alias("revealed_in_round"),
-        )
-        .agg(revealed_by.alias("revealed_by"))
-    )
-
-
-def _released_groups(grades: DataFrame, min_rows: int) -> DataFrame:
-    as_course = F.lit(True), "course_id", "student_id"
-    as_student = F.lit(False), "student_id", "course_id"
-    both_groups = F.stack(F.lit(2), *as_course, *as_student).alias("is_course", "id", "other_id")
-    secret = F.col("secret")
-    return (
-        grades.select(both_groups, "grade_id", _is_secret().alias("secret"))
-        .groupBy("is_course", "id", F.lit(None).cast("int").alias("step"))
-        .agg(
-            F.count("*").alias("rows"),
-            F.count_if(secret).alias("unknown"),
-            F.bit_xor(F.when(secret, F.col("grade_id"))).alias("grade_ids"),
-            F.bit_xor(F.when(secret, F.col("other_id"))).alias("other_ids"),
-        )
-        .where((F.col("rows") >= min_rows) & (F.col("unknown") > 0))
-    )
-
-
-def _subtract(groups: DataFrame, step: int) -> DataFrame:
-    """Stamp each group with one unknown grade with ``step``, and take the grade out of its other group."""
-
-    def group(**changed: Column) -> Column:
-        names = ("is_course", "id", "step", "unknown", "grade_ids", "other_ids")
-        return F.struct(*[changed.get(name, F.col(name)).alias(name) for name in names])
-
-    stamped = group(step=F.lit(step))
-    taken_out = group(
-        is_course=~F.col("is_course"), id=F.col("other_ids"), unknown=-F.col("unknown"), other_ids=F.col("id")
-    )
-    reveals = F.col("step").isNull() & (F.col("unknown") == 1)
-    return (
-        groups.select(F.inline(F.when(reveals, F.array(stamped, taken_out)).otherwise(F.array(group()))))
-        .groupBy("is_course", "id", "step")
-        .agg(
-            F.sum("unknown").alias("unknown"),
-            F.bit_xor("grade_ids").alias("grade_ids"),
-            F.bit_xor("other_ids").alias("other_ids"),
-        )
-        .where("unknown > 0")
-    )
