@@ -13,7 +13,7 @@ from rollvault.operators.joins import union_all
 from rollvault.plans import imports, integrity, parsing, profiles
 from rollvault.plans.integrity import LOADED, REFUSALS
 from rollvault.session import concurrently
-from rollvault.sources.schemas import FOREIGN_KEYS, RECORD_TABLES, TABLES
+from rollvault.sources.schemas import FOREIGN_KEYS, LOGS, RECORD_TABLES
 from rollvault.sources.store import SplitFiles, TableFiles, open_store
 
 _REJECTED = "rejected"
@@ -88,7 +88,8 @@ def check_row_rules(spark: SparkSession, data_dir: str, store_dir: str | None =
 def check_unique_keys(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """List repeated ids in all tables and logs, and repeated pairs in enrollments and TA assignments."""
     store = open_store(spark, data_dir, store_dir)
-    return union_all(integrity.repeated_keys(name, store[name]) for name in TABLES)
+    names = [*RECORD_TABLES, *(name for name in LOGS if name in store)]
+    return union_all(integrity.repeated_keys(name, store[name]) for name in names)
 
 
 def check_foreign_keys(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:

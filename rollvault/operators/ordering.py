@@ -11,13 +11,11 @@ from pyspark.sql import functions as F
 from rollvault.operators.joins import union_all
 from rollvault.sources.scratch import materialize
 
-# A group with more rows than this is cut into slices. Override it with the session setting.
+# A group is hot if it has more rows than this, which the session setting overrides...
 HOT_GROUP_SETTING = "spark.rollvault.hotGroupRows"
 HOT_GROUP_ROWS = 50_000
-
-# At most this many of the largest groups are sliced, which bounds what is broadcast. Each of the others
-# holds under 1/10,000 of the rows and is computed, just as exactly, by a plain window.
-_MAX_HOT_GROUPS = 10_000
+# ...and more than this share of all rows. So there are fewer than 10,000 hot groups to broadcast.
+_HOT_GROUP_SHARE = 1 / 10_000
 _SAMPLED_ROWS_PER_HOT_GROUP = 100
 
 # monotonically_increasing_id() keeps a row's index in its partition in this many low bits.
@@ -140,11 +138,12 @@ def count_between(spans: DataFrame, events: DataFrame, start: Column, end: Colum
 def _hot_groups(grouped: DataFrame) -> DataFrame | None:
     """The groups worth slicing. The sample only picks the method; both give the same result."""
     spark = grouped.sparkSession
-    limit = int(spark.conf.get(HOT_GROUP_SETTING, str(HOT_GROUP_ROWS)))
-    fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_GROUP / limit)
+    min_rows = int(spark.conf.get(HOT_GROUP_SETTING, str(HOT_GROUP_ROWS)))
+    fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_GROUP / min_rows)
     sizes = grouped.select("_group").sample(fraction, seed=0).groupBy("_group").count()
-    largest = sizes.where(F.col("count") > limit * fraction).orderBy(F.desc("count")).limit(_MAX_HOT_GROUPS)
-    hot = largest.select("_group").toArrow()
+    sampled = F.col("count")
+    share = sampled / sizes.agg(F.sum(sampled)).scalar()
+    hot = sizes.where((sampled > min_rows * fraction) & (share > _HOT_GROUP_SHARE)).select("_group").toArrow()
     return F.broadcast(spark.createDataFrame(hot)) if hot.num_rows else None
 
 

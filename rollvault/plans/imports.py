@@ -47,6 +47,9 @@ def new_records(
     the clear, without its suffix, as in ``phone``. A column that is left out takes its default, or null.
     """
     table = RECORD_TABLES[name]
+    accepted = {LINE, *(field.name.removesuffix(ENCRYPTED_SUFFIX) for field in table.fields)}
+    if unknown := set(rows.columns) - (accepted - {table.id_column}):
+        raise ValueError(f"rows for {name} cannot have the columns {sorted(unknown)}")
     defaults = {column: value for column, value in _defaults(name, now).items() if column not in rows.columns}
     filled = rows.withColumns(defaults | _ciphertexts(name, rows.columns, key))
     # Until the rows are judged, their lines stand in for their ids.

@@ -97,16 +97,17 @@ class Store(Mapping[str, DataFrame]):
     """One version of a set of tables, as a mapping from their names to DataFrames.
 
     A table that the store has not published is read from ``data_dir``, which is another store or holds
-    ``<table>.parquet`` files or folders.
+    ``<table>.parquet`` files or folders. The record tables belong together, so a store that changes one of
+    them takes over all nine. A store that holds only results keeps following its input.
     """
 
     def __init__(self, spark: SparkSession, data_dir: str, store_dir: str):
         self.spark = spark
         self.path = Folder(spark, store_dir).path
         self._input = Folder(spark, data_dir)
-        self._inherited = _Version.latest_in(Folder(spark, f"{data_dir}/_versions")).tables
+        self._input_versions = Folder(spark, f"{data_dir}/_versions")
         self._versions = Folder(spark, f"{store_dir}/_versions")
-        self._version = _Version.latest_in(self._versions)
+        self.refresh()
 
     def __getitem__(self, name: str) -> DataFrame:
         return self.read(self.files(name))
@@ -135,6 +136,7 @@ class Store(Mapping[str, DataFrame]):
 
     def refresh(self) -> None:
         """Move on to the latest version, which other jobs may have published."""
+        self._inherited = _Version.latest_in(self._input_versions).tables
         self._version = _Version.latest_in(self._versions)
 
     def files(self, name: str) -> TableFiles:
@@ -210,7 +212,9 @@ class Store(Mapping[str, DataFrame]):
     def _add_version(
         self, staged: Mapping[str, TableFiles], appended: Mapping[str, DataFrame], progress: Mapping[str, Any]
     ) -> bool:
-        tables = {name: self.files(name) for name in RECORD_TABLES if name in self} | self._listed()
+        tables = dict(self._version.tables)
+        if any(name in RECORD_TABLES for name in staged):
+            tables = {name: self.files(name) for name in RECORD_TABLES if name in self} | self._listed()
         for name, files in staged.items():
             kept = self._paths(name) if name in appended else []
             tables[name] = replace(files, paths=kept + files.paths)

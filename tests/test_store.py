@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from rollvault import open_store
-from rollvault.jobs import loading
+from rollvault.jobs import loading, releases
 from rollvault.sources.folders import shared_folder
 from rollvault.sources.scratch import materialize, scratch_scope
 from rollvault.sources.store import PublishConflict
@@ -29,8 +29,7 @@ def test_a_loaded_store_loses_no_row_breaks_no_rule_and_loads_again_whole(spark,
         assert_rows(store[name].union(store[f"{name}_quarantine"].drop("outcome")), getattr(awkward, name))
     assert_rows(loading.check_row_rules(spark, store_dir), [])
     assert_rows(loading.check_foreign_keys(spark, store_dir), [])
-    repeats = loading.check_unique_keys(spark, awkward.path, store_dir).collect()
-    assert not {row.table_name for row in repeats} & set(RECORDS)
+    assert_rows(loading.check_unique_keys(spark, store_dir), [])
     loaded = [row for row in counts if row.outcome == "loaded"]
     assert_rows(loading.load_record_store(spark, store_dir), loaded)
 
@@ -66,6 +65,12 @@ def test_imported_assignments_get_a_date_and_keep_the_key_rules(spark, campus):
     assert_rows(result.where("line = 2").select("assignment_id", "assign_date"), [(3, LOG_START)])
 
 
+def test_an_import_refuses_an_id_or_a_misspelt_column(spark, campus):
+    rows = spark.sql("SELECT 1 AS line, 9 AS student_id, 'Maps' AS departement")
+    with pytest.raises(ValueError, match="departement.*student_id"):
+        loading.import_records(spark, campus().path, table="student", rows=rows, label="a")
+
+
 def test_a_store_can_be_built_from_nothing_by_imports(spark, store_dir):
     # The credentials are made up for the test.
     account = "SELECT 1 line, 'made-up-name' username, 'made-up' password, 'Admin' role, 5 clearance_level"
@@ -108,6 +113,15 @@ def test_an_append_writes_only_the_new_rows_and_open_readers_keep_their_version(
     assert writer.files("course").paths[:1] == reader.files("course").paths
 
 
+def test_a_store_of_results_follows_the_records_that_it_is_made_from(spark, campus, tmp_path, store_dir):
+    def released_after_adding(copies):
+        records.publish(appended={"grades": records["grades"].where("grade_id = 1").limit(copies)})
+        return releases.safe_course_averages(spark, store_dir, str(tmp_path / "releases")).first()
+
+    records = open_store(spark, campus().path, store_dir)
+    assert [released_after_adding(copies).records_count for copies in (0, 1)] == [3, 4]
+
+
 def test_two_writers_may_share_a_store_but_not_a_replaced_table(spark, campus, store_dir):
     data = campus()
     first, second, third = (open_store(spark, data.path, store_dir) for _ in range(3))
