@@ -26,6 +26,11 @@ def text_or_empty(name: str = "text") -> Column:
     return F.coalesce(F.col(name), F.lit(""))
 
 
+def with_fields(rows: DataFrame, costly: Column) -> DataFrame:
+    """Add the fields of a struct as columns, behind a generator so that later filters do not recompute it."""
+    return rows.select("*", F.inline_outer(F.array(costly)))
+
+
 def total_bytes(rows: DataFrame, name: str = "text") -> int:
     """The size of a text or binary column over all rows."""
     return rows.agg(F.sum(F.octet_length(name))).first()[0] or 0

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollvault.llm.frames import one_per_id, text_or_empty
+from rollvault.llm.frames import one_per_id, text_or_empty, with_fields
 from rollvault.llm.license_templates import TEMPLATES, Template
 from rollvault.llm.spans import merge_spans
 
@@ -78,7 +78,8 @@ def _votes(texts: DataFrame, template_grams: DataFrame, gram_words: int) -> Data
     hits = grams.join(template_grams.withColumn("gram", F.xxhash64(*seed[:gram_words])), "gram")
     for wanted, name in zip(seed, ahead):
         hits = hits.where(wanted.isNull() | (wanted == F.col(name)))
-    return hits.select("doc_id", "wording", "word", "place")
+    # Every later step groups within a document, so this is the only shuffle that the votes need.
+    return hits.select("doc_id", "wording", "word", "place").repartition("doc_id")
 
 
 def _merged_diagonals(votes: DataFrame) -> DataFrame:
@@ -95,7 +96,7 @@ def _verified(candidates: DataFrame, min_score: float) -> DataFrame:
     needed, length = F.when(F.col("exact"), 1.0).otherwise(min_score), F.col("length")
     promising = candidates.where(F.size("votes") * _SEED_WORDS >= needed * length)
     align = F.arrow_udf(_align_all, "start long, end long, aligned long")
-    spans = promising.withColumn("span", align("votes", F.least(length, F.lit(_SEED_WORDS)))).select("*", "span.*")
+    spans = with_fields(promising, align("votes", F.least(length, F.lit(_SEED_WORDS))))
     score = F.col("aligned") / F.greatest(length, F.col("end") - F.col("start"))
     return spans.withColumn("score", score).where(score >= needed)
 
@@ -103,7 +104,8 @@ def _verified(candidates: DataFrame, min_score: float) -> DataFrame:
 def _best_of_overlapping(matches: DataFrame) -> DataFrame:
     """Inexact matches that overlap compete with each other; an exact one competes with nothing."""
     match = F.struct("start", "end", "label", "template", "score")
-    rivals = matches.withColumn("match", match).withColumn("alone", F.when(F.col("exact"), F.col("match")))
+    alone = F.when(F.col("exact"), F.struct("template", "start"))
+    rivals = matches.withColumns({"match": match, "alone": alone})
     best = F.max_by("match", F.struct("score", "length", "template", "start")).alias("match")
     return merge_spans(rivals.withColumn("end", F.col("end") - 1), ["doc_id", "alone"], best)
 

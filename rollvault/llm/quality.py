@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollvault.llm import arrays
-from rollvault.llm.frames import text_or_empty
+from rollvault.llm.frames import text_or_empty, with_fields
 
 WINDOW_WORDS = 8
 
@@ -89,8 +89,7 @@ def quality_ledger(docs: DataFrame) -> DataFrame:
     framed = F.concat(F.lit("\n"), text_or_empty(), F.lit("\n"))
     counts = [F.regexp_count(framed, F.lit(rule)).cast("long").alias(name) for name, rule in _PATTERNS.items()]
     measured = F.struct(*(structure[name].alias(name) for name in _STRUCTURE), *counts)
-    # No filter is pushed below a generator, where each rule would measure the text again.
-    ledger = docs.drop(*MEASUREMENTS).select("*", F.inline_outer(F.array(measured)))
+    ledger = with_fields(docs.drop(*MEASUREMENTS), measured)
     bits = [F.when(rule.fails(ledger), 1 << rule.bit).otherwise(0) for rule in RULES.values()]
     return ledger.withColumn("failures", sum(bits, F.lit(0).cast("long")))
 
