@@ -13,8 +13,8 @@ MARKER = "▁"
 UNIGRAM, BPE = 1, 2
 NORMAL, UNKNOWN, CONTROL, USER_DEFINED, UNUSED, BYTE = 1, 2, 3, 4, 5, 6
 
-# A unigram score so low that the name of a byte piece, written out in a text, is never taken for the piece.
-_UNLIKELY = -1e4
+# A unigram model would take the name of a byte piece, written out in a text, for the piece unless it is cut.
+_START_OF_BYTE_NAME = r"<(?=0x[0-9A-F]{2}>)"
 
 
 class Piece(NamedTuple):
@@ -101,7 +101,10 @@ def build_tokenizer(model: PieceModel) -> Tokenizer:
     if model.add_dummy_prefix:
         steps.append(normalizers.Prepend(MARKER))
     tokenizer.normalizer = normalizers.Sequence(steps)
-    tokenizer.pre_tokenizer = pre_tokenizers.Metaspace(MARKER, "never", split=False)
+    splitters = [pre_tokenizers.Metaspace(MARKER, "never", split=False)]
+    if model.kind == UNIGRAM and model.byte_fallback:
+        splitters.append(pre_tokenizers.Split(Regex(_START_OF_BYTE_NAME), "merged_with_previous"))
+    tokenizer.pre_tokenizer = pre_tokenizers.Sequence(splitters)
     restore = [decoders.ByteFallback(), decoders.Fuse(), decoders.Metaspace(MARKER, "never")]
     tokenizer.decoder = decoders.Sequence([*restore, decoders.Strip(" ", int(model.add_dummy_prefix), 0)])
     return tokenizer
@@ -114,7 +117,7 @@ def _names(model: PieceModel) -> list[str]:
 
 
 def _unigram(model: PieceModel) -> models.Model:
-    scores = [_UNLIKELY if piece.kind == BYTE else piece.score for piece in model.pieces]
+    scores = [piece.score for piece in model.pieces]
     unknown = [piece.kind for piece in model.pieces].index(UNKNOWN)
     return models.Unigram(list(zip(_names(model), scores)), unknown, model.byte_fallback)
 

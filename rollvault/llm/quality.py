@@ -26,7 +26,8 @@ _PATTERNS = {
     "n_bullet_lines": r"\n *[-*•] ",
     "n_cut_lines": r"(?:\.\.\.|…)\r?\n",
 }
-_STRUCTURE = ("n_words", "word_chars", "n_repeat_words", "n_lines", "n_dup_lines", "n_dup_line_words")
+_OF_WORDS = ("n_words", "word_chars", "n_repeat_words", "n_echo_words")
+_STRUCTURE = (*_OF_WORDS, "n_lines", "n_dup_lines", "n_dup_line_words")
 MEASUREMENTS = (*_STRUCTURE, *_PATTERNS)
 
 
@@ -44,11 +45,12 @@ RULES = {
     "many_symbols": Rule(3, lambda n: 100 * n["n_symbols"] > 25 * n["n_words"]),
     "few_letters": Rule(4, lambda n: 100 * n["n_non_letters"] > 40 * n["word_chars"]),
     "shouting": Rule(5, lambda n: 100 * n["n_capitals"] > 40 * (n["word_chars"] - n["n_non_letters"])),
-    "odd_word_length": Rule(6, lambda n: ~n["word_chars"].between(2 * n["n_words"], 20 * n["n_words"])),
+    "odd_words": Rule(6, lambda n: ~n["word_chars"].between(2 * n["n_words"], 20 * n["n_words"])),
     "mostly_bullets": Rule(7, lambda n: 100 * n["n_bullet_lines"] > 90 * n["n_lines"]),
     "many_cut_lines": Rule(8, lambda n: 100 * n["n_cut_lines"] > 30 * n["n_lines"]),
     "short": Rule(9, lambda n: n["n_words"] < 50),
     "very_long": Rule(10, lambda n: n["n_words"] > 100_000),
+    "stuttering": Rule(11, lambda n: 100 * n["n_echo_words"] > 30 * n["n_words"]),
 }
 
 
@@ -71,7 +73,8 @@ class Policy:
 
 BASE = Policy("base-1", ("too_few_words", "repeated_passages"))
 STANDARD = Policy(
-    "standard-1", (*BASE.rules, "repeated_lines", "many_symbols", "few_letters", "shouting", "odd_word_length")
+    "standard-1",
+    (*BASE.rules, "repeated_lines", "stuttering", "many_symbols", "few_letters", "shouting", "odd_words"),
 )
 STRICT = Policy("strict-1", (*STANDARD.rules, "mostly_bullets", "many_cut_lines", "short", "very_long"))
 
@@ -80,7 +83,8 @@ def quality_ledger(docs: DataFrame) -> DataFrame:
     """Add the :data:`MEASUREMENTS` of each row's ``text``, and ``failures``: the bits of the rules it fails.
 
     Words are split at ASCII white space, and only lines with a word count. ``n_dup_lines`` are those equal to
-    an earlier line, and ``n_repeat_words`` the words in any eight-word window that the text has twice.
+    an earlier line, ``n_repeat_words`` the words in any eight-word window that the text has twice, and
+    ``n_echo_words`` those equal to the next word.
 
     Every row is judged alone, so repeated rows and null ids are answered like any other. A null text has no
     words. Columns named like the added ones are replaced.
@@ -138,8 +142,11 @@ def _count_structure(texts: arrays.Texts) -> tuple[np.ndarray, ...]:
     words, lines = arrays.split(texts), arrays.split(texts, b"\n")
     continuation_bytes = np.diff(np.searchsorted(np.flatnonzero(texts.data >> 6 == 2), texts.offsets))
 
+    hashes = arrays.part_hashes(texts.data, words)
+    followed, _ = arrays.window_starts(words.offsets, 2)
+    echoes = followed[hashes[followed] == hashes[followed + 1]]
     starts, offsets = arrays.window_starts(words.offsets, WINDOW_WORDS)
-    windows = arrays.window_hashes(arrays.part_hashes(texts.data, words), WINDOW_WORDS)[starts]
+    windows = arrays.window_hashes(hashes, WINDOW_WORDS)[starts]
     repeats = starts[np.concatenate(_equal_pairs(windows, offsets))]
     repeated = np.zeros(len(words.starts), bool)
     for word in range(WINDOW_WORDS):
@@ -157,6 +164,7 @@ def _count_structure(texts: arrays.Texts) -> tuple[np.ndarray, ...]:
         np.diff(words.offsets),
         per_text(words.ends - words.starts, words) - continuation_bytes,
         per_text(repeated, words),
+        np.diff(np.searchsorted(echoes, words.offsets)),
         per_text(line_words > 0, lines),
         per_text(copied_words > 0, lines),
         per_text(copied_words, lines),

@@ -75,11 +75,11 @@ def write_archives(
     def write(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         records = (page_record(**page, date=date) for batch in batches for page in batch.to_pylist())
         for first in records:
-            name = f"pages-{uuid.uuid4().hex}{ARCHIVE_SUFFIX}"
+            name, size, written = f"pages-{uuid.uuid4().hex}{ARCHIVE_SUFFIX}", 0, 0
             with _create_draft(folder, name) as file, gzip.GzipFile("", "wb", level, file, 0) as archive:
-                for written, record in enumerate(chain([first], records), 1):
-                    archive.write(record)
-                    if archive.offset >= archive_bytes:
+                for record in chain([first], records):
+                    size, written = size + archive.write(record), written + 1
+                    if size >= archive_bytes:
                         break
             yield pa.record_batch({"draft": [name], "archive": [name], "n_records": [written]})
 
