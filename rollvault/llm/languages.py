@@ -54,7 +54,8 @@ class Contest(NamedTuple):
         if len(self.rivals) == 1:
             return self.rivals[0], 1.0
         margins = {rival: [] for rival in self.rivals}
-        for (first, second), margin in zip(combinations(self.rivals, 2), (values @ self.weights[grams]).tolist()):
+        duels = zip(combinations(self.rivals, 2), (values @ self.weights[grams]).tolist())
+        for (first, second), margin in duels:
             margins[first].append(margin)
             margins[second].append(-margin)
         winner = max(margins, key=lambda rival: (sum(own > 0 for own in margins[rival]), sum(margins[rival])))

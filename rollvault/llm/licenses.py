@@ -54,7 +54,9 @@ def scan_licenses(
     return counted.join(listed, "doc_id", "left").withColumn("matches", F.coalesce("matches", F.array()))
 
 
-def _template_grams(spark: SparkSession, templates: Sequence[Template], wordings: list[list[str]]) -> DataFrame:
+def _template_grams(
+    spark: SparkSession, templates: Sequence[Template], wordings: list[list[str]]
+) -> DataFrame:
     rows = [
         {
             "wording": {"template": number, "label": label, "exact": exact, "length": len(words)},
@@ -72,7 +74,9 @@ def _votes(texts: DataFrame, template_grams: DataFrame, gram_words: int) -> Data
     """Join the hashes of all k-grams to the templates', and keep the hits whose words really agree."""
     rolled = texts.select("doc_id", "words", F.posexplode_outer("words").alias("word", "first"))
     ahead = [f"ahead_{skip}" for skip in range(_SEED_WORDS)]
-    rolled = rolled.withColumns({name: F.get("words", F.col("word") + skip) for skip, name in enumerate(ahead)})
+    rolled = rolled.withColumns(
+        {name: F.get("words", F.col("word") + skip) for skip, name in enumerate(ahead)}
+    )
     grams = rolled.select("doc_id", "word", *ahead, F.xxhash64(*ahead[:gram_words]).alias("gram"))
     seed = [F.get("seed", skip) for skip in range(_SEED_WORDS)]
     hits = grams.join(template_grams.withColumn("gram", F.xxhash64(*seed[:gram_words])), "gram")

@@ -32,7 +32,10 @@ _TYPICAL_UNIT_BYTES = 40
 
 
 def remove_repeated_units(
-    docs: DataFrame, units: Sequence[str] = ("line", "sentence"), min_words: int = 20, rank: Column | None = None
+    docs: DataFrame,
+    units: Sequence[str] = ("line", "sentence"),
+    min_words: int = 20,
+    rank: Column | None = None,
 ) -> DataFrame:
     """Keep the earliest occurrence of every unit of text in the corpus, and remove the others.
 

@@ -42,7 +42,7 @@ class Recipe:
 
     def __post_init__(self):
         if self.volume < 0 or min(self.max_epochs, self.block_words, self.shard_blocks) < 1:
-            raise ValueError("the volume must not be negative, and epochs, blocks and shards must be positive")
+            raise ValueError("the volume must not be negative, and the other sizes must be positive")
 
 
 class Mix(NamedTuple):
@@ -82,13 +82,14 @@ def plan_mix(docs: DataFrame, weights: DataFrame, recipe: Recipe = Recipe()) ->
 
 
 def mixed_blocks(docs: DataFrame, mix: Mix) -> DataFrame:
-    """The mix as training sequences: ``shard``, ``slot``, ``source``, ``doc_ids`` and the block's ``words``."""
+    """The mix as training sequences: ``shard``, ``slot``, ``source``, ``doc_ids`` and ``words``."""
     wanted = mix.pieces.groupBy("doc_id").agg(F.collect_list(F.struct("*")).alias("pieces"))
     split = one_per_id(docs.select("doc_id", "text")).join(wanted, "doc_id").select(_words(), "pieces")
     words = F.slice("words", F.col("first_word") + 1, F.col("n_words")).alias("words")
     parts = split.select("words", F.inline("pieces")).withColumn("part", F.struct("place", "doc_id", words))
     blocks = parts.groupBy("shard", "slot", "source").agg(F.sort_array(F.collect_list("part")).alias("parts"))
-    return blocks.withColumns({"doc_ids": F.col("parts.doc_id"), "words": F.flatten("parts.words")}).drop("parts")
+    contents = {"doc_ids": F.col("parts.doc_id"), "words": F.flatten("parts.words")}
+    return blocks.withColumns(contents).drop("parts")
 
 
 def mixed_documents(docs: DataFrame, mix: Mix) -> DataFrame:
@@ -134,8 +135,9 @@ def _targets(sized: DataFrame, weights: DataFrame, recipe: Recipe) -> DataFrame:
     supply = F.col("source_size") * recipe.max_epochs
     level = 0.0
     if weight:
-        ordered = sources.where("weight > 0").withColumns({"all": F.lit(0), "lasts": supply / F.col("weight")})
-        earlier = running(ordered, ["all"], ["lasts", "key"], totals={"given": supply, "gone": F.col("weight")})
+        lasts, totals = supply / F.col("weight"), {"given": supply, "gone": F.col("weight")}
+        ordered = sources.where("weight > 0").withColumns({"all": F.lit(0), "lasts": lasts})
+        earlier = running(ordered, ["all"], ["lasts", "key"], totals=totals)
         remaining_weight = F.greatest(weight - F.col("gone"), "weight")
         level = earlier.agg(F.max((recipe.volume * words - F.col("given")) / remaining_weight)).first()[0]
     target = F.least(supply, level * F.coalesce("weight", F.lit(0.0)))
@@ -152,14 +154,16 @@ def _draw_slots(sources: DataFrame, recipe: Recipe) -> DataFrame:
     length, size = recipe.block_words, F.col("source_size")
     sources = sources.withColumn("words", F.round("target").cast("long")).where("words > 0")
     sources = sources.withColumn("blocks", _quotient(size + length - 1, length))
-    quota = _quotient(F.col("words"), size) * F.col("blocks") + _quotient(F.col("words") % size + length - 1, length)
+    whole_epochs, rest = _quotient(F.col("words"), size), F.col("words") % size
+    quota = whole_epochs * F.col("blocks") + _quotient(rest + length - 1, length)
     sources = sources.withColumns({"quota": quota, "all": F.lit(0)})
     sources = write_stage(running(sources, ["all"], ["key"], totals={"first": F.col("quota")}))
     total = sources.agg(F.sum("quota")).first()[0] or 0
     shards = max(1, -(-total // recipe.shard_blocks))
 
     ticket = F.pmod(F.xxhash64(F.lit(recipe.seed), "id"), F.lit(max(total, 1))).alias("ticket")
-    draws = sources.sparkSession.range(total).select(_quotient(F.col("id"), recipe.shard_blocks).alias("shard"), ticket)
+    shard = _quotient(F.col("id"), recipe.shard_blocks).alias("shard")
+    draws = sources.sparkSession.range(total).select(shard, ticket)
     first, last = F.col("first"), F.col("first") + F.col("quota") - 1
     buckets = F.sequence(_quotient(first, _TICKETS_PER_BUCKET), _quotient(last, _TICKETS_PER_BUCKET))
     draws = draws.withColumn("bucket", _quotient(F.col("ticket"), _TICKETS_PER_BUCKET))
@@ -187,7 +191,8 @@ def _fill_slots(slots: DataFrame, recipe: Recipe) -> DataFrame:
     wanted = F.col("words") - F.col("epoch") * F.col("source_size") - index * recipe.block_words
     interleaved = Window.partitionBy("shard").orderBy(F.xxhash64(secret, "turn"), "key", "turn")
     slot = F.row_number().over(interleaved) - 1
-    return slots.select("shard", slot.alias("slot"), "key", "epoch", block.alias("block"), wanted.alias("wanted"))
+    filled = {"slot": slot, "block": block, "wanted": wanted}
+    return slots.withColumns(filled).select("shard", "key", "epoch", *filled)
 
 
 def permuted(index: Column, size: Column, secret: Column) -> Column:
@@ -201,10 +206,11 @@ def permuted(index: Column, size: Column, secret: Column) -> Column:
 
 
 def _pack(sized: DataFrame, length: int) -> DataFrame:
-    """Lay each source's documents end to end, and give one row for each block that a document reaches into."""
+    """Lay each source's documents end to end, with one row for each block that a document reaches into."""
     laid = running(sized.where("size > 0"), ["key"], ["shuffled", "doc_id"], totals={"offset": F.col("size")})
     start, end = F.col("offset"), F.col("offset") + F.col("size")
-    parts = laid.withColumn("block", F.explode(F.sequence(_quotient(start, length), _quotient(end - 1, length))))
+    reached = F.sequence(_quotient(start, length), _quotient(end - 1, length))
+    parts = laid.withColumn("block", F.explode(reached))
     block_start = F.col("block") * length
     begin = F.greatest(start, block_start)
     ranges = {

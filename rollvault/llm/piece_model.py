@@ -132,4 +132,6 @@ def _byte_pairs(model: PieceModel) -> models.Model:
     merges = [(left, right) for left, right in splits if left in scores and right in scores]
     merges.sort(key=lambda merge: (-scores["".join(merge)], -len(merge[0])))
     ids = {name: number for number, name in enumerate(_names(model))}
-    return models.BPE(ids, merges, unk_token=model.unknown_surface, fuse_unk=True, byte_fallback=model.byte_fallback)
+    return models.BPE(
+        ids, merges, unk_token=model.unknown_surface, fuse_unk=True, byte_fallback=model.byte_fallback
+    )

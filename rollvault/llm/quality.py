@@ -91,7 +91,9 @@ def quality_ledger(docs: DataFrame) -> DataFrame:
     """
     structure = F.arrow_udf(_structure, ", ".join(f"{name} long" for name in _STRUCTURE))("text")
     framed = F.concat(F.lit("\n"), text_or_empty(), F.lit("\n"))
-    counts = [F.regexp_count(framed, F.lit(rule)).cast("long").alias(name) for name, rule in _PATTERNS.items()]
+    counts = [
+        F.regexp_count(framed, F.lit(rule)).cast("long").alias(name) for name, rule in _PATTERNS.items()
+    ]
     measured = F.struct(*(structure[name].alias(name) for name in _STRUCTURE), *counts)
     ledger = with_fields(docs.drop(*MEASUREMENTS), measured)
     bits = [F.when(rule.fails(ledger), 1 << rule.bit).otherwise(0) for rule in RULES.values()]
@@ -99,10 +101,12 @@ def quality_ledger(docs: DataFrame) -> DataFrame:
 
 
 def apply_policy(ledger: DataFrame, policy: Policy = STANDARD) -> DataFrame:
-    """Add the ``policy``'s version, whether it has the row ``kept``, and the names of its ``failed_rules``."""
+    """Add the ``policy``'s version, whether the row is ``kept``, and the names of its ``failed_rules``."""
     failed = [F.when(_has_bit(RULES[name].bit), name) for name in policy.rules]
     names = F.array_compact(F.array(*failed).cast("array<string>"))
-    return ledger.withColumns({"policy": F.lit(policy.version), "kept": policy.keeps(), "failed_rules": names})
+    return ledger.withColumns(
+        {"policy": F.lit(policy.version), "kept": policy.keeps(), "failed_rules": names}
+    )
 
 
 def rule_ablations(ledger: DataFrame, policies: Sequence[Policy] = (BASE, STANDARD, STRICT)) -> DataFrame:

@@ -58,7 +58,8 @@ def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def suffix_array_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each document loses when every 100-byte string that also starts earlier is removed."""
-    deduplicated = remove_repeated_bytes(read_table(spark, data_dir, "documents").select("doc_id", "text"), 100)
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    deduplicated = remove_repeated_bytes(docs, length=100)
     return deduplicated.select(
         "doc_id",
         F.octet_length(text_or_empty()).cast("long").alias("n_bytes"),
@@ -70,12 +71,14 @@ def suffix_array_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ngram_jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group, where documents link if their sets of four-word shingles are 85% similar."""
-    return jaccard.near_duplicate_groups(read_table(spark, data_dir, "documents"), jaccard.Similarity(4, 0.85))
+    similarity = jaccard.Similarity(shingle_words=4, threshold=0.85)
+    return jaccard.near_duplicate_groups(read_table(spark, data_dir, "documents"), similarity)
 
 
 def sentencepiece_tokens(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
     """Each document's token ids, checked against the ``sentencepiece`` library and by decoding them."""
-    encoded = encode_texts(read_table(spark, data_dir, "documents"), model_path or default_piece_model(), verify=True)
+    docs = read_table(spark, data_dir, "documents")
+    encoded = encode_texts(docs, model_path or default_piece_model(), verify=True)
     return encoded.select("doc_id", "n_tokens", "token_ids", "parity", "round_trip")
 
 

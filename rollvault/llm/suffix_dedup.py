@@ -65,7 +65,8 @@ def _repeated_spans(pieces: DataFrame, length: int, anchor_length: int) -> DataF
     copies = lookup(phrases, distinct, identity, "inner").where(place != F.col("earliest"))
     spans = copies.select("doc_id", "start", (F.col("start") + F.col("size")).alias("end"))
 
-    contested = write_stage(_with_bytes(_sharing_an_anchor(distinct.select("key", "size", "earliest.*")), pieces))
+    rivals = _sharing_an_anchor(distinct.select("key", "size", "earliest.*"))
+    contested = write_stage(_with_bytes(rivals, pieces))
     buckets = bucket_count(pieces.sparkSession, total_bytes(contested), _BUCKET_BYTES)
     bucketed = contested.where("not crowded").withColumn("bucket", F.pmod("key", F.lit(buckets)))
     found = bucketed.groupBy("bucket").applyInArrow(lambda rows: _search_bucket(rows, length), spans.schema)

@@ -123,7 +123,8 @@ class _Encoder:
         if self._original:
             differing = self._known["differs"].take(entries).to_numpy(zero_copy_only=False)
             result["parity"] = pa.array(np.diff(arrays.offsets_of(differing)[offsets]) == 0)
-            result["round_trip"] = pc.equal(_decode(self._tokenizer, self._backend.printable, token_ids), column)
+            decoded = _decode(self._tokenizer, self._backend.printable, token_ids)
+            result["round_trip"] = pc.equal(decoded, column)
         # Frequent words turn up early, so the oldest are the ones worth keeping.
         fitting = np.searchsorted(arrays.flat_bytes(self._known["word"]).offsets, _REMEMBERED_BYTES) - 1
         self._known = self._known[: min(fitting, _REMEMBERED_WORDS)]
@@ -134,7 +135,8 @@ class _Encoder:
         is_cut = np.zeros(len(texts.data) + 1, bool)
         if self._backend.by_words:
             before = texts.data[:-1]
-            is_cut[1:-1] = (texts.data[1:] == ord(" ")) & (before != ord(" ")) & (before != MARKER.encode()[-1])
+            after_word = (before != ord(" ")) & (before != MARKER.encode()[-1])
+            is_cut[1:-1] = (texts.data[1:] == ord(" ")) & after_word
             is_cut[texts.offsets] = is_cut[texts.offsets - 1] = False
         cuts = np.flatnonzero(is_cut)
         cuts_before = np.searchsorted(cuts, texts.offsets)
@@ -153,7 +155,8 @@ class _Encoder:
 
     def _encode_words(self, words: pa.Array) -> pa.RecordBatch:
         texts = words.to_pylist()
-        ids = [encoding.ids for encoding in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        ids = [encoding.ids for encoding in encodings]
         expected = self._original.encode(texts, num_threads=1) if self._original and texts else ids
         differs = pa.array([own != other for own, other in zip(ids, expected)], pa.bool_())
         return pa.record_batch({"word": words, "ids": pa.array(ids, _IDS), "differs": differs})

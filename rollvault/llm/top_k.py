@@ -39,9 +39,9 @@ def top_k_inner_products(
     """Each query's ``k`` highest scores, or all if fewer: ``query_id``, ``rank``, ``vec_id`` and ``score``.
 
     Both inputs have a ``vec_id`` and a ``vector`` of integers; other columns are ignored. Ties go to the
-    smaller ``vec_id``. A shorter vector counts as padded with zeros, and a score beyond 64 bits as the nearest
-    one that fits. Rows with a null id, vector or component take no part, and rows that share an id count
-    once, by the greatest vector.
+    smaller ``vec_id``. A shorter vector counts as padded with zeros, and a score beyond 64 bits as the
+    nearest one that fits. Rows with a null id, vector or component take no part, and rows that share an id
+    count once, by the greatest vector.
     """
     if k < 1:
         raise ValueError("k must be positive")
@@ -50,9 +50,11 @@ def top_k_inner_products(
 
     def tiles(rows: DataFrame, own: str, parts: int, other: str, copies: int):
         dealt = rows.withColumn(own, F.pmod(F.xxhash64("vec_id"), F.lit(parts)).cast("int"))
-        return dealt.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(copies - 1)))).groupBy("shard", "block")
+        copied = dealt.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(copies - 1))))
+        return copied.groupBy("shard", "block")
 
-    paired = tiles(vectors, "shard", shards, "block", blocks).cogroup(tiles(queries, "block", blocks, "shard", shards))
+    searched = tiles(vectors, "shard", shards, "block", blocks)
+    paired = searched.cogroup(tiles(queries, "block", blocks, "shard", shards))
     found = paired.applyInArrow(
         lambda shard, block: _search_shard(shard, block, k + exclude_own_id),
         "query_id long, vec_id long, score long",
@@ -81,7 +83,7 @@ def _search_shard(shard: pa.Table, block: pa.Table, k: int) -> pa.Table:
 
 
 def _matrix(lists: pa.Array) -> np.ndarray:
-    """The vectors as rows: of floats where all scores and their tie-breaks are exact, else of big integers."""
+    """The vectors as rows: of floats where these hold all scores exactly, else of big integers."""
     lengths, values = lists.value_lengths().to_numpy(), lists.flatten().to_numpy()
     width = max(1, int(lengths.max()))
     largest = max(int(values.max(initial=1)), -int(values.min(initial=0)))

@@ -15,7 +15,9 @@ ODD_TEXTS = [(None, "no id"), (9001, "twice"), (9001, "twice"), (9002, "a text")
 ODD_TEXTS += [(9003, None), (9004, ""), (9005, " \t\n"), (-9006, "é 😀 \x00")]
 
 # Names that the operators use for their own columns.
-CLASHING = ["key", "count", "start", "end", "size", "words", "rank", "row", "score", "removed", "n_words", "a.b"]
+CLASHING = [
+    "key", "count", "start", "end", "size", "words", "rank", "row", "score", "removed", "n_words", "a.b"
+]
 
 
 class Writer(random.Random):

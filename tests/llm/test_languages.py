@@ -9,14 +9,19 @@ from tests.llm.corpus import ODD_TEXTS, Writer, documents, sample_dir, sample_ro
 
 SCHEMA = "doc_id long, text string, lang string"
 NORTH, SOUTH = ("ka", "lo", "mi", "sen", "tor", "bru"), ("да", "ни", "ко", "ла", "мир", "ве")
-SYLLABLES = {"n1": (*NORTH, "th"), "n2": (*NORTH, "dh"), "n3": (*NORTH, "ø"), "s1": (*SOUTH, "ї"), "s2": (*SOUTH, "ы")}
+SYLLABLES = {
+    "n1": (*NORTH, "th"), "n2": (*NORTH, "dh"), "n3": (*NORTH, "ø"), "s1": (*SOUTH, "ї"), "s2": (*SOUTH, "ы")
+}
 SYLLABLES |= {"alone": ("山", "川", "の")}
 FAMILIES = {"north": ["n1", "n2", "n3"], "south": ["s1", "s2"]}
 
 
 def labelled_texts(seed, count):
     writer = Writer(seed)
-    return [(n, writer.text(30, syllables=own), lang) for n, (lang, own) in enumerate([*SYLLABLES.items()] * count)]
+    return [
+        (n, writer.text(30, syllables=own), lang)
+        for n, (lang, own) in enumerate([*SYLLABLES.items()] * count)
+    ]
 
 
 def predictions(spark, rows, model):
@@ -61,12 +66,17 @@ def test_texts_without_a_letter_are_undetermined(spark, model):
 @pytest.mark.parametrize(("rows", "expected"), [([], ("und", 0.0)), ([(1, "text", "en")], ("en", 1.0))])
 def test_models_of_no_language_and_of_one(spark, rows, expected):
     model = languages.train_language_model(documents(spark, rows, SCHEMA))
-    assert [(row.lang_pred, row.score) for row in predictions(spark, [(2, "other", None)], model)] == [expected]
+    assert [
+        (row.lang_pred, row.score) for row in predictions(spark, [(2, "other", None)], model)
+    ] == [expected]
     assert predictions(spark, [], model) == []
 
 
 def test_the_query_learns_nothing_from_held_out_documents(spark, tmp_path):
-    rows = [(n, text, "secret" if zlib.crc32(b"%d" % n) % 3 == 1 else lang) for n, text, lang in labelled_texts(3, 5)]
+    rows = [
+        (n, text, "secret" if zlib.crc32(b"%d" % n) % 3 == 1 else lang)
+        for n, text, lang in labelled_texts(3, 5)
+    ]
     documents(spark, rows, SCHEMA).write.parquet(f"{tmp_path}/documents.parquet")
     found = queries.language_id(spark, str(tmp_path)).collect()
     assert {row.doc_id for row in found if row.held_out} == {n for n, _, lang in rows if lang == "secret"}

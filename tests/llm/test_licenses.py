@@ -38,7 +38,11 @@ def test_notices_are_found_across_neighbouring_diagonals(spark):
     writer, mit = Writer(0), NOTICE["mit"]
     # These notices are altered and jumbled on purpose.
     altered = [*mit[:20], "and", "its", "heirs", *mit[20:50], *mit[52:70], "changed", *mit[71:]]
-    jumbled = [word for start in range(0, len(mit), 12) for word in mit[start + 6 : start + 12] + mit[start : start + 6]]
+    jumbled = [
+        word
+        for start in range(0, len(mit), 12)
+        for word in mit[start + 6 : start + 12] + mit[start : start + 6]
+    ]
     texts = [[*writer.words(10), *mit], altered, mit + mit, mit[:30], jumbled]
     whole, changed, twice, fragment, out_of_order = matches_in(spark, map(" ".join, texts), NOTICES)
 
@@ -63,7 +67,9 @@ def test_a_template_may_be_one_word_or_overlap_itself(spark):
 
 def test_odd_rows_and_empty_tables(spark):
     scanned = scan_licenses(documents(spark, ODD_TEXTS)).collect()
-    assert sorted((row.doc_id, row.matches) for row in scanned) == [(doc_id, []) for doc_id in identified(ODD_TEXTS)]
+    assert sorted((row.doc_id, row.matches) for row in scanned) == [
+        (doc_id, []) for doc_id in identified(ODD_TEXTS)
+    ]
     assert matches_in(spark, []) == []
 
 

@@ -66,7 +66,9 @@ def test_a_paragraph_repeats_however_it_is_wrapped(spark):
 
 def test_the_best_ranked_copy_stays(spark):
     rank = F.when(F.col("doc_id") > 1, F.lit(7))
-    assert texts_after(spark, [(1, "same"), (2, "same"), (3, "same")], min_words=1, rank=rank) == {1: "", 2: "same", 3: ""}
+    assert texts_after(spark, [(1, "same"), (2, "same"), (3, "same")], min_words=1, rank=rank) == {
+        1: "", 2: "same", 3: ""
+    }
 
 
 @pytest.mark.parametrize("rows", [[], [(1, None)], [(1, "...")]])

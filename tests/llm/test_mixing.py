@@ -20,8 +20,12 @@ RECIPE = mixing.Recipe(volume=1.2, block_words=16, shard_blocks=100)
 def targets_by_resharing(sizes, weights, volume):
     targets, open_sources = dict.fromkeys(sizes, 0), {source for source in sizes if weights.get(source)}
     while open_sources:
-        rest = volume * sum(sizes.values()) - sum(targets[source] for source in sizes if source not in open_sources)
-        shares = {source: rest * weights[source] / sum(map(weights.get, open_sources)) for source in open_sources}
+        rest = volume * sum(sizes.values()) - sum(
+            targets[source] for source in sizes if source not in open_sources
+        )
+        shares = {
+            source: rest * weights[source] / sum(map(weights.get, open_sources)) for source in open_sources
+        }
         targets |= {source: min(share, 2 * sizes[source]) for source, share in shares.items()}
         full = {source for source, share in shares.items() if share > 2 * sizes[source]}
         open_sources = open_sources - full if full else set()
@@ -35,7 +39,9 @@ def assert_meets_targets(found, rows, weights, volume):
     targets = targets_by_resharing(sizes, weights, volume)
     assert_rows([(row.doc_id, row.size) for row in found], [(row[0], len(words_of(row[1]))) for row in rows])
     for source, own in grouped(found, lambda row: row.source).items():
-        assert all(row.source_size == sizes[source] and row.target == pytest.approx(targets[source]) for row in own)
+        assert all(
+            row.source_size == sizes[source] and row.target == pytest.approx(targets[source]) for row in own
+        )
         assert sum(row.taken for row in own) == pytest.approx(targets[source], abs=0.501)
     assert all(0 <= row.taken <= 2 * row.size for row in found)
 
@@ -51,7 +57,9 @@ def rows():
     writer = Writer(0)
     sources = writer.choices([*WEIGHTS, "unlisted"], [20, 1, 6, 12, 1, 1], k=200)
     sizes = [3000, 0, *(writer.randint(1, 90) for _ in sources[2:])]
-    return [(n, " ".join(f"{n}.{word}" for word in range(sizes[n])), source) for n, source in enumerate(sources)]
+    return [
+        (n, " ".join(f"{n}.{word}" for word in range(sizes[n])), source) for n, source in enumerate(sources)
+    ]
 
 
 @pytest.fixture(scope="module")
@@ -84,7 +92,9 @@ def test_shards_draw_their_sources_at_random_in_the_mix_s_proportions(mix):
     shards = grouped(slots, lambda slot: slot.shard)
     assert all(sorted(slot.slot for slot in own) == list(range(len(own))) for own in shards.values())
     overall = sum(slot.source == "large" for slot in slots) / len(slots)
-    shares = [sum(slot.source == "large" for slot in shards[n]) / len(shards[n]) for n in range(len(shards) - 2)]
+    shares = [
+        sum(slot.source == "large" for slot in shards[n]) / len(shards[n]) for n in range(len(shards) - 2)
+    ]
     assert len(set(shares)) > 1 and all(abs(share - overall) < 0.2 for share in shares)
 
 
@@ -99,13 +109,18 @@ def test_the_mix_depends_on_the_seed_and_not_on_partitioning(spark, mix, rows, c
 def test_indexes_are_permuted_for_any_size(spark):
     places = spark.range(1, 70).select("id", F.explode(F.sequence(F.lit(0), F.col("id") - 1)).alias("index"))
     found = places.select("*", mixing.permuted(F.col("index"), F.col("id"), F.lit(5)).alias("to")).collect()
-    assert all(sorted(row.to for row in own) == list(range(size)) for size, own in grouped(found, lambda row: row.id).items())
+    assert all(
+        sorted(row.to for row in own) == list(range(size))
+        for size, own in grouped(found, lambda row: row.id).items()
+    )
     assert sum(row.to == row["index"] for row in found) < len(found) / 10
 
 
 def test_odd_rows_and_empty_tables(spark):
     found = plan(spark, [(*row, None) for row in ODD_TEXTS]).documents.collect()
-    assert_meets_targets(found, [(*row, None) for row in identified(ODD_TEXTS).items()], WEIGHTS, RECIPE.volume)
+    assert_meets_targets(
+        found, [(*row, None) for row in identified(ODD_TEXTS).items()], WEIGHTS, RECIPE.volume
+    )
     assert_rows(plan(spark, [(1, None, "small")]).documents, [(1, "small", 0, 0, 0.0, 0)])
     assert plan(spark, []).documents.collect() == []
 

@@ -31,15 +31,21 @@ def test_junk_copies_and_repeated_passages_never_reach_the_tokens(spark, tmp_pat
     found = decode_tokens(corpus_pipeline.run(spark, str(tmp_path)), default_piece_model()).collect()
     expected = clean | {0: texts[0]}
     assert {row.doc_id for row in found} == set(clean)
-    assert Counter(row.text for row in found if row.source == "a") == {expected[doc_id]: 2 for doc_id in range(4)}
-    assert sum(len(row.text.split()) for row in found) == 1.5 * sum(len(text.split()) for text in expected.values())
+    assert Counter(row.text for row in found if row.source == "a") == {
+        expected[doc_id]: 2 for doc_id in range(4)
+    }
+    assert sum(len(row.text.split()) for row in found) == 1.5 * sum(
+        len(text.split()) for text in expected.values()
+    )
     assert all(row.n_chars == len(row.text) and row.round_trip and row.parity for row in found)
 
 
 @pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
 def test_a_stage_takes_odd_rows_and_empty_tables(spark, name, stage):
     prose = (1, Writer(1).sentences(5000))
-    result = stage(spark, documents(spark, [(*row, None, None, None) for row in [prose, *ODD_TEXTS]], SCHEMA), "")
+    result = stage(
+        spark, documents(spark, [(*row, None, None, None) for row in [prose, *ODD_TEXTS]], SCHEMA), ""
+    )
     assert 1 in {row.doc_id for row in result.collect()}
     assert result.columns == corpus_pipeline.COLUMNS or name == corpus_pipeline.STAGES[-1][0]
     assert stage(spark, documents(spark, [], SCHEMA), "").collect() == []

@@ -16,7 +16,9 @@ def measured(text):
     words, lines = words_of(text), [line for line in (text or "").split("\n") if words_of(line)]
     windows = [tuple(words[start : start + 8]) for start in range(len(words) - 7)]
     counts = Counter(windows)
-    repeated = {start + word for start, window in enumerate(windows) if counts[window] > 1 for word in range(8)}
+    repeated = {
+        start + word for start, window in enumerate(windows) if counts[window] > 1 for word in range(8)
+    }
     symbols = re.findall(r"[#*$%&|<>]", text or "")
     return len(words), sum(map(len, words)), len(symbols), len(lines) - len(set(lines)), len(repeated)
 
@@ -41,10 +43,20 @@ def junk(writer):
 
 def test_measurements_match_plain_python(spark):
     writer = Writer(0)
-    texts = [*junk(writer).values(), "a " * 8, "a " * 9, "x\nx\r\nx\n \n \nx", "a\x1cb\x85c\vd", "a b c d", "a b c d"]
+    texts = [
+        *junk(writer).values(),
+        "a " * 8,
+        "a " * 9,
+        "x\nx\r\nx\n \n \nx",
+        "a\x1cb\x85c\vd",
+        "a b c d",
+        "a b c d",
+    ]
     rows = [*enumerate(texts), *ODD_TEXTS]
     ledger = quality.quality_ledger(documents(spark, rows))
-    assert_rows(ledger.select("doc_id", *BASE_MEASUREMENTS), [(doc_id, *measured(text)) for doc_id, text in rows])
+    assert_rows(
+        ledger.select("doc_id", *BASE_MEASUREMENTS), [(doc_id, *measured(text)) for doc_id, text in rows]
+    )
 
 
 def test_each_rule_catches_its_kind_of_text_and_none_catches_prose(spark):
@@ -59,7 +71,8 @@ def test_each_rule_catches_its_kind_of_text_and_none_catches_prose(spark):
 
 def test_an_ablation_equals_applying_the_policy_without_the_rule(spark, tmp_path):
     texts = [text for seed in range(2) for text in junk(Writer(seed)).values()]
-    quality.quality_ledger(documents(spark, list(enumerate(texts)))).drop("text").write.parquet(f"{tmp_path}/ledger")
+    judged = quality.quality_ledger(documents(spark, list(enumerate(texts))))
+    judged.drop("text").write.parquet(f"{tmp_path}/ledger")
     ledger = spark.read.parquet(f"{tmp_path}/ledger")
     ablations = {row.rule: row for row in quality.rule_ablations(ledger, [quality.STRICT]).collect()}
     for name in quality.STRICT.rules:
@@ -82,11 +95,17 @@ def test_an_empty_table_has_an_empty_ledger(spark):
 
 def test_the_query_matches_plain_python_and_agrees_with_the_labels(spark):
     result = queries.quality_rules(spark, sample_dir())
-    measures = {doc_id: measured(text) for doc_id, text in sample_rows("SELECT doc_id, text FROM documents")[1]}
-    expected = [(doc_id, *own, own[0] < 20 or 100 * own[-1] > 30 * own[0]) for doc_id, own in measures.items()]
+    measures = {
+        doc_id: measured(text) for doc_id, text in sample_rows("SELECT doc_id, text FROM documents")[1]
+    }
+    expected = [
+        (doc_id, *own, own[0] < 20 or 100 * own[-1] > 30 * own[0]) for doc_id, own in measures.items()
+    ]
     assert_rows(result.select("doc_id", *BASE_MEASUREMENTS, "base_failed"), expected)
     assert result.where("base_failed and kept").isEmpty()
 
-    labelled = result.where("not base_failed").join(spark.read.parquet(f"{sample_dir()}/labels.parquet"), "doc_id")
+    labelled = result.where("not base_failed").join(
+        spark.read.parquet(f"{sample_dir()}/labels.parquet"), "doc_id"
+    )
     kept_share = dict(labelled.groupBy("quality").agg(F.avg(F.col("kept").cast("int"))).collect())
     assert kept_share[1] > 0.98 and kept_share[0] < 0.02

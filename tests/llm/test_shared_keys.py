@@ -19,10 +19,16 @@ def test_records_are_kept_exactly_if_their_key_repeats(spark, monkeypatch):
         texts = arrays.flat_bytes(batch["text"])
         parts = arrays.split(texts)
         doc_ids = batch["doc_id"].to_numpy()[arrays.owners(parts.offsets)]
-        return {"key": arrays.part_hashes(texts.data, parts), "doc_id": doc_ids, "at": arrays.places(parts.offsets)}
+        return {
+            "key": arrays.part_hashes(texts.data, parts),
+            "doc_id": doc_ids,
+            "at": arrays.places(parts.offsets),
+        }
 
     fields = {"key": "long", "doc_id": "long", "at": "int"}
-    found = shared_keys.shared_records(spark.createDataFrame(rows, "doc_id long, text string"), words, fields, 5)
+    found = shared_keys.shared_records(
+        spark.createDataFrame(rows, "doc_id long, text string"), words, fields, 5
+    )
     every = [(number, at, word) for number, text in rows[:-1] for at, word in enumerate(text.split())]
     counts = Counter(word for *_, word in every)
     assert_rows(found.drop("key"), [(number, at) for number, at, word in every if counts[word] > 1])

@@ -12,7 +12,9 @@ from rollvault.llm import piece_model, queries, tokenization
 from rollvault.llm.tokenization import decode_tokens, encode_texts
 from tests.llm.corpus import ODD_TEXTS, Writer, documents, sample_dir, sample_rows
 
-AWKWARD = [" ", "  a", "a  ", "a b ", "a" + " " * 37 + "b", "<s> </s> <unk> <0x41>", "a▁ b ▁c", "𝔘 ﬁ ①　ｘ\r\n\tÁ b"]
+AWKWARD = [
+    " ", "  a", "a  ", "a b ", "a" + " " * 37 + "b", "<s> </s> <unk> <0x41>", "a▁ b ▁c", "𝔘 ﬁ ①　ｘ\r\n\tÁ b"
+]
 
 
 def field(number, value):
@@ -36,7 +38,9 @@ def unigram_model(byte_fallback, normalizer):
     pieces = [("<unk>", 0.0, piece_model.UNKNOWN), ("<s>", 0.0, piece_model.CONTROL)]
     pieces += [(f"<0x{byte:02X}>", 0.0, piece_model.BYTE) for byte in range(256 * byte_fallback)]
     pieces += [(text, -writer.uniform(2, 12), piece_model.NORMAL) for text in texts]
-    entries = [field(1, field(1, text.encode()) + field(2, score) + field(3, kind)) for text, score, kind in pieces]
+    entries = [
+        field(1, field(1, text.encode()) + field(2, score) + field(3, kind)) for text, score, kind in pieces
+    ]
     return b"".join([*entries, field(2, field(35, byte_fallback)), field(3, normalizer)])
 
 
@@ -56,7 +60,9 @@ def assert_same_as_original(spark, model_path):
 @pytest.fixture(scope="module")
 def both_tokenizers():
     content = Path(queries.default_piece_model()).read_bytes()
-    return piece_model.build_tokenizer(piece_model.parse_model(content)), SentencePieceProcessor(model_proto=content)
+    return piece_model.build_tokenizer(piece_model.parse_model(content)), SentencePieceProcessor(
+        model_proto=content
+    )
 
 
 @settings(max_examples=500, deadline=None, database=None)
@@ -88,7 +94,9 @@ def test_a_unigram_model_matches(spark, tmp_path, byte_fallback, normalizer):
 def test_a_wrongly_rebuilt_model_fails_the_parity_check(spark, monkeypatch):
     other = piece_model.parse_model(unigram_model(True, b""))
     monkeypatch.setattr(tokenization, "build_tokenizer", lambda _: piece_model.build_tokenizer(other))
-    encoded = encode_texts(documents(spark, [(1, "some text"), (2, "")]), queries.default_piece_model(), verify=True)
+    encoded = encode_texts(
+        documents(spark, [(1, "some text"), (2, "")]), queries.default_piece_model(), verify=True
+    )
     assert [row.parity for row in encoded.collect()] == [False, True]
 
 
@@ -113,5 +121,7 @@ def test_a_very_long_text_is_encoded_whole(spark):
 def test_the_query_matches_on_the_sample(spark, both_tokenizers):
     texts = dict(sample_rows("SELECT doc_id, text FROM documents")[1])
     found = queries.sentencepiece_tokens(spark, sample_dir()).collect()
-    assert {row.doc_id: row.token_ids for row in found} == dict(zip(texts, both_tokenizers[1].encode([*texts.values()])))
+    assert {row.doc_id: row.token_ids for row in found} == dict(
+        zip(texts, both_tokenizers[1].encode([*texts.values()]))
+    )
     assert all(row.parity and row.round_trip for row in found)

@@ -17,7 +17,9 @@ def search(spark, rows, k, **options):
 
 def best_by_brute_force(rows, k):
     for query_id, query in (row for row in rows if row[0] % 5 == 0):
-        products = {vec_id: sum(x * y for x, y in zip(query, vector)) for vec_id, vector in rows if vec_id != query_id}
+        products = {
+            vec_id: sum(x * y for x, y in zip(query, vector)) for vec_id, vector in rows if vec_id != query_id
+        }
         scores = sorted((-max(-(2**63), min(score, 2**63 - 1)), vec_id) for vec_id, score in products.items())
         yield from ((query_id, rank, vec_id, -score) for rank, (score, vec_id) in enumerate(scores[:k], 1))
 
@@ -47,7 +49,9 @@ def test_odd_rows_and_tables_with_fewer_rows_than_k(spark):
 def test_quantizing_floors_and_refuses_what_is_not_finite(spark):
     vectors = [[0.5, -0.001], [float("nan")], [1.0, float("-inf")], [None, 1.0], None]
     rows = spark.createDataFrame([(vector,) for vector in vectors], "embedding array<float>")
-    assert [row[0] for row in rows.select(quantize(F.col("embedding"), 64)).collect()] == [[32, -1], *[None] * 4]
+    assert [row[0] for row in rows.select(quantize(F.col("embedding"), 64)).collect()] == [
+        [32, -1], *[None] * 4
+    ]
 
 
 def test_the_query_matches_its_sql(spark):

@@ -22,13 +22,15 @@ def members_of(data):
 
 def foreign_record(number, block):
     """A made-up record as another program might write it, with a folded line and unusual case."""
-    head = f"WARC/1.0\r\nwarc-type: resource\r\nWARC-Record-ID:\r\n <urn:x:{number}>\r\nCONTENT-LENGTH: {len(block)}"
+    head = f"WARC/1.0\r\nwarc-type: resource\r\nWARC-Record-ID:\r\n <urn:x:{number}>\r\n"
+    head += f"CONTENT-LENGTH: {len(block)}"
     return head.encode() + b"\r\n\r\n" + block + b"\r\n\r\n"
 
 
 def test_every_page_comes_back_as_a_response_or_a_revisit(spark, tmp_path):
     # The fourth payload and the address imitate record boundaries on purpose.
-    payloads = ["é" * 50, "x" * 99, "<p>" * 1_000_000, "\r\n\r\nWARC/1.1\r\nContent-Length: 0\r\n\r\n" * 3] * 2
+    boundary = "\r\n\r\nWARC/1.1\r\nContent-Length: 0\r\n\r\n"
+    payloads = ["é" * 50, "x" * 99, "<p>" * 1_000_000, boundary * 3] * 2
     rows = [*enumerate(payloads), *ODD_TEXTS]
     pages = [(*row, "http://example.org/é\r\nWARC-Type: revisit" if row[0] == 1 else None) for row in rows]
     documents(spark, pages, SCHEMA).write.parquet(f"{tmp_path}/pages.parquet")
@@ -75,9 +77,13 @@ def test_damage_is_reported_and_the_drafts_of_a_lost_task_stay_unseen(spark, tmp
     (tmp_path / "seekable" / "_drafts").mkdir(parents=True)
     warc._rewrite(f"file:{tmp_path}/whole/cut/crawl.warc.gz", f"file:{tmp_path}/seekable", 1)
 
-    report = warc.normalize_archives(spark, f"{tmp_path}/whole", f"{tmp_path}/seekable").orderBy("source").collect()
+    report = warc.normalize_archives(spark, f"{tmp_path}/whole", f"{tmp_path}/seekable")
+    report = report.orderBy("source").collect()
     assert [(row.n_records, bool(row.error)) for row in report] == [(1, True), (1, True), (0, True)]
-    assert_rows(warc.fetch_records(warc.read_index(spark, f"{tmp_path}/seekable")).select("payload"), [(b"whole",)] * 2)
+    assert_rows(
+        warc.fetch_records(warc.read_index(spark, f"{tmp_path}/seekable")).select("payload"),
+        [(b"whole",)] * 2,
+    )
 
 
 def test_an_empty_table_gives_no_records(spark, tmp_path):
