@@ -9,13 +9,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rollvault.functions.checks import translate
 from rollvault.operators.joins import lookup, matching, union_all
+from rollvault.sources.scratch import materialize
 
 # A group is crowded if it holds this many times more pairs than rows.
 CROWDED_FAN_OUT = 16
-# One bit of a 64-bit mask stands for each crowded group. Any further ones are joined pair by pair.
-_MASK_BITS = 62
 
 
 def shared_groups(pairs: DataFrame, left: DataFrame, right: DataFrame, group: str) -> DataFrame:
@@ -50,77 +48,78 @@ def count_partners(members: DataFrame, partners: DataFrame, group: str) -> DataF
     """
     member, partner = members.columns[0], partners.columns[0]
     traits = [name for name in partners.columns[1:] if name != group]
-    crowded = _crowded_groups(members, partners, group)
-    met = (
-        members.select(member, group)
-        .where(~F.col(group).isin(crowded))
-        .distinct()
-        .join(partners.distinct(), group)
-        .groupBy(member, partner, *traits)
-        .agg(F.when(F.count("*") == 1, F.min(group)).alias("only_group"), F.lit(1).alias("partners"))
-    )
-    if crowded:
-        met = _CrowdedGroups(members, partners, group, crowded).added_to(met)
+    crowded = materialize(_crowded_groups(members, partners, group))
+    ordinary = members.select(member, group).join(crowded, group, "left_anti").distinct()
+    met = ordinary.join(partners.distinct(), group).groupBy(member, partner, *traits).agg(_only(group))
+    met = met.withColumn("partners", F.lit(1))
+    if not crowded.isEmpty():
+        met = _CrowdedGroups(members, partners, group, crowded, traits).added_to(met)
     return met.groupBy(member, *traits, "only_group").agg(F.sum("partners").alias("partners"))
 
 
-def _crowded_groups(members: DataFrame, partners: DataFrame, group: str) -> list:
-    """The groups with the most pairs, at most ``_MASK_BITS`` of them."""
+def _only(group: str) -> Column:
+    return F.when(F.count("*") == 1, F.min(group)).alias("only_group")
+
+
+def _crowded_groups(members: DataFrame, partners: DataFrame, group: str) -> DataFrame:
     size = F.count("*").cast("double")
     sizes = members.groupBy(group).agg(size.alias("members"))
     sizes = sizes.join(partners.groupBy(group).agg(size.alias("partners")), group)
     pairs, rows = F.col("members") * F.col("partners"), F.col("members") + F.col("partners")
-    crowded = sizes.where(pairs > CROWDED_FAN_OUT * rows)
-    return [row[group] for row in crowded.orderBy(pairs.desc(), group).take(_MASK_BITS)]
+    return sizes.where(pairs > CROWDED_FAN_OUT * rows).select(group)
 
 
 class _CrowdedGroups:
-    """Counts partners in crowded groups by cohort.
+    """Counts partners in any number of crowded groups by cohort.
 
-    Everyone gets a bit mask of the crowded groups they are in. Those with equal masks meet the same people
-    there, so masks are joined in place of people.
+    A cohort is everyone with the same set of crowded groups, and is named by a digest of that set. Its people
+    all meet the same others there, so cohorts are joined in place of people.
     """
 
-    def __init__(self, members: DataFrame, partners: DataFrame, group: str, crowded: Sequence):
+    def __init__(
+        self, members: DataFrame, partners: DataFrame, group: str, crowded: DataFrame, traits: Sequence[str]
+    ):
         self.member, self.partner = members.columns[0], partners.columns[0]
-        self.traits = [name for name in partners.columns[1:] if name != group]
-        self.bits = {name: 1 << index for index, name in enumerate(crowded)}
-        mask = F.bit_or(translate(group, self.bits).cast("bigint"))
-        inside = F.col(group).isin(crowded)
-        self.member_masks = members.where(inside).groupBy(self.member).agg(mask.alias("member_mask"))
-        self.partner_masks = (
-            partners.where(inside).groupBy(self.partner, *self.traits).agg(mask.alias("partner_mask"))
-        )
-        self.overlap = F.col("member_mask").bitwiseAND(F.col("partner_mask"))
-        groups_by_bit = {bit: name for name, bit in self.bits.items()}
-        self.only_group = translate(self.overlap, groups_by_bit).cast(members.schema[group].dataType)
-
-    def _by_bit(self, rows: DataFrame, mask: str) -> DataFrame:
-        held = F.filter(F.lit(list(self.bits.values())), lambda bit: F.col(mask).bitwiseAND(bit) != 0)
-        return rows.withColumn("bit", F.explode(held))
+        self.group, self.traits = group, traits
+        members, partners = matching(members, crowded, group), matching(partners, crowded, group)
+        self.members = self._with_cohort(members, "member", self.member)
+        self.partners = self._with_cohort(partners, "partner", self.partner, *traits)
+
+    def _with_cohort(self, rows: DataFrame, side: str, *keys: str) -> DataFrame:
+        people = rows.groupBy(*keys).agg(F.sort_array(F.collect_set(self.group)).alias(f"{side}_groups"))
+        digest = F.unhex(F.sha2(F.to_json(f"{side}_groups"), 256))
+        return materialize(people.withColumn(f"{side}_cohort", digest))
+
+    def _cohorts_by_group(self, people: DataFrame, side: str, *traits: str) -> DataFrame:
+        size = F.count("*").alias(f"{side}s")
+        cohorts = people.groupBy(f"{side}_cohort", f"{side}_groups", *traits).agg(size)
+        return cohorts.withColumn(self.group, F.explode(f"{side}_groups")).drop(f"{side}_groups")
+
+    def meetings(self) -> DataFrame:
+        """One row for each two cohorts and each crowded group that they share."""
+        partners = self._cohorts_by_group(self.partners, "partner", *self.traits)
+        return self._cohorts_by_group(self.members, "member").join(partners, self.group)
 
     def _cohort_counts(self) -> DataFrame:
-        cohorts = self.partner_masks.groupBy("partner_mask", *self.traits).count()
-        masks = self._by_bit(self.member_masks.select("member_mask").distinct(), "member_mask")
-        at_lowest_shared_bit = F.col("bit") == self.overlap.bitwiseAND(-self.overlap)
         counts = (
-            masks.join(self._by_bit(cohorts, "partner_mask"), "bit")
-            .where(at_lowest_shared_bit)
-            .groupBy("member_mask", *self.traits, self.only_group.alias("only_group"))
-            .agg(F.sum("count").alias("partners"))
+            self.meetings()
+            .groupBy("member_cohort", "partner_cohort", *self.traits, "partners")
+            .agg(_only(self.group))
+            .groupBy("member_cohort", *self.traits, "only_group")
+            .agg(F.sum("partners").alias("partners"))
         )
-        return lookup(self.member_masks, counts, "member_mask", "inner")
+        return lookup(self.members.drop("member_groups"), counts, "member_cohort", "inner")
 
     def added_to(self, met_elsewhere: DataFrame) -> DataFrame:
         """Weighted rows for all pairs, given one row for each pair that meets in the other groups.
 
         A pair that meets in both kinds of group shares several, and is taken out of its cohort's count.
         """
-        pairs = lookup(met_elsewhere, self.member_masks, self.member)
-        pairs = lookup(pairs, self.partner_masks.drop(*self.traits), self.partner)
-        twice = (self.overlap != 0).eqNullSafe(True)
+        pairs = lookup(met_elsewhere, self.members, self.member)
+        pairs = lookup(pairs, self.partners.drop(*self.traits), self.partner)
+        overlap = F.array_intersect("member_groups", "partner_groups")
+        twice = (F.array_size(overlap) > 0).eqNullSafe(True)
         counted = F.when(~twice, F.col("only_group")), F.lit(1)
-        taken_out = self.only_group, -twice.cast("int")
+        taken_out = F.when(F.array_size(overlap) == 1, F.get(overlap, 0)), -twice.cast("int")
         weights = F.stack(F.lit(2), *counted, *taken_out).alias("only_group", "partners")
-        weighted = pairs.select(self.member, *self.traits, weights)
-        return union_all([weighted, self._cohort_counts()])
+        return union_all([pairs.select(self.member, *self.traits, weights), self._cohort_counts()])

@@ -7,7 +7,7 @@ from rollvault.functions.checks import first_failure, first_match
 from rollvault.functions.text import trimmed, typed_id
 from rollvault.operators.joins import lookup, union_all
 from rollvault.plans.reads import ACCOUNT_COLUMNS, PROFILE_COLUMNS, PROFILE_DETAILS
-from rollvault.plans.scopes import CLEARED, student_levels, with_ta_scope
+from rollvault.plans.scopes import CLEARED, RELEASED, student_levels, with_ta_scope
 from rollvault.plans.visible_marks import MARK_TOTALS, count_visible_marks, mark_filter
 from rollvault.policy import ANONYMOUS, READ_PERMISSIONS, STUDENT, TA, permits
 from rollvault.sources.schemas import Tables
@@ -126,7 +126,7 @@ def attendance_summaries(tables: Tables) -> DataFrame:
 def grade_summaries(tables: Tables) -> DataFrame:
     """How many grades each ``view_grades`` call returns, how many are unpublished, and their highest id."""
     everyone, own = F.struct(F.lit(None).cast("bigint").alias("student_id")), F.struct("student_id")
-    audiences = F.when(F.col("is_published"), F.array(everyone, own)).otherwise(F.array(everyone))
+    audiences = F.when(F.expr(RELEASED), F.array(everyone, own)).otherwise(F.array(everyone))
     totals = (
         tables["grades"]
         .withColumn("scope", F.explode(audiences))

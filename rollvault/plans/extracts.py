@@ -7,7 +7,7 @@ from rollvault.functions.checks import first_match
 from rollvault.functions.crypto import Key
 from rollvault.operators.joins import last_row, lookup
 from rollvault.plans.reads import GRADE_COLUMNS, MARK_COLUMNS, PROFILE_DETAILS
-from rollvault.plans.scopes import CLEARED, PAIR, accounts_with_role, student_levels, ta_courses
+from rollvault.plans.scopes import CLEARED, PAIR, RELEASED, accounts_with_role, student_levels, ta_courses
 from rollvault.policy import GUEST, INSTRUCTOR, READ_PERMISSIONS, ROLES, STUDENT, USUAL_CLEARANCE
 from rollvault.sources.schemas import Tables
 
@@ -22,7 +22,7 @@ def transcripts(tables: Tables, key: Key) -> DataFrame:
     """Each student account's own published grades, latest id first, decrypted after the last shuffle."""
     return (
         tables["grades"]
-        .where("is_published")
+        .where(RELEASED)
         .join(accounts_with_role(tables, STUDENT, "student_id"), "student_id")
         .orderBy("user_id", F.desc("grade_id"))
         .withColumn("grade", key.decrypt_grade())

@@ -7,6 +7,7 @@ from rollvault.operators.joins import flag_matches
 from rollvault.operators.partners import shared_groups
 from rollvault.policy import TA
 from rollvault.sources.schemas import Tables
+from rollvault.sources.scratch import materialize_all
 
 # A student in a course: the key by which enrollments, grades and marks belong together.
 PAIR = ["student_id", "course_id"]
@@ -14,6 +15,9 @@ PAIR = ["student_id", "course_id"]
 # Whether an account's clearance reaches a student's. It is null, and so hides the student, if either is.
 CLEARED = "student_level <= clearance_level"
 
+# Which of their own grades a student may see.
+RELEASED = "is_published"
+
 
 def accounts_with_role(tables: Tables, role: str, *columns: str) -> DataFrame:
     """``user_id`` and ``columns`` of the accounts that hold exactly ``role``."""
@@ -43,7 +47,8 @@ def ta_courses(tables: Tables) -> DataFrame:
 
 def with_ta_scope(tables: Tables, readers: DataFrame) -> DataFrame:
     """Add ``in_scope``, which is false for a TA whose ``student_id`` is enrolled in none of their courses."""
+    readers, assigned = materialize_all(readers, ta_courses(tables))
     is_ta = F.col("role") == TA
-    taught = shared_groups(readers.where(is_ta), ta_courses(tables), enrolled_pairs(tables), "course_id")
+    taught = shared_groups(readers.where(is_ta), assigned, enrolled_pairs(tables), "course_id")
     flagged = flag_matches(readers, taught, ["user_id", "student_id"], "in_scope")
     return flagged.withColumn("in_scope", ~is_ta | F.col("in_scope"))

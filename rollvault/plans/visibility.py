@@ -11,6 +11,7 @@ from rollvault.plans.calls import calls_of, named_student
 from rollvault.plans.scopes import (
     CLEARED,
     PAIR,
+    RELEASED,
     accounts_with_role,
     enrolled_pairs,
     student_levels,
@@ -74,7 +75,7 @@ def _ta_access(tables: Tables, marks: DataFrame) -> DataFrame:
 
 def _student_access(tables: Tables, marks: DataFrame) -> DataFrame:
     """The linked student's profile and marks, if within clearance, and their published grades."""
-    grades = tables["grades"].where("is_published").select("student_id", F.lit(1).alias(GRADES))
+    grades = tables["grades"].where(RELEASED).select("student_id", F.lit(1).alias(GRADES))
     by_student = (
         union_all([_profiles(tables), marks, grades])
         .groupBy("student_id")
@@ -87,7 +88,7 @@ def _student_access(tables: Tables, marks: DataFrame) -> DataFrame:
 
 def access_review(tables: Tables) -> DataFrame:
     """For every account, how many student profiles, marks and grades it may read. Grades ignore clearance."""
-    marks = pair_totals(tables).select(*PAIR, "student_level", F.col("row_count").alias(MARKS))
+    marks = materialize(pair_totals(tables).select(*PAIR, "student_level", F.col("row_count").alias(MARKS)))
     parts = [access(tables, marks) for access in (_staff_access, _ta_access, _student_access)]
     return (
         union_all([tables["users"].select("user_id", "role"), *parts])

@@ -7,7 +7,7 @@ from rollvault.operators.joins import lookup, matching, union_all
 from rollvault.operators.partners import shared_groups
 from rollvault.plans.scopes import CLEARED, PAIR, student_levels, ta_courses
 from rollvault.sources.schemas import Tables
-from rollvault.sources.scratch import materialize
+from rollvault.sources.scratch import materialize_all
 
 # The totals of a set of marks, and how those of several sets combine.
 MARK_TOTALS = {"row_count": F.sum, "present_count": F.sum, "top_attendance_id": F.max}
@@ -28,7 +28,7 @@ def pair_totals(tables: Tables) -> DataFrame:
             F.max("attendance_id").alias("top_attendance_id"),
         )
     )
-    return materialize(totals.join(student_levels(tables), "student_id"))
+    return totals.join(student_levels(tables), "student_id")
 
 
 def mark_filter(clearance: Column, student_id: Column, course_id: Column, ta_user_id: Column) -> Column:
@@ -47,13 +47,14 @@ def count_visible_marks(tables: Tables, readers: DataFrame) -> DataFrame:
     The totals per student and course are rolled up, by clearance level, for every way of leaving the two ids
     open. Each distinct filter then reads one such total per level.
     """
-    pairs = pair_totals(tables)
+    filters = readers.select("filter").where(F.col("filter").isNotNull()).distinct().select("*", "filter.*")
+    assigned = ta_courses(tables).select("user_id", "course_id")
+    pairs, filters, assigned = materialize_all(pair_totals(tables), filters, assigned)
     scope = F.struct(*PAIR).alias("scope")
-    groupings = [[*ids, "student_level"] for ids in (PAIR, ["student_id"], ["course_id"], [])]
-    totals = pairs.groupingSets(groupings, *PAIR, "student_level").agg(*_combined_totals())
+    groupings = [[*ids, "student_level"] for ids in (["student_id"], ["course_id"], [])]
+    totals = pairs.unionByName(pairs.groupingSets(groupings, *PAIR, "student_level").agg(*_combined_totals()))
 
-    filters = readers.select("filter").where(F.col("filter").isNotNull()).distinct().select("*", "filter.*")
-    scopes = _spell_out_ta_courses(tables, filters, pairs).select("filter", "clearance_level", scope)
+    scopes = _spell_out_ta_courses(assigned, filters, pairs).select("filter", "clearance_level", scope)
     answers = (
         lookup(scopes, totals.select(scope, "student_level", *MARK_TOTALS), "scope", "inner")
         .where(CLEARED)
@@ -63,9 +64,8 @@ def count_visible_marks(tables: Tables, readers: DataFrame) -> DataFrame:
     return lookup(readers, answers, "filter").fillna(0, ["row_count", "present_count"])
 
 
-def _spell_out_ta_courses(tables: Tables, filters: DataFrame, pairs: DataFrame) -> DataFrame:
+def _spell_out_ta_courses(assigned: DataFrame, filters: DataFrame, pairs: DataFrame) -> DataFrame:
     """Replace each TA's filter by one row for each of their courses that it can reach."""
-    assigned = ta_courses(tables).select("user_id", "course_id")
     any_course = filters.where("user_id IS NOT NULL AND course_id IS NULL").drop("course_id")
     one_student = any_course.where("student_id IS NOT NULL")
     courses_with_student = shared_groups(one_student, assigned, pairs.select(PAIR), "course_id")

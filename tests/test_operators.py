@@ -151,6 +151,20 @@ def test_partner_counts_do_not_depend_on_what_is_crowded(spark, monkeypatch, mem
     assert_rows(counted.where("partners != 0"), [(*key, count) for key, count in expected.items()])
 
 
+def test_hundreds_of_crowded_groups_are_counted_exactly_by_cohort(spark, monkeypatch):
+    def two_courses_each(name):
+        courses = "explode(array(id % 300, (id + 1) % 300)) AS course"
+        return spark.range(300 * 20).selectExpr(f"id AS {name}", courses)
+
+    meetings, joined = partners._CrowdedGroups.meetings, []
+    monkeypatch.setattr(
+        partners._CrowdedGroups, "meetings", lambda own: joined.append(meetings(own).count()) or meetings(own)
+    )
+    counted = partners.count_partners(two_courses_each("ta"), two_courses_each("student"), "course")
+    assert_rows(counted, [(ta, only, 20) for ta in range(6000) for only in (None, ta % 300, (ta + 1) % 300)])
+    assert joined == [300 * 2 * 2]
+
+
 @pytest.mark.parametrize("threshold", [0.5, 0.8, 1.0])
 def test_the_similarity_join_misses_nothing(spark, rng, threshold):
     originals = [rng.sample(range(1, 900), size) for size in (2, 3, 4, 5, 9, 20, 60, 400)]
