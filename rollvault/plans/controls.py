@@ -2,6 +2,10 @@
 
 Each check sends cases through the same plans that serve real requests, and compares the answers with the rule
 as stated here, independently of them. Nothing is written to the record tables.
+
+Every account, student and course takes part, yet they are not all paired. Each meets one *example* of every
+kind on the other side: of every student level, or of every role and clearance. So the probes are linear in
+the tables, given that there are few distinct levels.
 """
 
 from collections import ChainMap
@@ -11,24 +15,34 @@ from pyspark.sql import functions as F
 
 from rollvault.functions.checks import ACCEPTED
 from rollvault.functions.crypto import NONCE_BYTES, TAG_BYTES, Key
-from rollvault.operators.joins import union_all
-from rollvault.plans import calls, grading, releases
+from rollvault.operators.joins import flag_matches, lookup, matching, union_all
+from rollvault.plans import calls, extracts, grading, releases, rosters
 from rollvault.plans.commands import with_actor
-from rollvault.plans.extracts import student_levels, ta_courses
 from rollvault.plans.protection import stored_ciphertexts
-from rollvault.policy import MEMBERS, ROLES, STAFF, STUDENT, permits
+from rollvault.plans.scopes import PAIR, student_levels
+from rollvault.policy import MEMBERS, ROLES, STAFF, STUDENT, TA, permits
 from rollvault.sources.schemas import Tables
-from rollvault.sources.scratch import materialize
+from rollvault.sources.scratch import materialize, materialize_all
 
 
 def verify_controls(tables: Tables, key: Key, min_rows: int) -> DataFrame:
     """One row per ``control`` and ``check_name``, with its ``cases`` and ``violations``."""
-    probes = materialize(union_all([_staff_probes(tables), _ta_probes(tables)]))
+    on_students, on_courses = materialize_all(_student_probes(tables), _course_probes(tables))
+    profiles, entries = materialize_all(
+        _ask_for_profiles(tables, on_students), _enter_grades(tables, union_all([on_students, on_courses]))
+    )
+    by_role = [
+        _roles_of_accounts(tables),
+        _profile_scopes(profiles),
+        _grade_reads(tables, key),
+        _write_roles(entries),
+        _attendance_writes(tables, on_courses),
+    ]
     controls = {
-        "access_by_role": _access_by_role(tables),
+        "access_by_role": union_all(by_role),
         "small_group_suppression": _suppression(tables, key, min_rows),
-        "clearance_on_writes": _clearance_on_writes(tables, probes.where("by_staff")),
-        "clearance_on_reads": _clearance_on_reads(tables, probes),
+        "clearance_on_writes": _clearance_on_writes(entries),
+        "clearance_on_reads": _clearance_on_reads(profiles),
         "encryption_at_rest": _encryption_at_rest(tables, key),
     }
     report = union_all(checks.select(F.lit(name).alias("control"), "*") for name, checks in controls.items())
@@ -48,47 +62,146 @@ def _tally(cases: DataFrame, **checks: tuple[Column, Column]) -> DataFrame:
     return cases.agg(F.array(*tallies).alias("tallies")).select(F.inline("tallies"))
 
 
-def _staff_probes(tables: Tables) -> DataFrame:
-    """Every student, approached by the staff accounts with the lowest and with the highest clearance."""
-    account = F.struct("clearance_level", "user_id")
-    extremes = F.array_distinct(F.array_compact(F.array(F.min(account), F.max(account))))
-    staff = tables["users"].where(F.col("role").isin(*STAFF)).dropna(subset="clearance_level")
-    probes = student_levels(tables).withColumn("accounts", staff.agg(extremes).scalar())
-    return probes.select("student_id", "student_level", F.inline("accounts"), F.lit(True).alias("by_staff"))
+def _has_role(*roles: str) -> Column:
+    return F.col("role").isin(*roles).eqNullSafe(True)
+
+
+def _reaches() -> Column:
+    return (F.col("clearance_level") >= F.col("student_level")).eqNullSafe(True)
+
+
+def _accounts(tables: Tables) -> DataFrame:
+    return tables["users"].select("user_id", "role", "clearance_level", F.col("student_id").alias("own_id"))
+
+
+def _assignments(tables: Tables) -> DataFrame:
+    return tables["ta_course"].select(F.col("ta_user_id").alias("user_id"), "course_id")
+
 
+def _with_examples(rows: DataFrame, others: DataFrame, *kind: Column | str) -> DataFrame:
+    """Give each of ``rows`` once with the first of ``others`` of every ``kind``."""
+    examples = others.groupBy(*kind).agg(F.min(F.struct(*others.columns)).alias("example"))
+    listed = rows.withColumn("examples", examples.agg(F.collect_list("example")).scalar())
+    return listed.select(*rows.columns, F.inline_outer("examples"))
 
-def _ta_probes(tables: Tables) -> DataFrame:
-    """Every TA, approaching the most protected student of each of their courses."""
-    rosters = tables["enrollment"].join(student_levels(tables), "student_id")
-    guarded = rosters.groupBy("course_id").agg(F.max(F.struct("student_level", "student_id")).alias("top"))
-    return ta_courses(tables).join(guarded, "course_id").select("user_id", "clearance_level", "top.*")
 
+def _with_example_accounts(tables: Tables, rows: DataFrame) -> DataFrame:
+    known_role = F.when(_has_role(*ROLES), F.col("role"))
+    return _with_examples(rows, _accounts(tables), known_role, "clearance_level").dropna(subset="user_id")
 
-def _ask_for_profiles(tables: Tables, probes: DataFrame, named: Column) -> DataFrame:
-    """Send each probe as a ``student_profile`` call. The probe's columns travel along as the call's id."""
-    log = probes.select(
-        F.struct("*").alias("call_id"),
-        "user_id",
-        F.lit("student_profile").alias("operation"),
-        named.cast("string").alias("student_arg"),
+
+def _student_probes(tables: Tables) -> DataFrame:
+    """Accounts that approach students, and whether the student is ``taught`` in a course of the account.
+
+    Besides the examples, each account meets its own student, and one of each level in each of its courses.
+    """
+    accounts, students = _accounts(tables), student_levels(tables)
+    enrolled, first = tables["enrollment"].select(PAIR), F.min("student_id").alias("student_id")
+    pupils = enrolled.join(students, "student_id").groupBy("course_id", "student_level")
+    pupils = lookup(_assignments(tables), pupils.agg(first), "course_id", "inner")
+    probes = [
+        _with_examples(accounts, students, "student_level"),
+        _with_example_accounts(tables, students),
+        accounts.join(students, F.col("own_id") == F.col("student_id")),
+        accounts.join(pupils.drop("course_id"), "user_id"),
+    ]
+    probes = materialize(union_all(probes).distinct())
+    classes = probes.where(_has_role(TA)).join(enrolled, "student_id")
+    taught = matching(classes, _assignments(tables), ["user_id", "course_id"])
+    return flag_matches(probes, taught, ["user_id", "student_id"], "taught")
+
+
+def _course_probes(tables: Tables) -> DataFrame:
+    """Every course with one of its students, approached by the examples and by those assigned to it."""
+    enrolled = tables["enrollment"].join(student_levels(tables), "student_id")
+    firsts = enrolled.groupBy("course_id").agg(F.min(F.struct("student_id", "student_level")).alias("first"))
+    courses = tables["course"].join(firsts, "course_id", "left").select("course_id", "first.*")
+    own = courses.join(_assignments(tables), "course_id").join(_accounts(tables), "user_id")
+    probes = union_all([_with_example_accounts(tables, courses), own]).distinct()
+    return flag_matches(probes, _assignments(tables), ["user_id", "course_id"], "assigned")
+
+
+def _as_calls(tables: Tables, probes: DataFrame, operation: str, named: Column) -> Tables:
+    """The tables, with the probes as the access log. A probe's columns travel along as its call's id."""
+    sent = F.lit(operation).alias("operation"), named.cast("string").alias("student_arg")
+    return ChainMap({"access_log": probes.select(F.struct("*").alias("call_id"), "user_id", *sent)}, tables)
+
+
+def _as_commands(tables: Tables, probes: DataFrame, operation: str) -> DataFrame:
+    """The probes as well-formed commands. A probe's columns travel along as ``probe``."""
+    commands = probes.select(
+        F.struct("*").alias("probe"),
+        F.lit(operation).alias("operation"),
+        F.lit(True).alias("well_typed"),
+        F.col("user_id").alias("actor_user_id"),
+        *PAIR,
+        F.lit(b"probe").alias("grade_value_encrypted"),
     )
-    answers = calls.student_profiles(ChainMap({"access_log": log}, tables))
+    return with_actor(commands, tables["users"])
+
+
+def _ask_for_profiles(tables: Tables, probes: DataFrame) -> DataFrame:
+    answers = calls.student_profiles(_as_calls(tables, probes, "student_profile", F.col("student_id")))
     return answers.select("call_id.*", "outcome", F.col("student_id").alias("shown_id"))
 
 
-def _reaches() -> Column:
-    return (F.col("clearance_level") >= F.col("student_level")).eqNullSafe(True)
+def _enter_grades(tables: Tables, probes: DataFrame) -> DataFrame:
+    """Judge each probe as a grade entry. One that is about a student alone names any course that exists."""
+    any_course = tables["course"].agg(F.min("course_id")).scalar()
+    probes = probes.withColumn("course_id", F.coalesce("course_id", any_course))
+    entries = _as_commands(tables, probes, "insert_grade")
+    return grading.judge_entries(tables, entries).select("probe.*", "outcome")
+
+
+def _roles_of_accounts(tables: Tables) -> DataFrame:
+    everyone = F.lit(True)
+    return _tally(
+        tables["users"],
+        accounts_hold_a_known_role=(everyone, _has_role(*ROLES)),
+        nobody_reads_tables_directly=(everyone, ~permits(F.col("role"), F.lit("read_table"))),
+    )
 
 
-def _access_by_role(tables: Tables) -> DataFrame:
-    role, everyone = F.col("role"), F.lit(True)
-    someone_else = F.coalesce(F.col("student_id").bitwiseXOR(1), F.lit(1))
+def _profile_scopes(profiles: DataFrame) -> DataFrame:
+    refused = F.col("outcome").isin("not_in_ta_courses", "bad_argument")
     return _tally(
-        _ask_for_profiles(tables, tables["users"].select("user_id", "role", "student_id"), someone_else),
-        accounts_hold_a_known_role=(everyone, role.isin(*ROLES)),
-        nobody_reads_tables_directly=(everyone, ~permits(role, F.lit("read_table"))),
-        students_see_no_other_profile=(role == STUDENT, F.expr("shown_id IS NULL OR shown_id = student_id")),
-        outsiders_are_refused=(~role.isin(*MEMBERS).eqNullSafe(True), F.col("outcome") == "role_denied"),
+        profiles,
+        students_see_no_other_profile=(_has_role(STUDENT), F.expr("shown_id IS NULL OR shown_id = own_id")),
+        assistants_see_no_student_outside_their_courses=(_has_role(TA) & ~F.col("taught"), refused),
+        outsiders_are_refused=(~_has_role(*MEMBERS), F.col("outcome") == "role_denied"),
+    )
+
+
+def _grade_reads(tables: Tables, key: Key) -> DataFrame:
+    """Every account asks for grades, and is sent its transcript."""
+    answers = calls.grade_summaries(_as_calls(tables, _accounts(tables), "view_grades", F.lit(None)))
+    published = tables["grades"].groupBy("student_id").agg(F.count_if("is_published"))
+    published = published.toDF("own_id", "published")
+    sent = extracts.transcripts(tables, key).groupBy("user_id").count().toDF("user_id", "sent")
+    cases = lookup(answers.select("call_id.*", "outcome", "row_count"), published, "own_id")
+    return _tally(
+        cases.join(sent, "user_id", "left").fillna(0, ["row_count", "published", "sent"]),
+        students_get_exactly_their_published_grades=(
+            _has_role(STUDENT),
+            F.expr("row_count = published AND sent = published"),
+        ),
+        other_roles_get_no_grades=(
+            ~_has_role(*STAFF, STUDENT), F.expr("outcome = 'role_denied' AND sent = 0")
+        ),
+    )
+
+
+def _write_roles(entries: DataFrame) -> DataFrame:
+    return _tally(entries, only_staff_enter_grades=(~_has_role(*STAFF), F.col("outcome") == "role_denied"))
+
+
+def _attendance_writes(tables: Tables, probes: DataFrame) -> DataFrame:
+    marks = rosters.judge_marks(tables, _as_commands(tables, probes, "record_attendance"))
+    entitled, accepted = _has_role(*STAFF) | (_has_role(TA) & F.col("assigned")), F.col("outcome") == ACCEPTED
+    return _tally(
+        marks.select("probe.*", "outcome"),
+        only_staff_and_assigned_assistants_record_marks=(~entitled, ~accepted),
+        entitled_recorders_are_accepted=(entitled & F.col("student_id").isNotNull(), accepted),
     )
 
 
@@ -102,30 +215,22 @@ def _suppression(tables: Tables, key: Key, min_rows: int) -> DataFrame:
     )
 
 
-def _clearance_on_writes(tables: Tables, probes: DataFrame) -> DataFrame:
-    entries = probes.select(
-        F.lit("insert_grade").alias("operation"),
-        F.lit(True).alias("well_typed"),
-        F.col("user_id").alias("actor_user_id"),
-        "student_id",
-        tables["course"].agg(F.min("course_id")).scalar().alias("course_id"),
-        F.lit(b"probe").alias("grade_value_encrypted"),
-        _reaches().alias("reaches"),
-    )
-    reaches, accepted = F.col("reaches"), F.col("outcome") == ACCEPTED
+def _clearance_on_writes(entries: DataFrame) -> DataFrame:
+    accepted = F.col("outcome") == ACCEPTED
     return _tally(
-        grading.judge_entries(tables, with_actor(entries, tables["users"])),
-        writers_below_the_student_are_refused=(~reaches, ~accepted),
-        cleared_writers_are_accepted=(reaches & F.col("course_found"), accepted),
+        entries.where(_has_role(*STAFF)),
+        writers_below_the_student_are_refused=(~_reaches(), ~accepted),
+        cleared_writers_are_accepted=(_reaches() & F.col("course_id").isNotNull(), accepted),
     )
 
 
-def _clearance_on_reads(tables: Tables, probes: DataFrame) -> DataFrame:
-    nameable = F.col("outcome") != "bad_argument"
+def _clearance_on_reads(profiles: DataFrame) -> DataFrame:
+    own = _has_role(STUDENT) & (F.col("own_id") == F.col("student_id"))
+    in_scope = _has_role(*STAFF) | (_has_role(TA) & F.col("taught")) | own
     return _tally(
-        _ask_for_profiles(tables, probes, F.col("student_id")),
-        students_above_the_reader_look_missing=(nameable & ~_reaches(), F.col("outcome") == "no_row"),
-        cleared_readers_see_the_student=(nameable & _reaches(), F.col("shown_id") == F.col("student_id")),
+        profiles.where(in_scope & (F.col("outcome") != "bad_argument")),
+        students_above_the_reader_look_missing=(~_reaches(), F.col("outcome") == "no_row"),
+        cleared_readers_see_the_student=(_reaches(), F.col("shown_id") == F.col("student_id")),
     )
 
 

@@ -5,12 +5,13 @@ from collections import Counter
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from rollvault import AccessDenied, Key, open_store
 from rollvault.jobs import calls, protection, releases, writes
 from rollvault.plans import calls as call_plans
-from rollvault.plans import reads
-from rollvault.policy import ROLES
+from rollvault.plans import extracts, grading, reads
+from rollvault.policy import ROLES, WRITE_PERMISSIONS
 from tests.support.campus import ADMIN_ID, INSTRUCTOR_ID, TA_ID, call, campus_tables, command, student
 from tests.support.cipher import WRONG_KEY, decrypt
 from tests.support.tables import assert_rows, encrypted_values
@@ -87,8 +88,14 @@ def failed_checks(report):
     return {row.check_name: row.violations for row in report.collect() if not row.passed}
 
 
-def test_the_control_suite_passes_a_sound_store_and_exercises_every_check(spark, campus):
-    report = protection.security_control_suite(spark, campus(student=ONE_PROTECTED_STUDENT).path)
+@pytest.fixture
+def sound_campus(campus):
+    """Student 3 is protected, and the TA assists only in course 2, which students 1 and 4 take."""
+    return campus(student=ONE_PROTECTED_STUDENT, ta_course=campus_tables()["ta_course"][1:])
+
+
+def test_the_control_suite_passes_a_sound_store_and_exercises_every_check(spark, sound_campus):
+    report = protection.security_control_suite(spark, sound_campus.path)
     assert failed_checks(report) == {}
     assert all(row.cases > 0 for row in report.collect())
     assert len({row.control for row in report.collect()}) == 5
@@ -104,10 +111,35 @@ def test_the_control_suite_finds_clear_text_and_a_repeated_nonce(spark, campus):
     }
 
 
-def test_the_control_suite_notices_a_read_plan_that_ignores_clearance(spark, campus, monkeypatch):
+def without_requirement(monkeypatch, module, name):
+    first_failure = module.first_failure
+
+    def lenient(requirements, *otherwise):
+        return first_failure(requirements | {name: F.lit(True)}, *otherwise)
+
+    monkeypatch.setattr(module, "first_failure", lenient)
+
+
+def test_the_control_suite_notices_plans_that_ignore_clearance(spark, sound_campus, monkeypatch):
     monkeypatch.setattr(call_plans, "CLEARED", "true")
-    report = protection.security_control_suite(spark, campus(student=ONE_PROTECTED_STUDENT).path)
-    assert failed_checks(report) == {"students_above_the_reader_look_missing": 2}
+    without_requirement(monkeypatch, grading, "insufficient_clearance")
+    # Student 3 is read by the instructor and by their own account, and is graded in two courses.
+    assert failed_checks(protection.security_control_suite(spark, sound_campus.path)) == {
+        "students_above_the_reader_look_missing": 2,
+        "writers_below_the_student_are_refused": 2,
+    }
+
+
+@pytest.mark.parametrize("grade_reader", [call_plans, extracts])
+def test_the_control_suite_names_each_broken_rule_of_access(spark, sound_campus, monkeypatch, grade_reader):
+    without_requirement(monkeypatch, call_plans, "not_in_ta_courses")
+    monkeypatch.setattr(grade_reader, "RELEASED", "true")
+    monkeypatch.setitem(WRITE_PERMISSIONS, "insert_grade", ROLES)
+    monkeypatch.setitem(WRITE_PERMISSIONS, "record_attendance", ROLES)
+    failed = failed_checks(protection.security_control_suite(spark, sound_campus.path))
+    assert failed.pop("assistants_see_no_student_outside_their_courses") == 3
+    assert failed.pop("students_get_exactly_their_published_grades") == 1
+    assert set(failed) == {"only_staff_enter_grades", "only_staff_and_assigned_assistants_record_marks"}
 
 
 def test_dirty_rows_fail_only_the_checks_on_stored_values(spark, data):
