@@ -3,6 +3,10 @@
 Walking forward from the first administrators would take one pass per link of the longest chain. Instead every
 account *claims* to be promoted by its earliest approval, and approvals that cannot hold are struck out until
 the remaining claims support each other. Depth and root then follow by pointer jumping.
+
+Striking out one link can topple the next, one per pass. So every few passes, whole regions are dealt with at
+once: accounts whose chain already holds leave the loop, and so do those that no administrator can reach. Only
+a log in which each promotion is put off by the failure of the one before still takes a pass per link.
 """
 
 from itertools import count
@@ -10,8 +14,8 @@ from itertools import count
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rollvault.operators.graphs import find_roots
-from rollvault.operators.joins import lookup
+from rollvault.operators.graphs import connected_components, find_roots
+from rollvault.operators.joins import flag_matches, lookup, matching, union_all
 from rollvault.plans.commands import commands_of
 from rollvault.policy import ADMIN, PENDING
 from rollvault.sources.schemas import Tables
@@ -22,24 +26,33 @@ _PASSES_PER_SHORTCUT = 4
 
 def admin_grant_chains(tables: Tables, commands: DataFrame) -> DataFrame:
     """One row per promoted account: the promoting command, its actor, and its place in the chain."""
-    approvals = materialize(_admin_approvals(tables, commands))
+    approvals, promotions = materialize(_admin_approvals(tables, commands)), []
     for passes in count(1):
         claims = materialize(_earliest_claims(approvals))
         if claims.where("NOT supported").isEmpty():
             break
         timely = _with_approver_start(approvals, claims).where(_approver_could_act_at("cmd_id"))
         if passes % _PASSES_PER_SHORTCUT == 0:
-            timely = timely.join(_doomed_accounts(claims), "user_id", "left_anti")
+            settled, doomed = _decided_accounts(claims)
+            promotions.append(settled)
+            timely = timely.join(union_all([settled, doomed]), "user_id", "left_anti")
+            approvers = settled.selectExpr("user_id AS approved_by")
+            timely = flag_matches(timely, approvers, "approved_by", "settled")
+            timely = _within_reach(materialize(timely.withColumn("certain", F.expr("certain OR settled"))))
         approvals = materialize(timely.select(approvals.columns))
 
-    links = claims.selectExpr("user_id AS node", "approved_by AS parent", "cmd_id", "approved_by")
+    promoted = union_all([*promotions, claims])
+    links = promoted.selectExpr("user_id AS node", "approved_by AS parent", "cmd_id", "approved_by")
     return find_roots(links.withColumn("depth", F.lit(1)), summed=["depth"]).selectExpr(
         "node AS user_id", "cmd_id", "approved_by", "depth AS chain_depth", "parent AS root_admin_id"
     )
 
 
 def _admin_approvals(tables: Tables, commands: DataFrame) -> DataFrame:
-    """Approvals, by anyone, of pending requests for the Admin role by accounts that do not hold it."""
+    """Approvals, by anyone, of pending requests for the Admin role by accounts that do not hold it.
+
+    An approval is ``certain`` once its actor is known to be an administrator in time.
+    """
     requests = (
         tables["role_requests"]
         .where((F.col("status") == PENDING) & (F.col("requested_role") == ADMIN))
@@ -50,7 +63,7 @@ def _admin_approvals(tables: Tables, commands: DataFrame) -> DataFrame:
         "cmd_id",
         "user_id",
         F.col("actor_user_id").alias("approved_by"),
-        F.col("actor_role").eqNullSafe(ADMIN).alias("by_first_admin"),
+        F.col("actor_role").eqNullSafe(ADMIN).alias("certain"),
     )
 
 
@@ -61,7 +74,7 @@ def _with_approver_start(rows: DataFrame, claims: DataFrame) -> DataFrame:
 
 
 def _approver_could_act_at(cmd_id: str) -> Column:
-    return F.col("by_first_admin") | (F.col("approver_since") < F.col(cmd_id)).eqNullSafe(True)
+    return F.col("certain") | (F.col("approver_since") < F.col(cmd_id)).eqNullSafe(True)
 
 
 def _earliest_claims(approvals: DataFrame) -> DataFrame:
@@ -69,7 +82,7 @@ def _earliest_claims(approvals: DataFrame) -> DataFrame:
     claims = (
         approvals.groupBy("user_id")
         .agg(
-            F.min(F.struct("cmd_id", "approved_by", "by_first_admin")).alias("first"),
+            F.min(F.struct("cmd_id", "approved_by", "certain")).alias("first"),
             F.max("cmd_id").alias("last_cmd_id"),
             (F.min("approved_by") == F.max("approved_by")).alias("one_approver"),
         )
@@ -78,9 +91,26 @@ def _earliest_claims(approvals: DataFrame) -> DataFrame:
     return _with_approver_start(claims, claims).withColumn("supported", _approver_could_act_at("cmd_id"))
 
 
-def _doomed_accounts(claims: DataFrame) -> DataFrame:
-    """Whole chains that hang on an account without a chance, which would otherwise fall one link per pass."""
+def _decided_accounts(claims: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The claims whose whole chain is supported, and the accounts that hang on one without a chance."""
+
+    def chains(links: DataFrame) -> DataFrame:
+        leaning = links.where("supported AND NOT certain")
+        forest = leaning.selectExpr("user_id AS node", "approved_by AS parent")
+        return find_roots(forest).toDF("user_id", "top")
+
+    def tops(accounts: DataFrame) -> DataFrame:
+        return accounts.selectExpr("user_id AS top")
+
+    shaky = matching(chains(claims), tops(claims.where("NOT supported")), "top")
     dependent = claims.where("one_approver")
-    hopeless = dependent.where(~_approver_could_act_at("last_cmd_id")).selectExpr("user_id AS parent")
-    chains = find_roots(dependent.where("supported").selectExpr("user_id AS node", "approved_by AS parent"))
-    return chains.join(hopeless, "parent", "left_semi").selectExpr("node AS user_id")
+    doomed = matching(chains(dependent), tops(dependent.where(~_approver_could_act_at("last_cmd_id"))), "top")
+    return materialize(claims.where("supported").join(shaky, "user_id", "left_anti")), doomed
+
+
+def _within_reach(approvals: DataFrame) -> DataFrame:
+    """Drop the groups of accounts that only approve each other, with no certain approval among them."""
+    components = connected_components(approvals.where("NOT certain").select("user_id", "approved_by"))
+    grouped = lookup(approvals, components.toDF("user_id", "component"), "user_id")
+    grouped = grouped.withColumn("component", F.coalesce("component", "user_id"))
+    return matching(grouped, grouped.where("certain"), "component")
