@@ -80,6 +80,10 @@ class Key:
         """A secret that only the holder of this key can compute, different for each purpose."""
         return Secret(hmac.digest(self._bytes(), purpose.encode(), "sha256"))
 
+    def fingerprint(self) -> str:
+        """A value that tells keys apart and reveals nothing else about them."""
+        return hmac.digest(self._bytes(), b"fingerprint", "sha256").hex()[:16]
+
     def encrypt(self, value: Column) -> Column:
         """Encrypt the UTF-8 text of a value under a fresh nonce. Null stays null."""
         return F.aes_encrypt(value.cast("string"), _hidden(self._bytes()))

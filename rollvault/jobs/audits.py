@@ -86,7 +86,11 @@ def audit_account_links(spark: SparkSession, data_dir: str, store_dir: str | Non
 
 
 def duplicate_student_clusters(
-    spark: SparkSession, data_dir: str, store_dir: str | None = None, *, max_holders: int = 20
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    *,
+    max_holders: int = identities.MAX_HOLDERS,
 ) -> DataFrame:
     """Group the registrations of one person, and flag copies with a lower clearance than another."""
     return identities.duplicate_students(open_store(spark, data_dir, store_dir)["student"], max_holders)

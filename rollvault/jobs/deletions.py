@@ -1,27 +1,44 @@
-"""Jobs that apply administrators' delete commands. All tables that a job changes become visible together."""
+"""Jobs that remove records. All tables that a job changes become visible together.
+
+A deleted record's fields also leave the command journal, and an erased student's rows leave every extract
+that the store has published.
+"""
 
 from dataclasses import replace
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rollvault.functions.crypto import ENVIRONMENT_KEY, Key
 from rollvault.jobs import journal
-from rollvault.operators.joins import union_all
-from rollvault.plans.commands import DELETED, Effects
-from rollvault.plans.erasure import DELETIONS, delete_records
+from rollvault.jobs.copies import without_students
+from rollvault.operators.joins import last_per_key
+from rollvault.plans import extracts, identities, reads, traces
+from rollvault.plans.commands import APPLIED_COMMANDS, DELETED
+from rollvault.plans.erasure import DELETIONS, delete_records, offboard
+from rollvault.policy import ANY_ADMIN
+from rollvault.sources.folders import Folder
 from rollvault.sources.schemas import RECORD_TABLES
 from rollvault.sources.scratch import materialize
-from rollvault.sources.store import Store, open_store
+from rollvault.sources.store import JsonRecords, Store, open_store, retrying
 
 
+@retrying
 def _delete(store: Store, operation: str) -> DataFrame:
-    """Apply one delete operation, and add a line per target to the table ``<table>_deletions``."""
+    """Apply one delete operation, and bring ``<table>_deletions`` up to date.
+
+    That table has one line for each target ever named: its deletion if there was one, else its last verdict.
+    """
     table = DELETIONS[operation]
+    name, id_column = f"{table}_deletions", RECORD_TABLES[table].id_column
     deletion = delete_records(store, materialize(journal.waiting(store, operation)), operation)
-    report = deletion.report().withColumnRenamed("row_id", RECORD_TABLES[table].id_column)
-    journal.commit(store, replace(deletion.effects, appended={f"{table}_deletions": report}))
-    return store[f"{table}_deletions"]
+    report = deletion.report().withColumnRenamed("row_id", id_column)
+    if name in store:
+        lines = store[name].withColumn("is_new", F.lit(False)).union(report.withColumn("is_new", F.lit(True)))
+        lines = lines.withColumn("went", F.col("outcome") == DELETED)
+        report = last_per_key(lines, id_column, ["went", "is_new"]).select(report.columns)
+    journal.commit(store, replace(deletion.effects, replaced={**deletion.effects.replaced, name: report}))
+    return store[name]
 
 
 def delete_students(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
@@ -57,24 +74,78 @@ def delete_instructors(spark: SparkSession, data_dir: str, store_dir: str | None
     return _delete(open_store(spark, data_dir, store_dir), "delete_instructor")
 
 
+@retrying
 def offboard_records(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Delete courses, then accounts, students and instructors, so that each phase frees what it was blocking.
 
     Blocked and unknown targets go to ``kept_targets``. Returns each removed record with its phase.
     """
     store = open_store(spark, data_dir, store_dir)
-    commands = materialize(journal.waiting(store, *DELETIONS))
-    tables, phases, removed, kept = store, [], [], []
-    for operation, table in DELETIONS.items():
-        deletion = delete_records(tables, commands, operation)
-        tables = deletion.effects.applied_to(tables)
-        phases.append(deletion.effects)
-        refused = deletion.targets.where(F.col("outcome") != DELETED)
-        kept.append(refused.select(F.lit(table).alias("table_name"), "*"))
-        removed += [
-            rows.select(F.lit(name).alias("table_name"), "row_id", F.lit(operation).alias("removed_by"))
-            for name, rows in deletion.removed.items()
-        ]
-    reports = {"removed_records": union_all(removed), "kept_targets": union_all(kept)}
-    journal.commit(store, replace(reduce(Effects.then, phases), appended=reports))
+    journal.commit(store, offboard(store, materialize(journal.waiting(store, *DELETIONS))))
     return store["removed_records"]
+
+
+def purge_erased_students(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, *, key: Key = ENVIRONMENT_KEY
+) -> DataFrame:
+    """Offboard records, and carry each student's erasure through to the command log and the extracts.
+
+    The log, ``staff_grade_book`` and ``transcripts`` are published first if the store lacks them, and those
+    copies are removed again. Files from before this run are no longer published, but are left to the store's
+    retention process. Returns ``erasure_traces``: the ids of everything that went, by student and place.
+    """
+    store = open_store(spark, data_dir, store_dir)
+    before = Folder(spark, store.path).make_temporary("before-erasure", outlast_a_stop=True)
+    copies = {
+        "commands": store["commands"],
+        "staff_grade_book": reads.grades(store, ANY_ADMIN, key),
+        "transcripts": JsonRecords(extracts.transcripts(store, key)),
+    }
+    if lacking := [name for name in copies if store.publisher_of(name) is None]:
+        store.publish({name: store.stage(name, copies[name], f"{before.path}/{name}") for name in lacking})
+    _purge(store)
+    before.remove()
+    return store["erasure_traces"]
+
+
+@retrying
+def _purge(store: Store) -> None:
+    """Students whom another job deleted earlier count too, since the log may still speak of them."""
+    effects = offboard(store, materialize(journal.waiting(store, *DELETIONS)))
+    earlier = journal.applied(store, "delete_student").join(store["student"], "student_id", "left_anti")
+    students = materialize(earlier.select("student_id").union(effects.removed["student"].select("row_id")))
+    found = materialize(traces.find_traces(store, students))
+    commands = found.where("place = 'commands'").select(F.col("row_id").alias("cmd_id"))
+    cleaned = without_students(store, students, commands)
+    cleaned["commands"] = traces.blank_bodies(store["commands"], commands)
+    reports = {**effects.appended, "erasure_traces": found}
+    journal.commit(store, replace(effects, replaced={**effects.replaced, **cleaned}, appended=reports))
+
+
+@retrying
+def merge_duplicate_students(
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    *,
+    key: Key = ENVIRONMENT_KEY,
+    max_holders: int = identities.MAX_HOLDERS,
+) -> DataFrame:
+    """Merge each person's repeated registrations into the oldest, which takes their highest clearance.
+
+    Enrollments, grades, marks and accounts move along, and ``student_merges`` maps each removed id to its
+    survivor. Returns what happened to every record. Until the students change again, a rerun changes nothing.
+    """
+    store, note = open_store(spark, data_dir, store_dir), "merged_students"
+    if store.progress.get(note) != [max_holders, store.files("student").paths]:
+        merged, report = identities.merge_students(store, key, max_holders)
+        gone = report.where("table_name = 'student' AND action = 'removed'")
+        if APPLIED_COMMANDS in store:
+            merged[APPLIED_COMMANDS] = traces.blank_entries(store[APPLIED_COMMANDS], {"student": gone})
+        students = store.stage("student", merged["student"])
+        store.publish(
+            replaced=merged | {"student": students, "merged_records": report},
+            appended={"student_merges": gone.select(F.col("row_id").alias("student_id"), "survivor_id")},
+            progress={note: [max_holders, students.paths]},
+        )
+    return store["merged_records"]

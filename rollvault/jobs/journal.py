@@ -2,7 +2,7 @@
 
 A job publishes each command's outcome in the same step as its effects, and skips the commands that the
 journal already holds. So a command takes effect once, however often it is delivered and whichever job
-reads it.
+reads it. When a record is deleted, the entries about it stay but lose their fields.
 """
 
 from collections.abc import Mapping
@@ -12,10 +12,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollvault.functions.crypto import Key
+from rollvault.jobs.copies import without_students
 from rollvault.operators.joins import union_all
 from rollvault.plans.commands import APPLIED_COMMANDS, Effects, is_applied, with_actor
 from rollvault.plans.parsing import FLAG_FIELDS, ID_FIELDS, TEXT_FIELDS, parse
-from rollvault.sources.schemas import Field, Table
+from rollvault.plans.traces import blank_entries
+from rollvault.sources.schemas import Field, Table, Tables
 from rollvault.sources.store import Store, TableFiles
 
 REFUSED_COMMANDS = "refused_commands"
@@ -43,27 +45,42 @@ _APPLIED = Table(
 
 
 def settled(store: Store, *operations: str) -> DataFrame:
-    """Every command of ``operations`` that the store has applied or refused. Refused ones have no fields."""
+    """Every command that the store has applied or refused, or those of ``operations``.
+
+    Refused ones have no fields.
+    """
     if APPLIED_COMMANDS not in store:
         return store.read(TableFiles([], _APPLIED.ddl))
     commands = union_all([store[APPLIED_COMMANDS], store[REFUSED_COMMANDS]])
-    return commands.where(F.col("operation").isin(*operations))
+    return commands.where(F.col("operation").isin(*operations)) if operations else commands
 
 
 def applied(store: Store, *operations: str) -> DataFrame:
     """Every command of ``operations`` that has taken effect in the store."""
-    return store[APPLIED_COMMANDS].where(F.col("operation").isin(*operations))
+    entries = store[APPLIED_COMMANDS] if APPLIED_COMMANDS in store else settled(store)
+    return entries.where(F.col("operation").isin(*operations))
+
+
+def _from_lowest_id_of(commands: DataFrame) -> Column:
+    """A condition with a constant bound, by which the scan of a long journal skips its older files."""
+    return F.col("cmd_id") >= F.lit(commands.agg(F.min("cmd_id")).first()[0])
 
 
 def unsettled(store: Store, commands: DataFrame, *operations: str) -> DataFrame:
-    """Those of ``commands`` that are new to the store. Only the journal from their lowest id on is read."""
+    """Those of ``commands`` that are new to the store."""
     if APPLIED_COMMANDS not in store:
         return commands
-    lowest = commands.agg(F.min("cmd_id")).first()[0]
-    recent = settled(store, *operations).where(F.col("cmd_id") >= F.lit(lowest))
+    recent = settled(store, *operations).where(_from_lowest_id_of(commands))
     return commands.join(recent, "cmd_id", "left_anti")
 
 
+def not_before(store: Store, commands: DataFrame) -> Tables:
+    """As much of the journal as can overrule any of ``commands``."""
+    if APPLIED_COMMANDS not in store:
+        return {}
+    return {APPLIED_COMMANDS: store[APPLIED_COMMANDS].where(_from_lowest_id_of(commands))}
+
+
 def waiting(store: Store, *operations: str, key: Key | None = None) -> DataFrame:
     """The logged commands of ``operations`` that are still to be settled, parsed and with their actors."""
     log = unsettled(store, store["commands"], *operations)
@@ -71,13 +88,20 @@ def waiting(store: Store, *operations: str, key: Key | None = None) -> DataFrame
 
 
 def commit(store: Store, effects: Effects, progress: Mapping[str, Any] | None = None) -> None:
-    """Publish the changed tables and the outcomes of their commands together."""
-    entries = {
-        APPLIED_COMMANDS: _APPLIED.conform(effects.outcomes.where(is_applied())),
-        REFUSED_COMMANDS: _REFUSED.conform(effects.outcomes.where(~is_applied())),
-    }
-    appended = {**effects.appended, **entries}
-    store.publish(effects.replaced, appended, last_ids=effects.last_ids, progress=progress)
+    """Publish the changed tables and the outcomes of their commands together.
+
+    In the same step the journal forgets the removed rows, and published extracts lose the removed students.
+    """
+    replaced, appended = dict(effects.replaced), dict(effects.appended)
+    appended[REFUSED_COMMANDS] = _REFUSED.conform(effects.outcomes.where(~is_applied()))
+    entries = _APPLIED.conform(effects.outcomes.where(is_applied()))
+    if effects.removed and APPLIED_COMMANDS in store:
+        replaced[APPLIED_COMMANDS] = blank_entries(store[APPLIED_COMMANDS], effects.removed).union(entries)
+    else:
+        appended[APPLIED_COMMANDS] = entries
+    if "student" in effects.removed:
+        replaced = without_students(store, effects.removed["student"].select("row_id")) | replaced
+    store.publish(replaced, appended, last_ids=effects.last_ids, progress=progress)
 
 
 def receipts(store: Store, operation: str, **columns: Column | str) -> DataFrame:

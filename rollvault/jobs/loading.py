@@ -1,7 +1,6 @@
 """Jobs that load, import, check, migrate and tidy tables."""
 
 from collections.abc import Sequence
-from dataclasses import replace
 from datetime import UTC, datetime
 from functools import partial
 
@@ -11,10 +10,11 @@ from pyspark.sql import functions as F
 from rollvault.functions.crypto import ENVIRONMENT_KEY, Key
 from rollvault.operators.joins import union_all
 from rollvault.plans import imports, integrity, parsing, profiles
+from rollvault.plans.commands import APPLIED_COMMANDS
 from rollvault.plans.integrity import LOADED, REFUSALS
 from rollvault.session import concurrently
 from rollvault.sources.schemas import FOREIGN_KEYS, LOGS, RECORD_TABLES
-from rollvault.sources.store import SplitFiles, TableFiles, open_store
+from rollvault.sources.store import SplitFiles, Store, TableFiles, open_store, retrying
 
 _REJECTED = "rejected"
 
@@ -24,9 +24,11 @@ def load_record_store(spark: SparkSession, data_dir: str, store_dir: str | None
 
     Rows that break a rule, or whose parent did, go to ``<table>_quarantine`` with their outcome. Each table
     is judged and written in one pass, and all become visible together. Returns the number of rows per table
-    and outcome.
+    and outcome. A store that has already taken in commands or imports can be loaded only from itself.
     """
     source, store = open_store(spark, data_dir), open_store(spark, data_dir, store_dir)
+    if source.publisher_of("student") != store.path:
+        _refuse_to_undo_changes(store)
     written: dict[str, SplitFiles] = {}
     loaded: dict[str, DataFrame] = {}
 
@@ -47,6 +49,14 @@ def load_record_store(spark: SparkSession, data_dir: str, store_dir: str | None
     return outcomes.groupBy("table_name", "outcome").agg(F.count("*").alias("row_count"))
 
 
+def _refuse_to_undo_changes(store: Store) -> None:
+    """Fresh tables would lack what the store has noted as done, and no later job would do it again."""
+    done = [name for name in store if name == APPLIED_COMMANDS or name.startswith("import_")]
+    if any(store.publisher_of(name) == store.path for name in done) or "role_decisions" in store.progress:
+        raise ValueError(f"{store.path} holds changes that a load would undo; load into a new store")
+
+
+@retrying
 def import_records(
     spark: SparkSession,
     data_dir: str,
@@ -114,6 +124,7 @@ def parse_commands(spark: SparkSession, data_dir: str, store_dir: str | None = N
     return everything.select("cmd_id", "operation", "outcome", *parsing.FIELDS)
 
 
+@retrying
 def migrate_account_profiles(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Add the profile columns to the accounts where missing, and fill empty staff profiles by role.
 
@@ -150,16 +161,13 @@ def compact_store(
 ) -> DataFrame:
     """Merge the small folders that appends leave behind, in tables that have more than ``max_folders``.
 
-    A table's first folder holds its bulk and is not rewritten. Returns the merged tables and how many folders
-    each had.
+    A table's first folder holds its bulk and is not rewritten, and jobs that are running are not disturbed.
+    Returns the merged tables and how many folders each had.
     """
-    store = open_store(spark, data_dir, store_dir)
-    merged, folders = {}, []
+    store, folders = open_store(spark, data_dir, store_dir), []
     for name in store:
         files = store.files(name)
         if files.base_path is None and len(files.paths) > max(max_folders, 2):
-            appended = store.read(replace(files, paths=files.paths[1:])).hint("rebalance")
-            merged[name] = replace(files, paths=files.paths[:1] + store.stage(name, appended).paths)
+            store.merge_folders(name, first=1)
             folders.append((name, len(files.paths)))
-    store.publish(merged)
     return spark.createDataFrame(folders, "table_name string, folders int")

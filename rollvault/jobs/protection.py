@@ -1,13 +1,18 @@
 """Jobs that encrypt, decrypt and re-encrypt protected columns, and that verify a store's controls."""
 
+from collections.abc import Mapping
+from dataclasses import asdict, replace
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollvault.functions.crypto import ENVIRONMENT_KEY, ENVIRONMENT_NEW_KEY, Key
 from rollvault.plans import controls, protection
 from rollvault.policy import MIN_GROUP_SIZE
-from rollvault.sources.schemas import ENCRYPTED_SUFFIX
-from rollvault.sources.store import open_store
+from rollvault.session import concurrently
+from rollvault.sources.schemas import ENCRYPTED_SUFFIX, RECORD_TABLES
+from rollvault.sources.store import TableFiles, open_store, retrying
 
 
 def encrypt_sign_in_log(
@@ -34,6 +39,7 @@ def decrypt_student_phones(
     return students.select("student_id", "full_name", phone.alias("phone"), id_copy.alias("id_copy"))
 
 
+@retrying
 def rotate_encryption_key(
     spark: SparkSession,
     data_dir: str,
@@ -45,12 +51,30 @@ def rotate_encryption_key(
     """Re-encrypt every protected column of the store under ``new_key``, switching all tables over together.
 
     That includes the command journal, quarantines and archives, so the old key is needed for nothing that is
-    still published. Returns, for each value in the record tables, whether this run rotated it.
+    still published. Returns, for each value in the record tables, whether it was rotated. Until one of the
+    tables changes, a rerun only returns that report again.
     """
-    store = open_store(spark, data_dir, store_dir)
-    before = {name: store[name] for name in store if ENCRYPTED_SUFFIX in store.files(name).schema}
-    store.publish({name: protection.reencrypt(rows, key, new_key) for name, rows in before.items()})
-    return protection.rotation_report(before, store)
+    store, note = open_store(spark, data_dir, store_dir), "key_rotation"
+    protected = {name: store.files(name) for name in store if ENCRYPTED_SUFFIX in store.files(name).schema}
+    keys, last = [key.fingerprint(), new_key.fingerprint()], store.progress.get(note, {})
+    written = {name: TableFiles(**files) for name, files in last.get("written", {}).items()}
+    if last.get("keys") != keys or _paths(written) != _paths(protected):
+        # The files hold each value's outcome beside it, in a column that the published schemas leave out.
+        rotated = {name: protection.reencrypt(store[name], key, new_key) for name in protected}
+        writes = [partial(store.stage, note, rows, store.new_path(name)) for name, rows in rotated.items()]
+        written = dict(zip(rotated, concurrently(spark, writes), strict=True))
+        tables = {
+            name: replace(files, paths=written[name].paths, base_path=None)
+            for name, files in protected.items()
+        }
+        described = {name: asdict(files) for name, files in written.items()}
+        store.publish(tables, progress={note: {"keys": keys, "written": described}})
+    records = {name: store.read(written[name]) for name in RECORD_TABLES if name in written}
+    return protection.rotation_report(records)
+
+
+def _paths(tables: Mapping[str, TableFiles]) -> dict[str, list[str]]:
+    return {name: files.paths for name, files in tables.items()}
 
 
 def audit_ciphertexts(

@@ -2,7 +2,8 @@
 
 Each publishes its changed tables together with ``applied_commands`` and ``refused_commands``, where a refusal
 names the first failing check. Results are read back from the store, so a rerun changes nothing and returns
-the same rows. Except in a replay, actors are judged by the roles that they hold before the run.
+the same rows. Except in a replay, actors are judged by the roles that they hold before the run. A job whose
+checks another job has overtaken judges its commands again.
 """
 
 from math import ceil
@@ -14,13 +15,13 @@ from rollvault.functions.crypto import ENVIRONMENT_KEY, Key
 from rollvault.jobs import journal
 from rollvault.operators.joins import last_per_key
 from rollvault.plans import extracts, grading, profiles, reads, releases, roles, rosters
-from rollvault.plans.commands import with_actor
+from rollvault.plans.commands import Effects, with_actor
 from rollvault.plans.parsing import OPERATIONS, parse
 from rollvault.plans.replay import GROWING_TABLES, replay
 from rollvault.plans.role_history import BLOCK_SIZE
 from rollvault.policy import ANY_ADMIN, MIN_GROUP_SIZE, PENDING
 from rollvault.sources.scratch import materialize, scratch_scope
-from rollvault.sources.store import JsonRecords, Store, open_store
+from rollvault.sources.store import JsonRecords, Store, open_store, retrying
 
 
 def _with_last_command(rows: DataFrame, commands: DataFrame, name: str = "last_cmd_id") -> DataFrame:
@@ -29,6 +30,7 @@ def _with_last_command(rows: DataFrame, commands: DataFrame, name: str = "last_c
     return rows.join(commands.groupBy(key).agg(F.max("cmd_id").alias(name)), key, "left")
 
 
+@retrying
 def ingest_grade_entries(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, *, key: Key = ENVIRONMENT_KEY
 ) -> DataFrame:
@@ -42,6 +44,7 @@ def ingest_grade_entries(
     return journal.grade_receipts(store, key)
 
 
+@retrying
 def apply_grade_publishing(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Merge publish and withdraw commands into the grades.
 
@@ -53,6 +56,7 @@ def apply_grade_publishing(spark: SparkSession, data_dir: str, store_dir: str |
     return _with_last_command(states, journal.applied(store, "publish_grade"))
 
 
+@retrying
 def grade_entry_to_transcript(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, *, key: Key = ENVIRONMENT_KEY
 ) -> DataFrame:
@@ -74,6 +78,7 @@ def grade_entry_to_transcript(
     return store["transcripts"].select("user_id", "grade_id", "course_id", "grade", "published_date")
 
 
+@retrying
 def ingest_attendance_marks(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Append attendance marks.
 
@@ -86,6 +91,7 @@ def ingest_attendance_marks(spark: SparkSession, data_dir: str, store_dir: str |
     return journal.mark_receipts(store)
 
 
+@retrying
 def append_enrollments(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Append enrollments, refusing pairs that exist. Returns each command's outcome and new row."""
     store = open_store(spark, data_dir, store_dir)
@@ -101,6 +107,7 @@ def append_enrollments(spark: SparkSession, data_dir: str, store_dir: str | None
     )
 
 
+@retrying
 def submit_role_requests(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Queue valid requests for a higher role as pending. Returns each command's outcome and new row."""
     store = open_store(spark, data_dir, store_dir)
@@ -124,6 +131,7 @@ def _with_final_role(rows: DataFrame, store: Store) -> DataFrame:
     return rows.join(final_roles, "user_id", "left").select(*rows.columns, "final_role")
 
 
+@retrying
 def decide_role_requests(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Apply approvals and denials to the request queue and the accounts, which change together.
 
@@ -135,6 +143,7 @@ def decide_role_requests(spark: SparkSession, data_dir: str, store_dir: str | No
     return _with_final_role(decisions, store)
 
 
+@retrying
 def role_upgrade_workflow(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Submit role requests, decide them, update the accounts, and refresh the ``pending_queue``.
 
@@ -151,6 +160,7 @@ def role_upgrade_workflow(spark: SparkSession, data_dir: str, store_dir: str | N
     return _with_final_role(_with_last_command(requests, decisions, "decided_by_cmd_id"), store)
 
 
+@retrying
 def edit_student_profiles(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Merge edits by administrators and by the students themselves into the student table.
 
@@ -163,6 +173,7 @@ def edit_student_profiles(spark: SparkSession, data_dir: str, store_dir: str | N
     return _with_last_command(students, journal.applied(store, "edit_student"))
 
 
+@retrying
 def edit_own_profiles(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Merge each account's edit of its own profile into the student, instructor or account table.
 
@@ -173,11 +184,12 @@ def edit_own_profiles(spark: SparkSession, data_dir: str, store_dir: str | None
     journal.commit(store, profiles.edit_profiles(store, commands, "edit_own_profile"))
     is_student = F.col("table_name") == "student"
     student_only = [F.when(is_student, F.col(name)).alias(name) for name in ("dob", "department")]
-    edits = journal.applied(store, "edit_own_profile")
+    edits = journal.applied(store, "edit_own_profile").dropna(subset="record_id")
     edits = edits.select("table_name", "record_id", "cmd_id", *profiles.CONTACT, *student_only)
     return last_per_key(edits, ["table_name", "record_id"], "cmd_id")
 
 
+@retrying
 def replay_command_log(
     spark: SparkSession,
     data_dir: str,
@@ -191,18 +203,21 @@ def replay_command_log(
 
     Role changes and deletions take effect at once. The log is published in ranges of about ``batch_size``
     commands, and a stopped run resumes after the last published range. Neither that size nor ``block_size``,
-    the number of role commands per task, affects the result. Entries with an unknown operation are passed
-    over. Returns each command's outcome and the id of the record that it added or edited.
+    the number of role commands per task, affects the result. Returns one outcome for every distinct command,
+    with the id of the record that it added or edited unless that has been deleted since.
     """
     store = open_store(spark, data_dir, store_dir)
-    log = journal.unsettled(store, store["commands"].where(F.col("operation").isin(*OPERATIONS)), *OPERATIONS)
+    log = journal.unsettled(store, store["commands"])
+    is_unknown = ~F.col("operation").isin(*OPERATIONS).eqNullSafe(True)
     for in_batch in _id_ranges(log, batch_size):
         with scratch_scope(spark):
             commands = parse(log.where(in_batch), *OPERATIONS, key=key)
             commands = materialize(with_actor(commands, store["users"]))
             last_ids = {name: store.last_id(name) for name in GROWING_TABLES}
-            journal.commit(store, replay(store, commands, key, last_ids, block_size))
-    return journal.settled(store, *OPERATIONS).select("cmd_id", "operation", "outcome", "record_id")
+            unknown = log.where(in_batch & is_unknown).drop("body").distinct()
+            refused = Effects(unknown.withColumn("outcome", F.lit("unknown_operation")))
+            journal.commit(store, replay(store, commands, key, last_ids, block_size).then(refused))
+    return journal.settled(store).select("cmd_id", "operation", "outcome", "record_id")
 
 
 def _id_ranges(log: DataFrame, size: int) -> list[Column]:

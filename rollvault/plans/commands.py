@@ -31,26 +31,37 @@ ADDED_AT, REMOVED_AT = LIFETIME = ("added_at", "removed_at")
 
 @dataclass(frozen=True)
 class Effects:
-    """The outcome of every command in a batch, and how the batch changes the tables."""
+    """The outcome of every command in a batch, and how the batch changes the tables.
+
+    ``removed`` has the ``row_id`` of every row that a replaced table has lost.
+    """
 
     outcomes: DataFrame
     appended: Tables = field(default_factory=dict)
     replaced: Tables = field(default_factory=dict)
     last_ids: Mapping[str, int] = field(default_factory=dict)
+    removed: Tables = field(default_factory=dict)
 
     def applied_to(self, tables: Tables) -> Tables:
         """The tables as they are after the batch."""
         longer = {name: union_all([tables[name], rows]) for name, rows in self.appended.items()}
         return ChainMap(longer, dict(self.replaced), tables)
 
+    def unless_idle(self) -> "Effects":
+        """The outcomes alone if no command took effect, which spares the tables a rewrite."""
+        return Effects(self.outcomes) if self.outcomes.where(is_applied()).isEmpty() else self
+
     def then(self, later: "Effects") -> "Effects":
         """Both batches as one. ``later`` saw the tables after this one and appends only to other tables."""
         still_appended = {name: rows for name, rows in self.appended.items() if name not in later.replaced}
+        by_both = self.removed.keys() & later.removed.keys()
+        removed = {name: self.removed[name].unionByName(later.removed[name]) for name in by_both}
         return Effects(
             union_all([self.outcomes, later.outcomes]),
             {**still_appended, **later.appended},
             {**self.replaced, **later.replaced},
             {**self.last_ids, **later.last_ids},
+            {**self.removed, **later.removed, **removed},
         )
 
 

@@ -1,6 +1,7 @@
 """Deleting records under the declared foreign keys: some rows go with their parent, others block it."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -38,19 +39,18 @@ class Deletion:
     """One operation's deletions.
 
     ``targets`` has each distinct ``row_id`` that was named, its ``outcome`` and its ``blocking_rows``.
-    ``removed`` has, for each table, the ``row_id`` of the rows that go and the ``target_id`` they go with.
+    The removed rows in ``effects`` also name the ``target_id`` that they go with.
     """
 
     targets: DataFrame
-    removed: Tables
     effects: Effects
 
     def report(self) -> DataFrame:
         """The targets, with the number of rows that each takes along from every dependent table."""
         report = self.targets
         for table, name in _COUNT_NAMES.items():
-            if table in self.removed:
-                counts = self.removed[table].groupBy("target_id").count().toDF("row_id", name)
+            if table in self.effects.removed:
+                counts = self.effects.removed[table].groupBy("target_id").count().toDF("row_id", name)
                 report = report.join(counts, "row_id", "left").fillna(0, [name])
         return report
 
@@ -75,7 +75,26 @@ def delete_records(tables: Tables, commands: DataFrame, operation: str) -> Delet
         remaining[name] = rows.join(gone, column, "left_anti")
         ids = rows.join(gone, column, "left_semi").select(RECORD_TABLES[name].id_column, column)
         removed[name] = ids.toDF("row_id", "target_id")
-    return Deletion(targets, removed, Effects(outcomes, replaced=remaining))
+    return Deletion(targets, Effects(outcomes, replaced=remaining, removed=removed))
+
+
+def offboard(tables: Tables, commands: DataFrame) -> Effects:
+    """Apply all delete operations in turn, and append what went and what stayed to two reports."""
+    phases, removed, kept = [], [], []
+    for operation, table in DELETIONS.items():
+        deletion = delete_records(tables, commands, operation)
+        tables = deletion.effects.applied_to(tables)
+        phases.append(deletion.effects)
+        refused = deletion.targets.where(F.col("outcome") != DELETED)
+        kept.append(refused.select(F.lit(table).alias("table_name"), "*"))
+        removed.append(labelled_ids(deletion.effects.removed).withColumn("removed_by", F.lit(operation)))
+    reports = {"removed_records": union_all(removed), "kept_targets": union_all(kept)}
+    return replace(reduce(Effects.then, phases), appended=reports)
+
+
+def labelled_ids(ids: Tables) -> DataFrame:
+    """``table_name`` and ``row_id`` of the rows in several tables."""
+    return union_all(rows.select(F.lit(name).alias("table_name"), "row_id") for name, rows in ids.items())
 
 
 def _judge_targets(tables: Tables, table: str, named: DataFrame) -> DataFrame:

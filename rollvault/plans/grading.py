@@ -1,11 +1,11 @@
 """Entering and publishing grades."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollvault.functions.checks import first_failure
 from rollvault.functions.crypto import Key
-from rollvault.operators.joins import overwrite
+from rollvault.operators.joins import last_row, overwrite
 from rollvault.plans.commands import Effects, admission, assign_ids, commands_of, find, insertion, last_writes
 from rollvault.sources.schemas import Tables
 from rollvault.sources.scratch import materialize
@@ -51,12 +51,36 @@ def judge_publishing(tables: Tables, commands: DataFrame, *grade_columns: str) -
     return requests.withColumn("outcome", first_failure(requirements))
 
 
-def publish_grades(tables: Tables, commands: DataFrame) -> Effects:
-    """Let each grade's last accepted command decide: publishing stamps the date, withdrawing clears it."""
-    outcomes = materialize(judge_publishing(tables, commands))
+def _state_set_by(command: Column) -> list[Column]:
+    """Publishing stamps the date, and withdrawing clears it."""
+    published_date = F.when(command["publish"], command["received_at"])
+    return [command["publish"].alias("is_published"), published_date.alias("published_date")]
+
+
+def publication_updates(tables: Tables, outcomes: DataFrame) -> DataFrame:
+    """Each grade's new state under its last accepted command, unless an earlier run applied a later one."""
     publishing = F.col("operation") == "publish_grade"
-    updates = last_writes(tables, outcomes, publishing, "grade_id", "publish", "received_at").withColumns(
-        {"is_published": F.col("publish"), "published_date": F.when(F.col("publish"), F.col("received_at"))}
+    last = last_writes(tables, outcomes, publishing, "grade_id", "publish", "received_at")
+    return last.select("grade_id", "cmd_id", *_state_set_by(F.struct("publish", "received_at")))
+
+
+def publication_states(accepted: DataFrame) -> DataFrame:
+    """For each grade that ``accepted`` commands name, the state that the last one sets, and their number."""
+    last = last_row(["cmd_id"], "publish", "received_at")
+    return (
+        accepted.dropna(subset="grade_id")
+        .groupBy("grade_id")
+        .agg(
+            *_state_set_by(last),
+            last["cmd_id"].alias("last_cmd_id"),
+            F.count("*").alias("accepted_commands"),
+        )
     )
+
+
+def publish_grades(tables: Tables, commands: DataFrame) -> Effects:
+    """Rewrite the grades so that each one's last accepted command decides whether it is published."""
+    outcomes = materialize(judge_publishing(tables, commands))
+    updates = publication_updates(tables, outcomes)
     grades = overwrite(tables["grades"], updates, "grade_id", ["is_published", "published_date"])
     return Effects(outcomes, replaced={"grades": grades})

@@ -1,15 +1,21 @@
-"""Audits of who is who: accounts and their linked records, and repeated registrations of one person."""
+"""Who is who: accounts and their linked records, and repeated registrations of one person."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollvault.functions.checks import every_match, translate
+from rollvault.functions.crypto import Key
 from rollvault.functions.text import normalized
 from rollvault.operators.graphs import connected_components
-from rollvault.operators.joins import lookup
+from rollvault.operators.joins import lookup, union_all
 from rollvault.plans.commands import find
+from rollvault.plans.integrity import row_label
 from rollvault.policy import INSTRUCTOR, STAFF, STUDENT, TA, USUAL_CLEARANCE
 from rollvault.sources.schemas import Tables
+from rollvault.sources.scratch import materialize
+
+# An email, or a name with a birth date, that more students than this have is a placeholder.
+MAX_HOLDERS = 20
 
 
 def account_link_findings(tables: Tables) -> DataFrame:
@@ -61,3 +67,40 @@ def duplicate_students(student: DataFrame, max_holders: int) -> DataFrame:
     return lookup(members, clusters, "cluster_id").select(
         "student_id", "cluster_id", "cluster_size", underprotected.alias("underprotected")
     )
+
+
+def merge_students(tables: Tables, key: Key, max_holders: int) -> tuple[dict[str, DataFrame], DataFrame]:
+    """The five tables after each cluster is merged into its lowest id, and what happened to which record.
+
+    Of a survivor's enrollments in one course the oldest stays. No grade, mark or account is lost.
+    """
+    levels = tables["student"].select("student_id", "clearance_level")
+    members = duplicate_students(tables["student"], max_holders).join(levels, "student_id")
+    members = members.withColumnRenamed("cluster_id", "survivor_id")
+    highest = members.groupBy("survivor_id").agg(F.max("clearance_level").alias("level"))
+    levelled = lookup(members, highest, "survivor_id")
+    survivors = materialize(levelled.select("student_id", "survivor_id", "level"))
+
+    survivor, in_one_course = F.col("survivor_id"), ["survivor_id", "course_id"]
+    moves = survivor != F.col("student_id")
+    names = ("student", "enrollment", "grades", "attendance", "users")
+    judged = {name: tables[name].join(survivors, "student_id", "left") for name in names}
+    oldest = judged["enrollment"].groupBy(in_one_course).agg(F.min("enrollment_id").alias("oldest"))
+    judged["enrollment"] = lookup(judged["enrollment"], materialize(oldest.dropna()), in_one_course)
+    actions = {
+        "student": F.when(moves, "removed").when(~moves, "kept"),
+        "enrollment": F.when(F.col("enrollment_id") > F.col("oldest"), "removed").when(moves, "moved"),
+    }
+    id_copy = F.when(moves, key.encrypt(survivor)).otherwise(F.col("student_id_encrypted"))
+    changes = {
+        "student": {"clearance_level": F.coalesce("level", "clearance_level")},
+        "grades": {"student_id_encrypted": id_copy},
+    }
+    merged, reports = {}, []
+    for name, rows in judged.items():
+        rows = rows.withColumn("action", actions.get(name, F.when(moves, "moved")))
+        moved = rows.withColumns({"student_id": F.coalesce(survivor, "student_id")} | changes.get(name, {}))
+        merged[name] = moved.where(~F.col("action").eqNullSafe("removed")).select(tables[name].columns)
+        reports.append(rows.select(*row_label(name), "action", "student_id", survivor, "level"))
+    report = union_all(reports).dropna(subset="action")
+    return merged, report.withColumnsRenamed({"student_id": "old_student_id", "level": "clearance_level"})

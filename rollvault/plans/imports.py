@@ -5,6 +5,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rollvault.functions.checks import any_of
 from rollvault.functions.crypto import GRADE_TYPE, Key
 from rollvault.operators.joins import flag_matches
 from rollvault.operators.ordering import Numbered, number_rows
@@ -30,12 +31,21 @@ def _defaults(name: str, now: datetime) -> dict[str, Column]:
 
 def _ciphertexts(name: str, clear_columns: list[str], key: Key) -> dict[str, Column]:
     """The encrypted columns of a table that can be made from ``clear_columns``."""
-    ciphertexts = {}
-    for clear in clear_columns:
-        if clear + ENCRYPTED_SUFFIX in RECORD_TABLES[name].encrypted_columns:
-            value = F.col(clear).cast(GRADE_TYPE) if clear == "grade_value" else F.col(clear)
-            ciphertexts[clear + ENCRYPTED_SUFFIX] = key.encrypt(value)
-    return ciphertexts
+    encrypted = {clear + ENCRYPTED_SUFFIX: F.col(clear) for clear in clear_columns}
+    wanted = RECORD_TABLES[name].encrypted_columns
+    return {column: key.encrypt(clear) for column, clear in encrypted.items() if column in wanted}
+
+
+def _typed(name: str, rows: DataFrame) -> DataFrame:
+    """Give the rows their declared types, and mark as ``unconvertible`` those with a value that has none.
+
+    A cast that fails would end the job, and print the value, which may be a grade, in its error.
+    """
+    types = {field.name: field.data_type for field in RECORD_TABLES[name].fields}
+    types["grade_value"] = GRADE_TYPE
+    typed = {column: F.col(column).try_cast(types[column]) for column in rows.columns if column in types}
+    lost = any_of(F.col(column).isNotNull() & value.isNull() for column, value in typed.items())
+    return rows.withColumns(typed | {"unconvertible": lost})
 
 
 def new_records(
@@ -45,16 +55,18 @@ def new_records(
 
     ``rows`` has a unique ``line`` and any of the table's columns but its id. A protected column is given in
     the clear, without its suffix, as in ``phone``. A column that is left out takes its default, or null.
+    A value that does not convert to its column's type is a ``bad_value``.
     """
     table = RECORD_TABLES[name]
     accepted = {LINE, *(field.name.removesuffix(ENCRYPTED_SUFFIX) for field in table.fields)}
     if unknown := set(rows.columns) - (accepted - {table.id_column}):
         raise ValueError(f"rows for {name} cannot have the columns {sorted(unknown)}")
     defaults = {column: value for column, value in _defaults(name, now).items() if column not in rows.columns}
-    filled = rows.withColumns(defaults | _ciphertexts(name, rows.columns, key))
+    filled = _typed(name, rows).withColumns(defaults | _ciphertexts(name, rows.columns, key))
     # Until the rows are judged, their lines stand in for their ids.
     filled = filled.withColumn(table.id_column, F.col(LINE))
-    judged = admit_rows(name, table.conform(filled), tables).withColumnRenamed(table.id_column, LINE)
+    judged = admit_rows(name, table.conform(filled, "unconvertible"), tables, F.col("unconvertible"))
+    judged = judged.withColumnRenamed(table.id_column, LINE)
     is_loaded = F.col("outcome") == LOADED
     if table.unique_pair:
         outcome = F.when(is_loaded & F.col("stored"), DUPLICATE_KEY).otherwise(F.col("outcome"))

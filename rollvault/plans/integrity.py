@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from rollvault.functions.checks import any_of, first_match
 from rollvault.operators.joins import lookup, union_all
 from rollvault.sources.schemas import FOREIGN_KEYS, RECORD_TABLES, TABLES, ForeignKey, Table, Tables
+from rollvault.sources.scratch import materialize
 
 LOADED = "loaded"
 BAD_VALUE, DUPLICATE_KEY, ORPHAN = REFUSALS = ("bad_value", "duplicate_key", "orphan")
@@ -81,9 +82,29 @@ def load_order() -> list[list[str]]:
     return tiers
 
 
-def admit_rows(name: str, rows: DataFrame, loaded: Tables) -> DataFrame:
-    """Add each row's load ``outcome``. Only ``loaded`` parents count, so refusals are passed down."""
+def _unknown_parents(name: str, rows: DataFrame, loaded: Tables) -> dict[str, DataFrame]:
+    """For each foreign key, the values that name no parent.
+
+    Only distinct ids meet the parent tables. The unknown ones are few, so whole rows need not be shuffled.
+    """
+    keys = [key for key in FOREIGN_KEYS if key.child == name]
+    if not keys:
+        return {}
+    named = rows.unpivot([], [key.column for key in keys], "column_name", "id").dropna().distinct()
+    known = union_all(
+        _parent_ids(loaded, key).toDF("id").withColumn("column_name", F.lit(key.column)) for key in keys
+    )
+    unknown = materialize(named.join(known, ["column_name", "id"], "left_anti"))
+    return {key.column: unknown.where(F.col("column_name") == key.column).select("id") for key in keys}
+
+
+def admit_rows(name: str, rows: DataFrame, loaded: Tables, *faults: Column) -> DataFrame:
+    """Add each row's load ``outcome``. Only ``loaded`` parents count, so refusals are passed down.
+
+    ``faults`` are further conditions under which a row has a bad value.
+    """
     table, columns = TABLES[name], rows.columns
+    unknown_parents = _unknown_parents(name, rows, loaded)
     repeats_pair = F.lit(False)
     if table.unique_pair:
         repeated = rows.groupBy(*table.unique_pair).agg(
@@ -91,11 +112,9 @@ def admit_rows(name: str, rows: DataFrame, loaded: Tables) -> DataFrame:
         )
         rows = lookup(rows, repeated.where("copies > 1"), table.unique_pair)
         repeats_pair = F.col(table.id_column) > F.col("first_id")
-    orphaned = []
-    for key in (key for key in FOREIGN_KEYS if key.child == name):
-        found = f"{key.column}_found"
-        rows = rows.join(_parent_ids(loaded, key).withColumn(found, F.lit(True)), key.column, "left")
-        orphaned.append(F.col(key.column).isNotNull() & F.col(found).isNull())
-    bad_value = any_of(_breaches(table).values())
-    cases = {BAD_VALUE: bad_value, DUPLICATE_KEY: repeats_pair, ORPHAN: any_of(orphaned)}
+    for column, ids in unknown_parents.items():
+        rows = rows.join(ids.toDF(column).withColumn(f"{column}_unknown", F.lit(True)), column, "left")
+    orphaned = any_of(F.col(f"{column}_unknown") for column in unknown_parents)
+    bad_value = any_of([*_breaches(table).values(), *faults])
+    cases = {BAD_VALUE: bad_value, DUPLICATE_KEY: repeats_pair, ORPHAN: orphaned}
     return rows.select(*columns, first_match(cases, otherwise=LOADED).alias("outcome"))

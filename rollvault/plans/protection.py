@@ -46,21 +46,30 @@ def audit_ciphertexts(tables: Tables, key: Key) -> DataFrame:
 
 
 def reencrypt(rows: DataFrame, old_key: Key, new_key: Key) -> DataFrame:
-    """Move every encrypted column to ``new_key``.
+    """Move every encrypted column to ``new_key``, and note in the struct ``rotated`` which values moved.
 
     What the old key cannot read keeps its bytes, so a second run encrypts nothing twice.
     """
-    moved = {
-        name: F.coalesce(new_key.encrypt(old_key.decrypt(name)), name)
-        for name in rows.columns
-        if name.endswith(ENCRYPTED_SUFFIX)
-    }
-    return rows.withColumns(moved)
+    names = [name for name in rows.columns if name.endswith(ENCRYPTED_SUFFIX)]
+    moved = rows.withColumns({f"new_{name}": new_key.encrypt(old_key.decrypt(name)) for name in names})
+    rotated = F.struct(*(F.col(f"new_{name}").isNotNull().alias(name) for name in names)).alias("rotated")
+    values = {name: F.coalesce(f"new_{name}", name) for name in names}
+    return moved.withColumns(values).select(*rows.columns, rotated)
 
 
-def rotation_report(before: Tables, after: Tables) -> DataFrame:
+def rotation_report(reencrypted: Tables) -> DataFrame:
     """For each non-null encrypted value, whether it was ``rotated`` or ``unreadable``, and its bytes now."""
-    old = stored_ciphertexts(before).select(*VALUE_KEY, "value").where(F.col("value").isNotNull())
-    new = stored_ciphertexts(after).select(*VALUE_KEY, F.col("value").alias("new_value"))
-    outcome = F.when(F.col("value") == F.col("new_value"), "unreadable").otherwise("rotated")
-    return old.join(new, VALUE_KEY).select(*VALUE_KEY, outcome.alias("outcome"), "new_value")
+
+    def values(name: str) -> DataFrame:
+        described = [
+            F.struct(
+                F.lit(column).alias("column_name"),
+                F.when(F.col("rotated")[column], "rotated").otherwise("unreadable").alias("outcome"),
+                F.col(column).alias("new_value"),
+            )
+            for column in RECORD_TABLES[name].encrypted_columns
+        ]
+        return reencrypted[name].select(*row_label(name), F.inline(F.array(*described)))
+
+    report = union_all(map(values, reencrypted)).dropna(subset="new_value")
+    return report.select(*VALUE_KEY, "outcome", "new_value")

@@ -9,6 +9,7 @@ plans, against tables whose rows carry the commands that add and remove them.
 
 from collections import ChainMap
 from collections.abc import Mapping
+from dataclasses import replace
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -29,9 +30,10 @@ from rollvault.plans.commands import (
     find,
     is_applied,
 )
-from rollvault.plans.erasure import DELETIONS, blocking_keys
+from rollvault.plans.erasure import DELETIONS, blocking_keys, labelled_ids
 from rollvault.plans.role_history import BLOCK_SIZE, ROLE_OPERATIONS, RoleHistory, with_current_roles
 from rollvault.plans.scopes import PAIR
+from rollvault.plans.traces import blank_entries
 from rollvault.session import concurrently
 from rollvault.sources.schemas import FOREIGN_KEYS, RECORD_TABLES, Tables
 from rollvault.sources.scratch import materialize
@@ -46,8 +48,8 @@ Removals = Mapping[str, DataFrame]
 def replay(
     tables: Tables, commands: DataFrame, key: Key, last_ids: Mapping[str, int], block_size: int = BLOCK_SIZE
 ) -> Effects:
-    """Rebuild all nine tables from materialized commands. New ids continue after ``last_ids``."""
-    roles = RoleHistory(commands, last_ids["role_requests"], block_size)
+    """Apply materialized commands to all nine tables. New ids continue after ``last_ids``."""
+    roles = RoleHistory(tables, commands, last_ids["role_requests"], block_size)
     steps, removals, deletions = _settle_history(tables, commands, roles)
 
     live = _dated(tables, removals, "student", "course", "instructor", "users")
@@ -61,17 +63,36 @@ def replay(
     def grade_commands() -> Effects:
         entered = grading.enter_grades(live, bulk, key, last_ids["grades"])
         with_entries = _dated(entered.applied_to(live), removals, "grades")
-        return entered.then(grading.publish_grades(with_entries, bulk))
+        return entered.then(grading.publish_grades(with_entries, bulk).unless_idle())
 
     def account_commands() -> Effects:
-        edited = profiles.edit_profiles(live, bulk, "edit_student", "edit_own_profile")
+        edited = profiles.edit_profiles(live, bulk, "edit_student", "edit_own_profile").unless_idle()
         return edited.then(roles.effects(edited.applied_to(live), steps))
 
     strands = concurrently(commands.sparkSession, [roster_commands, grade_commands, account_commands])
-    effects = reduce(Effects.then, strands, Effects(deletions))
+    return _with_removals(tables, reduce(Effects.then, strands, Effects(deletions)), removals)
+
+
+def _with_removals(tables: Tables, effects: Effects, removals: Removals) -> Effects:
+    """Rewrite the tables that lose rows. Those that only grow are still appended to."""
     final = _dated(effects.applied_to(tables), removals, *RECORD_TABLES)
-    surviving = {name: final[name].where(F.col(REMOVED_AT).isNull()) for name in RECORD_TABLES}
-    return Effects(effects.outcomes, replaced=surviving, last_ids=effects.last_ids)
+    goes = F.col(REMOVED_AT).isNotNull()
+    ids = {
+        name: final[name].where(goes).withColumnRenamed(table.id_column, "row_id")
+        for name, table in RECORD_TABLES.items()
+    }
+    gone = materialize(labelled_ids(ids))
+    shrinking = [name for (name,) in gone.select("table_name").distinct().collect()]
+    if not shrinking:
+        return effects
+    removed = {name: gone.where(F.col("table_name") == name) for name in shrinking}
+    return replace(
+        effects,
+        outcomes=blank_entries(effects.outcomes, removed),
+        appended={name: rows for name, rows in effects.appended.items() if name not in shrinking},
+        replaced={**effects.replaced, **{name: final[name].where(~goes) for name in shrinking}},
+        removed=removed,
+    )
 
 
 def _dated(tables: Tables, removals: Removals, *names: str) -> Tables:

@@ -1,6 +1,7 @@
 """Which role each account holds at each point of a command log in which approvals take effect at once."""
 
 from collections.abc import Sequence
+from decimal import Decimal
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -8,12 +9,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from rollvault.functions.checks import ACCEPTED, first_failure
-from rollvault.operators.joins import lookup, same_rows, union_all
+from rollvault.operators.joins import flag_matches, lookup, union_all
 from rollvault.operators.ordering import Numbered, number_rows, running
-from rollvault.plans.commands import APPROVAL, DENIAL, REMOVED_AT, Effects, commands_of, find
+from rollvault.plans.commands import APPROVAL, DENIAL, REMOVED_AT, Effects, admission, commands_of, find
 from rollvault.plans.role_steps import STEP_SCHEMA, step_through
-from rollvault.plans.roles import DECISIONS, apply_decisions, queue_requests, reason_requirements
-from rollvault.policy import PENDING
+from rollvault.plans.roles import (
+    DECISIONS,
+    apply_decisions,
+    queue_requests,
+    reason_requirements,
+    request_outcome,
+)
+from rollvault.policy import PENDING, ROLES, permits
 from rollvault.sources.schemas import Tables
 from rollvault.sources.scratch import materialize
 
@@ -40,39 +47,73 @@ def with_current_roles(commands: DataFrame, steps: DataFrame, users: DataFrame)
     return commands.withColumn("actor_role", F.when(F.col("exists"), F.col("actor_role"))).drop("exists")
 
 
+def _may_succeed(commands: DataFrame, requests: DataFrame, last_id: int) -> DataFrame:
+    """Add ``may_succeed``, which is false for a command that is refused whatever the earlier ones do."""
+    submits = F.col("operation") == "request_role"
+    well_formed = F.col("well_typed") & (~submits | (F.col("reason_outcome") == ACCEPTED))
+    pending = requests.where(F.col("status") == PENDING).withColumnRenamed("user_id", "actor_user_id")
+    wishes = union_all([pending, commands.where(submits & well_formed)])
+    wishes = wishes.where(F.col("requested_role").isin(*ROLES))
+    hopes = wishes.groupBy("actor_user_id").agg(F.collect_set("requested_role").alias("hopes"))
+    judged = flag_matches(lookup(commands, hopes, "actor_user_id"), pending, "request_id", "is_pending")
+    possible_roles = F.array_append(F.coalesce("hopes", F.array()), F.col("actor_role"))
+    may_act = F.exists(possible_roles, lambda role: permits(role, F.col("operation")))
+    has_target = submits | F.col("is_pending") | (F.col("request_id") > last_id)
+    may_succeed = (well_formed & may_act & has_target).eqNullSafe(True)
+    return judged.select(*commands.columns, may_succeed.alias("may_succeed"))
+
+
 class RoleHistory:
-    """The requests, approvals and denials of a batch, cut into blocks of consecutive commands.
+    """The requests, approvals and denials of a batch. Those that may succeed are cut into blocks.
 
     All blocks are stepped through in parallel, each from the state that the previous pass computed for its
     start. The first block is right at once and every pass makes at least one more right, so this ends with
-    the result of applying the commands one by one. It ends sooner if a pass changes nothing.
+    the result of applying the commands one by one. Blocks that are right are not looked at again, and of the
+    others only those are stepped whose start has changed, also from one call of :meth:`settle` to the next.
     """
 
-    def __init__(self, commands: DataFrame, last_id: int, block_size: int = BLOCK_SIZE):
-        numbered = number_rows(commands_of(commands, *ROLE_OPERATIONS), ["cmd_id"], "position", after=-1)
+    def __init__(self, tables: Tables, commands: DataFrame, last_id: int, block_size: int = BLOCK_SIZE):
+        sent = commands_of(commands, *ROLE_OPERATIONS)
+        sent = sent.withColumn("reason_outcome", first_failure(reason_requirements()))
+        sent = _may_succeed(sent, tables["role_requests"], last_id)
+        numbered = number_rows(sent, ["cmd_id"], "position", after=-1, where=F.col("may_succeed"))
         self.last_id = last_id
-        self.blocks = max(numbered.last, 0) // block_size + 1
-        block, reason_outcome = F.expr(f"position DIV {block_size}"), first_failure(reason_requirements())
-        self.commands = numbered.rows.withColumns({"block": block, "reason_outcome": reason_outcome})
+        self.blocks = numbered.last // block_size + 1
+        self.hopeless = numbered.rows.where("NOT may_succeed")
+        block = F.expr(f"position DIV {block_size}")
+        self.commands = numbered.rows.where("may_succeed").withColumn("block", block)
+        self._steps = commands.sparkSession.createDataFrame(STEP_SCHEMA.empty_table())
+        self._stepped_from: dict[int, Decimal] = {}
 
     def settle(self, tables: Tables) -> DataFrame:
         """One step for each command, given when the accounts and requests of ``tables`` are removed."""
-        steps, schema = None, from_arrow_schema(STEP_SCHEMA)
-        for _ in range(self.blocks):
-            blocks = self._with_block_starts(tables, steps).groupBy("block")
-            previous, steps = steps, materialize(blocks.applyInArrow(step_through, schema))
-            if previous is not None and same_rows(previous, steps):
+        first_open = 0
+        while first_open < self.blocks:
+            still_open = self.commands.where(F.col("block") >= first_open)
+            starts = materialize(self._with_block_starts(tables, still_open))
+            checksum = F.sum(F.xxhash64(F.to_json(F.struct(*sorted(starts.columns)))).cast("decimal(28)"))
+            checksums = dict(starts.groupBy("block").agg(checksum).collect())
+            changed = [block for block, own in checksums.items() if self._stepped_from.get(block) != own]
+            if not changed:
                 break
-        return steps
+            self._step(starts, changed)
+            self._stepped_from |= checksums
+            first_open = min(changed) + 1
+        return self._steps
+
+    def _step(self, starts: DataFrame, blocks: Sequence[int]) -> None:
+        again, schema = F.col("block").isin(blocks), from_arrow_schema(STEP_SCHEMA)
+        stepped = starts.where(again).groupBy("block").applyInArrow(step_through, schema)
+        self._steps = materialize(self._steps.where(~again).union(stepped))
 
-    def _with_block_starts(self, tables: Tables, steps: DataFrame | None) -> DataFrame:
+    def _with_block_starts(self, tables: Tables, commands: DataFrame) -> DataFrame:
         """Attach the actor, the named request and the last request id as they are when the block begins."""
-        actors = tables["users"].withColumnRenamed("user_id", "actor_user_id")
+        actors, steps = tables["users"].withColumnRenamed("user_id", "actor_user_id"), self._steps
         removed_at = F.col(REMOVED_AT).alias("actor_removed_at")
-        commands = find(self.commands, actors, "actor_user_id", "actor_exists", removed_at)
+        commands = find(commands, actors, "actor_user_id", "actor_exists", removed_at)
         request = F.struct("user_id", "requested_role", REMOVED_AT).alias("pending_request")
         requests = tables["role_requests"].where(F.col("status") == PENDING).select("request_id", request)
-        if steps is None:
+        if self.blocks == 1 or not self._stepped_from:
             return commands.withColumn("last_id", F.lit(self.last_id)).join(requests, "request_id", "left")
 
         opened = steps.where(F.col("outcome") == ACCEPTED)
@@ -87,10 +128,17 @@ class RoleHistory:
 
         commands = _with_granted_roles(commands, steps, ["block", "is_grant", "cmd_id"])
         commands = commands.join(union_all([requests, opened]), "request_id", "left")
+        commands = lookup(commands, decided, "request_id")
         absent = F.expr("opened_in >= block OR decided_in < block").eqNullSafe(True)
-        return lookup(commands, decided, "request_id").withColumns(
-            {"last_id": last_id, "pending_request": F.when(~absent, F.col("pending_request"))}
-        )
+        at_start = {"last_id": last_id, "pending_request": F.when(~absent, F.col("pending_request"))}
+        return commands.withColumns(at_start).drop("opened_in", "decided_in")
+
+    def _refusals(self, users: DataFrame, steps: DataFrame) -> DataFrame:
+        """Why each command that never had a chance is refused, which depends on its actor's role by then."""
+        submits = F.col("operation") == "request_role"
+        decision_outcome = first_failure(admission("deny_request"), otherwise="not_pending")
+        outcome = F.when(submits, request_outcome()).otherwise(decision_outcome)
+        return with_current_roles(self.hopeless, steps, users).withColumn("outcome", outcome)
 
     def effects(self, tables: Tables, steps: DataFrame) -> Effects:
         """How the settled steps change the request queue and the accounts."""
@@ -99,4 +147,5 @@ class RoleHistory:
         requests = outcomes.where(~is_decision).withColumnRenamed("request_id", "record_id")
         last_id = self.last_id + steps.where(F.col("outcome") == ACCEPTED).count()
         queued = queue_requests(Numbered(requests, last_id))
-        return queued.then(apply_decisions(queued.applied_to(tables), outcomes.where(is_decision)))
+        decided = apply_decisions(queued.applied_to(tables), outcomes.where(is_decision)).unless_idle()
+        return queued.then(decided).then(Effects(self._refusals(tables["users"], steps)))

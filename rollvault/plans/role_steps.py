@@ -1,7 +1,7 @@
 """Stepping through one bounded block of role commands inside a task.
 
-This is the library's only per-row Python. No join can replace it: a request's id depends on how many earlier
-requests were accepted, which depends on earlier approvals, which name requests by their ids.
+No join can replace this per-row Python: a request's id depends on how many earlier requests were accepted,
+which depends on earlier approvals, which name requests by their ids.
 """
 
 import sys

@@ -32,12 +32,16 @@ def reason_requirements() -> dict[str, Column]:
     return {"reason_too_short": length >= MIN_REASON_LENGTH, "reason_too_long": length <= REASON_WIDTH}
 
 
-def submit_requests(commands: DataFrame, last_id: int) -> Effects:
-    """Check ``request_role`` commands and queue the accepted ones. An account may ask repeatedly."""
+def request_outcome() -> Column:
+    """The outcome of a ``request_role`` command. An account may ask repeatedly."""
     held, wanted = F.col("actor_role"), F.col("requested_role")
     is_upgrade = any_of((held == role) & wanted.isin(*higher) for role, higher in UPGRADES.items())
-    outcome = first_failure(admission("request_role") | {"invalid_role": is_upgrade} | reason_requirements())
-    judged = commands_of(commands, "request_role").withColumn("outcome", outcome)
+    return first_failure(admission("request_role") | {"invalid_role": is_upgrade} | reason_requirements())
+
+
+def submit_requests(commands: DataFrame, last_id: int) -> Effects:
+    """Check ``request_role`` commands and queue the accepted ones."""
+    judged = commands_of(commands, "request_role").withColumn("outcome", request_outcome())
     return queue_requests(assign_ids(judged, last_id))
 
 

@@ -26,10 +26,13 @@ class Folder:
         """Whether the folder has an entry of this name."""
         return self._files.exists(self._child(name))
 
-    def last(self, pattern: str) -> str | None:
-        """The name that sorts last among the entries matching a glob pattern."""
-        matches = self._files.globStatus(self._child(pattern))
-        return matches[-1].getPath().getName() if matches else None
+    def holds_any(self, pattern: str) -> bool:
+        """Whether any entry matches a glob pattern."""
+        return bool(self._files.globStatus(self._child(pattern)))
+
+    def size(self) -> int:
+        """The bytes of all files in and below the folder."""
+        return self._files.getContentSummary(self._location).getLength()
 
     def read_text(self, name: str) -> str:
         """The text that :meth:`create_text` stored under ``name``."""
@@ -55,10 +58,12 @@ class Folder:
             raise OSError(f"could not create {self.path}/{name}")
         return not self.holds(f"{name}/{draft}")
 
-    def make_temporary(self, prefix: str) -> "TemporaryFolder":
-        """Make a new, uniquely named subfolder that lasts no longer than the application."""
+    def make_temporary(self, prefix: str, outlast_a_stop: bool = False) -> "TemporaryFolder":
+        """Make a new, uniquely named subfolder, which by default lasts no longer than the application."""
         location = self._child(f"{prefix}-{unique_name()}")
         self._files.mkdirs(location)
+        if not outlast_a_stop:
+            self._files.deleteOnExit(location)
         return TemporaryFolder(self._files, location)
 
 
@@ -69,7 +74,6 @@ class TemporaryFolder:
         self._files = files
         self._location = location
         self.path: str = location.toString()
-        files.deleteOnExit(location)
 
     def remove(self) -> None:
         """Remove the folder now instead of when the application ends."""

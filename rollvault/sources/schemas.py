@@ -44,11 +44,12 @@ class Table:
         """The columns that hold ciphertext."""
         return [field.name for field in self.fields if field.name.endswith(ENCRYPTED_SUFFIX)]
 
-    def conform(self, rows: DataFrame) -> DataFrame:
-        """Give ``rows`` exactly the declared columns; those it lacks are added as null."""
+    def conform(self, rows: DataFrame, *others: str) -> DataFrame:
+        """Give ``rows`` exactly the declared columns, and ``others``; those it lacks are added as null."""
         present = set(rows.columns)
         values = {f: f"`{f.name}`" if f.name in present else "NULL" for f in self.fields}
-        return rows.selectExpr([f"CAST({value} AS {f.data_type}) `{f.name}`" for f, value in values.items()])
+        declared = [f"CAST({value} AS {f.data_type}) `{f.name}`" for f, value in values.items()]
+        return rows.selectExpr(*declared, *others)
 
 
 @dataclass(frozen=True)

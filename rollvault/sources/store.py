@@ -7,24 +7,51 @@ job that stops early has changed nothing, and an append costs only the new rows.
 """
 
 import json
-from collections.abc import Iterator, Mapping, Sequence
+from bisect import bisect_left
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import suppress
 from dataclasses import asdict, dataclass, field, replace
-from functools import partial
-from typing import Any
+from functools import partial, wraps
+from typing import Any, ParamSpec, TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rollvault.operators.joins import last_per_key, overwrite
 from rollvault.session import JOB_SETTINGS, apply_defaults, concurrently
 from rollvault.sources.folders import Folder, shared_folder, unique_name
-from rollvault.sources.schemas import RECORD_TABLES, TABLES
+from rollvault.sources.schemas import LOGS, RECORD_TABLES, TABLES
 
 # By default Spark leaves null fields out of JSON and cuts times to milliseconds.
 _JSON_OPTIONS = {"ignoreNullFields": "false", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
+# Changes to the publication state that are laid over the grades when these are read, the highest ``cmd_id``
+# of a grade winning. Whatever replaces the grades has thereby taken them in, and clears them.
+PUBLICATION_UPDATES = "publication_updates"
+_RECORDS = (*RECORD_TABLES, PUBLICATION_UPDATES)
+
+# A stream merges a table's small folders once the table has more than this many.
+MAX_PARTS = 16
+_ATTEMPTS = 20
+
+P, T = ParamSpec("P"), TypeVar("T")
+
 
 class PublishConflict(RuntimeError):
-    """Another job changed a table while this one was changing it. Nothing was published; run it again."""
+    """Another job changed a table that this one relied on. Nothing was published; run it again."""
+
+
+def retrying(work: Callable[P, T]) -> Callable[P, T]:
+    """Have ``work`` judged again, against the newer tables, when it loses a race to publish."""
+
+    @wraps(work)
+    def attempt(*arguments: P.args, **options: P.kwargs) -> T:
+        for _ in range(_ATTEMPTS - 1):
+            with suppress(PublishConflict):
+                return work(*arguments, **options)
+        return work(*arguments, **options)
+
+    return attempt
 
 
 @dataclass(frozen=True)
@@ -36,13 +63,18 @@ class JsonRecords:
 
 @dataclass(frozen=True)
 class TableFiles:
-    """The folders that make up a table. ``base_path`` is set if their names hold a partition column."""
+    """The folders that make up a table. ``base_path`` is set if their names hold a partition column.
+
+    ``generation`` is new whenever the table is replaced, and ``revision`` also when rows are appended.
+    """
 
     paths: list[str]
     schema: str
     file_format: str = "parquet"
     base_path: str | None = None
     last_id: int | None = None
+    generation: str = ""
+    revision: str = ""
 
 
 Content = DataFrame | JsonRecords | TableFiles
@@ -75,18 +107,31 @@ class _Version:
     number: int = 0
     tables: dict[str, TableFiles] = field(default_factory=dict)
     progress: dict[str, Any] = field(default_factory=dict)
+    appended: dict[str, list[str]] = field(default_factory=dict)
 
     @classmethod
-    def latest_in(cls, folder: Folder) -> "_Version":
-        name = folder.last("[0-9]*")
-        if name is None:
-            return cls()
-        stored = json.loads(folder.read_text(name))
-        tables = {table: TableFiles(**files) for table, files in stored["tables"].items()}
-        return cls(stored["number"], tables, stored["progress"])
+    def load(cls, folder: Folder, number: int) -> "_Version":
+        stored = json.loads(folder.read_text(_entry_name(number)))
+        return cls(**stored | {"tables": {name: TableFiles(**own) for name, own in stored["tables"].items()}})
+
+    def latest_in(self, folder: Folder) -> "_Version":
+        """Versions are numbered without gaps, so a few probes beyond this one find the last."""
+
+        def missing(ahead: int) -> bool:
+            return not folder.holds(_entry_name(self.number + ahead))
+
+        reach = 1
+        while not missing(reach):
+            reach *= 2
+        ahead = bisect_left(range(reach), True, lo=reach // 2 + 1, key=missing) - 1
+        return self.load(folder, self.number + ahead) if ahead else self
 
     def add_to(self, folder: Folder) -> bool:
-        return folder.create_text(f"{self.number:012}", json.dumps(asdict(self), indent=1))
+        return folder.create_text(_entry_name(self.number), json.dumps(asdict(self), indent=1))
+
+
+def _entry_name(number: int) -> str:
+    return f"{number:012}"
 
 
 def _ddl(rows: DataFrame) -> str:
@@ -107,10 +152,21 @@ class Store(Mapping[str, DataFrame]):
         self._input = Folder(spark, data_dir)
         self._input_versions = Folder(spark, f"{data_dir}/_versions")
         self._versions = Folder(spark, f"{store_dir}/_versions")
+        self._inherited = self._version = _Version()
+        self._consulted: set[str] = set()
         self.refresh()
 
     def __getitem__(self, name: str) -> DataFrame:
-        return self.read(self.files(name))
+        self._consulted.add(name)
+        rows = self.read(self.files(name))
+        if name == "grades" and self._paths(PUBLICATION_UPDATES):
+            updates = last_per_key(self[PUBLICATION_UPDATES], "grade_id", "cmd_id")
+            return overwrite(rows, updates, "grade_id", ["is_published", "published_date"])
+        if name in LOGS and name in self._listed() and self._input.holds(f"{name}.parquet"):
+            # A published log has the last word on its own entries, but more keep arriving in the input.
+            delivered = self.read(self._input_files(name))
+            return rows.unionByName(delivered.join(rows, TABLES[name].id_column, "left_anti"))
+        return rows
 
     def __contains__(self, name: object) -> bool:
         return name in self._listed() or (name in TABLES and self._input.holds(f"{name}.parquet"))
@@ -122,7 +178,7 @@ class Store(Mapping[str, DataFrame]):
         return sum(1 for _ in self)
 
     def _listed(self) -> dict[str, TableFiles]:
-        return self._inherited | self._version.tables
+        return self._inherited.tables | self._version.tables
 
     @property
     def version(self) -> int:
@@ -136,13 +192,29 @@ class Store(Mapping[str, DataFrame]):
 
     def refresh(self) -> None:
         """Move on to the latest version, which other jobs may have published."""
-        self._inherited = _Version.latest_in(self._input_versions).tables
-        self._version = _Version.latest_in(self._versions)
+        self._inherited = self._inherited.latest_in(self._input_versions)
+        self._version = self._version.latest_in(self._versions)
 
     def files(self, name: str) -> TableFiles:
         """Where the current rows of a table lie."""
-        listed = self._listed().get(name)
-        return listed or TableFiles([f"{self._input.path}/{name}.parquet"], TABLES[name].ddl)
+        return self._listed().get(name) or self._input_files(name)
+
+    def _input_files(self, name: str) -> TableFiles:
+        return TableFiles([f"{self._input.path}/{name}.parquet"], TABLES[name].ddl)
+
+    def publisher_of(self, name: str) -> str | None:
+        """The store that a table is read from: this one, the input, or none if it comes as plain files."""
+        if name in self._version.tables:
+            return self.path
+        return self._input.path if name in self._inherited.tables else None
+
+    def appended_since(self, version: int) -> dict[str, list[str]]:
+        """The folders that were appended to each table after ``version``, as they were before any merge."""
+        appended: dict[str, list[str]] = {}
+        for number in range(version + 1, self.version + 1):
+            for name, paths in _Version.load(self._versions, number).appended.items():
+                appended.setdefault(name, []).extend(paths)
+        return appended
 
     def read(self, files: TableFiles) -> DataFrame:
         """Read files with their recorded schema. Columns that a file lacks are null."""
@@ -162,11 +234,11 @@ class Store(Mapping[str, DataFrame]):
         """A place in the store that nothing has been written to."""
         return f"{self.path}/{name}/{unique_name()}"
 
-    def stage(self, name: str, content: Content) -> TableFiles:
+    def stage(self, name: str, content: Content, path: str | None = None) -> TableFiles:
         """Write rows that no reader sees until they are published. Declared tables keep their schema."""
         if isinstance(content, TableFiles):
             return content
-        path = self.new_path(name)
+        path = path or self.new_path(name)
         if isinstance(content, JsonRecords):
             content.rows.write.options(**_JSON_OPTIONS).json(path)
             return TableFiles([path], _ddl(content.rows), "json")
@@ -190,40 +262,94 @@ class Store(Mapping[str, DataFrame]):
     ) -> None:
         """Write all given tables, then make them visible in one step.
 
-        Other jobs may publish meanwhile, unless they change a table that this one replaces or gives out ids
-        in. That raises :class:`PublishConflict`.
+        Other jobs may publish meanwhile, unless they change what this one relied on. That raises
+        :class:`PublishConflict`.
         """
         replaced, appended, last_ids = replaced or {}, appended or {}, last_ids or {}
         contents = {**replaced, **appended}
         written = concurrently(self.spark, [partial(self.stage, *table) for table in contents.items()])
+        stamp = unique_name()
         staged = {
-            name: replace(files, last_id=last_ids.get(name, files.last_id))
+            name: replace(files, last_id=last_ids.get(name, files.last_id), generation=stamp, revision=stamp)
             for name, files in zip(contents, written, strict=True)
         }
-        relied_on = {name: self._paths(name) for name in (*replaced, *last_ids)}
-        while not self._add_version(staged, appended, progress or {}):
+        new_folders = {name: staged[name].paths for name in appended}
+        relied_on = self._relied_on(replaced, appended, last_ids)
+        while not self._add_version(self._changed_by(staged, appended), progress or {}, new_folders):
             self.refresh()
-            if changed := [name for name, paths in relied_on.items() if self._paths(name) != paths]:
+            now = self._relied_on(replaced, appended, last_ids)
+            if changed := [name for name, state in relied_on.items() if now[name] != state]:
                 raise PublishConflict(f"another job changed {', '.join(changed)} in {self.path}")
 
+    def _relied_on(self, replaced: Mapping, appended: Mapping, numbered: Mapping) -> dict[str, str]:
+        """The state of each table that a publication must still find.
+
+        No table that it replaces or gives out ids in may have changed. If it changes records, the record
+        tables that it consulted may not have lost or altered a row. If it replaces records they may not have
+        gained one either, which could depend on a row that is now to go.
+        """
+        consulted = [name for name in _RECORDS if name in self._consulted]
+        unchanged = [*replaced, *numbered, *[PUBLICATION_UPDATES] * ("grades" in replaced)]
+        unchanged += consulted if replaced.keys() & set(_RECORDS) else []
+        only_grown = consulted if appended.keys() & set(_RECORDS) else []
+        listed, untouched = self._listed(), TableFiles([], "")
+        return {name: listed.get(name, untouched).generation for name in only_grown} | {
+            name: listed.get(name, untouched).revision for name in unchanged
+        }
+
+    def _changed_by(self, staged: Mapping[str, TableFiles], appended: Mapping) -> dict[str, TableFiles]:
+        changed = dict(staged)
+        for name in (name for name in appended if name in self):
+            kept, added = self.files(name), staged[name]
+            changed[name] = replace(added, paths=kept.paths + added.paths, generation=kept.generation)
+        if "grades" in staged.keys() - appended.keys() and self._paths(PUBLICATION_UPDATES):
+            changed[PUBLICATION_UPDATES] = replace(self.files(PUBLICATION_UPDATES), paths=[])
+        return changed
+
     def _paths(self, name: str) -> list[str]:
         return self.files(name).paths if name in self else []
 
     def _add_version(
-        self, staged: Mapping[str, TableFiles], appended: Mapping[str, DataFrame], progress: Mapping[str, Any]
+        self, changed: dict[str, TableFiles], progress: Mapping[str, Any], new_folders: dict[str, list[str]]
     ) -> bool:
-        tables = dict(self._version.tables)
-        if any(name in RECORD_TABLES for name in staged):
+        tables = self._version.tables
+        if changed.keys() & set(_RECORDS):
             tables = {name: self.files(name) for name in RECORD_TABLES if name in self} | self._listed()
-        for name, files in staged.items():
-            kept = self._paths(name) if name in appended else []
-            tables[name] = replace(files, paths=kept + files.paths)
-        version = _Version(self.version + 1, tables, {**self.progress, **progress})
+        version = _Version(self.version + 1, tables | changed, {**self.progress, **progress}, new_folders)
         if not version.add_to(self._versions):
             return False
         self._version = version
         return True
 
+    def small_folders_from(self, name: str) -> int | None:
+        """From which folder on a table is worth merging, if it has too many.
+
+        An older folder is included only if the newer ones together rival it in size. So a row is rewritten a
+        logarithmic number of times, and the bulk of a large table almost never.
+        """
+        paths = self.files(name).paths
+        if len(paths) <= MAX_PARTS:
+            return None
+        first, newer = len(paths) - 1, Folder(self.spark, paths[-1]).size()
+        while first and (older := Folder(self.spark, paths[first - 1]).size()) <= 2 * newer:
+            first, newer = first - 1, newer + older
+        return first if first < len(paths) - 1 else None
+
+    def merge_folders(
+        self,
+        name: str,
+        first: int,
+        combine: Callable[[DataFrame], DataFrame] = lambda rows: rows.hint("rebalance"),
+    ) -> None:
+        """Rewrite a table's folders from the ``first`` on as one. That conflicts with no other job."""
+        old = self.files(name).paths[first:]
+        new = self.stage(name, combine(self.read(replace(self.files(name), paths=old)))).paths
+        while (files := self.files(name)).paths[first : first + len(old)] == old:
+            paths = files.paths[:first] + new + files.paths[first + len(old) :]
+            if self._add_version({name: replace(files, paths=paths)}, {}, {}):
+                return
+            self.refresh()
+
     def save(self, name: str, content: Content) -> DataFrame:
         """Publish one table and read it back."""
         self.publish({name: content})

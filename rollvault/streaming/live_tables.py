@@ -1,10 +1,10 @@
 """Keyed tables that a stream keeps current without rewriting them for every micro-batch."""
 
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollvault.operators.joins import last_per_key, matching, union_all
@@ -13,13 +13,14 @@ from rollvault.sources.store import Store, TableFiles
 # In an upsert, a row with this column set to true removes its key.
 WITHDRAWN = "_withdrawn"
 _VERSION = "_version"
-# The appended changes are merged into one folder when there are this many.
-MAX_PARTS = 16
 
 
 @dataclass(frozen=True)
 class LiveTable:
-    """A table of the store to which changed rows are appended; readers take the newest row of each key."""
+    """A table of the store to which changed rows are appended; readers take the newest row of each key.
+
+    The last key should grow with time. Files are laid out by it, so a batch skips those that it cannot touch.
+    """
 
     name: str
     keys: tuple[str, ...]
@@ -35,9 +36,14 @@ class LiveTable:
         newest = last_per_key(versions, self.keys, _VERSION)
         return newest.where(~F.col(WITHDRAWN).eqNullSafe(True)).select(versions.columns)
 
-    def read(self, store: Store, touched: DataFrame | None = None) -> DataFrame:
-        """The current rows; with ``touched``, only those that match it in its columns, which are keys."""
+    def read(self, store: Store, touched: DataFrame | None = None, within: Column | None = None) -> DataFrame:
+        """The current rows: all, or those that match ``touched`` in its columns and meet ``within``.
+
+        Both may name only keys.
+        """
         versions = store.read(self.files(store))
+        if within is not None:
+            versions = versions.where(within)
         if touched is not None:
             versions = matching(versions, touched, touched.columns)
         return self.newest(versions).drop(_VERSION, WITHDRAWN)
@@ -46,19 +52,30 @@ class LiveTable:
         """``partial`` together with the current rows that have its keys, ready to be aggregated."""
         if self.name not in store:
             return partial
-        return union_all([partial, self.read(store, touched=partial.select(*self.keys))])
+        ordered = F.col(self.keys[-1])
+        within = ordered.between(*partial.agg(F.min(ordered), F.max(ordered)).first())
+        return union_all([partial, self.read(store, partial.select(*self.keys), within)])
+
+    def merge_small_folders(self, store: Store) -> None:
+        """Drop the outdated versions in the newer folders. A withdrawal stays while an older folder does."""
+
+        def combine(versions: DataFrame) -> DataFrame:
+            newest = last_per_key(versions, self.keys, _VERSION) if first else self.newest(versions)
+            return newest.select(versions.columns).orderBy(self.keys[-1])
+
+        if (first := store.small_folders_from(self.name)) is not None:
+            store.merge_folders(self.name, first, combine)
 
 
-def upsert(store: Store, changes: Mapping[LiveTable, DataFrame], progress: Mapping[str, Any]) -> None:
-    """Publish changed rows, at most one per key, to several live tables in one step."""
-    replaced, appended = {}, {}
+def upsert(
+    store: Store, changes: Mapping[LiveTable, DataFrame], progress: Mapping[str, Any], afresh: bool = False
+) -> None:
+    """Publish changed rows, at most one per key, to several live tables in one step; ``afresh``, all rows."""
+    versions = {}
     for table, changed in changes.items():
-        files = table.files(store)
-        stored = store.read(files)
+        nothing = store.read(replace(table.files(store), paths=[]))
         changed = changed.withColumn(_VERSION, F.lit(store.version))
-        changed = union_all([stored.limit(0), changed]).select(stored.columns)
-        if len(files.paths) < MAX_PARTS:
-            appended[table.name] = changed
-        else:
-            replaced[table.name] = table.newest(stored.union(changed))
-    store.publish(replaced, appended, progress=progress)
+        versions[table.name] = union_all([nothing, changed]).select(nothing.columns)
+    store.publish(**{"replaced" if afresh else "appended": versions}, progress=progress)
+    for table in changes:
+        table.merge_small_folders(store)

@@ -1,17 +1,20 @@
 """Streams that keep releases, alerts and visits current as grades and log entries arrive."""
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rollvault.functions.crypto import ENVIRONMENT_KEY, Key
+from rollvault.functions.crypto import ENVIRONMENT_KEY, ENVIRONMENT_SECRET, Key, Secret
 from rollvault.functions.text import normalized
 from rollvault.operators.joins import matching, union_all
 from rollvault.plans.calls import with_caller
 from rollvault.plans.releases import exact_average, grade_totals, summed_grade_totals
 from rollvault.policy import MIN_GROUP_SIZE, READ_PERMISSIONS, ROLES, SECRET_READS
-from rollvault.sources.store import open_store
+from rollvault.sources.scratch import materialize
+from rollvault.sources.store import Store, open_store
 from rollvault.streaming.live_tables import WITHDRAWN, LiveTable, upsert
-from rollvault.streaming.runner import CATCH_UP, Batch, Feed, thin_out_copies
+from rollvault.streaming.runner import CATCH_UP, Batch, Feed, heartbeat, thin_out_copies
 
 GRADE_TOTALS = LiveTable(
     "course_grade_totals",
@@ -42,6 +45,9 @@ ACCESS_SESSIONS = LiveTable(
     " secret_calls bigint",
 )
 
+# The note in which the averages say where their grades come from, and how far these have been counted.
+_COUNTED = "safe_averages_counted"
+
 
 def stream_safe_averages(
     spark: SparkSession,
@@ -54,10 +60,14 @@ def stream_safe_averages(
 ) -> DataFrame:
     """Keep ``live_course_averages`` current as grades arrive, showing a course once it has enough rows.
 
+    If a store holds the grades, the stream follows what is appended there, and counts afresh when a job has
+    rewritten them. Otherwise it follows the files in ``data_dir``, and what is later appended in its store.
+
     The running sum of a course with one grade is that grade. So sums are kept encrypted in the store, and not
     in Spark's state, which lies in the checkpoint in the clear.
     """
     store = open_store(spark, data_dir, store_dir)
+    from_files = store.progress.get(_COUNTED, {}).get("from_files", store.publisher_of("grades") is None)
 
     def sealed(totals: DataFrame) -> DataFrame:
         return totals.withColumn("hundredths_encrypted", key.encrypt(F.col("hundredths"))).drop("hundredths")
@@ -67,19 +77,39 @@ def stream_safe_averages(
         return sealed(courses.agg(*grade_totals(), F.max("date_entered").alias("last_entered")))
 
     def release(batch: Batch) -> None:
+        published, afresh, counted = _uncounted_grades(store, from_files)
+        if published is None and batch.rows.isEmpty():
+            return
+        arrived = batch.rows if published is None else materialize(batch.rows.union(total_up(published)))
         totals = (
-            GRADE_TOTALS.with_stored(store, batch.rows)
+            (arrived if afresh else GRADE_TOTALS.with_stored(store, arrived))
             .withColumn("hundredths", key.decrypt_integer("hundredths_encrypted"))
             .groupBy("course_id")
             .agg(*summed_grade_totals(), F.max("last_entered").alias("last_entered"))
         )
         released = totals.where(F.col("records_count") >= min_rows).withColumn("avg_grade", exact_average())
-        upsert(store, {GRADE_TOTALS: sealed(totals), LIVE_AVERAGES: released}, batch.progress)
+        changes = {GRADE_TOTALS: sealed(totals), LIVE_AVERAGES: released}
+        upsert(store, changes, batch.progress | {_COUNTED: counted}, afresh)
 
-    feed.run(store, "safe_averages", feed.read(spark, data_dir, "grades"), release, prepare=total_up)
+    grades = heartbeat(spark, "grades")
+    if from_files:
+        grades = grades.union(feed.read(spark, data_dir, "grades"))
+    feed.run(store, "safe_averages", grades, release, prepare=total_up)
     return LIVE_AVERAGES.read(store)
 
 
+def _uncounted_grades(store: Store, from_files: bool) -> tuple[DataFrame | None, bool, dict]:
+    """The published grades that are still to be counted, whether these are all grades, and the next note."""
+    path = store.path if from_files else store.publisher_of("grades")
+    source = store if path == store.path else open_store(store.spark, path, path)
+    files, before = source.files("grades"), store.progress.get(_COUNTED, {})
+    note = {"from_files": from_files, "table": [path, files.generation], "version": source.version}
+    if not from_files and before.get("table") != note["table"]:
+        return source.read(files), True, note
+    paths = source.appended_since(before.get("version", 0)).get("grades")
+    return source.read(replace(files, paths=paths)) if paths else None, False, note
+
+
 def stream_sign_in_bursts(
     spark: SparkSession,
     data_dir: str,
@@ -88,16 +118,17 @@ def stream_sign_in_bursts(
     min_attempts: int = 10,
     window: str = "10 minutes",
     slide: str = "5 minutes",
+    secret: Secret = ENVIRONMENT_SECRET,
     feed: Feed = CATCH_UP,
 ) -> DataFrame:
     """Keep ``sign_in_bursts`` current: addresses with many attempts in a window, and the names they tried.
 
-    Each attempt yields two facts, its id and a digest of its name. Dropping repeated facts and counting the
-    rest gives both exact counts, with one small state row per fact in place of a growing set per address.
+    Each attempt yields two facts, its id and a keyed digest of its name. Dropping repeated facts and counting
+    the rest gives both exact counts, with one small state row per fact in place of a growing set per address.
     """
     store = open_store(spark, data_dir, store_dir)
     attempt = F.struct(F.lit(False).alias("is_name"), F.col("attempt_id").cast("string").alias("fact"))
-    name = F.struct(F.lit(True).alias("is_name"), F.sha2(normalized("username"), 256).alias("fact"))
+    name = F.struct(F.lit(True).alias("is_name"), secret.digest(normalized("username")).alias("fact"))
     counts = (
         feed.read(spark, data_dir, "sign_ins")
         .withColumn("window_start", F.window("attempted_at", window, slide)["start"])

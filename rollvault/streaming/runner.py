@@ -8,9 +8,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from rollvault.session import STREAM_SETTINGS, apply_defaults
+from rollvault.sources.folders import Folder
 from rollvault.sources.schemas import TABLES
 from rollvault.sources.scratch import materialize, scratch_scope
-from rollvault.sources.store import Store
+from rollvault.sources.store import Store, retrying
 
 
 def thin_out_copies(stream: DataFrame) -> DataFrame:
@@ -28,6 +29,12 @@ def thin_out_copies(stream: DataFrame) -> DataFrame:
     return stream.mapInArrow(distinct, stream.schema)
 
 
+def heartbeat(spark: SparkSession, table: str) -> DataFrame:
+    """A stream of no rows that still has a micro-batch at every trigger, in which a job can poll a store."""
+    ticks = spark.readStream.format("rate-micro-batch").options(rowsPerBatch=1, numPartitions=1).load()
+    return TABLES[table].conform(ticks.where("value < 0"))
+
+
 class Batch(NamedTuple):
     """A micro-batch, and the note that marks it as finished if it is published along with its results."""
 
@@ -52,6 +59,8 @@ class Feed:
 
     def read(self, spark: SparkSession, data_dir: str, table: str) -> DataFrame:
         """The rows of a declared table as a stream."""
+        if not Folder(spark, data_dir).holds(f"{table}.parquet"):
+            raise FileNotFoundError(f"there is no {table}.parquet in {data_dir} to follow")
         reader = spark.readStream.schema(TABLES[table].ddl)
         if self.files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
@@ -70,7 +79,7 @@ class Feed:
 
         A batch passes through ``prepare`` and is then materialized in the store's own session. Spark turns
         adaptive execution off inside stateful streams; this way joins know the batch's size and can split
-        hot keys.
+        hot keys. A batch that loses a race with another job is handled again.
         """
         spark = store.spark
         apply_defaults(spark, STREAM_SETTINGS)
@@ -85,7 +94,7 @@ class Feed:
                 # Even a repeated batch has to be read, or Spark would not commit its state.
                 rows = materialize(prepare(rows), spark)
                 if not finished or finished["batch"] < batch_id:
-                    handle(Batch(rows, {name: {"query": query_id, "batch": batch_id}}))
+                    retrying(handle)(Batch(rows, {name: {"query": query_id, "batch": batch_id}}))
 
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = stream.writeStream.outputMode("update").foreachBatch(on_batch).trigger(**trigger)

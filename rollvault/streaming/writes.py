@@ -8,27 +8,16 @@ from pyspark.sql import functions as F
 from rollvault.functions.checks import translate
 from rollvault.functions.crypto import ENVIRONMENT_KEY, Key
 from rollvault.jobs import journal
-from rollvault.operators.joins import last_row, matching
+from rollvault.operators.joins import matching
 from rollvault.plans import grading, roles, rosters
-from rollvault.plans.commands import is_applied, with_actor
+from rollvault.plans.commands import Effects, is_applied, with_actor
 from rollvault.plans.parsing import parse
 from rollvault.sources.schemas import Tables
 from rollvault.sources.scratch import materialize
-from rollvault.sources.store import open_store
+from rollvault.sources.store import PUBLICATION_UPDATES, Store, open_store
 from rollvault.streaming.live_tables import LiveTable, upsert
-from rollvault.streaming.runner import CATCH_UP, Batch, Feed, thin_out_copies
+from rollvault.streaming.runner import CATCH_UP, Batch, Feed
 
-PUBLICATION_STATE = LiveTable(
-    "publication_state",
-    ("grade_id",),
-    "grade_id bigint, is_published boolean, published_date timestamp_ntz, last_cmd_id bigint,"
-    " accepted_commands bigint",
-)
-REFUSED_PUBLISHING = LiveTable(
-    "refused_publishing",
-    ("cmd_id",),
-    "cmd_id bigint, received_at timestamp_ntz, actor_user_id bigint, outcome string",
-)
 ROLE_DECISIONS = LiveTable(
     "role_decisions",
     ("request_id",),
@@ -57,6 +46,14 @@ def _lookups(tables: Tables, commands: DataFrame, *names: str) -> tuple[Tables,
     return ChainMap(touched, tables), with_actor(commands, actors)
 
 
+def _commit(store: Store, effects: Effects, batch: Batch) -> None:
+    """Publish a batch, and merge the small folders that batches have left in its tables."""
+    journal.commit(store, effects, batch.progress)
+    for name in store.appended_since(store.version - 1):
+        if (first := store.small_folders_from(name)) is not None:
+            store.merge_folders(name, first)
+
+
 def stream_attendance_marks(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, *, feed: Feed = CATCH_UP
 ) -> DataFrame:
@@ -70,7 +67,7 @@ def stream_attendance_marks(
         new = journal.unsettled(store, batch.rows, operation)
         tables, commands = _lookups(store, new, "student", "course", "enrollment", "ta_course")
         effects = rosters.record_marks(tables, commands, store.last_id("attendance"))
-        journal.commit(store, effects, batch.progress)
+        _commit(store, effects, batch)
 
     log = feed.read(spark, data_dir, "commands").where(F.col("operation") == operation)
     feed.run(store, "attendance_marks", log, record, prepare=lambda rows: parse(rows, operation))
@@ -95,7 +92,7 @@ def stream_grade_entries(
         new = journal.unsettled(store, batch.rows, operation)
         tables, commands = _lookups(store, new, "student", "course")
         effects = grading.enter_grades(tables, commands, key, store.last_id("grades"))
-        journal.commit(store, effects, batch.progress)
+        _commit(store, effects, batch)
 
     log = feed.read(spark, data_dir, "commands").where(F.col("operation") == operation)
     feed.run(store, "grade_entries", log, enter, prepare=lambda rows: parse(rows, operation, key=key))
@@ -105,37 +102,23 @@ def stream_grade_entries(
 def stream_publish_state(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, *, feed: Feed = CATCH_UP
 ) -> DataFrame:
-    """Keep ``publication_state`` current from publish commands that may arrive out of order.
+    """Publish and withdraw grades as the commands arrive, even out of order.
 
-    The accepted command with the highest id decides, whenever it arrives. Refusals go to
-    ``refused_publishing``.
+    The accepted command with the highest id decides, whenever it arrives and whichever job reads it. Every
+    read of the grades sees the change at once, yet they are not rewritten. Returns the state of each grade
+    that has an accepted command.
     """
-    store = open_store(spark, data_dir, store_dir)
+    store, operation = open_store(spark, data_dir, store_dir), "publish_grade"
 
     def update(batch: Batch) -> None:
-        judged = materialize(grading.judge_publishing(*_lookups(store, batch.rows, "grades")))
-        arrived = judged.where(is_applied()).select(
-            "grade_id",
-            F.col("publish").alias("is_published"),
-            F.when(F.col("publish"), F.col("received_at")).alias("published_date"),
-            F.col("cmd_id").alias("last_cmd_id"),
-            F.lit(1).alias("accepted_commands"),
-        )
-        states = (
-            PUBLICATION_STATE.with_stored(store, arrived)
-            .groupBy("grade_id")
-            .agg(
-                last_row(["last_cmd_id"], "is_published", "published_date").alias("last"),
-                F.sum("accepted_commands").alias("accepted_commands"),
-            )
-            .select("*", "last.*")
-        )
-        refused = judged.where(~is_applied())
-        upsert(store, {PUBLICATION_STATE: states, REFUSED_PUBLISHING: refused}, batch.progress)
+        tables, commands = _lookups(store, journal.unsettled(store, batch.rows, operation), "grades")
+        outcomes = materialize(grading.judge_publishing(tables, commands))
+        updates = grading.publication_updates(journal.not_before(store, outcomes), outcomes)
+        _commit(store, Effects(outcomes, appended={PUBLICATION_UPDATES: updates}), batch)
 
-    log = feed.read(spark, data_dir, "commands").where(F.col("operation") == "publish_grade")
-    feed.run(store, "publish_state", parse(thin_out_copies(log), "publish_grade"), update)
-    return PUBLICATION_STATE.read(store)
+    log = feed.read(spark, data_dir, "commands").where(F.col("operation") == operation)
+    feed.run(store, "publish_state", log, update, prepare=lambda rows: parse(rows, operation))
+    return grading.publication_states(journal.applied(store, operation))
 
 
 def stream_role_decisions(
@@ -149,7 +132,7 @@ def stream_role_decisions(
     store = open_store(spark, data_dir, store_dir)
 
     def update(batch: Batch) -> None:
-        judged = roles.judge_decisions(*_lookups(store, batch.rows, "role_requests"))
+        judged = materialize(roles.judge_decisions(*_lookups(store, batch.rows, "role_requests")))
         arrived = judged.where(is_applied()).select(
             "cmd_id",
             "request_id",

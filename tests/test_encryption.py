@@ -61,8 +61,7 @@ def test_rotation_survives_a_stop_and_a_rerun_and_covers_the_journal(spark, awkw
         protection.rotate_encryption_key(spark, awkward.path, store_dir)
     assert_rows(open_store(spark, store_dir)["users"], before["users"])
 
-    for _ in range(2):
-        protection.rotate_encryption_key(spark, awkward.path, store_dir)
+    assert_rows(*(protection.rotate_encryption_key(spark, awkward.path, store_dir) for _ in range(2)))
     for name, rows in before.items():
         assert_rows(opened(open_store(spark, store_dir)[name].collect(), NEW_KEY), opened(rows))
     assert_rows(writes.ingest_grade_entries(spark, awkward.path, store_dir, key=Key(NEW_KEY)), receipts)

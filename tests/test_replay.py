@@ -5,8 +5,8 @@ import pytest
 from rollvault import open_store
 from rollvault.jobs import journal
 from rollvault.jobs.writes import replay_command_log
-from rollvault.plans.role_history import ROLE_OPERATIONS
-from tests.support.campus import ADMIN_ID, INSTRUCTOR_ID, command
+from rollvault.plans.role_history import ROLE_OPERATIONS, RoleHistory
+from tests.support.campus import ADMIN_ID, INSTRUCTOR_ID, TERM_START, command
 from tests.support.portal import PAYLOADS, RECORDS, Portal
 from tests.support.stores import assert_tables, stopped_after_publishing
 from tests.support.tables import assert_rows
@@ -17,14 +17,44 @@ pytestmark = pytest.mark.slow
 def assert_replays(spark, data, store_dir, **options):
     result, portal = replay_command_log(spark, data.path, store_dir, **options), Portal(data, live_roles=True)
     steps = portal.run(*PAYLOADS)
-    assert_rows(result.select("cmd_id", "outcome"), [(step.command.cmd_id, step.outcome) for step in steps])
+    outcomes = {sent.cmd_id: "unknown_operation" for sent in data.commands}
+    outcomes |= {step.command.cmd_id: step.outcome for step in steps}
+    assert_rows(result.select("cmd_id", "outcome"), outcomes.items())
     assert_tables(open_store(spark, store_dir), portal, *RECORDS)
     return [step.outcome for step in steps]
 
 
 def test_a_replay_in_several_blocks_matches_one_by_one(spark, data, store_dir):
     role_commands = sum(sent.operation in ROLE_OPERATIONS for sent in data.commands)
-    assert_replays(spark, data, store_dir, block_size=role_commands // 3 + 1)
+    assert_replays(spark, data, store_dir, block_size=role_commands // 6 + 1)
+
+
+def test_settled_blocks_are_stepped_once_and_growing_tables_are_appended_to(
+    spark, campus, store_dir, monkeypatch
+):
+    def noting(history, starts, blocks):
+        stepped.extend(row.cmd_id for row in starts.collect() if row.block in blocks)
+        step(history, starts, blocks)
+
+    step, stepped = RoleHistory._step, []
+    monkeypatch.setattr(RoleHistory, "_step", noting)
+    data = campus(
+        role_requests=[(n, 3 + n, "Student", "TA", "to help out", "Pending", TERM_START) for n in (1, 2, 3)],
+        commands=[
+            *(command(n, ADMIN_ID, "deny_request", request_id=n) for n in (1, 2, 3)),
+            command(4, INSTRUCTOR_ID, "approve_request", request_id=1),
+            command(5, ADMIN_ID, "approve_request", request_id=0),
+            command(6, ADMIN_ID, "record_attendance", student_id=1, course_id=1, status=True),
+            command(7, ADMIN_ID, None),
+        ],
+    )
+    assert_replays(spark, data, store_dir, block_size=1)
+    assert sorted(stepped) == [1, 2, 3]
+    before, after = open_store(spark, data.path), open_store(spark, store_dir)
+    assert all(
+        after.files(name).paths[:1] == before.files(name).paths
+        for name in ("attendance", "grades", "student")
+    )
 
 
 def test_changes_count_from_the_next_command_and_a_stopped_replay_resumes(spark, campus, store_dir):

@@ -65,6 +65,16 @@ def test_imported_assignments_get_a_date_and_keep_the_key_rules(spark, campus):
     assert_rows(result.where("line = 2").select("assignment_id", "assign_date"), [(3, LOG_START)])
 
 
+def test_values_that_do_not_convert_are_refused_and_the_other_rows_load(spark, campus, capfd):
+    offered = [("1", "1234.5", "2025-01-01"), ("one", "50", "2025-01-01"), ("1", "50", "2025-02-30")]
+    offered += [("1", "50", "2025-01-01")]
+    columns = ["line", "course_id", "student_id", "grade_value", "published_date"]
+    rows = spark.createDataFrame([(line, 1, *row) for line, row in enumerate(offered)], columns)
+    result = loading.import_records(spark, campus().path, table="grades", rows=rows, label="a")
+    assert_rows(result.select("outcome", "grade_id"), [("bad_value", None)] * 3 + [("loaded", 5)])
+    assert "1234.5" not in "".join(capfd.readouterr())
+
+
 def test_an_import_refuses_an_id_or_a_misspelt_column(spark, campus):
     rows = spark.sql("SELECT 1 AS line, 9 AS student_id, 'Maps' AS departement")
     with pytest.raises(ValueError, match="departement.*student_id"):
@@ -146,6 +156,17 @@ def test_compaction_keeps_the_rows_and_the_last_id(spark, campus, store_dir):
     assert (len(compacted.files("grades").paths), compacted.last_id("grades")) == (2, 70)
 
 
+def test_the_latest_version_is_found_from_any_earlier_one(spark, store_dir):
+    writer, readers = open_store(spark, store_dir, store_dir), []
+    for number in range(1, 20):
+        readers.append(open_store(spark, store_dir, store_dir))
+        writer.publish(progress={"number": number})
+    assert [reader.version for reader in readers] == list(range(19))
+    for reader in readers:
+        reader.refresh()
+        assert reader.progress["number"] == 19
+
+
 def test_a_scratch_scope_removes_only_its_own_tables(spark):
     outside = materialize(spark.range(3))
     with scratch_scope(spark):

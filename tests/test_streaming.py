@@ -11,7 +11,9 @@ from rollvault import Key, open_store
 from rollvault.catalog import equivalent_sql
 from rollvault.jobs import protection
 from rollvault.jobs import writes as batch_writes
-from rollvault.streaming import live_tables, monitors, writes
+from rollvault.sources import store as stores
+from rollvault.streaming import monitors, writes
+from rollvault.streaming.live_tables import WITHDRAWN, LiveTable, upsert
 from rollvault.streaming.runner import Feed, thin_out_copies
 from tests.support.campus import ADMIN_ID, call, command, grade, minutes
 from tests.support.cipher import NEW_KEY, TABLE_KEY, encrypt, grade_of
@@ -83,13 +85,14 @@ def test_grade_entries(data, troubled_run):
 
 def test_publish_state(data, troubled_run):
     result, store = troubled_run(writes.stream_publish_state, "commands")
-    steps, expected = Portal(data).run("publish_grade"), []
+    portal = Portal(data)
+    steps, expected = portal.run("publish_grade"), []
     for grade_id, accepted in grouped((s for s in steps if s.row), lambda s: s.row.grade_id).items():
         sent, _, row = accepted[-1]
         expected.append((grade_id, row.is_published, row.published_date, sent.cmd_id, len(accepted)))
     assert_rows(result, expected)
-    refused = writes.REFUSED_PUBLISHING.read(store).select("cmd_id", "outcome")
-    assert_rows(refused, [(step.command.cmd_id, step.outcome) for step in steps if not step.row])
+    assert_refusals(store, steps)
+    assert_rows(store["grades"], portal.rows("grades"))
 
 
 def test_role_decisions(data, troubled_run):
@@ -136,13 +139,40 @@ def test_a_late_call_merges_two_visits_also_across_a_compaction(spark, tmp_path,
         sessions = monitors.stream_access_sessions(spark, str(tmp_path), store_dir)
         return sorted(sessions.select("session_start", "calls").collect())
 
-    monkeypatch.setattr(live_tables, "MAX_PARTS", 2)
+    monkeypatch.setattr(stores, "MAX_PARTS", 2)
     assert visits_after(0, 60, 91) == [(minutes(0), 1), (minutes(60), 1), (minutes(91), 1)]
     assert visits_after(30, 60) == [(minutes(0), 3), (minutes(91), 1)]
     assert visits_after(-5) == [(minutes(-5), 4), (minutes(91), 1)]
     assert len(open_store(spark, store_dir).files("access_sessions").paths) == 1
 
 
+def test_forty_small_batches_leave_few_folders_and_never_rewrite_the_base(spark, store_dir):
+    store, table = open_store(spark, store_dir, store_dir), LiveTable(
+        "live", ("id",), "id bigint, text string"
+    )
+    upsert(store, {table: spark.range(50_000).selectExpr("id", "sha(string(id)) AS text")}, {})
+    base = store.files("live").paths
+    for batch in range(40):
+        upsert(store, {table: spark.sql(f"SELECT {batch}L id, 'new' text, {batch % 2} = 1 {WITHDRAWN}")}, {})
+        assert store.files("live").paths[:1] == base and len(store.files("live").paths) <= stores.MAX_PARTS
+    assert_rows(table.read(store).where("id < 40"), [(number, "new") for number in range(0, 40, 2)])
+
+
+def test_an_appending_stream_merges_its_small_folders(spark, campus, store_dir, monkeypatch):
+    monkeypatch.setattr(stores, "MAX_PARTS", 2)
+    data = campus(commands=None)
+    for n in range(4):
+        deliver(
+            data.path,
+            "commands",
+            [command(n, ADMIN_ID, "record_attendance", student_id=1, course_id=1, status=True)],
+        )
+    writes.stream_attendance_marks(spark, data.path, store_dir, feed=ONE_FILE_AT_A_TIME)
+    store = open_store(spark, store_dir)
+    assert max(len(store.files(name).paths) for name in store) <= 3
+    assert_rows(store["attendance"].select("attendance_id"), [(number,) for number in range(1, 8)])
+
+
 def test_running_averages_carry_on_after_a_key_rotation(spark, campus, store_dir):
     def averages_after(number, value, key):
         arriving = grade(number, 1, 1, None)._replace(grade_value_encrypted=encrypt(value, key))
