@@ -15,12 +15,19 @@ from rollvault.sources.store import Store, TableFiles, open_store
 
 
 def _predict(
-    store: Store, name: str, examples: DataFrame, fit: Callable[[DataFrame], PipelineModel], retrain: bool
+    store: Store,
+    name: str,
+    examples: DataFrame,
+    fit: Callable[[DataFrame], PipelineModel],
+    cutoff: date,
+    retrain: bool,
 ) -> DataFrame:
     """Score the examples that are not ``training``, and publish the model and its ``<name>_quality``."""
     examples = materialize(examples)
     training = examples.where("training")
-    saved_at = None if retrain else store.progress.get(f"{name}_model")
+    # A model from another cutoff may have been trained on the rows that it is now to be measured on.
+    reusable = not retrain and store.progress.get(f"{name}_cutoff") == cutoff.isoformat()
+    saved_at = store.progress[f"{name}_model"] if reusable else None
     model = PipelineModel.load(saved_at) if saved_at else fit(training)
     scored = classifier.score(model, examples.where("NOT training"))
 
@@ -35,7 +42,8 @@ def _predict(
         return store.stage(f"{name}_quality", classifier.quality(scored, training))
 
     model_path, quality = concurrently(store.spark, [keep_model, measure])
-    store.publish({f"{name}_quality": quality}, progress={f"{name}_model": model_path})
+    notes = {f"{name}_model": model_path, f"{name}_cutoff": cutoff.isoformat()}
+    store.publish({f"{name}_quality": quality}, progress=notes)
     return scored
 
 
@@ -45,16 +53,16 @@ def predict_failing_grades(
     store_dir: str | None = None,
     *,
     key: Key = ENVIRONMENT_KEY,
-    cutoff: date = date(2024, 9, 1),
+    cutoff: date,
     retrain: bool = False,
 ) -> DataFrame:
     """Learn from grades entered before ``cutoff`` who risks failing a course, and score the later ones.
 
-    The store keeps the model, and later runs score with it unless ``retrain`` is set.
+    The store keeps the model, and later runs with the same cutoff score with it unless ``retrain`` is set.
     """
     store = open_store(spark, data_dir, store_dir)
     examples = failing_grades.examples(store, key, cutoff)
-    scored = _predict(store, "failing_grades", examples, failing_grades.fit, retrain)
+    scored = _predict(store, "failing_grades", examples, failing_grades.fit, cutoff, retrain)
     return scored.selectExpr("student_id", "course_id", "label AS failed", "chance AS risk")
 
 
@@ -63,16 +71,16 @@ def predict_role_decisions(
     data_dir: str,
     store_dir: str | None = None,
     *,
-    cutoff: date = date(2024, 11, 1),
+    cutoff: date,
     retrain: bool = False,
 ) -> DataFrame:
     """Learn from decided requests dated before ``cutoff`` how likely the others are to be approved.
 
-    The store keeps the model, and later runs score with it unless ``retrain`` is set.
+    The store keeps the model, and later runs with the same cutoff score with it unless ``retrain`` is set.
     """
     store = open_store(spark, data_dir, store_dir)
     examples = role_decisions.examples(store["role_requests"], cutoff)
-    scored = _predict(store, "role_decisions", examples, role_decisions.fit, retrain)
+    scored = _predict(store, "role_decisions", examples, role_decisions.fit, cutoff, retrain)
     return scored.selectExpr("request_id", "status", "chance AS approval_chance")
 
 

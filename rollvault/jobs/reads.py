@@ -7,25 +7,21 @@ from pyspark.sql import functions as F
 
 from rollvault.functions.crypto import ENVIRONMENT_KEY, Key
 from rollvault.operators.joins import union_all
-from rollvault.plans import extracts, reads
+from rollvault.plans import dossiers, extracts, reads
 from rollvault.plans.scopes import cleared_students
-from rollvault.policy import ADMIN, ANONYMOUS, ANY_ADMIN, ANY_INSTRUCTOR, STAFF, Principal
+from rollvault.policy import ADMIN, ANONYMOUS, STAFF, Principal
 from rollvault.sources.store import JsonRecords, open_store
 
-# What the two searches look for unless they are given texts.
-DEFAULT_ATTENDANCE_SEARCHES = ("ABSENT", "feb 2025 09:", "-", "404")
-DEFAULT_COURSE_SEARCHES = ("50% LAB", "ÉTUDE", "<b>", "tidal ", "")
-
 
 def list_accounts(
-    spark: SparkSession, data_dir: str, store_dir: str | None = None, *, caller: Principal = ANY_ADMIN
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, *, caller: Principal
 ) -> DataFrame:
     """Give an administrator all accounts by id, without credentials."""
     return reads.accounts(open_store(spark, data_dir, store_dir), caller)
 
 
 def pending_role_requests(
-    spark: SparkSession, data_dir: str, store_dir: str | None = None, *, caller: Principal = ANY_ADMIN
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, *, caller: Principal
 ) -> DataFrame:
     """Give an administrator the numbered queue of pending role requests, newest first."""
     return reads.numbered_queue(open_store(spark, data_dir, store_dir), caller)
@@ -43,7 +39,7 @@ def staff_grade_book(
     data_dir: str,
     store_dir: str | None = None,
     *,
-    caller: Principal = ANY_INSTRUCTOR,
+    caller: Principal,
     key: Key = ENVIRONMENT_KEY,
 ) -> DataFrame:
     """Give an administrator or instructor every grade, decrypted, latest id first."""
@@ -56,7 +52,7 @@ def staff_attendance_view(
     data_dir: str,
     store_dir: str | None = None,
     *,
-    caller: Principal = ANY_INSTRUCTOR,
+    caller: Principal,
     student_id: int | None = None,
     course_id: int | None = None,
 ) -> DataFrame:
@@ -69,8 +65,8 @@ def search_attendance(
     data_dir: str,
     store_dir: str | None = None,
     *,
-    caller: Principal = ANY_ADMIN,
-    texts: Sequence[str] = DEFAULT_ATTENDANCE_SEARCHES,
+    caller: Principal,
+    texts: Sequence[str],
 ) -> DataFrame:
     """Search the attendance list as the caller sees it, display labels included, ignoring case."""
     return reads.search_attendance(open_store(spark, data_dir, store_dir), caller, texts)
@@ -82,18 +78,43 @@ def search_public_courses(
     store_dir: str | None = None,
     *,
     caller: Principal = ANONYMOUS,
-    texts: Sequence[str] = DEFAULT_COURSE_SEARCHES,
+    texts: Sequence[str],
 ) -> DataFrame:
     """Search the public course list for literal text, ignoring case."""
     return reads.search_courses(open_store(spark, data_dir, store_dir), caller, texts)
 
 
+def search_grades(
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    *,
+    caller: Principal,
+    texts: Sequence[str],
+    key: Key = ENVIRONMENT_KEY,
+) -> DataFrame:
+    """Search the decrypted grade list as an administrator sees it, display labels included."""
+    return reads.search_grades(open_store(spark, data_dir, store_dir), caller, key, texts)
+
+
+def search_accounts(
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    *,
+    caller: Principal,
+    texts: Sequence[str],
+) -> DataFrame:
+    """Search the account list as an administrator sees it, which shows no name and no credential."""
+    return reads.search_accounts(open_store(spark, data_dir, store_dir), caller, texts)
+
+
 def admin_dashboard(
     spark: SparkSession,
     data_dir: str,
     store_dir: str | None = None,
     *,
-    caller: Principal = ANY_ADMIN,
+    caller: Principal,
     key: Key = ENVIRONMENT_KEY,
 ) -> DataFrame:
     """Publish the administrator's five lists as ``dashboard_*`` tables.
@@ -117,7 +138,7 @@ def admin_dashboard(
 
 
 def export_profiles_json(
-    spark: SparkSession, data_dir: str, store_dir: str | None = None, *, caller: Principal = ANY_INSTRUCTOR
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, *, caller: Principal
 ) -> DataFrame:
     """Export the student profiles within a staff member's clearance as JSON records, and read them back."""
     caller.require(STAFF)
@@ -126,6 +147,25 @@ def export_profiles_json(
     return store.save("profile_export", JsonRecords(profiles))
 
 
+def export_student_dossiers(
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    *,
+    caller: Principal,
+    key: Key = ENVIRONMENT_KEY,
+) -> DataFrame:
+    """Export each student's own data as one JSON record, within an administrator's clearance.
+
+    Publishes ``student_dossiers``, which hold phone numbers and published grades in the clear. Returns the
+    counts of what each holds when it is read back.
+    """
+    caller.require([ADMIN])
+    store = open_store(spark, data_dir, store_dir)
+    exported = store.save("student_dossiers", JsonRecords(dossiers.dossiers(store, caller.clearance, key)))
+    return dossiers.summarize(exported)
+
+
 def unified_profiles(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Build every account's view of its own profile, from the table that its role dictates."""
     return extracts.own_profiles(open_store(spark, data_dir, store_dir))

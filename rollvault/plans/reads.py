@@ -10,8 +10,8 @@ from rollvault.functions.times import http_date
 from rollvault.operators.joins import matching
 from rollvault.operators.ordering import number_rows
 from rollvault.operators.search import search_rows
-from rollvault.plans.scopes import PAIR, cleared_students
-from rollvault.policy import PENDING, READ_PERMISSIONS, STUDENT, TA, AccessDenied, Principal
+from rollvault.plans.scopes import PAIR, RELEASED, cleared_students
+from rollvault.policy import ADMIN, PENDING, READ_PERMISSIONS, STUDENT, TA, AccessDenied, Principal
 from rollvault.sources.schemas import Tables
 
 ACCOUNT_COLUMNS = ("user_id", "role", "clearance_level", "student_id", "instructor_id")
@@ -47,6 +47,23 @@ def accounts(tables: Tables, caller: Principal) -> DataFrame:
     return tables["users"].select(*ACCOUNT_COLUMNS).orderBy("user_id")
 
 
+def _label(value: Column | str, missing: str) -> Column:
+    return F.coalesce((F.col(value) if isinstance(value, str) else value).cast("string"), F.lit(missing))
+
+
+def search_accounts(tables: Tables, caller: Principal, texts: Iterable[str]) -> DataFrame:
+    """The accounts that show each of ``texts``, in their id or in one of their display labels."""
+    caller.require(READ_PERMISSIONS["list_users"])
+    labels = {
+        "role_label": _label("role", "null"),
+        "clearance_label": _label("clearance_level", "null"),
+        "student_label": _label("student_id", "-"),
+        "instructor_label": _label("instructor_id", "-"),
+    }
+    shown = tables["users"].withColumns(labels).select("user_id", *labels)
+    return search_rows(shown, shown.columns, texts)
+
+
 def pending_requests(tables: Tables, caller: Principal) -> DataFrame:
     """The pending role requests, newest first."""
     caller.require(READ_PERMISSIONS["list_pending"])
@@ -97,11 +114,24 @@ def grades(tables: Tables, caller: Principal, key: Key) -> DataFrame:
     caller.require(READ_PERMISSIONS["view_grades"])
     rows = tables["grades"]
     if caller.role == STUDENT:
-        rows = rows.where(F.col("is_published") & (F.col("student_id") == _own_student_id(caller)))
+        rows = rows.where(F.expr(RELEASED) & (F.col("student_id") == _own_student_id(caller)))
     # Sorting first keeps clear grades out of shuffle files, and spares the sort's sampling a decryption.
     return rows.orderBy(F.desc("grade_id")).withColumn("grade", key.decrypt_grade()).select(*GRADE_COLUMNS)
 
 
+def search_grades(tables: Tables, caller: Principal, key: Key, texts: Iterable[str]) -> DataFrame:
+    """The grades that show each of ``texts`` to an administrator, in an id or in a display label."""
+    caller.require([ADMIN])
+    labels = {
+        "grade_label": _label(key.decrypt_grade(), ""),
+        "published_label": F.when(F.col("is_published"), "Yes").otherwise("No"),
+        "entered_label": _label(http_date("date_entered"), "-"),
+        "published_date_label": _label(http_date("published_date"), "-"),
+    }
+    found = search_rows(tables["grades"].withColumns(labels), ["grade_id", *PAIR, *labels], texts)
+    return found.select("search_text", "grade_id", *labels)
+
+
 def _visible_marks(
     tables: Tables, caller: Principal, student_id: int | None = None, course_id: int | None = None
 ) -> DataFrame:
@@ -131,7 +161,7 @@ def search_attendance(tables: Tables, caller: Principal, texts: Iterable[str]) -
     labels = {
         "status_label": F.when(F.col("status"), "Present").otherwise("Absent"),
         "date_label": http_date("date_recorded"),
-        "recorder_label": F.coalesce(F.col("recorded_by_user_id").cast("string"), F.lit("-")),
+        "recorder_label": _label("recorded_by_user_id", "-"),
     }
     shown = _visible_marks(tables, caller).withColumns(labels)
     found = search_rows(shown, ["attendance_id", "student_id", "course_id", *labels], texts)

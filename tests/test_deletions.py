@@ -1,12 +1,16 @@
-"""Deletions cascade and are blocked as the foreign keys say."""
+"""Deletions cascade and are blocked as the foreign keys say; purges and merges lose only what they should."""
+
+import re
 
 import pytest
 
 from rollvault import open_store
-from rollvault.jobs import deletions, loading
+from rollvault.jobs import audits, deletions, loading, reads, standing
+from tests.support.campus import ADMIN_ID, command
+from tests.support.cipher import encrypt
 from tests.support.portal import RECORDS, Portal, payload
-from tests.support.stores import assert_tables
-from tests.support.tables import assert_rows
+from tests.support.stores import assert_tables, everything_under, opened, stopped_before_publishing
+from tests.support.tables import assert_rows, by_id, grouped
 
 pytestmark = pytest.mark.slow
 
@@ -56,3 +60,98 @@ def test_offboarding_runs_in_phases_and_only_once(spark, data, store_dir):
 
     broken_before, broken_after = (loading.check_foreign_keys(spark, path) for path in (data.path, store_dir))
     assert set(broken_after.collect()) <= set(broken_before.collect())
+
+
+def traces_of_erased_students(data):
+    portal = Portal(data)
+    for operation in PHASES:
+        portal.run(operation)
+    erased = {row_id for table, row_id in portal.removed if table == "student"}
+    tables = ("student", "enrollment", "grades", "attendance")
+    traces = {(row.student_id, name, row[0]) for name in tables for row in getattr(data, name)}
+    readers = {user.student_id for user in data.users if user.role == "Student"}
+    traces |= {(row.student_id, "staff_grade_book", row.grade_id) for row in data.grades}
+    shown = [row for row in data.grades if row.is_published and row.student_id in readers]
+    traces |= {(row.student_id, "student_transcripts", row.grade_id) for row in shown}
+    links, spelled = {user.user_id: user.student_id for user in data.users}, {str(n): n for n in erased}
+    for sent in (sent for sent in data.commands if sent.operation != "delete_student"):
+        named = [
+            spelled.get(digits) for digits in re.findall(r'student_id[\s":\[]*([0-9]+)', sent.body or "")
+        ]
+        named += [links.get(sent.actor_user_id)] * (sent.operation == "edit_own_profile")
+        traces |= {(student_id, "commands", sent.cmd_id) for student_id in named}
+    return {trace for trace in traces if trace[0] in erased}
+
+
+def test_a_purge_removes_the_traces_and_nothing_else_also_after_a_stop(spark, data, store_dir):
+    traces = traces_of_erased_students(data)
+    erased, blanked = {trace[0] for trace in traces}, {trace[2] for trace in traces if trace[1] == "commands"}
+    with stopped_before_publishing(after=1):
+        deletions.purge_erased_students(spark, data.path, store_dir)
+    assert_rows(deletions.purge_erased_students(spark, data.path, store_dir), traces)
+
+    store = open_store(spark, data.path, store_dir)
+    log = [
+        sent._replace(body=None) if sent.cmd_id in blanked else sent for sent in data.delivered("commands")
+    ]
+    assert_rows(store["commands"], log)
+    makers = {"staff_grade_book": standing.staff_grade_book, "transcripts": reads.student_transcripts}
+    for name, job in makers.items():
+        assert_rows(
+            store[name], [row for row in job(spark, data.path).collect() if row.student_id not in erased]
+        )
+
+
+def test_after_a_purge_no_file_of_the_store_holds_the_student_s_details(spark, campus, store_dir):
+    # The profile is made up for the test, and the bodies of commands 2 and 3 are damaged on purpose.
+    edit = command(1, 4, "edit_own_profile", full_name="Spotted Name", email="spotted@campus.example")
+    damaged = ['{"student_id": ["1"], "full_name": "Spotted', '{"student_id": 01, "student_id": 12']
+    log = [edit, *(command(n, None, None)._replace(body=body) for n, body in enumerate(damaged, 2))]
+    log += [
+        command(4, ADMIN_ID, "delete_user", user_id=4), command(5, ADMIN_ID, "delete_student", student_id=1)
+    ]
+    data = campus(commands=log)
+    for _ in range(2):
+        traces = deletions.purge_erased_students(spark, data.path, store_dir)
+    assert_rows(traces, traces_of_erased_students(data))
+    assert_rows(traces.where("place = 'commands'").select("row_id"), [(1,), (2,)])
+    written = everything_under(store_dir)
+    assert b"Student 2" in written and not re.search(b"Spotted|Student 1|88[.]50", written)
+
+
+def test_a_merge_moves_every_record_to_the_survivor_and_runs_only_once(spark, data, store_dir):
+    survivors = {
+        row.student_id: row.cluster_id
+        for row in audits.duplicate_student_clusters(spark, data.path).collect()
+    }
+    students = by_id(data.student)
+    levels = {
+        survivor: max({students[member].clearance_level for member in members} - {None}, default=None)
+        for survivor, members in grouped(survivors, survivors.get).items()
+    }
+    expected, report, taken = {}, [], set()
+    for name in ("student", "enrollment", "grades", "attendance", "users"):
+        expected[name] = [row for row in getattr(data, name) if row.student_id not in survivors]
+        for row in sorted(
+            (row for row in getattr(data, name) if row.student_id in survivors), key=lambda r: r[0]
+        ):
+            survivor = survivors[row.student_id]
+            action = "moved" if survivor != row.student_id else None
+            merged = row._replace(student_id=survivor)
+            if name == "student":
+                action = "removed" if action else "kept"
+                merged = row._replace(clearance_level=levels[survivor])
+            elif name == "enrollment":
+                action = "removed" if (survivor, row.course_id) in taken else action
+                taken.add((survivor, row.course_id))
+            elif name == "grades" and action:
+                merged = merged._replace(student_id_encrypted=encrypt(survivor))
+            expected[name] += [merged] * (action != "removed")
+            report += [(name, row[0], action, row.student_id, survivor, levels[survivor])] * bool(action)
+
+    for _ in range(2):
+        assert_rows(deletions.merge_duplicate_students(spark, data.path, store_dir), report)
+    store = open_store(spark, store_dir)
+    for name, rows in expected.items():
+        assert_rows(opened(store[name].collect()), opened(rows))
+    assert_rows(store["student_merges"], [pair for pair in survivors.items() if pair[0] != pair[1]])

@@ -1,13 +1,16 @@
 """What physical plans must and must not contain, and what jobs must not leave in files."""
 
+import hashlib
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from rollvault import Key, open_store
-from rollvault.jobs import audits, calls, protection, reads, releases, reports, writes
+from rollvault.jobs import audits, calls, protection, reads, releases, reports, standing, writes
 from rollvault.plans import releases as release_plans
 from rollvault.plans.commands import logged_commands
+from rollvault.policy import ANY_INSTRUCTOR
 from rollvault.sources.folders import SHARED_FOLDER_SETTING, TemporaryFolder
 from rollvault.streaming import monitors
 from rollvault.streaming import writes as write_streams
@@ -33,12 +36,40 @@ def test_averages_read_two_columns_and_combine_before_their_only_shuffle(spark,
 
 
 def test_clearance_and_filters_reach_the_scans(spark, awkward, plan_of):
-    plan = plan_of(reads.staff_attendance_view(spark, awkward.path, course_id=2))
+    plan = plan_of(reads.staff_attendance_view(spark, awkward.path, caller=ANY_INSTRUCTOR, course_id=2))
     assert "LessThanOrEqual(clearance_level,3)" in plan
     assert "EqualTo(course_id,2)" in plan
     assert "encrypted" not in plan
 
 
+@pytest.fixture
+def all_plans_of(plan_of, monkeypatch):
+    """The plans of a job's result and of every table that it writes on the way."""
+
+    def explain(job, *arguments):
+        write, plans = DataFrameWriter.parquet, []
+
+        def noting(writer, path):
+            plans.append(writer._df._jdf.queryExecution().executedPlan().toString())
+            write(writer, path)
+
+        monkeypatch.setattr(DataFrameWriter, "parquet", noting)
+        return "".join([plan_of(job(*arguments), "simple"), *plans])
+
+    return explain
+
+
+def test_a_rotation_neither_joins_nor_shuffles(spark, awkward, all_plans_of):
+    assert not re.search("Join|Exchange", all_plans_of(protection.rotate_encryption_key, spark, awkward.path))
+
+
+@pytest.mark.parametrize("job", [calls.answer_profile_calls, calls.answer_attendance_calls])
+def test_the_access_log_is_scanned_once(spark, awkward, all_plans_of, job):
+    assert len(
+        re.findall(r"FileScan parquet \[[^]]*student_arg", all_plans_of(job, spark, awkward.path))
+    ) == 1
+
+
 def test_a_body_is_parsed_once_and_only_for_the_wanted_operation(spark, awkward, plan_of):
     commands = logged_commands(open_store(spark, awkward.path), "record_attendance")
     plan = plan_of(commands.where("well_typed AND student_id > 0"))
@@ -52,7 +83,7 @@ def test_a_body_is_parsed_once_and_only_for_the_wanted_operation(spark, awkward,
         audits.account_access_review,
         audits.student_exposure_report,
         audits.calls_without_sign_in,
-        reads.pending_role_requests,
+        standing.pending_role_requests,
         releases.overlapping_course_rosters,
         reports.retracted_grade_views,
         reports.attendance_audit_sample,
@@ -66,7 +97,9 @@ def test_no_plan_pairs_everything_or_gathers_rows_in_one_task(spark, awkward, co
     assert plan.count("SinglePartition") == len(re.findall(r"Keys: \[\]\nFunctions.*partial_", plan))
 
 
-@pytest.mark.parametrize("job", [reads.staff_grade_book, releases.noisy_enrollment_counts])
+@pytest.mark.parametrize(
+    "job", [standing.staff_grade_book, standing.search_grades, releases.noisy_enrollment_counts]
+)
 def test_no_plan_shows_key_material(spark, awkward, plan_of, job):
     result = job(spark, awkward.path)
     result.collect()
@@ -106,5 +139,6 @@ def test_no_file_holds_a_grade_a_credential_or_a_key(spark, campus, tmp_path, co
 
     written = everything_under(tmp_path)
     assert b"PAR1" in written
+    assert hashlib.sha256(login[0].encode()).hexdigest().encode() not in written
     for clear in (b"617.43", b"|61743|", b"made-up", TABLE_KEY.hex().upper().encode(), SECRET):
         assert clear not in written

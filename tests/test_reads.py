@@ -1,22 +1,26 @@
 """Governed reads: who is refused, and what the others see."""
 
+import inspect
 import json
 
 import pyarrow.parquet as pq
 import pytest
 
 from rollvault import AccessDenied, Key, Principal, open_store
-from rollvault.jobs import reads
+from rollvault.jobs import reads, standing
 from rollvault.plans import reads as read_plans
 from tests.support.campus import TA_ID, TERM_START
-from tests.support.cipher import TABLE_KEY, grade_of
+from tests.support.cipher import TABLE_KEY, decrypt, grade_of
 from tests.support.stores import data_files
-from tests.support.tables import ROW, assert_rows, at_most, by_id, grouped, pair_of
+from tests.support.tables import ROW, assert_rows, at_most, by_id, grouped, pair_of, readable
 
 ALLOWED_ROLES = {
     reads.list_accounts: {"Admin"},
     reads.pending_role_requests: {"Admin"},
     reads.admin_dashboard: {"Admin"},
+    reads.search_grades: {"Admin"},
+    reads.search_accounts: {"Admin"},
+    reads.export_student_dossiers: {"Admin"},
     reads.staff_grade_book: {"Admin", "Instructor"},
     reads.export_profiles_json: {"Admin", "Instructor"},
     reads.staff_attendance_view: {"Admin", "Instructor", "TA", "Student"},
@@ -29,13 +33,16 @@ ALLOWED_ROLES = {
 @pytest.mark.parametrize("job", ALLOWED_ROLES)
 def test_exactly_the_permitted_roles_are_let_in(spark, campus, job):
     data, admitted = campus(), set()
+    parameters = inspect.signature(job).parameters
+    options = {"texts": ["1"]} if "texts" in parameters else {}
     for role in ("Admin", "Instructor", "TA", "Student", "Guest", "ADMIN", "TA ", None):
         try:
-            job(spark, data.path, caller=Principal(role, 5, user_id=4, student_id=1))
+            job(spark, data.path, caller=Principal(role, 5, user_id=4, student_id=1), **options)
         except AccessDenied:
             continue
         admitted.add(role)
     assert admitted == ALLOWED_ROLES[job]
+    assert "Guest" in admitted or parameters["caller"].default is inspect.Parameter.empty
 
 
 def test_the_grade_book_is_whole_and_latest_first(spark, data):
@@ -43,7 +50,7 @@ def test_the_grade_book_is_whole_and_latest_first(spark, data):
         (g.grade_id, *pair_of(g), grade_of(g), g.is_published, g.date_entered, g.published_date)
         for g in sorted(data.grades, reverse=True)
     ]
-    assert list(map(tuple, reads.staff_grade_book(spark, data.path).collect())) == expected
+    assert list(map(tuple, standing.staff_grade_book(spark, data.path).collect())) == expected
 
 
 def test_a_student_reads_only_their_own_published_grades(spark, campus):
@@ -100,7 +107,7 @@ def test_attendance_extracts_are_written_latest_first_for_each_account(spark, aw
 
 
 def test_the_profile_export_keeps_null_fields_and_has_no_others(spark, awkward, store_dir):
-    reads.export_profiles_json(spark, awkward.path, store_dir)
+    standing.export_profiles_json(spark, awkward.path, store_dir)
     files = data_files(open_store(spark, store_dir), "profile_export")
     records = [json.loads(line) for file in files for line in file.read_bytes().splitlines()]
     fields = ("student_id", "full_name", "email", "dob", "department", "clearance_level")
@@ -123,3 +130,42 @@ def test_instructor_rosters(spark, data):
             if at_most(student.clearance_level, user.clearance_level)
         ]
     assert_rows(reads.instructor_rosters(spark, data.path), expected)
+
+
+def test_the_grade_search_matches_what_the_list_shows(spark, data):
+    def shown(moment):
+        return f"{moment:%a, %d %b %Y %H:%M:%S} GMT" if moment else "-"
+
+    expected = []
+    for row in data.grades:
+        value = "" if grade_of(row) is None else f"{grade_of(row):.2f}"
+        dates = shown(row.date_entered), shown(row.published_date)
+        labels = value, "Yes" if row.is_published else "No", *dates
+        cells = [str(cell).lower() for cell in (row.grade_id, *pair_of(row), *labels)]
+        found = [text for text in standing.GRADE_SEARCHES if any(text.lower() in cell for cell in cells)]
+        expected += [(text, row.grade_id, *labels) for text in found]
+    assert_rows(standing.search_grades(spark, data.path), expected)
+
+
+def test_a_dossier_holds_a_student_s_own_rows_and_no_secret(spark, data, store_dir):
+    def by_student(rows):
+        return grouped(rows, lambda row: row.student_id)
+
+    accounts, enrolled, marks = map(by_student, (data.users, data.enrollment, data.attendance))
+    published, expected = by_student(row for row in data.grades if row.is_published), []
+    for student in (row for row in data.student if at_most(row.clearance_level, 5)):
+        own = [rows[student.student_id] for rows in (enrolled, published, marks)]
+        courses, values = {row.course_id for rows in own for row in rows}, readable(own[1])
+        present = sum(mark.status for mark in own[2])
+        counts = len(accounts[student.student_id]), len(courses), *map(len, own), present
+        profile = student.student_id, student.full_name, decrypt(student.phone_encrypted)
+        expected.append((*profile, *counts, sum(values) if values else None))
+    assert_rows(standing.export_student_dossiers(spark, data.path, store_dir), expected)
+
+    lines = b"".join(
+        file.read_bytes() for file in data_files(open_store(spark, store_dir), "student_dossiers")
+    )
+    assert b"_encrypted" not in lines and b"password" not in lines
+    for dossier in map(json.loads, lines.splitlines()):
+        grade_ids = {grade["grade_id"] for course in dossier["courses"] for grade in course["grades"]}
+        assert "dob" in dossier and grade_ids == {row.grade_id for row in published[dossier["student_id"]]}
