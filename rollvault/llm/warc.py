@@ -24,6 +24,7 @@ import pyarrow as pa
 from pyarrow.fs import FileSystem, FileType, LocalFileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from rollvault.llm.frames import one_per_id, text_or_empty, write_stage
 from rollvault.llm.warc_records import RECORD_ID_PATTERN, MalformedRecord, Record, page_record, read_records
@@ -42,7 +43,11 @@ _INDEXED = {
     "declared_digest": "warc-payload-digest",
     "refers_to": "warc-refers-to",
 }
-_INDEX_SCHEMA = ", ".join(["archive string, offset long, length long", *(f"{name} string" for name in _INDEXED)])
+_FIELDS_SCHEMA = ", ".join(f"{name} string" for name in _INDEXED)
+_INDEX_SCHEMA = f"archive string, offset long, length long, {_FIELDS_SCHEMA}"
+_REPORT = pa.schema(
+    {"draft": "string", "source": "string", "archive": "string", "n_records": "int64", "error": "string"}
+)
 _DRAFTS = "_drafts"
 _BUFFER_BYTES = 1 << 20
 # A task fetches whole stretches of an archive, of about this many bytes each.
@@ -94,22 +99,21 @@ def normalize_archives(spark: SparkSession, source: str, folder: str, *, level:
     JSON for each record. ``folder`` must hold no archives yet. Returns ``source``, ``archive``, ``n_records``
     and ``error`` for each file: a damaged archive keeps the records before the damage, which is named there.
     """
-    listing = spark.read.format("binaryFile").options(pathGlobFilter=f"*{ARCHIVE_SUFFIX}", recursiveFileLookup=True)
-    paths = listing.load(source).select("path")
+    listing = spark.read.format("binaryFile").option("recursiveFileLookup", True)
+    paths = listing.load(source, pathGlobFilter=f"*{ARCHIVE_SUFFIX}").select("path")
     folder = _prepare(spark, folder)
-    report = pa.schema({"draft": "string", "source": "string", "archive": "string", "n_records": "int64", "error": "string"})
 
     def normalize(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield pa.RecordBatch.from_pylist([_rewrite(path, folder, level) for path in batch["path"].to_pylist()], report)
+            reports = [_rewrite(path, folder, level) for path in batch["path"].to_pylist()]
+            yield pa.RecordBatch.from_pylist(reports, _REPORT)
 
     tasks = paths.repartition(max(1, min(paths.count(), int(spark.conf.get("spark.sql.shuffle.partitions")))))
-    schema = "draft string, source string, archive string, n_records long, error string"
-    return _publish(tasks.mapInArrow(normalize, schema), folder, ["", INDEX_SUFFIX])
+    return _publish(tasks.mapInArrow(normalize, from_arrow_schema(_REPORT)), folder, ["", INDEX_SUFFIX])
 
 
 def read_index(spark: SparkSession, folder: str) -> DataFrame:
-    """One row for each record of the normalized archives in ``folder``: where it lies, and its main fields."""
+    """Each record of the normalized archives in ``folder``: where it lies, and its main fields."""
     folder = Folder(spark, folder).path
     index = spark.read.schema(_INDEX_SCHEMA).json(folder, pathGlobFilter=f"*{INDEX_SUFFIX}", mode="FAILFAST")
     return index.withColumn("archive", F.concat(F.lit(f"{folder}/"), "archive"))
@@ -133,8 +137,8 @@ def fetch_records(index: DataFrame) -> DataFrame:
     partitions = int(index.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     places = index.select("archive", "offset", "length")
     stretches = places.repartition(partitions, "archive", F.floor(F.col("offset") / _STRETCH_BYTES))
-    columns = ", ".join([*(f"{name} string" for name in _INDEXED), "payload binary"])
-    return stretches.sortWithinPartitions("archive", "offset").mapInArrow(fetch, columns)
+    in_order = stretches.sortWithinPartitions("archive", "offset")
+    return in_order.mapInArrow(fetch, f"{_FIELDS_SCHEMA}, payload binary")
 
 
 def page_id_of(record_id: str) -> Column:
@@ -195,7 +199,7 @@ def _locate(location: str) -> tuple[FileSystem, str]:
 
 def _prepare(spark: SparkSession, location: str) -> str:
     folder = Folder(spark, location)
-    if folder.last(f"*{ARCHIVE_SUFFIX}"):
+    if folder.holds_any(f"*{ARCHIVE_SUFFIX}"):
         raise FileExistsError(f"{folder.path} already holds archives")
     files, path = _locate(folder.path)
     files.create_dir(f"{path}/{_DRAFTS}")
