@@ -19,15 +19,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollvault.llm.arrays import small_slices
+from rollvault.llm.components import connect
 from rollvault.llm.frames import keep_only_result, one_per_id, write_stage
 from rollvault.llm.shared_keys import Records, shared_records
 from rollvault.llm.shingles import MIN_SKETCH_WORDS, parity_sketch, prefix_signatures, shingle_sets
-from rollvault.operators.graphs import connected_components
 from rollvault.operators.joins import lookup
 
 _TYPICAL_WORD_BYTES = 6
-# Candidates are listed once there are no more than this many for each entry of the index.
-_LISTED_PER_ENTRY = 8
+# Comparing this many sketches for each entry of the index costs about as much as another pass of pivots.
+_LISTED_PER_ENTRY = 256
 
 
 @dataclass(frozen=True)
@@ -97,7 +97,7 @@ def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity()) -> Pai
     """
     members, profiles = _index(docs, similarity)
     entries = _entries(profiles, profiles.select("doc_id", "doc_id").limit(0))
-    candidates = _all_candidates(entries, _open_signatures(entries, F.lit(0)), profiles, similarity)
+    candidates = _all_candidates(entries, write_stage(_open_signatures(entries)), profiles, similarity)
     return Pairs(members, _verify(candidates, profiles, similarity))
 
 
@@ -107,8 +107,9 @@ def _index(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFram
     smallest = F.min("doc_id").alias("doc_id")
     linkable = sets.where("digest is not null")
     classes = write_stage(linkable.groupBy("digest").agg(smallest, F.first("tokens").alias("tokens")))
-    classed = lookup(linkable.select("doc_id", "digest"), classes.toDF("digest", "class_id", "tokens"), "digest")
-    members = sets.join(classed.select("doc_id", "class_id"), "doc_id", "left")
+    # Ids stand in for the missing digests, which would otherwise all be shuffled to one task.
+    keyed = sets.drop("tokens").withColumn("digest", F.coalesce("digest", F.encode("doc_id", "UTF-8")))
+    members = lookup(keyed, classes.select("digest", F.col("doc_id").alias("class_id")), "digest")
     members = members.select("doc_id", "n_shingles", F.coalesce("class_id", "doc_id").alias("class_id"))
     return members, write_stage(_profiles(classes, similarity))
 
@@ -159,7 +160,7 @@ def _profiles(classes: DataFrame, similarity: Similarity) -> DataFrame:
             kept = {name: batch[name] for name in ("doc_id", "size", "tokens")}
             yield pa.record_batch(kept | added | {"centrality": np.array(centrality)})
 
-    inputs = listed.select("doc_id", "size", "shared.token", "shared.count").toDF("doc_id", "size", "tokens", "counts")
+    inputs = listed.selectExpr("doc_id", "size", "shared.token AS tokens", "shared.count AS counts")
     lists = "tokens array<long>, signatures array<long>, sketch array<long>"
     profiles = inputs.mapInArrow(profile, f"doc_id long, size long, {lists}, centrality double")
     return profiles.where(F.size("signatures") > 0).withColumn("unshared", F.col("size") - F.size("tokens"))
@@ -176,53 +177,48 @@ def _components(profiles: DataFrame, similarity: Similarity) -> DataFrame:
     That joins a group of near copies in linear time, and is repeated with random pivots as long as it halves
     the candidates between different components. All that then remain are verified, so no link is missed.
     """
+
+    def joined(components: DataFrame, candidates: DataFrame) -> DataFrame:
+        links = write_stage(_verify(candidates, profiles, similarity).select("first", "second"))
+        return connect(links.union(components))
+
     components = profiles.select("doc_id", "doc_id").limit(0)
-    before = inf
+    appeal, before = F.col("centrality"), inf
     for attempt in count():
+        components = joined(components, _pivot_candidates(_entries(profiles, components), appeal))
         entries = _entries(profiles, components)
-        appeal = F.xxhash64("doc_id", F.lit(attempt)) if attempt else F.col("centrality")
-        signatures = write_stage(_open_signatures(entries, appeal))
+        signatures = write_stage(_open_signatures(entries))
         pairs, size = signatures.agg(F.sum("pairs"), F.sum("entries")).first()
         if not pairs:
             return components
-        finish = attempt > 0 and (pairs <= _LISTED_PER_ENTRY * size or pairs > before / 2)
-        if finish:
-            candidates = _all_candidates(entries, signatures, profiles, similarity)
-        else:
-            candidates = _pivot_candidates(entries, signatures)
-        links = write_stage(_verify(candidates, profiles, similarity).select("first", "second"))
-        if not links.isEmpty():
-            components = connected_components(links.union(components))
-        if finish:
-            return components
-        before = pairs
+        if pairs <= _LISTED_PER_ENTRY * size or pairs > before / 2:
+            return joined(components, _all_candidates(entries, signatures, profiles, similarity))
+        appeal, before = F.xxhash64("doc_id", F.lit(attempt)), pairs
 
 
 def _entries(profiles: DataFrame, components: DataFrame) -> DataFrame:
     """The index: one row for each signature of each class, with what is needed to rule out a pair."""
     labelled = profiles.join(components.toDF("doc_id", "component"), "doc_id", "left")
-    labelled = labelled.withColumns(
-        {"component": F.coalesce("component", "doc_id"), "sketch": _folded(F.col("sketch"), F.lit(MIN_SKETCH_WORDS))}
-    )
+    coarse = _folded(F.col("sketch"), F.lit(MIN_SKETCH_WORDS))
+    labelled = labelled.withColumns({"component": F.coalesce("component", "doc_id"), "sketch": coarse})
     return labelled.withColumn("signature", F.explode("signatures")).drop("tokens", "signatures")
 
 
-def _open_signatures(entries: DataFrame, appeal: Column) -> DataFrame:
-    """The signatures that span several components, with the largest of these and the most appealing class."""
-    pivot = F.struct(appeal.alias("appeal"), "doc_id", "component")
-    parts = entries.groupBy("signature", "component").agg(F.count("*").alias("n"), F.max(pivot).alias("pivot"))
+def _open_signatures(entries: DataFrame) -> DataFrame:
+    """The signatures that span several components, with the largest of these and a bound on their pairs."""
+    parts = entries.groupBy("signature", "component").agg(F.count("*").alias("n"))
     signatures = parts.groupBy("signature").agg(
-        F.count("*").alias("components"),
         F.sum("n").alias("entries"),
         ((F.sum("n") - F.max("n")) * F.sum("n").cast("double")).alias("pairs"),
-        F.max(F.struct("n", "component"))["component"].alias("largest"),
-        F.max("pivot").alias("pivot"),
+        F.max_by("component", "n").alias("largest"),
     )
-    return signatures.where("components > 1")
+    return signatures.where("pairs > 0")
 
 
-def _pivot_candidates(entries: DataFrame, signatures: DataFrame) -> DataFrame:
-    apart = lookup(entries, signatures, "signature", "inner").where("component != pivot.component")
+def _pivot_candidates(entries: DataFrame, appeal: Column) -> DataFrame:
+    """Pair each class with the most appealing pivot of its signatures that is in another component."""
+    pivots = entries.groupBy("signature").agg(F.max(F.struct(appeal, "doc_id", "component")).alias("pivot"))
+    apart = lookup(entries, pivots, "signature", "inner").where("component != pivot.component")
     return apart.groupBy(F.col("doc_id").alias("first")).agg(F.max("pivot")["doc_id"].alias("second"))
 
 

@@ -2,12 +2,12 @@
 
 from collections import Counter
 from fractions import Fraction
-from itertools import combinations
+from itertools import combinations, pairwise
 
 import numpy as np
 import pytest
 
-from rollvault.llm import arrays, jaccard, queries
+from rollvault.llm import arrays, components, jaccard, queries
 from rollvault.llm.jaccard import Similarity
 from rollvault.llm.shingles import prefix_signatures
 from tests.llm.corpus import ODD_TEXTS, Writer, assert_matches_sql, documents, identified, sample_dir
@@ -23,7 +23,11 @@ def shingle_sets(rows, width):
 
 
 def links_of(sets, share):
-    return [(a, b) for a, b in combinations(sets, 2) if 0 < len(sets[a] & sets[b]) >= share * len(sets[a] | sets[b])]
+    return [
+        (a, b)
+        for a, b in combinations(sets, 2)
+        if 0 < len(sets[a] & sets[b]) >= share * len(sets[a] | sets[b])
+    ]
 
 
 def groups_by_brute_force(rows, similarity):
@@ -76,7 +80,9 @@ def test_frequent_tokens_are_combined_and_the_combinations_stay_few():
     assert len(found) < 3 * len(tokens)
 
 
-@pytest.mark.parametrize("similarity", [Similarity(), Similarity(4, 0.85, (2, 8)), Similarity(2, 0.5, (1, 1))])
+@pytest.mark.parametrize(
+    "similarity", [Similarity(), Similarity(4, 0.85, (2, 8)), Similarity(2, 0.5, (1, 1))]
+)
 def test_groups_are_the_components_of_all_links(spark, similarity):
     rows = near_copies(similarity.shingle_words)
     groups = jaccard.near_duplicate_groups(documents(spark, rows), similarity)
@@ -102,14 +108,26 @@ def test_a_pair_exactly_at_the_threshold_links(spark):
 
 def test_a_large_group_of_near_copies_takes_a_linear_number_of_verifications(spark, monkeypatch):
     verify, verified = jaccard._verify, []
-    monkeypatch.setattr(jaccard, "_verify", lambda pairs, *rest: verified.append(pairs.count()) or verify(pairs, *rest))
+    monkeypatch.setattr(
+        jaccard, "_verify", lambda pairs, *rest: verified.append(pairs.count()) or verify(pairs, *rest)
+    )
     writer = Writer(3)
     original = writer.text(200)
     rows = [(number, writer.edited(original, 1)) for number in range(1500)]
-    assert_rows(jaccard.near_duplicate_groups(documents(spark, rows)).select("component_id").distinct(), [(0,)])
+    assert_rows(
+        jaccard.near_duplicate_groups(documents(spark, rows)).select("component_id").distinct(), [(0,)]
+    )
     assert sum(verified) < 2 * len(rows)
 
 
+@pytest.mark.parametrize("links_per_task", [100, 1000])
+def test_links_are_connected_alike_in_one_task_and_in_several(spark, monkeypatch, links_per_task):
+    monkeypatch.setattr(components, "LINKS_PER_TASK", links_per_task)
+    path, star = Writer(4).sample(range(300), 300), range(1000, 1050)
+    links = spark.createDataFrame([*pairwise(path), *((1049, node) for node in star[:-1])], "a long, b long")
+    assert_rows(components.connect(links), [(node, 0) for node in path] + [(node, 1000) for node in star])
+
+
 def test_an_empty_table_has_no_groups(spark):
     assert jaccard.near_duplicate_groups(documents(spark, [])).isEmpty()
 
