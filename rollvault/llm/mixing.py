@@ -19,6 +19,7 @@ from rollvault.operators.ordering import running
 # A word, with the white space that follows it.
 _WORD = r"[^\x20\x09-\x0D]+[\x20\x09-\x0D]*"
 _TICKETS_PER_BUCKET = 1024
+_DOCS_PER_SLICE = 256
 _SWAPS = 24
 
 
@@ -71,7 +72,9 @@ def plan_mix(docs: DataFrame, weights: DataFrame, recipe: Recipe = Recipe()) ->
     sources = write_stage(_targets(sized, weights, recipe))
     slots = _fill_slots(_draw_slots(sources, recipe), recipe)
 
-    joined = _pack(sized, recipe.block_words).join(slots, ["key", "block"]).where("place < wanted")
+    blocks = _pack(_laid_end_to_end(sized, sources), recipe.block_words)
+    # Spark estimates the slots by the few counts that they are expanded from, and would broadcast them.
+    joined = blocks.join(slots.hint("merge"), ["key", "block"]).where("place < wanted")
     joined = joined.withColumn("n_words", F.least("n_words", F.col("wanted") - F.col("place")))
     pieces = write_stage(
         joined.select("shard", "slot", "source", "epoch", "block", "doc_id", "first_word", "n_words", "place")
@@ -129,7 +132,7 @@ def _targets(sized: DataFrame, weights: DataFrame, recipe: Recipe) -> DataFrame:
     others must reach a certain level, and the true level is the highest of these.
     """
     weights = weights.groupBy(_source_key()).agg(F.sum(F.col("weight").cast("double")).alias("weight"))
-    sizes = sized.groupBy("key").agg(F.sum("size").alias("source_size"))
+    sizes = sized.groupBy("key").agg(F.sum("size").alias("source_size"), F.count("*").alias("docs"))
     sources = write_stage(sizes.join(weights.where("weight > 0"), "key", "left"))
     words, weight = sources.agg(F.sum("source_size"), F.sum("weight")).first()
     supply = F.col("source_size") * recipe.max_epochs
@@ -141,7 +144,7 @@ def _targets(sized: DataFrame, weights: DataFrame, recipe: Recipe) -> DataFrame:
         remaining_weight = F.greatest(weight - F.col("gone"), "weight")
         level = earlier.agg(F.max((recipe.volume * words - F.col("given")) / remaining_weight)).first()[0]
     target = F.least(supply, level * F.coalesce("weight", F.lit(0.0)))
-    return sources.select("key", "source_size", target.alias("target"))
+    return sources.select("key", "source_size", "docs", target.alias("target"))
 
 
 def _draw_slots(sources: DataFrame, recipe: Recipe) -> DataFrame:
@@ -174,7 +177,8 @@ def _draw_slots(sources: DataFrame, recipe: Recipe) -> DataFrame:
     counts = write_stage(counts.unionByName(never_drawn))
     counts = lookup(running(counts, ["key"], ["shard"], totals={"before": F.col("count")}), sources, "key")
     turns = F.sequence("before", F.least(F.col("before") + F.col("count"), "quota") - 1)
-    slots = counts.where("before < quota").repartition("key", "shard").withColumn("turn", F.explode(turns))
+    tasks = min(shards, int(sources.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    slots = counts.where("before < quota").repartition(tasks).withColumn("turn", F.explode(turns))
     anywhere = F.pmod(F.xxhash64(F.lit(recipe.seed), "key", "turn"), F.lit(shards))
     return slots.withColumn("shard", F.when(F.col("shard") < shards, F.col("shard")).otherwise(anywhere))
 
@@ -205,9 +209,19 @@ def permuted(index: Column, size: Column, secret: Column) -> Column:
     return F.aggregate(F.sequence(F.lit(1), F.lit(_SWAPS)), index.cast("long"), swap_or_not)
 
 
-def _pack(sized: DataFrame, length: int) -> DataFrame:
-    """Lay each source's documents end to end, with one row for each block that a document reaches into."""
-    laid = running(sized.where("size > 0"), ["key"], ["shuffled", "doc_id"], totals={"offset": F.col("size")})
+def _laid_end_to_end(sized: DataFrame, sources: DataFrame) -> DataFrame:
+    """Add each document's word ``offset`` within its source, summed in slices so no task gets a source."""
+    keys = ["key", "slice"]
+    sliced = lookup(sized.where("size > 0"), sources, "key")
+    sliced = sliced.withColumn("slice", F.pmod("shuffled", F.ceil(F.col("docs") / _DOCS_PER_SLICE)))
+    slices = write_stage(sliced.groupBy(keys).agg(F.sum("size").alias("words")))
+    starts = running(slices, ["key"], ["slice"], totals={"slice_start": F.col("words")})
+    reached = F.sum("size").over(Window.partitionBy(keys).orderBy("shuffled", "doc_id"))
+    return sliced.join(starts, keys).withColumn("offset", F.col("slice_start") + reached - F.col("size"))
+
+
+def _pack(laid: DataFrame, length: int) -> DataFrame:
+    """One row for each block that a document reaches into."""
     start, end = F.col("offset"), F.col("offset") + F.col("size")
     reached = F.sequence(_quotient(start, length), _quotient(end - 1, length))
     parts = laid.withColumn("block", F.explode(reached))
