@@ -40,7 +40,10 @@ class _Backend(NamedTuple):
     def load(self) -> Tokenizer:
         # The thread pool is sized when a process first uses it.
         os.environ.update(RAYON_NUM_THREADS=str(self.threads), TOKENIZERS_PARALLELISM="true")
-        return Tokenizer.from_str(self.definition)
+        tokenizer = Tokenizer.from_str(self.definition)
+        # No word reaches the backend twice, and its own cache would stay in the threads from task to task.
+        tokenizer.model._resize_cache(0)
+        return tokenizer
 
 
 def encode_texts(docs: DataFrame, model_path: str, *, verify: bool = False, threads: int = 2) -> DataFrame:
@@ -128,6 +131,7 @@ class _Encoder:
         # Frequent words turn up early, so the oldest are the ones worth keeping.
         fitting = np.searchsorted(arrays.flat_bytes(self._known["word"]).offsets, _REMEMBERED_BYTES) - 1
         self._known = self._known[: min(fitting, _REMEMBERED_WORDS)]
+        pa.default_memory_pool().release_unused()
         return pa.StructArray.from_arrays(list(result.values()), list(result))
 
     def _split(self, texts: arrays.Texts) -> tuple[pa.Array, np.ndarray]:
