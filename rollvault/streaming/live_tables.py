@@ -39,7 +39,7 @@ class LiveTable:
     def read(self, store: Store, touched: DataFrame | None = None, within: Column | None = None) -> DataFrame:
         """The current rows: all, or those that match ``touched`` in its columns and meet ``within``.
 
-        Both may name only keys.
+        Those columns are keys. If ``within`` holds for a version of a row, it must hold for all later ones.
         """
         versions = store.read(self.files(store))
         if within is not None:

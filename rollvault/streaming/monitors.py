@@ -208,7 +208,7 @@ def stream_access_sessions(
         )
 
     def merge(batch: Batch) -> None:
-        stored = ACCESS_SESSIONS.read(store, touched=batch.rows.select("user_id"))
+        stored = ACCESS_SESSIONS.read(store, batch.rows.select("user_id"), _near(batch.rows, gap_minutes))
         upsert(store, {ACCESS_SESSIONS: _session_changes(stored, batch.rows, gap_minutes)}, batch.progress)
 
     calls = feed.read(spark, data_dir, "access_log").where(F.col("user_id").isNotNull())
@@ -216,6 +216,16 @@ def stream_access_sessions(
     return ACCESS_SESSIONS.read(store)
 
 
+def _near(arrived: DataFrame, gap_minutes: int) -> Column:
+    """Whether a session lies close enough in time to join any of the arrived spans, by constant bounds."""
+    gap = F.make_dt_interval(mins=F.lit(gap_minutes))
+    bounds = arrived.agg(F.min("session_start") - gap, F.max("session_end") + gap).toDF("first", "last")
+    # The bounds travel as text, since a Python datetime would pass through the session's time zone.
+    texts = bounds.selectExpr("string(first)", "string(last)").first()
+    first, last = (F.lit(text).cast("timestamp_ntz") for text in texts)
+    return (F.col("session_end") >= first) & (F.col("session_start") <= last)
+
+
 def _session_changes(stored: DataFrame, arrived: DataFrame, gap_minutes: int) -> DataFrame:
     """The sessions that new spans start, extend or merge, and withdrawals of the stored ones they absorb."""
     spans = union_all([stored.withColumn("is_new", F.lit(False)), arrived.withColumn("is_new", F.lit(True))])
