@@ -117,12 +117,21 @@ def part_hashes(data: np.ndarray, parts: Parts) -> np.ndarray:
 def window_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
     """One hash for every ``width`` consecutive hashes, found by doubling the width."""
     multipliers = mix(np.arange(width.bit_length())) | np.uint64(3)
-    for step, multiplier in zip(doubling_steps(width), multipliers):
+    for step, multiplier in zip(_doubling_steps(width), multipliers):
         hashes = hashes[:-step] * multiplier + hashes[step:]
     return hashes
 
 
-def doubling_steps(width: int) -> Iterator[int]:
+def lowest_places(hashes: np.ndarray, width: int) -> np.ndarray:
+    """For every ``width`` consecutive hashes, the first place of the one whose upper half is lowest."""
+    lower_half = np.uint64(0xFFFFFFFF)
+    lowest = hashes & ~lower_half | np.arange(len(hashes), dtype=np.uint64)
+    for step in _doubling_steps(width):
+        lowest = np.minimum(lowest[:-step], lowest[step:])
+    return (lowest & lower_half).view(np.int64)
+
+
+def _doubling_steps(width: int) -> Iterator[int]:
     """By how much to widen a window of one, at most doubling it each time, until it has ``width``."""
     reached = 1
     while reached < width:

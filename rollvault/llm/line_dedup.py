@@ -1,8 +1,9 @@
-"""Removal of repeated passages by hashing lines, paragraphs or the sentences within a line."""
+"""Removal of repeated passages by hashing lines or paragraphs, and stretches of words within them."""
 
 import string
 from collections.abc import Sequence
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -29,11 +30,15 @@ _IGNORED = arrays.WHITE_SPACE + string.punctuation.encode()
 _LINE_FEED = ord("\n")
 _LAST_RANK = (1 << 63) - 1
 _TYPICAL_UNIT_BYTES = 40
+# A stretch has at least this many words, and of so many consecutive ones the lowest-hashed is a unit.
+_STRETCH_WORDS = 20
+_STRETCHES_PER_UNIT = 16
+UNITS = ("paragraph", "line", "stretch")
 
 
 def remove_repeated_units(
     docs: DataFrame,
-    units: Sequence[str] = ("line", "sentence"),
+    units: Sequence[str] = ("line", "stretch"),
     min_words: int = 20,
     rank: Column | None = None,
 ) -> DataFrame:
@@ -43,8 +48,9 @@ def remove_repeated_units(
     what remains and adds ``removed``, the removed ranges as UTF-8 offsets in the original text.
 
     Args:
-        units: Any of ``paragraph``, ``line`` and ``sentence``. Hashing the sentences of each line as well
-            finds passages that were pasted into the middle of a line.
+        units: Any of ``paragraph``, ``line`` and ``stretch``. Stretches are chosen by their content, and find
+            what was pasted into the middle of a line: with the default ``min_words``, a passage of 35 words
+            or more loses all but at most 15 at either end.
         min_words: Consecutive repeated units are removed only if they hold this many words together, so
             headings and stock phrases stay. With 1, every repeat goes.
         rank: An integer that says whose copy to keep: the lowest, with null last. Ties, and all cases
@@ -53,8 +59,8 @@ def remove_repeated_units(
     A null text stays null, and a document that is all repeats stays with an empty text. Rows without an id
     are left out, and rows that share an id count once, by the greatest text.
     """
-    if not units or set(units) - set(_BREAKS):
-        raise ValueError(f"units must be some of {sorted(_BREAKS)}")
+    if not units or set(units) - set(UNITS):
+        raise ValueError(f"units must be some of {UNITS}")
     docs = one_per_id(docs)
     rank = F.lit(0) if rank is None else F.coalesce(rank.cast("long"), F.lit(_LAST_RANK))
     texts = docs.select("doc_id", rank.alias("rank"), "text")
@@ -63,7 +69,8 @@ def remove_repeated_units(
 
 
 def _repeated_runs(texts: DataFrame, units: Sequence[str], min_words: int) -> DataFrame:
-    shared = write_stage(shared_records(texts, partial(_all_units, units=units), _UNIT, _TYPICAL_UNIT_BYTES))
+    extract = partial(_all_units, units=units, stretch_words=max(min_words, _STRETCH_WORDS))
+    shared = write_stage(shared_records(texts, extract, _UNIT, _TYPICAL_UNIT_BYTES))
     place, digest = F.struct("rank", "doc_id", "start"), ["key", "kind", "words"]
     earliest = shared.groupBy(digest).agg(F.min(place).alias("earliest"))
     repeats = lookup(shared, earliest, digest, "inner").where(place != F.col("earliest"))
@@ -71,46 +78,62 @@ def _repeated_runs(texts: DataFrame, units: Sequence[str], min_words: int) -> Da
     return runs.where(F.col("words") >= min_words)
 
 
-def _all_units(docs: pa.RecordBatch, units: Sequence[str]) -> Records:
-    found = [_units(docs, kind, unit) for kind, unit in enumerate(units)]
-    return {name: np.concatenate([records[name] for records in found]) for name in _UNIT}
-
-
-def _units(docs: pa.RecordBatch, kind: int, unit: str) -> Records:
-    """The digest and byte range of each unit. A unit without words, such as a blank line, joins the last."""
-    texts = arrays.flat_bytes(docs["text"])
-    bounds = np.sort(np.concatenate([texts.offsets, _BREAKS[unit](texts)]))
-    lowered = arrays.flat_bytes(pc.utf8_lower(arrays.Texts(texts.data, bounds).to_arrow()))
-    words = arrays.split(lowered, _IGNORED)
-    digests = arrays.sequence_hashes(arrays.part_hashes(lowered.data, words), words.offsets)
-    worded = np.flatnonzero(np.diff(words.offsets))
-    starts = bounds[worded]
+def _all_units(docs: pa.RecordBatch, units: Sequence[str], stretch_words: int) -> Records:
+    """The digest, number of words and byte range of every unit."""
+    texts, lowered = arrays.flat_bytes(docs["text"]), arrays.flat_bytes(pc.utf8_lower(docs["text"]))
+    # Lower case may change the length of a word, but never where words divide.
+    words = arrays.split(texts, _IGNORED)
+    hashes = arrays.part_hashes(lowered.data, arrays.split(lowered, _IGNORED))
+    found = [
+        _stretches(words, hashes, stretch_words, len(texts.data))
+        if unit == "stretch"
+        else _between_breaks(texts, words, hashes, _breaks(texts, unit))
+        for unit in units
+    ]
+    kinds = np.repeat(np.arange(len(units)), [len(own.starts) for own in found])
+    digests, sizes, starts, ends = map(np.concatenate, zip(*found))
     row = np.searchsorted(texts.offsets, starts, "right") - 1
-    ends = np.minimum(np.append(starts, len(texts.data))[1:], texts.offsets[row + 1])
     return {
-        "key": digests[worded] + np.uint64(kind),
-        "kind": np.full(len(worded), kind),
-        "words": np.diff(words.offsets)[worded],
+        "key": digests + kinds.astype(np.uint64),
+        "kind": kinds,
+        "words": sizes,
         "rank": docs["rank"].to_numpy()[row],
         "doc_id": docs["doc_id"].to_numpy()[row],
         "start": starts - texts.offsets[row],
-        "end": ends - texts.offsets[row],
+        "end": np.minimum(ends, texts.offsets[row + 1]) - texts.offsets[row],
     }
 
 
-def _line_breaks(texts: arrays.Texts) -> np.ndarray:
-    return np.flatnonzero(texts.data == _LINE_FEED) + 1
+class _Units(NamedTuple):
+    """Units of one kind. An end may lie beyond its text, and is then cut back to it."""
+
+    digests: np.ndarray
+    sizes: np.ndarray
+    starts: np.ndarray
+    ends: np.ndarray
 
 
-def _paragraph_breaks(texts: arrays.Texts) -> np.ndarray:
-    """The ends of blank lines: those where no word has begun since the line before."""
-    breaks = _line_breaks(texts)
+def _breaks(texts: arrays.Texts, unit: str) -> np.ndarray:
+    """The ends of all lines, or of the blank ones: those where no word has begun since the line before."""
+    breaks = np.flatnonzero(texts.data == _LINE_FEED) + 1
+    if unit == "line":
+        return breaks
     return breaks[~arrays.run_starts(np.searchsorted(arrays.split(texts).starts, breaks))]
 
 
-def _sentence_breaks(texts: arrays.Texts) -> np.ndarray:
-    spaces = np.flatnonzero(texts.data[1:] == ord(" "))
-    return np.concatenate([_line_breaks(texts), spaces[np.isin(texts.data[spaces], list(b".!?"))] + 2])
+def _between_breaks(texts: arrays.Texts, words: arrays.Parts, hashes: np.ndarray, at: np.ndarray) -> _Units:
+    """A part without words, such as a blank line, belongs to the unit before it."""
+    bounds = np.sort(np.concatenate([texts.offsets, at]))
+    offsets = np.searchsorted(words.starts, bounds)
+    worded = np.flatnonzero(np.diff(offsets))
+    digests, starts = arrays.sequence_hashes(hashes, offsets)[worded], bounds[worded]
+    return _Units(digests, np.diff(offsets)[worded], starts, np.append(starts, len(texts.data))[1:])
 
 
-_BREAKS = {"paragraph": _paragraph_breaks, "line": _line_breaks, "sentence": _sentence_breaks}
+def _stretches(words: arrays.Parts, hashes: np.ndarray, size: int, last_end: int) -> _Units:
+    digests = arrays.window_hashes(hashes, size)
+    choices, _ = arrays.window_starts(words.offsets, size + _STRETCHES_PER_UNIT - 1)
+    firsts = arrays.lowest_places(digests, _STRETCHES_PER_UNIT)[choices]
+    firsts = firsts[arrays.run_starts(firsts)]
+    ends = np.append(words.starts, last_end)[firsts + size]
+    return _Units(arrays.mix(digests[firsts]), np.full(len(firsts), size), words.starts[firsts], ends)

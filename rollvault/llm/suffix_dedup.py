@@ -97,12 +97,8 @@ def _cut_phrases(pieces: pa.RecordBatch, length: int, anchor_length: int) -> Rec
     texts = arrays.flat_bytes(pieces["text"])
     windows, offsets = arrays.window_starts(texts.offsets, length)
     grams = arrays.window_hashes(arrays.mix(np.arange(256)).take(texts.data), anchor_length)
-    low_half = np.uint64(0xFFFFFFFF)
-    lowest = grams & ~low_half | np.arange(len(grams), dtype=np.uint64)
-    for step in arrays.doubling_steps(length - anchor_length + 1):
-        lowest = np.minimum(lowest[:-step], lowest[step:])
-
-    firsts = np.flatnonzero(arrays.run_starts(lowest[windows]))
+    anchors = arrays.lowest_places(grams, length - anchor_length + 1)
+    firsts = np.flatnonzero(arrays.run_starts(anchors[windows]))
     starts, sizes = windows[firsts], np.diff(firsts, append=len(windows)) + length - 1
     digests = sizes.astype(np.uint64)
     for skip in range(0, 2 * length - anchor_length, anchor_length):
@@ -110,7 +106,7 @@ def _cut_phrases(pieces: pa.RecordBatch, length: int, anchor_length: int) -> Rec
     row = np.searchsorted(offsets, firsts, "right") - 1
     origins = pieces["origin"].to_numpy()[row]
     return {
-        "key": arrays.mix(grams[lowest[starts] & low_half]),
+        "key": arrays.mix(grams[anchors[starts]]),
         "digest": digests,
         "doc_id": pieces["doc_id"].to_numpy()[row],
         "origin": origins,

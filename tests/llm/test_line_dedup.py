@@ -1,4 +1,4 @@
-"""Removal of repeated lines, paragraphs and sentences."""
+"""Removal of repeated lines, paragraphs and stretches of words."""
 
 import re
 import string
@@ -39,26 +39,41 @@ def test_only_the_first_of_equal_lines_stays(spark):
     assert texts_after(spark, rows, ["line"], 1) == without_repeated_lines(rows) | {9003: None}
 
 
-def test_long_passages_go_wherever_they_stand_and_stock_phrases_stay(spark):
+def test_long_passages_go_and_stock_phrases_stay(spark):
     writer = Writer(1)
     passage, poem = writer.sentences(6), "\n".join(writer.text(4) for _ in range(8))
     own = [writer.sentences(3) for _ in range(8)]
     rows = [
         (1, f"{own[0]}\n{passage}\n{poem}\n{own[1]}\nAll rights reserved."),
         (2, f"{own[2]}\n{passage}\n{own[3]}\nAll rights reserved."),
-        (3, f"{own[4]} {passage} {own[5]}"),
         (4, f"{own[6]}\n{poem}\n{own[7]}"),
         (5, passage),
     ]
     assert texts_after(spark, rows) == {
         1: rows[0][1],
         2: f"{own[2]}\n{own[3]}\nAll rights reserved.",
-        3: f"{own[4]} {own[5]}",
         4: f"{own[6]}\n{own[7]}",
         5: "",
     }
 
 
+def test_every_long_passage_is_found_in_the_middle_of_a_line(spark):
+    def numbered(letter, number, count):
+        return " ".join(f"{letter}{number}w{word}" for word in range(count))
+
+    sizes = range(35, 135)
+    rows = [(n, f"{numbered('a', n, 9)} {numbered('İ', n, n)} {numbered('b', n, 9)}") for n in sizes]
+    rows += [(1000 + n, f"{numbered('c', n, 7)} {numbered('İ', n, n)} {numbered('d', n, 7)}") for n in sizes]
+    after = texts_after(spark, rows)
+    for n in sizes:
+        assert after[n] == dict(rows)[n]
+        assert after[1000 + n].startswith(numbered("c", n, 7)) and after[1000 + n].endswith(
+            numbered("d", n, 7)
+        )
+        left = [int(place) for place in re.findall(r"İ\d+w(\d+)", after[1000 + n])]
+        assert all(place < 15 or place >= n - 15 for place in left) and len(left) <= n - 20
+
+
 def test_a_paragraph_repeats_however_it_is_wrapped(spark):
     rows = [(1, "one two\nthree\n\nfour"), (2, "five\n \nOne\ntwo three.\n\nfour\nsix")]
     assert texts_after(spark, rows, ["paragraph"], 1)[2] == "five\n \nfour\nsix"
