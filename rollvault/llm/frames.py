@@ -50,6 +50,14 @@ def one_per_id(rows: DataFrame, key: str = "doc_id", content: str = "text") -> D
     return chosen.select("row.*")
 
 
+def join_findings(docs: DataFrame, findings: DataFrame, how: str = "left") -> DataFrame:
+    """Join documents to at most one small row each. That side grows with the corpus, so it is not broadcast.
+
+    Hashing it in each partition also spares the texts the sort, and the spills, of a merge join.
+    """
+    return docs.join(findings.hint("shuffle_hash"), "doc_id", how)
+
+
 def write_stage(rows: DataFrame) -> DataFrame:
     """Materialize ``rows`` and free the shuffle files that led to them, which nothing can need again."""
     settings = rows.sparkSession.conf

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from rollvault.llm.arrays import small_slices
 from rollvault.llm.components import connect
-from rollvault.llm.frames import keep_only_result, one_per_id, write_stage
+from rollvault.llm.frames import join_findings, keep_only_result, one_per_id, write_stage
 from rollvault.llm.shared_keys import Records, shared_records
 from rollvault.llm.shingles import MIN_SKETCH_WORDS, parity_sketch, prefix_signatures, shingle_sets
 from rollvault.operators.joins import lookup
@@ -87,7 +87,7 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     """Keep the document with the smallest id of each group of :func:`near_duplicate_groups`."""
     docs = one_per_id(docs)
     others = near_duplicate_groups(docs, similarity).where("doc_id != component_id")
-    return docs.join(others.select("doc_id"), "doc_id", "left_anti")
+    return join_findings(docs, others.select("doc_id"), "left_anti")
 
 
 def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity()) -> Pairs:
@@ -135,7 +135,7 @@ def _sets(docs: DataFrame, similarity: Similarity) -> DataFrame:
             yield pa.record_batch(columns, ["doc_id", "n_shingles", "digest", "tokens"])
 
     shared = shared_records(docs, postings, {"key": "long", "doc_id": "long"}, _TYPICAL_WORD_BYTES)
-    counted = docs.join(write_stage(shared.groupBy("doc_id").count()), "doc_id", "left")
+    counted = join_findings(docs, write_stage(shared.groupBy("doc_id").count()))
     return counted.mapInArrow(describe, "doc_id long, n_shingles long, digest binary, tokens array<long>")
 
 

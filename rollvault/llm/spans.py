@@ -7,6 +7,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
 
+from rollvault.llm.frames import join_findings
+
 
 def merge_spans(spans: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
     """One row for each maximal run of spans (``start``, ``end``) that overlap or touch within ``keys``.
@@ -24,7 +26,7 @@ def cut_spans(docs: DataFrame, spans: DataFrame, kept: str) -> DataFrame:
     """Add ``removed``, each document's merged byte spans in order, and its remaining bytes as ``kept``."""
     merged = merge_spans(spans.select("doc_id", "start", "end"), ["doc_id"])
     listed = F.sort_array(F.collect_list(F.struct("start", "end"))).alias("removed")
-    joined = docs.drop("removed").join(merged.groupBy("doc_id").agg(listed), "doc_id", "left")
+    joined = join_findings(docs.drop("removed"), merged.groupBy("doc_id").agg(listed))
     joined = joined.withColumn("removed", F.coalesce("removed", F.array()))
     cut = F.arrow_udf(_without_spans, BinaryType())
     return joined.withColumn(kept, cut(F.col("text").cast("binary"), "removed"))
