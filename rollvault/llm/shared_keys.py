@@ -3,9 +3,13 @@
 A text yields a record for every few bytes, and most keys are unique. As Spark rows those records would cost
 far more than the text itself, so they cross the shuffle packed into arrays, and only the survivors become
 rows.
+
+A very large corpus has more buckets than a task holds records, and the arrays would shrink to one record
+each. Records then reach their bucket in several hops, each of which settles one digit of its number.
 """
 
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from math import ceil, log2
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +22,8 @@ Records = Mapping[str, np.ndarray]
 
 # About how many records a task holds at once, before the shuffle and after it.
 _RECORDS_IN_MEMORY = 750_000
+# The most buckets among which those records are divided in one hop.
+_MAX_FAN_OUT = 1 << 16
 _NUMPY_TYPES = {"long": np.int64, "int": np.int32, "boolean": np.bool_}
 _SALTED_TOGETHER = 64
 
@@ -34,6 +40,8 @@ def shared_records(
         bytes_each: Roughly how many bytes of text yield one record; it sizes the buckets.
     """
     buckets = bucket_count(texts.sparkSession, total_bytes(texts) // bytes_each, _RECORDS_IN_MEMORY)
+    hops = ceil(log2(buckets) / log2(_MAX_FAN_OUT))
+    fan_out = ceil(buckets ** (1 / hops))
     types = {name: _NUMPY_TYPES[kind] for name, kind in {**fields, "repeated": "boolean"}.items()}
 
     def extract_all(batches: Iterable[pa.RecordBatch]) -> Iterator[Records]:
@@ -42,16 +50,29 @@ def shared_records(
                 yield {name: values.astype(types[name]) for name, values in extract(batch[rows]).items()}
 
     def send(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (_pack(records, buckets) for records in _gathered(extract_all(batches), list(fields)))
+        for records in _gathered(extract_all(batches), list(fields)):
+            yield _pack(records, _checksum(records) % fan_out**hops, fan_out, 0)
+
+    def unpack(packed: pa.Table) -> Records:
+        return {name: flat_bytes(packed[name].combine_chunks()).data.view(types[name]) for name in types}
+
+    def relay(sent: DataFrame, hop: int) -> DataFrame:
+        def forward(packed):
+            records = unpack(packed.sort_by([(name, "ascending") for name in types]))
+            return pa.table(_pack(records, packed["bucket"][0].as_py(), fan_out, hop))
+
+        return sent.groupBy("bucket").applyInArrow(forward, sent.schema)
 
     def sift(packed):
-        columns = {name: flat_bytes(packed[name].combine_chunks()).data.view(types[name]) for name in types}
-        shared = columns["repeated"] | _find_repeats(columns["key"])[0]
-        return pa.table({name: columns[name][shared] for name in fields})
+        records = unpack(packed)
+        shared = records["repeated"] | _repeated(records["key"])
+        return pa.table({name: records[name][shared] for name in fields})
 
-    # A fixed order makes a repeated task send every record to the same bucket as its lost predecessor did.
+    # A fixed order, here and in a relay, makes a repeated task route each record as the lost one did.
     ordered = texts.sortWithinPartitions(*(name for name in texts.columns if name != "text"))
     sent = ordered.mapInArrow(send, ", ".join(["bucket long", *(f"{name} binary" for name in types)]))
+    for hop in range(1, hops):
+        sent = relay(sent, hop)
     schema = ", ".join(f"{name} {kind}" for name, kind in fields.items())
     return sent.groupBy("bucket").applyInArrow(sift, schema)
 
@@ -68,31 +89,37 @@ def _gathered(pieces: Iterable[Records], names: Sequence[str]) -> Iterator[Recor
         yield {name: np.concatenate([piece[name] for piece in held]) for name in names}
 
 
-def _find_repeats(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Which keys occur more than once, and which are spare: all but one occurrence of each."""
+def _repeated(keys: np.ndarray) -> np.ndarray:
+    """Which keys occur more than once."""
     order = np.argsort(keys)
     later = np.flatnonzero(~run_starts(keys[order]))
-    spare = np.zeros(len(keys), bool)
-    spare[order[later]] = True
-    repeated = spare.copy()
-    repeated[order[later - 1]] = True
-    return repeated, spare
+    repeated = np.zeros(len(keys), bool)
+    repeated[order[later]] = repeated[order[later - 1]] = True
+    return repeated
+
+
+def _checksum(records: Records) -> int:
+    """An evenly spread number. It depends on every field, so it differs even between copies of a text."""
+    return int(mix(np.array([values.sum(dtype=np.int64) for values in records.values()])).sum())
 
 
-def _pack(records: Records, buckets: int) -> pa.RecordBatch:
-    """One row of arrays for each bucket.
+def _pack(records: Records, here: int, fan_out: int, hop: int) -> pa.RecordBatch:
+    """One row of arrays for each next bucket: ``here``, with digit ``hop`` replaced by that of the key.
 
-    A key that repeats among these records is already known to be shared. One of its records tells the key's
-    bucket so, and the others are spread over all buckets, which keeps a hot key from filling any of them.
+    A key that repeats among these records is already known to be shared. Its first record tells the key's
+    bucket so, and the others are spread evenly, which keeps a hot key from filling any bucket.
     """
-    route = records["key"].astype(np.uint64)
-    repeated, spare = _find_repeats(route)
-    route[spare] = mix(route[0] + np.arange(spare.sum(), dtype=np.uint64) // _SALTED_TOGETHER)
-    bucket = (route % buckets).astype(np.min_scalar_type(buckets))
-    order = np.argsort(bucket, kind="stable")
-    firsts = np.flatnonzero(run_starts(bucket[order]))
+    route, place_value = records["key"].astype(np.uint64), fan_out**hop
+    repeated = _repeated(route)
+    spare = np.delete(np.flatnonzero(repeated), np.unique(route[repeated], return_index=True)[1])
+    route[spare] = mix(np.arange(len(spare), dtype=np.uint64) // _SALTED_TOGETHER + _checksum(records))
+    repeated |= records.get("repeated", False)
+    digits = (route // place_value % fan_out).astype(np.min_scalar_type(fan_out))
+    order = np.argsort(digits, kind="stable")
+    firsts = np.flatnonzero(run_starts(digits[order]))
     bounds = np.append(firsts, len(order))
-    columns = {"bucket": bucket[order[firsts]].astype(np.int64)}
+    steps = digits[order[firsts]].astype(np.int64) - here // place_value % fan_out
+    columns = {"bucket": here + steps * place_value}
     for name, values in {**records, "repeated": repeated}.items():
         packed = Texts(values[order].view(np.uint8), bounds * values.itemsize)
         columns[name] = packed.to_arrow().cast(pa.binary())

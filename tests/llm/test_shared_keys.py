@@ -1,15 +1,18 @@
 """The filter for shared keys is exact, and a hot key fills no bucket."""
 
-from collections import Counter
+from collections import Counter, defaultdict
 
 import numpy as np
+import pytest
 
 from rollvault.llm import arrays, shared_keys
 from tests.llm.corpus import Writer
 from tests.support.tables import assert_rows
 
 
-def test_records_are_kept_exactly_if_their_key_repeats(spark, monkeypatch):
+@pytest.mark.parametrize(("fan_out", "hops"), [(1000, 1), (10, 2), (5, 3)])
+def test_records_are_kept_exactly_if_their_key_repeats(spark, monkeypatch, fan_out, hops):
+    monkeypatch.setattr(shared_keys, "_MAX_FAN_OUT", fan_out)
     monkeypatch.setattr(shared_keys, "_RECORDS_IN_MEMORY", 50)
     monkeypatch.setattr(arrays, "_SLICE_BYTES", 200)
     writer = Writer(0)
@@ -32,10 +35,42 @@ def test_records_are_kept_exactly_if_their_key_repeats(spark, monkeypatch):
     every = [(number, at, word) for number, text in rows[:-1] for at, word in enumerate(text.split())]
     counts = Counter(word for *_, word in every)
     assert_rows(found.drop("key"), [(number, at) for number, at, word in every if counts[word] > 1])
+    assert found._jdf.queryExecution().sparkPlan().toString().count("FlatMapGroupsInArrow") == hops
 
 
 def test_a_key_with_a_third_of_the_records_is_spread_over_the_buckets():
     keys = arrays.mix(np.arange(300_000)).view(np.int64)
     keys[::3] = 7
-    loads = [len(packed) for packed in shared_keys._pack({"key": keys}, 30)["key"].to_pylist()]
+    loads = [len(packed) for packed in shared_keys._pack({"key": keys}, 0, 30, 0)["key"].to_pylist()]
     assert max(loads) < 1.5 * np.mean(loads)
+
+
+def test_hops_keep_arrays_long_and_bring_few_records_of_a_hot_key_together(monkeypatch):
+    monkeypatch.setattr(shared_keys, "_SALTED_TOGETHER", 1)
+    fan_out, each, hot = 16, 1600, 7
+    keys = arrays.mix(np.arange(fan_out**2 * each)).view(np.int64).reshape(-1, each)
+    keys[:, 0] = hot
+    held = dict(enumerate(keys))
+    for hop in range(2):
+        received = defaultdict(list)
+        for here, own in held.items():
+            rows = shared_keys._pack({"key": own}, here, fan_out, hop).to_pylist()
+            assert len(rows) == fan_out
+            for row in rows:
+                received[row["bucket"]].append(np.frombuffer(row["key"], np.int64))
+        held = {bucket: np.concatenate(parts) for bucket, parts in received.items()}
+        assert max(map(len, held.values())) < 1.2 * each
+    assert all((own[own != hot] % fan_out**2 == bucket).all() for bucket, own in held.items())
+    # One from each relay and about as many spare ones, where a single hop would bring all 256.
+    assert max(np.count_nonzero(own == hot) for own in held.values()) < 3 * fan_out
+
+
+def test_routing_does_not_depend_on_how_a_machine_sorts_equal_keys(monkeypatch):
+    records = {"key": arrays.mix(np.arange(5000) % 700).view(np.int64), "doc_id": np.arange(5000)}
+    usual, argsort = shared_keys._pack(records, 0, 30, 0), np.argsort
+
+    def ties_reversed(values, kind=None):
+        return argsort(values, kind=kind) if kind else len(values) - 1 - argsort(values[::-1], kind="stable")
+
+    monkeypatch.setattr(np, "argsort", ties_reversed)
+    assert shared_keys._pack(records, 0, 30, 0).equals(usual)
