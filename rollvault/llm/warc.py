@@ -13,12 +13,14 @@ import gzip
 import io
 import json
 import posixpath
+import re
 import uuid
 import zlib
 from collections.abc import Iterable, Iterator
 from datetime import UTC, datetime
 from itertools import chain, groupby
 from operator import itemgetter
+from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem, FileType, LocalFileSystem
@@ -191,10 +193,10 @@ def _indexed_fields(record: Record) -> dict[str, str | None]:
 
 
 def _locate(location: str) -> tuple[FileSystem, str]:
-    """The file system and path of a location as Spark writes it, in which local paths are not escaped."""
+    """The file system and path of a location as Spark writes it: unescaped, and with Hadoop's name for S3."""
     if location.startswith("file:"):
         return LocalFileSystem(), location.removeprefix("file:")
-    return FileSystem.from_uri(location)
+    return FileSystem.from_uri(quote(re.sub("^s3[an]:", "s3:", location), "/:@"))
 
 
 def _prepare(spark: SparkSession, location: str) -> str:

@@ -3,6 +3,7 @@
 import gzip
 import hashlib
 import zlib
+from types import SimpleNamespace
 
 import pytest
 
@@ -93,3 +94,13 @@ def test_an_empty_table_gives_no_records(spark, tmp_path):
 
 def test_the_query_matches_its_sql(spark):
     assert_matches_sql(queries.warc_round_trip(spark, sample_dir()), "warc_round_trip")
+
+
+@pytest.mark.parametrize(
+    ("location", "uri"),
+    [("s3a://bucket/a b", "s3://bucket/a%20b"), ("hdfs://host:8020/50%/#1", "hdfs://host:8020/50%25/%231")],
+)
+def test_cluster_locations_are_respelt_for_arrow(monkeypatch, location, uri):
+    # The locations are made up, and nothing connects to them.
+    monkeypatch.setattr(warc, "FileSystem", SimpleNamespace(from_uri=str))
+    assert warc._locate(location) == uri
