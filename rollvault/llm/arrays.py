@@ -64,6 +64,14 @@ def split(texts: Texts, separators: bytes = WHITE_SPACE) -> Parts:
     return Parts(starts, np.flatnonzero(inside & ~continues[1:]) + 1, np.searchsorted(starts, texts.offsets))
 
 
+def words(column: pa.Array, separators: bytes = WHITE_SPACE) -> tuple[pa.Array, np.ndarray]:
+    """The words of all texts as one array of strings, and where those of each text begin in it."""
+    texts = flat_bytes(column)
+    starts, ends, offsets = split(texts, separators)
+    gaps_and_words = Texts(texts.data, np.append(0, np.column_stack([starts, ends]))).to_arrow()
+    return gaps_and_words.take(np.arange(1, len(gaps_and_words), 2)).cast(pa.string()), offsets
+
+
 def offsets_of(counts: np.ndarray) -> np.ndarray:
     """Where each of several consecutive runs begins, and where the last one ends."""
     return np.concatenate([[0], np.cumsum(counts, dtype=np.int64)])

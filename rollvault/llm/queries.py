@@ -5,10 +5,12 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollvault.llm import jaccard, languages, licenses, mixing, quality, top_k, warc
+from rollvault.llm import byte_pairs, jaccard, languages, licenses, mixing, quality, top_k, warc
 from rollvault.llm.frames import one_per_id, read_table, text_or_empty, write_stage
+from rollvault.llm.lexical_search import search
 from rollvault.llm.license_templates import TEMPLATES
 from rollvault.llm.line_dedup import remove_repeated_units
+from rollvault.llm.signatures import build_index
 from rollvault.llm.spans import removed_bytes
 from rollvault.llm.suffix_dedup import remove_repeated_bytes
 from rollvault.llm.tokenization import encode_texts
@@ -20,6 +22,7 @@ BASE_LICENSES = ("mit", "apache", "gpl")
 SOURCE_WEIGHTS = (5, 2, 1)
 MIX = mixing.Recipe(volume=1.5, max_epochs=2)
 PIECE_MODEL = "piece_bpe_32k.model"
+BYTE_RANKS = "byte_bpe_multi_50k.tiktoken"
 
 
 def default_piece_model() -> str:
@@ -142,3 +145,23 @@ def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents").withColumn("held_out", remainder == 1)
     model = languages.train_language_model(docs.where("not held_out"))
     return languages.identify_languages(docs, model).select("doc_id", "held_out", "lang_pred", "score")
+
+
+def byte_pair_tokens(spark: SparkSession, data_dir: str, ranks_path: str | None = None) -> DataFrame:
+    """Each document's number of byte-level tokens, and digests of their ids and of what these decode to."""
+    ranks_path = ranks_path or os.path.join(os.environ["TOKENIZER_DIR"], BYTE_RANKS)
+    vocabulary = byte_pairs.Vocabulary.load(ranks_path)
+    encoded = byte_pairs.encode_texts(read_table(spark, data_dir, "documents"), vocabulary)
+    return byte_pairs.decode_ids(encoded, vocabulary).select(
+        "doc_id",
+        "n_tokens",
+        F.sha2(byte_pairs.packed_ids(), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def ranked_lexical_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each benchmark item, the 20 documents with the highest BM25 score: where it may have leaked."""
+    index = build_index(read_table(spark, data_dir, "documents"))
+    items = read_table(spark, data_dir, "benchmark").select(F.col("item_id").alias("query_id"), "text")
+    return search(index, items, 20).withColumnRenamed("query_id", "item_id")

@@ -61,7 +61,7 @@ def sample_dir(name="sf0.01"):
 def sample_rows(sql):
     """The column names and rows that DuckDB gives for a statement over the sample tables."""
     with duckdb.connect() as database:
-        for table in ("documents", "embeddings", "pages", "labels"):
+        for table in ("documents", "embeddings", "pages", "labels", "benchmark"):
             database.execute(f"CREATE VIEW {table} AS FROM '{sample_dir()}/{table}.parquet'")
         result = database.sql(sql)
         return list(result.columns), result.fetchall()
