@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rollvault.functions.crypto import ENVIRONMENT_KEY, Key
 from rollvault.plans import calls, credentials
-from rollvault.sources.store import open_store
+from rollvault.sources.store import open_store, retrying
 
 
+@retrying
 def resolve_sign_ins(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, *, key: Key = ENVIRONMENT_KEY
 ) -> DataFrame:
@@ -15,6 +16,7 @@ def resolve_sign_ins(
     return store.save("resolved_sign_ins", credentials.resolve_sign_ins(store, key))
 
 
+@retrying
 def authorize_requests(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Label every read and write request as allowed or denied by role, and publish ``labelled_requests``."""
     store = open_store(spark, data_dir, store_dir)
@@ -31,6 +33,7 @@ def account_profiles(spark: SparkSession, data_dir: str, store_dir: str | None =
     return calls.account_profiles(open_store(spark, data_dir, store_dir))
 
 
+@retrying
 def answer_profile_calls(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Answer every request for a student profile, and publish ``profile_answers``.
 
@@ -40,12 +43,14 @@ def answer_profile_calls(spark: SparkSession, data_dir: str, store_dir: str | No
     return store.save("profile_answers", calls.student_profiles(store))
 
 
+@retrying
 def answer_attendance_calls(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Summarize the marks that every attendance request may return, and publish ``attendance_answers``."""
     store = open_store(spark, data_dir, store_dir)
     return store.save("attendance_answers", calls.attendance_summaries(store))
 
 
+@retrying
 def answer_grade_calls(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Summarize the grades that every grade request may return, and publish ``grade_answers``.
 

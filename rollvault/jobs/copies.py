@@ -1,33 +1,112 @@
-"""Taking erased students out of the tables that other jobs have derived and published."""
+"""Carrying a deletion through to everything else that a store has published about the deleted records."""
+
+from collections import ChainMap, defaultdict
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rollvault.plans.commands import APPLIED_COMMANDS
-from rollvault.sources.schemas import TABLES
-from rollvault.sources.store import Content, JsonRecords, Store
+from rollvault.operators.edits import Edit
+from rollvault.operators.joins import matching
+from rollvault.plans import persons, traces
+from rollvault.plans.commands import APPLIED_COMMANDS, Effects
+from rollvault.plans.decisions import ROLE_DECISIONS
+from rollvault.plans.persons import ERASED_STUDENTS, IDENTITIES, REGISTRATION
+from rollvault.sources.rewriting import rewrite
+from rollvault.sources.schemas import RECORD_TABLES, TABLES, Tables
+from rollvault.sources.scratch import materialize
+from rollvault.sources.store import PUBLICATION_UPDATES, Store, TableFiles
 
+ERASURE_STATUS = "erasure_status"
 # Reports that name students by id alone, as proof of what was done to their records.
-_RECEIPTS = ("student_deletions", "erasure_traces", "student_merges")
+RECEIPTS = (
+    "student_deletions",
+    "student_merges",
+    "erasure_traces",
+    "erasure_targets",
+    "erased_identities",
+    *persons.LASTING_TABLES,
+)
+# Tables that add to the rows of a record table. They must not speak for a new row that gets a freed id.
+_SUPPLEMENTS = {PUBLICATION_UPDATES: "grades", ROLE_DECISIONS: "role_requests"}
+
+
+def with_identities(store: Store) -> Tables:
+    """The store's tables, among which those that remember persons are there even if they are empty."""
+    return ChainMap({name: store.or_empty(name, t.ddl) for name, t in persons.LASTING_TABLES.items()}, store)
+
+
+def extracts(store: Store) -> list[str]:
+    """The tables that other jobs have derived and that name students."""
+    return [name for name in store.naming_students() if name not in (*TABLES, APPLIED_COMMANDS, *RECEIPTS)]
+
+
+def erasure_status(store: Store, leftover_files: int | None = None) -> DataFrame:
+    """One row. An erasure is ``complete`` once a search has found no file with the persons' details."""
+    files = F.lit(leftover_files).cast("bigint").alias("leftover_files")
+    return store.spark.range(0, 1, 1, 1).select(F.lit(leftover_files == 0).alias("complete"), files)
+
 
+def _removed_ids(removed: Tables, table: str) -> DataFrame:
+    return removed[table].select(F.col("row_id").alias(RECORD_TABLES[table].id_column))
 
-def without_students(store: Store, students: DataFrame, commands: DataFrame | None = None) -> dict[
-    str, Content
-]:
-    """Every derived table with a ``student_id``, less the rows of ``students``, in its own format and order.
 
-    Tables that keep command bodies also lose the rows of ``commands``. Both arguments are columns of ids.
+def erased_ids(store: Store, removed: Tables) -> DataFrame:
+    """Every id of the students whom the store has erased, and of those among the rows being ``removed``."""
+    tables = with_identities(store)
+    students = tables[ERASED_STUDENTS]
+    students = students.join(matching(store["student"], students, "student_id"), "student_id", "left_anti")
+    if "student" in removed:
+        students = students.union(_removed_ids(removed, "student"))
+    links = tables[IDENTITIES].unionByName(persons.account_links(store["users"]))
+    return materialize(persons.ids_of(students, links))
+
+
+def carried_through(store: Store, effects: Effects) -> Effects:
+    """Add what must be published along with a deletion.
+
+    The journal forgets the removed rows, the store remembers whose the removed accounts were, and an erased
+    person leaves every derived table under each of their ids. ``erased`` is set only if there is such a one.
     """
-    cleaned = {}
-    for name in store.keys() - {*TABLES, APPLIED_COMMANDS, *_RECEIPTS}:
-        files = store.files(name)
-        if not files.paths or "`student_id`" not in files.schema:
-            continue
-        rows = store[name]
-        place = F.struct("_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id())
-        kept = rows.withColumn("_place", place).join(students.toDF("student_id"), "student_id", "left_anti")
-        if commands is not None and "body" in rows.columns:
-            kept = kept.join(commands.toDF("cmd_id"), "cmd_id", "left_anti")
-        kept = kept.orderBy("_place").select(rows.columns)
-        cleaned[name] = JsonRecords(kept) if files.file_format == "json" else kept
-    return cleaned
+    removed, erased = effects.removed, effects.erased
+    appended, replaced = dict(effects.appended), dict(effects.replaced)
+    edited = defaultdict(list, {name: list(edits) for name, edits in effects.edited.items()})
+    if removed and APPLIED_COMMANDS in store:
+        edited[APPLIED_COMMANDS].append(traces.forgetting_rows(store[APPLIED_COMMANDS], removed))
+    for name, table in _SUPPLEMENTS.items():
+        if name in store and table in removed and table not in replaced:
+            edited[name].append(Edit(materialize(_removed_ids(removed, table))))
+    if "users" in removed and not removed["users"].isEmpty():
+        accounts = matching(store["users"], _removed_ids(removed, "users"), "user_id")
+        appended[IDENTITIES] = persons.account_links(accounts)
+    if "student" in removed and not removed["student"].isEmpty():
+        appended[ERASED_STUDENTS] = _removed_ids(removed, "student")
+        erased = erased_ids(store, removed) if erased is None else erased
+    if erased is not None and erased.isEmpty():
+        erased = None
+    if erased is not None:
+        replaced[ERASURE_STATUS] = erasure_status(store)
+        for name, edit in _without_persons(store, erased).items():
+            edited[name].append(edit)
+    return replace(effects, appended=appended, replaced=replaced, edited=dict(edited), erased=erased)
+
+
+def _without_persons(store: Store, ids: DataFrame) -> dict[str, Edit]:
+    """Copies of commands are searched like the log itself; other extracts lose rows by ``student_id``."""
+    own_rows = Edit(ids.where(persons.of_kind(REGISTRATION)).select(F.col("known_id").alias("student_id")))
+    edits = dict.fromkeys(extracts(store), own_rows)
+    for name in (name for name in edits if "`cmd_id`" in store.files(name).schema):
+        edits[name] = Edit(traces.commands_with_details(store[name], ids))
+    if APPLIED_COMMANDS in store:
+        edits[APPLIED_COMMANDS] = traces.forgetting_persons(store[APPLIED_COMMANDS], ids)
+    return edits
+
+
+def blanked_log(store: Store, commands: DataFrame) -> TableFiles:
+    """Stage the log without the bodies of ``commands``. Entries that only the input holds are taken in."""
+    edit = Edit.clearing(materialize(commands.select("cmd_id").distinct()), ["body"])
+    published = store.publisher_of("commands")
+    files = rewrite(store, "commands", [edit]) if published else TableFiles([], TABLES["commands"].ddl)
+    if (arrived := store.new_entries("commands")).isEmpty():
+        return files
+    return replace(files, paths=files.paths + store.stage("commands", edit.applied_to(arrived)).paths)

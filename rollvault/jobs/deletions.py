@@ -1,7 +1,8 @@
 """Jobs that remove records. All tables that a job changes become visible together.
 
-A deleted record's fields also leave the command journal, and an erased student's rows leave every extract
-that the store has published.
+Only the folders that hold a removed row are written again. A deleted record's fields also leave the command
+journal, and an erased student's rows leave every extract that the store has published, under any id that the
+student ever had.
 """
 
 from dataclasses import replace
@@ -10,14 +11,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollvault.functions.crypto import ENVIRONMENT_KEY, Key
-from rollvault.jobs import journal
-from rollvault.jobs.copies import without_students
-from rollvault.operators.joins import last_per_key
-from rollvault.plans import extracts, identities, reads, traces
-from rollvault.plans.commands import APPLIED_COMMANDS, DELETED
+from rollvault.jobs import copies, journal
+from rollvault.jobs.leftovers import report_leftovers
+from rollvault.operators.joins import last_per_key, matching
+from rollvault.plans import extracts, identities, persons, reads, traces
+from rollvault.plans.commands import APPLIED_COMMANDS, DELETED, Effects, with_actor
 from rollvault.plans.erasure import DELETIONS, delete_records, offboard
-from rollvault.policy import ANY_ADMIN
+from rollvault.plans.parsing import parse
+from rollvault.policy import ANY_ADMIN, AccessDenied
 from rollvault.sources.folders import Folder
+from rollvault.sources.rewriting import rewrite
 from rollvault.sources.schemas import RECORD_TABLES
 from rollvault.sources.scratch import materialize
 from rollvault.sources.store import JsonRecords, Store, open_store, retrying
@@ -37,7 +40,7 @@ def _delete(store: Store, operation: str) -> DataFrame:
         lines = store[name].withColumn("is_new", F.lit(False)).union(report.withColumn("is_new", F.lit(True)))
         lines = lines.withColumn("went", F.col("outcome") == DELETED)
         report = last_per_key(lines, id_column, ["went", "is_new"]).select(report.columns)
-    journal.commit(store, replace(deletion.effects, replaced={**deletion.effects.replaced, name: report}))
+    journal.commit(store, replace(deletion.effects, replaced={name: report}))
     return store[name]
 
 
@@ -85,26 +88,35 @@ def offboard_records(spark: SparkSession, data_dir: str, store_dir: str | None =
     return store["removed_records"]
 
 
+@retrying
 def purge_erased_students(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, *, key: Key = ENVIRONMENT_KEY
 ) -> DataFrame:
     """Offboard records, and carry each student's erasure through to the command log and the extracts.
 
     The log, ``staff_grade_book`` and ``transcripts`` are published first if the store lacks them, and those
-    copies are removed again. Files from before this run are no longer published, but are left to the store's
-    retention process. Returns ``erasure_traces``: the ids of everything that went, by student and place.
+    copies are removed once they are superseded. Older files are listed for the retention process, as by
+    :func:`audit_erasure`. Returns ``erasure_traces``: the ids of everything that went, by student and place.
     """
     store = open_store(spark, data_dir, store_dir)
-    before = Folder(spark, store.path).make_temporary("before-erasure", outlast_a_stop=True)
-    copies = {
+    wanted = {
         "commands": store["commands"],
         "staff_grade_book": reads.grades(store, ANY_ADMIN, key),
         "transcripts": JsonRecords(extracts.transcripts(store, key)),
     }
-    if lacking := [name for name in copies if store.publisher_of(name) is None]:
-        store.publish({name: store.stage(name, copies[name], f"{before.path}/{name}") for name in lacking})
-    _purge(store)
-    before.remove()
+    lacking, root = [name for name in wanted if store.publisher_of(name) is None], Folder(spark, store.path)
+    own = {name: root.make_temporary("before-erasure", outlast_a_stop=True) for name in lacking}
+    staged = {name: store.stage(name, wanted[name], f"{own[name].path}/{name}") for name in lacking}
+    try:
+        if staged:
+            store.publish(staged)
+        _purge(store)
+    finally:
+        store.refresh()
+        for name, files in staged.items():
+            if name not in store or set(files.paths).isdisjoint(store.files(name).paths):
+                own[name].remove()
+    report_leftovers(store)
     return store["erasure_traces"]
 
 
@@ -112,14 +124,76 @@ def purge_erased_students(
 def _purge(store: Store) -> None:
     """Students whom another job deleted earlier count too, since the log may still speak of them."""
     effects = offboard(store, materialize(journal.waiting(store, *DELETIONS)))
-    earlier = journal.applied(store, "delete_student").join(store["student"], "student_id", "left_anti")
-    students = materialize(earlier.select("student_id").union(effects.removed["student"].select("row_id")))
-    found = materialize(traces.find_traces(store, students))
+    ids = copies.erased_ids(store, effects.removed)
+    found = materialize(traces.find_traces(store, ids))
     commands = found.where("place = 'commands'").select(F.col("row_id").alias("cmd_id"))
-    cleaned = without_students(store, students, commands)
-    cleaned["commands"] = traces.blank_bodies(store["commands"], commands)
-    reports = {**effects.appended, "erasure_traces": found}
-    journal.commit(store, replace(effects, replaced={**effects.replaced, **cleaned}, appended=reports))
+    new_traces = _unreported(store, "erasure_traces", found, found.columns)
+    reports = {**effects.appended, "erasure_traces": new_traces}
+    _commit_erasure(store, replace(effects, appended=reports), ids, commands)
+
+
+def _unreported(store: Store, report: str, lines: DataFrame, keys: list[str]) -> DataFrame:
+    return lines.join(store[report], keys, "left_anti").select(lines.columns) if report in store else lines
+
+
+def _commit_erasure(store: Store, effects: Effects, ids: DataFrame, commands: DataFrame) -> None:
+    log = {} if ids.isEmpty() else {"commands": copies.blanked_log(store, commands)}
+    journal.commit(store, replace(effects, replaced={**effects.replaced, **log}, erased=ids))
+
+
+@retrying
+def erase_student_identities(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, *, key: Key = ENVIRONMENT_KEY
+) -> DataFrame:
+    """Erase persons under every id they ever had, merged registrations and former accounts included.
+
+    A ``delete_student`` command may name any registration of a person, and stands even if another job found
+    it blocked. Its actor is judged by the accounts that came with the log, else by the store's. The person's
+    accounts go too, unless one of them recorded a mark. ``erasure_targets`` says who was deleted, blocked or
+    not found, and leftover files are listed as by :func:`audit_erasure`. Since none of this can be undone,
+    ``key`` must be the store's.
+
+    Returns ``erased_identities``: each id of an erased person, with the numbers of commands that lost their
+    body and of extract records that went.
+    """
+    store, source = open_store(spark, data_dir, store_dir), open_store(spark, data_dir)
+    _require_own_key(store, key)
+    actors = (source if "users" in source else store)["users"]
+    earlier = journal.settled(store, "delete_student").select("cmd_id", F.col("outcome").alias("earlier"))
+    orders = with_actor(parse(store["commands"], "delete_student"), actors).join(earlier, "cmd_id", "left")
+    orders = materialize(orders)
+    targets = materialize(persons.judge_erasures(copies.with_identities(store), orders))
+    effects = persons.erase(store, orders, targets)
+
+    ids = copies.erased_ids(store, effects.removed)
+    commands = materialize(traces.mentions_of(store["commands"], ids, "cmd_id"))
+    counted = traces.count_traces(ids, commands, [store[name] for name in copies.extracts(store)])
+    ordered = matching(counted, targets.where(F.col("outcome") == DELETED), "student_id")
+    lines = _unreported(store, "erased_identities", ordered.select(counted.columns), persons.KNOWN_ID)
+    effects = replace(effects, replaced={"erasure_targets": targets}, appended={"erased_identities": lines})
+    _commit_erasure(store, effects, ids, commands.where("has_details"))
+    report_leftovers(store)
+    return store["erased_identities"]
+
+
+def _require_own_key(store: Store, key: Key) -> None:
+    names = store["users"].select(key.decrypt("username_encrypted").alias("name"))
+    if names.dropna().isEmpty() and not names.isEmpty():
+        raise AccessDenied(f"this is not the key of {store.path}")
+
+
+def audit_erasure(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    """List the files that still hold details of erased students, and say whether the erasure is complete.
+
+    Returns ``erasure_leftovers``: each file's ``path``, its ``place`` and how often it ``mentions`` them.
+    Files that are ``superseded`` or former ``input`` are no longer read, and are for the retention process to
+    remove. An ``unfinished`` write cannot be searched; remove it when no job is running. What is in the
+    ``current_log`` needs a purge. ``erasure_status`` says ``complete`` once nothing is listed.
+
+    Without ``store_dir``, a ``data_dir`` that is a store is itself searched and published to.
+    """
+    is_store = open_store(spark, data_dir).publisher_of("student") is not None
+    return report_leftovers(open_store(spark, data_dir, store_dir or (data_dir if is_store else None)))
 
 
 @retrying
@@ -133,19 +207,24 @@ def merge_duplicate_students(
 ) -> DataFrame:
     """Merge each person's repeated registrations into the oldest, which takes their highest clearance.
 
-    Enrollments, grades, marks and accounts move along, and ``student_merges`` maps each removed id to its
-    survivor. Returns what happened to every record. Until the students change again, a rerun changes nothing.
+    Enrollments, grades, marks and accounts move along. ``student_merges`` maps each removed id to its
+    survivor, and ``student_identities`` lets a later erasure find it. Returns what happened to every record.
+    Until the students change again, a rerun changes nothing.
     """
     store, note = open_store(spark, data_dir, store_dir), "merged_students"
     if store.progress.get(note) != [max_holders, store.files("student").paths]:
         merged, report = identities.merge_students(store, key, max_holders)
-        gone = report.where("table_name = 'student' AND action = 'removed'")
+        report = store.stage("merged_records", report)
+        gone = store.read(report).where("table_name = 'student' AND action = 'removed'")
+        merges = gone.select(F.col("row_id").alias("student_id"), "survivor_id")
+        links = persons.after_merge(copies.with_identities(store)[persons.IDENTITIES], merges)
         if APPLIED_COMMANDS in store:
-            merged[APPLIED_COMMANDS] = traces.blank_entries(store[APPLIED_COMMANDS], {"student": gone})
-        students = store.stage("student", merged["student"])
+            forgotten = traces.forgetting_rows(store[APPLIED_COMMANDS], {"student": gone})
+            merged[APPLIED_COMMANDS] = rewrite(store, APPLIED_COMMANDS, [forgotten])
+        students = store.stage("student", merged["student"], layout=store.layout("student"))
         store.publish(
-            replaced=merged | {"student": students, "merged_records": report},
-            appended={"student_merges": gone.select(F.col("row_id").alias("student_id"), "survivor_id")},
+            replaced=merged | {"student": students, "merged_records": report, persons.IDENTITIES: links},
+            appended={"student_merges": merges},
             progress={note: [max_holders, students.paths]},
         )
     return store["merged_records"]

@@ -5,20 +5,26 @@ journal already holds. So a command takes effect once, however often it is deliv
 reads it. When a record is deleted, the entries about it stay but lose their fields.
 """
 
+from collections import ChainMap
 from collections.abc import Mapping
+from dataclasses import replace
+from functools import partial
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollvault.functions.crypto import Key
-from rollvault.jobs.copies import without_students
+from rollvault.jobs.copies import carried_through
 from rollvault.operators.joins import union_all
 from rollvault.plans.commands import APPLIED_COMMANDS, Effects, is_applied, with_actor
+from rollvault.plans.decisions import DECISION, ROLE_DECISIONS
 from rollvault.plans.parsing import FLAG_FIELDS, ID_FIELDS, TEXT_FIELDS, parse
-from rollvault.plans.traces import blank_entries
-from rollvault.sources.schemas import Field, Table, Tables
-from rollvault.sources.store import Store, TableFiles
+from rollvault.session import concurrently
+from rollvault.sources.folders import unique_name
+from rollvault.sources.rewriting import rewrite
+from rollvault.sources.schemas import RECORD_TABLES, Field, Table, Tables
+from rollvault.sources.store import ERASURE_MARKER, PUBLICATION_UPDATES, Store, TableFiles
 
 REFUSED_COMMANDS = "refused_commands"
 
@@ -87,21 +93,40 @@ def waiting(store: Store, *operations: str, key: Key | None = None) -> DataFrame
     return with_actor(parse(log, *operations, key=key), store["users"])
 
 
+def with_decisions(store: Store) -> Tables:
+    """The store's tables, among which those that hold role decisions are there even if they are empty."""
+    declared = {ROLE_DECISIONS: DECISION, APPLIED_COMMANDS: _APPLIED}
+    return ChainMap({name: store.or_empty(name, table.ddl) for name, table in declared.items()}, store)
+
+
 def commit(store: Store, effects: Effects, progress: Mapping[str, Any] | None = None) -> None:
     """Publish the changed tables and the outcomes of their commands together.
 
-    In the same step the journal forgets the removed rows, and published extracts lose the removed students.
+    Edits rewrite only the folders that they touch. In the same step the journal forgets the removed rows, and
+    published extracts lose the removed students.
     """
-    replaced, appended = dict(effects.replaced), dict(effects.appended)
-    appended[REFUSED_COMMANDS] = _REFUSED.conform(effects.outcomes.where(~is_applied()))
-    entries = _APPLIED.conform(effects.outcomes.where(is_applied()))
-    if effects.removed and APPLIED_COMMANDS in store:
-        replaced[APPLIED_COMMANDS] = blank_entries(store[APPLIED_COMMANDS], effects.removed).union(entries)
-    else:
-        appended[APPLIED_COMMANDS] = entries
-    if "student" in effects.removed:
-        replaced = without_students(store, effects.removed["student"].select("row_id")) | replaced
-    store.publish(replaced, appended, last_ids=effects.last_ids, progress=progress)
+    effects = carried_through(store, effects)
+    new_rows = {
+        **effects.appended,
+        REFUSED_COMMANDS: _REFUSED.conform(effects.outcomes.where(~is_applied())),
+        APPLIED_COMMANDS: _APPLIED.conform(effects.outcomes.where(is_applied())),
+    }
+    edited = [name for name in effects.edited if name in store]
+    writes = [partial(rewrite, store, name, effects.edited[name]) for name in edited]
+    writes += [partial(store.stage, *table) for table in new_rows.items()]
+    writes += [partial(store.stage, n, rows, layout=store.layout(n)) for n, rows in effects.replaced.items()]
+    written = iter(concurrently(store.spark, writes))
+    rewritten, appended, replaced = (dict(zip(of, written)) for of in (edited, new_rows, effects.replaced))
+
+    for name, files in rewritten.items():
+        # A record table is published even if it is unchanged, so that no other job may add to it meanwhile.
+        if name in RECORD_TABLES or files != store.files(name):
+            added = appended.pop(name).paths if name in appended else []
+            replaced[name] = replace(files, paths=files.paths + added)
+    if "grades" in rewritten and PUBLICATION_UPDATES in store:
+        replaced.setdefault(PUBLICATION_UPDATES, store.files(PUBLICATION_UPDATES))
+    marker = {} if effects.erased is None else {ERASURE_MARKER: unique_name()}
+    store.publish(replaced, appended, last_ids=effects.last_ids, progress={**(progress or {}), **marker})
 
 
 def receipts(store: Store, operation: str, **columns: Column | str) -> DataFrame:

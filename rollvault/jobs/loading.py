@@ -1,4 +1,4 @@
-"""Jobs that load, import, check, migrate and tidy tables."""
+"""Jobs that load, import, check, compare, migrate and tidy tables."""
 
 from collections.abc import Sequence
 from datetime import UTC, datetime
@@ -7,24 +7,29 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollvault.functions.crypto import ENVIRONMENT_KEY, Key
+from rollvault.functions.crypto import ENVIRONMENT_KEY, ENVIRONMENT_NEW_KEY, Key
+from rollvault.jobs.copies import with_identities
 from rollvault.operators.joins import union_all
-from rollvault.plans import imports, integrity, parsing, profiles
+from rollvault.plans import differences, imports, integrity, parsing, persons, profiles
 from rollvault.plans.commands import APPLIED_COMMANDS
 from rollvault.plans.integrity import LOADED, REFUSALS
 from rollvault.session import concurrently
+from rollvault.sources.folders import Folder
+from rollvault.sources.layout import Layout, ranged_folders
 from rollvault.sources.schemas import FOREIGN_KEYS, LOGS, RECORD_TABLES
-from rollvault.sources.store import SplitFiles, Store, TableFiles, open_store, retrying
+from rollvault.sources.store import PUBLICATION_UPDATES, SplitFiles, Store, TableFiles, open_store, retrying
 
 _REJECTED = "rejected"
 
 
+@retrying
 def load_record_store(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Load the nine record tables into a store that keeps every declared rule.
 
     Rows that break a rule, or whose parent did, go to ``<table>_quarantine`` with their outcome. Each table
-    is judged and written in one pass, and all become visible together. Returns the number of rows per table
-    and outcome. A store that has already taken in commands or imports can be loaded only from itself.
+    is judged and written in one pass, clustered by its lookup keys, and all become visible together. Returns
+    the number of rows per table and outcome. A store that has already taken in commands or imports can be
+    loaded only from itself, which also clusters the rows that were appended since.
     """
     source, store = open_store(spark, data_dir), open_store(spark, data_dir, store_dir)
     if source.publisher_of("student") != store.path:
@@ -33,7 +38,9 @@ def load_record_store(spark: SparkSession, data_dir: str, store_dir: str | None
     loaded: dict[str, DataFrame] = {}
 
     def load(name: str) -> SplitFiles:
-        return store.stage_split(name, integrity.admit_rows(name, source[name], loaded), "outcome")
+        rows = source[name]
+        judged = integrity.admit_rows(name, rows, loaded)
+        return store.stage_split(name, judged, "outcome", Layout.fitted(name, rows))
 
     for tier in integrity.load_order():
         written.update(zip(tier, concurrently(spark, [partial(load, name) for name in tier]), strict=True))
@@ -52,7 +59,7 @@ def load_record_store(spark: SparkSession, data_dir: str, store_dir: str | None
 def _refuse_to_undo_changes(store: Store) -> None:
     """Fresh tables would lack what the store has noted as done, and no later job would do it again."""
     done = [name for name in store if name == APPLIED_COMMANDS or name.startswith("import_")]
-    if any(store.publisher_of(name) == store.path for name in done) or "role_decisions" in store.progress:
+    if any(store.publisher_of(name) == store.path for name in done):
         raise ValueError(f"{store.path} holds changes that a load would undo; load into a new store")
 
 
@@ -80,7 +87,7 @@ def import_records(
         # A new store starts with all its record tables, empty.
         if missing := {name: TableFiles([], t.ddl) for name, t in RECORD_TABLES.items() if name not in store}:
             store.publish(missing)
-        records, last_id = imports.new_records(store, table, rows, key, store.last_id(table), now)
+        records, last_id = imports.new_records(store, table, rows, key, _last_used_id(store, table), now)
         store.publish(
             replaced={report: records.drop(*RECORD_TABLES[table].encrypted_columns)},
             appended={table: records.where(F.col("outcome") == LOADED)},
@@ -89,6 +96,18 @@ def import_records(
     return store[report]
 
 
+def _last_used_id(store: Store, table: str) -> int:
+    """An id that once was a student's is not given out again, or their erasure would strike someone else."""
+    kinds = {"student": persons.REGISTRATION, "users": persons.ACCOUNT}
+    if table not in kinds:
+        return store.last_id(table)
+    tables = with_identities(store)
+    known = tables[persons.IDENTITIES]
+    known = known.union(persons.ids_of(tables[persons.ERASED_STUDENTS], known.limit(0)))
+    retired = known.where(persons.of_kind(kinds[table])).agg(F.max("known_id")).first()[0]
+    return max(store.last_id(table), retired or 0)
+
+
 def check_row_rules(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """List every null in a required column, over-long text and value outside its list."""
     store = open_store(spark, data_dir, store_dir)
@@ -108,6 +127,47 @@ def check_foreign_keys(spark: SparkSession, data_dir: str, store_dir: str | None
     return union_all(integrity.missing_parents(store, key) for key in FOREIGN_KEYS)
 
 
+@retrying
+def diff_record_stores(
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    *,
+    new_dir: str,
+    key: Key = ENVIRONMENT_KEY,
+    new_key: Key = ENVIRONMENT_NEW_KEY,
+) -> DataFrame:
+    """Compare two copies of the records, such as a backup and the live store, and change neither.
+
+    The old copy in ``data_dir`` is under ``key`` and that in ``new_dir`` under ``new_key``, which may be the
+    same. A value that was only encrypted again is no difference, and folders that both copies share are not
+    compared. Returns ``record_differences``: the id of each added, removed or changed record, and the names
+    of its changed columns. ``record_difference_counts`` sums them up. Neither holds a value of any record.
+    """
+    store = open_store(spark, data_dir, store_dir)
+    if store.path in (Folder(spark, path).path for path in (data_dir, new_dir)):
+        raise ValueError("publish a comparison to a third store, so that neither copy changes")
+    old, new = open_store(spark, data_dir), open_store(spark, new_dir)
+    compared = {name: (_unshared(old, new, name), _unshared(new, old, name)) for name in RECORD_TABLES}
+    by_table = [differences.differing_records(name, *rows, key, new_key) for name, rows in compared.items()]
+    found = store.stage("record_differences", union_all(by_table))
+    counts = differences.change_counts(old, store.read(found))
+    store.publish({"record_differences": found, "record_difference_counts": counts})
+    return store["record_differences"]
+
+
+def _unshared(copy: Store, other: Store, name: str) -> DataFrame:
+    """Files never change, so a folder that both copies list has equal rows, unless updates lie over it."""
+
+    def updates(store: Store) -> list[str]:
+        overlaid = name == "grades" and PUBLICATION_UPDATES in store
+        return store.files(PUBLICATION_UPDATES).paths if overlaid else []
+
+    shared = set(other.files(name).paths if updates(copy) == updates(other) else [])
+    return copy.within(name, [path for path in copy.files(name).paths if path not in shared])
+
+
+@retrying
 def parse_commands(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Parse the command log into one ``parsed_<operation>`` table per operation and ``rejected_commands``.
 
@@ -136,6 +196,7 @@ def migrate_account_profiles(spark: SparkSession, data_dir: str, store_dir: str
     return migrated.select("user_id", "role", *profiles.CONTACT, "changed")
 
 
+@retrying
 def upgrade_account_files(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, *, generations: Sequence[str]
 ) -> DataFrame:
@@ -161,13 +222,14 @@ def compact_store(
 ) -> DataFrame:
     """Merge the small folders that appends leave behind, in tables that have more than ``max_folders``.
 
-    A table's first folder holds its bulk and is not rewritten, and jobs that are running are not disturbed.
-    Returns the merged tables and how many folders each had.
+    A table's key ranges, or else its first folder, hold its bulk and are not rewritten. Jobs that are running
+    are not disturbed. Returns the merged tables and how many folders each had.
     """
     store, folders = open_store(spark, data_dir, store_dir), []
     for name in store:
         files = store.files(name)
-        if files.base_path is None and len(files.paths) > max(max_folders, 2):
-            store.merge_folders(name, first=1)
+        bulk = len(ranged_folders(files.paths)) or 1
+        if files.base_path is None and len(files.paths) - bulk >= max(max_folders, 2):
+            store.merge_folders(name, first=bulk)
             folders.append((name, len(files.paths)))
     return spark.createDataFrame(folders, "table_name string, folders int")

@@ -11,7 +11,7 @@ from rollvault.models import classifier, failing_grades, role_decisions, unusual
 from rollvault.plans import usage
 from rollvault.session import concurrently
 from rollvault.sources.scratch import materialize
-from rollvault.sources.store import Store, TableFiles, open_store
+from rollvault.sources.store import Store, TableFiles, open_store, retrying
 
 
 def _predict(
@@ -47,6 +47,7 @@ def _predict(
     return scored
 
 
+@retrying
 def predict_failing_grades(
     spark: SparkSession,
     data_dir: str,
@@ -66,6 +67,7 @@ def predict_failing_grades(
     return scored.selectExpr("student_id", "course_id", "label AS failed", "chance AS risk")
 
 
+@retrying
 def predict_role_decisions(
     spark: SparkSession,
     data_dir: str,
@@ -84,6 +86,7 @@ def predict_role_decisions(
     return scored.selectExpr("request_id", "status", "chance AS approval_chance")
 
 
+@retrying
 def cluster_account_usage(
     spark: SparkSession,
     data_dir: str,
@@ -107,6 +110,7 @@ def cluster_account_usage(
     return assigned.select("user_id", "role", "calls", "cluster_id")
 
 
+@retrying
 def score_unusual_access(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, *, key: Key = ENVIRONMENT_KEY
 ) -> DataFrame:

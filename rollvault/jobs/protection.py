@@ -15,6 +15,7 @@ from rollvault.sources.schemas import ENCRYPTED_SUFFIX, RECORD_TABLES
 from rollvault.sources.store import TableFiles, open_store, retrying
 
 
+@retrying
 def encrypt_sign_in_log(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, *, key: Key = ENVIRONMENT_KEY
 ) -> DataFrame:
@@ -61,7 +62,10 @@ def rotate_encryption_key(
     if last.get("keys") != keys or _paths(written) != _paths(protected):
         # The files hold each value's outcome beside it, in a column that the published schemas leave out.
         rotated = {name: protection.reencrypt(store[name], key, new_key) for name in protected}
-        writes = [partial(store.stage, note, rows, store.new_path(name)) for name, rows in rotated.items()]
+        writes = [
+            partial(store.stage, note, rows, store.new_path(name), store.layout(name))
+            for name, rows in rotated.items()
+        ]
         written = dict(zip(rotated, concurrently(spark, writes), strict=True))
         tables = {
             name: replace(files, paths=written[name].paths, base_path=None)
@@ -84,6 +88,7 @@ def audit_ciphertexts(
     return protection.audit_ciphertexts(open_store(spark, data_dir, store_dir), key)
 
 
+@retrying
 def security_control_suite(
     spark: SparkSession,
     data_dir: str,

@@ -1,5 +1,9 @@
-"""Jobs that deliver governed reads: lists for one caller, and extracts for every account."""
+"""Jobs that deliver governed reads: lists for one caller, and extracts for every account.
 
+An extract that an erasure overtakes is not published, but made again from what the erasure left.
+"""
+
+from collections import ChainMap
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,8 +13,8 @@ from rollvault.functions.crypto import ENVIRONMENT_KEY, Key
 from rollvault.operators.joins import union_all
 from rollvault.plans import dossiers, extracts, reads
 from rollvault.plans.scopes import cleared_students
-from rollvault.policy import ADMIN, ANONYMOUS, STAFF, Principal
-from rollvault.sources.store import JsonRecords, open_store
+from rollvault.policy import ADMIN, ANONYMOUS, STAFF, STUDENT, Principal
+from rollvault.sources.store import JsonRecords, open_store, retrying
 
 
 def list_accounts(
@@ -56,8 +60,19 @@ def staff_attendance_view(
     student_id: int | None = None,
     course_id: int | None = None,
 ) -> DataFrame:
-    """Give the caller the marks within their scope and clearance, optionally of one student or course."""
-    return reads.attendance(open_store(spark, data_dir, store_dir), caller, student_id, course_id)
+    """Give the caller the marks within their scope and clearance, optionally of one student or course.
+
+    In a loaded store, such a read opens only the folders of that student's or course's key range.
+    """
+    store = open_store(spark, data_dir, store_dir)
+    student = caller.student_id if caller.role == STUDENT else student_id
+    wanted, narrowed = {"student_id": student, "course_id": course_id}, {}
+    if values := [F.lit(value).alias(name) for name, value in wanted.items() if value is not None]:
+        keys = spark.sql("VALUES (0)").select(values)
+        narrowed["attendance"] = store.matching("attendance", keys)
+        if "student_id" in keys.columns:
+            narrowed["student"] = store.matching("student", keys.select("student_id"))
+    return reads.attendance(ChainMap(narrowed, store), caller, student_id, course_id)
 
 
 def search_attendance(
@@ -109,6 +124,7 @@ def search_accounts(
     return reads.search_accounts(open_store(spark, data_dir, store_dir), caller, texts)
 
 
+@retrying
 def admin_dashboard(
     spark: SparkSession,
     data_dir: str,
@@ -137,6 +153,7 @@ def admin_dashboard(
     )
 
 
+@retrying
 def export_profiles_json(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, *, caller: Principal
 ) -> DataFrame:
@@ -147,6 +164,7 @@ def export_profiles_json(
     return store.save("profile_export", JsonRecords(profiles))
 
 
+@retrying
 def export_student_dossiers(
     spark: SparkSession,
     data_dir: str,
@@ -171,6 +189,7 @@ def unified_profiles(spark: SparkSession, data_dir: str, store_dir: str | None =
     return extracts.own_profiles(open_store(spark, data_dir, store_dir))
 
 
+@retrying
 def student_transcripts(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, *, key: Key = ENVIRONMENT_KEY
 ) -> DataFrame:
@@ -184,6 +203,7 @@ def student_transcripts(
     return store["transcripts"]
 
 
+@retrying
 def scoped_attendance_extracts(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Publish the marks that every TA and student account may see as ``attendance_extracts``.
 

@@ -5,9 +5,10 @@ from pyspark.sql import DataFrame, SparkSession
 from rollvault.functions.crypto import ENVIRONMENT_KEY, ENVIRONMENT_SECRET, Key, Secret
 from rollvault.plans import inference, releases, subtraction
 from rollvault.policy import INSTRUCTOR, MIN_GROUP_SIZE, STUDENT, USUAL_CLEARANCE
-from rollvault.sources.store import open_store
+from rollvault.sources.store import open_store, retrying
 
 
+@retrying
 def safe_course_averages(
     spark: SparkSession,
     data_dir: str,
@@ -81,6 +82,7 @@ def noisy_enrollment_counts(
     return releases.noisy_course_sizes(open_store(spark, data_dir, store_dir), secret, epsilon)
 
 
+@retrying
 def pseudonymous_attendance_extract(
     spark: SparkSession,
     data_dir: str,

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from rollvault.functions.crypto import ENVIRONMENT_KEY, Key
 from rollvault.plans import attendance, gradebook, profiles
 from rollvault.plans.commands import logged_commands
-from rollvault.sources.store import open_store
+from rollvault.sources.store import open_store, retrying
 
 
 def gradebook_reconciliation(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
@@ -38,6 +38,7 @@ def profile_change_history(spark: SparkSession, data_dir: str, store_dir: str |
     return profiles.change_history(store, logged_commands(store, "edit_student"))
 
 
+@retrying
 def daily_attendance_register(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Publish ``attendance_register``: one final status per student, course and day, with conflicts shown."""
     store = open_store(spark, data_dir, store_dir)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from rollvault.functions.crypto import ENVIRONMENT_KEY, Key
 from rollvault.jobs import journal
 from rollvault.operators.joins import last_per_key
-from rollvault.plans import extracts, grading, profiles, reads, releases, roles, rosters
+from rollvault.plans import decisions, extracts, grading, profiles, reads, releases, roles, rosters
 from rollvault.plans.commands import Effects, with_actor
 from rollvault.plans.parsing import OPERATIONS, parse
 from rollvault.plans.replay import GROWING_TABLES, replay
@@ -135,12 +135,41 @@ def _with_final_role(rows: DataFrame, store: Store) -> DataFrame:
 def decide_role_requests(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Apply approvals and denials to the request queue and the accounts, which change together.
 
+    The lowest valid command decides a request, also against what an earlier run or the stream has applied.
     Returns each command's outcome and, for a decision, the requester and their role after the run.
     """
     store = open_store(spark, data_dir, store_dir)
-    journal.commit(store, roles.decide_requests(store, journal.waiting(store, *roles.DECISIONS)))
-    decisions = journal.settled(store, *roles.DECISIONS).select("cmd_id", "outcome", "request_id", "user_id")
-    return _with_final_role(decisions, store)
+    commands = journal.waiting(store, *roles.DECISIONS)
+    journal.commit(store, decisions.settle(journal.with_decisions(store), commands, decisions.BATCH))
+    settled = journal.settled(store, *roles.DECISIONS).select("cmd_id", "outcome", "request_id", "user_id")
+    return _with_final_role(settled, store)
+
+
+@retrying
+def reconcile_role_decisions(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, *, final_up_to: int | None = None
+) -> DataFrame:
+    """Apply a batch of approvals and denials to a store that ``stream_role_decisions`` feeds as well.
+
+    Like the stream, and unlike :func:`decide_role_requests`, this judges actors by their roles before any
+    decision, so that no split or order of deliveries changes the result. Promotions up to the command
+    ``final_up_to`` do count. Returns the :func:`role_decision_report`.
+    """
+    store = open_store(spark, data_dir, store_dir)
+    tables = journal.with_decisions(store)
+    commands = parse(journal.unsettled(store, store["commands"], *roles.DECISIONS), *roles.DECISIONS)
+    commands = with_actor(commands, decisions.before_decisions(tables, final_up_to))
+    journal.commit(store, decisions.settle(tables, commands, decisions.BATCH))
+    return decisions.request_states(store)
+
+
+def role_decision_report(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Show where every role request stands after the decisions that batches and the stream have applied.
+
+    Returns its status, the deciding command, the requester's role, and whether one route has overturned what
+    the other had decided.
+    """
+    return decisions.request_states(journal.with_decisions(open_store(spark, data_dir, store_dir)))
 
 
 @retrying
@@ -152,12 +181,13 @@ def role_upgrade_workflow(spark: SparkSession, data_dir: str, store_dir: str | N
     """
     store = open_store(spark, data_dir, store_dir)
     submitted = roles.submit_requests(journal.waiting(store, "request_role"), store.last_id("role_requests"))
-    decided = roles.decide_requests(submitted.applied_to(store), journal.waiting(store, *roles.DECISIONS))
+    tables = submitted.applied_to(journal.with_decisions(store))
+    decided = decisions.settle(tables, journal.waiting(store, *roles.DECISIONS), decisions.BATCH)
     journal.commit(store, submitted.then(decided))
     store.save("pending_queue", reads.pending_requests(store, ANY_ADMIN))
     requests = store["role_requests"].select("request_id", "user_id", "requested_role", "status")
-    decisions = journal.applied(store, *roles.DECISIONS)
-    return _with_final_role(_with_last_command(requests, decisions, "decided_by_cmd_id"), store)
+    standing = journal.applied(store, *roles.DECISIONS)
+    return _with_final_role(_with_last_command(requests, standing, "decided_by_cmd_id"), store)
 
 
 @retrying

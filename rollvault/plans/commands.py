@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollvault.functions.checks import ACCEPTED
+from rollvault.operators.edits import Edit, after_edits
 from rollvault.operators.joins import last_per_key, lookup, union_all
 from rollvault.operators.ordering import Numbered, number_rows
 from rollvault.plans.parsing import FIELDS, fields_of, parse
@@ -33,7 +34,8 @@ ADDED_AT, REMOVED_AT = LIFETIME = ("added_at", "removed_at")
 class Effects:
     """The outcome of every command in a batch, and how the batch changes the tables.
 
-    ``removed`` has the ``row_id`` of every row that a replaced table has lost.
+    ``edited`` changes some of a table's stored rows, before any are appended. ``removed`` has the ``row_id``
+    of every row that a table has lost, and ``erased`` every id of the persons who are to leave no details.
     """
 
     outcomes: DataFrame
@@ -41,9 +43,13 @@ class Effects:
     replaced: Tables = field(default_factory=dict)
     last_ids: Mapping[str, int] = field(default_factory=dict)
     removed: Tables = field(default_factory=dict)
+    edited: Mapping[str, Sequence[Edit]] = field(default_factory=dict)
+    erased: DataFrame | None = None
 
     def applied_to(self, tables: Tables) -> Tables:
         """The tables as they are after the batch."""
+        edited = {name: after_edits(tables[name], edits) for name, edits in self.edited.items()}
+        tables = ChainMap(edited, tables)
         longer = {name: union_all([tables[name], rows]) for name, rows in self.appended.items()}
         return ChainMap(longer, dict(self.replaced), tables)
 
@@ -53,15 +59,22 @@ class Effects:
 
     def then(self, later: "Effects") -> "Effects":
         """Both batches as one. ``later`` saw the tables after this one and appends only to other tables."""
-        still_appended = {name: rows for name, rows in self.appended.items() if name not in later.replaced}
+
+        def as_edited(tables: Tables) -> Tables:
+            kept = tables.keys() - later.replaced.keys()
+            return {name: after_edits(tables[name], later.edited.get(name, [])) for name in kept}
+
+        replaced = {**as_edited(self.replaced), **later.replaced}
+        edited = {*self.edited, *later.edited} - replaced.keys()
         by_both = self.removed.keys() & later.removed.keys()
         removed = {name: self.removed[name].unionByName(later.removed[name]) for name in by_both}
         return Effects(
             union_all([self.outcomes, later.outcomes]),
-            {**still_appended, **later.appended},
-            {**self.replaced, **later.replaced},
+            {**as_edited(self.appended), **later.appended},
+            replaced,
             {**self.last_ids, **later.last_ids},
             {**self.removed, **later.removed, **removed},
+            {name: [*self.edited.get(name, []), *later.edited.get(name, [])] for name in edited},
         )
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollvault.functions.checks import all_of, first_failure
+from rollvault.operators.edits import Edit
 from rollvault.operators.joins import matching, union_all
 from rollvault.plans.commands import DELETED, Effects, admission, commands_of
 from rollvault.sources.schemas import FOREIGN_KEYS, RECORD_TABLES, ForeignKey, Tables
@@ -20,6 +21,8 @@ DELETIONS = {
     "delete_instructor": "instructor",
 }
 
+BLOCKED, NOT_FOUND = "blocked", "not_found"
+
 _COUNT_NAMES = {
     "enrollment": "enrollments_removed",
     "ta_course": "assignments_removed",
@@ -67,15 +70,19 @@ def delete_records(tables: Tables, commands: DataFrame, operation: str) -> Delet
     outcome = first_failure(requirements, otherwise=F.col("verdict"))
     outcomes = requests.join(verdicts, id_column, "left").withColumn("outcome", outcome)
 
-    deleted = targets.where(F.col("outcome") == DELETED).select("row_id")
-    cascades = {key.child: key.column for key in FOREIGN_KEYS if key.parent == table and key.cascades}
-    removed, remaining = {}, {}
-    for name, column in ({table: id_column} | cascades).items():
-        rows, gone = tables[name], deleted.toDF(column)
-        remaining[name] = rows.join(gone, column, "left_anti")
-        ids = rows.join(gone, column, "left_semi").select(RECORD_TABLES[name].id_column, column)
-        removed[name] = ids.toDF("row_id", "target_id")
-    return Deletion(targets, Effects(outcomes, replaced=remaining, removed=removed))
+    edited, removed = cascade(tables, table, targets.where(F.col("outcome") == DELETED).select("row_id"))
+    return Deletion(targets, Effects(outcomes, edited=edited, removed=removed))
+
+
+def cascade(tables: Tables, table: str, deleted: DataFrame) -> tuple[dict[str, list[Edit]], Tables]:
+    """The edits that take stored ids out of ``table`` and the tables below it, and the rows that go."""
+    edited = {table: [Edit(deleted.toDF(RECORD_TABLES[table].id_column))]}
+    removed = {table: deleted.toDF("row_id").withColumn("target_id", F.col("row_id"))}
+    for key in (key for key in FOREIGN_KEYS if key.parent == table and key.cascades):
+        edit = Edit(deleted.toDF(key.column))
+        ids = edit.touched(tables[key.child]).select(RECORD_TABLES[key.child].id_column, key.column)
+        edited[key.child], removed[key.child] = [edit], ids.toDF("row_id", "target_id")
+    return edited, removed
 
 
 def offboard(tables: Tables, commands: DataFrame) -> Effects:
@@ -113,5 +120,5 @@ def _judge_targets(tables: Tables, table: str, named: DataFrame) -> DataFrame:
     )
     stored = F.bool_or("stored")
     blocking_rows = F.when(stored, F.count_if("blocks")).otherwise(0)
-    outcome = first_failure({"not_found": stored, "blocked": blocking_rows == 0}, DELETED)
+    outcome = first_failure({NOT_FOUND: stored, BLOCKED: blocking_rows == 0}, DELETED)
     return evidence.groupBy("row_id").agg(outcome.alias("outcome"), blocking_rows.alias("blocking_rows"))

@@ -20,7 +20,6 @@ from rollvault.plans.commands import (
 )
 from rollvault.policy import APPROVED, DENIED, MIN_REASON_LENGTH, PENDING, ROLES, STUDENT, UPGRADES
 from rollvault.sources.schemas import REASON_WIDTH, Tables
-from rollvault.sources.scratch import materialize
 
 DECISIONS = ("approve_request", "deny_request")
 STATUS_BY_OUTCOME = {APPROVAL: APPROVED, DENIAL: DENIED}
@@ -94,11 +93,6 @@ def apply_decisions(tables: Tables, outcomes: DataFrame) -> Effects:
     )
 
 
-def decide_requests(tables: Tables, commands: DataFrame) -> Effects:
-    """Check and apply approvals and denials."""
-    return apply_decisions(tables, materialize(judge_decisions(tables, commands)))
-
-
 def triage_queue(tables: Tables) -> DataFrame:
     """Give each pending request a ``verdict``, and count the account's earlier denials."""
     status, wanted, held = F.col("status"), F.col("requested_role"), F.col("role")

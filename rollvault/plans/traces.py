@@ -1,14 +1,25 @@
 """What a deleted record leaves behind outside its own table, and how that is cleared."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollvault.functions.checks import translate
+from rollvault.operators.edits import Edit
 from rollvault.operators.joins import flag_matches, matching, union_all
 from rollvault.plans.erasure import labelled_ids
 from rollvault.plans.parsing import FIELDS
-from rollvault.sources.schemas import RECORD_TABLES, Tables
+from rollvault.plans.persons import ACCOUNT, KNOWN_ID, REGISTRATION, of_kind
+from rollvault.sources.schemas import RECORD_TABLES, Field, Table, Tables
+from rollvault.sources.scratch import materialize
 
+# The columns by which a row of any table tells whose details it holds.
+TELLTALES = Table(
+    "student_id",
+    Field("actor_user_id", "bigint"),
+    Field("operation", "string"),
+    Field("body", "string"),
+    Field("full_name", "string"),
+)
 # The tables that hold a student's own rows.
 STUDENT_TABLES = ("student", "enrollment", "grades", "attendance")
 # The extracts whose rows count as traces: the name that a trace gives each, and its table.
@@ -25,8 +36,18 @@ _WRITTEN_TABLES = {
     "enroll_student": "enrollment",
 }
 _DETAILS = ("record_id", "grade_value_encrypted", *FIELDS)
-# A student's id as even a damaged body may hold it.
-_NAMED_STUDENT = r'student_id[\p{IsWhite_Space}":\[]*([0-9]+)'
+_WRITTEN_ROW = ["_table", "_row"]
+# A student's id as even a damaged body may hold it: a whole run of digits, without leading zeros.
+_NAMED_STUDENT = r'student_id[\p{IsWhite_Space}":\[]*(0|[1-9][0-9]*+)(?![0-9])'
+
+
+def _with_written_row(entries: DataFrame) -> DataFrame:
+    table = F.coalesce(translate("operation", _WRITTEN_TABLES), "table_name")
+    return entries.withColumns({"_table": table, "_row": F.coalesce("record_id", "grade_id", "request_id")})
+
+
+def _details_in(entries: DataFrame) -> list[str]:
+    return [name for name in _DETAILS if name in entries.columns]
 
 
 def blank_entries(entries: DataFrame, removed: Tables) -> DataFrame:
@@ -34,41 +55,76 @@ def blank_entries(entries: DataFrame, removed: Tables) -> DataFrame:
 
     That erases what they said about the row, and keeps them from counting for a new row that gets its id.
     """
-    written = F.coalesce(translate("operation", _WRITTEN_TABLES), "table_name")
-    row_id, target = F.coalesce("record_id", "grade_id", "request_id"), ["_table", "_row"]
-    targeted = entries.withColumns({"_table": written, "_row": row_id})
-    flagged = flag_matches(targeted, labelled_ids(removed).toDF(*target), target, "_gone")
-    kept = {name: F.when(~F.col("_gone"), F.col(name)) for name in _DETAILS if name in entries.columns}
+    gone = labelled_ids(removed).toDF(*_WRITTEN_ROW)
+    flagged = flag_matches(_with_written_row(entries), gone, _WRITTEN_ROW, "_gone")
+    kept = {name: F.when(~F.col("_gone"), F.col(name)) for name in _details_in(entries)}
     return flagged.withColumns(kept).select(entries.columns)
 
 
-def find_traces(tables: Tables, students: DataFrame) -> DataFrame:
-    """``student_id``, ``place`` and ``row_id`` of the records, extract rows and commands of ``students``."""
-    ids = {name: tables[name].select("student_id", RECORD_TABLES[name].id_column) for name in STUDENT_TABLES}
-    ids |= {place: tables[name].select("student_id", "grade_id") for place, name in EXTRACTS.items()}
-    ids["commands"] = _commands_about_students(tables)
-    mentions = union_all(
-        rows.toDF("student_id", "row_id").select("student_id", F.lit(place).alias("place"), "row_id")
-        for place, rows in ids.items()
-    )
-    return matching(mentions, students, "student_id").distinct()
-
-
-def _commands_about_students(tables: Tables) -> DataFrame:
-    """Own-profile edits by a linked account, and bodies that name a student, but for the order to delete."""
-    log, operation = tables["commands"], F.col("operation")
-    linked = tables["users"].select(F.col("user_id").alias("actor_user_id"), "student_id")
-    own_edits = log.where(operation == "edit_own_profile").join(linked, "actor_user_id")
-    naming = (
-        log.where(~operation.eqNullSafe("delete_student"))
-        .select("cmd_id", F.explode(F.regexp_extract_all("body", F.lit(_NAMED_STUDENT))).alias("digits"))
-        .withColumn("student_id", F.col("digits").try_cast("bigint"))
-        .where(F.col("student_id").cast("string") == F.col("digits"))
+def forgetting_rows(entries: DataFrame, removed: Tables) -> Edit:
+    """The edit that does to a stored journal what :func:`blank_entries` does."""
+    about = matching(_with_written_row(entries), labelled_ids(removed).toDF(*_WRITTEN_ROW), _WRITTEN_ROW)
+    return Edit.clearing(materialize(about.select("cmd_id")), _details_in(entries))
+
+
+def forgetting_persons(entries: DataFrame, ids: DataFrame) -> Edit:
+    """The edit that clears what a journal says about persons, whichever row it was written to."""
+    return Edit.clearing(commands_with_details(entries, ids), _details_in(entries))
+
+
+def mentions_of(rows: DataFrame, ids: DataFrame, *columns: str) -> DataFrame:
+    """One row for each time that a row speaks of one of ``ids``: that link, and the row's ``columns``.
+
+    A row speaks of the registration in its ``student_id`` and of all that its body names, unless it is the
+    order to delete them. An edit of an own profile speaks of its account, and ``has_details`` until it is
+    cleared. Any of the :data:`TELLTALES` may be missing.
+    """
+
+    def mention(kind: str, known_id: Column) -> Column:
+        return F.struct(F.lit(kind).alias("id_kind"), known_id.try_cast("bigint").alias("known_id"))
+
+    operation = F.col("operation")
+    editor = F.when(operation == "edit_own_profile", F.col("actor_user_id"))
+    own = F.array(mention(REGISTRATION, F.col("student_id")), mention(ACCOUNT, editor))
+    digits = F.regexp_extract_all(F.coalesce("body", F.lit("")), F.lit(_NAMED_STUDENT))
+    named = F.transform(digits, lambda spelled: mention(REGISTRATION, spelled))
+    has_text = F.coalesce("body", "full_name").isNotNull().alias("has_details")
+    mentions = (
+        TELLTALES.conform(rows, *columns)
+        .where(~operation.eqNullSafe("delete_student"))
+        .select(*columns, has_text, F.inline(F.concat(own, named)))
+        .join(ids, KNOWN_ID)
     )
-    return union_all([own_edits, naming]).select("student_id", "cmd_id")
+    return mentions.withColumn("has_details", F.col("has_details") | of_kind(REGISTRATION))
+
+
+def commands_with_details(commands: DataFrame, ids: DataFrame) -> DataFrame:
+    """The ``cmd_id`` of the logged, parsed or applied commands that still say something about ``ids``."""
+    return materialize(mentions_of(commands, ids, "cmd_id").where("has_details").select("cmd_id").distinct())
+
+
+def rows_of(rows: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows whose ``student_id`` is a registration among ``ids``. It becomes their ``known_id``."""
+    return rows.withColumnRenamed("student_id", "known_id").join(ids.where(of_kind(REGISTRATION)), "known_id")
+
+
+def find_traces(tables: Tables, ids: DataFrame) -> DataFrame:
+    """``student_id``, ``place`` and ``row_id`` of the records, extract rows and commands of persons."""
+    own = {name: tables[name].select("student_id", RECORD_TABLES[name].id_column) for name in STUDENT_TABLES}
+    own |= {place: tables[name].select("student_id", "grade_id") for place, name in EXTRACTS.items()}
+    found = {place: rows_of(rows.toDF("student_id", "row_id"), ids) for place, rows in own.items()}
+    found["commands"] = mentions_of(tables["commands"].withColumnRenamed("cmd_id", "row_id"), ids, "row_id")
+    placed = (rows.select("student_id", F.lit(name).alias("place"), "row_id") for name, rows in found.items())
+    return union_all(placed).distinct()
 
 
-def blank_bodies(log: DataFrame, commands: DataFrame) -> DataFrame:
-    """The log, in which ``commands`` have lost their bodies."""
-    flagged = flag_matches(log, commands, "cmd_id", "_gone")
-    return flagged.withColumn("body", F.when(~F.col("_gone"), F.col("body"))).select(log.columns)
+def count_traces(ids: DataFrame, commands: DataFrame, extracts: list[DataFrame]) -> DataFrame:
+    """For each of ``ids``, how many distinct ``commands`` mention it and how many extract rows are its."""
+    counts, one = ["commands_cleared", "records_removed"], F.lit(1)
+    tallies = [
+        ids.withColumns(dict.fromkeys(counts, F.lit(0))),
+        commands.select(*ids.columns, "cmd_id").distinct().withColumn("commands_cleared", one),
+        *(rows_of(rows.select("student_id"), ids).withColumn("records_removed", one) for rows in extracts),
+    ]
+    by_id = union_all(tallies).groupBy(*KNOWN_ID, "student_id")
+    return by_id.agg(*(F.sum(name).alias(name) for name in counts))

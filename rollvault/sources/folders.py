@@ -2,8 +2,10 @@
 
 import tempfile
 import uuid
+from itertools import accumulate
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, SparkSession
+from pyspark.sql import functions as F
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 _TEXT_FILE = "content"
@@ -22,6 +24,10 @@ class Folder:
     def _child(self, name: str):
         return self._hadoop_path(self._location, name)
 
+    def exists(self) -> bool:
+        """Whether anything lies at this path."""
+        return self._files.exists(self._location)
+
     def holds(self, name: str) -> bool:
         """Whether the folder has an entry of this name."""
         return self._files.exists(self._child(name))
@@ -30,6 +36,17 @@ class Folder:
         """Whether any entry matches a glob pattern."""
         return bool(self._files.globStatus(self._child(pattern)))
 
+    def find(self, pattern: str) -> list[str]:
+        """The paths of the entries that match a glob pattern."""
+        return [entry.getPath().toString() for entry in self._files.globStatus(self._child(pattern)) or []]
+
+    def leaves(self, pattern: str) -> list[str]:
+        """Like :meth:`find`, but with a partitioned folder replaced by its deepest partitions."""
+        found = self.find(pattern)
+        deeper = self.leaves(f"{pattern}/*=*") if found else []
+        partitioned = set().union(*map(enclosing, deeper))
+        return [path for path in found if path not in partitioned] + deeper
+
     def size(self) -> int:
         """The bytes of all files in and below the folder."""
         return self._files.getContentSummary(self._location).getLength()
@@ -81,6 +98,16 @@ class TemporaryFolder:
         self._files.cancelDeleteOnExit(self._location)
 
 
+def enclosing(path: str) -> set[str]:
+    """A path and all the folders above it."""
+    return set(accumulate(path.split("/"), "{}/{}".format))
+
+
+def source_file(uri: Column) -> Column:
+    """A scan's ``_metadata.file_path``, which is an escaped URI, spelled like the path of a folder."""
+    return F.regexp_replace(F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B"))), "^([^:/]+):///", "$1:/")
+
+
 def unique_name() -> str:
     """A name that no other run uses."""
     return uuid.uuid4().hex

@@ -17,21 +17,27 @@ from typing import Any, ParamSpec, TypeVar
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollvault.operators.joins import last_per_key, overwrite
+from rollvault.operators.joins import last_per_key, matching, overwrite
 from rollvault.session import JOB_SETTINGS, apply_defaults, concurrently
 from rollvault.sources.folders import Folder, shared_folder, unique_name
+from rollvault.sources.layout import RANGE_COLUMNS, Layout, folders_for, ranged_folders
 from rollvault.sources.schemas import LOGS, RECORD_TABLES, TABLES
 
 # By default Spark leaves null fields out of JSON and cuts times to milliseconds.
 _JSON_OPTIONS = {"ignoreNullFields": "false", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
 # Changes to the publication state that are laid over the grades when these are read, the highest ``cmd_id``
-# of a grade winning. Whatever replaces the grades has thereby taken them in, and clears them.
+# of a grade winning. Whatever replaces the grades and not this table has taken them in, and clears them.
 PUBLICATION_UPDATES = "publication_updates"
 _RECORDS = (*RECORD_TABLES, PUBLICATION_UPDATES)
 
+# A note that gets a new value with every erasure. What was computed before one is not published after it.
+ERASURE_MARKER = "erasure_marker"
+
 # A stream merges a table's small folders once the table has more than this many.
 MAX_PARTS = 16
+# Up to this many keys of a lookup are handed to the scan, which skips row groups and pages by them.
+MAX_LISTED_KEYS = 256
 _ATTEMPTS = 20
 
 P, T = ParamSpec("P"), TypeVar("T")
@@ -88,18 +94,14 @@ class SplitFiles:
     column: str
     schema: str
 
-    def _paths(self, values: Sequence[str]) -> list[str]:
-        names = [f"{self.column}={value}" for value in values]
-        return [f"{self.folder.path}/{name}" for name in names if self.folder.holds(name)]
-
     def part(self, value: str) -> TableFiles:
         """The rows with one value, without the column."""
-        return TableFiles(self._paths([value]), self.schema)
+        return TableFiles(self.folder.leaves(f"{self.column}={value}"), self.schema)
 
     def parts(self, values: Sequence[str]) -> TableFiles:
         """The rows with any of several values, with the column last."""
-        schema = f"{self.schema}, `{self.column}` string"
-        return TableFiles(self._paths(values), schema, base_path=self.folder.path)
+        paths = [path for value in values for path in self.folder.find(f"{self.column}={value}")]
+        return TableFiles(paths, f"{self.schema}, `{self.column}` string", base_path=self.folder.path)
 
 
 @dataclass(frozen=True)
@@ -107,12 +109,12 @@ class _Version:
     number: int = 0
     tables: dict[str, TableFiles] = field(default_factory=dict)
     progress: dict[str, Any] = field(default_factory=dict)
-    appended: dict[str, list[str]] = field(default_factory=dict)
 
     @classmethod
     def load(cls, folder: Folder, number: int) -> "_Version":
         stored = json.loads(folder.read_text(_entry_name(number)))
-        return cls(**stored | {"tables": {name: TableFiles(**own) for name, own in stored["tables"].items()}})
+        tables = {name: TableFiles(**own) for name, own in stored["tables"].items()}
+        return cls(number, tables, stored["progress"])
 
     def latest_in(self, folder: Folder) -> "_Version":
         """Versions are numbered without gaps, so a few probes beyond this one find the last."""
@@ -157,15 +159,10 @@ class Store(Mapping[str, DataFrame]):
         self.refresh()
 
     def __getitem__(self, name: str) -> DataFrame:
-        self._consulted.add(name)
-        rows = self.read(self.files(name))
-        if name == "grades" and self._paths(PUBLICATION_UPDATES):
-            updates = last_per_key(self[PUBLICATION_UPDATES], "grade_id", "cmd_id")
-            return overwrite(rows, updates, "grade_id", ["is_published", "published_date"])
-        if name in LOGS and name in self._listed() and self._input.holds(f"{name}.parquet"):
+        rows = self.within(name, self.files(name).paths)
+        if name in LOGS and name in self._listed():
             # A published log has the last word on its own entries, but more keep arriving in the input.
-            delivered = self.read(self._input_files(name))
-            return rows.unionByName(delivered.join(rows, TABLES[name].id_column, "left_anti"))
+            return rows.unionByName(self.new_entries(name))
         return rows
 
     def __contains__(self, name: object) -> bool:
@@ -208,21 +205,56 @@ class Store(Mapping[str, DataFrame]):
             return self.path
         return self._input.path if name in self._inherited.tables else None
 
-    def appended_since(self, version: int) -> dict[str, list[str]]:
-        """The folders that were appended to each table after ``version``, as they were before any merge."""
-        appended: dict[str, list[str]] = {}
-        for number in range(version + 1, self.version + 1):
-            for name, paths in _Version.load(self._versions, number).appended.items():
-                appended.setdefault(name, []).extend(paths)
-        return appended
+    def input_paths(self) -> list[str]:
+        """The plain tables in the input, whether or not the store still reads them."""
+        return [self._input_files(name).paths[0] for name in TABLES if self._input.holds(f"{name}.parquet")]
+
+    def layout(self, name: str) -> Layout:
+        """The key ranges into which a table is cut; none unless it is a large, loaded record table."""
+        return Layout.of(name, self._paths(name) if name in RECORD_TABLES else [])
+
+    def naming_students(self) -> list[str]:
+        """The published tables that have a ``student_id``."""
+        return [name for name, files in self._listed().items() if "`student_id`" in files.schema]
 
     def read(self, files: TableFiles) -> DataFrame:
         """Read files with their recorded schema. Columns that a file lacks are null."""
         reader = self.spark.read.format(files.file_format).schema(files.schema)
         if files.base_path:
-            reader = reader.option("basePath", files.base_path)
+            return reader.load(files.paths, basePath=files.base_path).drop(*RANGE_COLUMNS.values())
         return reader.load(files.paths)
 
+    def or_empty(self, name: str, schema: str) -> DataFrame:
+        """A table that may not exist yet. The optimizer then drops the joins with it."""
+        return self[name] if name in self else self.read(TableFiles([], schema)).limit(0)
+
+    def new_entries(self, log: str) -> DataFrame:
+        """The entries of a log in the input that the store has not published."""
+        if not self._input.holds(f"{log}.parquet"):
+            return self.read(self.files(log)).limit(0)
+        delivered = self.read(self._input_files(log))
+        if log not in self._listed():
+            return delivered
+        return delivered.join(self.read(self.files(log)), TABLES[log].id_column, "left_anti")
+
+    def within(self, name: str, paths: Sequence[str]) -> DataFrame:
+        """The current rows in some of a table's folders."""
+        self._consulted.add(name)
+        rows = self.read(replace(self.files(name), paths=list(paths)))
+        if name == "grades" and self._paths(PUBLICATION_UPDATES):
+            updates = last_per_key(self[PUBLICATION_UPDATES], "grade_id", "cmd_id")
+            return overwrite(rows, updates, "grade_id", ["is_published", "published_date"])
+        return rows
+
+    def matching(self, name: str, keys: DataFrame) -> DataFrame:
+        """The rows that equal one of ``keys`` in all of its columns. Only folders that can are opened."""
+        rows = self.within(name, folders_for(name, self.files(name).paths, keys))
+        listed = keys.dropna().take(MAX_LISTED_KEYS + 1)
+        if len(listed) <= MAX_LISTED_KEYS:
+            for column in keys.columns:
+                rows = rows.where(F.col(column).isin({key[column] for key in listed}))
+        return matching(rows, keys, keys.columns).select(rows.columns)
+
     def last_id(self, name: str) -> int:
         """The id after which new rows continue: the last one noted, else the table's largest, else 0."""
         noted = self.files(name).last_id
@@ -234,7 +266,9 @@ class Store(Mapping[str, DataFrame]):
         """A place in the store that nothing has been written to."""
         return f"{self.path}/{name}/{unique_name()}"
 
-    def stage(self, name: str, content: Content, path: str | None = None) -> TableFiles:
+    def stage(
+        self, name: str, content: Content, path: str | None = None, layout: Layout | None = None
+    ) -> TableFiles:
         """Write rows that no reader sees until they are published. Declared tables keep their schema."""
         if isinstance(content, TableFiles):
             return content
@@ -243,58 +277,75 @@ class Store(Mapping[str, DataFrame]):
             content.rows.write.options(**_JSON_OPTIONS).json(path)
             return TableFiles([path], _ddl(content.rows), "json")
         rows = TABLES[name].conform(content) if name in TABLES else content
+        if layout and layout.cuts:
+            layout.write(rows, path)
+            return TableFiles(Folder(self.spark, path).leaves("*=*"), _ddl(rows))
         rows.write.parquet(path)
         return TableFiles([path], _ddl(rows))
 
-    def stage_split(self, name: str, rows: DataFrame, column: str) -> SplitFiles:
+    def stage_split(
+        self, name: str, rows: DataFrame, column: str, layout: Layout | None = None
+    ) -> SplitFiles:
         """Like :meth:`stage`, but in one pass sort the rows into a folder for each value of ``column``."""
         path = self.new_path(name)
-        rows.write.partitionBy(column).parquet(path)
+        if layout:
+            layout.write(rows, path, column)
+        else:
+            rows.write.partitionBy(column).parquet(path)
         return SplitFiles(Folder(self.spark, path), column, _ddl(rows.drop(column)))
 
     def publish(
         self,
         replaced: Mapping[str, Content] | None = None,
-        appended: Mapping[str, DataFrame] | None = None,
+        appended: Mapping[str, Content] | None = None,
         *,
         last_ids: Mapping[str, int] | None = None,
         progress: Mapping[str, Any] | None = None,
     ) -> None:
         """Write all given tables, then make them visible in one step.
 
-        Other jobs may publish meanwhile, unless they change what this one relied on. That raises
-        :class:`PublishConflict`.
+        Other jobs may publish meanwhile, unless they change what this one relied on or erase a student. That
+        raises :class:`PublishConflict`. A replaced table keeps its layout. One that is replaced by its own
+        files does not change, but is relied on.
         """
-        replaced, appended, last_ids = replaced or {}, appended or {}, last_ids or {}
-        contents = {**replaced, **appended}
-        written = concurrently(self.spark, [partial(self.stage, *table) for table in contents.items()])
-        stamp = unique_name()
-        staged = {
-            name: replace(files, last_id=last_ids.get(name, files.last_id), generation=stamp, revision=stamp)
-            for name, files in zip(contents, written, strict=True)
-        }
-        new_folders = {name: staged[name].paths for name in appended}
-        relied_on = self._relied_on(replaced, appended, last_ids)
-        while not self._add_version(self._changed_by(staged, appended), progress or {}, new_folders):
+        replaced, appended, last_ids, notes = replaced or {}, appended or {}, last_ids or {}, progress or {}
+        writes = {name: partial(self.stage, name, rows) for name, rows in {**replaced, **appended}.items()}
+        writes |= {name: partial(writes[name], layout=self.layout(name)) for name in replaced}
+        staged, stamp = dict(zip(writes, concurrently(self.spark, writes.values()))), unique_name()
+        for name, files in staged.items():
+            if name not in self or files != self.files(name):
+                last_id = last_ids.get(name, files.last_id)
+                staged[name] = replace(files, last_id=last_id, generation=stamp, revision=stamp)
+
+        state = partial(self._relied_on, replaced, appended, last_ids, ERASURE_MARKER in notes)
+        relied_on = state()
+        while self._input_was_erased() or not self._add_version(self._changed_by(staged, appended), notes):
             self.refresh()
-            now = self._relied_on(replaced, appended, last_ids)
-            if changed := [name for name, state in relied_on.items() if now[name] != state]:
+            if changed := [name for name, now in state().items() if relied_on.get(name) != now]:
                 raise PublishConflict(f"another job changed {', '.join(changed)} in {self.path}")
 
-    def _relied_on(self, replaced: Mapping, appended: Mapping, numbered: Mapping) -> dict[str, str]:
-        """The state of each table that a publication must still find.
+    def _input_was_erased(self) -> bool:
+        latest = self._inherited.latest_in(self._input_versions)
+        return latest.progress.get(ERASURE_MARKER) != self._inherited.progress.get(ERASURE_MARKER)
+
+    def _relied_on(self, replaced: Mapping, appended: Mapping, numbered: Mapping, erases: bool) -> dict:
+        """The last erasure, and the state of each table, that a publication must still find.
 
         No table that it replaces or gives out ids in may have changed. If it changes records, the record
         tables that it consulted may not have lost or altered a row. If it replaces records they may not have
-        gained one either, which could depend on a row that is now to go.
+        gained one either, which could depend on a row that is now to go. If it erases students, no table that
+        names any may have changed or appeared.
         """
         consulted = [name for name in _RECORDS if name in self._consulted]
         unchanged = [*replaced, *numbered, *[PUBLICATION_UPDATES] * ("grades" in replaced)]
         unchanged += consulted if replaced.keys() & set(_RECORDS) else []
+        unchanged += self.naming_students() if erases else []
         only_grown = consulted if appended.keys() & set(_RECORDS) else []
         listed, untouched = self._listed(), TableFiles([], "")
-        return {name: listed.get(name, untouched).generation for name in only_grown} | {
-            name: listed.get(name, untouched).revision for name in unchanged
+        return {
+            ERASURE_MARKER: [own.progress.get(ERASURE_MARKER) for own in (self._inherited, self._version)],
+            **{name: listed.get(name, untouched).generation for name in only_grown},
+            **{name: listed.get(name, untouched).revision for name in unchanged},
         }
 
     def _changed_by(self, staged: Mapping[str, TableFiles], appended: Mapping) -> dict[str, TableFiles]:
@@ -303,19 +354,17 @@ class Store(Mapping[str, DataFrame]):
             kept, added = self.files(name), staged[name]
             changed[name] = replace(added, paths=kept.paths + added.paths, generation=kept.generation)
         if "grades" in staged.keys() - appended.keys() and self._paths(PUBLICATION_UPDATES):
-            changed[PUBLICATION_UPDATES] = replace(self.files(PUBLICATION_UPDATES), paths=[])
+            changed.setdefault(PUBLICATION_UPDATES, replace(self.files(PUBLICATION_UPDATES), paths=[]))
         return changed
 
     def _paths(self, name: str) -> list[str]:
         return self.files(name).paths if name in self else []
 
-    def _add_version(
-        self, changed: dict[str, TableFiles], progress: Mapping[str, Any], new_folders: dict[str, list[str]]
-    ) -> bool:
+    def _add_version(self, changed: dict[str, TableFiles], progress: Mapping[str, Any]) -> bool:
         tables = self._version.tables
         if changed.keys() & set(_RECORDS):
             tables = {name: self.files(name) for name in RECORD_TABLES if name in self} | self._listed()
-        version = _Version(self.version + 1, tables | changed, {**self.progress, **progress}, new_folders)
+        version = _Version(self.version + 1, tables | changed, {**self.progress, **progress})
         if not version.add_to(self._versions):
             return False
         self._version = version
@@ -325,13 +374,14 @@ class Store(Mapping[str, DataFrame]):
         """From which folder on a table is worth merging, if it has too many.
 
         An older folder is included only if the newer ones together rival it in size. So a row is rewritten a
-        logarithmic number of times, and the bulk of a large table almost never.
+        logarithmic number of times, and the bulk of a large table almost never. Key ranges stay apart.
         """
         paths = self.files(name).paths
-        if len(paths) <= MAX_PARTS:
+        ranged = len(ranged_folders(paths))
+        if len(paths) - ranged <= MAX_PARTS:
             return None
         first, newer = len(paths) - 1, Folder(self.spark, paths[-1]).size()
-        while first and (older := Folder(self.spark, paths[first - 1]).size()) <= 2 * newer:
+        while first > ranged and (older := Folder(self.spark, paths[first - 1]).size()) <= 2 * newer:
             first, newer = first - 1, newer + older
         return first if first < len(paths) - 1 else None
 
@@ -346,7 +396,7 @@ class Store(Mapping[str, DataFrame]):
         new = self.stage(name, combine(self.read(replace(self.files(name), paths=old)))).paths
         while (files := self.files(name)).paths[first : first + len(old)] == old:
             paths = files.paths[:first] + new + files.paths[first + len(old) :]
-            if self._add_version({name: replace(files, paths=paths)}, {}, {}):
+            if self._add_version({name: replace(files, paths=paths)}, {}):
                 return
             self.refresh()
 

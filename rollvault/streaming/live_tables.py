@@ -41,7 +41,7 @@ class LiveTable:
 
         Those columns are keys. If ``within`` holds for a version of a row, it must hold for all later ones.
         """
-        versions = store.read(self.files(store))
+        versions = store.or_empty(self.name, self.files(store).schema)
         if within is not None:
             versions = versions.where(within)
         if touched is not None:
@@ -67,15 +67,13 @@ class LiveTable:
             store.merge_folders(self.name, first, combine)
 
 
-def upsert(
-    store: Store, changes: Mapping[LiveTable, DataFrame], progress: Mapping[str, Any], afresh: bool = False
-) -> None:
-    """Publish changed rows, at most one per key, to several live tables in one step; ``afresh``, all rows."""
+def upsert(store: Store, changes: Mapping[LiveTable, DataFrame], progress: Mapping[str, Any]) -> None:
+    """Publish changed rows, at most one per key, to several live tables in one step."""
     versions = {}
     for table, changed in changes.items():
         nothing = store.read(replace(table.files(store), paths=[]))
         changed = changed.withColumn(_VERSION, F.lit(store.version))
         versions[table.name] = union_all([nothing, changed]).select(nothing.columns)
-    store.publish(**{"replaced" if afresh else "appended": versions}, progress=progress)
+    store.publish(appended=versions, progress=progress)
     for table in changes:
         table.merge_small_folders(store)

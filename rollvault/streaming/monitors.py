@@ -1,7 +1,5 @@
 """Streams that keep releases, alerts and visits current as grades and log entries arrive."""
 
-from dataclasses import replace
-
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -9,24 +7,16 @@ from rollvault.functions.crypto import ENVIRONMENT_KEY, ENVIRONMENT_SECRET, Key,
 from rollvault.functions.text import normalized
 from rollvault.operators.joins import matching, union_all
 from rollvault.plans.calls import with_caller
-from rollvault.plans.releases import exact_average, grade_totals, summed_grade_totals
+from rollvault.plans.integrity import LOADED, admit_rows
 from rollvault.policy import MIN_GROUP_SIZE, READ_PERMISSIONS, ROLES, SECRET_READS
+from rollvault.sources.folders import Folder
 from rollvault.sources.scratch import materialize
 from rollvault.sources.store import Store, open_store
+from rollvault.streaming.averages import AVERAGE_SCHEMA, Delivery, RunningAverages
 from rollvault.streaming.live_tables import WITHDRAWN, LiveTable, upsert
 from rollvault.streaming.runner import CATCH_UP, Batch, Feed, heartbeat, thin_out_copies
 
-GRADE_TOTALS = LiveTable(
-    "course_grade_totals",
-    ("course_id",),
-    "course_id bigint, records_count bigint, readable bigint, hundredths_encrypted binary,"
-    " last_entered timestamp_ntz",
-)
-LIVE_AVERAGES = LiveTable(
-    "live_course_averages",
-    ("course_id",),
-    "course_id bigint, avg_grade decimal(9,6), records_count bigint, last_entered timestamp_ntz",
-)
+LIVE_AVERAGES = LiveTable("live_course_averages", ("course_id",), AVERAGE_SCHEMA)
 SIGN_IN_BURSTS = LiveTable(
     "sign_in_bursts",
     ("client_addr", "window_start"),
@@ -45,8 +35,8 @@ ACCESS_SESSIONS = LiveTable(
     " secret_calls bigint",
 )
 
-# The note in which the averages say where their grades come from, and how far these have been counted.
-_COUNTED = "safe_averages_counted"
+# The note of whether the averages began with plain files. A checkpoint's sources may never change.
+_FROM_FILES = "safe_averages_from_files"
 
 
 def stream_safe_averages(
@@ -60,54 +50,38 @@ def stream_safe_averages(
 ) -> DataFrame:
     """Keep ``live_course_averages`` current as grades arrive, showing a course once it has enough rows.
 
-    If a store holds the grades, the stream follows what is appended there, and counts afresh when a job has
-    rewritten them. Otherwise it follows the files in ``data_dir``, and what is later appended in its store.
-
-    The running sum of a course with one grade is that grade. So sums are kept encrypted in the store, and not
-    in Spark's state, which lies in the checkpoint in the clear.
+    The stream reads the files that arrive in ``data_dir``, and follows what jobs add to the store's grades or
+    take from them, so that every release equals ``safe_course_averages``. Once a job has rewritten the
+    grades, the store no longer reads those files, and the stream appends what still arrives there.
     """
-    store = open_store(spark, data_dir, store_dir)
-    from_files = store.progress.get(_COUNTED, {}).get("from_files", store.publisher_of("grades") is None)
-
-    def sealed(totals: DataFrame) -> DataFrame:
-        return totals.withColumn("hundredths_encrypted", key.encrypt(F.col("hundredths"))).drop("hundredths")
-
-    def total_up(grades: DataFrame) -> DataFrame:
-        courses = grades.withColumn("grade", key.decrypt_grade()).groupBy("course_id")
-        return sealed(courses.agg(*grade_totals(), F.max("date_entered").alias("last_entered")))
+    store, source = open_store(spark, data_dir, store_dir), Folder(spark, f"{data_dir}/grades.parquet").path
+    from_files = store.progress.get(_FROM_FILES, source in store.files("grades").paths)
+    averages = RunningAverages(store, LIVE_AVERAGES, key, min_rows)
 
     def release(batch: Batch) -> None:
-        published, afresh, counted = _uncounted_grades(store, from_files)
-        if published is None and batch.rows.isEmpty():
-            return
-        arrived = batch.rows if published is None else materialize(batch.rows.union(total_up(published)))
-        totals = (
-            (arrived if afresh else GRADE_TOTALS.with_stored(store, arrived))
-            .withColumn("hundredths", key.decrypt_integer("hundredths_encrypted"))
-            .groupBy("course_id")
-            .agg(*summed_grade_totals(), F.max("last_entered").alias("last_entered"))
-        )
-        released = totals.where(F.col("records_count") >= min_rows).withColumn("avg_grade", exact_average())
-        changes = {GRADE_TOTALS: sealed(totals), LIVE_AVERAGES: released}
-        upsert(store, changes, batch.progress | {_COUNTED: counted}, afresh)
+        is_read = from_files and source in store.files("grades").paths
+        if not is_read and not batch.rows.isEmpty():
+            _take_in_grades(store, batch.rows)
+        delivery = Delivery(source, batch.rows) if is_read else None
+        averages.release(batch.progress | {_FROM_FILES: from_files}, delivery)
 
     grades = heartbeat(spark, "grades")
     if from_files:
         grades = grades.union(feed.read(spark, data_dir, "grades"))
-    feed.run(store, "safe_averages", grades, release, prepare=total_up)
+    feed.run(store, "safe_averages", grades, release)
     return LIVE_AVERAGES.read(store)
 
 
-def _uncounted_grades(store: Store, from_files: bool) -> tuple[DataFrame | None, bool, dict]:
-    """The published grades that are still to be counted, whether these are all grades, and the next note."""
-    path = store.path if from_files else store.publisher_of("grades")
-    source = store if path == store.path else open_store(store.spark, path, path)
-    files, before = source.files("grades"), store.progress.get(_COUNTED, {})
-    note = {"from_files": from_files, "table": [path, files.generation], "version": source.version}
-    if not from_files and before.get("table") != note["table"]:
-        return source.read(files), True, note
-    paths = source.appended_since(before.get("version", 0)).get("grades")
-    return source.read(replace(files, paths=paths)) if paths else None, False, note
+def _take_in_grades(store: Store, grades: DataFrame) -> None:
+    """Append the grades that the store lacks. Those of a deleted student or course are listed as refused."""
+    new = grades.join(store.matching("grades", grades.select("grade_id")), "grade_id", "left_anti")
+    parents = {name: store.matching(name, grades.select(f"{name}_id")) for name in ("student", "course")}
+    judged, admitted = materialize(admit_rows("grades", new, parents)), F.col("outcome") == LOADED
+    if not judged.isEmpty():
+        refused = judged.where(~admitted).select("grade_id", "outcome")
+        if "refused_grades" in store:
+            refused = refused.join(store["refused_grades"], "grade_id", "left_anti")
+        store.publish(appended={"grades": judged.where(admitted), "refused_grades": refused})
 
 
 def stream_sign_in_bursts(

@@ -1,29 +1,29 @@
 """Streams of write commands. They apply the same rules as the batch jobs, one micro-batch at a time."""
 
 from collections import ChainMap
+from collections.abc import Mapping
+from functools import partial
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollvault.functions.checks import translate
 from rollvault.functions.crypto import ENVIRONMENT_KEY, Key
 from rollvault.jobs import journal
-from rollvault.operators.joins import matching
-from rollvault.plans import grading, roles, rosters
-from rollvault.plans.commands import Effects, is_applied, with_actor
+from rollvault.plans import decisions, grading, roles, rosters
+from rollvault.plans.commands import APPLIED_COMMANDS, Effects, commands_of, with_actor
+from rollvault.plans.erasure import delete_records
 from rollvault.plans.parsing import parse
+from rollvault.policy import MIN_GROUP_SIZE
+from rollvault.session import concurrently
 from rollvault.sources.schemas import Tables
-from rollvault.sources.scratch import materialize
-from rollvault.sources.store import PUBLICATION_UPDATES, Store, open_store
-from rollvault.streaming.live_tables import LiveTable, upsert
-from rollvault.streaming.runner import CATCH_UP, Batch, Feed
-
-ROLE_DECISIONS = LiveTable(
-    "role_decisions",
-    ("request_id",),
-    "request_id bigint, user_id bigint, requested_role string, status string, cmd_id bigint,"
-    " decided_by bigint, decided_at timestamp_ntz",
-)
+from rollvault.sources.scratch import materialize, scratch_scope
+from rollvault.sources.store import PUBLICATION_UPDATES, Store, open_store, retrying
+from rollvault.streaming.averages import AVERAGE_SCHEMA, RunningAverages
+from rollvault.streaming.live_tables import LiveTable
+from rollvault.streaming.runner import CATCH_UP, Batch, Feed, heartbeat
+
+RELEASED_AVERAGES = LiveTable("released_averages", ("course_id",), AVERAGE_SCHEMA)
 
 # The columns by which commands look up each table.
 _LOOKUP_KEYS = {
@@ -32,28 +32,43 @@ _LOOKUP_KEYS = {
     "enrollment": ["student_id", "course_id"],
     "ta_course": ["course_id"],
     "grades": ["grade_id"],
-    "role_requests": ["request_id"],
 }
 
 
-def _lookups(tables: Tables, commands: DataFrame, *names: str) -> tuple[Tables, DataFrame]:
-    """The rows of the tables ``names`` that a micro-batch can touch, and its commands with their actors.
+def _actor_ids(commands: DataFrame) -> DataFrame:
+    return commands.select(F.col("actor_user_id").alias("user_id"))
+
 
-    A left join would shuffle each whole table for every batch. A small batch can instead filter it in place.
+def _lookups(store: Store, commands: DataFrame, *names: str) -> Tables:
+    """The store's tables, with ``users`` and ``names`` cut down to the rows that a micro-batch can touch.
+
+    Only the folders in the batch's key ranges are opened, and they are filtered in place. So a small batch
+    reads and shuffles little, however large the tables are.
     """
-    touched = {name: matching(tables[name], commands, _LOOKUP_KEYS[name]) for name in names}
-    actors = matching(tables["users"], commands.select(F.col("actor_user_id").alias("user_id")), "user_id")
-    return ChainMap(touched, tables), with_actor(commands, actors)
+    keys = {name: commands.select(_LOOKUP_KEYS[name]) for name in names} | {"users": _actor_ids(commands)}
+    touched = concurrently(store.spark, [partial(store.matching, *lookup) for lookup in keys.items()])
+    return ChainMap(dict(zip(keys, touched, strict=True)), store)
+
 
+def _new_commands(store: Store, rows: DataFrame, accounts: DataFrame, *operations: str) -> DataFrame:
+    """The commands of ``operations`` among ``rows`` that are still to be settled, with their actors."""
+    return with_actor(journal.unsettled(store, commands_of(rows, *operations), *operations), accounts)
 
-def _commit(store: Store, effects: Effects, batch: Batch) -> None:
+
+def _commit(store: Store, effects: Effects, progress: Mapping[str, Any]) -> None:
     """Publish a batch, and merge the small folders that batches have left in its tables."""
-    journal.commit(store, effects, batch.progress)
-    for name in store.appended_since(store.version - 1):
+    journal.commit(store, effects, progress)
+    for name in (*effects.appended, APPLIED_COMMANDS, journal.REFUSED_COMMANDS):
         if (first := store.small_folders_from(name)) is not None:
             store.merge_folders(name, first)
 
 
+def _entered_grades(store: Store, rows: DataFrame, key: Key) -> Effects:
+    tables = _lookups(store, rows, "student", "course")
+    commands = _new_commands(store, rows, tables["users"], "insert_grade")
+    return grading.enter_grades(tables, commands, key, store.last_id("grades"))
+
+
 def stream_attendance_marks(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, *, feed: Feed = CATCH_UP
 ) -> DataFrame:
@@ -64,10 +79,9 @@ def stream_attendance_marks(
     store, operation = open_store(spark, data_dir, store_dir), "record_attendance"
 
     def record(batch: Batch) -> None:
-        new = journal.unsettled(store, batch.rows, operation)
-        tables, commands = _lookups(store, new, "student", "course", "enrollment", "ta_course")
-        effects = rosters.record_marks(tables, commands, store.last_id("attendance"))
-        _commit(store, effects, batch)
+        tables = _lookups(store, batch.rows, "student", "course", "enrollment", "ta_course")
+        commands = _new_commands(store, batch.rows, tables["users"], operation)
+        _commit(store, rosters.record_marks(tables, commands, store.last_id("attendance")), batch.progress)
 
     log = feed.read(spark, data_dir, "commands").where(F.col("operation") == operation)
     feed.run(store, "attendance_marks", log, record, prepare=lambda rows: parse(rows, operation))
@@ -89,10 +103,7 @@ def stream_grade_entries(
     store, operation = open_store(spark, data_dir, store_dir), "insert_grade"
 
     def enter(batch: Batch) -> None:
-        new = journal.unsettled(store, batch.rows, operation)
-        tables, commands = _lookups(store, new, "student", "course")
-        effects = grading.enter_grades(tables, commands, key, store.last_id("grades"))
-        _commit(store, effects, batch)
+        _commit(store, _entered_grades(store, batch.rows, key), batch.progress)
 
     log = feed.read(spark, data_dir, "commands").where(F.col("operation") == operation)
     feed.run(store, "grade_entries", log, enter, prepare=lambda rows: parse(rows, operation, key=key))
@@ -111,10 +122,11 @@ def stream_publish_state(
     store, operation = open_store(spark, data_dir, store_dir), "publish_grade"
 
     def update(batch: Batch) -> None:
-        tables, commands = _lookups(store, journal.unsettled(store, batch.rows, operation), "grades")
+        tables = _lookups(store, batch.rows, "grades")
+        commands = _new_commands(store, batch.rows, tables["users"], operation)
         outcomes = materialize(grading.judge_publishing(tables, commands))
         updates = grading.publication_updates(journal.not_before(store, outcomes), outcomes)
-        _commit(store, Effects(outcomes, appended={PUBLICATION_UPDATES: updates}), batch)
+        _commit(store, Effects(outcomes, appended={PUBLICATION_UPDATES: updates}), batch.progress)
 
     log = feed.read(spark, data_dir, "commands").where(F.col("operation") == operation)
     feed.run(store, "publish_state", log, update, prepare=lambda rows: parse(rows, operation))
@@ -122,30 +134,67 @@ def stream_publish_state(
 
 
 def stream_role_decisions(
-    spark: SparkSession, data_dir: str, store_dir: str | None = None, *, feed: Feed = CATCH_UP
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    *,
+    final_up_to: int | None = None,
+    feed: Feed = CATCH_UP,
 ) -> DataFrame:
-    """Keep ``role_decisions`` current from approvals and denials that may arrive out of order.
+    """Apply approvals and denials to the request queue and the accounts as they arrive, even out of order.
 
-    The valid command with the lowest id settles a request, so one that arrives late can correct a decision.
-    Taking a minimum is blind to repeats, and the stream needs no state of its own.
+    The valid command with the lowest id settles a request, so one that arrives late corrects a decision, also
+    one of a batch job. Actors are judged by their roles before any decision after the command
+    ``final_up_to``, by default before all. Returns the decisions that stand, from ``role_decisions``.
     """
     store = open_store(spark, data_dir, store_dir)
 
-    def update(batch: Batch) -> None:
-        judged = materialize(roles.judge_decisions(*_lookups(store, batch.rows, "role_requests")))
-        arrived = judged.where(is_applied()).select(
-            "cmd_id",
-            "request_id",
-            "user_id",
-            "requested_role",
-            translate("outcome", roles.STATUS_BY_OUTCOME).alias("status"),
-            F.col("actor_user_id").alias("decided_by"),
-            F.col("received_at").alias("decided_at"),
-        )
-        first = F.min(F.struct(*arrived.columns)).alias("first")
-        decisions = ROLE_DECISIONS.with_stored(store, arrived).groupBy("request_id").agg(first)
-        upsert(store, {ROLE_DECISIONS: decisions.select("first.*")}, batch.progress)
+    def decide(batch: Batch) -> None:
+        requests = materialize(store.matching("role_requests", batch.rows.select("request_id")))
+        accounts = store.matching("users", _actor_ids(batch.rows).union(requests.select("user_id")))
+        tables = ChainMap({"role_requests": requests, "users": accounts}, journal.with_decisions(store))
+        actors = decisions.before_decisions(tables, final_up_to)
+        commands = _new_commands(store, batch.rows, actors, *roles.DECISIONS)
+        _commit(store, decisions.settle(tables, commands, decisions.STREAM), batch.progress)
 
     log = feed.read(spark, data_dir, "commands").where(F.col("operation").isin(*roles.DECISIONS))
-    feed.run(store, "role_decisions", log, update, prepare=lambda rows: parse(rows, *roles.DECISIONS))
-    return ROLE_DECISIONS.read(store)
+    feed.run(store, "role_decisions", log, decide, prepare=lambda rows: parse(rows, *roles.DECISIONS))
+    return journal.with_decisions(store)[decisions.ROLE_DECISIONS].drop(*decisions.BOOKKEEPING)
+
+
+def maintain_released_averages(
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    *,
+    key: Key = ENVIRONMENT_KEY,
+    min_rows: int = MIN_GROUP_SIZE,
+    feed: Feed = CATCH_UP,
+) -> DataFrame:
+    """Enter grades and delete courses and students as commands arrive, keeping the released averages in step.
+
+    The averages of the stored grades are released first. Each batch is applied to the store under the rules
+    of the batch jobs, and then ``released_averages`` is brought in line with the grades, including what other
+    jobs did to them. A course that falls under ``min_rows`` is withdrawn. Returns the last release.
+    """
+    store, deletions = open_store(spark, data_dir, store_dir), ("delete_course", "delete_student")
+    operations = ("insert_grade", *deletions)
+    averages = RunningAverages(store, RELEASED_AVERAGES, key, min_rows)
+
+    def apply(batch: Batch) -> None:
+        entries, orders = commands_of(batch.rows, "insert_grade"), commands_of(batch.rows, *deletions)
+        if not entries.isEmpty():
+            _commit(store, _entered_grades(store, entries, key), {})
+        if not orders.isEmpty():
+            orders = materialize(_new_commands(store, orders, _lookups(store, orders)["users"], *deletions))
+            courses = delete_records(store, orders, "delete_course").effects
+            students = delete_records(courses.applied_to(store), orders, "delete_student").effects
+            _commit(store, courses.then(students), {})
+        averages.release(batch.progress)
+
+    log = feed.read(spark, data_dir, "commands").where(F.col("operation").isin(*operations))
+    with scratch_scope(spark):
+        retrying(averages.release)({})
+    log = heartbeat(spark, "commands").union(log)
+    feed.run(store, "released_averages", log, apply, prepare=lambda rows: parse(rows, *operations, key=key))
+    return RELEASED_AVERAGES.read(store).drop("last_entered")

@@ -8,7 +8,7 @@ import pytest
 
 from rollvault.sources.folders import Folder
 from tests.support.cipher import TABLE_KEY, decrypt
-from tests.support.tables import assert_rows
+from tests.support.tables import assert_rows, write_table
 
 
 def opened(rows, key=TABLE_KEY):
@@ -41,16 +41,24 @@ def data_files(store, name):
     return [file for folder in folders for file in sorted(folder.glob("part-*"))]
 
 
+def contents_of(file):
+    """The bytes of a file, and for Parquet also its cells, spelled out between bars."""
+    rows = pq.ParquetFile(file).read().to_pylist() if file.suffix == ".parquet" else []
+    cells = [str(value) for row in rows for value in row.values()]
+    return file.read_bytes() + "|".join(["", *cells, ""]).encode()
+
+
 def everything_under(folder):
-    """The bytes of all files, with the cells of Parquet files spelled out between bars."""
-    pieces = []
-    for file in Path(folder).rglob("*"):
-        if file.is_file():
-            pieces.append(file.read_bytes())
-        if file.is_file() and file.suffix == ".parquet":
-            cells = [str(value) for row in pq.read_table(file).to_pylist() for value in row.values()]
-            pieces.append("|".join(["", *cells, ""]).encode())
-    return b"".join(pieces)
+    """The contents of all files in and below a folder."""
+    return b"".join(contents_of(file) for file in Path(folder).rglob("*") if file.is_file())
+
+
+def deliver(folder, table, rows):
+    """Add a file to a table that a stream may be following."""
+    source = Path(folder) / f"{table}.parquet"
+    source.mkdir(exist_ok=True)
+    write_table(source / "_arriving", table, rows)
+    (source / "_arriving").rename(source / f"delivery-{len(list(source.iterdir()))}.parquet")
 
 
 @contextmanager

@@ -82,6 +82,7 @@ def test_a_body_is_parsed_once_and_only_for_the_wanted_operation(spark, awkward,
     [
         audits.account_access_review,
         audits.student_exposure_report,
+        audits.unused_ta_assignments,
         audits.calls_without_sign_in,
         standing.pending_role_requests,
         releases.overlapping_course_rosters,
@@ -119,6 +120,7 @@ def test_no_plan_shows_key_material(spark, awkward, plan_of, job):
         audits.audit_credentials,
         audits.calls_without_sign_in,
         write_streams.stream_grade_entries,
+        write_streams.maintain_released_averages,
         monitors.stream_safe_averages,
         monitors.stream_sign_in_bursts,
     ],

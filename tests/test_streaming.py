@@ -3,7 +3,6 @@
 import random
 import time
 from concurrent.futures import ThreadPoolExecutor
-from pathlib import Path
 
 import pytest
 
@@ -18,21 +17,14 @@ from rollvault.streaming.runner import Feed, thin_out_copies
 from tests.support.campus import ADMIN_ID, call, command, grade, minutes
 from tests.support.cipher import NEW_KEY, TABLE_KEY, encrypt, grade_of
 from tests.support.portal import RECORDS, Portal
-from tests.support.stores import assert_refusals, stopped_after_publishing, stopped_before_publishing
-from tests.support.tables import Dataset, assert_rows, average, grouped, pair_of, write_table
+from tests.support.stores import assert_refusals, deliver, stopped_after_publishing, stopped_before_publishing
+from tests.support.tables import Dataset, assert_rows, average, grouped, pair_of
 
 pytestmark = pytest.mark.slow
 
 ONE_FILE_AT_A_TIME = Feed(files_per_batch=1)
 
 
-def deliver(folder, table, rows):
-    source = Path(folder) / f"{table}.parquet"
-    source.mkdir(exist_ok=True)
-    write_table(source / "_arriving", table, rows)
-    (source / "_arriving").rename(source / f"delivery-{len(list(source.iterdir()))}.parquet")
-
-
 @pytest.fixture
 def troubled_run(spark, data, tmp_path, store_dir):
     """Deliver a table in three shuffled files, and stop the job both before and after it publishes."""
