@@ -1,19 +1,19 @@
-"""Questions about who shares a group with whom, answered without listing all pairs of a crowded group.
+"""Questions about who shares a group with whom, answered without listing the pairs in a group.
 
-Both operators take two membership tables, such as assistants and students by course. The first column of each
+The operators take two membership tables, such as assistants and students by course. The first column of each
 is its id, ``group`` is the column they have in common, and repeated rows count once.
 """
 
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rollvault.operators.joins import lookup, matching, union_all
+from rollvault.operators.ordering import number_rows
+from rollvault.operators.tiles import tiled_join
 from rollvault.sources.scratch import materialize
 
-# A group is crowded if it holds this many times more pairs than rows.
-CROWDED_FAN_OUT = 16
+# A bitmap of 1,024 partners, as 64-bit columns. Spark's own bitmaps take 4 KB even for a class of one.
+_WORDS = [f"_word{number}" for number in range(16)]
 
 
 def shared_groups(pairs: DataFrame, left: DataFrame, right: DataFrame, group: str) -> DataFrame:
@@ -41,85 +41,54 @@ def shared_groups(pairs: DataFrame, left: DataFrame, right: DataFrame, group: st
 
 
 def count_partners(members: DataFrame, partners: DataFrame, group: str) -> DataFrame:
-    """Count, for each member, the distinct partners with whom it shares at least one group.
+    """Count, for each member, the distinct ``partners`` with whom it shares at least one group.
 
-    The count ``partners`` is broken down by any further columns of ``partners``, and by ``only_group``: the
-    group that the two share if there is just one, else null.
+    The count is broken down by any further columns of ``partners``, which describe the partner.
     """
-    member, partner = members.columns[0], partners.columns[0]
-    traits = [name for name in partners.columns[1:] if name != group]
-    crowded = materialize(_crowded_groups(members, partners, group))
-    ordinary = members.select(member, group).join(crowded, group, "left_anti").distinct()
-    met = ordinary.join(partners.distinct(), group).groupBy(member, partner, *traits).agg(_only(group))
-    met = met.withColumn("partners", F.lit(1))
-    if not crowded.isEmpty():
-        met = _CrowdedGroups(members, partners, group, crowded, traits).added_to(met)
-    return met.groupBy(member, *traits, "only_group").agg(F.sum("partners").alias("partners"))
-
+    keys = [members.columns[0], *_traits(partners, group)]
+    merged = _bits_set([F.bit_or(word) for word in _WORDS]).alias("partners")
+    blocks = partner_bitmaps(members, partners, group).groupBy(*keys, "_block").agg(merged)
+    return blocks.groupBy(keys).agg(F.sum("partners").alias("partners"))
+
+
+def count_sole_partners(members: DataFrame, partners: DataFrame, group: str) -> DataFrame:
+    """Count, for each member and group with any partner, the ``partners`` that it meets in no other group."""
+    member = members.columns[0]
+    block = Window.partitionBy(member, "_block").orderBy(group)
+    earlier = block.rowsBetween(Window.unboundedPreceding, -1)
+    whole = block.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    again = {f"{word}_again": F.col(word).bitwiseAND(F.bit_or(word).over(earlier)) for word in _WORDS}
+    repeated = [F.coalesce(F.bit_or(name).over(whole), F.lit(0)) for name in again]
+    once = [F.col(word).bitwiseAND(F.bitwise_not(bits)) for word, bits in zip(_WORDS, repeated, strict=True)]
+    return (
+        partner_bitmaps(members, partners.select(partners.columns[0], group), group)
+        .withColumns(again)
+        .withColumn("partners", _bits_set(once))
+        .groupBy(member, group)
+        .agg(F.sum("partners").alias("partners"))
+    )
 
-def _only(group: str) -> Column:
-    return F.when(F.count("*") == 1, F.min(group)).alias("only_group")
 
+def partner_bitmaps(members: DataFrame, partners: DataFrame, group: str) -> DataFrame:
+    """A row for each member, each of its groups, and each ``_block`` of partners that the group has bits in.
 
-def _crowded_groups(members: DataFrame, partners: DataFrame, group: str) -> DataFrame:
-    size = F.count("*").cast("double")
-    sizes = members.groupBy(group).agg(size.alias("members"))
-    sizes = sizes.join(partners.groupBy(group).agg(size.alias("partners")), group)
-    pairs, rows = F.col("members") * F.col("partners"), F.col("members") + F.col("partners")
-    return sizes.where(pairs > CROWDED_FAN_OUT * rows).select(group)
+    Partners are numbered without gaps, alike ones and those of one group next to each other. So the bitmaps
+    are well filled, however sparse the ids are.
+    """
+    partner, traits = partners.columns[0], _traits(partners, group)
+    people = partners.groupBy(partner, *traits).agg(F.min(group).alias("_first_group"))
+    numbered = number_rows(people, [*traits, "_first_group", partner], "_number", after=-1).rows
+    word, bit = F.expr("_number div 64") % len(_WORDS), F.expr("shiftleft(1L, int(_number % 64))")
+    words = [F.bit_or(F.when(word == n, bit).otherwise(0)).alias(name) for n, name in enumerate(_WORDS)]
+    block = F.expr(f"_number div {64 * len(_WORDS)}").alias("_block")
+    placed = partners.select(partner, group).join(numbered, partner)
+    bitmaps = materialize(placed.groupBy(group, *traits, block).agg(*words))
+    return tiled_join(members.select(members.columns[0], group).distinct(), bitmaps, group)
 
 
-class _CrowdedGroups:
-    """Counts partners in any number of crowded groups by cohort.
+def _traits(partners: DataFrame, group: str) -> list[str]:
+    return [name for name in partners.columns[1:] if name != group]
 
-    A cohort is everyone with the same set of crowded groups, and is named by a digest of that set. Its people
-    all meet the same others there, so cohorts are joined in place of people.
-    """
 
-    def __init__(
-        self, members: DataFrame, partners: DataFrame, group: str, crowded: DataFrame, traits: Sequence[str]
-    ):
-        self.member, self.partner = members.columns[0], partners.columns[0]
-        self.group, self.traits = group, traits
-        members, partners = matching(members, crowded, group), matching(partners, crowded, group)
-        self.members = self._with_cohort(members, "member", self.member)
-        self.partners = self._with_cohort(partners, "partner", self.partner, *traits)
-
-    def _with_cohort(self, rows: DataFrame, side: str, *keys: str) -> DataFrame:
-        people = rows.groupBy(*keys).agg(F.sort_array(F.collect_set(self.group)).alias(f"{side}_groups"))
-        digest = F.unhex(F.sha2(F.to_json(f"{side}_groups"), 256))
-        return materialize(people.withColumn(f"{side}_cohort", digest))
-
-    def _cohorts_by_group(self, people: DataFrame, side: str, *traits: str) -> DataFrame:
-        size = F.count("*").alias(f"{side}s")
-        cohorts = people.groupBy(f"{side}_cohort", f"{side}_groups", *traits).agg(size)
-        return cohorts.withColumn(self.group, F.explode(f"{side}_groups")).drop(f"{side}_groups")
-
-    def meetings(self) -> DataFrame:
-        """One row for each two cohorts and each crowded group that they share."""
-        partners = self._cohorts_by_group(self.partners, "partner", *self.traits)
-        return self._cohorts_by_group(self.members, "member").join(partners, self.group)
-
-    def _cohort_counts(self) -> DataFrame:
-        counts = (
-            self.meetings()
-            .groupBy("member_cohort", "partner_cohort", *self.traits, "partners")
-            .agg(_only(self.group))
-            .groupBy("member_cohort", *self.traits, "only_group")
-            .agg(F.sum("partners").alias("partners"))
-        )
-        return lookup(self.members.drop("member_groups"), counts, "member_cohort", "inner")
-
-    def added_to(self, met_elsewhere: DataFrame) -> DataFrame:
-        """Weighted rows for all pairs, given one row for each pair that meets in the other groups.
-
-        A pair that meets in both kinds of group shares several, and is taken out of its cohort's count.
-        """
-        pairs = lookup(met_elsewhere, self.members, self.member)
-        pairs = lookup(pairs, self.partners.drop(*self.traits), self.partner)
-        overlap = F.array_intersect("member_groups", "partner_groups")
-        twice = (F.array_size(overlap) > 0).eqNullSafe(True)
-        counted = F.when(~twice, F.col("only_group")), F.lit(1)
-        taken_out = F.when(F.array_size(overlap) == 1, F.get(overlap, 0)), -twice.cast("int")
-        weights = F.stack(F.lit(2), *counted, *taken_out).alias("only_group", "partners")
-        return union_all([pairs.select(self.member, *self.traits, weights), self._cohort_counts()])
+def _bits_set(words: list[Column]) -> Column:
+    return sum(map(F.bit_count, words))

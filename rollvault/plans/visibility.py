@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rollvault.operators.joins import lookup, union_all
-from rollvault.operators.partners import count_partners
+from rollvault.operators.partners import count_partners, count_sole_partners
 from rollvault.plans.calls import calls_of, named_student
 from rollvault.plans.scopes import (
     CLEARED,
@@ -196,9 +196,7 @@ def unused_assignments(tables: Tables) -> DataFrame:
     )
     students = enrolled_pairs(tables)
     sizes = students.distinct().groupBy("course_id").agg(F.count("*").alias("enrolled_students"))
-    only_here = count_partners(assigned, students, "course_id").withColumnsRenamed(
-        {"only_group": "course_id", "partners": "students_only_here"}
-    )
+    only_here = count_sole_partners(assigned, students, "course_id").toDF(*assignment, "students_only_here")
     unused = (
         assigned.join(last_used, assignment, "left")
         .where("last_used_at IS NULL OR last_used_at < assigned_at")

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from rollvault.operators import partners
+from rollvault.operators import partners, tiles
 from rollvault.operators.graphs import connected_components, find_roots
 from rollvault.operators.joins import lookup, overwrite
 from rollvault.operators.ordering import HOT_GROUP_SETTING, number_rows, running
@@ -132,37 +132,54 @@ def test_shared_groups(spark, rng, memberships):
     assert_rows(found, [(*pair, course) for pair, courses in common.items() for course in courses])
 
 
-@pytest.mark.parametrize("fan_out", [0, 16, 10**6], ids=["all crowded", "three crowded", "none crowded"])
-def test_partner_counts_do_not_depend_on_what_is_crowded(spark, monkeypatch, memberships, fan_out):
-    monkeypatch.setattr(partners, "CROWDED_FAN_OUT", fan_out)
+@pytest.mark.parametrize("tile_side", [2, 16, 10**6], ids=["all crowded", "some crowded", "none crowded"])
+def test_partner_counts_do_not_depend_on_what_is_crowded(spark, monkeypatch, memberships, tile_side):
+    monkeypatch.setattr(tiles, "TILE_SIDE", tile_side)
     assistants, students = map(sets_of, memberships)
-    expected = Counter(
-        (ta, student % 3 or None, min(shared) if len(shared) == 1 else None)
-        for ta, taught in assistants.items()
-        for student, taken in students.items()
-        if (shared := taught & taken)
-    )
+    shared = [(ta, student, assistants[ta] & students[student]) for ta in assistants for student in students]
+    by_level = Counter((ta, student % 3 or None) for ta, student, courses in shared if courses)
+    only_there = Counter((ta, *courses) for ta, _, courses in shared if len(courses) == 1)
+
     level = F.nullif(F.col("student") % 3, F.lit(0))
-    counted = partners.count_partners(
-        spark.createDataFrame(memberships[0], "ta int, course int"),
-        spark.createDataFrame(memberships[1], "student int, course int").withColumn("level", level),
-        "course",
-    )
-    assert_rows(counted.where("partners != 0"), [(*key, count) for key, count in expected.items()])
+    taught = spark.createDataFrame(memberships[0], "ta int, course int")
+    taken = spark.createDataFrame(memberships[1], "student int, course int").withColumn("level", level)
+    assert_rows(partners.count_partners(taught, taken, "course"), [(*key, n) for key, n in by_level.items()])
+    sole = partners.count_sole_partners(taught, taken, "course").where("partners != 0")
+    assert_rows(sole, [(*key, n) for key, n in only_there.items()])
 
 
-def test_hundreds_of_crowded_groups_are_counted_exactly_by_cohort(spark, monkeypatch):
+def test_hundreds_of_crowded_groups_are_counted_exactly(spark):
     def two_courses_each(name):
         courses = "explode(array(id % 300, (id + 1) % 300)) AS course"
         return spark.range(300 * 20).selectExpr(f"id AS {name}", courses)
 
-    meetings, joined = partners._CrowdedGroups.meetings, []
-    monkeypatch.setattr(
-        partners._CrowdedGroups, "meetings", lambda own: joined.append(meetings(own).count()) or meetings(own)
-    )
-    counted = partners.count_partners(two_courses_each("ta"), two_courses_each("student"), "course")
-    assert_rows(counted, [(ta, only, 20) for ta in range(6000) for only in (None, ta % 300, (ta + 1) % 300)])
-    assert joined == [300 * 2 * 2]
+    sides = two_courses_each("ta"), two_courses_each("student"), "course"
+    assert_rows(partners.count_partners(*sides), [(ta, 60) for ta in range(6000)])
+    expected = [(ta, course % 300, 20) for ta in range(6000) for course in (ta, ta + 1)]
+    assert_rows(partners.count_sole_partners(*sides), expected)
+
+
+def test_freely_chosen_courses_take_under_a_tenth_of_the_rows_of_a_join(spark, rng):
+    students = rng.sample(range(10**15), 10_000)
+    taught = [(ta, course) for ta in range(1000) for course in rng.sample(range(100), 3)]
+    taken = [(student, course, student % 6) for student in students for course in rng.sample(range(100), 5)]
+    rosters = sets_of((course, student) for student, course, _ in taken)
+    assignments = spark.createDataFrame(taught, "ta int, course int")
+    sides = assignments, spark.createDataFrame(taken, ["student", "course", "level"])
+
+    counted = partners.count_partners(*sides, "course").groupBy("ta").sum("partners")
+    reached = {ta: set().union(*map(rosters.get, own)) for ta, own in sets_of(taught).items()}
+    assert_rows(counted, [(ta, len(own)) for ta, own in reached.items()])
+    pairs = sum(len(rosters[course]) for _, course in taught)
+    assert partners.partner_bitmaps(*sides, "course").count() < pairs / 10
+
+
+def test_a_tiled_join_bounds_the_pairs_of_a_task(spark, monkeypatch):
+    monkeypatch.setattr(tiles, "TILE_SIDE", 20)
+    left, right = (spark.range(303).selectExpr(f"id AS {side}", "greatest(id, 299) AS key") for side in "ab")
+    pairs = tiles.tiled_join(left, right, "key").withColumn("task", F.spark_partition_id()).collect()
+    assert_rows([pair[:3] for pair in pairs], left.join(right, "key"))
+    assert max(Counter(pair.task for pair in pairs).values()) < 2 * tiles.TILES_PER_TASK * 20**2
 
 
 @pytest.mark.parametrize("threshold", [0.5, 0.8, 1.0])
