@@ -4,6 +4,7 @@ from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import FractionalType
 
 from rollvault.functions.checks import any_of
 from rollvault.functions.crypto import GRADE_TYPE, Key
@@ -39,13 +40,16 @@ def _ciphertexts(name: str, clear_columns: list[str], key: Key) -> dict[str, Col
 def _typed(name: str, rows: DataFrame) -> DataFrame:
     """Give the rows their declared types, and mark as ``unconvertible`` those with a value that has none.
 
-    A cast that fails would end the job, and print the value, which may be a grade, in its error.
+    A cast that fails would end the job, and print the value, which may be a grade, in its error. One that
+    cuts off a fraction would turn the id 2.9 into that of another record.
     """
     types = {field.name: field.data_type for field in RECORD_TABLES[name].fields}
     types["grade_value"] = GRADE_TYPE
     typed = {column: F.col(column).try_cast(types[column]) for column in rows.columns if column in types}
-    lost = any_of(F.col(column).isNotNull() & value.isNull() for column, value in typed.items())
-    return rows.withColumns(typed | {"unconvertible": lost})
+    lost = [F.col(column).isNotNull() & value.isNull() for column, value in typed.items()]
+    fractional = [field.name for field in rows.schema if isinstance(field.dataType, FractionalType)]
+    cut = [F.col(column) != typed[column] for column in fractional if types.get(column) in ("int", "bigint")]
+    return rows.withColumns(typed | {"unconvertible": any_of([*lost, *cut]).eqNullSafe(True)})
 
 
 def new_records(

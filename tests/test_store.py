@@ -75,6 +75,12 @@ def test_values_that_do_not_convert_are_refused_and_the_other_rows_load(spark, c
     assert "1234.5" not in "".join(capfd.readouterr())
 
 
+def test_an_id_with_a_fraction_is_not_cut_to_that_of_another_student(spark, campus):
+    rows = spark.sql("VALUES (1, 2.9, 1d), (2, 2.0, 1.5d), (3, 2.0, 1d) t(line, student_id, course_id)")
+    result = loading.import_records(spark, campus().path, table="grades", rows=rows, label="a")
+    assert_rows(result.select("line", "outcome"), [(1, "bad_value"), (2, "bad_value"), (3, "loaded")])
+
+
 def test_an_import_refuses_an_id_or_a_misspelt_column(spark, campus):
     rows = spark.sql("SELECT 1 AS line, 9 AS student_id, 'Maps' AS departement")
     with pytest.raises(ValueError, match="departement.*student_id"):
