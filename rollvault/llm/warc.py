@@ -29,7 +29,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from rollvault.llm.frames import one_per_id, text_or_empty, write_stage
-from rollvault.llm.warc_records import RECORD_ID_PATTERN, MalformedRecord, Record, page_record, read_records
+from rollvault.llm.warc_records import (
+    RECORD_ID_PATTERN,
+    Damage,
+    Record,
+    page_record,
+    read_records,
+    salvage_records,
+)
 from rollvault.operators.joins import lookup
 from rollvault.sources.folders import Folder
 
@@ -48,7 +55,8 @@ _INDEXED = {
 _FIELDS_SCHEMA = ", ".join(f"{name} string" for name in _INDEXED)
 _INDEX_SCHEMA = f"archive string, offset long, length long, {_FIELDS_SCHEMA}"
 _REPORT = pa.schema(
-    {"draft": "string", "source": "string", "archive": "string", "n_records": "int64", "error": "string"}
+    {"draft": "string", "source": "string", "archive": "string"}
+    | {"n_records": "int64", "skipped_bytes": "int64", "error": "string"}
 )
 _DRAFTS = "_drafts"
 _BUFFER_BYTES = 1 << 20
@@ -98,8 +106,9 @@ def normalize_archives(spark: SparkSession, source: str, folder: str, *, level:
     """Rewrite every archive under ``source`` into ``folder`` with one gzip member per record, and index it.
 
     Records keep their bytes and their order, and a task holds one of them at a time. The index has a line of
-    JSON for each record. ``folder`` must hold no archives yet. Returns ``source``, ``archive``, ``n_records``
-    and ``error`` for each file: a damaged archive keeps the records before the damage, which is named there.
+    JSON for each record. ``folder`` must hold no archives yet. Returns ``source``, ``archive``,
+    ``n_records``, ``skipped_bytes`` and an ``error`` for each file. A malformed record, or one of over 2 GB,
+    costs only its own bytes. Nothing can be inflated beyond damage to the compression, so there a file ends.
     """
     listing = spark.read.format("binaryFile").option("recursiveFileLookup", True)
     paths = listing.load(source, pathGlobFilter=f"*{ARCHIVE_SUFFIX}").select("path")
@@ -160,7 +169,7 @@ def _rewrite(source: str, folder: str, level: int) -> dict:
     stem = posixpath.basename(source).removesuffix(ARCHIVE_SUFFIX)
     # Archives from different subfolders may have the same name.
     name = f"{stem}-{uuid.uuid5(uuid.NAMESPACE_URL, source).hex[:16]}{ARCHIVE_SUFFIX}"
-    report = {"draft": uuid.uuid4().hex, "source": source, "archive": name, "n_records": 0}
+    report = dict(draft=uuid.uuid4().hex, source=source, archive=name, n_records=0, skipped_bytes=0)
     files, path = _locate(source)
     with (
         files.open_input_stream(path, None, _BUFFER_BYTES) as compressed,
@@ -168,13 +177,17 @@ def _rewrite(source: str, folder: str, level: int) -> dict:
         _create_draft(folder, report["draft"] + INDEX_SUFFIX) as index,
     ):
         try:
-            for record in read_records(gzip.GzipFile(fileobj=compressed, mode="rb")):
+            for record in salvage_records(gzip.GzipFile(fileobj=compressed, mode="rb")):
+                if isinstance(record, Damage):
+                    report.setdefault("error", record.reason)
+                    report["skipped_bytes"] += record.n_bytes
+                    continue
                 member = gzip.compress(record.to_bytes(), level, mtime=0)
                 entry = {"archive": name, "offset": archive.tell(), "length": len(member)}
                 archive.write(member)
                 index.write(f"{json.dumps(entry | _indexed_fields(record))}\n".encode())
                 report["n_records"] += 1
-        except (MalformedRecord, EOFError, gzip.BadGzipFile, zlib.error) as damage:
+        except (EOFError, gzip.BadGzipFile, zlib.error) as damage:
             report["error"] = str(damage)
     return report
 

@@ -1,6 +1,8 @@
 """Single WARC records: how a page is written as one, and how they are read from a stream."""
 
 import hashlib
+import io
+import re
 from collections.abc import Iterator, Mapping
 from typing import BinaryIO, NamedTuple
 from urllib.parse import quote
@@ -13,6 +15,7 @@ _IDENTICAL_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-
 # Characters that stand for themselves in a URI.
 _URI_PUNCTUATION = "!#$%&'()*+,/:;=?@[]"
 _BLANK_LINE = b"\r\n\r\n"
+_VERSION_LINE = re.compile(rb"WARC/\d+\.\d+[ \t]*\r?\n")
 _MAX_HEAD_BYTES = 1 << 24
 _MAX_BLOCK_BYTES = (1 << 31) - 1
 
@@ -21,6 +24,13 @@ class MalformedRecord(ValueError):
     """The stream does not continue with a whole record."""
 
 
+class Damage(NamedTuple):
+    """Bytes that belong to no whole record, and why."""
+
+    reason: str
+    n_bytes: int
+
+
 class Record(NamedTuple):
     """A record's header as it was written, its fields under lower-case names, and its content."""
 
@@ -58,23 +68,67 @@ def page_record(page_id: int, url: str | None, payload: bytes, refers_to: int |
 
 
 def read_records(stream: BinaryIO) -> Iterator[Record]:
-    """The records of an inflated archive, one at a time. Only ``Content-Length`` says where one ends."""
-    while first_line := stream.readline(_MAX_HEAD_BYTES):
-        if first_line.isspace():
+    """The records of an inflated archive that must be sound, one at a time."""
+    for found in salvage_records(stream):
+        if isinstance(found, Damage):
+            raise MalformedRecord(found.reason)
+        yield found
+
+
+def salvage_records(stream: BinaryIO) -> Iterator[Record | Damage]:
+    """Every whole record of an inflated archive, and the damage between them.
+
+    Only ``Content-Length`` says where a sound record ends. After damage, reading goes on at the next version
+    line, even if a wrong length had claimed it.
+    """
+    source, lost = _Rereadable(stream), False
+    while line := source.readline(_MAX_HEAD_BYTES):
+        if line.isspace() and not lost:
             continue
-        if not first_line.startswith(b"WARC/"):
-            raise MalformedRecord("a record does not start with a WARC version")
-        head = bytearray(first_line)
-        while (line := stream.readline(_MAX_HEAD_BYTES - len(head))).strip(b"\r\n"):
-            head += line
-        fields = _parse_fields(head.decode(errors="replace"))
-        length = fields.get("content-length", "")
-        if not (line and length.isdecimal() and int(length) <= _MAX_BLOCK_BYTES):
-            raise MalformedRecord("a record's header is cut short or has no usable length")
-        block = stream.read(int(length))
-        if len(block) < int(length):
-            raise MalformedRecord("a record is cut short")
-        yield Record(bytes(head + line), fields, block)
+        version = _VERSION_LINE.search(line)
+        if stray := version.start() if version else len(line):
+            lost = True
+            yield Damage("a record does not start with a WARC version", stray)
+        if version:
+            found = _record_after(version[0], source)
+            lost = isinstance(found, Damage)
+            yield found
+
+
+class _Rereadable:
+    """A stream to which bytes can be given back, so that none is inflated twice."""
+
+    def __init__(self, stream: BinaryIO):
+        self._stream, self._again = stream, io.BytesIO()
+
+    def unread(self, data: bytes) -> None:
+        self._again = io.BytesIO(data + self._again.read())
+
+    def read(self, size: int) -> bytes:
+        data = self._again.read(size)
+        return data + self._stream.read(size - len(data))
+
+    def readline(self, limit: int) -> bytes:
+        line = self._again.readline(limit)
+        return line if line.endswith(b"\n") else line + self._stream.readline(limit - len(line))
+
+
+def _record_after(version: bytes, source: _Rereadable) -> Record | Damage:
+    """If no whole record follows, all that was read after the version line is given back."""
+    head, block, following = bytearray(), b"", b""
+    while (line := source.readline(_MAX_HEAD_BYTES - len(head))).strip() and not _VERSION_LINE.match(line):
+        head += line
+    fields = _parse_fields((version + head).decode(errors="replace"))
+    length, reason = fields.get("content-length", ""), "a header is cut short or has no usable length"
+    if line.isspace() and re.fullmatch("[0-9]{1,20}", length) and int(length) <= _MAX_BLOCK_BYTES:
+        block, following = source.read(int(length)), source.readline(_MAX_HEAD_BYTES)
+        if len(block) == int(length) and (not following.strip() or _VERSION_LINE.match(following)):
+            if following.strip():
+                source.unread(following)
+            return Record(version + head + line, fields, block)
+        reason = "a record does not end where its length says"
+    source.unread(head + line + block + following)
+    return Damage(reason, len(version))
 
 
 def _parse_fields(head: str) -> dict[str, str]:

@@ -87,6 +87,19 @@ def test_damage_is_reported_and_the_drafts_of_a_lost_task_stay_unseen(spark, tmp
     )
 
 
+def test_the_records_after_a_malformed_one_are_kept(spark, tmp_path):
+    # These records are corrupted on purpose: wrong lengths, a cut header, a cut block and plain junk.
+    sound = foreign_record(0, b"ten bytes.")
+    damaged = [sound.replace(b"10", length) for length in (b"4", b"40", b"9999", b"9" * 12, b"ten")]
+    damaged += [sound[:31], sound[:-9], b"junk\r\n\r\nmore"]
+    good = [foreign_record(number, b"whole") for number in range(len(damaged))]
+    (tmp_path / "whole").mkdir()
+    (tmp_path / "whole" / "a.warc.gz").write_bytes(gzip.compress(b"".join(map(bytes.__add__, damaged, good))))
+    (report,) = warc.normalize_archives(spark, f"{tmp_path}/whole", f"{tmp_path}/seekable").collect()
+    assert list(members_of((tmp_path / "seekable" / report.archive).read_bytes())) == good
+    assert report.error and report.skipped_bytes == sum(map(len, damaged))
+
+
 def test_an_empty_table_gives_no_records(spark, tmp_path):
     documents(spark, [], SCHEMA).write.parquet(f"{tmp_path}/pages.parquet")
     assert queries.warc_round_trip(spark, str(tmp_path)).collect() == []
