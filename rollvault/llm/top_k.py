@@ -1,11 +1,13 @@
 """Exact top-k search by inner product, with the no-random-access algorithm (Fagin, Lotem and Naor, 2001).
 
-Vectors are dealt into shards and queries into blocks, both of a bounded size. A task searches one shard for
-one block, and the best of all shards' answers are the best overall.
+Vectors are dealt into shards by falling norm, and queries into blocks, both of a bounded size. A task
+searches one shard for one block, and the best of all shards' answers are the best overall. The first shard
+gives each query a floor, and a shard whose norms are too small to reach a block's floors is not sent to it.
 """
 
 from collections.abc import Iterator
-from math import ceil
+from itertools import product
+from math import ceil, isqrt
 
 import numpy as np
 import pyarrow as pa
@@ -13,10 +15,17 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rollvault.llm.frames import one_per_id, write_stage
+from rollvault.operators.ordering import number_rows
 
 # The shares of the lists after which the bounds are checked. Few dimensions settle early, and many late.
 _DEPTHS = (1 / 64, 1 / 4, 3 / 4, 63 / 64, 1)
 _QUERIES_AT_ONCE = 64
+# The most bytes of components in a shard or a block. The larger these are, the less often a row is shuffled.
+_PART_BYTES = 16 << 20
+# Parts are made smaller than that to keep all tasks busy, but not smaller than this.
+_LEAST_PART_ROWS = 1024
+# Norms are rounded, so they are trusted only this far.
+_NORM_SLACK = 1 - 1e-9
 _LONG = np.iinfo(np.int64)
 
 
@@ -33,62 +42,106 @@ def top_k_inner_products(
     k: int,
     *,
     exclude_own_id: bool = False,
-    shard_rows: int = 4096,
-    block_rows: int = 1024,
+    shard_rows: int | None = None,
+    block_rows: int | None = None,
 ) -> DataFrame:
     """Each query's ``k`` highest scores, or all if fewer: ``query_id``, ``rank``, ``vec_id`` and ``score``.
 
     Both inputs have a ``vec_id`` and a ``vector`` of integers; other columns are ignored. Ties go to the
     smaller ``vec_id``. A shorter vector counts as padded with zeros, and a score beyond 64 bits as the
     nearest one that fits. Rows with a null id, vector or component take no part, and rows that share an id
-    count once, by the greatest vector.
+    count once, by the greatest vector. Vectors may be of any length, and an empty input gives no rows. The
+    sizes of shards and blocks, which by default follow that length, never change the result.
     """
     if k < 1:
         raise ValueError("k must be positive")
-    vectors, queries = write_stage(_usable(vectors)), write_stage(_usable(queries))
-    shards, blocks = max(1, ceil(vectors.count() / shard_rows)), max(1, ceil(queries.count() / block_rows))
-
-    def tiles(rows: DataFrame, own: str, parts: int, other: str, copies: int):
-        dealt = rows.withColumn(own, F.pmod(F.xxhash64("vec_id"), F.lit(parts)).cast("int"))
-        copied = dealt.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(copies - 1))))
-        return copied.groupBy("shard", "block")
-
-    searched = tiles(vectors, "shard", shards, "block", blocks)
-    paired = searched.cogroup(tiles(queries, "block", blocks, "shard", shards))
-    found = paired.applyInArrow(
-        lambda shard, block: _search_shard(shard, block, k + exclude_own_id),
-        "query_id long, vec_id long, score long",
-    )
-    if exclude_own_id:
-        found = found.where("query_id != vec_id")
+    wanted, queries = k + exclude_own_id, write_stage(_usable(queries))
+    vectors, last = number_rows(_usable(vectors), [F.desc("norm"), "vec_id"], "number", after=-1)
+    width, asked = vectors.agg(F.max(F.size("vector"))).first()[0] or 1, queries.count()
+    most_rows = ceil(_PART_BYTES / (8 * width))
+
+    def spread(rows: int) -> int:
+        tasks = int(queries.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        return min(most_rows, max(_LEAST_PART_ROWS, ceil(rows / (4 * tasks))))
+
+    vectors = vectors.withColumn("shard", F.expr(f"number div {shard_rows or spread(last + 1)}"))
+    blocks = max(1, ceil(asked / (block_rows or spread(asked))))
+    dealt = queries.withColumn("block", F.pmod(F.xxhash64("vec_id"), F.lit(blocks)))
+    first_shard = _copied(vectors.where("shard = 0"), "block", 0, F.lit(blocks))
+    found = write_stage(_search_tiles(first_shard, _copied(dealt, "shard", 0, F.lit(1)), wanted))
+    floors = _best(found, wanted).where(F.col("rank") == wanted).selectExpr("query_id AS vec_id", "score")
+    tiles = _promising_tiles(vectors, queries.join(floors, "vec_id", "left"), block_rows or most_rows)
+    found = found.union(_search_tiles(*tiles, wanted))
+    return _best(found.where("query_id != vec_id") if exclude_own_id else found, k)
+
+
+def _usable(rows: DataFrame) -> DataFrame:
+    rows = one_per_id(rows.select("vec_id", F.col("vector").cast("array<long>")), "vec_id", "vector")
+    squares = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x.cast("double") * x)
+    return rows.withColumn("norm", F.sqrt(squares)).dropna(subset="norm")
+
+
+def _best(found: DataFrame, k: int) -> DataFrame:
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
 
-def _usable(rows: DataFrame) -> DataFrame:
-    rows = rows.select("vec_id", F.col("vector").cast("array<long>"))
-    return one_per_id(rows, "vec_id", "vector").where(F.forall("vector", lambda x: x.isNotNull()))
+def _copied(rows: DataFrame, part: str, first: int, end: Column) -> DataFrame:
+    return rows.where(end > first).withColumn(part, F.explode(F.sequence(F.lit(first).cast("long"), end - 1)))
+
+
+def _promising_tiles(vectors: DataFrame, queries: DataFrame, block_rows: int) -> tuple[DataFrame, DataFrame]:
+    """The later shards and the queries, each copied to those tiles in which a floor can be reached.
+
+    No score exceeds the product of the two norms. Queries that need a similar norm share a block, and one
+    number for each shard and each block is collected.
+    """
+    needed = F.when(F.col("score") > 0, _NORM_SLACK * F.col("score") / F.col("norm")).otherwise(0.0)
+    queries = number_rows(queries.withColumn("needed", needed), ["needed", "vec_id"], "number", after=-1).rows
+    queries = queries.withColumn("block", F.expr(f"number div {block_rows}"))
+    needs = np.sort(queries.groupBy("block").min("needed").toArrow()[1].to_numpy())
+    norms = np.sort(vectors.groupBy("shard").max("norm").toArrow()[1].to_numpy())
+    blocks_served = F.get(F.lit(needs.searchsorted(norms[::-1], "right")), F.col("shard").cast("int"))
+    shards_needed = F.get(F.lit(len(norms) - norms.searchsorted(needs)), F.col("block").cast("int"))
+    later = _copied(vectors.where("shard > 0"), "block", 0, blocks_served)
+    return later, _copied(queries, "shard", 1, shards_needed)
+
+
+def _search_tiles(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame:
+    """Tiles are light in bytes and heavy in work, so Spark must not merge their partitions by size."""
+    tile, tasks = ["shard", "block"], int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    shards, blocks = (
+        rows.select(*tile, "vec_id", "vector").repartition(tasks, *tile).groupBy(tile)
+        for rows in (vectors, queries)
+    )
+    return shards.cogroup(blocks).applyInArrow(
+        lambda shard, block: _search_shard(shard, block, k), "query_id long, vec_id long, score long"
+    )
 
 
 def _search_shard(shard: pa.Table, block: pa.Table, k: int) -> pa.Table:
-    shard = shard.sort_by("vec_id")
-    answers = [np.empty((3, 0), np.int64)]
-    if len(shard) and len(block):
-        lists = pa.concat_arrays([*shard["vector"].chunks, *block["vector"].chunks])
-        vectors, queries = np.split(_matrix(lists), [len(shard)])
-        for _, settled, winners in settle_queries(vectors, queries, min(k, len(shard))):
+    """Scores are floats where these hold them exactly. Only rows with huge components take big integers."""
+    shard, answers = shard.sort_by("vec_id"), [np.empty((3, 0), np.int64)]
+    rows = pa.concat_tables([shard, block], promote_options="permissive")
+    ids, matrix = rows["vec_id"].to_numpy(), _matrix(rows["vector"].combine_chunks())
+    limit, is_vector = isqrt(2**52 // matrix.shape[1]), np.arange(len(rows)) < len(shard)
+    is_small = ((-limit <= matrix) & (matrix <= limit)).all(axis=1)
+    for small_vectors, small_queries in product([True, False], repeat=2):
+        stored, asking = is_vector & (is_small == small_vectors), ~is_vector & (is_small == small_queries)
+        if not (stored.any() and asking.any()):
+            continue
+        kind = float if small_vectors and small_queries else object
+        vectors, queries = matrix[stored].astype(kind), matrix[asking].astype(kind)
+        for _, settled, winners in settle_queries(vectors, queries, min(k, len(vectors))):
             scores = _saturated((vectors[winners] * queries[settled]).sum(axis=1)).astype(np.int64)
-            answers.append([block["vec_id"].to_numpy()[settled], shard["vec_id"].to_numpy()[winners], scores])
+            answers.append([ids[asking][settled], ids[stored][winners], scores])
     return pa.table(list(np.hstack(answers)), ["query_id", "vec_id", "score"])
 
 
 def _matrix(lists: pa.Array) -> np.ndarray:
-    """The vectors as rows: of floats where these hold all scores exactly, else of big integers."""
-    lengths, values = lists.value_lengths().to_numpy(), lists.flatten().to_numpy()
-    width = max(1, int(lengths.max()))
-    largest = max(int(values.max(initial=1)), -int(values.min(initial=0)))
-    matrix = np.zeros((len(lists), width), float if 2 * largest**2 * width * len(lists) < 2**53 else object)
-    matrix[np.arange(width) < lengths[:, None]] = values.astype(matrix.dtype)
+    lengths = lists.value_lengths().to_numpy()
+    matrix = np.zeros((len(lists), lengths.max(initial=1)), np.int64)
+    matrix[np.arange(matrix.shape[1]) < lengths[:, None]] = lists.flatten().to_numpy()
     return matrix
 
 
@@ -103,27 +156,35 @@ def settle_queries(
 
     Every dimension has two lists, for positive and for negative query components. An entry not yet read lies
     between the list's last value and the value read last, which bounds every score from both sides. A query
-    is settled once only ``k`` upper bounds reach its k-th highest lower bound.
+    is settled once no outsider can pass its k-th highest lower bound, or tie with it from an earlier row.
     """
     count = len(vectors)
     signed, weights = np.hstack([vectors, -vectors]), np.maximum(np.hstack([queries, -queries]), 0)
     listed_rows = np.argsort(-signed, axis=0)
     listed_values = np.take_along_axis(signed, listed_rows, axis=0)
     at_least = np.tile(listed_values[-1], (count, 1))
-    earlier_first = np.arange(count)[::-1]
     waiting, read = np.arange(len(queries)), 0
     for depth in sorted({ceil(share * count) for share in _DEPTHS}):
         np.put_along_axis(at_least, listed_rows[read:depth], listed_values[read:depth], axis=0)
         at_most = np.maximum(at_least, listed_values[depth - 1])
         unsettled = []
         for some in np.array_split(waiting, ceil(len(waiting) / _QUERIES_AT_ONCE)):
-            lower = _saturated(weights[some] @ at_least.T) * count + earlier_first
-            upper = _saturated(weights[some] @ at_most.T) * count + earlier_first
-            contenders = upper >= np.partition(lower, -k, axis=1)[:, [-k]]
-            settled = np.count_nonzero(contenders, axis=1) == k
-            rows, winners = np.nonzero(contenders[settled])
-            yield depth, some[settled][rows], winners
-            unsettled.append(some[~settled])
+            lower = _saturated(weights[some] @ at_least.T)
+            upper = lower if depth == count else _saturated(weights[some] @ at_most.T)
+            rows, winners = _certain(lower, upper, k)
+            yield depth, some[rows], winners
+            unsettled.append(np.delete(some, rows))
         waiting, read = np.concatenate(unsettled), depth
         if not len(waiting):
             return
+
+
+def _certain(lower: np.ndarray, upper: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """The row and column of every winner, in the rows of bounds that leave only ``k`` contenders."""
+    floor = np.partition(lower, -k, axis=1)[:, [-k]]
+    near = np.flatnonzero(np.count_nonzero(upper > floor, axis=1) <= k)
+    lower, upper, floor = lower[near], upper[near], floor[near]
+    tied, places = lower == floor, k - np.count_nonzero(lower > floor, axis=1, keepdims=True)
+    contenders = (upper > floor) | ((upper == floor) & (tied.cumsum(axis=1) - tied < places))
+    rows, columns = np.nonzero(contenders & (np.count_nonzero(contenders, axis=1, keepdims=True) == k))
+    return near[rows], columns

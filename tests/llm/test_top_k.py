@@ -1,10 +1,11 @@
 """The search against scoring every pair."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from rollvault.llm import queries
+from rollvault.llm import queries, top_k
 from rollvault.llm.top_k import quantize, settle_queries, top_k_inner_products
 from tests.llm.corpus import assert_matches_sql, documents, sample_dir
 from tests.support.tables import assert_rows
@@ -39,6 +40,31 @@ def test_reading_stops_as_soon_as_no_outsider_can_qualify():
     assert (depth, settled.tolist(), winners.tolist()) == (100, [0, 0, 0], [6397, 6398, 6399])
 
 
+def test_shards_whose_norms_cannot_reach_a_floor_are_never_sent(spark, monkeypatch):
+    def noting(vectors, *others):
+        sent.update(row.shard for row in vectors.collect())
+        return search_tiles(vectors, *others)
+
+    search_tiles, sent = top_k._search_tiles, set()
+    monkeypatch.setattr(top_k, "_search_tiles", noting)
+    vectors = np.random.default_rng(0).normal(size=(1000, 16)) * np.geomspace(10, 10_000, 1000)[:, None]
+    rows = list(enumerate(vectors.astype(int).tolist()))
+    assert_rows(search(spark, rows, 3, shard_rows=50, block_rows=20), best_by_brute_force(rows, 3))
+    assert 1 < len(sent) <= 10
+
+
+def test_one_huge_component_slows_only_its_own_row(monkeypatch):
+    def noting(vectors, asking, k):
+        searches.append((len(vectors), len(asking), vectors.dtype))
+        return settle_queries(vectors, asking, k)
+
+    searches = []
+    monkeypatch.setattr(top_k, "settle_queries", noting)
+    shard = pa.table({"vec_id": range(100), "vector": [[1, 2]] * 98 + [[192_000, 1], [2**60, 1]]})
+    assert top_k._search_shard(shard, shard[:1], 1)["score"].to_pylist() == [192_002, 2**60 + 2]
+    assert searches == [(99, 1, float), (1, 1, object)]
+
+
 def test_odd_rows_and_tables_with_fewer_rows_than_k(spark):
     usable = [(0, [1, 2, 3]), (1, [4]), (2, []), (3, [1, 1, 1, 9])]
     odd = [(None, [9, 9, 9]), (3, [1, 1, 1, 9]), (3, [0]), (5, None), (10, [1, None])]
