@@ -2,10 +2,12 @@
 
 Each step is a vote among one-versus-one linear support vector machines on hashed character n-grams. A
 machine that only has to separate two close relatives can spend all its weight on what tells them apart.
+Where a vote would have too many rivals, those with similar n-grams are grouped, and the groups compete first.
 """
 
 from collections import defaultdict
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from functools import cache, partial
 from itertools import combinations
 from typing import NamedTuple
 
@@ -34,48 +36,82 @@ FAMILIES = {
     "austronesian": ("id", "ms", "tl"),
 }
 
-# A model is sent to every executor, so its size is bounded: 1,000 machines take 130 MB.
-MAX_MACHINES = 1000
+# With at most so many rivals in a contest, it takes under 9 MB, and the machines grow like the languages.
+MAX_RIVALS = 12
+# So much of a model is sent to every executor at a time. A larger one is applied in several passes.
+MAX_MODEL_BYTES = 128 << 20
 _FEATURE_BITS = 15
+_FEATURES = (1 << _FEATURE_BITS) + 1
+_CENTROID_WIDTH = 2048
 _LONGEST_GRAM = 3
 _PENALTY = 10.0
 _MAX_SWEEPS = 50
 _TOLERANCE = 0.01
+_FIRST_CONTEST = ""
+
+# The rivals of a contest, each with the languages whose texts stand for it.
+_Rivals = Mapping[str, list[str]]
+_Sparse = tuple[np.ndarray, np.ndarray]
 
 
 class Contest(NamedTuple):
-    """Rivals, and a column of weights for each pair of them; a positive margin favours the first."""
+    """Rivals, and a column of weights for each pair of them; a positive margin favours the first.
+
+    The rivals are languages if the contest ``is_final``, and else name further contests. ``rows`` leads from
+    a feature to its weights. All features that no machine uses share row 0.
+    """
 
     rivals: tuple[str, ...]
+    is_final: bool
+    rows: np.ndarray
     weights: np.ndarray
 
-    def decide(self, grams: np.ndarray, values: np.ndarray) -> tuple[str, float]:
-        """The rival with the most wins, and a score from 0 to 1 that grows with its narrowest margin."""
-        if len(self.rivals) == 1:
-            return self.rivals[0], 1.0
-        margins = {rival: [] for rival in self.rivals}
-        duels = zip(combinations(self.rivals, 2), (values @ self.weights[grams]).tolist())
-        for (first, second), margin in duels:
-            margins[first].append(margin)
-            margins[second].append(-margin)
-        winner = max(margins, key=lambda rival: (sum(own > 0 for own in margins[rival]), sum(margins[rival])))
-        return winner, (1 + np.tanh(2 * min(margins[winner]))) / 2
+    @classmethod
+    def of(cls, rivals: _Rivals, is_final: bool, machines: Sequence[_Sparse]) -> "Contest":
+        """A contest from the features and weights of each machine."""
+        used = np.zeros(_FEATURES, bool)
+        for grams, _ in machines:
+            used[grams] = True
+        rows = (used.cumsum() * used).astype(np.uint16)
+        weights = np.zeros((used.sum() + 1, len(machines)), np.float32)
+        for column, (grams, values) in enumerate(machines):
+            weights[rows[grams], column] = values
+        return cls(tuple(rivals), is_final, rows if machines else rows[:0], weights)
+
+    def decide(self, texts: Sequence[_Sparse]) -> tuple[np.ndarray, np.ndarray]:
+        """Each text's winner, and a score from 0 to 1 that grows with the winner's narrowest margin.
+
+        The most wins decide, then the sum of the margins, and then the order of the rivals.
+        """
+        rivals = np.array(self.rivals, object)
+        if len(rivals) == 1:
+            return rivals.repeat(len(texts)), np.ones(len(texts))
+        first, second = np.triu_indices(len(rivals), 1)
+        margins = np.zeros((len(texts), len(rivals), len(rivals)))
+        margins[:, first, second] = [values @ self.weights[self.rows[grams]] for grams, values in texts]
+        margins = margins - margins.transpose(0, 2, 1)
+        wins, totals = np.count_nonzero(margins > 0, axis=2), margins.sum(axis=2)
+        winners = np.where(wins == wins.max(axis=1, keepdims=True), totals, -np.inf).argmax(axis=1)
+        others = np.arange(len(rivals)) != winners[:, None]
+        narrowest = margins[np.arange(len(texts)), winners].min(axis=1, where=others, initial=np.inf)
+        return rivals[winners], (1 + np.tanh(2 * narrowest)) / 2
 
 
 class LanguageModel(NamedTuple):
-    """The contest between the families, and the contest within each."""
+    """The first contest, between the families, and the further ones by name, each after its parent."""
 
     families: Contest
     languages: Mapping[str, Contest]
 
-    def predict(self, letters: str | None) -> tuple[str, float]:
-        """The language of a text that has been reduced to its letters, and the product of both scores."""
-        if letters is None or not self.languages:
-            return UNDETERMINED, 0.0
-        features = _features(letters)
-        family, family_score = self.families.decide(*features)
-        language, score = self.languages[family].decide(*features)
-        return language, family_score * score
+    def parts(self) -> list[dict[str, Contest]]:
+        """The contests in order, in portions that may be sent to every executor."""
+        parts, size = [{}], 0
+        for name, contest in {_FIRST_CONTEST: self.families, **self.languages}.items():
+            own = contest.rows.nbytes + contest.weights.nbytes
+            if size and size + own > MAX_MODEL_BYTES:
+                parts, size = [*parts, {}], 0
+            parts[-1][name], size = contest, size + own
+        return parts
 
 
 def train_language_model(
@@ -85,45 +121,100 @@ def train_language_model(
 
     The sample holds at most ``texts_per_language`` distinct whole texts of each language. ``doc_id`` only
     helps to draw it. Rows without a language or without a letter teach nothing, and a model that has learned
-    nothing finds every text undetermined.
+    nothing finds every text undetermined. There may be any number of languages, listed in a family or not.
     """
     apply_defaults(labelled.sparkSession, CORPUS_SETTINGS)
     sample = write_stage(_sample(labelled, texts_per_language))
     family_of = {language: family for family, languages in families.items() for language in languages}
     members = defaultdict(list)
-    for (language,) in sorted(sample.select("lang").distinct().take(MAX_MACHINES + 2)):
+    for (language,) in sorted(sample.select("lang").distinct().collect()):
         members[family_of.get(language, f"only {language}")].append(language)
 
-    # A contest maps each rival to the languages whose texts stand for it.
-    contests = [members, *({language: [language] for language in own} for own in members.values())]
-    duels = [pair for contest in contests for pair in combinations(contest.values(), 2)]
-    if len(duels) > MAX_MACHINES:
-        raise ValueError(f"these languages need more than {MAX_MACHINES} machines; group them into families")
+    centroids = cache(partial(_centroids, sample))
+    planned = list(_brackets(_FIRST_CONTEST, members, False, centroids))
+    for family, own in members.items():
+        planned += _brackets(family, {language: [language] for language in own}, True, centroids)
+    duels = [pair for _, rivals, _ in planned for pair in combinations(rivals.values(), 2)]
     fitted = iter(_fit_duels(sample, duels, texts_per_language))
-
-    def with_weights(rivals: Mapping[str, list[str]]) -> Contest:
-        columns = [next(fitted) for _ in combinations(rivals, 2)]
-        return Contest(tuple(rivals), np.ascontiguousarray(np.transpose(columns)))
-
-    between, *within = map(with_weights, contests)
-    return LanguageModel(between, dict(zip(members, within)))
+    contests = {
+        name: Contest.of(rivals, is_final, [next(fitted) for _ in combinations(rivals, 2)])
+        for name, rivals, is_final in planned
+    }
+    return LanguageModel(contests.pop(_FIRST_CONTEST), contests)
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """Add ``lang_pred`` and ``score``, which depend on nothing but each row's whole ``text``.
+    """Add ``lang_pred`` and ``score``, which depend on nothing but each row's whole ``text``, however long.
 
     The score orders predictions by confidence; it is not a calibrated probability. A null text or one without
     a letter is ``und`` with score 0, and a tie goes to the language that sorts first. Every row is judged
-    alone, so repeated rows and null ids are answered like any other. Columns of those two names are replaced.
+    alone, so repeated rows and null ids are answered like any other, and no rows give no rows. Columns of
+    those two names are replaced.
     """
-
-    @F.arrow_udf("lang_pred string, score double")
-    def predict(texts: pa.Array) -> pa.Array:
-        answer = pa.struct({"lang_pred": pa.string(), "score": pa.float64()})
-        return pa.array([model.predict(text.as_py()) for text in texts], answer)
-
-    prediction = predict(_letters())
-    return docs.withColumns({name: prediction[name] for name in ("lang_pred", "score")})
+    is_open = F.col("text").rlike(r"\p{L}").eqNullSafe(True) & F.lit(bool(model.languages))
+    name = F.when(is_open, _FIRST_CONTEST).otherwise(UNDETERMINED).alias("name")
+    verdict = F.struct(name, is_open.cast("double").alias("score"), (~is_open).alias("is_final"))
+    for number, contests in enumerate(model.parts()):
+        docs = write_stage(docs) if number else docs
+        docs, verdict = docs.withColumn("lang_pred", _after(contests, verdict)), F.col("lang_pred")
+    return docs.withColumns({"lang_pred": verdict["name"], "score": verdict["score"]})
+
+
+def _after(contests: Mapping[str, Contest], verdict: Column) -> Column:
+    """Hold those of ``contests`` that a text is due for. Its score is the product of all its scores."""
+
+    def advance(texts: pa.Array, verdicts: pa.Array) -> pa.Array:
+        names, scores, is_final = (np.array(field) for field in verdicts.flatten())
+        features = cache(lambda row: _features(texts[row].as_py()))
+        for name, contest in contests.items():
+            if len(due := np.flatnonzero((names == name) & ~is_final)):
+                names[due], own_scores = contest.decide([features(row) for row in due.tolist()])
+                scores[due], is_final[due] = scores[due] * own_scores, contest.is_final
+        return pa.StructArray.from_arrays([names, scores, is_final], ["name", "score", "is_final"])
+
+    @F.arrow_udf("name string, score double, is_final boolean")
+    def hold(texts: pa.Array, verdicts: pa.Array) -> pa.Array:
+        return pa.concat_arrays([advance(texts[part], verdicts[part]) for part in arrays.small_slices(texts)])
+
+    return hold(_letters(), verdict)
+
+
+def _brackets(
+    name: str, rivals: _Rivals, is_final: bool, centroids: Callable[[], Mapping[str, np.ndarray]]
+) -> Iterator[tuple[str, _Rivals, bool]]:
+    """One contest, or for too many rivals a contest between groups of similar ones, and those within each."""
+    if len(rivals) <= MAX_RIVALS:
+        yield name, rivals, is_final
+        return
+    points = np.stack([np.mean([centroids()[own] for own in side], axis=0) for side in rivals.values()])
+    listed, count = list(rivals.items()), min(MAX_RIVALS, 2 * len(rivals) // MAX_RIVALS)
+    groups = {f"{name}/{n}": dict(listed[at] for at in own) for n, own in enumerate(_clusters(points, count))}
+    yield name, {group: sum(own.values(), []) for group, own in groups.items()}, False
+    for group, own in groups.items():
+        yield from _brackets(group, own, is_final, centroids)
+
+
+def _clusters(points: np.ndarray, count: int) -> list[list[int]]:
+    """Cut the largest cluster across its main direction, at the widest gap in its middle half."""
+    clusters = [np.arange(len(points))]
+    while len(clusters) < count:
+        *clusters, largest = sorted(clusters, key=len)
+        along = np.linalg.svd(points[largest] - points[largest].mean(axis=0), full_matrices=False)[0][:, 0]
+        edge, gaps = len(largest) // 4, np.diff(np.sort(along))
+        clusters += np.split(largest[along.argsort()], [edge + 1 + gaps[edge : len(gaps) - edge].argmax()])
+    return sorted(sorted(cluster.tolist()) for cluster in clusters)
+
+
+def _centroids(sample: DataFrame) -> dict[str, np.ndarray]:
+    """The mean features of each language, folded to a width at which all can be collected."""
+
+    def centroid(texts: pa.Table) -> pa.Table:
+        vectors = (_features(letters.as_py()) for letters in texts["letters"])
+        folded = (np.bincount(grams % _CENTROID_WIDTH, values, _CENTROID_WIDTH) for grams, values in vectors)
+        return pa.table({"lang": texts["lang"][:1], "centroid": [sum(folded) / len(texts)]})
+
+    found = sample.groupBy("lang").applyInArrow(centroid, "lang string, centroid array<double>").toArrow()
+    return {language.as_py(): point.values.to_numpy() for language, point in zip(*found.columns)}
 
 
 def _letters() -> Column:
@@ -131,7 +222,7 @@ def _letters() -> Column:
     return F.when(F.col("text").rlike(r"\p{L}"), F.lower(F.regexp_replace("text", r"[^\p{L}\p{M}]+", " ")))
 
 
-def _features(letters: str) -> tuple[np.ndarray, np.ndarray]:
+def _features(letters: str) -> _Sparse:
     """A sparse vector: the square roots of the shares of hashed n-grams, then a constant for the bias."""
     characters = np.frombuffer(f" {letters.strip()} ".encode("utf-32-le"), np.uint32)
     multiplier, hashes = np.uint32(0x9E3779B1), np.ones(len(characters) + 1, np.uint32)
@@ -156,8 +247,8 @@ def _sample(labelled: DataFrame, limit: int) -> DataFrame:
     return texts.withColumn("number", number).where(F.col("number") <= limit)
 
 
-def _fit_duels(sample: DataFrame, duels: list[tuple[list[str], list[str]]], limit: int) -> list[np.ndarray]:
-    """The weights of each duel. The languages of one side share the limit on its texts."""
+def _fit_duels(sample: DataFrame, duels: list[tuple[list[str], list[str]]], limit: int) -> list[_Sparse]:
+    """The used features and weights of each duel. The languages of one side share the limit on its texts."""
     if not duels:
         return []
     roles = [
@@ -168,8 +259,9 @@ def _fit_duels(sample: DataFrame, duels: list[tuple[list[str], list[str]]], limi
     ]
     cast = F.broadcast(sample.sparkSession.createDataFrame(pa.Table.from_pylist(roles)))
     examples = sample.join(cast, "lang").where("number <= texts")
-    fitted = examples.groupBy("duel").applyInArrow(_fit_machine, "duel long, weights array<float>")
-    return [weights.values.to_numpy() for weights in fitted.toArrow().sort_by("duel")["weights"]]
+    schema = "duel long, grams array<int>, weights array<float>"
+    fitted = examples.groupBy("duel").applyInArrow(_fit_machine, schema).toArrow().sort_by("duel")
+    return [(grams.values.to_numpy(), values.values.to_numpy()) for _, grams, values in zip(*fitted.columns)]
 
 
 def _fit_machine(examples: pa.Table) -> pa.Table:
@@ -177,7 +269,7 @@ def _fit_machine(examples: pa.Table) -> pa.Table:
     examples = examples.sort_by([("number", "ascending"), ("lang", "ascending")])
     vectors = [_features(letters.as_py()) for letters in examples["letters"]]
     signs = examples["sign"].to_pylist()
-    weights, duals = np.zeros((1 << _FEATURE_BITS) + 1), np.zeros(len(signs))
+    weights, duals = np.zeros(_FEATURES), np.zeros(len(signs))
     softness, shuffler = 1 / (2 * _PENALTY), np.random.default_rng(0)
     for _ in range(_MAX_SWEEPS):
         before = duals.copy()
@@ -189,4 +281,5 @@ def _fit_machine(examples: pa.Table) -> pa.Table:
             weights[grams] += step * signs[row] * values
         if np.abs(duals - before).max() < _TOLERANCE:
             break
-    return pa.table({"duel": examples["duel"][:1], "weights": [weights.astype(np.float32)]})
+    used = np.flatnonzero(weights).astype(np.int32)
+    return pa.table({"duel": examples["duel"][:1], "grams": [used], "weights": [np.float32(weights[used])]})

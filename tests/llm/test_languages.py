@@ -1,11 +1,15 @@
 """Accuracy on held-out texts, also between made-up languages that are close relatives."""
 
 import zlib
+from itertools import combinations
+from math import tanh
 
+import numpy as np
 import pytest
 
 from rollvault.llm import languages, queries
 from tests.llm.corpus import ODD_TEXTS, Writer, documents, sample_dir, sample_rows
+from tests.support.tables import assert_rows
 
 SCHEMA = "doc_id long, text string, lang string"
 NORTH, SOUTH = ("ka", "lo", "mi", "sen", "tor", "bru"), ("да", "ни", "ко", "ла", "мир", "ве")
@@ -49,6 +53,42 @@ def test_close_relatives_are_told_apart(spark, model):
     assert all(0 <= row.score <= 1 for row in found)
 
 
+def test_two_hundred_unlisted_languages_are_grouped_and_told_apart(spark):
+    def texts(count):
+        own = [(f"l{n:03}", [*stems[n // 10], chr(0x4E00 + n), chr(0x5E00 + n)]) for n in range(200)]
+        return [(n, writer.text(20, syllables=parts), lang) for n, (lang, parts) in enumerate(own * count)]
+
+    writer = Writer(4)
+    stems = [["".join(writer.sample("abdefgiklmnoprstu", 2)) for _ in range(4)] for _ in range(20)]
+    model = languages.train_language_model(documents(spark, texts(5), SCHEMA))
+    contests = [model.families, *model.languages.values()]
+    assert max(len(contest.rivals) for contest in contests) <= languages.MAX_RIVALS
+    assert sum(contest.weights.shape[1] for contest in contests) < 6 * 200
+    found = predictions(spark, texts(2), model)
+    assert sum(row.lang_pred == row.lang for row in found) >= 0.97 * len(found)
+
+
+def test_a_large_model_gives_the_same_answers_in_several_passes(spark, model, monkeypatch):
+    rows = labelled_texts(5, 5) + [(*row, None) for row in ODD_TEXTS]
+    at_once = predictions(spark, rows, model)
+    monkeypatch.setattr(languages, "MAX_MODEL_BYTES", 100_000)
+    assert len(model.parts()) == 3
+    assert_rows(predictions(spark, rows, model), at_once)
+
+
+def test_the_vote_is_that_of_counting_wins_then_margins_then_order():
+    rivals, pairs = "abcd", list(combinations("abcd", 2))
+    outcomes = np.random.default_rng(0).integers(-1, 2, (200, len(pairs))).astype(np.float32)
+    machines = [(np.arange(200), margins) for margins in outcomes.T]
+    contest = languages.Contest.of(dict.fromkeys(rivals), True, machines)
+    winners, scores = contest.decide([(np.array([gram]), np.ones(1)) for gram in range(200)])
+    for outcome, winner, score in zip(outcomes.tolist(), winners, scores):
+        duels = dict(zip(pairs, outcome)) | {(b, a): -margin for (a, b), margin in zip(pairs, outcome)}
+        own = {rival: [duels[rival, other] for other in rivals if other != rival] for rival in rivals}
+        assert winner == max(rivals, key=lambda rival: (sum(m > 0 for m in own[rival]), sum(own[rival])))
+        assert score == pytest.approx((1 + tanh(2 * min(own[winner]))) / 2)
+
+
 def test_the_whole_text_counts(spark, model):
     writer = Writer(2)
     text = f"{writer.text(3000, syllables=SYLLABLES['n1'])} {writer.text(100_000, syllables=SYLLABLES['s2'])}"
