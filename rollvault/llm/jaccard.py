@@ -24,6 +24,7 @@ from rollvault.llm.frames import join_findings, keep_only_result, one_per_id, wr
 from rollvault.llm.shared_keys import Records, shared_records
 from rollvault.llm.shingles import MIN_SKETCH_WORDS, parity_sketch, prefix_signatures, shingle_sets
 from rollvault.operators.joins import lookup
+from rollvault.operators.tiles import tiled_join
 
 _TYPICAL_WORD_BYTES = 6
 # Comparing this many sketches for each entry of the index costs about as much as another pass of pivots.
@@ -71,7 +72,7 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
 
     A text with fewer words than a shingle has one token for all of them. A null or blank text has none and
     links with nothing. Rows without an id are left out, and rows that share an id count once, by the greatest
-    text. Other columns are ignored.
+    text. A very long text counts whole, other columns are ignored, and no rows give no rows.
     """
 
     def groups() -> DataFrame:
@@ -236,7 +237,7 @@ def _all_candidates(
     outside = (F.col("component") != F.col("largest")).alias("outside")
     entry = F.struct("doc_id", "component", "size", "unshared", "sketch", outside).alias("a")
     index = write_stage(lookup(entries, signatures, "signature", "inner").select("signature", entry))
-    met = index.where(a.outside).join(index.toDF("signature", "b"), "signature")
+    met = tiled_join(index.where(a.outside), index.toDF("signature", "b"), "signature")
     coarse = sum(F.bit_count(a.sketch[word].bitwiseXOR(b.sketch[word])) for word in range(MIN_SKETCH_WORDS))
     met = met.where((~b.outside | (a.component < b.component)) & plausible(coarse))
     ends = F.least(a.doc_id, b.doc_id).alias("first"), F.greatest(a.doc_id, b.doc_id).alias("second")

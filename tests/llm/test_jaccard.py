@@ -6,10 +6,12 @@ from itertools import combinations, pairwise
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from rollvault.llm import arrays, components, jaccard, queries
 from rollvault.llm.jaccard import Similarity
 from rollvault.llm.shingles import prefix_signatures
+from rollvault.operators import tiles
 from tests.llm.corpus import ODD_TEXTS, Writer, assert_matches_sql, documents, identified, sample_dir
 from tests.support.tables import assert_rows
 
@@ -134,3 +136,20 @@ def test_an_empty_table_has_no_groups(spark):
 
 def test_the_query_matches_its_sql(spark):
     assert_matches_sql(queries.ngram_jaccard_join(spark, sample_dir()), "ngram_jaccard_join")
+
+
+def test_texts_from_one_template_are_compared_in_tasks_of_a_bounded_size(spark, monkeypatch):
+    def noting(*sides):
+        pairs = tiles.tiled_join(*sides)
+        tasks.extend(row["count"] for row in pairs.groupBy(F.spark_partition_id()).count().collect())
+        return pairs
+
+    writer, tasks = Writer(9), []
+    template = [f"{word}{place}" if place % 25 else "{}" for place, word in enumerate(writer.words(300), 12)]
+    rows = [(n, " ".join(template).format(*writer.choices("uvwx", k=12))) for n in range(300)]
+    monkeypatch.setattr(jaccard, "tiled_join", noting)
+    monkeypatch.setattr(tiles, "TILE_SIDE", 32)
+    similarity = Similarity(4, 0.85)
+    found = jaccard.near_duplicate_groups(documents(spark, rows), similarity)
+    assert_rows(found, groups_by_brute_force(rows, similarity))
+    assert max(tasks) < 3 * tiles.TILES_PER_TASK * 32**2 < sum(tasks) / 5
