@@ -10,6 +10,8 @@ Three exact reductions keep the buckets small:
 - A phrase whose anchor occurs nowhere else has no neighbour to be compared with, and is not sent.
 - Identical phrases, told by 128 bits of hash, are sorted once. All but the earliest repeat it whole.
 - An anchor with too many different phrases for one task has them cut again by a longer anchor.
+
+On request, all suffixes that pass the first reduction are sorted across the cluster instead.
 """
 
 from functools import partial
@@ -21,11 +23,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollvault.llm import arrays
+from rollvault.llm.difference_cover import suffix_ranks
 from rollvault.llm.frames import bucket_count, keep_only_result, one_per_id, total_bytes, write_stage
 from rollvault.llm.shared_keys import Records, shared_records
 from rollvault.llm.spans import cut_spans, merge_spans
 from rollvault.llm.suffix_array import suffix_array
 from rollvault.operators.joins import lookup
+from rollvault.operators.ordering import running
 
 # A task receives buckets of about this many bytes, and sorts whole anchors of about so many bytes at a time.
 _BUCKET_BYTES = 4 << 20
@@ -36,34 +40,69 @@ CROWDED_BYTES = 1 << 18
 _PHRASE = {"key": "long", "digest": "long", "doc_id": "long", "origin": "int", "start": "int", "size": "int"}
 
 
-def remove_repeated_bytes(docs: DataFrame, length: int = 100) -> DataFrame:
+def remove_repeated_bytes(docs: DataFrame, length: int = 100, global_sort: bool = False) -> DataFrame:
     """Remove each byte covered by a string of ``length`` bytes that also starts earlier in the corpus.
 
     Earlier means in a document with a smaller ``doc_id``, or further left in the same ``text``. Strings may
     overlap, never cross documents, and are judged on the input. Adds ``removed``, the maximal removed byte
     ranges, and ``kept``, the remaining bytes; these are binary, since a range may end inside a character.
 
-    A null text keeps null, and texts shorter than ``length`` lose nothing. Rows without an id are left out,
-    and rows that share an id count once, by the greatest text.
+    With ``global_sort``, one suffix array spans the cluster and nothing is removed on the strength of a hash.
+    That shuffles a row for each repeated byte some tens of times, and costs accordingly.
+
+    A null text keeps null, texts shorter than ``length`` lose nothing, and a very long one is searched whole.
+    Rows without an id are left out, and rows that share an id count once, by the greatest text. Columns with
+    the two new names are replaced, and no rows give no rows.
     """
     if not 0 < length <= 1 << 16:
         raise ValueError("length must be between 1 and 65,536 bytes")
     docs = one_per_id(docs)
     whole = docs.select("doc_id", F.lit(0).alias("origin"), F.col("text").cast("binary"))
-    spans = keep_only_result(
-        docs.sparkSession, lambda: merge_spans(_repeated_spans(whole, length, (length + 1) // 2), ["doc_id"])
-    )
+    search = partial(_spans_by_global_sort if global_sort else _repeated_spans, whole, length)
+    spans = keep_only_result(docs.sparkSession, lambda: merge_spans(search((length + 1) // 2), ["doc_id"]))
     return cut_spans(docs, spans, "kept")
 
 
+def _shared_phrases(pieces: DataFrame, length: int, anchor_length: int) -> DataFrame:
+    cut = partial(_cut_phrases, length=length, anchor_length=anchor_length)
+    return write_stage(shared_records(pieces, cut, _PHRASE, (length - anchor_length + 2) // 2))
+
+
+def _spans_by_global_sort(docs: DataFrame, length: int, anchor_length: int) -> DataFrame:
+    """Rank the suffixes of all regions with shared anchors, and compare each window with the one before."""
+    position, size = F.col("position"), F.octet_length("text")
+    regions = merge_spans(_extents(_shared_phrases(docs, length, anchor_length)), ["doc_id"])
+    text = F.col("text").substr(F.col("start") + 1, F.col("end") - F.col("start")).alias("text")
+    number = F.monotonically_increasing_id().alias("text_id")
+    regions = write_stage(docs.join(regions, "doc_id").select(number, "doc_id", "start", text))
+    suffixes = regions.withColumn("position", F.explode(F.sequence(F.lit(0), size - 1)))
+    symbol = F.conv(F.hex(F.substring("text", position + 1, 1)), 16, 10).cast("long") + 1
+    ranks = suffix_ranks(suffixes.select("text_id", "position", symbol.alias("symbol")), length)
+
+    place = F.struct("doc_id", (F.col("start") + position).alias("start")).alias("place")
+    window = F.substring("text", position + 1, length).alias("window")
+    windows = suffixes.where(position + length <= size).select("text_id", "position", place, window)
+    windows = write_stage(windows.join(ranks, ["text_id", "position"]).withColumn("all", F.lit(0)))
+    in_order = partial(running, keys=["all"], order=["rank", "text_id", "position"])
+    compared = in_order(windows, previous={"before": F.col("window")})
+    compared = compared.withColumn("opens", ~F.col("window").eqNullSafe(F.col("before")))
+    groups = in_order(write_stage(compared.drop("window", "before")), totals={"group": F.expr("int(opens)")})
+    groups = write_stage(groups.selectExpr("group + int(opens) AS group", "place"))
+    earliest = groups.groupBy("group").agg(F.min("place").alias("earliest"))
+    later = lookup(groups, earliest, "group", "inner").where("place != earliest")
+    return _extents(later.select("place.*", F.lit(length).alias("size")))
+
+
+def _extents(phrases: DataFrame) -> DataFrame:
+    return phrases.select("doc_id", "start", (F.col("start") + F.col("size")).alias("end"))
+
+
 def _repeated_spans(pieces: DataFrame, length: int, anchor_length: int) -> DataFrame:
     """Spans of repeated windows in ``pieces``, each a ``text`` from byte ``origin`` of a document."""
-    cut = partial(_cut_phrases, length=length, anchor_length=anchor_length)
-    phrases = write_stage(shared_records(pieces, cut, _PHRASE, (length - anchor_length + 2) // 2))
+    phrases = _shared_phrases(pieces, length, anchor_length)
     place, identity = F.struct("doc_id", "start", "origin"), ["key", "digest", "size"]
     distinct = write_stage(phrases.groupBy(identity).agg(F.min(place).alias("earliest")))
-    copies = lookup(phrases, distinct, identity, "inner").where(place != F.col("earliest"))
-    spans = copies.select("doc_id", "start", (F.col("start") + F.col("size")).alias("end"))
+    spans = _extents(lookup(phrases, distinct, identity, "inner").where(place != F.col("earliest")))
 
     rivals = _sharing_an_anchor(distinct.select("key", "size", "earliest.*"))
     contested = write_stage(_with_bytes(rivals, pieces))

@@ -27,8 +27,8 @@ def removed_by_brute_force(rows, length):
         yield doc_id, spans, bytes(byte for byte, gone in zip(data, covered) if not gone)
 
 
-def assert_same_as_brute_force(spark, rows, length):
-    found = suffix_dedup.remove_repeated_bytes(documents(spark, rows), length).collect()
+def assert_same_as_brute_force(spark, rows, length, **options):
+    found = suffix_dedup.remove_repeated_bytes(documents(spark, rows), length, **options).collect()
     described = [(row.doc_id, tuple(map(tuple, row.removed)), bytes(row.kept or b"")) for row in found]
     assert_rows(described, removed_by_brute_force(rows, length))
 
@@ -60,6 +60,14 @@ def test_a_line_in_many_different_contexts_is_cut_again_without_changing_the_res
     assert_same_as_brute_force(spark, list(enumerate(texts)), 100)
 
 
+def test_one_suffix_array_across_the_cluster_removes_the_same_bytes(spark):
+    writer = Writer(2)
+    original = writer.text(60)
+    texts = [original, original, writer.edited(original, 4), "a" * 40, "é" * 30, "\0" * 20]
+    texts += ["".join(writer.choices("ab", k=size)) for size in range(10, 70)]
+    assert_same_as_brute_force(spark, [*enumerate(texts), *ODD_TEXTS], 11, global_sort=True)
+
+
 def test_an_empty_table_gives_an_empty_result(spark):
     assert_same_as_brute_force(spark, [], 100)
 
