@@ -1,8 +1,11 @@
 """What the corpus operators share on the Spark side: identifying rows and keeping intermediate tables."""
 
+import re
 from collections.abc import Callable
+from contextlib import suppress
 from contextvars import copy_context
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +16,7 @@ from rollvault.sources.scratch import materialize, scratch_scope
 CORPUS_SETTINGS = JOB_SETTINGS | {"spark.sql.execution.arrow.maxBytesPerBatch": "4m"}
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_PART_NUMBER = r"part-(\d+)-[^/]*$"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -69,6 +73,21 @@ def write_stage(rows: DataFrame) -> DataFrame:
         settings.set(_SHUFFLE_CLEANUP, before)
 
 
+def place_in_stage(rows: DataFrame) -> list[Column]:
+    """``part`` and ``position``: a key that sorts the rows of a written stage as they were written.
+
+    A scan does not keep that order, but the numbers of the files do. Other rows are numbered as they come.
+    """
+    part, position = F.spark_partition_id(), F.monotonically_increasing_id()
+    numbers = [re.search(_PART_NUMBER, file) for file in rows.inputFiles()]
+    if numbers and len({number[1] for number in numbers if number}) == len(numbers):
+        # Rows that were joined or grouped since they were read no longer know their file.
+        with suppress(AnalysisException):
+            source = rows["_metadata"]
+            part, position = F.regexp_extract(source.file_name, _PART_NUMBER, 1).cast("int"), source.row_index
+    return [part.alias("part"), position.alias("position")]
+
+
 def keep_only_result(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
     """Materialize what ``compute`` returns, and remove the intermediate tables that it wrote."""
     outside = copy_context()

@@ -12,7 +12,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rollvault.llm.frames import one_per_id, text_or_empty, write_stage
+from rollvault.llm.frames import join_findings, one_per_id, text_or_empty, write_stage
+from rollvault.llm.spans import merge_spans
 from rollvault.operators.joins import lookup
 from rollvault.operators.ordering import running
 
@@ -64,7 +65,8 @@ def plan_mix(docs: DataFrame, weights: DataFrame, recipe: Recipe = Recipe()) ->
 
     Every source gives its target, to the nearest word. Null is a source like any other. One without a
     positive weight gives nothing, and the weights of one listed twice add up. A null text has no words. Rows
-    without an id are left out, and rows that share an id count once, by the greatest text.
+    without an id are left out, and rows that share an id count once, by the greatest text. A very long text
+    fills many blocks, other columns are ignored, and no rows give an empty mix.
     """
     size = F.regexp_count(text_or_empty(), F.lit(_WORD)).cast("long").alias("size")
     docs = one_per_id(docs).select("doc_id", "source", _source_key(), size)
@@ -96,20 +98,32 @@ def mixed_blocks(docs: DataFrame, mix: Mix) -> DataFrame:
 
 
 def mixed_documents(docs: DataFrame, mix: Mix) -> DataFrame:
-    """The mix as rows of ``docs``: one for each epoch that takes from a document, with the words it takes."""
-    ranges = F.sort_array(F.collect_list(F.struct("first_word", "n_words"))).alias("ranges")
-    visits = mix.pieces.groupBy("doc_id", "epoch").agg(ranges, F.sum("n_words").alias("n_words"))
-    visits = visits.join(mix.documents.select("doc_id", "size"), "doc_id")
-    rows = one_per_id(docs).select("doc_id", F.struct("*").alias("row")).join(visits, "doc_id")
+    """The mix as rows of ``docs``: one for each unbroken range of words that an epoch takes from a document.
 
-    def taken_from(words: Column) -> Column:
-        parts = F.transform("ranges", lambda part: F.slice(words, part.first_word + 1, part.n_words))
-        return F.array_join(F.flatten(parts), "")
+    Words that were not neighbours never share a row. Rows come in the order of the slots in which they begin.
+    """
+    spans = mix.pieces.withColumns({"start": F.col("first_word"), "end": F.expr("first_word + n_words")})
+    opening = F.min_by(F.struct("shard", "slot", "place"), "start").alias("opening")
+    listed = F.collect_list(F.struct("start", "end", "opening")).alias("ranges")
+    visits = merge_spans(spans, ["doc_id", "epoch"], opening).groupBy("doc_id").agg(listed)
+    visits = write_stage(visits.join(mix.documents.select("doc_id", "size"), "doc_id"))
+    rows = join_findings(one_per_id(docs).select("doc_id", F.struct("*").alias("row")), visits, "inner")
+
+    def is_part(taken: Column) -> Column:
+        return taken.end - taken.start < F.col("size")
+
+    def excerpts(words: Column) -> Column:
+        def excerpt(taken: Column) -> Column:
+            part = F.array_join(F.slice(words, taken.start + 1, taken.end - taken.start), "")
+            return F.struct(taken.opening.alias("opening"), F.when(is_part(taken), part).alias("part"))
+
+        return F.transform("ranges", excerpt)
 
     # The one-element array has the text split once, not once for each range.
-    excerpt = F.transform(F.array(_words("row.text")), taken_from)[0]
-    text = F.when(F.col("n_words") == F.col("size"), F.col("row.text")).otherwise(excerpt)
-    return rows.select(F.col("row").withField("text", text).alias("row")).select("row.*")
+    split = F.array(F.when(F.exists("ranges", is_part), _words("row.text")))
+    taken = rows.select("row", F.inline_outer(F.transform(split, excerpts)[0]))
+    taken = taken.withColumn("row", F.col("row").withField("text", F.coalesce("part", "row.text")))
+    return taken.orderBy("opening.shard", "opening.slot", "opening.place").select("row.*")
 
 
 def _words(text: str = "text") -> Column:

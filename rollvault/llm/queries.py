@@ -139,6 +139,12 @@ def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     return judged.select("doc_id", *measurements, base_failed, "kept", "failures", "policy")
 
 
+def quality_rule_ablations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each rule of each policy rejects and what dropping it would bring back, from one stored ledger."""
+    ledger = quality.quality_ledger(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    return quality.rule_ablations(write_stage(ledger.drop("text")))
+
+
 def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's language, predicted by a model that never saw the held-out third of them."""
     remainder = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3

@@ -18,6 +18,7 @@ ODD_TEXTS += [(9003, None), (9004, ""), (9005, " \t\n"), (-9006, "é 😀 \x00"
 CLASHING = [
     "key", "count", "start", "end", "size", "words", "rank", "row", "score", "removed", "n_words", "a.b"
 ]
+CLASHING += ["kept", "failures", "token_ids", "lang_pred", "runs", "collapsed", "decoded", "part", "position"]
 
 
 class Writer(random.Random):

@@ -87,6 +87,20 @@ def test_blocks_and_documents_hold_exactly_the_words_that_were_counted(spark, mi
         assert max(epochs) <= min(min(epochs) + 1, 2)
 
 
+def test_a_row_holds_only_neighbouring_words_and_rows_follow_the_slots(spark):
+    rows = [(n, " ".join(f"{n}.{word}" for word in range(400)), "a") for n in range(6)]
+    docs, weights = documents(spark, rows, SCHEMA), spark.sql("SELECT 'a' AS source, 1 AS weight")
+    mix = mixing.plan_mix(docs, weights, mixing.Recipe(volume=0.5, block_words=32, shard_blocks=8))
+    blocks = sorted(mixing.mixed_blocks(docs, mix).collect(), key=lambda block: (block.shard, block.slot))
+    drawn = [word.strip() for block in blocks for word in block.words]
+
+    mixed = mixing.mixed_documents(docs, mix).collect()
+    assert len(rows) < len(mixed) < len(blocks)
+    assert all(row.text in rows[row.doc_id][1] for row in mixed)
+    openings = [drawn.index(row.text.split()[0]) for row in mixed]
+    assert openings == sorted(openings)
+
+
 def test_shards_draw_their_sources_at_random_in_the_mix_s_proportions(mix):
     slots = mix.pieces.select("shard", "slot", "source").distinct().collect()
     shards = grouped(slots, lambda slot: slot.shard)

@@ -109,3 +109,14 @@ def test_the_query_matches_plain_python_and_agrees_with_the_labels(spark):
     )
     kept_share = dict(labelled.groupBy("quality").agg(F.avg(F.col("kept").cast("int"))).collect())
     assert kept_share[1] > 0.98 and kept_share[0] < 0.02
+
+
+def test_the_ablations_of_the_sample_count_its_stored_failures(spark):
+    verdicts = queries.quality_rules(spark, sample_dir()).collect()
+    failed = Counter(row.failures & quality.STANDARD.mask for row in verdicts)
+    bits = {name: 1 << quality.RULES[name].bit for name in quality.STANDARD.rules}
+    failing = {name: sum(count for own, count in failed.items() if own & bit) for name, bit in bits.items()}
+    found = queries.quality_rule_ablations(spark, sample_dir())
+    found = found.where(F.col("policy") == quality.STANDARD.version)
+    expected = [(name, failing[name], failed[bit]) for name, bit in bits.items()]
+    assert_rows(found.select("rule", "failing_docs", "recovered_docs"), expected)
