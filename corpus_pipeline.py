@@ -4,12 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollvault.llm import jaccard, mixing, quality
-from rollvault.llm.frames import read_table, write_stage
+from rollvault.llm.frames import place_in_stage, read_table, write_stage
 from rollvault.llm.line_dedup import remove_repeated_units
 from rollvault.llm.queries import MIX, default_piece_model, repeating_weights
 from rollvault.llm.tokenization import encode_texts
 
-# Every stage reads these columns and ignores any others, and all but the last return them.
+# Every stage reads these columns and ignores any others, and all but the last return them. Each takes texts
+# whole, however long they are, and gives no rows for no rows.
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
 
@@ -36,17 +37,22 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give a document once for each epoch in which the mix takes from it, with the words that are taken.
+    """Give a row for each unbroken range of words that the mix takes, in the order of the mix.
 
-    Null is a source of its own. Texts without words are never taken, nor are rows without an id.
+    A very long text may so become several rows. Null is a source of its own. Texts without words are never
+    taken, nor are rows without an id, and of rows that share one, the greatest text counts.
     """
     docs = docs.select(COLUMNS)
     return _recounted(mixing.mixed_documents(docs, mixing.plan_mix(docs, repeating_weights(docs), MIX)))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each row's text by its token ids, checked by decoding them. A null text has no tokens."""
-    return encode_texts(docs.select(COLUMNS), default_piece_model(), verify=True).drop("text")
+    """Replace each row's whole text by its token ids, checked by decoding them. A null text has no tokens.
+
+    Repeated rows all stay. ``part`` and ``position`` tell them apart, and sort the rows as they came.
+    """
+    placed = docs.select(*COLUMNS, *place_in_stage(docs))
+    return encode_texts(placed, default_piece_model(), verify=True).drop("text")
 
 
 def _recounted(docs: DataFrame) -> DataFrame:
