@@ -5,6 +5,7 @@ from collections import Counter
 import pytest
 
 import corpus_pipeline
+from rollvault.llm.frames import write_stage
 from rollvault.llm.queries import default_piece_model
 from rollvault.llm.tokenization import decode_tokens
 from tests.llm.corpus import ODD_TEXTS, Writer, documents
@@ -40,12 +41,31 @@ def test_junk_copies_and_repeated_passages_never_reach_the_tokens(spark, tmp_pat
     assert all(row.n_chars == len(row.text) and row.round_trip and row.parity for row in found)
 
 
+def test_the_tokens_have_a_key_that_keeps_the_order_of_the_stage_before(spark):
+    rows = [(n % 3, "word " * (n % 50), "xx", "a", n) for n in range(300)]
+    ordered = documents(spark, rows, SCHEMA).repartitionByRange(7, "n_chars").sortWithinPartitions("n_chars")
+    tokens = corpus_pipeline.tokenize(spark, write_stage(ordered), "")
+    found = {(row.part, row.position): row.n_chars for row in tokens.collect()}
+    assert [found[key] for key in sorted(found)] == list(range(300))
+
+
+# The ids that each stage gives for the odd rows. Which of them the mix takes twice is up to its draws.
+ODD_SURVIVORS = {
+    "quality_rules": [],
+    "ngram_jaccard_join": [9001, 9002, 9003, 9004, 9005, -9006],
+    "substring_dedup": [9001, 9002, 9003, 9004, 9005, -9006],
+    "source_mix": [9001, 9002, -9006],
+    "sentencepiece_tokens": [doc_id for doc_id, _ in ODD_TEXTS],
+}
+
+
 @pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
 def test_a_stage_takes_odd_rows_and_empty_tables(spark, name, stage):
     prose = (1, Writer(1).sentences(5000))
     result = stage(
         spark, documents(spark, [(*row, None, None, None) for row in [prose, *ODD_TEXTS]], SCHEMA), ""
     )
-    assert 1 in {row.doc_id for row in result.collect()}
+    ids = [row.doc_id for row in result.collect()]
+    assert Counter(set(ids) if name == "source_mix" else ids) == Counter([1, *ODD_SURVIVORS[name]])
     assert result.columns == corpus_pipeline.COLUMNS or name == corpus_pipeline.STAGES[-1][0]
     assert stage(spark, documents(spark, [], SCHEMA), "").collect() == []
