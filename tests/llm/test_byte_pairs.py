@@ -81,7 +81,8 @@ def test_odd_and_long_texts_get_the_ids_of_the_library_and_decode_again(spark, v
     texts += ["<|endoftext|>", "it's  they'll \n\n x ", "a" * 20_001, " " * 5000 + "=" * 5000, "ab" * 9000]
     texts += ["".join(writer.words(4000)), writer.text(1_400_000)]
     rows = [*enumerate(texts), *ODD_TEXTS]
-    docs = documents(spark, rows).selectExpr("*", "1 token_ids", "'x' n_tokens", "2.5 decoded")
+    docs = documents(spark, rows).drop("token_ids", "decoded")
+    docs = docs.selectExpr("*", "1 token_ids", "'x' n_tokens", "2.5 decoded")
     found = decode_ids(encode_texts(docs, vocabulary), vocabulary)
     assert found.columns == docs.columns
     found = found.select("doc_id", "token_ids", "n_tokens", "decoded").toArrow().to_pylist()
