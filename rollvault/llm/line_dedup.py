@@ -57,7 +57,8 @@ def remove_repeated_units(
             without a rank, go to the smaller ``doc_id`` and then to the earlier place in the text.
 
     A null text stays null, and a document that is all repeats stays with an empty text. Rows without an id
-    are left out, and rows that share an id count once, by the greatest text.
+    are left out, and rows that share an id count once, by the greatest text. A very long text is searched
+    whole, a column named ``removed`` is replaced, and no rows give no rows.
     """
     if not units or set(units) - set(UNITS):
         raise ValueError(f"units must be some of {UNITS}")

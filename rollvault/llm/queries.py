@@ -87,7 +87,17 @@ def sentencepiece_tokens(spark: SparkSession, data_dir: str, model_path: str | N
 
 def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document without the passages that occur earlier in the corpus, and where these stood."""
-    deduplicated = remove_repeated_units(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return _with_removed_spans(remove_repeated_units(docs))
+
+
+def repeated_line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document without any line that occurs earlier in the corpus, however short: footers go too."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return _with_removed_spans(remove_repeated_units(docs, ["line"], min_words=1))
+
+
+def _with_removed_spans(deduplicated: DataFrame) -> DataFrame:
     spans = F.size("removed").cast("long").alias("n_spans")
     return deduplicated.select("doc_id", "text", removed_bytes().alias("n_removed"), spans, "removed")
 

@@ -39,6 +39,11 @@ def test_only_the_first_of_equal_lines_stays(spark):
     assert texts_after(spark, rows, ["line"], 1) == without_repeated_lines(rows) | {9003: None}
 
 
+def test_every_repeated_line_of_the_sample_goes(spark):
+    found = queries.repeated_line_dedup(spark, sample_dir()).select("doc_id", "text").collect()
+    assert dict(found) == without_repeated_lines(sample_rows("SELECT doc_id, text FROM documents")[1])
+
+
 def test_long_passages_go_and_stock_phrases_stay(spark):
     writer = Writer(1)
     passage, poem = writer.sentences(6), "\n".join(writer.text(4) for _ in range(8))
