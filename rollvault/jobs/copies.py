@@ -74,7 +74,7 @@ def carried_through(store: Store, effects: Effects) -> Effects:
     if removed and APPLIED_COMMANDS in store:
         edited[APPLIED_COMMANDS].append(traces.forgetting_rows(store[APPLIED_COMMANDS], removed))
     for name, table in _SUPPLEMENTS.items():
-        if name in store and table in removed and table not in replaced:
+        if name in store and table in removed:
             edited[name].append(Edit(materialize(_removed_ids(removed, table))))
     if "users" in removed and not removed["users"].isEmpty():
         accounts = matching(store["users"], _removed_ids(removed, "users"), "user_id")

@@ -20,7 +20,7 @@ from rollvault.plans.erasure import DELETIONS, delete_records, offboard
 from rollvault.plans.parsing import parse
 from rollvault.policy import ANY_ADMIN, AccessDenied
 from rollvault.sources.folders import Folder
-from rollvault.sources.rewriting import rewrite
+from rollvault.sources.rewriting import rewrite_all
 from rollvault.sources.schemas import RECORD_TABLES
 from rollvault.sources.scratch import materialize
 from rollvault.sources.store import JsonRecords, Store, open_store, retrying
@@ -213,18 +213,17 @@ def merge_duplicate_students(
     """
     store, note = open_store(spark, data_dir, store_dir), "merged_students"
     if store.progress.get(note) != [max_holders, store.files("student").paths]:
-        merged, report = identities.merge_students(store, key, max_holders)
-        report = store.stage("merged_records", report)
+        report = store.stage("merged_records", identities.plan_merge(store, max_holders))
+        edits = identities.merge_edits(store.read(report), key)
         gone = store.read(report).where("table_name = 'student' AND action = 'removed'")
         merges = gone.select(F.col("row_id").alias("student_id"), "survivor_id")
         links = persons.after_merge(copies.with_identities(store)[persons.IDENTITIES], merges)
         if APPLIED_COMMANDS in store:
-            forgotten = traces.forgetting_rows(store[APPLIED_COMMANDS], {"student": gone})
-            merged[APPLIED_COMMANDS] = rewrite(store, APPLIED_COMMANDS, [forgotten])
-        students = store.stage("student", merged["student"], layout=store.layout("student"))
+            edits[APPLIED_COMMANDS] = [traces.forgetting_rows(store[APPLIED_COMMANDS], {"student": gone})]
+        merged = rewrite_all(store, edits)
         store.publish(
-            replaced=merged | {"student": students, "merged_records": report, persons.IDENTITIES: links},
+            replaced=merged | {"merged_records": report, persons.IDENTITIES: links},
             appended={"student_merges": merges},
-            progress={note: [max_holders, students.paths]},
+            progress={note: [max_holders, merged["student"].paths]},
         )
     return store["merged_records"]

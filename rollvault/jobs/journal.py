@@ -22,7 +22,7 @@ from rollvault.plans.decisions import DECISION, ROLE_DECISIONS
 from rollvault.plans.parsing import FLAG_FIELDS, ID_FIELDS, TEXT_FIELDS, parse
 from rollvault.session import concurrently
 from rollvault.sources.folders import unique_name
-from rollvault.sources.rewriting import rewrite
+from rollvault.sources.rewriting import rewrite_all
 from rollvault.sources.schemas import RECORD_TABLES, Field, Table, Tables
 from rollvault.sources.store import ERASURE_MARKER, PUBLICATION_UPDATES, Store, TableFiles
 
@@ -111,20 +111,18 @@ def commit(store: Store, effects: Effects, progress: Mapping[str, Any] | None =
         REFUSED_COMMANDS: _REFUSED.conform(effects.outcomes.where(~is_applied())),
         APPLIED_COMMANDS: _APPLIED.conform(effects.outcomes.where(is_applied())),
     }
-    edited = [name for name in effects.edited if name in store]
-    writes = [partial(rewrite, store, name, effects.edited[name]) for name in edited]
+    writes = [partial(rewrite_all, store, effects.edited)]
     writes += [partial(store.stage, *table) for table in new_rows.items()]
     writes += [partial(store.stage, n, rows, layout=store.layout(n)) for n, rows in effects.replaced.items()]
     written = iter(concurrently(store.spark, writes))
-    rewritten, appended, replaced = (dict(zip(of, written)) for of in (edited, new_rows, effects.replaced))
+    rewritten = next(written)
+    appended, replaced = (dict(zip(of, written)) for of in (new_rows, effects.replaced))
 
     for name, files in rewritten.items():
         # A record table is published even if it is unchanged, so that no other job may add to it meanwhile.
-        if name in RECORD_TABLES or files != store.files(name):
+        if name in (*RECORD_TABLES, PUBLICATION_UPDATES) or files != store.files(name):
             added = appended.pop(name).paths if name in appended else []
             replaced[name] = replace(files, paths=files.paths + added)
-    if "grades" in rewritten and PUBLICATION_UPDATES in store:
-        replaced.setdefault(PUBLICATION_UPDATES, store.files(PUBLICATION_UPDATES))
     marker = {} if effects.erased is None else {ERASURE_MARKER: unique_name()}
     store.publish(replaced, appended, last_ids=effects.last_ids, progress={**(progress or {}), **marker})
 

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from rollvault.functions.checks import first_failure
 from rollvault.functions.crypto import Key
-from rollvault.operators.joins import last_row, overwrite
+from rollvault.operators.edits import Edit
+from rollvault.operators.joins import last_row
 from rollvault.plans.commands import Effects, admission, assign_ids, commands_of, find, insertion, last_writes
 from rollvault.sources.schemas import Tables
 from rollvault.sources.scratch import materialize
@@ -40,6 +41,7 @@ def enter_grades(tables: Tables, commands: DataFrame, key: Key, last_id: int) ->
         grade_value_encrypted=F.col("grade_value_encrypted"),
         is_published=F.lit(False),
         date_entered=F.col("received_at"),
+        published_date=F.lit(None).cast("timestamp_ntz"),
     )
 
 
@@ -79,8 +81,6 @@ def publication_states(accepted: DataFrame) -> DataFrame:
 
 
 def publish_grades(tables: Tables, commands: DataFrame) -> Effects:
-    """Rewrite the grades so that each one's last accepted command decides whether it is published."""
+    """Edit the grades so that each one's last accepted command decides whether it is published."""
     outcomes = materialize(judge_publishing(tables, commands))
-    updates = publication_updates(tables, outcomes)
-    grades = overwrite(tables["grades"], updates, "grade_id", ["is_published", "published_date"])
-    return Effects(outcomes, replaced={"grades": grades})
+    return Effects(outcomes, edited={"grades": [Edit(publication_updates(tables, outcomes).drop("cmd_id"))]})

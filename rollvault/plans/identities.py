@@ -6,12 +6,13 @@ from pyspark.sql import functions as F
 from rollvault.functions.checks import every_match, translate
 from rollvault.functions.crypto import Key
 from rollvault.functions.text import normalized
+from rollvault.operators.edits import Edit
 from rollvault.operators.graphs import connected_components
 from rollvault.operators.joins import lookup, union_all
 from rollvault.plans.commands import find
 from rollvault.plans.integrity import row_label
 from rollvault.policy import INSTRUCTOR, STAFF, STUDENT, TA, USUAL_CLEARANCE
-from rollvault.sources.schemas import Tables
+from rollvault.sources.schemas import RECORD_TABLES, Tables
 from rollvault.sources.scratch import materialize
 
 # An email, or a name with a birth date, that more students than this have is a placeholder.
@@ -69,8 +70,8 @@ def duplicate_students(student: DataFrame, max_holders: int) -> DataFrame:
     )
 
 
-def merge_students(tables: Tables, key: Key, max_holders: int) -> tuple[dict[str, DataFrame], DataFrame]:
-    """The five tables after each cluster is merged into its lowest id, and what happened to which record.
+def plan_merge(tables: Tables, max_holders: int) -> DataFrame:
+    """Which records are kept, moved or removed when each cluster is merged into its lowest id.
 
     Of a survivor's enrollments in one course the oldest stays. No grade, mark or account is lost.
     """
@@ -84,23 +85,36 @@ def merge_students(tables: Tables, key: Key, max_holders: int) -> tuple[dict[str
     survivor, in_one_course = F.col("survivor_id"), ["survivor_id", "course_id"]
     moves = survivor != F.col("student_id")
     names = ("student", "enrollment", "grades", "attendance", "users")
-    judged = {name: tables[name].join(survivors, "student_id", "left") for name in names}
+    judged = {name: tables[name].join(survivors, "student_id") for name in names}
     oldest = judged["enrollment"].groupBy(in_one_course).agg(F.min("enrollment_id").alias("oldest"))
     judged["enrollment"] = lookup(judged["enrollment"], materialize(oldest.dropna()), in_one_course)
     actions = {
         "student": F.when(moves, "removed").when(~moves, "kept"),
         "enrollment": F.when(F.col("enrollment_id") > F.col("oldest"), "removed").when(moves, "moved"),
     }
-    id_copy = F.when(moves, key.encrypt(survivor)).otherwise(F.col("student_id_encrypted"))
-    changes = {
-        "student": {"clearance_level": F.coalesce("level", "clearance_level")},
-        "grades": {"student_id_encrypted": id_copy},
-    }
-    merged, reports = {}, []
+    reports = []
     for name, rows in judged.items():
-        rows = rows.withColumn("action", actions.get(name, F.when(moves, "moved")))
-        moved = rows.withColumns({"student_id": F.coalesce(survivor, "student_id")} | changes.get(name, {}))
-        merged[name] = moved.where(~F.col("action").eqNullSafe("removed")).select(tables[name].columns)
-        reports.append(rows.select(*row_label(name), "action", "student_id", survivor, "level"))
+        action = actions.get(name, F.when(moves, "moved")).alias("action")
+        reports.append(rows.select(*row_label(name), action, "student_id", survivor, "level"))
     report = union_all(reports).dropna(subset="action")
-    return merged, report.withColumnsRenamed({"student_id": "old_student_id", "level": "clearance_level"})
+    return report.withColumnsRenamed({"student_id": "old_student_id", "level": "clearance_level"})
+
+
+def merge_edits(plan: DataFrame, key: Key) -> dict[str, list[Edit]]:
+    """The edits of each table that carry out a :func:`plan_merge`."""
+    survivor = F.col("survivor_id")
+    to_survivor = [survivor.alias("student_id")]
+    new_values = {
+        "student": {"removed": [], "kept": ["clearance_level"]},
+        "enrollment": {"removed": [], "moved": to_survivor},
+        "grades": {"moved": [*to_survivor, key.encrypt(survivor).alias("student_id_encrypted")]},
+        "attendance": {"moved": to_survivor},
+        "users": {"moved": to_survivor},
+    }
+
+    def edit(name: str, action: str) -> Edit:
+        own = plan.where((F.col("table_name") == name) & (F.col("action") == action))
+        row_id = F.col("row_id").alias(RECORD_TABLES[name].id_column)
+        return Edit(own.select(row_id, *new_values[name][action]))
+
+    return {name: [edit(name, action) for action in actions] for name, actions in new_values.items()}

@@ -7,7 +7,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollvault.functions.checks import all_of, any_of, first_failure, translate
-from rollvault.operators.joins import overwrite, union_all
+from rollvault.operators.edits import Edit
+from rollvault.operators.joins import union_all
 from rollvault.operators.ordering import running
 from rollvault.plans.commands import Effects, admission, commands_of, find, is_applied, last_writes
 from rollvault.policy import ADMIN, INSTRUCTOR, STUDENT, TA
@@ -85,16 +86,15 @@ def edit_profiles(tables: Tables, commands: DataFrame, *operations: str) -> Effe
     """
     judges = {"edit_student": judge_student_edits, "edit_own_profile": judge_own_edits}
     outcomes = materialize(union_all(judges[operation](tables, commands) for operation in operations))
-    edited: dict[str, DataFrame] = {}
+    edited: dict[str, list[Edit]] = {}
     for table, columns, set_by in _EDITABLE:
         if set(set_by).isdisjoint(operations):
             continue
-        key = RECORD_TABLES[table].id_column
+        key = F.col("record_id").alias(RECORD_TABLES[table].id_column)
         among = (F.col("table_name") == table) & F.col("operation").isin(*set_by)
         updates = last_writes(tables, outcomes, among, "record_id", *columns)
-        rows = edited[table] if table in edited else tables[table]
-        edited[table] = overwrite(rows, updates.withColumnRenamed("record_id", key), key, columns)
-    return Effects(outcomes, replaced=edited)
+        edited.setdefault(table, []).append(Edit(updates.select(key, *columns)))
+    return Effects(outcomes, edited=edited)
 
 
 def change_history(tables: Tables, commands: DataFrame) -> DataFrame:

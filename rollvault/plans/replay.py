@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from rollvault.functions.checks import first_failure
 from rollvault.functions.crypto import Key
+from rollvault.operators.edits import Edit
 from rollvault.operators.joins import lookup, matching, same_rows, union_all
 from rollvault.operators.ordering import running
 from rollvault.plans import grading, profiles, rosters
@@ -74,8 +75,8 @@ def replay(
 
 
 def _with_removals(tables: Tables, effects: Effects, removals: Removals) -> Effects:
-    """Rewrite the tables that lose rows. Those that only grow are still appended to."""
-    final = _dated(effects.applied_to(tables), removals, *RECORD_TABLES)
+    """Take the removed rows out of the stored and the new ones. No edit changes a key that decides this."""
+    final = _dated(replace(effects, edited={}).applied_to(tables), removals, *RECORD_TABLES)
     goes = F.col(REMOVED_AT).isNotNull()
     ids = {
         name: final[name].where(goes).withColumnRenamed(table.id_column, "row_id")
@@ -86,13 +87,9 @@ def _with_removals(tables: Tables, effects: Effects, removals: Removals) -> Effe
     if not shrinking:
         return effects
     removed = {name: gone.where(F.col("table_name") == name) for name in shrinking}
-    return replace(
-        effects,
-        outcomes=blank_entries(effects.outcomes, removed),
-        appended={name: rows for name, rows in effects.appended.items() if name not in shrinking},
-        replaced={**effects.replaced, **{name: final[name].where(~goes) for name in shrinking}},
-        removed=removed,
-    )
+    keys = {name: rows.select("row_id").toDF(RECORD_TABLES[name].id_column) for name, rows in removed.items()}
+    shrunk = effects.then(Effects(effects.outcomes, edited={name: [Edit(own)] for name, own in keys.items()}))
+    return replace(shrunk, outcomes=blank_entries(effects.outcomes, removed), removed=removed)
 
 
 def _dated(tables: Tables, removals: Removals, *names: str) -> Tables:

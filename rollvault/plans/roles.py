@@ -4,7 +4,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollvault.functions.checks import all_of, any_of, first_failure, first_match, translate
-from rollvault.operators.joins import lookup, overwrite
+from rollvault.operators.edits import Edit
+from rollvault.operators.joins import lookup
 from rollvault.operators.ordering import Numbered, running
 from rollvault.plans.commands import (
     APPROVAL,
@@ -83,12 +84,11 @@ def apply_decisions(tables: Tables, outcomes: DataFrame) -> Effects:
     """
     statuses = outcomes.where(is_applied()).withColumn("status", translate("outcome", STATUS_BY_OUTCOME))
     grants = last_writes(tables, outcomes, F.col("outcome") == APPROVAL, "user_id", "requested_role")
-    roles = grants.withColumnRenamed("requested_role", "role")
     return Effects(
         outcomes,
-        replaced={
-            "role_requests": overwrite(tables["role_requests"], statuses, "request_id", ["status"]),
-            "users": overwrite(tables["users"], roles, "user_id", ["role"]),
+        edited={
+            "role_requests": [Edit(statuses.select("request_id", "status"))],
+            "users": [Edit(grants.select("user_id", F.col("requested_role").alias("role")))],
         },
     )
 

@@ -1,23 +1,39 @@
 """Editing a stored table by writing anew only the folders that hold an edited row."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollvault.operators.edits import Edit, after_edits
 from rollvault.operators.joins import union_all
+from rollvault.session import concurrently
 from rollvault.sources.folders import enclosing, source_file
 from rollvault.sources.layout import folders_for, ranged_folders
 from rollvault.sources.schemas import TABLES
-from rollvault.sources.store import JsonRecords, Store, TableFiles
+from rollvault.sources.store import PUBLICATION_UPDATES, JsonRecords, Store, TableFiles
+
+
+def rewrite_all(store: Store, edited: Mapping[str, Sequence[Edit]]) -> dict[str, TableFiles]:
+    """Stage, side by side, those of the ``edited`` tables that the store has.
+
+    With the grades come the streamed publication updates, which go on lying over them. Only the updates of
+    grades whose state an edit sets anew are dropped.
+    """
+    edited = {name: edits for name, edits in edited.items() if name in store}
+    if "grades" in edited and PUBLICATION_UPDATES in store:
+        overruled = [Edit(edit.keys) for edit in edited["grades"] if "is_published" in edit.columns]
+        edited[PUBLICATION_UPDATES] = [*edited.get(PUBLICATION_UPDATES, []), *overruled]
+    staged = concurrently(store.spark, [partial(rewrite, store, *table) for table in edited.items()])
+    return dict(zip(edited, staged))
 
 
 def rewrite(store: Store, name: str, edits: Sequence[Edit]) -> TableFiles:
     """Stage a table as it is after ``edits``. If they touch no row, these are its present files."""
     files = store.files(name)
-    touched = _touched_folders(store, name, edits)
+    touched = _touched_folders(store, name, edits) if edits else []
     if not touched:
         return files
     ranged = [] if files.base_path else ranged_folders(touched)

@@ -57,6 +57,13 @@ def test_a_streamed_withdrawal_hides_the_grade_and_batch_jobs_respect_it(spark,
         assert transcript() == expected
 
 
+def test_a_batch_overrules_the_stream_only_for_the_grades_that_it_names(spark, campus, store_dir):
+    streamed = campus(commands=[publishing(1, 1, False), publishing(2, 3, False)])
+    write_streams.stream_publish_state(spark, streamed.path, store_dir)
+    states = writes.apply_grade_publishing(spark, campus(commands=[publishing(3, 1, True)]).path, store_dir)
+    assert_rows(states.select("grade_id", "is_published"), [(1, True), (2, False), (3, False), (4, True)])
+
+
 def test_streamed_averages_follow_what_jobs_do_to_the_grades_of_a_store(spark, campus, store_dir, tmp_path):
     data = campus(commands=[entry(1, 2), entry(2, 2), command(3, ADMIN_ID, "delete_course", course_id=1)])
     steps = {
