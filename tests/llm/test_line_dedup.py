@@ -2,12 +2,15 @@
 
 import re
 import string
+from itertools import groupby, pairwise
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from rollvault.llm import queries
+from rollvault.llm import arrays, queries
 from rollvault.llm.line_dedup import remove_repeated_units
+from rollvault.llm.signatures import term_hashes
 from tests.llm.corpus import ODD_TEXTS, Writer, documents, identified, sample_dir, sample_rows, words_of
 
 NO_PUNCTUATION = str.maketrans(dict.fromkeys(string.punctuation, " "))
@@ -30,6 +33,51 @@ def without_repeated_lines(rows):
     return result
 
 
+def lines_and_stretches(data):
+    """The words and byte range of each line and chosen stretch. Hashes serve only to make that choice."""
+    found = list(re.finditer(rb"[^\s%s]+" % re.escape(string.punctuation).encode(), data))
+    words, starts = [word[0].decode().lower() for word in found], [word.start() for word in found]
+    by_line = groupby(range(len(words)), lambda number: data.rfind(b"\n", 0, starts[number]) + 1)
+    worded = {start: tuple(words[number] for number in own) for start, own in by_line}
+    lines = [(worded[start], start, end) for start, end in pairwise([*worded, len(data)])]
+    if len(words) < 35:
+        return lines, []
+    order = (arrays.window_hashes(term_hashes(pa.array(words)), 20) >> 32).tolist()
+    chosen = sorted({min(range(at, at + 16), key=order.__getitem__) for at in range(len(order) - 15)})
+    starts.append(len(data))
+    return lines, [(tuple(words[at : at + 20]), starts[at], starts[at + 20]) for at in chosen]
+
+
+def without_repeated_passages(rows):
+    seen, result = set(), {}
+    for doc_id, text in identified(rows).items():
+        data, removed = text.encode(), set()
+        for kind, units in enumerate(lines_and_stretches(data)):
+            run_start, run_end, run_words = 0, -1, 0
+            for words, start, end in units:
+                if (kind, words) in seen:
+                    if start > run_end:
+                        run_start, run_words = start, 0
+                    run_end, run_words = end, run_words + len(words)
+                    removed.update(range(run_start, run_end) if run_words >= 20 else [])
+                seen.add((kind, words))
+        result[doc_id] = bytes(byte for at, byte in enumerate(data) if at not in removed).decode()
+    return result
+
+
+def test_the_passages_of_the_sample_go_as_when_texts_are_read_one_by_one(spark):
+    rows = sample_rows("SELECT doc_id, text FROM documents")[1]
+    found = queries.substring_dedup(spark, sample_dir()).select("doc_id", "text").collect()
+    assert dict(found) == without_repeated_passages(rows) != dict(rows)
+
+
+def test_pasted_passages_and_runs_of_short_lines_go_as_when_texts_are_read_one_by_one(spark):
+    writer = Writer(3)
+    parts = [writer.text(writer.choice([3, 8, 19, 20, 50])) + writer.choice(" \n\n") for _ in range(40)]
+    rows = list(enumerate("".join(writer.choices(parts, k=6)) + writer.text(5) for _ in range(80)))
+    assert texts_after(spark, rows) == without_repeated_passages(rows)
+
+
 def test_only_the_first_of_equal_lines_stays(spark):
     writer = Writer(0)
     lines = [writer.text(writer.randint(1, 30)) for _ in range(60)] + ["", " ", "---"]
