@@ -17,7 +17,7 @@ from rollvault.sources.schemas import RECORD_TABLES, TABLES, Tables
 from rollvault.sources.scratch import materialize
 from rollvault.sources.store import PUBLICATION_UPDATES, Store, TableFiles
 
-ERASURE_STATUS = "erasure_status"
+ERASURE_STATUS, FOLLOWED_ERASURES = "erasure_status", "followed_erasures"
 # Reports that name students by id alone, as proof of what was done to their records.
 RECEIPTS = (
     "student_deletions",
@@ -25,6 +25,7 @@ RECEIPTS = (
     "erasure_traces",
     "erasure_targets",
     "erased_identities",
+    FOLLOWED_ERASURES,
     *persons.LASTING_TABLES,
 )
 # Tables that add to the rows of a record table. They must not speak for a new row that gets a freed id.
@@ -86,19 +87,19 @@ def carried_through(store: Store, effects: Effects) -> Effects:
         erased = None
     if erased is not None:
         replaced[ERASURE_STATUS] = erasure_status(store)
-        for name, edit in _without_persons(store, erased).items():
+        for name, edit in without_persons(store, extracts(store), erased).items():
             edited[name].append(edit)
+        if APPLIED_COMMANDS in store:
+            edited[APPLIED_COMMANDS].append(traces.forgetting_persons(store[APPLIED_COMMANDS], erased))
     return replace(effects, appended=appended, replaced=replaced, edited=dict(edited), erased=erased)
 
 
-def _without_persons(store: Store, ids: DataFrame) -> dict[str, Edit]:
+def without_persons(store: Store, names: list[str], ids: DataFrame) -> dict[str, Edit]:
     """Copies of commands are searched like the log itself; other extracts lose rows by ``student_id``."""
     own_rows = Edit(ids.where(persons.of_kind(REGISTRATION)).select(F.col("known_id").alias("student_id")))
-    edits = dict.fromkeys(extracts(store), own_rows)
+    edits = dict.fromkeys(names, own_rows)
     for name in (name for name in edits if "`cmd_id`" in store.files(name).schema):
         edits[name] = Edit(traces.commands_with_details(store[name], ids))
-    if APPLIED_COMMANDS in store:
-        edits[APPLIED_COMMANDS] = traces.forgetting_persons(store[APPLIED_COMMANDS], ids)
     return edits
 
 

@@ -19,11 +19,11 @@ from rollvault.plans.commands import APPLIED_COMMANDS, DELETED, Effects, with_ac
 from rollvault.plans.erasure import DELETIONS, delete_records, offboard
 from rollvault.plans.parsing import parse
 from rollvault.policy import ANY_ADMIN, AccessDenied
-from rollvault.sources.folders import Folder
+from rollvault.sources.folders import Folder, unique_name
 from rollvault.sources.rewriting import rewrite_all
 from rollvault.sources.schemas import RECORD_TABLES
 from rollvault.sources.scratch import materialize
-from rollvault.sources.store import JsonRecords, Store, open_store, retrying
+from rollvault.sources.store import ERASURE_MARKER, JsonRecords, Store, open_store, retrying
 
 
 @retrying
@@ -196,6 +196,34 @@ def audit_erasure(spark: SparkSession, data_dir: str, store_dir: str | None = No
     return report_leftovers(open_store(spark, data_dir, store_dir or (data_dir if is_store else None)))
 
 
+@retrying
+def follow_erasures(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Remove the persons whom one store has erased from the extracts that another store has published.
+
+    ``data_dir`` is the store that erased them. They leave the extracts in ``store_dir`` under every id they
+    ever had, and leftover files are listed as by :func:`audit_erasure`. A store with students of its own is
+    refused, since its next export would bring them back: run the erasure itself there.
+
+    Returns ``followed_erasures``: how often each extract had mentioned each person, over all runs.
+    """
+    store = open_store(spark, data_dir, store_dir)
+    if store.publisher_of("student") == store.path:
+        raise ValueError(f"{store.path} holds students of its own; erase them there")
+    ids = copies.erased_ids(store, {})
+    own = {name: store[name] for name in copies.extracts(store) if store.publisher_of(name) == store.path}
+    receipts = store.stage(copies.FOLLOWED_ERASURES, traces.count_mentions(own, ids))
+    holders = [name for (name,) in store.read(receipts).select("table_name").distinct().collect()]
+    edits = {name: [edit] for name, edit in copies.without_persons(store, holders, ids).items()}
+    store.publish(
+        replaced=rewrite_all(store, edits) | {copies.ERASURE_STATUS: copies.erasure_status(store)},
+        appended={copies.FOLLOWED_ERASURES: receipts},
+        progress={ERASURE_MARKER: unique_name()} if holders else {},
+    )
+    report_leftovers(store)
+    by_person = store[copies.FOLLOWED_ERASURES].groupBy("table_name", "student_id")
+    return by_person.agg(F.sum("mentions").alias("mentions"))
+
+
 @retrying
 def merge_duplicate_students(
     spark: SparkSession,

@@ -118,6 +118,14 @@ def find_traces(tables: Tables, ids: DataFrame) -> DataFrame:
     return union_all(placed).distinct()
 
 
+def count_mentions(extracts: Tables, ids: DataFrame) -> DataFrame:
+    """For each ``table_name`` and person, how often the table ``mentions`` one of their ids with details."""
+    found = [ids.select(F.lit("").alias("table_name"), "student_id").limit(0)]
+    for name, rows in extracts.items():
+        found.append(mentions_of(rows, ids).where("has_details").withColumn("table_name", F.lit(name)))
+    return union_all(found).groupBy("table_name", "student_id").agg(F.count("*").alias("mentions"))
+
+
 def count_traces(ids: DataFrame, commands: DataFrame, extracts: list[DataFrame]) -> DataFrame:
     """For each of ``ids``, how many distinct ``commands`` mention it and how many extract rows are its."""
     counts, one = ["commands_cleared", "records_removed"], F.lit(1)

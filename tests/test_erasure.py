@@ -247,3 +247,28 @@ def test_an_erasure_cleans_the_export_that_overtakes_it(spark, leaver, store_dir
     before_next_publication(lambda: standing.export_profiles_json(spark, leaver.path, store_dir))
     deletions.offboard_records(spark, leaver.path, store_dir)
     assert_lacks_the_leaver(open_store(spark, store_dir)["profile_export"])
+
+
+def test_another_store_follows_an_erasure_under_every_id_also_after_stops(
+    spark, twice_registered, store_dir, tmp_path
+):
+    data, exports_dir = twice_registered(order_to_erase(6)), str(tmp_path / "exports")
+    for export in (reads.student_transcripts, standing.export_profiles_json):
+        export(spark, data.path, exports_dir)
+    for job in (MERGE, deletions.erase_student_identities):
+        job(spark, data.path, store_dir)
+    source_version = open_store(spark, store_dir, store_dir).version
+
+    for stop in (stopped_before_publishing, stopped_after_publishing):
+        with stop():
+            deletions.follow_erasures(spark, store_dir, exports_dir)
+    receipts = deletions.follow_erasures(spark, store_dir, exports_dir)
+    assert_rows(receipts, [("profile_export", 1, 2), ("transcripts", 1, 2)])
+
+    exports = open_store(spark, exports_dir)
+    assert_nothing_published(exports)
+    assert {row.student_id for row in exports["profile_export"].collect()} == {2, 3, 4, 5}
+    assert set() < files_with_details(exports_dir) == listed_leftovers(exports)
+    assert open_store(spark, store_dir, store_dir).version == source_version
+    with pytest.raises(ValueError, match="students of its own"):
+        deletions.follow_erasures(spark, store_dir, store_dir)
