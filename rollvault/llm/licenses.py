@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollvault.llm.frames import one_per_id, text_or_empty, with_fields
+from rollvault.llm.frames import one_per_id, text_or_empty, with_fields, write_stage
 from rollvault.llm.license_templates import TEMPLATES, Template
 from rollvault.llm.spans import merge_spans
 
@@ -36,10 +36,10 @@ def scan_licenses(
     A match has ``start`` and ``end`` (in words, from 0, the end excluded), ``label``, ``template`` (an index
     into ``templates``) and ``score``: the aligned words as a share of the template or of the span, whichever
     is longer. An exact template must score 1 and any other ``min_score``. Where inexact templates overlap, as
-    the notices of related licenses do, the best stays.
+    the notices of related licenses do, the best stays. Ties go to the longer template, then to the later one.
 
-    A null text has no words. Rows without an id are left out, and rows that share an id count once, by the
-    greatest text. Other columns are ignored.
+    A null text has no words, and a very long one is scanned whole. Rows without an id are left out, and rows
+    that share an id count once, by the greatest text. Other columns are ignored, and no rows give no rows.
     """
     wordings = [re.findall(WORD, template.text.lower()) for template in templates]
     if not wordings or not all(wordings):
@@ -47,10 +47,12 @@ def scan_licenses(
     words = F.regexp_extract_all(F.lower(text_or_empty()), F.lit(WORD), 0)
     texts = one_per_id(docs.select("doc_id", "text")).select("doc_id", words.alias("words"))
     gram_words = min(_SEED_WORDS, *map(len, wordings))
-    votes = _votes(texts, _template_grams(docs.sparkSession, templates, wordings), gram_words)
+    hits = write_stage(_hits(texts, _template_grams(docs.sparkSession, templates, wordings), gram_words))
+    # Every later step groups within a document, so this is the only shuffle that the votes need.
+    votes = hits.where("place IS NOT NULL").drop("n_words").repartition("doc_id")
     matches = _best_of_overlapping(_verified(_merged_diagonals(votes), min_score))
     listed = matches.groupBy("doc_id").agg(F.sort_array(F.collect_list("match")).alias("matches"))
-    counted = texts.select("doc_id", F.size("words").cast("long").alias("n_words"))
+    counted = hits.select("doc_id", "n_words").distinct()
     return counted.join(listed, "doc_id", "left").withColumn("matches", F.coalesce("matches", F.array()))
 
 
@@ -70,20 +72,23 @@ def _template_grams(
     return F.broadcast(grams) if len(rows) <= _MAX_BROADCAST_GRAMS else grams
 
 
-def _votes(texts: DataFrame, template_grams: DataFrame, gram_words: int) -> DataFrame:
-    """Join the hashes of all k-grams to the templates', and keep the hits whose words really agree."""
+def _hits(texts: DataFrame, template_grams: DataFrame, gram_words: int) -> DataFrame:
+    """Join the hashes of all k-grams to the templates', and keep the hits whose words really agree.
+
+    Each text's first row stays even without a hit and carries ``n_words``, so that texts are split only once.
+    """
     rolled = texts.select("doc_id", "words", F.posexplode_outer("words").alias("word", "first"))
     ahead = [f"ahead_{skip}" for skip in range(_SEED_WORDS)]
     rolled = rolled.withColumns(
         {name: F.get("words", F.col("word") + skip) for skip, name in enumerate(ahead)}
     )
-    grams = rolled.select("doc_id", "word", *ahead, F.xxhash64(*ahead[:gram_words]).alias("gram"))
+    grams = rolled.select("doc_id", F.size("words").cast("long").alias("n_words"), "word", *ahead)
     seed = [F.get("seed", skip) for skip in range(_SEED_WORDS)]
-    hits = grams.join(template_grams.withColumn("gram", F.xxhash64(*seed[:gram_words])), "gram")
+    agree = F.xxhash64(*ahead[:gram_words]) == F.xxhash64(*seed[:gram_words])
     for wanted, name in zip(seed, ahead):
-        hits = hits.where(wanted.isNull() | (wanted == F.col(name)))
-    # Every later step groups within a document, so this is the only shuffle that the votes need.
-    return hits.select("doc_id", "wording", "word", "place").repartition("doc_id")
+        agree &= wanted.isNull() | (wanted == F.col(name))
+    hits = grams.join(template_grams, agree, "left").where("place IS NOT NULL OR coalesce(word, 0) = 0")
+    return hits.select("doc_id", "n_words", "wording", "word", "place")
 
 
 def _merged_diagonals(votes: DataFrame) -> DataFrame:

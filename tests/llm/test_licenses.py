@@ -1,5 +1,7 @@
 """License names are found word for word, and notices in spite of small changes."""
 
+from difflib import SequenceMatcher
+
 from rollvault.llm import queries
 from rollvault.llm.license_templates import NOTICES, Template
 from rollvault.llm.licenses import scan_licenses
@@ -14,6 +16,42 @@ def matches_in(spark, texts, *options):
     return [row.matches for row in scanned.orderBy("doc_id").collect()]
 
 
+def plain_matches(words, templates):
+    """Every place of an exact template, and a notice's score from the runs of three or more shared words."""
+    for number, (label, text, exact) in enumerate(templates):
+        wording = text.split()
+        if exact:
+            places = [at for at in range(len(words)) if words[at : at + len(wording)] == wording]
+            yield from ((at, at + len(wording), label, number, 1.0) for at in places)
+            continue
+        blocks = SequenceMatcher(None, words, wording, autojunk=False).get_matching_blocks()
+        if runs := [run for run in blocks if run.size >= 3]:
+            start, end = runs[0].a, runs[-1].a + runs[-1].size
+            if (score := sum(run.size for run in runs) / max(len(wording), end - start)) >= 0.7:
+                yield start, end, label, number, score
+
+
+def test_spans_and_scores_match_a_plain_alignment(spark):
+    # The notice and the phrases are made up for the test, and their copies are altered on purpose.
+    writer, notice, texts = Writer(2), [f"term{number}" for number in range(60)], []
+    phrases = [Template(phrase, phrase, exact=True) for phrase in ("ka lo", "lo ka lo", "ka ka lo ka lo")]
+    templates = [Template("notice", " ".join(notice)), *phrases]
+    for changes in list(range(20)) * 10:
+        words = notice.copy()
+        for place in writer.choices(range(len(notice)), k=changes):
+            words[place : place + writer.randint(0, 2)] = writer.words(writer.randint(0, 2))
+        texts.append(writer.choices(["ka", "lo"], k=writer.randint(0, 20)) + words)
+    expected = [sorted(plain_matches(words, templates)) for words in texts]
+    recognized = sum(match[2] == "notice" for matches in expected for match in matches)
+    assert min(recognized, len(texts) - recognized) > len(texts) / 5
+    assert matches_in(spark, map(" ".join, texts), templates) == expected
+
+
+def test_of_equally_good_notices_the_longer_stays_and_then_the_later(spark):
+    templates = [Template("first", "a b c d e"), Template("second", "a b c d e"), Template("short", "b c d")]
+    assert matches_in(spark, ["a b c d e"], templates) == [[(0, 5, "second", 1, 1.0)]]
+
+
 def test_every_place_of_a_base_name_counts(spark, tmp_path):
     texts = [
         "MIT-License, mit_license\nMIT\tLICENSE",
