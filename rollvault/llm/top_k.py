@@ -1,8 +1,10 @@
 """Exact top-k search by inner product, with the no-random-access algorithm (Fagin, Lotem and Naor, 2001).
 
 Vectors are dealt into shards by falling norm, and queries into blocks, both of a bounded size. A task
-searches one shard for one block, and the best of all shards' answers are the best overall. The first shard
-gives each query a floor, and a shard whose norms are too small to reach a block's floors is not sent to it.
+searches one shard for one block, and the best of all shards' answers are the best overall. Shards are
+searched in growing waves, after each of which a query's k-th score is its floor. A shard whose norms are too
+small to reach a block's floors is not sent to it, and no score below a floor leaves its task. So a query
+usually gets a few times k answers per wave, however many shards there are.
 """
 
 from collections.abc import Iterator
@@ -20,6 +22,8 @@ from rollvault.operators.ordering import number_rows
 # The shares of the lists after which the bounds are checked. Few dimensions settle early, and many late.
 _DEPTHS = (1 / 64, 1 / 4, 3 / 4, 63 / 64, 1)
 _QUERIES_AT_ONCE = 64
+# After each wave, this many times as many shards have been searched as before it.
+_WAVE_GROWTH = 4
 # The most bytes of components in a shard or a block. The larger these are, the less often a row is shuffled.
 _PART_BYTES = 16 << 20
 # Parts are made smaller than that to keep all tasks busy, but not smaller than this.
@@ -66,12 +70,16 @@ def top_k_inner_products(
 
     vectors = vectors.withColumn("shard", F.expr(f"number div {shard_rows or spread(last + 1)}"))
     blocks = max(1, ceil(asked / (block_rows or spread(asked))))
-    dealt = queries.withColumn("block", F.pmod(F.xxhash64("vec_id"), F.lit(blocks)))
+    dealt = queries.withColumns({"block": F.pmod(F.xxhash64("vec_id"), F.lit(blocks)), "floor": F.lit(None)})
     first_shard = _copied(vectors.where("shard = 0"), "block", 0, F.lit(blocks))
-    found = write_stage(_search_tiles(first_shard, _copied(dealt, "shard", 0, F.lit(1)), wanted))
-    floors = _best(found, wanted).where(F.col("rank") == wanted).selectExpr("query_id AS vec_id", "score")
-    tiles = _promising_tiles(vectors, queries.join(floors, "vec_id", "left"), block_rows or most_rows)
-    found = found.union(_search_tiles(*tiles, wanted))
+    found, searched = _search_tiles(first_shard, _copied(dealt, "shard", 0, F.lit(1)), wanted), 1
+    norms = np.sort(vectors.groupBy("shard").max("norm").toArrow()[1].to_numpy())[::-1]
+    while searched < len(norms):
+        best = write_stage(_best(found, wanted))
+        floors = best.where(F.col("rank") == wanted).selectExpr("query_id AS vec_id", "score AS floor")
+        asking, reached = queries.join(floors, "vec_id", "left"), norms[: _WAVE_GROWTH * searched]
+        tiles = _promising_tiles(vectors, asking, reached, searched, block_rows or most_rows)
+        found, searched = best.drop("rank").union(_search_tiles(*tiles, wanted)), len(reached)
     return _best(found.where("query_id != vec_id") if exclude_own_id else found, k)
 
 
@@ -90,30 +98,31 @@ def _copied(rows: DataFrame, part: str, first: int, end: Column) -> DataFrame:
     return rows.where(end > first).withColumn(part, F.explode(F.sequence(F.lit(first).cast("long"), end - 1)))
 
 
-def _promising_tiles(vectors: DataFrame, queries: DataFrame, block_rows: int) -> tuple[DataFrame, DataFrame]:
-    """The later shards and the queries, each copied to those tiles in which a floor can be reached.
+def _promising_tiles(
+    vectors: DataFrame, queries: DataFrame, norms: np.ndarray, first: int, block_rows: int
+) -> tuple[DataFrame, DataFrame]:
+    """A wave of shards and the queries, each copied to those tiles in which a floor can be reached.
 
-    No score exceeds the product of the two norms. Queries that need a similar norm share a block, and one
-    number for each shard and each block is collected.
+    The wave runs from the ``first`` shard to the last of those whose greatest ``norms`` are given. No score
+    exceeds the product of two norms. Queries that need a similar norm share a block, and one number for each
+    block is collected.
     """
-    needed = F.when(F.col("score") > 0, _NORM_SLACK * F.col("score") / F.col("norm")).otherwise(0.0)
+    needed = F.when(F.col("floor") > 0, _NORM_SLACK * F.col("floor") / F.col("norm")).otherwise(0.0)
     queries = number_rows(queries.withColumn("needed", needed), ["needed", "vec_id"], "number", after=-1).rows
     queries = queries.withColumn("block", F.expr(f"number div {block_rows}"))
     needs = np.sort(queries.groupBy("block").min("needed").toArrow()[1].to_numpy())
-    norms = np.sort(vectors.groupBy("shard").max("norm").toArrow()[1].to_numpy())
-    blocks_served = F.get(F.lit(needs.searchsorted(norms[::-1], "right")), F.col("shard").cast("int"))
-    shards_needed = F.get(F.lit(len(norms) - norms.searchsorted(needs)), F.col("block").cast("int"))
-    later = _copied(vectors.where("shard > 0"), "block", 0, blocks_served)
-    return later, _copied(queries, "shard", 1, shards_needed)
+    blocks_served = F.get(F.lit(needs.searchsorted(norms, "right")), F.col("shard").cast("int"))
+    shards_needed = F.get(F.lit(len(norms) - norms[::-1].searchsorted(needs)), F.col("block").cast("int"))
+    wave = vectors.where(F.col("shard").between(first, len(norms) - 1))
+    return _copied(wave, "block", 0, blocks_served), _copied(queries, "shard", first, shards_needed)
 
 
 def _search_tiles(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame:
     """Tiles are light in bytes and heavy in work, so Spark must not merge their partitions by size."""
     tile, tasks = ["shard", "block"], int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    shards, blocks = (
-        rows.select(*tile, "vec_id", "vector").repartition(tasks, *tile).groupBy(tile)
-        for rows in (vectors, queries)
-    )
+    floor = F.coalesce("floor", F.lit(_LONG.min)).alias("floor")
+    shards = vectors.select(*tile, "vec_id", "vector").repartition(tasks, *tile).groupBy(tile)
+    blocks = queries.select(*tile, "vec_id", "vector", floor).repartition(tasks, *tile).groupBy(tile)
     return shards.cogroup(blocks).applyInArrow(
         lambda shard, block: _search_shard(shard, block, k), "query_id long, vec_id long, score long"
     )
@@ -124,6 +133,7 @@ def _search_shard(shard: pa.Table, block: pa.Table, k: int) -> pa.Table:
     shard, answers = shard.sort_by("vec_id"), [np.empty((3, 0), np.int64)]
     rows = pa.concat_tables([shard, block], promote_options="permissive")
     ids, matrix = rows["vec_id"].to_numpy(), _matrix(rows["vector"].combine_chunks())
+    floors = rows["floor"].fill_null(0).to_numpy()
     limit, is_vector = isqrt(2**52 // matrix.shape[1]), np.arange(len(rows)) < len(shard)
     is_small = ((-limit <= matrix) & (matrix <= limit)).all(axis=1)
     for small_vectors, small_queries in product([True, False], repeat=2):
@@ -132,9 +142,11 @@ def _search_shard(shard: pa.Table, block: pa.Table, k: int) -> pa.Table:
             continue
         kind = float if small_vectors and small_queries else object
         vectors, queries = matrix[stored].astype(kind), matrix[asking].astype(kind)
-        for _, settled, winners in settle_queries(vectors, queries, min(k, len(vectors))):
+        least = floors[asking]
+        for _, settled, winners in settle_queries(vectors, queries, min(k, len(vectors)), least.astype(kind)):
             scores = _saturated((vectors[winners] * queries[settled]).sum(axis=1)).astype(np.int64)
-            answers.append([ids[asking][settled], ids[stored][winners], scores])
+            resolved = np.stack([ids[asking][settled], ids[stored][winners], scores])
+            answers.append(resolved[:, scores >= least[settled]])
     return pa.table(list(np.hstack(answers)), ["query_id", "vec_id", "score"])
 
 
@@ -150,13 +162,14 @@ def _saturated(scores: np.ndarray) -> np.ndarray:
 
 
 def settle_queries(
-    vectors: np.ndarray, queries: np.ndarray, k: int
+    vectors: np.ndarray, queries: np.ndarray, k: int, floors: np.ndarray
 ) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """Read the sorted lists from the top, and yield (depth, queries, winners) as soon as these are certain.
 
     Every dimension has two lists, for positive and for negative query components. An entry not yet read lies
     between the list's last value and the value read last, which bounds every score from both sides. A query
     is settled once no outsider can pass its k-th highest lower bound, or tie with it from an earlier row.
+    It is also settled once at most ``k`` upper bounds reach its floor; those rows are then its winners.
     """
     count = len(vectors)
     signed, weights = np.hstack([vectors, -vectors]), np.maximum(np.hstack([queries, -queries]), 0)
@@ -169,8 +182,13 @@ def settle_queries(
         at_most = np.maximum(at_least, listed_values[depth - 1])
         unsettled = []
         for some in np.array_split(waiting, ceil(len(waiting) / _QUERIES_AT_ONCE)):
-            lower = _saturated(weights[some] @ at_least.T)
-            upper = lower if depth == count else _saturated(weights[some] @ at_most.T)
+            upper = _saturated(weights[some] @ at_most.T)
+            reaching = upper >= floors[some, None]
+            if (few := np.count_nonzero(reaching, axis=1) <= k).any():
+                rows, winners = reaching[few].nonzero()
+                yield depth, some[few][rows], winners
+                some, upper = some[~few], upper[~few]
+            lower = upper if depth == count else _saturated(weights[some] @ at_least.T)
             rows, winners = _certain(lower, upper, k)
             yield depth, some[rows], winners
             unsettled.append(np.delete(some, rows))

@@ -35,11 +35,33 @@ def test_results_match_brute_force_across_shards_and_ties(spark, dimensions, spr
 
 
 def test_reading_stops_as_soon_as_no_outsider_can_qualify():
-    level = np.arange(6400.0)
-    depth, settled, winners = next(settle_queries(np.c_[level, -level], np.array([[2.0, -1.0]]), 3))
+    level, no_floor = np.arange(6400.0), np.array([-np.inf])
+    depth, settled, winners = next(settle_queries(np.c_[level, -level], np.array([[2.0, -1.0]]), 3, no_floor))
     assert (depth, settled.tolist(), winners.tolist()) == (100, [0, 0, 0], [6397, 6398, 6399])
 
 
+def test_a_floor_from_other_shards_stops_the_reading_sooner():
+    def depth_read(floor):
+        return max(depth for depth, _, _ in settle_queries(vectors, np.ones((1, 8)), 3, np.array([floor])))
+
+    vectors = np.random.default_rng(0).integers(0, 1000, (6400, 8)).astype(float)
+    assert depth_read(7500) == 1600 < depth_read(-np.inf)
+
+
+def test_tiles_give_few_answers_however_many_shards_there_are(spark, monkeypatch):
+    def counting(*arguments):
+        found = search_tiles(*arguments)
+        answers.append(found.count())
+        return found
+
+    search_tiles, answers = top_k._search_tiles, []
+    monkeypatch.setattr(top_k, "_search_tiles", counting)
+    vectors = np.random.default_rng(0).normal(size=(640, 16))
+    rows = list(enumerate((1000 * vectors / np.linalg.norm(vectors, axis=1)[:, None]).astype(int).tolist()))
+    assert_rows(search(spark, rows, 3, shard_rows=10), best_by_brute_force(rows, 3))
+    assert len(answers) == 4 and sum(answers) < 64 * answers[0] / 5
+
+
 def test_shards_whose_norms_cannot_reach_a_floor_are_never_sent(spark, monkeypatch):
     def noting(vectors, *others):
         sent.update(row.shard for row in vectors.collect())
@@ -54,14 +76,15 @@ def test_shards_whose_norms_cannot_reach_a_floor_are_never_sent(spark, monkeypat
 
 
 def test_one_huge_component_slows_only_its_own_row(monkeypatch):
-    def noting(vectors, asking, k):
+    def noting(vectors, asking, *others):
         searches.append((len(vectors), len(asking), vectors.dtype))
-        return settle_queries(vectors, asking, k)
+        return settle_queries(vectors, asking, *others)
 
     searches = []
     monkeypatch.setattr(top_k, "settle_queries", noting)
     shard = pa.table({"vec_id": range(100), "vector": [[1, 2]] * 98 + [[192_000, 1], [2**60, 1]]})
-    assert top_k._search_shard(shard, shard[:1], 1)["score"].to_pylist() == [192_002, 2**60 + 2]
+    block = shard[:1].append_column("floor", [[0]])
+    assert top_k._search_shard(shard, block, 1)["score"].to_pylist() == [192_002, 2**60 + 2]
     assert searches == [(99, 1, float), (1, 1, object)]
 
 
