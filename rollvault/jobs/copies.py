@@ -10,7 +10,7 @@ from rollvault.operators.edits import Edit
 from rollvault.operators.joins import matching
 from rollvault.plans import persons, traces
 from rollvault.plans.commands import APPLIED_COMMANDS, Effects
-from rollvault.plans.decisions import ROLE_DECISIONS
+from rollvault.plans.decisions import DECISION_TABLES
 from rollvault.plans.persons import ERASED_STUDENTS, IDENTITIES, REGISTRATION
 from rollvault.sources.rewriting import rewrite
 from rollvault.sources.schemas import RECORD_TABLES, TABLES, Tables
@@ -29,7 +29,7 @@ RECEIPTS = (
     *persons.LASTING_TABLES,
 )
 # Tables that add to the rows of a record table. They must not speak for a new row that gets a freed id.
-_SUPPLEMENTS = {PUBLICATION_UPDATES: "grades", ROLE_DECISIONS: "role_requests"}
+_SUPPLEMENTS = {PUBLICATION_UPDATES: "grades", **dict.fromkeys(DECISION_TABLES, "role_requests")}
 
 
 def with_identities(store: Store) -> Tables:

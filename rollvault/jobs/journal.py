@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 from rollvault.functions.crypto import Key
 from rollvault.jobs.copies import carried_through
 from rollvault.operators.joins import union_all
-from rollvault.plans.commands import APPLIED_COMMANDS, Effects, is_applied, with_actor
-from rollvault.plans.decisions import DECISION, ROLE_DECISIONS
+from rollvault.plans.commands import APPLIED_COMMANDS, REFUSED_COMMANDS, Effects, is_applied, with_actor
+from rollvault.plans.decisions import DECISION_TABLES
 from rollvault.plans.parsing import FLAG_FIELDS, ID_FIELDS, TEXT_FIELDS, parse
 from rollvault.session import concurrently
 from rollvault.sources.folders import unique_name
@@ -26,8 +26,6 @@ from rollvault.sources.rewriting import rewrite_all
 from rollvault.sources.schemas import RECORD_TABLES, Field, Table, Tables
 from rollvault.sources.store import ERASURE_MARKER, PUBLICATION_UPDATES, Store, TableFiles
 
-REFUSED_COMMANDS = "refused_commands"
-
 _HEADER = (
     Field("received_at", "timestamp_ntz"),
     Field("actor_user_id", "bigint"),
@@ -95,7 +93,7 @@ def waiting(store: Store, *operations: str, key: Key | None = None) -> DataFrame
 
 def with_decisions(store: Store) -> Tables:
     """The store's tables, among which those that hold role decisions are there even if they are empty."""
-    declared = {ROLE_DECISIONS: DECISION, APPLIED_COMMANDS: _APPLIED}
+    declared = {**DECISION_TABLES, APPLIED_COMMANDS: _APPLIED}
     return ChainMap({name: store.or_empty(name, table.ddl) for name, table in declared.items()}, store)
 
 

@@ -22,8 +22,8 @@ from rollvault.sources.schemas import Tables
 APPROVAL, DENIAL, DELETED = "approved", "denied", "deleted"
 APPLIED_OUTCOMES = (ACCEPTED, APPROVAL, DENIAL, DELETED)
 
-# The table of commands that earlier runs applied, if there is one.
-APPLIED_COMMANDS = "applied_commands"
+# The tables of commands that earlier runs applied and refused, if there are any.
+APPLIED_COMMANDS, REFUSED_COMMANDS = "applied_commands", "refused_commands"
 
 # Optional columns of a table: the commands of this batch that add and remove a row. Null means that the row
 # was there before the batch, or outlasts it.

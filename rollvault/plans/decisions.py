@@ -2,7 +2,7 @@
 
 The valid decision with the lowest ``cmd_id`` stands. Since a lower one may still come, ``role_decisions``
 keeps what is needed to take a decision back: its command, and for an approval the role that the account held
-before any approval.
+before any approval. ``invalid_approvals`` keeps the refusals whose reason such a latecomer would change.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -11,7 +11,14 @@ from pyspark.sql import functions as F
 from rollvault.functions.checks import translate
 from rollvault.operators.edits import Edit
 from rollvault.operators.joins import last_per_key, lookup, matching, overwrite, union_all
-from rollvault.plans.commands import APPLIED_COMMANDS, APPROVAL, REMOVED_AT, Effects, is_applied
+from rollvault.plans.commands import (
+    APPLIED_COMMANDS,
+    APPROVAL,
+    REFUSED_COMMANDS,
+    REMOVED_AT,
+    Effects,
+    is_applied,
+)
 from rollvault.plans.roles import STATUS_BY_OUTCOME, judge_decisions
 from rollvault.policy import APPROVED, DENIED, PENDING
 from rollvault.sources.schemas import Field, Table, Tables
@@ -35,6 +42,10 @@ DECISION = Table(
 )
 BOOKKEEPING = ("role_before", "route", "other_status")
 
+INVALID_APPROVALS = "invalid_approvals"
+_INVALID_APPROVAL = Table("cmd_id", Field("request_id", "bigint"))
+DECISION_TABLES = {ROLE_DECISIONS: DECISION, INVALID_APPROVALS: _INVALID_APPROVAL}
+
 _OPERATIONS = {APPROVED: "approve_request", DENIED: "deny_request"}
 
 
@@ -61,7 +72,8 @@ def settle(tables: Tables, commands: DataFrame, route: str) -> Effects:
     """Check and apply new approvals and denials.
 
     One that precedes the standing decision on its request replaces it. That decision's role change is undone,
-    and its command is refused after all, as ``not_pending``. Other refusals keep their first reason.
+    and its command is refused after all, as ``not_pending``. That also becomes the reason of later approvals
+    that were refused as ``invalid_role``, since they would have found the request decided.
     """
     outcomes = materialize(judge_decisions({"role_requests": _reopened(tables)}, commands))
     decided = materialize(_new_decisions(tables, outcomes, route))
@@ -73,15 +85,19 @@ def settle(tables: Tables, commands: DataFrame, route: str) -> Effects:
         translate("status", _OPERATIONS).alias("operation"),
         F.lit("not_pending").alias("outcome"),
     )
+    invalid = _INVALID_APPROVAL.conform(outcomes.where("outcome = 'invalid_role'"))
+    overtaken = _overtaken_approvals(tables, decided)
     changes = {
         "role_requests": decided.select("request_id", "status"),
         "users": materialize(_new_roles(tables, decided, lost)),
         ROLE_DECISIONS: lost.select("request_id"),
         APPLIED_COMMANDS: lost.select("cmd_id"),
+        REFUSED_COMMANDS: overtaken.withColumn("outcome", F.lit("not_pending")),
+        INVALID_APPROVALS: overtaken,
     }
     return Effects(
         union_all([outcomes, refusals]),
-        appended={ROLE_DECISIONS: DECISION.conform(decided)},
+        appended={ROLE_DECISIONS: DECISION.conform(decided), INVALID_APPROVALS: invalid},
         edited={name: [Edit(rows)] for name, rows in changes.items()},
     )
 
@@ -93,6 +109,13 @@ def _reopened(tables: Tables) -> DataFrame:
     return tables["role_requests"].join(standing, "request_id", "left").withColumn("status", status)
 
 
+def _overtaken_approvals(tables: Tables, decided: DataFrame) -> DataFrame:
+    """The ``cmd_id`` of each approval of an invalid role that comes after a new decision on its request."""
+    deciding = decided.select("request_id", F.col("cmd_id").alias("deciding_cmd_id"))
+    approvals = lookup(tables[INVALID_APPROVALS], deciding, "request_id", "inner")
+    return approvals.where("cmd_id > deciding_cmd_id").select("cmd_id")
+
+
 def _new_decisions(tables: Tables, outcomes: DataFrame, route: str) -> DataFrame:
     """A row of ``role_decisions`` for each applied command, with the row that it replaces as ``lost``."""
     standing = tables[ROLE_DECISIONS]

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from rollvault.functions.crypto import ENVIRONMENT_KEY, Key
 from rollvault.jobs import journal
 from rollvault.plans import decisions, grading, roles, rosters
-from rollvault.plans.commands import APPLIED_COMMANDS, Effects, commands_of, with_actor
+from rollvault.plans.commands import APPLIED_COMMANDS, REFUSED_COMMANDS, Effects, commands_of, with_actor
 from rollvault.plans.erasure import delete_records
 from rollvault.plans.parsing import parse
 from rollvault.policy import MIN_GROUP_SIZE
@@ -58,7 +58,7 @@ def _new_commands(store: Store, rows: DataFrame, accounts: DataFrame, *operation
 def _commit(store: Store, effects: Effects, progress: Mapping[str, Any]) -> None:
     """Publish a batch, and merge the small folders that batches have left in its tables."""
     journal.commit(store, effects, progress)
-    for name in (*effects.appended, APPLIED_COMMANDS, journal.REFUSED_COMMANDS):
+    for name in (*effects.appended, APPLIED_COMMANDS, REFUSED_COMMANDS):
         if (first := store.small_folders_from(name)) is not None:
             store.merge_folders(name, first)
 

@@ -76,10 +76,8 @@ def test_any_mix_of_routes_equals_the_commands_one_by_one(spark, data, store_dir
     expected = [(*r[:2], r.status, deciding.get(r[0]), roles.get(r[1])) for r in portal.rows("role_requests")]
     assert_rows(report.drop("overturned"), expected)
 
-    # An approval of an invalid role is refused for that, unless its request is known to be decided by then.
-    refusals = store["refused_commands"].replace("invalid_role", "not_pending").select("cmd_id", "outcome")
     refused = [(sent.cmd_id, outcome) for sent, outcome, row in steps if not row]
-    assert_rows(refusals, [(cmd_id, why.replace("invalid_role", "not_pending")) for cmd_id, why in refused])
+    assert_rows(store["refused_commands"].select("cmd_id", "outcome"), refused)
     assert_rows(store["applied_commands"].select("request_id", "cmd_id"), deciding.items())
     if len(routes) == 2:
         by_batch = [step.row for step in decided_in_order(data, deliveries[0])[1] if step.row]
@@ -111,6 +109,20 @@ def test_late_denials_take_back_one_approval_after_another(spark, campus, store_
     assert_rows(refused, [(*loser, "not_pending") for loser in losers.items()])
 
 
+def test_a_late_denial_changes_the_reason_of_the_invalid_approvals_after_it(campus, stored, send):
+    def refusals():
+        store.refresh()
+        return store["refused_commands"].select("cmd_id", "outcome")
+
+    store = stored(campus(role_requests=[request(1, 4, "Dean"), request(2, 5, "Dean")]))
+    send(BATCH, [approval(10, 1), approval(20, 1), approval(30, 2)])
+    send(STREAM, [denial(15, 1)])
+    assert_rows(refusals(), [(10, "invalid_role"), (20, "not_pending"), (30, "invalid_role")])
+    send(BATCH, [denial(5, 1)])
+    assert_rows(refusals(), [*((cmd_id, "not_pending") for cmd_id in (10, 15, 20)), (30, "invalid_role")])
+    assert_rows(store["invalid_approvals"], [(30, 2)])
+
+
 def test_a_new_administrator_decides_only_once_their_promotion_is_final(campus, stored, send):
     stored(campus(role_requests=[request(1, 4, "Admin"), request(2, 5, "TA")]))
     send(BATCH, [approval(1, 1)])
