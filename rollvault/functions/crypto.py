@@ -33,6 +33,10 @@ def _fetch(material: Material) -> bytes:
     return material() if callable(material) else material
 
 
+def _fingerprint(material: bytes) -> str:
+    return hmac.digest(material, b"fingerprint", "sha256").hex()[:16]
+
+
 def _hidden(value: bytes) -> Column:
     return SparkSession.active().sql("VALUES (?)", [value]).scalar()
 
@@ -51,6 +55,10 @@ class Secret:
             material = hashlib.sha256(material).digest()
         return _hidden(bytes(byte ^ pad for byte in material.ljust(_HMAC_BLOCK_BYTES, b"\0")))
 
+    def fingerprint(self) -> str:
+        """A value that tells secrets apart and reveals no more about them than a digest does."""
+        return _fingerprint(_fetch(self._material))
+
     def digest(self, message: Column) -> Column:
         """HMAC-SHA-256 of text or bytes, in hexadecimal. Null stays null."""
         inner = F.sha2(F.concat(self._padded(_HMAC_INNER_PAD), message.cast("binary")), 256)
@@ -82,7 +90,7 @@ class Key:
 
     def fingerprint(self) -> str:
         """A value that tells keys apart and reveals nothing else about them."""
-        return hmac.digest(self._bytes(), b"fingerprint", "sha256").hex()[:16]
+        return _fingerprint(self._bytes())
 
     def encrypt(self, value: Column) -> Column:
         """Encrypt the UTF-8 text of a value under a fresh nonce. Null stays null."""

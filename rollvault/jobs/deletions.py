@@ -188,7 +188,8 @@ def audit_erasure(spark: SparkSession, data_dir: str, store_dir: str | None = No
     Returns ``erasure_leftovers``: each file's ``path``, its ``place`` and how often it ``mentions`` them.
     Files that are ``superseded`` or former ``input`` are no longer read, and are for the retention process to
     remove. An ``unfinished`` write cannot be searched; remove it when no job is running. What is in the
-    ``current_log`` needs a purge. ``erasure_status`` says ``complete`` once nothing is listed.
+    ``current_log`` needs a purge, and a ``pseudonymous`` extract needs ``retract_research_rows``.
+    ``erasure_status`` says ``complete`` once nothing is listed.
 
     Without ``store_dir``, a ``data_dir`` that is a store is itself searched and published to.
     """

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollvault.jobs.copies import ERASURE_STATUS, RECEIPTS, erased_ids, erasure_status
+from rollvault.jobs.pseudonyms import suspect_folders
 from rollvault.operators.joins import union_all
 from rollvault.plans import traces
 from rollvault.sources.folders import Folder, enclosing, source_file
@@ -38,6 +39,11 @@ def report_leftovers(store: Store) -> DataFrame:
             for place, paths in _places(store, inputs).items()
             if paths
         ]
+        found += [
+            _files_with_pseudonyms(spark, paths).withColumn("place", F.lit(place))
+            for place, paths in suspect_folders(store).items()
+            if paths
+        ]
         if unfinished := Folder(spark, store.path).find("*/*/_temporary"):
             found.append(spark.createDataFrame([(path, "unfinished", None) for path in unfinished], _SCHEMA))
     leftovers = store.stage(ERASURE_LEFTOVERS, union_all(found))
@@ -73,3 +79,9 @@ def _files_with_details(spark: SparkSession, paths: Sequence[str], ids: DataFram
     found = traces.mentions_of(read("parquet").union(read("json")), ids, "file_path").where("has_details")
     counted = found.groupBy("file_path").agg(F.count("*").alias("mentions"))
     return counted.select(source_file(F.col("file_path")).alias("path"), "mentions")
+
+
+def _files_with_pseudonyms(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """Without the secret any row may be an erased student's, so the mentions are not counted."""
+    rows = spark.read.schema("pseudonym string").parquet(*paths)
+    return rows.select("_metadata.file_path").distinct().select(source_file(F.col("file_path")).alias("path"))

@@ -3,8 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from rollvault.functions.crypto import ENVIRONMENT_KEY, ENVIRONMENT_SECRET, Key, Secret
+from rollvault.jobs.copies import erased_ids
+from rollvault.jobs.leftovers import report_leftovers
+from rollvault.jobs.pseudonyms import RESEARCH_ATTENDANCE, Release, publish_clean
 from rollvault.plans import inference, releases, subtraction
-from rollvault.policy import INSTRUCTOR, MIN_GROUP_SIZE, STUDENT, USUAL_CLEARANCE
+from rollvault.plans.persons import REGISTRATION, of_kind
+from rollvault.policy import INSTRUCTOR, MIN_GROUP_SIZE, STUDENT, USUAL_CLEARANCE, AccessDenied
 from rollvault.sources.store import open_store, retrying
 
 
@@ -95,7 +99,34 @@ def pseudonymous_attendance_extract(
     """Publish ``research_attendance``: totals per student under pseudonyms, with rare traits masked."""
     store = open_store(spark, data_dir, store_dir)
     extract = releases.pseudonymous_attendance(store, secret, clearance, min_students)
-    return store.save("research_attendance", extract)
+    return publish_clean(store, extract, secret_fingerprint=secret.fingerprint(), min_students=min_students)
+
+
+@retrying
+def retract_research_rows(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, *, secret: Secret = ENVIRONMENT_SECRET
+) -> DataFrame:
+    """Take erased students out of ``research_attendance``, and mask the cohorts that they leave too small.
+
+    An erasure cannot do this itself, since it takes the ``secret`` with which the extract was made; any other
+    is refused. ``data_dir`` is the store that erased them, and ``store_dir`` the one with the extract, by
+    default the same. They go under every id they ever had, and all other totals stay as they were released.
+    An extract without them is not written again. Leftover files are listed anew. Returns the extract.
+    """
+    store = open_store(spark, data_dir, store_dir or data_dir)
+    release = Release.of(store)
+    if release.secret_fingerprint is None:
+        raise ValueError(f"{store.path} has released no {RESEARCH_ATTENDANCE}")
+    if release.secret_fingerprint != secret.fingerprint():
+        raise AccessDenied(f"this is not the secret of {RESEARCH_ATTENDANCE} in {store.path}")
+    erased = erased_ids(store, {}).where(of_kind(REGISTRATION))
+    extract, pseudonyms = store[RESEARCH_ATTENDANCE], erased.select(releases.pseudonym_of("known_id", secret))
+    if extract.join(pseudonyms, "pseudonym", "left_semi").isEmpty():
+        publish_clean(store, store.files(RESEARCH_ATTENDANCE))
+    else:
+        publish_clean(store, releases.without_pseudonyms(extract, pseudonyms, release.min_students))
+    report_leftovers(store)
+    return store[RESEARCH_ATTENDANCE]
 
 
 def thin_average_exposure(

@@ -130,19 +130,36 @@ def noisy_course_sizes(tables: Tables, secret: Secret, epsilon: float) -> DataFr
     return drawn.select("course_id", (F.col("size") + noise).alias("noisy_count"))
 
 
+def pseudonym_of(student_id: str, secret: Secret) -> Column:
+    """The name under which a student appears in research extracts."""
+    return secret.digest(F.concat_ws(":", F.lit("student"), student_id)).alias("pseudonym")
+
+
 def pseudonymous_attendance(tables: Tables, secret: Secret, clearance: int, min_students: int) -> DataFrame:
     """Attendance totals per cleared student under a pseudonym. Rare departments and years are masked."""
     counts = F.count("*").alias("marks"), F.count_if("status").alias("present_marks")
-    pseudonym = secret.digest(F.concat_ws(":", F.lit("student"), "student_id"))
     cohort = F.struct(normalized("department").alias("department"), F.year("dob").alias("birth_year"))
-    students = materialize(
+    students = (
         cleared_students(tables, clearance)
         .join(tables["attendance"].groupBy("student_id").agg(*counts), "student_id")
-        .select(pseudonym.alias("pseudonym"), cohort.alias("cohort"), "marks", "present_marks")
+        .select(pseudonym_of("student_id", secret), cohort.alias("cohort"), "marks", "present_marks")
     )
-    cohorts = students.groupBy("cohort").agg((F.count("*") < min_students).alias("masked"))
+    return _mask_rare_cohorts(materialize(students).withColumn("masked", F.lit(False)), min_students)
+
+
+def without_pseudonyms(extract: DataFrame, pseudonyms: DataFrame, min_students: int) -> DataFrame:
+    """A pseudonymous extract less some students. A cohort that they leave too small is masked as well."""
+    students = extract.join(pseudonyms, "pseudonym", "left_anti")
+    cohort = F.struct("department", "birth_year")
+    return _mask_rare_cohorts(students.withColumn("cohort", cohort), min_students)
+
+
+def _mask_rare_cohorts(students: DataFrame, min_students: int) -> DataFrame:
+    """Those who are ``masked`` already stay so, and do not count towards the cohort without any traits."""
+    cohorts = students.groupBy("cohort").agg((F.count_if(~F.col("masked")) < min_students).alias("rare"))
     return (
         lookup(students, cohorts, "cohort")
+        .withColumn("masked", F.col("masked") | F.col("rare"))
         .withColumn("cohort", F.when(~F.col("masked"), F.col("cohort")))
         .select("pseudonym", "cohort.*", "masked", "marks", "present_marks")
         # Rows left in the order of their student ids would give those ids away.
