@@ -34,7 +34,7 @@ def _delete(store: Store, operation: str) -> DataFrame:
     """
     table = DELETIONS[operation]
     name, id_column = f"{table}_deletions", RECORD_TABLES[table].id_column
-    deletion = delete_records(store, materialize(journal.waiting(store, operation)), operation)
+    deletion = delete_records(store.around, materialize(journal.waiting(store, operation)), operation)
     report = deletion.report().withColumnRenamed("row_id", id_column)
     if name in store:
         lines = store[name].withColumn("is_new", F.lit(False)).union(report.withColumn("is_new", F.lit(True)))
@@ -84,7 +84,7 @@ def offboard_records(spark: SparkSession, data_dir: str, store_dir: str | None =
     Blocked and unknown targets go to ``kept_targets``. Returns each removed record with its phase.
     """
     store = open_store(spark, data_dir, store_dir)
-    journal.commit(store, offboard(store, materialize(journal.waiting(store, *DELETIONS))))
+    journal.commit(store, offboard(store.around, materialize(journal.waiting(store, *DELETIONS))))
     return store["removed_records"]
 
 
@@ -123,7 +123,7 @@ def purge_erased_students(
 @retrying
 def _purge(store: Store) -> None:
     """Students whom another job deleted earlier count too, since the log may still speak of them."""
-    effects = offboard(store, materialize(journal.waiting(store, *DELETIONS)))
+    effects = offboard(store.around, materialize(journal.waiting(store, *DELETIONS)))
     ids = copies.erased_ids(store, effects.removed)
     found = materialize(traces.find_traces(store, ids))
     commands = found.where("place = 'commands'").select(F.col("row_id").alias("cmd_id"))
@@ -163,7 +163,7 @@ def erase_student_identities(
     orders = with_actor(parse(store["commands"], "delete_student"), actors).join(earlier, "cmd_id", "left")
     orders = materialize(orders)
     targets = materialize(persons.judge_erasures(copies.with_identities(store), orders))
-    effects = persons.erase(store, orders, targets)
+    effects = persons.erase(store.around(targets.select("student_id")), orders, targets)
 
     ids = copies.erased_ids(store, effects.removed)
     commands = materialize(traces.mentions_of(store["commands"], ids, "cmd_id"))

@@ -161,7 +161,7 @@ def export_profiles_json(
     caller.require(STAFF)
     store = open_store(spark, data_dir, store_dir)
     profiles = cleared_students(store, caller.clearance).select(*reads.PROFILE_COLUMNS)
-    return store.save("profile_export", JsonRecords(profiles))
+    return store.save("profile_export", JsonRecords(profiles, store.layout("student")))
 
 
 @retrying
@@ -180,8 +180,9 @@ def export_student_dossiers(
     """
     caller.require([ADMIN])
     store = open_store(spark, data_dir, store_dir)
-    exported = store.save("student_dossiers", JsonRecords(dossiers.dossiers(store, caller.clearance, key)))
-    return dossiers.summarize(exported)
+    layout = store.layout("student")
+    documents = layout.gathered(dossiers.dossiers(store, caller.clearance, key))
+    return dossiers.summarize(store.save("student_dossiers", JsonRecords(documents, layout)))
 
 
 def unified_profiles(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
@@ -198,7 +199,8 @@ def student_transcripts(
     Accounts that are linked to no student are listed in ``refused_transcripts``.
     """
     store = open_store(spark, data_dir, store_dir)
-    transcripts = JsonRecords(extracts.transcripts(store, key))
+    layout = store.layout("student")
+    transcripts = JsonRecords(extracts.transcripts(store, key, *layout.ranges().values()), layout)
     store.publish({"transcripts": transcripts, "refused_transcripts": extracts.unlinked_students(store)})
     return store["transcripts"]
 

@@ -1,5 +1,6 @@
 """Deleting records under the declared foreign keys: some rows go with their parent, others block it."""
 
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass, replace
 from functools import reduce
 
@@ -23,6 +24,9 @@ DELETIONS = {
 
 BLOCKED, NOT_FOUND = "blocked", "not_found"
 
+# Given a column of ids: the tables, which may lack rows that hold other ids in a column of that name.
+TablesAround = Callable[[DataFrame], Tables]
+
 _COUNT_NAMES = {
     "enrollment": "enrollments_removed",
     "ta_course": "assignments_removed",
@@ -58,13 +62,21 @@ class Deletion:
         return report
 
 
-def delete_records(tables: Tables, commands: DataFrame, operation: str) -> Deletion:
-    """Apply all commands of one delete operation at once. No deletion leaves a broken foreign key."""
+def delete_records(
+    tables_around: TablesAround, commands: DataFrame, operation: str, earlier: Iterable[Effects] = ()
+) -> Deletion:
+    """Apply all commands of one delete operation at once, after the ``earlier`` deletions of the same batch.
+
+    No deletion leaves a broken foreign key, and only the parts of the tables around the named ids are read.
+    """
     table = DELETIONS[operation]
     id_column = RECORD_TABLES[table].id_column
     requests = commands_of(commands, operation)
     requirements = admission(operation)
     named = requests.where(all_of(requirements.values())).select(F.col(id_column).alias("row_id"))
+    tables = tables_around(named.toDF(id_column))
+    for effects in earlier:
+        tables = effects.applied_to(tables)
     targets = materialize(_judge_targets(tables, table, named))
     verdicts = targets.select("row_id", "outcome").toDF(id_column, "verdict")
     outcome = first_failure(requirements, otherwise=F.col("verdict"))
@@ -85,12 +97,11 @@ def cascade(tables: Tables, table: str, deleted: DataFrame) -> tuple[dict[str, l
     return edited, removed
 
 
-def offboard(tables: Tables, commands: DataFrame) -> Effects:
+def offboard(tables_around: TablesAround, commands: DataFrame) -> Effects:
     """Apply all delete operations in turn, and append what went and what stayed to two reports."""
     phases, removed, kept = [], [], []
     for operation, table in DELETIONS.items():
-        deletion = delete_records(tables, commands, operation)
-        tables = deletion.effects.applied_to(tables)
+        deletion = delete_records(tables_around, commands, operation, phases)
         phases.append(deletion.effects)
         refused = deletion.targets.where(F.col("outcome") != DELETED)
         kept.append(refused.select(F.lit(table).alias("table_name"), "*"))

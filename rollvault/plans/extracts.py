@@ -1,6 +1,6 @@
 """What every account may see of its own, computed for all accounts at once."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollvault.functions.checks import first_match
@@ -18,13 +18,16 @@ def unlinked_students(tables: Tables) -> DataFrame:
     return unlinked.select("user_id", F.lit("not_linked").alias("outcome"))
 
 
-def transcripts(tables: Tables, key: Key) -> DataFrame:
-    """Each student account's own published grades, latest id first, decrypted after the last shuffle."""
+def transcripts(tables: Tables, key: Key, *sections: Column) -> DataFrame:
+    """Each student account's own published grades, latest id first, decrypted after the last shuffle.
+
+    The accounts are in order within ``sections``, which are expressions of the ``student_id``.
+    """
     return (
         tables["grades"]
         .where(RELEASED)
         .join(accounts_with_role(tables, STUDENT, "student_id"), "student_id")
-        .orderBy("user_id", F.desc("grade_id"))
+        .orderBy(*sections, "user_id", F.desc("grade_id"))
         .withColumn("grade", key.decrypt_grade())
         .select("user_id", *GRADE_COLUMNS)
         .drop("is_published")

@@ -2,7 +2,8 @@
 
 The folders are Spark's own partitions, such as ``student_id_range=100..199/course_id_range=..49``. Their
 names say which keys they can hold, so a lookup opens few of them and a deletion rewrites few. Within a
-folder, Parquet's statistics and Bloom filters skip most of the rest.
+folder, Parquet's statistics and Bloom filters skip most of the rest. Extracts of one record set per student
+follow the ranges of the students, so that an erasure rewrites little of them too.
 """
 
 import re
@@ -10,7 +11,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from math import ceil
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
 from rollvault.sources.schemas import FOREIGN_KEYS
@@ -89,10 +90,25 @@ class Layout:
 
         return F.get(F.lit(names), F.aggregate(F.lit(steps), F.lit(0), advance))
 
+    def ranges(self) -> dict[str, Column]:
+        """The partition columns that name a row's folder."""
+        return {RANGE_COLUMNS[key]: self.range_of(key) for key in self.cuts}
+
+    def gathered(self, rows: DataFrame) -> DataFrame:
+        """The rows with each range in few tasks, so that not every task writes to every folder."""
+        ranges = self.ranges()
+        return rows.withColumns(ranges).hint("rebalance", *ranges).drop(*ranges) if ranges else rows
+
+    def ordered_writer(self, rows: DataFrame) -> DataFrameWriter:
+        """A writer of range folders that shuffles nothing, and keeps the order of the rows in each file."""
+        if not (ranges := self.ranges()):
+            return rows.write
+        placed = rows.withColumns({**ranges, "_row": F.monotonically_increasing_id()})
+        return placed.sortWithinPartitions(*ranges, "_row").drop("_row").write.partitionBy(*ranges)
+
     def write(self, rows: DataFrame, path: str, *split_by: str) -> None:
         """Write range folders, below one for each value of ``split_by``. A hot range gets several files."""
-        keys = CLUSTER_KEYS[self.table]
-        ranges = {RANGE_COLUMNS[key]: self.range_of(key) for key in self.cuts}
+        keys, ranges = CLUSTER_KEYS[self.table], self.ranges()
         if ranges:
             rows = rows.withColumns(ranges).hint("rebalance", *ranges)
         filtered = [column for table, column in _LOOKED_UP if table == self.table and column != keys[0]]

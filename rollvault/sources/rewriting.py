@@ -11,7 +11,7 @@ from rollvault.operators.edits import Edit, after_edits
 from rollvault.operators.joins import union_all
 from rollvault.session import concurrently
 from rollvault.sources.folders import enclosing, source_file
-from rollvault.sources.layout import folders_for, ranged_folders
+from rollvault.sources.layout import Layout, folders_for, ranged_folders
 from rollvault.sources.schemas import TABLES
 from rollvault.sources.store import PUBLICATION_UPDATES, JsonRecords, Store, TableFiles
 
@@ -38,12 +38,12 @@ def rewrite(store: Store, name: str, edits: Sequence[Edit]) -> TableFiles:
         return files
     ranged = [] if files.base_path else ranged_folders(touched)
     paths = files.paths
-    for folders, layout in ((ranged, store.layout(name)), (touched[len(ranged) :], None)):
+    for folders, layout in ((ranged, Layout.of(name, paths)), (touched[len(ranged) :], None)):
         if not folders:
             continue
         rows = store.read(replace(files, paths=folders))
         rows = after_edits(rows, edits) if name in TABLES else _edited_in_order(rows, edits)
-        content = JsonRecords(rows) if files.file_format == "json" else rows
+        content = JsonRecords(rows, layout) if files.file_format == "json" else rows
         first, superseded = paths.index(folders[0]), set(folders)
         later = [path for path in paths[first:] if path not in superseded]
         paths = paths[:first] + store.stage(name, content, layout=layout).paths + later

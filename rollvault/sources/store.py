@@ -8,6 +8,7 @@ job that stops early has changed nothing, and an append costs only the new rows.
 
 import json
 from bisect import bisect_left
+from collections import ChainMap
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import suppress
 from dataclasses import asdict, dataclass, field, replace
@@ -21,7 +22,7 @@ from rollvault.operators.joins import last_per_key, matching, overwrite
 from rollvault.session import JOB_SETTINGS, apply_defaults, concurrently
 from rollvault.sources.folders import Folder, shared_folder, unique_name
 from rollvault.sources.layout import RANGE_COLUMNS, Layout, folders_for, ranged_folders
-from rollvault.sources.schemas import LOGS, RECORD_TABLES, TABLES
+from rollvault.sources.schemas import LOGS, RECORD_TABLES, TABLES, Tables
 
 # By default Spark leaves null fields out of JSON and cuts times to milliseconds.
 _JSON_OPTIONS = {"ignoreNullFields": "false", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
@@ -62,9 +63,10 @@ def retrying(work: Callable[P, T]) -> Callable[P, T]:
 
 @dataclass(frozen=True)
 class JsonRecords:
-    """Rows to be written as UTF-8 JSON lines instead of Parquet, with null fields kept."""
+    """Rows to be written as UTF-8 JSON lines instead of Parquet, with null fields kept, in a ``layout`` if any."""
 
     rows: DataFrame
+    layout: Layout | None = None
 
 
 @dataclass(frozen=True)
@@ -246,6 +248,12 @@ class Store(Mapping[str, DataFrame]):
             return overwrite(rows, updates, "grade_id", ["is_published", "published_date"])
         return rows
 
+    def around(self, keys: DataFrame) -> Tables:
+        """The tables, less those folders of the records that cannot hold a row with one of ``keys``."""
+        cut = [name for name in RECORD_TABLES if self.layout(name).cuts.keys() & set(keys.columns)]
+        near = {name: self.within(name, folders_for(name, self.files(name).paths, keys)) for name in cut}
+        return ChainMap(near, self)
+
     def matching(self, name: str, keys: DataFrame) -> DataFrame:
         """The rows that equal one of ``keys`` in all of its columns. Only folders that can are opened."""
         rows = self.within(name, folders_for(name, self.files(name).paths, keys))
@@ -274,8 +282,10 @@ class Store(Mapping[str, DataFrame]):
             return content
         path = path or self.new_path(name)
         if isinstance(content, JsonRecords):
-            content.rows.write.options(**_JSON_OPTIONS).json(path)
-            return TableFiles([path], _ddl(content.rows), "json")
+            own = content.layout or Layout(name, {})
+            own.ordered_writer(content.rows).options(**_JSON_OPTIONS).json(path)
+            paths = Folder(self.spark, path).leaves("*=*") if own.cuts else [path]
+            return TableFiles(paths, _ddl(content.rows), "json")
         rows = TABLES[name].conform(content) if name in TABLES else content
         if layout and layout.cuts:
             layout.write(rows, path)

@@ -187,8 +187,8 @@ def maintain_released_averages(
             _commit(store, _entered_grades(store, entries, key), {})
         if not orders.isEmpty():
             orders = materialize(_new_commands(store, orders, _lookups(store, orders)["users"], *deletions))
-            courses = delete_records(store, orders, "delete_course").effects
-            students = delete_records(courses.applied_to(store), orders, "delete_student").effects
+            courses = delete_records(store.around, orders, "delete_course").effects
+            students = delete_records(store.around, orders, "delete_student", [courses]).effects
             _commit(store, courses.then(students), {})
         averages.release(batch.progress)
 
