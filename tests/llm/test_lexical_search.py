@@ -5,11 +5,13 @@ import re
 from collections import Counter
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from rollvault.llm import lexical_search, queries, signatures
 from rollvault.llm.frames import read_table
 from rollvault.llm.lexical_search import search
 from rollvault.llm.signatures import build_index
+from rollvault.llm.stored_index import read_index, write_segment
 from tests.llm.corpus import ODD_TEXTS, Writer, assert_matches_sql, documents, identified, sample_dir
 from tests.support.tables import assert_rows
 
@@ -73,6 +75,27 @@ def test_crowded_signatures_several_groups_and_a_shuffled_join_change_nothing(sp
     assert_rows(search(build_index(documents(spark, rows)), as_queries(spark, asked), 5), best(*corpus, 5))
 
 
+def test_stored_segments_rank_like_one_index_of_their_documents(spark, corpus, tmp_path):
+    rows, asked = corpus
+    deliveries = {f"{tmp_path}/{number}": own for number, own in enumerate([rows[:250], [], rows[250:]])}
+    for folder, own in deliveries.items():
+        write_segment(documents(spark, own), folder)
+    assert_rows(search(read_index(spark, list(deliveries)), as_queries(spark, asked), 7), best(*corpus, 7))
+
+
+def test_segments_are_never_overwritten_counted_twice_or_read_unfinished(spark, tmp_path):
+    docs, folders = documents(spark, [(1, "a word")]), [f"{tmp_path}/first", f"{tmp_path}/second"]
+    for folder in folders:
+        write_segment(docs, folder)
+    with pytest.raises(AnalysisException, match="already exists"):
+        write_segment(docs, folders[0])
+    with pytest.raises(ValueError, match="document 1 is in several"):
+        read_index(spark, folders)
+    (tmp_path / "stopped" / "totals" / "_temporary").mkdir(parents=True)
+    with pytest.raises(ValueError, match="not written to its end"):
+        read_index(spark, [folders[0], f"{tmp_path}/stopped"])
+
+
 def test_no_bound_is_below_its_score(spark, corpus):
     index, scores = build_index(documents(spark, corpus[0])), all_scores(*corpus)
     (group,) = lexical_search._groups(index, as_queries(spark, corpus[1]))
