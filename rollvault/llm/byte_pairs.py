@@ -6,7 +6,9 @@ work per byte does not grow with the length of a pre-token, and nothing is shuff
 """
 
 import base64
+import sys
 from collections.abc import Iterator, Mapping
+from functools import cache
 from pathlib import Path
 from typing import NamedTuple
 
@@ -14,6 +16,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
+import tiktoken
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -30,6 +33,8 @@ MAX_RANKS = 1 << 21
 _NONE = MAX_RANKS
 # The more text is encoded together, the more pre-tokens are repeats. A task needs some 20 times this memory.
 _BYTES_AT_ONCE = 7 << 20
+# No version of Unicode will assign this code point.
+_UNASSIGNED = "\uffff"
 
 
 class Vocabulary(NamedTuple):
@@ -74,8 +79,8 @@ def encode_texts(docs: DataFrame, vocabulary: Vocabulary, pattern: str = SPLIT_P
     """Add the ``token_ids`` of each row's whole ``text``, as tiktoken gives them, and ``n_tokens``.
 
     Each match of ``pattern`` is one token if the vocabulary has it. Otherwise its bytes are merged, the
-    lowest rank first and ties from the left. There are no special tokens. What counts as a letter or digit
-    follows the Unicode version of the ``regex`` package, which may know newer characters than tiktoken.
+    lowest rank first and ties from the left. There are no special tokens. A character that is newer than the
+    Unicode tables of the installed tiktoken counts as unassigned, as it does there.
 
     A null or empty text has no tokens, and bytes that are not UTF-8 read as U+FFFD. A very long text or
     pre-token is encoded whole, in one task. Every row is encoded alone, so repeated rows and null ids are
@@ -84,10 +89,11 @@ def encode_texts(docs: DataFrame, vocabulary: Vocabulary, pattern: str = SPLIT_P
     if regex.compile(pattern).groups:
         raise ValueError("the split pattern must not have capturing groups")
     apply_defaults(docs.sparkSession, CORPUS_SETTINGS)
+    too_new = _too_new_characters()
 
     @F.arrow_udf("array<int>")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for pre_tokens in _pre_tokens(batches, pattern):
+        for pre_tokens in _pre_tokens(batches, pattern, too_new):
             coded = pre_tokens.flatten().dictionary_encode()
             ids = _LinkedTokens(coded.dictionary, vocabulary).merged().take(coded.indices)
             yield pa.ListArray.from_arrays(ids.offsets.take(pre_tokens.offsets), ids.values)
@@ -137,11 +143,26 @@ def _as_binary(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
     return arrays.Texts(data, offsets).to_arrow().cast(pa.binary())
 
 
-def _pre_tokens(batches: Iterator[pa.Array], pattern: str) -> Iterator[pa.Array]:
+@cache
+def _too_new_characters() -> str:
+    """A character class of what ``regex`` knows and tiktoken takes for unassigned, and of its stand-in."""
+    assigned = regex.sub(r"[\p{Cn}\p{Cs}\p{Co}]+", "", "".join(map(chr, range(sys.maxunicode + 1))))
+    single_bytes = {bytes([byte]): byte for byte in range(256)}
+    probe = tiktoken.Encoding("probe", pat_str=r"\p{Cn}", mergeable_ranks=single_bytes, special_tokens={})
+    points = np.array(sorted(map(ord, probe.decode(probe.encode_ordinary(assigned)) + _UNASSIGNED)))
+    ranges = np.split(points, np.flatnonzero(np.diff(points) > 1) + 1)
+    return "[" + "".join(f"{chr(own[0])}-{chr(own[-1])}" for own in ranges) + "]"
+
+
+def _pre_tokens(batches: Iterator[pa.Array], pattern: str, too_new: str) -> Iterator[pa.Array]:
     """The list of matches of each text, for as many texts at a time as are worth encoding together."""
-    split, waiting, size = regex.compile(pattern).findall, [], 0
+    splitter, waiting, size = regex.compile(pattern), [], 0
     for texts in (batch[part] for batch in batches for part in arrays.small_slices(batch)):
-        matches = [split(text, concurrent=False) for text in texts.to_pylist()]
+        matches = [splitter.findall(text, concurrent=False) for text in texts.to_pylist()]
+        for row in np.flatnonzero(pc.match_substring_regex(texts, too_new)):
+            text = texts[row].as_py()
+            found = splitter.finditer(regex.sub(too_new, _UNASSIGNED, text))
+            matches[row] = [text[match.start() : match.end()] for match in found]
         waiting.append(pa.array(matches, pa.list_(pa.binary())))
         size += texts.nbytes
         if size >= _BYTES_AT_ONCE:

@@ -10,6 +10,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pytest
+import regex
 import tiktoken
 
 from rollvault.llm import byte_pairs, queries
@@ -139,3 +140,12 @@ def test_the_sample_is_encoded_once_without_a_shuffle_as_the_library_does(spark,
     assert plan.count("encode(") == 1 and "Exchange" not in plan
     _, rows = sample_rows("SELECT doc_id, text FROM documents")
     assert_rows(result, [(doc_id, *digests(text)) for doc_id, text in rows])
+
+
+def test_every_assigned_character_splits_as_in_tiktoken_however_new(spark, vocabulary, library):
+    # A contraction is a pre-token of its own after a letter or digit, but not after a symbol.
+    assigned = regex.findall(r"[^\p{Cn}\p{Cs}\p{Co}]", "".join(map(chr, range(0x110000))))
+    texts = ["'s".join(assigned[first : first + 500]) + "'s" for first in range(0, len(assigned), 500)]
+    encoded = encode_texts(documents(spark, list(enumerate(texts))), vocabulary)
+    ids = dict(encoded.select("doc_id", "token_ids").collect())
+    assert [number for number, text in enumerate(texts) if ids[number] != library.encode_ordinary(text)] == []
