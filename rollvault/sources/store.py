@@ -63,7 +63,7 @@ def retrying(work: Callable[P, T]) -> Callable[P, T]:
 
 @dataclass(frozen=True)
 class JsonRecords:
-    """Rows to be written as UTF-8 JSON lines instead of Parquet, with null fields kept, in a ``layout`` if any."""
+    """Rows to be written as UTF-8 JSON lines with null fields kept, in the ranges of a ``layout`` if any."""
 
     rows: DataFrame
     layout: Layout | None = None
