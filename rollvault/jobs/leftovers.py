@@ -23,6 +23,7 @@ ERASURE_LEFTOVERS = "erasure_leftovers"
 # The note of the inputs that were ever searched, so that a run with another input does not forget them.
 _INPUTS = "erasure_inputs"
 _SCHEMA = "path string, place string, mentions bigint"
+_FILE_NAMES = {"parquet": "*.parquet", "json": "*.{json,json.gz}"}
 
 _log = logging.getLogger(__name__)
 
@@ -73,7 +74,7 @@ def _files_with_details(spark: SparkSession, paths: Sequence[str], ids: DataFram
 
     def read(file_format: str) -> DataFrame:
         reader = spark.read.schema(traces.TELLTALES.ddl).option("recursiveFileLookup", True)
-        rows = reader.load(list(paths), file_format, pathGlobFilter=f"*.{file_format}")
+        rows = reader.load(list(paths), file_format, pathGlobFilter=_FILE_NAMES[file_format])
         return rows.select("*", "_metadata.file_path")
 
     found = traces.mentions_of(read("parquet").union(read("json")), ids, "file_path").where("has_details")

@@ -3,7 +3,7 @@
 from collections.abc import Iterable
 from functools import cached_property, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollvault.operators.joins import overwrite
@@ -48,6 +48,27 @@ class Edit:
         return rows.join(self.changes, self.key, "left_anti").select(rows.columns)
 
 
+class Move(Edit):
+    """An edit of the key itself: rows with the first of the two columns of ``changes`` get the second.
+
+    It needs one line per key, however many rows share it. Each of the ``derived`` columns is computed anew
+    for every moved row, from the row with its new key.
+    """
+
+    def __init__(self, changes: DataFrame, **derived: Column):
+        super().__init__(changes)
+        self.derived = derived
+        self.columns = [self.key, *derived]
+
+    def applied_to(self, rows: DataFrame) -> DataFrame:
+        """All rows as they are after the move."""
+        new_key = F.col("_new_key")
+        joined = rows.join(self.changes.toDF(self.key, "_new_key"), self.key, "left")
+        moved = joined.withColumn(self.key, F.coalesce(new_key, self.key))
+        values = {n: F.when(new_key.isNull(), F.col(n)).otherwise(value) for n, value in self.derived.items()}
+        return moved.withColumns(values).select(rows.columns)
+
+
 def after_edits(rows: DataFrame, edits: Iterable[Edit]) -> DataFrame:
     """The rows after one edit upon another."""
     return reduce(lambda edited, edit: edit.applied_to(edited), edits, rows)

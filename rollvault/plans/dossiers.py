@@ -19,7 +19,8 @@ def _listed(name: str) -> Column:
 def dossiers(tables: Tables, clearance: int | None, key: Key) -> DataFrame:
     """Each cleared student's profile, ``phone``, ``accounts`` and ``courses``, with no ciphertext.
 
-    An entry of ``courses`` holds the student's enrollments, published grades and marks in that course.
+    An entry of ``courses`` holds the student's enrollments, published grades and marks in that course. These
+    records pass through one shuffle, by student; only the distinct pairs of ids are joined with the courses.
     """
     grade = F.struct("grade_id", key.decrypt_grade().alias("grade"), "date_entered", "published_date")
     parts = {
@@ -27,17 +28,21 @@ def dossiers(tables: Tables, clearance: int | None, key: Key) -> DataFrame:
         "grades": (tables["grades"].where(RELEASED), grade),
         "marks": (tables["attendance"], F.struct("attendance_id", "status", "date_recorded")),
     }
+    records = union_all(rows.select(*PAIR, record.alias(name)) for name, (rows, record) in parts.items())
+    named = records.select(PAIR).distinct().join(tables["course"], "course_id")
     courses = (
-        union_all(rows.select(*PAIR, record.alias(name)) for name, (rows, record) in parts.items())
+        union_all([records, named.select(*PAIR, F.struct("course_name").alias("names"))])
+        .repartition("student_id")
         .groupBy(PAIR)
-        .agg(*map(_listed, parts))
-        .join(tables["course"], "course_id", "left")
+        .agg(_listed("names"), *map(_listed, parts))
+        .select(*PAIR, F.inline_outer("names"), *parts)
         .select("student_id", F.struct("course_id", "course_name", *parts).alias("courses"))
     )
     accounts = tables["users"].select("student_id", F.col("user_id").alias("accounts")).dropna()
-    held = union_all([courses, accounts]).groupBy("student_id").agg(_listed("accounts"), _listed("courses"))
-    lists = [F.coalesce(name, F.array()).alias(name) for name in ("accounts", "courses")]
-    students = cleared_students(tables, clearance).join(held, "student_id", "left")
+    students, held = cleared_students(tables, clearance), {"accounts": accounts, "courses": courses}
+    for name, rows in held.items():
+        students = students.join(rows.groupBy("student_id").agg(_listed(name)), "student_id", "left")
+    lists = [F.coalesce(name, F.array()).alias(name) for name in held]
     return students.select(*PROFILE_COLUMNS, key.decrypt("phone_encrypted").alias("phone"), *lists)
 
 

@@ -6,14 +6,14 @@ from pyspark.sql import functions as F
 from rollvault.functions.checks import every_match, translate
 from rollvault.functions.crypto import Key
 from rollvault.functions.text import normalized
-from rollvault.operators.edits import Edit
+from rollvault.operators.edits import Edit, Move
 from rollvault.operators.graphs import connected_components
 from rollvault.operators.joins import lookup, union_all
 from rollvault.plans.commands import find
 from rollvault.plans.integrity import row_label
 from rollvault.policy import INSTRUCTOR, STAFF, STUDENT, TA, USUAL_CLEARANCE
 from rollvault.sources.schemas import RECORD_TABLES, Tables
-from rollvault.sources.scratch import materialize
+from rollvault.sources.scratch import materialize, materialize_all
 
 # An email, or a name with a birth date, that more students than this have is a placeholder.
 MAX_HOLDERS = 20
@@ -101,20 +101,25 @@ def plan_merge(tables: Tables, max_holders: int) -> DataFrame:
 
 
 def merge_edits(plan: DataFrame, key: Key) -> dict[str, list[Edit]]:
-    """The edits of each table that carry out a :func:`plan_merge`."""
-    survivor = F.col("survivor_id")
-    to_survivor = [survivor.alias("student_id")]
-    new_values = {
-        "student": {"removed": [], "kept": ["clearance_level"]},
-        "enrollment": {"removed": [], "moved": to_survivor},
-        "grades": {"moved": [*to_survivor, key.encrypt(survivor).alias("student_id_encrypted")]},
-        "attendance": {"moved": to_survivor},
-        "users": {"moved": to_survivor},
-    }
+    """The edits of each table that carry out a :func:`plan_merge`.
+
+    Rows are moved by student and not one by one, so no table is shuffled while the merged students are few.
+    """
 
-    def edit(name: str, action: str) -> Edit:
+    def planned(name: str, action: str, *columns: str) -> DataFrame:
         own = plan.where((F.col("table_name") == name) & (F.col("action") == action))
-        row_id = F.col("row_id").alias(RECORD_TABLES[name].id_column)
-        return Edit(own.select(row_id, *new_values[name][action]))
+        return own.select(F.col("row_id").alias(RECORD_TABLES[name].id_column), *columns)
 
-    return {name: [edit(name, action) for action in actions] for name, actions in new_values.items()}
+    merged, levels, repeated = materialize_all(
+        planned("student", "removed", "survivor_id").distinct(),
+        planned("student", "kept", "clearance_level"),
+        planned("enrollment", "removed"),
+    )
+    move = Move(merged)
+    return {
+        "student": [Edit(move.keys), Edit(levels)],
+        "enrollment": [Edit(repeated), move],
+        "grades": [Move(merged, student_id_encrypted=key.encrypt(F.col("student_id")))],
+        "attendance": [move],
+        "users": [move],
+    }

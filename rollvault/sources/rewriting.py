@@ -43,11 +43,11 @@ def rewrite(store: Store, name: str, edits: Sequence[Edit]) -> TableFiles:
             continue
         rows = store.read(replace(files, paths=folders))
         rows = after_edits(rows, edits) if name in TABLES else _edited_in_order(rows, edits)
-        content = JsonRecords(rows, layout) if files.file_format == "json" else rows
+        content = JsonRecords(rows, layout, files.gzipped) if files.file_format == "json" else rows
         first, superseded = paths.index(folders[0]), set(folders)
         later = [path for path in paths[first:] if path not in superseded]
         paths = paths[:first] + store.stage(name, content, layout=layout).paths + later
-    return TableFiles(paths, files.schema, files.file_format)
+    return TableFiles(paths, files.schema, files.file_format, gzipped=files.gzipped)
 
 
 def _touched_folders(store: Store, name: str, edits: Sequence[Edit]) -> list[str]:

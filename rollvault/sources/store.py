@@ -13,6 +13,7 @@ from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import suppress
 from dataclasses import asdict, dataclass, field, replace
 from functools import partial, wraps
+from itertools import accumulate
 from typing import Any, ParamSpec, TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,6 +27,10 @@ from rollvault.sources.schemas import LOGS, RECORD_TABLES, TABLES, Tables
 
 # By default Spark leaves null fields out of JSON and cuts times to milliseconds.
 _JSON_OPTIONS = {"ignoreNullFields": "false", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
+# JSON is several times the size of the tables that it is made from. So a job that reads tables of more than
+# this many bytes writes its JSON with gzip.
+COMPRESS_JSON_ABOVE_SETTING = "spark.rollvault.compressJsonAboveBytes"
+COMPRESS_JSON_ABOVE = 16 * 1024 * 1024
 
 # Changes to the publication state that are laid over the grades when these are read, the highest ``cmd_id``
 # of a grade winning. Whatever replaces the grades and not this table has taken them in, and clears them.
@@ -63,10 +68,14 @@ def retrying(work: Callable[P, T]) -> Callable[P, T]:
 
 @dataclass(frozen=True)
 class JsonRecords:
-    """Rows to be written as UTF-8 JSON lines with null fields kept, in the ranges of a ``layout`` if any."""
+    """Rows to be written as UTF-8 JSON lines with null fields kept, in the ranges of a ``layout`` if any.
+
+    Unless ``gzipped`` says whether to compress them, the size of the tables that the job has read decides.
+    """
 
     rows: DataFrame
     layout: Layout | None = None
+    gzipped: bool | None = None
 
 
 @dataclass(frozen=True)
@@ -83,6 +92,7 @@ class TableFiles:
     last_id: int | None = None
     generation: str = ""
     revision: str = ""
+    gzipped: bool = False
 
 
 Content = DataFrame | JsonRecords | TableFiles
@@ -283,9 +293,11 @@ class Store(Mapping[str, DataFrame]):
         path = path or self.new_path(name)
         if isinstance(content, JsonRecords):
             own = content.layout or Layout(name, {})
-            own.ordered_writer(content.rows).options(**_JSON_OPTIONS).json(path)
+            gzipped = self._has_read_much() if content.gzipped is None else content.gzipped
+            writer = own.ordered_writer(content.rows).options(**_JSON_OPTIONS)
+            writer.json(path, compression="gzip" if gzipped else "none")
             paths = Folder(self.spark, path).leaves("*=*") if own.cuts else [path]
-            return TableFiles(paths, _ddl(content.rows), "json")
+            return TableFiles(paths, _ddl(content.rows), "json", gzipped=gzipped)
         rows = TABLES[name].conform(content) if name in TABLES else content
         if layout and layout.cuts:
             layout.write(rows, path)
@@ -293,6 +305,11 @@ class Store(Mapping[str, DataFrame]):
         rows.write.parquet(path)
         return TableFiles([path], _ddl(rows))
 
+    def _has_read_much(self) -> bool:
+        limit = int(self.spark.conf.get(COMPRESS_JSON_ABOVE_SETTING, str(COMPRESS_JSON_ABOVE)))
+        paths = [path for name in sorted(self._consulted) for path in self.files(name).paths]
+        return any(total > limit for total in accumulate(Folder(self.spark, path).size() for path in paths))
+
     def stage_split(
         self, name: str, rows: DataFrame, column: str, layout: Layout | None = None
     ) -> SplitFiles:
